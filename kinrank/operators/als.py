@@ -1,0 +1,135 @@
+"""Matrix factorisation by alternating least squares (Zhou et al., 2008; Hu, Koren and Volinsky, 2008).
+
+Training is Spark ML's. It takes 32-bit ids only, so ids are numbered for it, and models are kept under the original
+ids in one table ``(side, id, n_ratings, factors)``, where ``side`` is ``user`` or ``item``.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from kinrank.functions.vectors import dot
+from kinrank.operators.factor_search import top_items
+from kinrank.operators.joins import lookup, narrowed
+from kinrank.session import materialise
+
+SIDES = ("user", "item")
+
+# Training works on blocks of about this many ratings, and on no fewer blocks than the minimum.
+RATINGS_PER_BLOCK = 2_000_000
+MIN_BLOCKS = 8
+
+# Ids are numbered within this many hash buckets, so that numbering needs no global sort.
+NUMBERING_BUCKETS = 4093
+
+
+@dataclass(frozen=True)
+class AlsSettings:
+    """``regularisation`` is scaled by each vector's number of ratings.
+
+    With ``confidence`` set, feedback is implicit: every cell has target 1 if it is rated above 0 and else 0, and has
+    weight ``1 + confidence * abs(rating)``.
+    """
+
+    rank: int = 10
+    iterations: int = 10
+    regularisation: float = 0.1
+    confidence: float | None = None
+    seed: int = 0
+
+
+EXPLICIT = AlsSettings()
+IMPLICIT = AlsSettings(rank=50, iterations=20, regularisation=0.01, confidence=8.0)
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """A vector for every training user and item. A score is the dot product of two of them."""
+
+    factors: DataFrame
+    settings: AlsSettings
+
+    def materialised(self) -> FactorModel:
+        """The same model with its factors computed once, for use without storing it."""
+        return FactorModel(materialise(self.factors), self.settings)
+
+    def vectors(self, side: str) -> DataFrame:
+        """``(user_id, user_factors)`` or ``(item_id, item_factors)``."""
+        return self.factors.where(F.col("side") == side).select("id", "factors").toDF(f"{side}_id", f"{side}_factors")
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add ``score`` to rows naming a user and an item; null if either was not in training."""
+        rows = pairs
+        for side in SIDES:
+            rows = lookup(rows, narrowed(self.vectors(side), pairs, [f"{side}_id"]), [f"{side}_id"])
+        return rows.select(*pairs.columns, dot(F.col("user_factors"), F.col("item_factors")).alias("score"))
+
+    def recommend(self, n: int, exclude: DataFrame | None = None, users: DataFrame | None = None) -> DataFrame:
+        """``(user_id, rnk, item_id, score)`` for all users or the given ones, without the pairs in ``exclude``."""
+        vectors = self.vectors("user")
+        if users is not None:
+            vectors = vectors.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        return top_items(vectors, self.vectors("item"), n, exclude)
+
+    def penalty(self) -> DataFrame:
+        """One row with the ``penalty`` that an explicit-feedback model adds to its squared training error."""
+        lengths = F.sum(F.col("n_ratings") * dot(F.col("factors"), F.col("factors")))
+        return self.factors.agg((F.nvl(lengths, F.lit(0.0)) * self.settings.regularisation).alias("penalty"))
+
+
+class Trainer:
+    """Current ratings, prepared once for any number of fits."""
+
+    def __init__(self, ratings: DataFrame):
+        ends = [F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES]
+        per_id = ratings.select(F.inline(F.array(*ends)), "rating").groupBy("side", "id")
+        ids = per_id.agg(F.count("*").alias("n_ratings"), (F.max("rating") > 0).alias("liked"))
+        bucket = F.pmod(F.xxhash64("id"), F.lit(NUMBERING_BUCKETS))
+        position = F.row_number().over(Window.partitionBy("side", bucket).orderBy("id")).cast("bigint") - 1
+        self._ids = materialise(ids.withColumn("number", position * NUMBERING_BUCKETS + bucket))
+
+        numbered = ratings
+        for side in SIDES:
+            numbers = self._ids.where(F.col("side") == side).select("id", "number", "liked")
+            numbered = lookup(numbered, numbers.toDF(f"{side}_id", side, f"{side}_liked"), [f"{side}_id"])
+        informative = (F.col("user_liked") & F.col("item_liked")).alias("informative")
+        self._ratings = materialise(numbered.select(*SIDES, F.col("rating").cast("float"), informative))
+        self._n_ratings, self._n_informative = self._ratings.agg(F.count("*"), F.count_if("informative")).first()
+
+    def fit(self, settings: AlsSettings = EXPLICIT) -> FactorModel:
+        """Train a model. Fits with the same rank and seed start from the same vectors."""
+        ratings, n_ratings = self._ratings, self._n_ratings
+        if settings.confidence is not None:
+            # An id without a positive rating has the zero vector as its solution, but no penalty to make that unique.
+            ratings, n_ratings = ratings.where("informative"), self._n_informative
+        factors = F.array_repeat(F.lit(0.0), settings.rank)
+        ids = self._ids
+        if n_ratings:
+            ids = ids.join(_train(ratings, n_ratings, settings), ["side", "number"], "left")
+            factors = F.coalesce(F.col("features").cast("array<double>"), factors)
+        return FactorModel(ids.select("side", "id", "n_ratings", factors.alias("factors")), settings)
+
+
+def fit(ratings: DataFrame, settings: AlsSettings = EXPLICIT) -> FactorModel:
+    """Train one model on current ratings."""
+    return Trainer(ratings).fit(settings)
+
+
+def _train(ratings: DataFrame, n_ratings: int, settings: AlsSettings) -> DataFrame:
+    blocks = max(MIN_BLOCKS, n_ratings // RATINGS_PER_BLOCK)
+    model = ALS(
+        rank=settings.rank,
+        maxIter=settings.iterations,
+        regParam=settings.regularisation,
+        implicitPrefs=settings.confidence is not None,
+        alpha=settings.confidence or 0.0,
+        seed=settings.seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+    ).fit(ratings)
+    users, items = model.userFactors.withColumn("side", F.lit("user")), model.itemFactors.withColumn("side", F.lit("item"))
+    return users.union(items).withColumnRenamed("id", "number")

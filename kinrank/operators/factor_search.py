@@ -1,0 +1,129 @@
+"""Exactly the items with the highest dot product for every user, without scoring all pairs (Teflioudi et al., 2015).
+
+Items are put on *shelves* of bounded size, longest vectors first. Every user is scored against the first shelf. As a
+dot product is at most the product of the two lengths, the n-th score found there says how many further shelves could
+still hold a better item, and only those are visited. One task multiplies one shelf with one bounded group of users.
+"""
+
+from __future__ import annotations
+
+import math
+from functools import partial
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kinrank.functions.vectors import norm, to_matrix
+from kinrank.operators.joins import lookup
+from kinrank.operators.ranking import first_n
+from kinrank.session import materialise
+
+SHELF_ITEMS = 8192
+GROUP_USERS = 32_768
+
+# Users are multiplied in slices whose scores fit the processor's cache.
+SLICE_USERS = 32
+
+# Vector lengths are told apart in this many tiers, from the longest down to zero.
+LENGTH_TIERS = 256
+
+# The bound on a score is loosened by this share, so that rounding never hides an item.
+BOUND_SLACK = 1e-9
+
+TILE = ["shelf", "group"]
+RESULT_COLUMNS = ["user_id", "rnk", "item_id", "score"]
+
+
+def top_items(users: DataFrame, items: DataFrame, n: int, exclude: DataFrame | None = None) -> DataFrame:
+    """``(user_id, rnk, item_id, score)`` from ``(user_id, user_factors)`` and ``(item_id, item_factors)``.
+
+    Ties go to the lower item id. The ``(user_id, item_id)`` pairs in ``exclude`` are never returned.
+    """
+    if n < 1:
+        raise ValueError(f"n must be at least 1, not {n}")
+    length = norm(F.col("item_factors"))
+    n_items, longest = items.agg(F.count("*"), F.max(length)).first()
+    n_groups = max(math.ceil(users.count() / GROUP_USERS), users.sparkSession.sparkContext.defaultParallelism)
+    search = partial(_search_tiles, n=n, n_groups=n_groups, exclude=exclude)
+    on_first_shelf = users.withColumn("shelf", F.lit(0))
+    if n_items <= SHELF_ITEMS:
+        return search(on_first_shelf, items.withColumn("shelf", F.lit(0)))
+
+    shelved, last_shelves = _shelve(items.withColumn("tier", _tier(length, longest)))
+    leading = materialise(search(on_first_shelf, shelved.where(F.col("shelf") == 0)))
+
+    to_beat = leading.where(F.col("rnk") == n).select("user_id", "score")
+    needed_length = F.try_divide(F.col("score") * (1 - BOUND_SLACK), norm(F.col("user_factors")))
+    last_shelf = F.lit(last_shelves)[_tier(F.nvl(needed_length, F.lit(0.0)), longest)]
+    visitors = users.join(to_beat, "user_id", "left").withColumn("last", last_shelf).where(F.col("last") > 0)
+    visits = visitors.select(*users.columns, F.explode(F.sequence(F.lit(1), F.col("last"))).alias("shelf"))
+    found = leading.union(search(visits, shelved.where(F.col("shelf") > 0)))
+    return first_n(found, n, ["user_id"], [F.desc("score"), "item_id"]).select(*RESULT_COLUMNS)
+
+
+def _tier(length: Column, longest: float) -> Column:
+    tier = F.floor((1 - length / (longest or 1.0)) * LENGTH_TIERS)
+    return F.greatest(F.least(tier, F.lit(LENGTH_TIERS - 1)), F.lit(0)).cast("int")
+
+
+def _shelve(tiered: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Give items a ``shelf`` in the order of their tiers, and say on which shelf each tier ends."""
+    counts = dict(tiered.groupBy("tier").count().collect())
+    sizes = np.array([counts.get(tier, 0) for tier in range(LENGTH_TIERS)], dtype=np.int64)
+    ends = np.array(list(accumulate(sizes)))
+    tier = F.col("tier")
+    place = F.lit(ends)[tier] - 1 - F.pmod(F.xxhash64("item_id"), F.lit(sizes)[tier])
+    shelved = tiered.select("item_id", "item_factors", F.floor(place / SHELF_ITEMS).cast("int").alias("shelf"))
+    return materialise(shelved), ((ends - 1) // SHELF_ITEMS).astype(np.int32)
+
+
+def _search_tiles(visits: DataFrame, shelved: DataFrame, n: int, n_groups: int, exclude: DataFrame | None) -> DataFrame:
+    """The best ``n`` items of each shelf that a user visits."""
+    group = F.pmod(F.xxhash64("user_id"), F.lit(n_groups)).cast("int")
+    visits = visits.withColumn("group", group)
+    stock = shelved.join(visits.select(*TILE).distinct(), "shelf").toDF("stocked_shelf", "item_id", "factors", "for_group")
+    if exclude is None:
+        visits = visits.withColumn("excluded_id", F.lit(None).cast("bigint"))
+    else:
+        excluded = lookup(exclude.select("user_id", "item_id"), shelved.drop("item_factors"), ["item_id"], "inner")
+        excluded = excluded.select("user_id", F.col("item_id").alias("excluded_id"), "shelf", group.alias("group"))
+        visits = visits.unionByName(excluded, allowMissingColumns=True)
+
+    def search_tile(visitors: pa.Table, shelf: pa.Table) -> pa.Table:
+        return _best_in_tile(visitors, shelf, n)
+
+    tiles = visits.groupBy(*TILE).cogroup(stock.groupBy("stocked_shelf", "for_group"))
+    return tiles.applyInArrow(search_tile, "user_id bigint, rnk int, item_id bigint, score double")
+
+
+def _best_in_tile(visitors: pa.Table, shelf: pa.Table, n: int) -> pa.Table:
+    is_exclusion = pc.is_valid(visitors["excluded_id"])
+    users, excluded = visitors.filter(pc.invert(is_exclusion)), visitors.filter(is_exclusion)
+    shelf = shelf.sort_by("item_id")
+    user_ids, item_ids = users["user_id"].to_numpy(), shelf["item_id"].to_numpy()
+    picks = np.zeros((len(user_ids), min(n, len(item_ids))), dtype=np.int64)
+    best = np.zeros(picks.shape)
+
+    if picks.size:
+        user_factors, item_factors = to_matrix(users["user_factors"]), to_matrix(shelf["factors"]).T.copy()
+        barred_rows = pc.index_in(excluded["user_id"], users["user_id"]).fill_null(-1).to_numpy()
+        order = np.argsort(barred_rows)
+        barred_rows, barred_columns = barred_rows[order], item_ids.searchsorted(excluded["excluded_id"])[order]
+        for start in range(0, len(user_ids), SLICE_USERS):
+            rows = slice(start, start + SLICE_USERS)
+            scores = user_factors[rows] @ item_factors
+            barred = slice(*barred_rows.searchsorted([rows.start, rows.stop]))
+            scores[barred_rows[barred] - start, barred_columns[barred]] = -np.inf
+            every_row = np.arange(len(scores))
+            for place in range(picks.shape[1]):
+                picks[rows, place] = winners = scores.argmax(axis=1)
+                best[rows, place] = scores[every_row, winners]
+                scores[every_row, winners] = -np.inf
+
+    row, place = np.nonzero(best > -np.inf)
+    columns = [user_ids[row], (place + 1).astype(np.int32), item_ids[picks[row, place]], best[row, place]]
+    return pa.table(columns, names=RESULT_COLUMNS)
