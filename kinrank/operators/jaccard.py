@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrank.operators.joins import lookup, pair_join
 from kinrank.operators.matching import best_matches
-from kinrank.operators.overlap import ID_PAIR, as_other, fingerprints, shared_by, sized_pairs
+from kinrank.operators.overlap import ID_PAIR, as_other, fingerprints, set_sizes, shared_by, sized_pairs
 from kinrank.operators.similarity import TANIMOTO, valued_by_size
 from kinrank.session import materialise
 
 SIZED_PAIR = [*ID_PAIR, "size", "other_size"]
 
+# A set of up to this many elements may be held in one array.
+SMALL_SET = 1024
+
 # Elements are ordered from rare to common in steps: so many per doubling of the audience, each split by a hash.
 STEPS_PER_DOUBLING = 16
 HASH_SPLITS = 64
@@ -28,8 +31,27 @@ def jaccard_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
     An unknown id has the empty set, and the index of two empty sets is null.
     """
-    sized = sized_pairs(pairs, sets)
-    return _count_shared(shared_by(sized, sets).unionByName(sized, allowMissingColumns=True))
+    return verify(sized_pairs(pairs, sets), sets)
+
+
+def verify(sized: DataFrame, sets: DataFrame, queries: DataFrame | None = None) -> DataFrame:
+    """Add ``n_common`` and ``jaccard`` to distinct sized pairs. With ``queries``, that is where ``id`` has its set.
+
+    Two small sets are intersected as arrays. A large set is never gathered; its partner's elements are looked up in it.
+    """
+    both_small = F.greatest("size", "other_size") <= SMALL_SET
+    arrays = _small_sets(sets)
+    packed = lookup(sized.where(both_small), arrays if queries is None else _small_sets(queries), ["id"])
+    packed = lookup(packed, as_other(arrays), ["other_id"])
+    n_common = F.nvl(F.array_size(F.array_intersect("elements", "other_elements")), F.lit(0))
+    counted = packed.select(*SIZED_PAIR, n_common.cast("bigint").alias("n_common"))
+
+    others = sized.where(~both_small)
+    if not others.isEmpty():
+        shared = shared_by(others, sets, queries).unionByName(others, allowMissingColumns=True)
+        counted = counted.union(shared.groupBy(*SIZED_PAIR).agg(F.count("element")))
+    union_size = F.col("size") + F.col("other_size") - F.col("n_common")
+    return counted.withColumn("jaccard", F.try_divide("n_common", union_size))
 
 
 def nearest_sets(sets: DataFrame, n: int = 10) -> DataFrame:
@@ -80,7 +102,7 @@ def similar_pairs(
     leads = F.col("id") == F.col("leader")
 
     distinct_sets = materialise(lookup(sets, copies.where(leads).select("id", "size"), ["id"], "inner"))
-    verified = _count_shared(shared_by(materialise(propose(distinct_sets, threshold)), sets))
+    verified = verify(materialise(propose(distinct_sets, threshold)), sets)
     between = verified.where(F.col("jaccard") >= threshold).select(*ID_PAIR, "n_common", "jaccard")
     within = copies.where(~leads).select("leader", "leader", "size", F.lit(1.0)).toDF(*between.columns).distinct()
     return _for_all_copies(materialise(between.union(within)), copies.drop("size"))
@@ -94,10 +116,6 @@ def _for_all_copies(leader_pairs: DataFrame, copies: DataFrame) -> DataFrame:
     return once.select(F.least(*ID_PAIR).alias("id"), F.greatest(*ID_PAIR).alias("other_id"), "n_common", "jaccard")
 
 
-def _count_shared(shared: DataFrame) -> DataFrame:
-    n_common = F.count("element")
-    return shared.groupBy(*SIZED_PAIR).agg(n_common.alias("n_common"), _index(n_common).alias("jaccard"))
-
-
-def _index(n_common: Column) -> Column:
-    return F.try_divide(n_common, F.col("size") + F.col("other_size") - n_common)
+def _small_sets(sets: DataFrame) -> DataFrame:
+    large = set_sizes(sets).where(F.col("size") > SMALL_SET).select("id")
+    return lookup(sets, large, ["id"], "left_anti").groupBy("id").agg(F.collect_list("element").alias("elements"))

@@ -8,10 +8,11 @@ that is run again sends every row to the same place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FractionalType, MapType, StructType
 
 # A key with more rows than this is cut into pieces of about this size.
 PIECE_ROWS = 2048
@@ -21,10 +22,10 @@ MAX_PIECES = 16384
 MAX_CROWDED_KEYS = 10_000
 
 
-def fits_broadcast(rows: DataFrame, growth: float = 1.0) -> bool:
-    """Whether ``rows``, grown by a factor, is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() / growth
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -52,29 +53,19 @@ def narrowed(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], grouped_by: Sequence[str]) -> DataFrame:
     """A many-to-many inner join, whose output may be far larger than its inputs.
 
-    ``grouped_by`` names columns of ``left`` that the caller is going to aggregate by.
+    If ``right`` is broadcast, ``left`` is first spread by ``grouped_by``, the columns that the caller will aggregate
+    by, so that the pairs need no shuffle. Otherwise a crowded key's pairs form a grid whose tiles are joined apart.
     """
+    on, spark = list(on), left.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if fits_broadcast(right):
-        return grouped_join(left, right, on, grouped_by)
-    return tiled_join(left, narrowed(right, left, on), on)
-
-
-def grouped_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], grouped_by: Sequence[str], partitions: int = 0
-) -> DataFrame:
-    """Join to a side that ``fits_broadcast``. The shuffle comes before the rows multiply, so the pairs need none."""
-    partitions = max(partitions, left.sparkSession.sparkContext.defaultParallelism)
-    return left.repartition(partitions, *grouped_by).join(F.broadcast(right), list(on))
-
+        return left.repartition(cores, *grouped_by).join(F.broadcast(right), on)
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], partitions: int = 0) -> DataFrame:
-    """Join two large sides. The pairs of a crowded key form a grid, and each tile of it is joined on its own."""
-    on, spark = list(on), left.sparkSession
+    right = narrowed(right, left, on)
     heights, widths = _crowded_keys(left, on, "_height"), _crowded_keys(right, on, "_width")
     tile = [*on, "_row", "_column"]
     # A stated partition count keeps adaptive execution from merging partitions by their small input size.
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(partitions, configured, spark.sparkContext.defaultParallelism)
+    partitions = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def tiles(side: DataFrame, row: Column, column: Column) -> DataFrame:
         sized = side.join(heights, on, "left").join(widths, on, "left")
@@ -93,7 +84,16 @@ def _crowded_keys(rows: DataFrame, on: list[str], pieces: str) -> DataFrame:
 
 
 def _own_piece(rows: DataFrame, pieces: str) -> Column:
-    return F.pmod(F.xxhash64(*rows.columns), F.nvl(pieces, F.lit(1))).cast("int")
+    return F.pmod(F.xxhash64(*_repeatable_fields(rows.schema)), F.nvl(pieces, F.lit(1))).cast("int")
+
+
+def _repeatable_fields(schema: StructType) -> Iterator[str]:
+    """All fields but fractions and arrays, whose last digits or order can differ when a lost task is run again."""
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from (f"`{field.name}`.{inner}" for inner in _repeatable_fields(field.dataType))
+        elif not isinstance(field.dataType, (FractionalType, ArrayType, MapType)):
+            yield f"`{field.name}`"
 
 
 def _every_piece(pieces: str) -> Column:

@@ -22,13 +22,13 @@ from kinrank.operators.joins import lookup, pair_join
 from kinrank.operators.matching import best_matches
 from kinrank.operators.overlap import ID_PAIR, as_other
 from kinrank.operators.ranking import top_n
-from kinrank.operators.similarity import TANIMOTO, valued_by_size
+from kinrank.operators.similarity import TANIMOTO
 from kinrank.session import materialise
 
 BUCKET = ["band", "bucket"]
 
 # Up to this many members, a bucket's pairs are simply all verified.
-SMALL_BUCKET = 256
+SMALL_BUCKET = 1024
 
 
 @dataclass(frozen=True)
@@ -80,19 +80,25 @@ def nearest_sets(
 ) -> DataFrame:
     """``(id, rnk, other_id, n_common, jaccard)``: the ``n`` most similar of the other sets that share a bucket.
 
-    The best overall are among the best of each bucket, so every bucket becomes a small exact search of its own. With
+    The best overall are among the best of each bucket, so a crowded bucket becomes an exact search of its own. With
     ``queries``, neighbours are found for those sets instead of for the indexed ones.
     """
-    index, sized = materialise(banding.index(banding.sign(sets))), valued_by_size(sets)
-    if queries is None:
-        asking = offered = _bucket_contents(sized, index, index)
-    else:
-        query_index = materialise(banding.index(banding.sign(queries)))
-        asking = _bucket_contents(valued_by_size(queries), query_index, index)
-        offered = _bucket_contents(sized, index, query_index)
-    per_bucket = best_matches(asking, as_other(offered, "element"), TANIMOTO, n, skip_self=True)
-    found = per_bucket.select("id.id", "other_id.id", "n_common", "score").toDF(*ID_PAIR, "n_common", "jaccard")
-    best = top_n(found.distinct(), n, ["id"], score="jaccard", ties="other_id")
+    index = materialise(banding.index(_sign_with_size(sets, banding)))
+    asked = index if queries is None else materialise(banding.index(_sign_with_size(queries, banding)))
+    crowded = _crowded_buckets(index)
+
+    met = pair_join(asked, as_other(lookup(index, crowded, BUCKET, "left_anti"), *BUCKET), BUCKET, grouped_by=["id"])
+    pairs = materialise(met.where(F.col("id") != F.col("other_id")).select(*jaccard.SIZED_PAIR).distinct())
+    found = jaccard.verify(pairs, sets, queries).select(*ID_PAIR, "n_common", "jaccard")
+
+    crowded_bands = [row.band for row in crowded.select("band").distinct().collect()]
+    for band in crowded_bands:
+        buckets = crowded.where(F.col("band") == band)
+        targets = _bucket_contents(sets, index, buckets)
+        asking = targets if queries is None else _bucket_contents(queries, asked, buckets)
+        matches = best_matches(asking, as_other(targets, "element"), TANIMOTO, n, skip_self=True)
+        found = found.union(matches.select(*ID_PAIR, "n_common", "score"))
+    best = top_n(found.distinct() if crowded_bands else found, n, ["id"], score="jaccard", ties="other_id")
     return best.select("id", "rnk", "other_id", "n_common", "jaccard")
 
 
@@ -133,28 +139,33 @@ def _share_a_bucket(width: Column) -> Column:
     return minhash.n_agreeing(first, second) > 0
 
 
+def _sign_with_size(sets: DataFrame, banding: Banding) -> DataFrame:
+    return minhash.signatures(sets, banding.n_hashes, banding.hash_family, count_as="size")
+
+
+def _crowded_buckets(index: DataFrame) -> DataFrame:
+    return materialise(index.groupBy(*BUCKET).count().where(F.col("count") > SMALL_BUCKET).drop("count"))
+
+
 def _propose(banding: Banding, sized_sets: DataFrame, threshold: float) -> DataFrame:
-    """Sized pairs that share a bucket. In large buckets, only those that prefix filtering cannot rule out."""
-    signed = materialise(banding.sign(sized_sets).join(sized_sets.select("id", "size").distinct(), "id"))
-    entries = materialise(with_bucket_sizes(banding.index(signed)).where(F.col("n_members") > 1))
-    is_small = F.col("n_members") <= SMALL_BUCKET
+    """Sized pairs that share a bucket. In crowded buckets, only those that prefix filtering cannot rule out."""
+    signed = materialise(_sign_with_size(sized_sets, banding))
+    index = banding.index(signed)
+    crowded = _crowded_buckets(index)
 
-    small = entries.where(is_small).drop("n_members")
+    small = lookup(index, crowded, BUCKET, "left_anti")
     in_order = F.struct("other_size", "other_id") < F.struct("size", "id")
     proposed = small.join(as_other(small, *BUCKET), BUCKET).where(in_order).select(*jaccard.SIZED_PAIR)
-    crowded = entries.where(~is_small).select("id")
     if not crowded.isEmpty():
-        possible = jaccard.prefix_candidates(lookup(sized_sets, crowded, ["id"], "left_semi"), threshold)
+        members = lookup(index, crowded, BUCKET, "left_semi").select("id")
+        possible = jaccard.prefix_candidates(lookup(sized_sets, members, ["id"], "left_semi"), threshold)
         possible = minhash.attach_signatures(materialise(possible), signed.drop("size"))
         proposed = proposed.union(possible.where(_share_a_bucket(F.lit(banding.band_width))).select(*proposed.columns))
     return proposed.distinct()
 
 
-def _bucket_contents(sized: DataFrame, index: DataFrame, partners: DataFrame) -> DataFrame:
-    """A copy of each set for every bucket in which it meets another, with elements that match only in that bucket."""
-    company = partners.groupBy(*BUCKET).agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
-    entries = lookup(index, company, BUCKET, "inner")
-    entries = entries.where((F.col("lowest") != F.col("id")) | (F.col("highest") != F.col("id")))
-    contents = lookup(sized, materialise(entries.select("id", *BUCKET)), ["id"], "inner")
-    element = F.concat_ws(":", "band", F.col("bucket").cast("array<string>"), "element")
-    return materialise(contents.select(F.struct("id", "band").alias("id"), element.alias("element"), "value"))
+def _bucket_contents(sets: DataFrame, index: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The sets in some buckets of one band, with elements that match only within their bucket."""
+    members = lookup(index, buckets, BUCKET, "left_semi").drop("band")
+    element = F.concat_ws(":", F.col("bucket").cast("array<string>"), "element").alias("element")
+    return materialise(lookup(sets, members, ["id"], "inner").select("id", element, F.col("size").alias("value")))

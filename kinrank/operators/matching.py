@@ -1,68 +1,61 @@
 """Exact top-n search over a sparse product, without pairing everyone who meets at a popular element.
 
-Nearest-neighbour search and Slope One recommendation have one shape: a query and a target are linked by the elements
-they share, every link contributes some terms, and the score is a function of the summed terms. Joining on the element
-is quadratic in the audience of a *hub*, such as a film that most users rated. So hubs are kept out of the join:
-
-1. What a query or target holds at the few hubs is its *pattern*. Patterns ride along on the remaining rows, so every
-   pair that meets at an ordinary element still gets its full score.
-2. A pair that meets only at hubs is scored by its two patterns alone. One *shortlist* per distinct query pattern thus
-   serves all queries with that pattern.
-3. Whatever is not on a shortlist ranks behind its last entry. A query whose n-th match is no worse than that entry is
-   settled. The few others are searched again with a longer shortlist.
-
-The result equals that of the full join, whichever elements are treated as hubs.
+Nearest-neighbour search and Slope One recommendation have one shape: a query and a target are *linked* by each element
+they share, every link contributes some terms, and the score is a function of the summed terms. The plain plan joins on
+the element and aggregates by pair. It shuffles every link, and it is quadratic in the audience of a *hub*, such as a
+film that most users rated. Above a small size, this plan is used instead:
+
+1. Queries are hashed into groups with a bounded number of links. A group is sent the targets of its ordinary elements
+   as packed arrays, sums its links in one task, and returns only the best matches.
+2. Hubs are never joined on. What a query or target holds at the few hubs is its *pattern*. Patterns ride along in the
+   arrays, so a pair that meets at an ordinary element still gets its full score.
+3. A pair that meets only at hubs is scored by its two patterns alone, so one *shortlist* of targets serves all queries
+   with the same pattern. Whatever is not on it ranks behind its last entry, which settles every query whose n-th match
+   is no worse than that entry.
+4. The rare query that is not settled, or has too many links for one task, takes the plain plan.
+
+The result equals that of the plain plan, whichever elements are treated as hubs.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+import math
+from collections.abc import Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.functions.numeric import rounded
-from kinrank.operators.joins import fits_broadcast, grouped_join, lookup, narrowed, pair_join, tiled_join
+from kinrank.functions.link_sums import UNSETTLED, Scorer, best_in_group, hub_column
+from kinrank.operators.joins import lookup, narrowed, pair_join
 from kinrank.operators.overlap import ID_PAIR, fingerprints
 from kinrank.operators.ranking import first_n, top_n
 from kinrank.session import in_parallel, materialise
 
-# An element is a hub if it alone would make this many pairs per input row, and enough of them to matter.
-HUB_PAIRS_PER_ROW = 4
-MIN_HUB_PAIRS = 5_000_000
-
-# Every hub widens the rows. Popular elements beyond this number are joined like any other, in tiles.
-MAX_HUBS = 16
-
-# The first shortlist is this many times longer than the result, and each further one this many times longer again.
-SHORTLIST_GROWTH = 8
-
-# Tasks that sum about this many links keep their hash tables small.
-PAIRS_PER_TASK = 1_000_000
+LINKS_PER_GROUP = 5_000_000
+MAX_LINKS_PER_QUERY = 2_000_000
 MAX_TASKS_PER_CORE = 64
 
+# An element is a hub if it alone has more links than a group holds, and this many for every input row.
+HUB_LINKS_PER_ROW = 4
 
-class Scorer(NamedTuple):
-    """How links add up to a score.
-
-    ``terms`` takes the value columns of both sides by name and returns the named terms of one link. ``score`` takes
-    the sums of those terms by name, and returns null for a pair that does not qualify.
-    """
+# Every hub widens the arrays. Popular elements beyond this number are treated like any other.
+MAX_HUBS = 8
 
-    terms: Callable[..., dict[str, Column]]
-    score: Callable[..., Column]
+# A shortlist is this many times longer than the result.
+SHORTLIST_FACTOR = 16
 
 
 def best_matches(queries: DataFrame, targets: DataFrame, scorer: Scorer, n: int, skip_self: bool = False) -> DataFrame:
-    """Each query's ``n`` best targets: ``(id, other_id, <summed terms>, score, rnk)``; ties go to the lower id.
+    """Each query's ``n`` best targets: ``(id, other_id, n_common, <summed terms>, score, rnk)``.
 
     ``queries`` has the columns ``id`` and ``element``, ``targets`` has ``other_id`` and ``element``, and both are
-    unique on these. Their other columns, at least one each and never null, are the values for the scorer.
+    unique on these. Their other columns, at least one each, are the scorer's values: numbers that are never null.
+    Scores are compared at nine decimals, and ties go to the lower id.
     """
+    queries, targets = _as_doubles(queries), _as_doubles(narrowed(targets, queries, ["element"]))
     load = _measure_load(queries, targets)
     if len(load.hubs) > 1:
         # A crowd of identical targets turns all its elements into hubs, yet only its lowest ids can ever be matches.
@@ -70,153 +63,158 @@ def best_matches(queries: DataFrame, targets: DataFrame, scorer: Scorer, n: int,
         targets = materialise(lookup(targets, copies.select("other_id"), ["other_id"], "left_semi"))
         load = _measure_load(queries, targets)
 
-    search = _Search(scorer, n, skip_self, load, fits_broadcast(targets, growth=1 + len(load.hubs) / 2))
-    sides = [(queries, "id"), (narrowed(targets, queries, ["element"]), "other_id")]
-    asking, offered = in_parallel(queries.sparkSession, *[partial(_split_side, *side, load.hubs) for side in sides])
-    if not load.hubs:
-        return search.rank(asking, offered)
-
-    settled, depth = [], n
-    while True:
-        depth *= SHORTLIST_GROWTH
-        shortlists = materialise(search.shortlists(asking, offered, depth))
-        found = materialise(search.rank(asking, offered, shortlists))
-        unsettled = _unsettled(asking, found.where(F.col("rnk") == n), shortlists.where(F.col("rnk") == depth))
-        if unsettled.isEmpty():
-            return reduce(DataFrame.unionByName, settled, found)
-        unsettled = materialise(unsettled)
-        settled.append(found.join(unsettled, "id", "left_anti"))
-        asking = asking.only(unsettled)
+    search = _Search(scorer, n, skip_self)
+    if not load.hubs and load.ordinary_links <= LINKS_PER_GROUP:
+        return search.by_join(queries, targets)
+
+    light, packable, left_over = queries, targets, queries.select("id").limit(0)
+    if load.target_rows > MAX_LINKS_PER_QUERY:
+        light, packable, left_over = _without_heavy(queries, targets, load.hubs)
+    found = materialise(search.in_groups(light, packable, load))
+    left_over = left_over.union(found.where(F.col("rnk") == UNSETTLED).select("id"))
+    if left_over.isEmpty():
+        return found
+    remaining = materialise(lookup(queries, left_over, ["id"], "left_semi"))
+    return found.where(F.col("rnk") != UNSETTLED).unionByName(search.by_join(remaining, targets))
 
 
 class _Load(NamedTuple):
     hubs: list[Any]
-    ordinary_pairs: float
+    ordinary_links: float
+    asks_at_hubs: float
+    target_rows: float
+
+
+class _Search(NamedTuple):
+    scorer: Scorer
+    n: int
+    skip_self: bool
+
+    def by_join(self, queries: DataFrame, targets: DataFrame) -> DataFrame:
+        links = pair_join(queries, targets, ["element"], grouped_by=["id"])
+        if self.skip_self:
+            links = links.where(F.col("id") != F.col("other_id"))
+        sums = self.scorer.aggregates(**{name: F.col(name) for name in _values(queries) + _values(targets)})
+        summed = links.groupBy(*ID_PAIR).agg(*[total.alias(name) for name, total in sums.items()])
+        scored = summed.withColumn("score", self.scorer.column({name: F.col(name) for name in sums}))
+        return top_n(scored.where(F.isnotnull("score")), self.n, ["id"], ties="other_id")
+
+    def in_groups(self, queries: DataFrame, targets: DataFrame, load: _Load) -> DataFrame:
+        spark, hubs, depth = queries.sparkSession, load.hubs, self.n * SHORTLIST_FACTOR
+        cores = spark.sparkContext.defaultParallelism
+        n_links = load.ordinary_links + load.asks_at_hubs * depth
+        n_groups = cores * max(1, math.ceil(n_links / LINKS_PER_GROUP / cores))
+        group = F.pmod(F.xxhash64("id"), F.lit(n_groups)).cast("int")
+
+        def bundles(asking: DataFrame, offers: DataFrame) -> DataFrame:
+            asks = _pack(asking.withColumn("group", group), ["group", "element"], "asks")
+            return lookup(asks, offers, ["element"], "inner").drop("element")
+
+        if not hubs:
+            rows = bundles(queries, _pack(targets, ["element"], "offers"))
+        else:
+            sides = [partial(_patterns, queries, "id", hubs), partial(_patterns, targets, "other_id", hubs)]
+            asked, offered = in_parallel(spark, *sides)
+            ordinary = ~F.col("element").isin(hubs)
+            offers = _pack(lookup(targets.where(ordinary), offered, ["other_id"]), ["element"], "offers")
+            met = bundles(lookup(queries.where(ordinary), asked, ["id"]), offers)
+
+            # A pattern acts as one more element, whose links have no values and so add nothing to the sums.
+            by_pattern = asked.withColumn("element", F.struct(*asked.drop("id").columns))
+            shortlists = self._shortlists(by_pattern, _values(queries), offered, _values(targets), len(hubs), depth)
+            listed = bundles(_with_nulls(by_pattern, _values(queries)), shortlists)
+            rows = met.unionByName(listed, allowMissingColumns=True)
+
+        values = _values(queries), _values(targets)
+        terms = self.scorer.terms(**dict.fromkeys(values[0] + values[1], 0.0))
+        ids = [f"id {dict(queries.dtypes)['id']}", f"other_id {dict(targets.dtypes)['other_id']}"]
+        schema = ", ".join([*ids, "n_common bigint", *[f"{name} double" for name in terms], "score double, rnk int"])
+        scorer, n, skip_self = self
+
+        def search_group(group_rows: pa.Table) -> pa.Table:
+            return best_in_group(group_rows, scorer, *values, len(hubs), n, skip_self)
+
+        spread = rows.repartitionById(min(n_groups, cores * MAX_TASKS_PER_CORE), "group")
+        return spread.groupBy("group").applyInArrow(search_group, schema)
+
+    def _shortlists(
+        self, asked: DataFrame, own: list[str], offered: DataFrame, other: list[str], n_hubs: int, depth: int
+    ) -> DataFrame:
+        """Per query pattern, the best targets as if hubs were all that they share, and the last one if it was cut."""
+        patterns = asked.select(F.col("element").alias("id")).distinct()
+        contenders = first_n(offered, depth, offered.drop("other_id").columns, ["other_id"])
+        contenders = contenders.select(F.struct(*offered.columns).alias("other_id"))
+        best = _Search(self.scorer, depth, skip_self=False).by_join(
+            _unpivot(patterns, "id", own, n_hubs), _unpivot(contenders, "other_id", other, n_hubs)
+        )
+        last = F.when(F.col("rnk") == depth, F.struct("score", "other_id.other_id"))
+        entries = _with_nulls(best.select(F.col("id").alias("element"), "other_id.*", last.alias("cut")), other)
+        return materialise(_pack(entries, ["element"], "offers", keep="cut"))
 
 
 def _measure_load(queries: DataFrame, targets: DataFrame) -> _Load:
     both = queries.select("element", F.lit(1.0).alias("asks")).union(targets.select("element", F.lit(0.0)))
-    n_pairs = F.sum("asks") * F.sum(1 - F.col("asks"))
-    load = both.groupBy("element").agg(n_pairs.alias("pairs"), F.count("*").alias("rows"))
-    totals = load.agg(F.sum("pairs").alias("pairs"), F.sum("rows").alias("rows"))
-    busiest = load.orderBy(F.desc("pairs"), "element").limit(MAX_HUBS)
+    counts = both.groupBy("element").agg(F.sum("asks").alias("asks"), F.sum(1 - F.col("asks")).alias("offers"))
+    load = counts.withColumn("links", F.col("asks") * F.col("offers"))
+    totals = load.agg(*[F.nvl(F.sum(name), F.lit(0.0)).alias(name) for name in ("asks", "offers", "links")])
+    busiest = load.orderBy(F.desc("links"), "element").limit(MAX_HUBS)
     by_element = {row.element: row for row in busiest.unionByName(totals, allowMissingColumns=True).collect()}
 
     total = by_element.pop(None)
-    limit = max(MIN_HUB_PAIRS, HUB_PAIRS_PER_ROW * (total.rows or 0))
-    hubs = {element: row.pairs for element, row in by_element.items() if row.pairs > limit}
-    return _Load(list(hubs), (total.pairs or 0) - sum(hubs.values()))
+    limit = max(LINKS_PER_GROUP, HUB_LINKS_PER_ROW * (total.asks + total.offers))
+    hubs = [row for row in by_element.values() if row.links > limit]
+    ordinary_links = total.links - sum(hub.links for hub in hubs)
+    return _Load([hub.element for hub in hubs], ordinary_links, sum(hub.asks for hub in hubs), total.offers)
+
 
+def _without_heavy(queries: DataFrame, targets: DataFrame, hubs: list[Any]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The queries that fit in a task, the targets of elements small enough to pack, and the ids of the other queries."""
+    degrees = materialise(targets.where(~F.col("element").isin(hubs)).groupBy("element").count())
+    too_many = F.col("count") > MAX_LINKS_PER_QUERY
+    links = lookup(queries, degrees, ["element"], "inner").groupBy("id").agg(F.sum("count").alias("count"))
+    heavy, oversized = in_parallel(
+        queries.sparkSession,
+        lambda: materialise(links.where(too_many).select("id")),
+        lambda: materialise(degrees.where(too_many).select("element")),
+    )
+    return lookup(queries, heavy, ["id"], "left_anti"), lookup(targets, oversized, ["element"], "left_anti"), heavy
 
-@dataclass(frozen=True)
-class _Side:
-    """Queries or targets: the rows at ordinary elements, and each owner's values at the hubs, side by side."""
 
-    owner: str
-    values: list[str]
-    n_hubs: int
-    rows: DataFrame
-    at_hubs: DataFrame | None
+def _values(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in (*ID_PAIR, "element")]
 
-    def at_hub(self, hub: int) -> dict[str, Column]:
-        return {name: F.col(f"{name}_at_{hub}") for name in self.values}
 
-    def holds(self, hub: int) -> Column:
-        return self.at_hub(hub)[self.values[0]].isNotNull()
+def _as_doubles(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.col(name).cast("double") for name in _values(rows)})
 
-    def rows_with_patterns(self) -> DataFrame:
-        return lookup(self.rows, self.at_hubs, [self.owner]) if self.n_hubs else self.rows
 
-    def patterns(self) -> DataFrame:
-        return self.at_hubs.select(self.owner, F.struct(*self.at_hubs.drop(self.owner).columns).alias("pattern"))
+def _with_nulls(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(names, F.lit(None).cast("double")))
 
-    def per_hub_held(self, patterns: DataFrame) -> DataFrame:
-        held = F.array(*[F.when(self.holds(hub), hub) for hub in range(self.n_hubs)])
-        return patterns.select("*", "pattern.*").withColumn("hub", F.explode(held)).dropna(subset="hub")
 
-    def only(self, owners: DataFrame) -> _Side:
-        rows = lookup(self.rows, owners, [self.owner], "left_semi")
-        return replace(self, rows=rows, at_hubs=self.at_hubs.join(owners, self.owner, "left_semi"))
+def _pack(rows: DataFrame, key: list[str], name: str, keep: str | None = None) -> DataFrame:
+    """Gather each key's rows into one struct of parallel arrays. ``keep`` names a column that one of them sets."""
+    fields = sorted(column for column in rows.columns if column not in (*key, keep))
+    kept = [F.max(keep).alias(keep)] if keep else []
+    packed = rows.groupBy(*key).agg(F.collect_list(F.struct(*fields)).alias(name), *kept)
+    return packed.withColumn(name, F.struct(*[F.col(name)[field].alias(field) for field in fields]))
 
 
-def _split_side(rows: DataFrame, owner: str, hubs: Sequence[Any]) -> _Side:
-    element, values = F.col("element"), rows.drop(owner, "element").columns
-    if not hubs:
-        return _Side(owner, values, 0, rows, None)
+def _patterns(rows: DataFrame, owner: str, hubs: list[Any]) -> DataFrame:
+    """One row per owner that holds a hub, with its values at every hub side by side."""
+    element = F.col("element")
     pivoted = [
-        F.max(F.when(element == hub, F.col(name))).alias(f"{name}_at_{position}")
+        F.max(F.when(element == hub, F.col(name))).alias(hub_column(name, position))
         for position, hub in enumerate(hubs)
-        for name in values
+        for name in _values(rows)
     ]
-    at_hubs = materialise(rows.where(element.isin(hubs)).groupBy(owner).agg(*pivoted))
-    return _Side(owner, values, len(hubs), rows.where(~element.isin(hubs)), at_hubs)
+    return materialise(rows.where(element.isin(hubs)).groupBy(owner).agg(*pivoted))
 
 
-@dataclass(frozen=True)
-class _Search:
-    scorer: Scorer
-    n: int
-    skip_self: bool
-    load: _Load
-    broadcast_targets: bool
-
-    def shortlists(self, asking: _Side, offered: _Side, depth: int) -> DataFrame:
-        """Per query pattern, the ``depth`` best targets as if hubs were all that the two share."""
-        patterns = asking.per_hub_held(asking.patterns().select("pattern").distinct())
-        contenders = offered.per_hub_held(first_n(offered.patterns(), depth, ["pattern"], ["other_id"]))
-        met = pair_join(patterns, contenders.drop("pattern", "rnk"), ["hub"], grouped_by=["pattern"])
-        shared_hubs = [F.when(asking.holds(hub) & offered.holds(hub), hub) for hub in range(asking.n_hubs)]
-        once = met.where(F.col("hub") == F.coalesce(*shared_hubs))
-        sums = self._sums_at_hubs(asking, offered)
-        return self._best(once.select("pattern", "other_id", *_named(sums)), list(sums), "pattern", depth)
-
-    def rank(self, asking: _Side, offered: _Side, shortlists: DataFrame | None = None) -> DataFrame:
-        """Each query's best targets among those met at an ordinary element or named on its shortlist."""
-        cores = asking.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = int(min(max(self.load.ordinary_pairs // PAIRS_PER_TASK, cores), cores * MAX_TASKS_PER_CORE))
-        left, right = asking.rows_with_patterns(), offered.rows_with_patterns()
-        if self.broadcast_targets:
-            links = grouped_join(left, right, ["element"], ["id"], tasks)
-        else:
-            links = tiled_join(left, right, ["element"], tasks)
-
-        terms = self.scorer.terms(**{name: F.col(name) for name in asking.values + offered.values})
-        totals = {name: F.sum(name) for name in terms}
-        if shortlists is None:
-            links = links.select(*ID_PAIR, *_named(terms))
-        else:
-            # All rows of a pair carry the same sums at hubs, so taking their maximum counts them once.
-            links = links.select(*ID_PAIR, *_named(terms), *_named(self._sums_at_hubs(asking, offered), "hub_"))
-            listed = lookup(asking.patterns(), shortlists, ["pattern"], "inner")
-            listed = listed.select(*ID_PAIR, *_named({name: F.col(name) for name in terms}, "hub_"))
-            if self.broadcast_targets:
-                listed = listed.repartition(tasks, "id")
-            links = links.unionByName(listed, allowMissingColumns=True)
-            totals = {name: F.nvl(total, F.lit(0)) + F.max(f"hub_{name}") for name, total in totals.items()}
-        if self.skip_self:
-            links = links.where(F.col("id") != F.col("other_id"))
-        return self._best(links.groupBy(*ID_PAIR).agg(*_named(totals)), list(terms), "id", self.n)
-
-    def _sums_at_hubs(self, asking: _Side, offered: _Side) -> dict[str, Column]:
-        parts: dict[str, list[Column]] = {}
-        for hub in range(asking.n_hubs):
-            shared = asking.holds(hub) & offered.holds(hub)
-            for name, term in self.scorer.terms(**asking.at_hub(hub), **offered.at_hub(hub)).items():
-                parts.setdefault(name, []).append(F.when(shared, term).otherwise(0))
-        return {name: reduce(operator.add, terms) for name, terms in parts.items()}
-
-    def _best(self, sums: DataFrame, names: list[str], per: str, n: int) -> DataFrame:
-        scored = sums.withColumn("score", self.scorer.score(**{name: F.col(name) for name in names}))
-        return top_n(scored.where(F.isnotnull("score")), n, [per], ties="other_id")
-
-
-def _unsettled(asking: _Side, last_matches: DataFrame, last_listed: DataFrame) -> DataFrame:
-    """The queries whose shortlist was cut, and whose matches are too few or reach behind the cut."""
-    place = F.struct((-rounded(F.col("score"))).alias("deficit"), "other_id")
-    cut = lookup(asking.patterns(), last_listed.select("pattern", place.alias("cut")), ["pattern"], "inner")
-    compared = cut.join(last_matches.select("id", place.alias("last")), "id", "left")
-    return compared.where(F.isnull("last") | (F.col("last") > F.col("cut"))).select("id")
-
-
-def _named(columns: dict[str, Column], prefix: str = "") -> list[Column]:
-    return [column.alias(prefix + name) for name, column in columns.items()]
+def _unpivot(patterns: DataFrame, column: str, values: list[str], n_hubs: int) -> DataFrame:
+    """One row per hub that a pattern holds, with the hub's position as ``element``."""
+    at_hubs = [
+        F.struct(F.lit(hub).alias("element"), *[F.col(column)[hub_column(name, hub)].alias(name) for name in values])
+        for hub in range(n_hubs)
+    ]
+    return patterns.select(column, F.inline(F.array(*at_hubs))).dropna(subset=values)

@@ -18,14 +18,17 @@ from kinrank.operators.overlap import ID_PAIR, as_other
 from kinrank.session import materialise
 
 
-def signatures(members: DataFrame, n_hashes: int = 27, hash_family: str = "murmur3") -> DataFrame:
-    """``(id, signature)`` from rows ``(id, element)``, which may repeat.
+def signatures(
+    members: DataFrame, n_hashes: int = 27, hash_family: str = "murmur3", count_as: str | None = None
+) -> DataFrame:
+    """``(id, signature)`` from rows ``(id, element)``, which may repeat; optionally with the number of rows.
 
     Minima are taken within each partition first, so the size of a set does not matter.
     """
     hashed = members.select("id", seeded_hashes(F.col("element"), n_hashes, hash_family).alias("hashes"))
     minima = ", ".join(f"min(hashes[{seed}])" for seed in range(n_hashes))
-    return hashed.groupBy("id").agg(F.expr(f"array({minima})").alias("signature"))
+    counts = [F.count("*").alias(count_as)] if count_as else []
+    return hashed.groupBy("id").agg(*counts, F.expr(f"array({minima})").alias("signature"))
 
 
 def changed_signatures(stored: DataFrame, additions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ arrays, so one of them may be as large as the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.operators.joins import lookup, pair_join
@@ -56,19 +56,22 @@ def sized_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return materialise(sized.fillna(0, ["size", "other_size"]).select(*ID_PAIR, "size", "other_size"))
 
 
-def shared_by(sized: DataFrame, sets: DataFrame) -> DataFrame:
-    """One row for each element that a pair with known sizes shares.
+def shared_by(sized: DataFrame, sets: DataFrame, queries: DataFrame | None = None) -> DataFrame:
+    """One row for each element that a sized pair shares. With ``queries``, that is where ``id`` has its set.
 
     The smaller set is looked up in the larger, so a huge set costs no more than its partner. ``value`` therefore
     belongs to the smaller set and ``other_value`` to the larger.
     """
-    first_is_smaller = F.col("size") <= F.col("other_size")
-    oriented = sized.withColumns(
-        {
-            "member": F.when(first_is_smaller, F.col("id")).otherwise(F.col("other_id")),
-            "other_member": F.when(first_is_smaller, F.col("other_id")).otherwise(F.col("id")),
-        }
-    )
-    members = sets.withColumnRenamed("id", "member")
-    probes = pair_join(oriented, members, ["member"], grouped_by=ID_PAIR)
+
+    def member(name: str, is_query: bool) -> Column:
+        return F.col(name) if queries is None else F.struct(F.col(name).alias("id"), F.lit(is_query).alias("is_query"))
+
+    members = sets.withColumn("id", member("id", False))
+    if queries is not None:
+        members = members.unionByName(queries.withColumn("id", member("id", True)))
+    members = members.withColumnRenamed("id", "member")
+
+    first, second, first_is_smaller = member("id", True), member("other_id", False), F.col("size") <= F.col("other_size")
+    smaller, larger = F.when(first_is_smaller, first).otherwise(second), F.when(first_is_smaller, second).otherwise(first)
+    probes = pair_join(sized.withColumns({"member": smaller, "other_member": larger}), members, ["member"], ID_PAIR)
     return probes.join(as_other(members, "element"), ["other_member", "element"]).drop("member", "other_member")

@@ -18,9 +18,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinrank.functions.link_sums import Numbers, Scorer
 from kinrank.functions.numeric import clamp
 from kinrank.operators.joins import lookup, pair_join
-from kinrank.operators.matching import Scorer, best_matches
+from kinrank.operators.matching import best_matches
 from kinrank.operators.overlap import ID_PAIR, as_other, memberships, set_sizes, shared_by, shared_by_all, sized_pairs
 from kinrank.operators.ranking import latest, top_n
 from kinrank.session import materialise
@@ -29,39 +30,39 @@ from kinrank.session import materialise
 ROUNDING_NOISE = 1e-15
 
 
-def _difference_terms(value: Column, other_value: Column) -> dict[str, Column]:
+def _difference_terms(value: Numbers, other_value: Numbers) -> dict[str, Numbers]:
     difference = value - other_value
-    return {"n_common": F.lit(1), "squares": difference * difference}
+    return {"squares": difference * difference}
 
 
-def _euclidean(n_common: Column, squares: Column) -> Column:
-    return 1 / (1 + F.sqrt(F.try_divide(squares, n_common)))
+def _euclidean(n_common: Numbers, squares: Numbers) -> tuple[Numbers, Numbers]:
+    return 1 / (1 + (squares / n_common) ** 0.5), n_common > 0
 
 
-def _spearman(n_common: Column, squares: Column) -> Column:
-    n = n_common.cast("double")
-    return 1 - F.try_divide(6 * squares, n * (n * n - 1))
+def _spearman(n_common: Numbers, squares: Numbers) -> tuple[Numbers, Numbers]:
+    return 1 - 6 * squares / (n_common * (n_common * n_common - 1)), n_common > 1
 
 
-def _moment_terms(value: Column, other_value: Column) -> dict[str, Column]:
+def _moment_terms(value: Numbers, other_value: Numbers) -> dict[str, Numbers]:
     x, y = value, other_value
-    return {"n_common": F.lit(1), "x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
+    return {"x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
 
 
-def _pearson(n_common: Column, x: Column, y: Column, xx: Column, yy: Column, xy: Column) -> Column:
-    n = n_common.cast("double")
+def _pearson(
+    n_common: Numbers, x: Numbers, y: Numbers, xx: Numbers, yy: Numbers, xy: Numbers
+) -> tuple[Numbers, Numbers]:
+    n = n_common
     spread_x, spread_y, noise = n * xx - x * x, n * yy - y * y, n * n * ROUNDING_NOISE
-    correlation = F.try_divide(n * xy - x * y, F.sqrt(spread_x * spread_y))
-    return F.when((spread_x > noise * xx) & (spread_y > noise * yy), clamp(correlation, -1.0, 1.0))
+    return (n * xy - x * y) / (spread_x * spread_y) ** 0.5, (spread_x > noise * xx) & (spread_y > noise * yy)
 
 
-def _size_terms(value: Column, other_value: Column) -> dict[str, Column]:
-    return {"n_common": F.lit(1), "sizes": value + other_value}
+def _size_terms(value: Numbers, other_value: Numbers) -> dict[str, Numbers]:
+    return {"sizes": value + other_value}
 
 
-def _tanimoto(n_common: Column, sizes: Column) -> Column:
+def _tanimoto(n_common: Numbers, sizes: Numbers) -> tuple[Numbers, Numbers]:
     """Every shared element has added both set sizes, so their sum is ``sizes / n_common``."""
-    return F.try_divide(n_common, F.try_divide(sizes, n_common) - n_common)
+    return n_common / (sizes / n_common - n_common), n_common > 0
 
 
 EUCLIDEAN = Scorer(_difference_terms, _euclidean)
@@ -139,7 +140,8 @@ def nearest_users(
         matches = top_n(scored.where(F.isnotnull("score")), n, ["id"], ties="other_id")
     else:
         matches = best_matches(queries, as_other(known, "element"), chosen.scorer, n, skip_self=True)
-    return matches.select(F.col("id").alias("user_id"), "rnk", "other_id", F.col("score").alias("sim"), "n_common")
+    sim = _within_bounds(F.col("score")).alias("sim")
+    return matches.select(F.col("id").alias("user_id"), "rnk", "other_id", sim, "n_common")
 
 
 def compare_pairs(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -204,5 +206,10 @@ def _score_shared(shared: DataFrame, measure: Measure) -> DataFrame:
 
 
 def _summed_score(scorer: Scorer, compared: str) -> Column:
-    terms = scorer.terms(F.col(compared), F.col(f"other_{compared}"))
-    return scorer.score(**{name: F.sum(term) for name, term in terms.items()})
+    sums = scorer.aggregates(value=F.col(compared), other_value=F.col(f"other_{compared}"))
+    return _within_bounds(scorer.column(sums))
+
+
+def _within_bounds(sim: Column) -> Column:
+    """Rounding can take a perfect correlation a hair beyond 1."""
+    return clamp(sim, -1.0, 1.0)

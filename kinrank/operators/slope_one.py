@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from kinrank.functions.link_sums import Numbers, Scorer
 from kinrank.operators.joins import lookup, narrowed, pair_join
-from kinrank.operators.matching import Scorer, best_matches
+from kinrank.operators.matching import best_matches
 from kinrank.operators.overlap import as_other
 from kinrank.operators.ranking import top_n
 from kinrank.operators.ratings import PAIR
@@ -100,13 +101,14 @@ def recommend(model: DataFrame, profiles: DataFrame, n: int = 10, exclude_rated:
 
     Returns ``(user_id, rnk, item_id, score, support)``. Scores are not clamped to the rating scale.
     """
-    queries = profiles.select("user_id", "item_id", F.col("rating").cast("double")).toDF("id", "element", "rating")
+    queries = profiles.select("user_id", "item_id", "rating").toDF("id", "element", "rating")
     links = model.select(*ITEM_PAIR, "n", "sum_diff")
     if exclude_rated:
         # A weightless link from every item to itself marks the rated ones, which saves joining all candidates again.
         links = links.union(profiles.select("item_id").distinct().select("item_id", "item_id", F.lit(0), F.lit(0)))
     matches = best_matches(queries, links.toDF("element", "other_id", "n", "sum_diff"), _SCORER, n)
-    return matches.withColumnsRenamed({"id": "user_id", "other_id": "item_id"}).select(*RECOMMENDATION_COLUMNS)
+    lists = matches.select("id", "rnk", "other_id", "score", F.col("support").cast("bigint"))
+    return lists.toDF(*RECOMMENDATION_COLUMNS)
 
 
 def recommend_hiding(model: DataFrame, visible: DataFrame, hidden: DataFrame, n: int) -> DataFrame:
@@ -126,12 +128,12 @@ def recommend_hiding(model: DataFrame, visible: DataFrame, hidden: DataFrame, n:
     return top_n(others.unionByName(corrected), n).select(*RECOMMENDATION_COLUMNS)
 
 
-def _link_terms(rating: Column, n: Column, sum_diff: Column) -> dict[str, Column]:
-    return {"total": rating * n + sum_diff, "support": n, "rated": (n == 0).cast("int")}
+def _link_terms(rating: Numbers, n: Numbers, sum_diff: Numbers) -> dict[str, Numbers]:
+    return {"total": rating * n + sum_diff, "support": n, "rated": n == 0}
 
 
-def _unrated_score(total: Column, support: Column, rated: Column) -> Column:
-    return F.when(rated == 0, F.try_divide(total, support))
+def _unrated_score(n_common: Numbers, total: Numbers, support: Numbers, rated: Numbers) -> tuple[Numbers, Numbers]:
+    return total / support, (n_common > 0) & (rated == 0)
 
 
 _SCORER = Scorer(_link_terms, _unrated_score)

@@ -21,6 +21,11 @@ class InvalidLineError(ValueError):
     """A strict load met a line that it cannot use."""
 
 
+def first_lines(lines: DataFrame, n: int = 1) -> DataFrame:
+    """Show the first lines of some text files, to see what format they have."""
+    return lines.orderBy("line_no").limit(n)
+
+
 def load_rating_files(rating_lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Load tab-separated rating files into a typed table tagged with folds.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.operators import jaccard, lsh, minhash
 from kinrank.operators.catalog import current_titles, with_titles
-from kinrank.operators.overlap import as_sets, memberships, set_sizes
+from kinrank.operators.overlap import as_sets, memberships
 from kinrank.plans import similar_users as jobs
 from kinrank.session import new_folder
 from kinrank.sources.tables import read_table
@@ -42,8 +42,7 @@ def minhash_signatures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def minhash_item_signatures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of each item's audience and its signature of 27 values."""
-    audiences = _audiences(spark, sf_dir)
-    return set_sizes(audiences).join(minhash.signatures(audiences), "id").toDF("item_id", "n_users", "signature")
+    return minhash.signatures(_audiences(spark, sf_dir), count_as="n_users").withColumnRenamed("id", "item_id")
 
 
 def minhash_pair_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
