@@ -183,7 +183,7 @@ def _open_input(spark: SparkSession, name: str, path: str, options: argparse.Nam
     if _holds_lines(name):
         return text.read_lines(spark, path, options.encoding)
     if store.Table(spark, path).exists():
-        return store.load(spark, path)
+        return tables.conform(store.load(spark, path), name) if name in tables.SCHEMAS else store.load(spark, path)
     return tables.read_parquet(spark, path, name) if name in tables.SCHEMAS else spark.read.parquet(path)
 
 

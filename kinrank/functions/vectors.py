@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,11 +24,9 @@ def norm(vector: Column) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
-    """Equally long Arrow lists as the rows of a matrix. An empty column needs its ``width`` stated."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), width)
+def flatten(lists: pa.Array | pa.ChunkedArray, *shape: int) -> np.ndarray:
+    """The values of all non-null Arrow lists, end to end, as an array of items with the given shape."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(-1, *shape)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:
@@ -43,7 +42,7 @@ def times(vector: Column, matrix: np.ndarray) -> Column:
 
     @F.arrow_udf("array<double>")
     def multiply(vectors: pa.Array) -> pa.Array:
-        return from_matrix(to_matrix(vectors, len(matrix)) @ matrix)
+        return from_matrix(flatten(vectors, len(matrix)) @ matrix)
 
     return multiply(vector)
 

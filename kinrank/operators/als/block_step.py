@@ -1,0 +1,165 @@
+"""What one task of ``blocks`` does: solve the vectors of a block, and address them to the blocks of the other side."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from kinrank.functions.vectors import flatten
+from kinrank.operators.als.model import AlsSettings
+
+# What one block sends to a ``block`` of the other side: the ``vectors`` of the ``ids`` that it needs, partial
+# ``equations`` for its ``hot_ids`` and, under implicit feedback, the summed outer products of all vectors.
+# A parcel that names a ``step`` is instead a result of that half iteration, and is handed on unopened.
+PARCEL = pa.schema(
+    {
+        "block": pa.int32(),
+        "step": pa.int32(),
+        "ids": pa.list_(pa.int64()),
+        "vectors": pa.list_(pa.float32()),
+        "hot_ids": pa.list_(pa.int64()),
+        "equations": pa.list_(pa.float64()),
+        "gram": pa.list_(pa.float64()),
+    }
+)
+
+# Systems are solved in batches that hold about this many numbers, which fit the processor's cache.
+NUMBERS_PER_BATCH = 65_536
+
+# The constants of the published SplitMix64 generator, used to turn ids into starting vectors.
+SPLITMIX_CONSTANTS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
+
+class _Cells(NamedTuple):
+    """The ratings of a block as parallel arrays, sorted by ``id``."""
+
+    id: np.ndarray
+    hot: np.ndarray
+    other_block: np.ndarray
+    other_id: np.ndarray
+    other_hot: np.ndarray
+    rating: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> _Cells:
+        return _Cells(*[column[chosen] for column in self])
+
+
+class _Vectors(NamedTuple):
+    ids: np.ndarray
+    values: np.ndarray
+
+
+class HalfStep(NamedTuple):
+    """One half of an iteration. With ``keep_as``, its vectors are also a result, under that number."""
+
+    settings: AlsSettings
+    n_recipients: int
+    keep_as: int | None
+
+    def run(self, block: int, packed: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Solve a block from its packed ratings and the parcels it received, and return the parcels it sends."""
+        rank = self.settings.rank
+        cells = _Cells(*[flatten(packed[name]) for name in _Cells._fields])
+        gram = flatten(parcels["gram"], rank, rank).sum(axis=0)
+        received = _Vectors(flatten(parcels["ids"]), flatten(parcels["vectors"], rank))
+
+        ordinary, hot = self._solve_ordinary(cells.take(~cells.hot), received, gram), self._solve_hot(parcels, gram)
+        solved = _Vectors(np.append(ordinary.ids, hot.ids), np.vstack([ordinary.values, hot.values], dtype=np.float32))
+        sent = list(self._parcels(cells, solved, n_ordinary=len(ordinary.ids)))
+        if self.keep_as is not None:
+            sent.append({"block": block, "step": self.keep_as, "ids": solved.ids, "vectors": solved.values.ravel()})
+        return pa.concat_tables([pa.Table.from_pylist(sent, PARCEL), parcels.filter(parcels["step"].is_valid())])
+
+    def _solve_ordinary(self, cells: _Cells, received: _Vectors, gram: np.ndarray) -> _Vectors:
+        """Solve ``(gram + ridge * I + Y'WY) x = Y't`` for every id, where ``Y`` holds the vectors of what it rated.
+
+        Along the eigenvectors of ``gram`` the first two terms are diagonal. An id with fewer ratings than factors,
+        which is most users, then needs only a system as large as its number of ratings.
+        """
+        ids, starts, counts = np.unique(cells.id, return_index=True, return_counts=True)
+        other_ids, other = np.unique(cells.other_id, return_inverse=True)
+        weight, target, penalised = self._terms(cells.rating)
+        ridge, rank = self._ridge(np.add.reduceat(penalised, starts)), self.settings.rank
+        scales, axes = np.linalg.eigh(gram)
+        fixed, solved = self._vectors_of(other_ids, received) @ axes, np.empty((len(ids), rank))
+
+        for count in np.unique(counts):
+            alike, size = np.flatnonzero(counts == count), max(1, NUMBERS_PER_BATCH // (count * rank))
+            for batch in np.split(alike, range(size, len(alike), size)):
+                at = starts[batch, None] + np.arange(count)
+                y, w, t = fixed[other[at]], weight[at, None], target[at, None]
+                diagonal = np.maximum(scales, 0) + ridge[batch, None, None]
+                if count < rank:
+                    damped = (y * (1 / diagonal)).mT
+                    solved[batch] = (damped @ np.linalg.solve(w * (y @ damped) + np.eye(count), t))[..., 0]
+                else:
+                    solved[batch] = np.linalg.solve(y.mT @ (w * y) + diagonal * np.eye(rank), y.mT @ t)[..., 0]
+        return _Vectors(ids, solved @ axes.T)
+
+    def _solve_hot(self, parcels: pa.Table, gram: np.ndarray) -> _Vectors:
+        rank = self.settings.rank
+        ids, owner = np.unique(flatten(parcels["hot_ids"]), return_inverse=True)
+        sums = np.zeros((len(ids), rank * rank + rank + 1))
+        np.add.at(sums, owner, flatten(parcels["equations"], sums.shape[1]))
+        matrix, right, n_penalised = np.split(sums, [rank * rank, -1], axis=1)
+        matrix = matrix.reshape(-1, rank, rank) + gram + self._ridge(n_penalised[..., None]) * np.eye(rank)
+        return _Vectors(ids, np.linalg.solve(matrix, right[..., None])[..., 0])
+
+    def _parcels(self, cells: _Cells, solved: _Vectors, n_ordinary: int) -> Iterator[dict[str, Any]]:
+        """Each recipient gets the vectors that its ordinary ids were rated by, and all hot ones."""
+        precise = solved.values.astype(np.float64)
+        gram = (precise.T @ precise).ravel() if self.settings.implicit else None
+        by_block = np.argsort(cells.other_block, stable=True)
+        bounds = cells.other_block[by_block].searchsorted(np.arange(self.n_recipients + 1))
+        for block in range(self.n_recipients):
+            theirs = cells.take(by_block[bounds[block] : bounds[block + 1]])
+            needed = np.arange(len(solved.ids)) >= n_ordinary
+            needed[solved.ids[:n_ordinary].searchsorted(theirs.id[~theirs.other_hot])] = True
+            hot_ids = np.unique(theirs.other_id[theirs.other_hot])
+            equations = [self._equations(theirs.take(theirs.other_id == hot_id), solved) for hot_id in hot_ids]
+            yield {
+                "block": block,
+                "ids": solved.ids[needed],
+                "vectors": solved.values[needed].ravel(),
+                "hot_ids": hot_ids,
+                "equations": np.ravel(equations),
+                "gram": gram,
+            }
+
+    def _equations(self, cells: _Cells, solved: _Vectors) -> np.ndarray:
+        """What some ratings of one hot id add to its matrix, its right-hand side and its penalty count."""
+        y, (weight, target, penalised) = self._vectors_of(cells.id, solved), self._terms(cells.rating)
+        return np.concatenate([(y.T * weight @ y).ravel(), target @ y, [penalised.sum()]])
+
+    def _terms(self, rating: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per rating: its weight in the matrix, its weight in the right-hand side, and its count in the penalty."""
+        if not self.settings.implicit:
+            return np.ones(len(rating)), rating, np.ones(len(rating))
+        extra, liked = self.settings.confidence * np.abs(rating), (rating > 0).astype(np.float64)
+        return extra, (1 + extra) * liked, liked
+
+    def _ridge(self, n_penalised: np.ndarray) -> np.ndarray:
+        """An id that counts no rating has the solution zero under any penalty; one keeps its system regular."""
+        return self.settings.regularisation * np.maximum(n_penalised, 1)
+
+    def _vectors_of(self, wanted: np.ndarray, known: _Vectors) -> np.ndarray:
+        """The vectors of the wanted ids. One that has not been solved yet is at its starting value."""
+        position = pc.index_in(wanted, pa.array(known.ids)).fill_null(-1).to_numpy()
+        found = np.empty((len(wanted), self.settings.rank))
+        found[position >= 0] = known.values[position[position >= 0]]
+        found[position < 0] = _starting_vectors(wanted[position < 0], self.settings)
+        return found
+
+
+def _starting_vectors(ids: np.ndarray, settings: AlsSettings) -> np.ndarray:
+    """Positive unit vectors that look random but depend on the id alone, so every block can make its own copy."""
+    offsets = np.random.default_rng(settings.seed).integers(2**64, size=settings.rank, dtype=np.uint64)
+    state = ids.astype(np.uint64)[:, None] + offsets
+    for constant in SPLITMIX_CONSTANTS:
+        state = (state ^ (state >> 31)) * constant
+    draws = -np.log((state + 1.0) / 2.0**64)
+    return draws / np.linalg.norm(draws, axis=1, keepdims=True)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.functions.vectors import norm, to_matrix
+from kinrank.functions.vectors import flatten, norm
 from kinrank.operators.joins import lookup
 from kinrank.operators.ranking import first_n
 from kinrank.session import materialise
@@ -74,7 +73,7 @@ def _shelve(tiered: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Give items a ``shelf`` in the order of their tiers, and say on which shelf each tier ends."""
     counts = dict(tiered.groupBy("tier").count().collect())
     sizes = np.array([counts.get(tier, 0) for tier in range(LENGTH_TIERS)], dtype=np.int64)
-    ends = np.array(list(accumulate(sizes)))
+    ends = np.cumsum(sizes)
     tier = F.col("tier")
     place = F.lit(ends)[tier] - 1 - F.pmod(F.xxhash64("item_id"), F.lit(sizes)[tier])
     shelved = tiered.select("item_id", "item_factors", F.floor(place / SHELF_ITEMS).cast("int").alias("shelf"))
@@ -109,7 +108,8 @@ def _best_in_tile(visitors: pa.Table, shelf: pa.Table, n: int) -> pa.Table:
     best = np.zeros(picks.shape)
 
     if picks.size:
-        user_factors, item_factors = to_matrix(users["user_factors"]), to_matrix(shelf["factors"]).T.copy()
+        rank = len(shelf["factors"][0])
+        user_factors, item_factors = flatten(users["user_factors"], rank), flatten(shelf["factors"], rank).T.copy()
         barred_rows = pc.index_in(excluded["user_id"], users["user_id"]).fill_null(-1).to_numpy()
         order = np.argsort(barred_rows)
         barred_rows, barred_columns = barred_rows[order], item_ids.searchsorted(excluded["excluded_id"])[order]

@@ -1,0 +1,54 @@
+"""Training with ``pyspark.ml.recommendation.ALS``, for which 64-bit ids are numbered and then restored."""
+
+from __future__ import annotations
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from kinrank.operators.als.model import SIDES, AlsSettings, FactorModel, block_count
+from kinrank.operators.joins import lookup
+from kinrank.session import materialise
+
+# Ids are numbered within this many hash buckets, so that numbering needs no global sort.
+NUMBERING_BUCKETS = 4093
+
+
+class SparkMlTrainer:
+    """Ratings with numbered ids."""
+
+    def __init__(self, ratings: DataFrame, counts: DataFrame, n_ratings: int):
+        bucket = F.pmod(F.xxhash64("id"), F.lit(NUMBERING_BUCKETS))
+        position = F.row_number().over(Window.partitionBy("side", bucket).orderBy("id")).cast("bigint") - 1
+        self._ids = materialise(counts.withColumn("number", position * NUMBERING_BUCKETS + bucket))
+        self._n_blocks = block_count(ratings.sparkSession, n_ratings)
+
+        for side in SIDES:
+            numbers = self._ids.where(F.col("side") == side).select("id", "number", "liked")
+            ratings = lookup(ratings, numbers.toDF(f"{side}_id", side, f"{side}_liked"), [f"{side}_id"])
+        both_liked = (F.col("user_liked") & F.col("item_liked")).alias("both_liked")
+        self._ratings = materialise(ratings.select(*SIDES, F.col("rating").cast("float"), both_liked))
+
+    def fit(self, settings: AlsSettings) -> FactorModel:
+        """Train a model."""
+        # Under implicit feedback an id without a positive rating has the solution zero, but no penalty to single it out.
+        ratings = self._ratings.where("both_liked") if settings.implicit else self._ratings
+        ids, factors = self._ids, F.array_repeat(F.lit(0.0), settings.rank)
+        if not ratings.isEmpty():
+            ids = ids.join(self._train(ratings, settings), ["side", "number"], "left")
+            factors = F.coalesce(F.col("features").cast("array<double>"), factors)
+        return FactorModel(ids.select("side", "id", "n_ratings", factors.alias("factors")), settings)
+
+    def _train(self, ratings: DataFrame, settings: AlsSettings) -> DataFrame:
+        model = ALS(
+            rank=settings.rank,
+            maxIter=settings.iterations,
+            regParam=settings.regularisation,
+            implicitPrefs=settings.implicit,
+            alpha=settings.confidence or 0.0,
+            seed=settings.seed,
+            numUserBlocks=self._n_blocks,
+            numItemBlocks=self._n_blocks,
+        ).fit(ratings)
+        users = model.userFactors.withColumn("side", F.lit("user"))
+        return users.union(model.itemFactors.withColumn("side", F.lit("item"))).withColumnRenamed("id", "number")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrank.functions.vectors import from_matrix, times, to_matrix
+from kinrank.functions.vectors import flatten, from_matrix, times
 
 # The factor has as many rows as the matrix has columns. Wider matrices belong to ``operators.sparse``.
 MAX_WIDTH = 1024
@@ -64,13 +64,13 @@ def triangular_factor(rows: DataFrame, width: int, origin: np.ndarray | None = N
     size = width if origin is None else width + 1
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (to_matrix(batch["features"], width) for batch in batches)
+        blocks = (flatten(batch["features"], width) for batch in batches)
         if origin is not None:
             blocks = (np.insert(block - origin, 0, 1.0, axis=1) for block in blocks)
         yield _as_row(_triangulate(blocks, size))
 
     def merge_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _as_row(_triangulate((to_matrix(batch["factor"]).reshape(-1, size) for batch in batches), size))
+        yield _as_row(_triangulate((flatten(batch["factor"], size) for batch in batches), size))
 
     schema = "factor array<double>"
     factors = rows.select("features").mapInArrow(reduce_rows, schema)

@@ -22,9 +22,15 @@ class HiddenFavourites(NamedTuple):
     relevant: DataFrame
 
 
+def squared_error() -> Column:
+    """The squared distance between ``score`` and ``rating``."""
+    error = F.col("score") - F.col("rating")
+    return error * error
+
+
 def prediction_errors(scored: DataFrame) -> DataFrame:
     """The rows that have a ``score``, with its squared distance from ``rating`` as ``sq_error``."""
-    return scored.where(F.isnotnull("score")).withColumn("sq_error", _squared_error())
+    return scored.where(F.isnotnull("score")).withColumn("sq_error", squared_error())
 
 
 def error_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +39,7 @@ def error_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``rmse`` is over the scored rows. ``rmse_all`` counts the others as free of error, which flatters a recommender
     that scores little.
     """
-    sse = F.nvl(F.sum(_squared_error()), F.lit(0.0))
+    sse = F.nvl(F.sum(squared_error()), F.lit(0.0))
     return scored.groupBy(*by).agg(
         F.count("*").alias("n_test"),
         F.count("score").alias("n_scored"),
@@ -111,10 +117,5 @@ def retrieval_summary(per_user: DataFrame, ratings: DataFrame, by: Sequence[str]
     )
 
 
-def _squared_error() -> Column:
-    error = F.col("score") - F.col("rating")
-    return error * error
-
-
 def _discount(place: Column) -> Column:
     return 1 / F.log2(place + 1)

@@ -128,7 +128,7 @@ def compare_recommenders_retrieval(preferences: DataFrame, at: int = 5) -> DataF
     ratings = materialise(current_preferences(preferences))
     visible, relevant = hide_favourites(ratings, at)
     train = materialise(ratings.join(relevant, PAIR, "left_anti"))
-    trainer = als.Trainer(train)
+    trainer = als.prepare(train, als.IMPLICIT.rank)
 
     def by_factors(settings: als.AlsSettings) -> DataFrame:
         return trainer.fit(settings).materialised().recommend(at, exclude=visible, users=visible)

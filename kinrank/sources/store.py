@@ -117,8 +117,11 @@ class Table:
     def _write(self, mode: str, rows: DataFrame, batch: str, clear: DataFrame | None = None) -> None:
         if not BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name consists of letters, digits, '-' and '_', unlike {batch!r}")
-        if mode != "replace":
+        if mode != "replace" and self.exists():
             self.require_same_settings()
+            stored = StructType.fromJson(self._describe(self._commits()[-1])["schema"]).simpleString()
+            if stored != rows.schema.simpleString():
+                raise ValueError(f"{self._files.root} has the columns {stored}, not {rows.schema.simpleString()}")
         if batch not in self.batches():
             self._commit(mode, rows, batch, clear)
 

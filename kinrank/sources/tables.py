@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kinrank.sources.files import Files
 
@@ -44,6 +45,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, name), name)
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """Give rows from elsewhere exactly the columns and types of the named table."""
+    return rows.to(StructType.fromDDL(SCHEMAS[name]))
+
+
 def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file, with the schema of the named table."""
     if Files(spark, path).is_file():

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from kinrank.operators import factor_search, jaccard, joins, lsh, matching
+from kinrank.operators import jaccard, joins, lsh, matching
+from kinrank.operators.als import search
 from kinrank.session import build_session
 from kinrank.sources.files import Files
 from tests import data
@@ -55,7 +56,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(matching, "SHORTLIST_FACTOR", 2)
     monkeypatch.setattr(jaccard, "SMALL_SET", 12)
     monkeypatch.setattr(lsh, "SMALL_BUCKET", 14)
-    monkeypatch.setattr(factor_search, "SHELF_ITEMS", 8)
+    monkeypatch.setattr(search, "SHELF_ITEMS", 8)
     spark.conf.set(BROADCAST_LIMIT, -1)
     yield
     spark.conf.unset(BROADCAST_LIMIT)
