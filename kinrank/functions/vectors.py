@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,17 +33,14 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def times(vector: Column, matrix: np.ndarray) -> Column:
-    """A row vector multiplied by a small constant matrix."""
+def times(column: str, matrix: np.ndarray) -> Column:
+    """The row vector in the named column multiplied by a small constant matrix."""
     if max(matrix.shape) <= MAX_UNROLLED_WIDTH:
-        return F.array(*[_weighted_sum(vector, weights) for weights in matrix.T.tolist()]).cast("array<double>")
+        sums = [" + ".join(f"`{column}`[{at}] * {x!r}D" for at, x in enumerate(weights)) for weights in matrix.T.tolist()]
+        return F.array(*map(F.expr, sums)).cast("array<double>")
 
     @F.arrow_udf("array<double>")
     def multiply(vectors: pa.Array) -> pa.Array:
         return from_matrix(flatten(vectors, len(matrix)) @ matrix)
 
-    return multiply(vector)
-
-
-def _weighted_sum(vector: Column, weights: Sequence[float]) -> Column:
-    return sum((vector[position] * weight for position, weight in enumerate(weights)), F.lit(0.0))
+    return multiply(column)

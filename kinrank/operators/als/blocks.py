@@ -8,7 +8,6 @@ ratings stay spread over the other side's blocks, and each of them sends only it
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -40,10 +39,10 @@ class BlockTrainer:
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Train a model."""
-        return self.snapshots(settings, [settings.iterations])[0]
+        return FactorModel(self.snapshots(settings, [settings.iterations]).drop("iterations"), settings)
 
-    def snapshots(self, settings: AlsSettings, iterations: Sequence[int]) -> list[FactorModel]:
-        """Train once, and return the model as it was after each of the given iterations."""
+    def snapshots(self, settings: AlsSettings, iterations: Sequence[int]) -> DataFrame:
+        """Train once, and return the factors as they were after each of the given numbers of ``iterations``."""
         blocks = [self._by_block(self._blocks.where(F.col("side") == side).drop("side")) for side in SIDES]
         # Every block is first sent an empty parcel, which leaves all vectors at their starting values.
         empty = {field.name: F.lit(None).cast(field.dataType) for field in from_arrow_schema(PARCEL)[1:]}
@@ -58,14 +57,8 @@ class BlockTrainer:
                 results.append(written.where(F.isnotnull("step")))
                 parcels = written.where(F.isnull("step"))
 
-        rows = materialise(_open(reduce(DataFrame.union, results), settings.rank).join(self._counts, ["side", "id"]))
-        return [
-            FactorModel(
-                rows.where(F.col("iteration") == number).select("side", "id", "n_ratings", "factors"),
-                replace(settings, iterations=number),
-            )
-            for number in iterations
-        ]
+        rows = _open(reduce(DataFrame.union, results), settings.rank).join(self._counts, ["side", "id"])
+        return rows.select("iterations", "side", "id", "n_ratings", "factors")
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._n_blocks, "block")
@@ -110,4 +103,5 @@ def _open(results: DataFrame, rank: int) -> DataFrame:
             yield pa.record_batch({"step": steps, "id": flatten(batch["ids"]), "factors": factors})
 
     rows = results.select("step", "ids", "vectors").mapInArrow(to_rows, "step int, id bigint, factors array<double>")
-    return rows.withColumns({"iteration": F.expr("step div 2 + 1"), "side": F.lit(list(SIDES))[F.col("step") % 2]})
+    side = F.lit(list(SIDES))[F.col("step") % 2]
+    return rows.withColumns({"iterations": F.expr("int(step div 2) + 1"), "side": side})

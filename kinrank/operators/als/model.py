@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,26 +51,30 @@ IMPLICIT = AlsSettings(rank=50, iterations=20, regularisation=0.01, confidence=8
 class FactorModel:
     """A vector for every training user and item. A score is the dot product of two of them.
 
-    ``factors`` is one table ``(side, id, n_ratings, factors)``, where ``side`` is ``user`` or ``item``.
+    ``factors`` is one table ``(side, id, n_ratings, factors)``, where ``side`` is ``user`` or ``item``. It may stack
+    several models, told apart by the ``variant`` columns; rows to be scored then name their variant too.
     """
 
     factors: DataFrame
     settings: AlsSettings
+    variant: tuple[str, ...] = ()
 
     def materialised(self) -> FactorModel:
         """The same model with its factors computed once, for use without storing it."""
-        return FactorModel(materialise(self.factors), self.settings)
+        return replace(self, factors=materialise(self.factors))
 
     def vectors(self, side: str) -> DataFrame:
-        """``(user_id, user_factors)`` or ``(item_id, item_factors)``."""
-        return self.factors.where(F.col("side") == side).select("id", "factors").toDF(f"{side}_id", f"{side}_factors")
+        """``(user_id, factors)`` or ``(item_id, factors)``."""
+        rows = self.factors.where(F.col("side") == side)
+        return rows.select(*self.variant, F.col("id").alias(f"{side}_id"), "factors")
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``score`` to rows naming a user and an item; null if either was not in training."""
         rows = pairs
         for side in SIDES:
-            rows = lookup(rows, narrowed(self.vectors(side), pairs, [f"{side}_id"]), [f"{side}_id"])
-        return rows.select(*pairs.columns, dot(F.col("user_factors"), F.col("item_factors")).alias("score"))
+            vectors = narrowed(self.vectors(side), pairs, [f"{side}_id"]).withColumnRenamed("factors", f"_{side}")
+            rows = lookup(rows, vectors, [*self.variant, f"{side}_id"], keys_as_in=pairs)
+        return rows.select(*pairs.columns, dot(F.col("_user"), F.col("_item")).alias("score"))
 
     def recommend(self, n: int, exclude: DataFrame | None = None, users: DataFrame | None = None) -> DataFrame:
         """``(user_id, rnk, item_id, score)`` for all users or the given ones, without the pairs in ``exclude``."""
@@ -80,9 +84,9 @@ class FactorModel:
         return top_items(vectors, self.vectors("item"), n, exclude)
 
     def penalty(self) -> DataFrame:
-        """One row with the ``penalty`` that an explicit-feedback model adds to its squared training error."""
+        """Per variant, the ``penalty`` that an explicit-feedback model adds to its squared training error."""
         lengths = F.sum(F.col("n_ratings") * dot(F.col("factors"), F.col("factors")))
-        return self.factors.agg((F.nvl(lengths, F.lit(0.0)) * self.settings.regularisation).alias("penalty"))
+        return self.factors.groupBy(*self.variant).agg((lengths * self.settings.regularisation).alias("penalty"))
 
 
 def block_count(spark: SparkSession, n_ratings: int) -> int:

@@ -8,7 +8,7 @@ still hold a better item, and only those are visited. One task multiplies one sh
 from __future__ import annotations
 
 import math
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.functions.vectors import flatten, norm
-from kinrank.operators.joins import lookup
+from kinrank.operators.joins import lookup, pair_join
 from kinrank.operators.ranking import first_n
 from kinrank.session import materialise
 
@@ -33,37 +33,69 @@ LENGTH_TIERS = 256
 # The bound on a score is loosened by this share, so that rounding never hides an item.
 BOUND_SLACK = 1e-9
 
-TILE = ["shelf", "group"]
 RESULT_COLUMNS = ["user_id", "rnk", "item_id", "score"]
 
 
 def top_items(users: DataFrame, items: DataFrame, n: int, exclude: DataFrame | None = None) -> DataFrame:
-    """``(user_id, rnk, item_id, score)`` from ``(user_id, user_factors)`` and ``(item_id, item_factors)``.
+    """``(user_id, rnk, item_id, score)`` from ``(user_id, factors)`` and ``(item_id, factors)``.
 
     Ties go to the lower item id. The ``(user_id, item_id)`` pairs in ``exclude`` are never returned.
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, not {n}")
-    length = norm(F.col("item_factors"))
+    length = norm(F.col("factors"))
     n_items, longest = items.agg(F.count("*"), F.max(length)).first()
     n_groups = max(math.ceil(users.count() / GROUP_USERS), users.sparkSession.sparkContext.defaultParallelism)
-    search = partial(_search_tiles, n=n, n_groups=n_groups, exclude=exclude)
-    on_first_shelf = users.withColumn("shelf", F.lit(0))
+    search = _TileSearch(n, n_groups, exclude)
     if n_items <= SHELF_ITEMS:
-        return search(on_first_shelf, items.withColumn("shelf", F.lit(0)))
+        return search.first_shelf(users, items.withColumn("shelf", F.lit(0)))
 
     shelved, last_shelves = _shelve(items.withColumn("tier", _tier(length, longest)))
-    leading = materialise(search(on_first_shelf, shelved.where(F.col("shelf") == 0)))
+    leading = materialise(search.first_shelf(users, shelved.where(F.col("shelf") == 0)))
 
     to_beat = leading.where(F.col("rnk") == n).select("user_id", "score")
-    needed_length = F.try_divide(F.col("score") * (1 - BOUND_SLACK), norm(F.col("user_factors")))
-    last_shelf = F.lit(last_shelves)[_tier(F.nvl(needed_length, F.lit(0.0)), longest)]
-    visitors = users.join(to_beat, "user_id", "left").withColumn("last", last_shelf).where(F.col("last") > 0)
-    visits = visitors.select(*users.columns, F.explode(F.sequence(F.lit(1), F.col("last"))).alias("shelf"))
-    found = leading.union(search(visits, shelved.where(F.col("shelf") > 0)))
+    needed_length = F.nvl(F.try_divide(F.col("score") * (1 - BOUND_SLACK), length), F.lit(0.0))
+    visitors = users.join(to_beat, "user_id", "left")
+    visitors = visitors.withColumn("last", F.lit(last_shelves)[_tier(needed_length, longest)]).where(F.col("last") > 0)
+    found = leading.union(search.further_shelves(materialise(visitors), shelved.where(F.col("shelf") > 0)))
     return first_n(found, n, ["user_id"], [F.desc("score"), "item_id"]).select(*RESULT_COLUMNS)
 
 
+class _TileSearch(NamedTuple):
+    """Finds the best ``n`` items of each shelf that a user visits."""
+
+    n: int
+    n_groups: int
+    exclude: DataFrame | None
+
+    def first_shelf(self, users: DataFrame, shelved: DataFrame) -> DataFrame:
+        every_group = F.explode(F.sequence(F.lit(0), F.lit(self.n_groups - 1)))
+        stock = shelved.repartition(self.n_groups, "item_id").withColumn("group", every_group)
+        return self._search(self._grouped(users).withColumn("shelf", F.lit(0)), stock, shelved)
+
+    def further_shelves(self, visitors: DataFrame, shelved: DataFrame) -> DataFrame:
+        shelves = F.explode(F.sequence(F.lit(1), F.col("last"))).alias("shelf")
+        tiles = self._grouped(visitors).groupBy("group").agg(F.max("last").alias("last")).select("group", shelves)
+        stock = pair_join(shelved, materialise(tiles), ["shelf"], grouped_by=["item_id"])
+        return self._search(self._grouped(visitors).select("user_id", "factors", "group", shelves), stock, shelved)
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("group", F.pmod(F.xxhash64("user_id"), F.lit(self.n_groups)).cast("int"))
+
+    def _search(self, visits: DataFrame, stock: DataFrame, shelved: DataFrame) -> DataFrame:
+        rows, n = visits.unionByName(stock, allowMissingColumns=True), self.n
+        if self.exclude is not None:
+            excluded = self.exclude.select("user_id", "item_id").dropna()
+            excluded = lookup(excluded, shelved.select("item_id", "shelf"), ["item_id"], "inner")
+            rows = rows.unionByName(self._grouped(excluded), allowMissingColumns=True)
+
+        def search_tile(tile: pa.Table) -> pa.Table:
+            return _best_in_tile(tile, n)
+
+        tiles = rows.repartitionById(self.n_groups, "group").groupBy("group", "shelf")
+        return tiles.applyInArrow(search_tile, "user_id bigint, rnk int, item_id bigint, score double")
+
+
 def _tier(length: Column, longest: float) -> Column:
     tier = F.floor((1 - length / (longest or 1.0)) * LENGTH_TIERS)
     return F.greatest(F.least(tier, F.lit(LENGTH_TIERS - 1)), F.lit(0)).cast("int")
@@ -76,32 +108,13 @@ def _shelve(tiered: DataFrame) -> tuple[DataFrame, np.ndarray]:
     ends = np.cumsum(sizes)
     tier = F.col("tier")
     place = F.lit(ends)[tier] - 1 - F.pmod(F.xxhash64("item_id"), F.lit(sizes)[tier])
-    shelved = tiered.select("item_id", "item_factors", F.floor(place / SHELF_ITEMS).cast("int").alias("shelf"))
+    shelved = tiered.select("item_id", "factors", F.floor(place / SHELF_ITEMS).cast("int").alias("shelf"))
     return materialise(shelved), ((ends - 1) // SHELF_ITEMS).astype(np.int32)
 
 
-def _search_tiles(visits: DataFrame, shelved: DataFrame, n: int, n_groups: int, exclude: DataFrame | None) -> DataFrame:
-    """The best ``n`` items of each shelf that a user visits."""
-    group = F.pmod(F.xxhash64("user_id"), F.lit(n_groups)).cast("int")
-    visits = visits.withColumn("group", group)
-    stock = shelved.join(visits.select(*TILE).distinct(), "shelf").toDF("stocked_shelf", "item_id", "factors", "for_group")
-    if exclude is None:
-        visits = visits.withColumn("excluded_id", F.lit(None).cast("bigint"))
-    else:
-        excluded = lookup(exclude.select("user_id", "item_id"), shelved.drop("item_factors"), ["item_id"], "inner")
-        excluded = excluded.select("user_id", F.col("item_id").alias("excluded_id"), "shelf", group.alias("group"))
-        visits = visits.unionByName(excluded, allowMissingColumns=True)
-
-    def search_tile(visitors: pa.Table, shelf: pa.Table) -> pa.Table:
-        return _best_in_tile(visitors, shelf, n)
-
-    tiles = visits.groupBy(*TILE).cogroup(stock.groupBy("stocked_shelf", "for_group"))
-    return tiles.applyInArrow(search_tile, "user_id bigint, rnk int, item_id bigint, score double")
-
-
-def _best_in_tile(visitors: pa.Table, shelf: pa.Table, n: int) -> pa.Table:
-    is_exclusion = pc.is_valid(visitors["excluded_id"])
-    users, excluded = visitors.filter(pc.invert(is_exclusion)), visitors.filter(is_exclusion)
+def _best_in_tile(tile: pa.Table, n: int) -> pa.Table:
+    """A row of the tile holds a user's vector, an item's vector or, with both ids, an excluded pair."""
+    shelf, users, excluded = (tile.filter(tile[name].is_null()) for name in ("user_id", "item_id", "factors"))
     shelf = shelf.sort_by("item_id")
     user_ids, item_ids = users["user_id"].to_numpy(), shelf["item_id"].to_numpy()
     picks = np.zeros((len(user_ids), min(n, len(item_ids))), dtype=np.int64)
@@ -109,10 +122,10 @@ def _best_in_tile(visitors: pa.Table, shelf: pa.Table, n: int) -> pa.Table:
 
     if picks.size:
         rank = len(shelf["factors"][0])
-        user_factors, item_factors = flatten(users["user_factors"], rank), flatten(shelf["factors"], rank).T.copy()
+        user_factors, item_factors = flatten(users["factors"], rank), flatten(shelf["factors"], rank).T.copy()
         barred_rows = pc.index_in(excluded["user_id"], users["user_id"]).fill_null(-1).to_numpy()
         order = np.argsort(barred_rows)
-        barred_rows, barred_columns = barred_rows[order], item_ids.searchsorted(excluded["excluded_id"])[order]
+        barred_rows, barred_columns = barred_rows[order], item_ids.searchsorted(excluded["item_id"])[order]
         for start in range(0, len(user_ids), SLICE_USERS):
             rows = slice(start, start + SLICE_USERS)
             scores = user_factors[rows] @ item_factors

@@ -33,10 +33,10 @@ def fit(ratings: DataFrame, settings: AlsSettings = EXPLICIT) -> FactorModel:
     return prepare(ratings, settings.rank).fit(settings)
 
 
-def trace(ratings: DataFrame, settings: AlsSettings = EXPLICIT) -> list[FactorModel]:
-    """Train once, and return the model as it was after each iteration. Spark ML would have to start over for each."""
+def trace(ratings: DataFrame, settings: AlsSettings = EXPLICIT) -> FactorModel:
+    """Train once, and stack the models after each number of ``iterations``. Spark ML would start over for each."""
     trainer = BlockTrainer(ratings, _ratings_per_id(ratings), ratings.count())
-    return trainer.snapshots(settings, range(1, settings.iterations + 1))
+    return FactorModel(trainer.snapshots(settings, range(1, settings.iterations + 1)), settings, ("iterations",))
 
 
 def _ratings_per_id(ratings: DataFrame) -> DataFrame:

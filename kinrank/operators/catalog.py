@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kinrank.operators.joins import lookup
+from kinrank.operators.joins import fits_broadcast, lookup
 from kinrank.operators.ranking import latest
+from kinrank.session import materialise
 
 
 def current_titles(entries: DataFrame) -> DataFrame:
@@ -19,4 +20,7 @@ def with_titles(rows: DataFrame, catalog: DataFrame, item: str = "item_id", titl
     titles = catalog.select("item_id", "title").toDF(item, title)
     columns = rows.columns
     columns.insert(columns.index(item) + 1, title)
+    if not fits_broadcast(titles):
+        # Titles are the last step of costly plans, which the salted join would otherwise run twice.
+        rows = materialise(rows)
     return lookup(rows, titles, [item]).select(*columns)

@@ -110,17 +110,17 @@ def pca_correlation(summary: Summary) -> Components:
 
 def project(rows: DataFrame, components: Components) -> DataFrame:
     """Add ``coordinates``: the dot products of the raw features, neither centred nor scaled, with the components."""
-    return rows.withColumn("coordinates", times(F.col("features"), components.vectors))
+    return rows.withColumn("coordinates", times("features", components.vectors))
 
 
 def left_vectors(rows: DataFrame, components: Components) -> DataFrame:
     """Add ``u``, the row's entries in the left singular vectors that belong to positive singular values."""
-    return rows.withColumn("u", times(F.col("features"), components.vectors / components.values))
+    return rows.withColumn("u", times("features", components.vectors / components.values))
 
 
 def reconstruct(rows: DataFrame, components: Components) -> DataFrame:
     """Add ``approximation``: the closest point to the features within the span of the components."""
-    return rows.withColumn("approximation", times(F.col("features"), components.vectors @ components.vectors.T))
+    return rows.withColumn("approximation", times("features", components.vectors @ components.vectors.T))
 
 
 def error_by_rank(spark: SparkSession, singular_values: np.ndarray) -> DataFrame:

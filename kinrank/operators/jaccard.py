@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinrank.operators.joins import lookup, pair_join
 from kinrank.operators.matching import best_matches
-from kinrank.operators.overlap import ID_PAIR, as_other, fingerprints, set_sizes, shared_by, sized_pairs
+from kinrank.operators.overlap import ID_PAIR, as_other, attach_to_both, fingerprints, set_sizes, shared_by, sized_pairs
 from kinrank.operators.similarity import TANIMOTO, valued_by_size
 from kinrank.session import materialise
 
@@ -40,9 +40,8 @@ def verify(sized: DataFrame, sets: DataFrame, queries: DataFrame | None = None)
     Two small sets are intersected as arrays. A large set is never gathered; its partner's elements are looked up in it.
     """
     both_small = F.greatest("size", "other_size") <= SMALL_SET
-    arrays = _small_sets(sets)
-    packed = lookup(sized.where(both_small), arrays if queries is None else _small_sets(queries), ["id"])
-    packed = lookup(packed, as_other(arrays), ["other_id"])
+    asking = None if queries is None else _small_sets(queries)
+    packed = attach_to_both(sized.where(both_small), _small_sets(sets), asking)
     n_common = F.nvl(F.array_size(F.array_intersect("elements", "other_elements")), F.lit(0))
     counted = packed.select(*SIZED_PAIR, n_common.cast("bigint").alias("n_common"))
 

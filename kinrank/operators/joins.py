@@ -28,15 +28,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_as_in: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, where any key may be hot, to a ``table`` with only a few rows per key.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. In a chain of lookups, pass the rows that it began
+    with as ``keys_as_in``, so that counting keys does not repeat the earlier joins.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    crowded = _crowded_keys(rows, on, "_pieces")
+    crowded = _crowded_keys(rows if keys_as_in is None else keys_as_in, on, "_pieces")
     salted = rows.join(crowded, on, "left").select(*rows.columns, _own_piece(rows, "_pieces").alias("_piece"))
     copied = table.join(crowded, on, "left").select(*table.columns, _every_piece("_pieces").alias("_piece"))
     return salted.join(copied, [*on, "_piece"], how).drop("_piece")

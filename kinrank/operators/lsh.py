@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kinrank.operators import grid, jaccard, minhash
 from kinrank.operators.joins import lookup, pair_join
 from kinrank.operators.matching import best_matches
-from kinrank.operators.overlap import ID_PAIR, as_other
+from kinrank.operators.overlap import ID_PAIR, as_other, attach_to_both
 from kinrank.operators.ranking import top_n
 from kinrank.operators.similarity import TANIMOTO
 from kinrank.session import materialise
@@ -49,7 +49,7 @@ class Banding:
 
     def index(self, signed: DataFrame) -> DataFrame:
         """Replace ``signature`` by one row per ``band``, from 0, with its ``bucket``. A short last band is kept."""
-        cut = _bands(F.col("signature"), F.lit(self.band_width))
+        cut = _bands(F.lit(self.band_width))
         return signed.select("*", F.posexplode(cut).alias(*BUCKET)).drop("signature")
 
 
@@ -112,13 +112,13 @@ def band_sweep(
     width = F.col("band_width")
     signed = materialise(minhash.signatures(sets, n_hashes))
     entries = grid.for_each(signed, band_width=widths)
-    entries = entries.select(width, F.posexplode(_bands(F.col("signature"), width)).alias(*BUCKET))
+    entries = entries.select(width, F.posexplode(_bands(width)).alias(*BUCKET))
     sizes = entries.groupBy(width, *BUCKET).count().groupBy(width)
     buckets = sizes.agg(F.count("*").alias("n_buckets"), F.max("count").alias("largest_bucket"))
 
     exact = jaccard.jaccard_pairs(sets, pairs.where(F.col("id") != F.col("other_id")))
     exact = materialise(exact.where(F.least("size", "other_size") > 0).select(*ID_PAIR, "jaccard"))
-    judged = grid.for_each(minhash.attach_signatures(exact, signed), band_width=widths)
+    judged = grid.for_each(attach_to_both(exact, signed), band_width=widths)
     similar = F.col("jaccard") >= threshold
     found = judged.withColumn("candidate", _share_a_bucket(width)).groupBy(width)
     found = found.agg(
@@ -130,13 +130,19 @@ def band_sweep(
     return summary.select(width, F.ceil(n_hashes / width).cast("int").alias("n_bands"), *summary.columns[1:])
 
 
-def _bands(signature: Column, width: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.size(signature), width), lambda start: F.slice(signature, start, width))
+def _band_starts(width: Column) -> Column:
+    return F.sequence(F.lit(1), F.size("signature"), width)
+
+
+def _bands(width: Column) -> Column:
+    return F.transform(_band_starts(width), lambda start: F.slice("signature", start, width))
 
 
 def _share_a_bucket(width: Column) -> Column:
-    first, second = _bands(F.col("signature"), width), _bands(F.col("other_signature"), width)
-    return minhash.n_agreeing(first, second) > 0
+    def agree_from(start: Column) -> Column:
+        return F.slice("signature", start, width) == F.slice("other_signature", start, width)
+
+    return F.exists(_band_starts(width), agree_from)
 
 
 def _sign_with_size(sets: DataFrame, banding: Banding) -> DataFrame:
@@ -159,7 +165,7 @@ def _propose(banding: Banding, sized_sets: DataFrame, threshold: float) -> DataF
     if not crowded.isEmpty():
         members = lookup(index, crowded, BUCKET, "left_semi").select("id")
         possible = jaccard.prefix_candidates(lookup(sized_sets, members, ["id"], "left_semi"), threshold)
-        possible = minhash.attach_signatures(materialise(possible), signed.drop("size"))
+        possible = attach_to_both(materialise(possible), signed.drop("size"))
         proposed = proposed.union(possible.where(_share_a_bucket(F.lit(banding.band_width))).select(*proposed.columns))
     return proposed.distinct()
 

@@ -5,8 +5,8 @@ they share, every link contributes some terms, and the score is a function of th
 the element and aggregates by pair. It shuffles every link, and it is quadratic in the audience of a *hub*, such as a
 film that most users rated. Above a small size, this plan is used instead:
 
-1. Queries are hashed into groups with a bounded number of links. A group is sent the targets of its ordinary elements
-   as packed arrays, sums its links in one task, and returns only the best matches.
+1. Queries are put in groups with a bounded number of links. A group is sent the targets of its ordinary elements as
+   packed arrays, sums its links in one task, and returns only the best matches.
 2. Hubs are never joined on. What a query or target holds at the few hubs is its *pattern*. Patterns ride along in the
    arrays, so a pair that meets at an ordinary element still gets its full score.
 3. A pair that meets only at hubs is scored by its two patterns alone, so one *shortlist* of targets serves all queries
@@ -21,11 +21,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.functions.link_sums import UNSETTLED, Scorer, best_in_group, hub_column
@@ -38,6 +37,9 @@ LINKS_PER_GROUP = 5_000_000
 MAX_LINKS_PER_QUERY = 2_000_000
 MAX_TASKS_PER_CORE = 64
 
+# A group is filled from about this many clusters of related queries, which evens out the sizes of groups.
+CLUSTERS_PER_GROUP = 8
+
 # An element is a hub if it alone has more links than a group holds, and this many for every input row.
 HUB_LINKS_PER_ROW = 4
 
@@ -55,6 +57,8 @@ def best_matches(queries: DataFrame, targets: DataFrame, scorer: Scorer, n: int,
     unique on these. Their other columns, at least one each, are the scorer's values: numbers that are never null.
     Scores are compared at nine decimals, and ties go to the lower id.
     """
+    if n < 1:
+        raise ValueError(f"n must be at least 1, not {n}")
     queries, targets = _as_doubles(queries), _as_doubles(narrowed(targets, queries, ["element"]))
     load = _measure_load(queries, targets)
     if len(load.hubs) > 1:
@@ -63,15 +67,21 @@ def best_matches(queries: DataFrame, targets: DataFrame, scorer: Scorer, n: int,
         targets = materialise(lookup(targets, copies.select("other_id"), ["other_id"], "left_semi"))
         load = _measure_load(queries, targets)
 
-    search = _Search(scorer, n, skip_self)
-    if not load.hubs and load.ordinary_links <= LINKS_PER_GROUP:
+    search = _Search(scorer, _values(queries), _values(targets), n, skip_self, load.hubs)
+    if not load.hubs and load.ordinary_links <= 2 * LINKS_PER_GROUP:
         return search.by_join(queries, targets)
 
-    light, packable, left_over = queries, targets, queries.select("id").limit(0)
-    if load.target_rows > MAX_LINKS_PER_QUERY:
-        light, packable, left_over = _without_heavy(queries, targets, load.hubs)
-    found = materialise(search.in_groups(light, packable, load))
-    left_over = left_over.union(found.where(F.col("rnk") == UNSETTLED).select("id"))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    work = load.query_rows + load.ordinary_links + load.asks_at_hubs * search.depth
+    n_groups = cores * math.ceil(work / LINKS_PER_GROUP / cores)
+    if load.target_rows <= MAX_LINKS_PER_QUERY:
+        # No query can have more links than there are target rows, and no group can be sent more.
+        grouped, packable, heavy = queries.withColumn("group", _hashed(n_groups, "id")), targets, queries.limit(0)
+    else:
+        grouped, packable, heavy = search.cluster(queries, targets, n_groups)
+
+    found = materialise(search.in_groups(grouped, packable, tasks=min(n_groups, cores * MAX_TASKS_PER_CORE)))
+    left_over = heavy.select("id").union(found.where(F.col("rnk") == UNSETTLED).select("id"))
     if left_over.isEmpty():
         return found
     remaining = materialise(lookup(queries, left_over, ["id"], "left_semi"))
@@ -82,102 +92,148 @@ class _Load(NamedTuple):
     hubs: list[Any]
     ordinary_links: float
     asks_at_hubs: float
+    query_rows: float
     target_rows: float
 
 
+def _measure_load(queries: DataFrame, targets: DataFrame) -> _Load:
+    both = queries.select("element", F.lit(1.0).alias("asks")).union(targets.select("element", F.lit(0.0)))
+    counts = both.groupBy("element").agg(F.sum("asks").alias("asks"), F.sum(1 - F.col("asks")).alias("offers"))
+    load = counts.withColumn("links", F.col("asks") * F.col("offers"))
+    totals = load.agg(*[F.nvl(F.sum(name), F.lit(0.0)).alias(name) for name in ("asks", "offers", "links")])
+    busiest = load.orderBy(F.desc("links"), "element").limit(MAX_HUBS)
+    by_element = {row.element: row for row in busiest.unionByName(totals, allowMissingColumns=True).collect()}
+
+    total = by_element.pop(None)
+    limit = max(LINKS_PER_GROUP, HUB_LINKS_PER_ROW * (total.asks + total.offers))
+    hubs = [row for row in by_element.values() if row.links > limit]
+    ordinary_links, asks_at_hubs = total.links - sum(hub.links for hub in hubs), sum(hub.asks for hub in hubs)
+    return _Load([hub.element for hub in hubs], ordinary_links, asks_at_hubs, total.asks, total.offers)
+
+
 class _Search(NamedTuple):
     scorer: Scorer
+    query_values: list[str]
+    target_values: list[str]
     n: int
     skip_self: bool
+    hubs: list[Any]
+
+    @property
+    def depth(self) -> int:
+        return self.n * SHORTLIST_FACTOR
+
+    @property
+    def at_hub(self) -> Column:
+        return F.col("element").isin(self.hubs)
 
     def by_join(self, queries: DataFrame, targets: DataFrame) -> DataFrame:
+        """The plain plan."""
         links = pair_join(queries, targets, ["element"], grouped_by=["id"])
         if self.skip_self:
             links = links.where(F.col("id") != F.col("other_id"))
-        sums = self.scorer.aggregates(**{name: F.col(name) for name in _values(queries) + _values(targets)})
+        sums = self.scorer.aggregates(**{name: F.col(name) for name in self.query_values + self.target_values})
         summed = links.groupBy(*ID_PAIR).agg(*[total.alias(name) for name, total in sums.items()])
         scored = summed.withColumn("score", self.scorer.column({name: F.col(name) for name in sums}))
         return top_n(scored.where(F.isnotnull("score")), self.n, ["id"], ties="other_id")
 
-    def in_groups(self, queries: DataFrame, targets: DataFrame, load: _Load) -> DataFrame:
-        spark, hubs, depth = queries.sparkSession, load.hubs, self.n * SHORTLIST_FACTOR
-        cores = spark.sparkContext.defaultParallelism
-        n_links = load.ordinary_links + load.asks_at_hubs * depth
-        n_groups = cores * max(1, math.ceil(n_links / LINKS_PER_GROUP / cores))
-        group = F.pmod(F.xxhash64("id"), F.lit(n_groups)).cast("int")
-
-        def bundles(asking: DataFrame, offers: DataFrame) -> DataFrame:
-            asks = _pack(asking.withColumn("group", group), ["group", "element"], "asks")
-            return lookup(asks, offers, ["element"], "inner").drop("element")
+    def cluster(self, queries: DataFrame, targets: DataFrame, n_groups: int) -> list[DataFrame]:
+        """The queries that fit in a task with their ``group``, the targets that can be packed, and the other queries.
+
+        Queries with the same most popular element tend to share more. Keeping them together means that an element's
+        targets are sent to a few groups instead of once per query.
+        """
+        degrees = materialise(targets.where(~self.at_hub).groupBy("element").agg(F.count("*").alias("links")))
+        anchor = F.max(F.struct("links", F.xxhash64("element").alias("anchor")))["anchor"].alias("anchor")
+        per_query = lookup(queries, degrees, ["element"]).fillna(0, "links").groupBy("id")
+        per_query = materialise(per_query.agg(F.sum("links").alias("links"), anchor))
+
+        fits = F.col("links") <= MAX_LINKS_PER_QUERY
+        n_clusters = F.ceil(F.sum(F.col("links") + self.depth) * CLUSTERS_PER_GROUP / LINKS_PER_GROUP)
+        anchors = per_query.where(fits).groupBy("anchor").agg(n_clusters.alias("n_clusters"))
+        group = _hashed(n_groups, "anchor", _hashed(F.col("n_clusters"), "id")).alias("group")
+        groups = lookup(per_query.where(fits), anchors, ["anchor"]).select("id", group)
+        grouped, oversized = in_parallel(
+            queries.sparkSession,
+            lambda: materialise(lookup(queries, materialise(groups), ["id"], "inner")),
+            lambda: materialise(degrees.where(~fits).select("element")),
+        )
+        return [grouped, lookup(targets, oversized, ["element"], "left_anti"), per_query.where(~fits)]
 
-        if not hubs:
-            rows = bundles(queries, _pack(targets, ["element"], "offers"))
+    def in_groups(self, queries: DataFrame, targets: DataFrame, tasks: int) -> DataFrame:
+        """The matches of grouped queries, or a marker row for each one that is not settled."""
+        if self.hubs:
+            bundles = self._bundles_with_patterns(queries, targets)
         else:
-            sides = [partial(_patterns, queries, "id", hubs), partial(_patterns, targets, "other_id", hubs)]
-            asked, offered = in_parallel(spark, *sides)
-            ordinary = ~F.col("element").isin(hubs)
-            offers = _pack(lookup(targets.where(ordinary), offered, ["other_id"]), ["element"], "offers")
-            met = bundles(lookup(queries.where(ordinary), asked, ["id"]), offers)
-
-            # A pattern acts as one more element, whose links have no values and so add nothing to the sums.
-            by_pattern = asked.withColumn("element", F.struct(*asked.drop("id").columns))
-            shortlists = self._shortlists(by_pattern, _values(queries), offered, _values(targets), len(hubs), depth)
-            listed = bundles(_with_nulls(by_pattern, _values(queries)), shortlists)
-            rows = met.unionByName(listed, allowMissingColumns=True)
-
-        values = _values(queries), _values(targets)
-        terms = self.scorer.terms(**dict.fromkeys(values[0] + values[1], 0.0))
+            bundles = _bundles(queries, _pack(targets, ["element"], "offers"))
+
+        def search_group(rows: pa.Table) -> pa.Table:
+            values = self.query_values, self.target_values
+            return best_in_group(rows, self.scorer, *values, len(self.hubs), self.n, self.skip_self)
+
+        terms = self.scorer.terms(**dict.fromkeys(self.query_values + self.target_values, 0.0))
         ids = [f"id {dict(queries.dtypes)['id']}", f"other_id {dict(targets.dtypes)['other_id']}"]
         schema = ", ".join([*ids, "n_common bigint", *[f"{name} double" for name in terms], "score double, rnk int"])
-        scorer, n, skip_self = self
+        return bundles.repartitionById(tasks, "group").groupBy("group").applyInArrow(search_group, schema)
 
-        def search_group(group_rows: pa.Table) -> pa.Table:
-            return best_in_group(group_rows, scorer, *values, len(hubs), n, skip_self)
+    def _bundles_with_patterns(self, queries: DataFrame, targets: DataFrame) -> DataFrame:
+        asked, offered = in_parallel(
+            queries.sparkSession,
+            lambda: self._patterns(queries, ["id", "group"], self.query_values),
+            lambda: self._patterns(targets, ["other_id"], self.target_values),
+        )
+        offers = _pack(lookup(targets.where(~self.at_hub), offered, ["other_id"]), ["element"], "offers")
+        met = _bundles(lookup(queries.where(~self.at_hub), asked.drop("group"), ["id"]), offers)
+
+        # A pattern acts as one more element, whose links have no values and so add nothing to the sums.
+        asked = asked.withColumn("element", F.struct(*asked.drop("id", "group").columns))
+        listed = _bundles(_with_nulls(asked, self.query_values), self._shortlists(asked, offered))
+        return met.unionByName(listed, allowMissingColumns=True)
+
+    def _patterns(self, rows: DataFrame, owner: list[str], values: list[str]) -> DataFrame:
+        """One row per owner that holds a hub, with its values at every hub side by side."""
+        pivoted = [
+            F.max(F.when(F.col("element") == hub, F.col(name))).alias(hub_column(name, position))
+            for position, hub in enumerate(self.hubs)
+            for name in values
+        ]
+        return materialise(rows.where(self.at_hub).groupBy(*owner).agg(*pivoted))
+
+    def _shortlists(self, asked: DataFrame, offered: DataFrame) -> DataFrame:
+        """Per query pattern, the best targets as if hubs were all that they share, and the last one if it was cut."""
+        patterns = self._unpivot(asked.select(F.col("element").alias("id")).distinct(), self.query_values)
+        contenders = first_n(offered, self.depth, offered.drop("other_id").columns, ["other_id"])
+        contenders = self._unpivot(contenders.select(F.struct(*offered.columns).alias("other_id")), self.target_values)
+        best = self._replace(n=self.depth, skip_self=False).by_join(patterns, contenders)
+        last = F.when(F.col("rnk") == self.depth, F.struct("score", "other_id.other_id"))
+        entries = best.select(F.col("id").alias("element"), "other_id.*", last.alias("cut"))
+        return materialise(_pack(_with_nulls(entries, self.target_values), ["element"], "offers", keep="cut"))
 
-        spread = rows.repartitionById(min(n_groups, cores * MAX_TASKS_PER_CORE), "group")
-        return spread.groupBy("group").applyInArrow(search_group, schema)
+    def _unpivot(self, patterns: DataFrame, values: list[str]) -> DataFrame:
+        """For a single column of patterns, one row per hub held, with the hub's position as ``element``."""
+        pattern = F.col(patterns.columns[0])
+        at_hubs = [
+            F.struct(F.lit(hub).alias("element"), *[pattern[hub_column(name, hub)].alias(name) for name in values])
+            for hub in range(len(self.hubs))
+        ]
+        return patterns.select(pattern, F.inline(F.array(*at_hubs))).dropna(subset=values)
 
-    def _shortlists(
-        self, asked: DataFrame, own: list[str], offered: DataFrame, other: list[str], n_hubs: int, depth: int
-    ) -> DataFrame:
-        """Per query pattern, the best targets as if hubs were all that they share, and the last one if it was cut."""
-        patterns = asked.select(F.col("element").alias("id")).distinct()
-        contenders = first_n(offered, depth, offered.drop("other_id").columns, ["other_id"])
-        contenders = contenders.select(F.struct(*offered.columns).alias("other_id"))
-        best = _Search(self.scorer, depth, skip_self=False).by_join(
-            _unpivot(patterns, "id", own, n_hubs), _unpivot(contenders, "other_id", other, n_hubs)
-        )
-        last = F.when(F.col("rnk") == depth, F.struct("score", "other_id.other_id"))
-        entries = _with_nulls(best.select(F.col("id").alias("element"), "other_id.*", last.alias("cut")), other)
-        return materialise(_pack(entries, ["element"], "offers", keep="cut"))
 
+def _bundles(queries: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per group and element, the packed queries that ask for it next to the packed targets that offer it."""
+    return lookup(_pack(queries, ["group", "element"], "asks"), offers, ["element"], "inner").drop("element")
 
-def _measure_load(queries: DataFrame, targets: DataFrame) -> _Load:
-    both = queries.select("element", F.lit(1.0).alias("asks")).union(targets.select("element", F.lit(0.0)))
-    counts = both.groupBy("element").agg(F.sum("asks").alias("asks"), F.sum(1 - F.col("asks")).alias("offers"))
-    load = counts.withColumn("links", F.col("asks") * F.col("offers"))
-    totals = load.agg(*[F.nvl(F.sum(name), F.lit(0.0)).alias(name) for name in ("asks", "offers", "links")])
-    busiest = load.orderBy(F.desc("links"), "element").limit(MAX_HUBS)
-    by_element = {row.element: row for row in busiest.unionByName(totals, allowMissingColumns=True).collect()}
 
-    total = by_element.pop(None)
-    limit = max(LINKS_PER_GROUP, HUB_LINKS_PER_ROW * (total.asks + total.offers))
-    hubs = [row for row in by_element.values() if row.links > limit]
-    ordinary_links = total.links - sum(hub.links for hub in hubs)
-    return _Load([hub.element for hub in hubs], ordinary_links, sum(hub.asks for hub in hubs), total.offers)
+def _pack(rows: DataFrame, key: list[str], name: str, keep: str | None = None) -> DataFrame:
+    """Gather each key's rows into one struct of parallel arrays. ``keep`` names a column that one of them sets."""
+    fields = sorted(column for column in rows.columns if column not in (*key, keep))
+    kept = [F.max(keep).alias(keep)] if keep else []
+    packed = rows.groupBy(*key).agg(F.collect_list(F.struct(*fields)).alias(name), *kept)
+    return packed.withColumn(name, F.struct(*[F.col(name)[field].alias(field) for field in fields]))
 
 
-def _without_heavy(queries: DataFrame, targets: DataFrame, hubs: list[Any]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The queries that fit in a task, the targets of elements small enough to pack, and the ids of the other queries."""
-    degrees = materialise(targets.where(~F.col("element").isin(hubs)).groupBy("element").count())
-    too_many = F.col("count") > MAX_LINKS_PER_QUERY
-    links = lookup(queries, degrees, ["element"], "inner").groupBy("id").agg(F.sum("count").alias("count"))
-    heavy, oversized = in_parallel(
-        queries.sparkSession,
-        lambda: materialise(links.where(too_many).select("id")),
-        lambda: materialise(degrees.where(too_many).select("element")),
-    )
-    return lookup(queries, heavy, ["id"], "left_anti"), lookup(targets, oversized, ["element"], "left_anti"), heavy
+def _hashed(n_values: int | Column, *columns: str | Column) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(n_values)).cast("int")
 
 
 def _values(rows: DataFrame) -> list[str]:
@@ -190,31 +246,3 @@ def _as_doubles(rows: DataFrame) -> DataFrame:
 
 def _with_nulls(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns(dict.fromkeys(names, F.lit(None).cast("double")))
-
-
-def _pack(rows: DataFrame, key: list[str], name: str, keep: str | None = None) -> DataFrame:
-    """Gather each key's rows into one struct of parallel arrays. ``keep`` names a column that one of them sets."""
-    fields = sorted(column for column in rows.columns if column not in (*key, keep))
-    kept = [F.max(keep).alias(keep)] if keep else []
-    packed = rows.groupBy(*key).agg(F.collect_list(F.struct(*fields)).alias(name), *kept)
-    return packed.withColumn(name, F.struct(*[F.col(name)[field].alias(field) for field in fields]))
-
-
-def _patterns(rows: DataFrame, owner: str, hubs: list[Any]) -> DataFrame:
-    """One row per owner that holds a hub, with its values at every hub side by side."""
-    element = F.col("element")
-    pivoted = [
-        F.max(F.when(element == hub, F.col(name))).alias(hub_column(name, position))
-        for position, hub in enumerate(hubs)
-        for name in _values(rows)
-    ]
-    return materialise(rows.where(element.isin(hubs)).groupBy(owner).agg(*pivoted))
-
-
-def _unpivot(patterns: DataFrame, column: str, values: list[str], n_hubs: int) -> DataFrame:
-    """One row per hub that a pattern holds, with the hub's position as ``element``."""
-    at_hubs = [
-        F.struct(F.lit(hub).alias("element"), *[F.col(column)[hub_column(name, hub)].alias(name) for name in values])
-        for hub in range(n_hubs)
-    ]
-    return patterns.select(column, F.inline(F.array(*at_hubs))).dropna(subset=values)

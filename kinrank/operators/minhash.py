@@ -14,7 +14,7 @@ from kinrank.functions.hashing import seeded_hashes
 from kinrank.operators import grid
 from kinrank.operators.jaccard import jaccard_pairs
 from kinrank.operators.joins import lookup, narrowed
-from kinrank.operators.overlap import ID_PAIR, as_other
+from kinrank.operators.overlap import ID_PAIR, as_other, attach_to_both
 from kinrank.session import materialise
 
 
@@ -72,10 +72,4 @@ def accuracy_sweep(sets: DataFrame, pairs: DataFrame, lengths: Sequence[int]) ->
 
 def _with_signatures(pairs: DataFrame, members: DataFrame, n_hashes: int) -> DataFrame:
     named = pairs.select(F.explode(F.array(*ID_PAIR)).alias("id"))
-    signed = materialise(signatures(narrowed(members, named, ["id"]), n_hashes))
-    return attach_signatures(pairs, signed)
-
-
-def attach_signatures(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Add ``signature`` and ``other_signature`` to rows ``(id, other_id)``; null for an id without one."""
-    return lookup(lookup(pairs, signed, ["id"]), as_other(signed), ["other_id"])
+    return attach_to_both(pairs, materialise(signatures(narrowed(members, named, ["id"]), n_hashes)))

@@ -42,6 +42,12 @@ def as_other(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.toDF(*[name if name in shared else f"other_{name}" for name in rows.columns])
 
 
+def attach_to_both(pairs: DataFrame, table: DataFrame, for_first: DataFrame | None = None) -> DataFrame:
+    """Look ``id`` and ``other_id`` up in a table with one row per ``id``, or the former in a table of its own."""
+    with_first = lookup(pairs, table if for_first is None else for_first, ["id"])
+    return lookup(with_first, as_other(table), ["other_id"], keys_as_in=pairs)
+
+
 def shared_by_all(sets: DataFrame) -> DataFrame:
     """One row for each element of each overlapping pair, ``id < other_id``, with the values of both."""
     joined = pair_join(sets, as_other(sets, "element"), ["element"], grouped_by=["id"])
@@ -50,9 +56,7 @@ def shared_by_all(sets: DataFrame) -> DataFrame:
 
 def sized_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The distinct, complete ``(id, other_id)`` pairs with ``size`` and ``other_size``; 0 for an unknown id."""
-    sizes = set_sizes(sets)
-    sized = lookup(pairs.select(*ID_PAIR).dropna().distinct(), sizes, ["id"])
-    sized = lookup(sized, as_other(sizes), ["other_id"])
+    sized = attach_to_both(pairs.select(*ID_PAIR).dropna().distinct(), set_sizes(sets))
     return materialise(sized.fillna(0, ["size", "other_size"]).select(*ID_PAIR, "size", "other_size"))
 
 

@@ -30,8 +30,7 @@ def top_n(
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Per key, the row that is greatest in the ``order`` columns; optionally with the number of rows it stands for."""
-    values = [name for name in rows.columns if name not in key]
+    carried = [name for name in rows.columns if name not in (*key, *order)]
     counts = {count_as: F.count("*").alias(count_as)} if count_as else {}
-    winner = F.max_by(F.struct(*values), F.struct(*order)).alias("_winner")
-    winners = rows.groupBy(*key).agg(winner, *counts.values())
+    winners = rows.groupBy(*key).agg(F.max(F.struct(*order, *carried)).alias("_winner"), *counts.values())
     return winners.select(*[name if name in key else f"_winner.{name}" for name in rows.columns], *counts)

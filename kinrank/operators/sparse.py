@@ -58,7 +58,7 @@ def svd(ratings: DataFrame, n: int = 10, tolerance: float = 0.01) -> Factors:
     squares, items = _leading_eigenpairs(ratings, n, tolerance)
     values = np.sqrt(squares)
     users = _multiply(ratings, items, len(values), "item_id", "user_id")
-    return Factors(values, users.withColumn("vector", times(F.col("vector"), np.diag(1 / values))), items)
+    return Factors(values, users.withColumn("vector", times("vector", np.diag(1 / values))), items)
 
 
 def by_component(vectors: DataFrame, values: np.ndarray) -> DataFrame:
@@ -87,25 +87,26 @@ def _leading_eigenpairs(ratings: DataFrame, n: int, tolerance: float, centre_ove
     columns = ratings.groupBy("item_id").agg(F.sum(rating).alias("total"), F.sum(rating * rating).alias("energy"))
     # Starting with more weight on much-rated items is a free first step towards the leading eigenvectors.
     start = F.transform(noise, lambda entry: entry * F.sqrt("energy"))
-    state = materialise(columns.select("item_id", F.array("total").alias("kept"), start.alias("vector")))
-    kept, block, n_kept = state.drop("vector"), state.drop("kept"), 0
+    carried = materialise(columns.select("item_id", F.array("total").alias("kept"), start.alias("vector")))
+    n_kept = 0
 
     for _ in range(MAX_PASSES):
-        per_user = materialise(_multiply(ratings, block, width, "item_id", "user_id"))
+        per_user = materialise(_multiply(ratings, carried.drop("kept"), width, "item_id", "user_id"))
         image = _multiply(ratings, per_user, width, "user_id", "item_id").withColumnRenamed("vector", "image")
-        joined = kept.join(block, "item_id").join(image, "item_id")
-        state = materialise(joined.select("item_id", F.concat("kept", "vector", "image").alias("features")))
+        features = F.concat("kept", "vector", "image").alias("features")
+        state = materialise(carried.join(image, "item_id").select("item_id", features))
         step = _best_approximations(triangular_factor(state, 1 + 2 * (n_kept + width)), n_kept, width, centre_over)
 
-        wanted = min(n, int((step.values > step.noise).sum()))
         if (step.errors[:n] <= np.maximum(tolerance * step.values[:n], step.noise)).all():
-            return Eigenpairs(step.values[:wanted], materialise(_combine(state, step.vectors[:, :wanted], "vector")))
+            wanted = min(n, (step.values > step.noise).sum())
+            vectors = times("features", step.vectors[:, :wanted]).alias("vector")
+            return Eigenpairs(step.values[:wanted], materialise(state.select("item_id", vectors)))
 
         unsettled = np.flatnonzero(step.errors > step.noise)[:block_size]
         n_kept, width = min(len(step.values), 2 * block_size), len(unsettled)
-        total = np.eye(len(step.vectors), 1)
-        kept = _combine(state, np.hstack([total, step.vectors[:, :n_kept], step.images[:, :n_kept]]), "kept")
-        block = _combine(state, step.residuals[:, unsettled] / step.errors[unsettled], "vector")
+        kept = np.hstack([np.eye(len(step.vectors), 1), step.vectors[:, :n_kept], step.images[:, :n_kept]])
+        block = step.residuals[:, unsettled] / step.errors[unsettled]
+        carried = state.select("item_id", times("features", kept).alias("kept"), times("features", block).alias("vector"))
     raise RuntimeError(f"no convergence to a tolerance of {tolerance} within {MAX_PASSES} passes")
 
 
@@ -140,14 +141,10 @@ def _best_approximations(factor: np.ndarray, n_kept: int, width: int, centre_ove
     return _Approximations(values, basis @ rotation, images @ rotation, residuals, errors, noise)
 
 
-def _combine(state: DataFrame, coefficients: np.ndarray, name: str) -> DataFrame:
-    return state.select("item_id", times(F.col("features"), coefficients).alias(name))
-
-
 def _with_fixed_signs(items: DataFrame, width: int) -> DataFrame:
     if not width:
         return items
     entries = [F.col("vector")[position] for position in range(width)]
     leading = [F.min_by(entry, F.when(F.abs(entry) > NEGLIGIBLE_LOADING, F.col("item_id"))) for entry in entries]
     signs = np.sign(items.agg(*leading).first())
-    return items.withColumn("vector", times(F.col("vector"), np.diag(signs)))
+    return items.withColumn("vector", times("vector", np.diag(signs)))

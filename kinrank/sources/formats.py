@@ -27,21 +27,22 @@ def parse_ratings(lines: DataFrame, need_time: bool = False) -> DataFrame:
     ``reason`` is ``blank``, ``too_few_fields``, ``not_integer`` or ``out_of_range``. For the last two, ``field_no`` is
     the position of the first field at fault, from 1.
     """
-    fields, numbers = F.col("fields"), F.col("numbers")
-    split = lines.withColumn("fields", F.split(F.rtrim("raw_line", F.lit("\t")), "\t"))
-    split = split.withColumn("numbers", F.transform(fields, parse_integer))
-
-    first_unparsed = F.array_position(F.transform(numbers, F.isnull), True)
+    n_needed = 4 if need_time else 3
+    fields = F.split(F.rtrim("raw_line", F.lit("\t")), "\t")
     first_misspelt = F.array_position(F.transform(fields, is_integer), False)
+    first_too_large = F.array_position(F.transform(fields, lambda field: F.isnull(parse_integer(field))), True)
+    # One match clears the usual line, whose numbers are too short to overflow. Only the rest is judged field by field.
+    usual = F.col("raw_line").rlike(rf"\A[0-9]{{1,18}}(\t[0-9]{{1,18}}){{{n_needed - 1},3}}\z")
     fault = (
-        F.when(_is_blank(), _fault("blank"))
-        .when(F.size(fields) < (4 if need_time else 3), _fault("too_few_fields"))
-        .when(first_unparsed == 0, None)
+        F.when(usual, None)
+        .when(_is_blank(), _fault("blank"))
+        .when(F.size(fields) < n_needed, _fault("too_few_fields"))
         .when(first_misspelt > 0, _fault("not_integer", first_misspelt))
-        .otherwise(_fault("out_of_range", first_unparsed))
+        .when(first_too_large > 0, _fault("out_of_range", first_too_large))
     )
-    values = [F.get(numbers, position).alias(name) for position, name in enumerate(RATING_FIELDS)]
-    return split.withColumn("fault", fault).select(*LINE_COLUMNS, *values, "fault.reason", "fault.field_no")
+    values = [F.get("fields", position).try_cast("bigint").alias(name) for position, name in enumerate(RATING_FIELDS)]
+    judged = lines.withColumns({"fields": fields, "fault": fault})
+    return judged.select(*LINE_COLUMNS, *values, "fault.reason", "fault.field_no")
 
 
 def parse_preferences(lines: DataFrame) -> DataFrame:

@@ -105,8 +105,8 @@ def test_the_search_finds_exactly_the_highest_dot_products(spark, monkeypatch, s
         allowed = [item for item in np.argsort(-scores, stable=True).tolist() if (user, item) not in barred]
         expected += [(user, place + 1, item, float(scores[item])) for place, item in enumerate(allowed[:3])]
     found = search.top_items(
-        frame(spark, list(enumerate(users.tolist())), "user_id bigint, user_factors array<double>"),
-        frame(spark, list(enumerate(items.tolist())), "item_id bigint, item_factors array<double>"),
+        frame(spark, list(enumerate(users.tolist())), "user_id bigint, factors array<double>"),
+        frame(spark, list(enumerate(items.tolist())), "item_id bigint, factors array<double>"),
         n=3,
         exclude=frame(spark, list(barred), "user_id bigint, item_id bigint"),
     )
