@@ -26,7 +26,7 @@ from kinrank.plans import (
     similar_users,
     slope_one,
 )
-from kinrank.session import build_session
+from kinrank.session import build_session, temporary_scratch
 from kinrank.sources import store, tables, text
 from kinrank.streaming import maintain, scoring
 
@@ -113,10 +113,15 @@ class _Parameter(NamedTuple):
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
     options = build_parser().parse_args(argv)
-    job = JOBS[options.job]
-    result = job(**_arguments(job, options, build_session(options.master)))
-    if result is not None and options.show:
-        result.show(options.show, truncate=80)
+    job, spark = JOBS[options.job], build_session(options.master)
+    with temporary_scratch(spark):
+        result = job(**_arguments(job, options, spark))
+        if job in STREAMING_JOBS:
+            return
+        if options.save_as:
+            result = store.save(result, options.save_as)
+        if options.show:
+            result.show(options.show, truncate=80)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -130,8 +135,10 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--encoding", default="UTF-8", choices=text.ENCODINGS, help="of the text files")
         if job in STREAMING_JOBS:
             command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+        else:
+            command.add_argument("--show", type=int, default=20, help="result rows to print; default: 20")
+            command.add_argument("--save-as", metavar="PATH", help="also store the returned rows as a table")
         command.add_argument("--master", help="default: that of spark-submit")
-        command.add_argument("--show", type=int, default=20, help="result rows to print; default: 20")
     return parser
 
 

@@ -114,7 +114,8 @@ def _terms(scorer: Scorer, own: Arrays, own_at: np.ndarray, other: Arrays, other
     own = {name: values[own_at] for name, values in own.items()}
     other = {name: values[other_at] for name, values in other.items()}
     real = ~np.isnan(next(iter(own.values())) + next(iter(other.values())))
-    return {"n_common": real, **{name: np.where(real, term, 0.0) for name, term in scorer.terms(**own, **other).items()}}
+    terms = scorer.terms(**own, **other)
+    return {"n_common": real, **{name: np.where(real, term, 0.0) for name, term in terms.items()}}
 
 
 def _first_n(query: np.ndarray, target: np.ndarray, score: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

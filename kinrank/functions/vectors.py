@@ -36,11 +36,14 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 def times(column: str, matrix: np.ndarray) -> Column:
     """The row vector in the named column multiplied by a small constant matrix."""
     if max(matrix.shape) <= MAX_UNROLLED_WIDTH:
-        sums = [" + ".join(f"`{column}`[{at}] * {x!r}D" for at, x in enumerate(weights)) for weights in matrix.T.tolist()]
-        return F.array(*map(F.expr, sums)).cast("array<double>")
+        return F.array(*[_weighted_sum(column, weights) for weights in matrix.T.tolist()]).cast("array<double>")
 
     @F.arrow_udf("array<double>")
     def multiply(vectors: pa.Array) -> pa.Array:
         return from_matrix(flatten(vectors, len(matrix)) @ matrix)
 
     return multiply(column)
+
+
+def _weighted_sum(column: str, weights: list[float]) -> Column:
+    return F.expr(" + ".join(f"`{column}`[{position}] * {weight!r}D" for position, weight in enumerate(weights)))

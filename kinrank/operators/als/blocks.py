@@ -49,8 +49,9 @@ class BlockTrainer:
         parcels = self._blocks.select("block").withColumns(empty)
         results, n_steps = [], 2 * max(iterations)
         for step in range(n_steps):
-            kept, is_last = step // 2 + 1 in iterations, step + 1 == n_steps
-            half_step = HalfStep(settings, n_recipients=0 if is_last else self._n_blocks, keep_as=step if kept else None)
+            is_last = step + 1 == n_steps
+            keep_as = step if step // 2 + 1 in iterations else None
+            half_step = HalfStep(settings, n_recipients=0 if is_last else self._n_blocks, keep_as=keep_as)
             parcels = _solve_side(blocks[step % 2], self._by_block(parcels), half_step)
             if is_last or (step + 1) % (2 * ITERATIONS_PER_CHECKPOINT) == 0:
                 written = materialise(parcels)
@@ -74,8 +75,11 @@ class BlockTrainer:
             columns = {"block": block, "id": F.col(f"{side}_id").cast("bigint"), "hot": F.isnotnull(f"{side}_hot")}
             return [column.alias(prefix + name) for name, column in columns.items()]
 
-        views = [F.struct(F.lit(own).alias("side"), *end(own), *end(far, "other_")) for own, far in (SIDES, SIDES[::-1])]
-        cells = ratings.select(F.inline(F.array(*views)), F.col("rating").cast("double"))
+        def view(own: str, other: str) -> Column:
+            return F.struct(F.lit(own).alias("side"), *end(own), *end(other, "other_"))
+
+        views = F.array(view("user", "item"), view("item", "user"))
+        cells = ratings.select(F.inline(views), F.col("rating").cast("double"))
         return cells.where(~F.col("hot") | F.col("other_hot"))
 
     def _pack(self, cells: DataFrame) -> DataFrame:

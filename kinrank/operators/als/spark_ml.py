@@ -31,7 +31,7 @@ class SparkMlTrainer:
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Train a model."""
-        # Under implicit feedback an id without a positive rating has the solution zero, but no penalty to single it out.
+        # Under implicit feedback an id without a positive rating solves to zero, but has no penalty to ensure that.
         ratings = self._ratings.where("both_liked") if settings.implicit else self._ratings
         ids, factors = self._ids, F.array_repeat(F.lit(0.0), settings.rank)
         if not ratings.isEmpty():

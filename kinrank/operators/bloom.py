@@ -54,7 +54,7 @@ def changed_words(words: DataFrame, additions: DataFrame) -> DataFrame:
 
 
 def contains(words: DataFrame, shape: BloomShape, probes: DataFrame) -> DataFrame:
-    """Add ``maybe`` to the distinct probe rows: false if their ``element`` is certainly not held, null if it is null."""
+    """Add ``maybe`` to distinct probe rows: false if their ``element`` is certainly not held, null if it is null."""
     tested = lookup(_with_bits(probes, shape), words, ["word_idx"])
     is_set = F.nvl("bits", F.lit(0)).bitwiseAND(F.nvl("bit", F.lit(0))) != 0
     return tested.groupBy(*probes.columns).agg(F.bool_and(F.when(F.isnotnull("element"), is_set)).alias("maybe"))

@@ -20,7 +20,13 @@ def with_titles(rows: DataFrame, catalog: DataFrame, item: str = "item_id", titl
     titles = catalog.select("item_id", "title").toDF(item, title)
     columns = rows.columns
     columns.insert(columns.index(item) + 1, title)
-    if not fits_broadcast(titles):
-        # Titles are the last step of costly plans, which the salted join would otherwise run twice.
-        rows = materialise(rows)
     return lookup(rows, titles, [item]).select(*columns)
+
+
+def named(lists: DataFrame, entries: DataFrame | None) -> DataFrame:
+    """Add current titles to computed lists of items, if any catalogue entries are given."""
+    if entries is None:
+        return lists
+    titles = current_titles(entries).select("item_id", "title")
+    # A salted join reads its rows twice, which must not mean computing the lists twice.
+    return with_titles(lists if fits_broadcast(titles) else materialise(lists), titles)

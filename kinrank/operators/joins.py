@@ -79,6 +79,14 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], grouped_by:
     return left_tiles.join(right_tiles.hint("merge"), tile).drop("_row", "_column")
 
 
+def gathered(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together, a crowded key's in pieces, ahead of an aggregate that is wider than the rows."""
+    if fits_broadcast(rows):
+        return rows.repartition(*on)
+    sized = rows.join(_crowded_keys(rows, list(on), "_pieces"), list(on), "left")
+    return sized.repartition(*on, _own_piece(rows, "_pieces")).select(*rows.columns)
+
+
 def _crowded_keys(rows: DataFrame, on: list[str], pieces: str) -> DataFrame:
     counts = rows.groupBy(*on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > PIECE_ROWS)
     largest = counts.orderBy(F.desc("_rows"), *on).limit(MAX_CROWDED_KEYS)

@@ -167,9 +167,10 @@ class _Search(NamedTuple):
         else:
             bundles = _bundles(queries, _pack(targets, ["element"], "offers"))
 
+        settings = self.scorer, self.query_values, self.target_values, len(self.hubs), self.n, self.skip_self
+
         def search_group(rows: pa.Table) -> pa.Table:
-            values = self.query_values, self.target_values
-            return best_in_group(rows, self.scorer, *values, len(self.hubs), self.n, self.skip_self)
+            return best_in_group(rows, *settings)
 
         terms = self.scorer.terms(**dict.fromkeys(self.query_values + self.target_values, 0.0))
         ids = [f"id {dict(queries.dtypes)['id']}", f"other_id {dict(targets.dtypes)['other_id']}"]

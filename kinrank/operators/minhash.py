@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kinrank.functions.hashing import seeded_hashes
 from kinrank.operators import grid
 from kinrank.operators.jaccard import jaccard_pairs
-from kinrank.operators.joins import lookup, narrowed
+from kinrank.operators.joins import gathered, narrowed
 from kinrank.operators.overlap import ID_PAIR, as_other, attach_to_both
 from kinrank.session import materialise
 
@@ -23,8 +23,9 @@ def signatures(
 ) -> DataFrame:
     """``(id, signature)`` from rows ``(id, element)``, which may repeat; optionally with the number of rows.
 
-    Minima are taken within each partition first, so the size of a set does not matter.
+    Rows are shuffled while they are still narrow, and hashed afterwards. A large set is reduced in pieces.
     """
+    members = gathered(members.select("id", "element"), ["id"])
     hashed = members.select("id", seeded_hashes(F.col("element"), n_hashes, hash_family).alias("hashes"))
     minima = ", ".join(f"min(hashes[{seed}])" for seed in range(n_hashes))
     counts = [F.count("*").alias(count_as)] if count_as else []
@@ -52,7 +53,8 @@ def estimate_pairs(members: DataFrame, pairs: DataFrame, n_hashes: int = 10) ->
     signed = _with_signatures(pairs.select(*ID_PAIR).dropna().distinct(), members, n_hashes)
     first, second = F.col("signature"), F.col("other_signature")
     as_sets = F.array_size(F.array_intersect(first, second)) / F.array_size(F.array_union(first, second))
-    return signed.select(*ID_PAIR, (n_agreeing(first, second) / n_hashes).alias("by_position"), as_sets.alias("as_sets"))
+    by_position = n_agreeing(first, second) / n_hashes
+    return signed.select(*ID_PAIR, by_position.alias("by_position"), as_sets.alias("as_sets"))
 
 
 def accuracy_sweep(sets: DataFrame, pairs: DataFrame, lengths: Sequence[int]) -> DataFrame:

@@ -75,7 +75,9 @@ def shared_by(sized: DataFrame, sets: DataFrame, queries: DataFrame | None = Non
         members = members.unionByName(queries.withColumn("id", member("id", True)))
     members = members.withColumnRenamed("id", "member")
 
-    first, second, first_is_smaller = member("id", True), member("other_id", False), F.col("size") <= F.col("other_size")
-    smaller, larger = F.when(first_is_smaller, first).otherwise(second), F.when(first_is_smaller, second).otherwise(first)
+    first, second = member("id", True), member("other_id", False)
+    first_is_smaller = F.col("size") <= F.col("other_size")
+    smaller = F.when(first_is_smaller, first).otherwise(second)
+    larger = F.when(first_is_smaller, second).otherwise(first)
     probes = pair_join(sized.withColumns({"member": smaller, "other_member": larger}), members, ["member"], ID_PAIR)
     return probes.join(as_other(members, "element"), ["other_member", "element"]).drop("member", "other_member")

@@ -106,7 +106,7 @@ def _leading_eigenpairs(ratings: DataFrame, n: int, tolerance: float, centre_ove
         n_kept, width = min(len(step.values), 2 * block_size), len(unsettled)
         kept = np.hstack([np.eye(len(step.vectors), 1), step.vectors[:, :n_kept], step.images[:, :n_kept]])
         block = step.residuals[:, unsettled] / step.errors[unsettled]
-        carried = state.select("item_id", times("features", kept).alias("kept"), times("features", block).alias("vector"))
+        carried = state.select("item_id", times("features", kept), times("features", block)).toDF(*carried.columns)
     raise RuntimeError(f"no convergence to a tolerance of {tolerance} within {MAX_PASSES} passes")
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kinrank.operators import dense, features, sparse
 from kinrank.operators.dense import Components
 from kinrank.operators.ratings import current_ratings
-from kinrank.session import in_parallel, materialise
-from kinrank.sources.store import Table, save
+from kinrank.session import materialise
+from kinrank.sources.store import Table, save, save_all
 
 # A singular value below this share of the largest is rounding noise.
 NEGLIGIBLE_SINGULAR_VALUE = 1e-12
@@ -22,11 +22,8 @@ def assemble_features(measurements: DataFrame, output: str, columns: Sequence[st
 
     Writes ``features`` and, for rows with a missing or non-finite measurement, ``set_aside``.
     """
-    return in_parallel(
-        measurements.sparkSession,
-        lambda: save(features.assemble(measurements, columns), f"{output}/features"),
-        lambda: save(features.unusable(measurements, columns), f"{output}/set_aside"),
-    )[0]
+    usable, unusable = features.assemble(measurements, columns), features.unusable(measurements, columns)
+    return save_all(output, features=usable, set_aside=unusable)["features"]
 
 
 def pca_fit(measurements: DataFrame, output: str, columns: Sequence[str | int], covariance: bool = False) -> DataFrame:
@@ -61,12 +58,12 @@ def svd_truncated(measurements: DataFrame, output: str, columns: Sequence[str |
     positive = components.values > NEGLIGIBLE_SINGULAR_VALUE * components.values[0]
     components = components.first(min(rank, positive.sum()))
     table = components.to_table(spark).withColumnRenamed("value", "singular_value")
-    return in_parallel(
-        spark,
-        lambda: save(dense.left_vectors(rows, components).where(F.size("u") > 0).drop("features"), f"{output}/left"),
-        lambda: save(table.where(F.col("dim") == 0).select("component", "singular_value"), f"{output}/singular_values"),
-        lambda: save(table.drop("singular_value"), f"{output}/right"),
-    )[0]
+    return save_all(
+        output,
+        left=dense.left_vectors(rows, components).where(F.size("u") > 0).drop("features"),
+        singular_values=table.where(F.col("dim") == 0).select("component", "singular_value"),
+        right=table.drop("singular_value"),
+    )["left"]
 
 
 def pca_rating_matrix(ratings: DataFrame, output: str, n: int = 10) -> DataFrame:
@@ -87,6 +84,4 @@ def svd_rating_matrix(ratings: DataFrame, output: str, n: int = 10) -> DataFrame
     factors = sparse.svd(materialise(current_ratings(ratings).drop("ts")), n)
     users = sparse.by_component(factors.users, factors.values).toDF("user_id", "component", "u", "singular_value")
     items = sparse.by_component(factors.items, factors.values).toDF("item_id", "component", "v", "singular_value")
-    return in_parallel(
-        ratings.sparkSession, lambda: save(users, f"{output}/user_vectors"), lambda: save(items, f"{output}/item_vectors")
-    )[0]
+    return save_all(output, user_vectors=users, item_vectors=items)["user_vectors"]

@@ -158,7 +158,8 @@ def lsh_retrieval_loss(
     }
     summary = materialise(_compare_lists(ratings, relevant, "search", searches))
     exact = summary.where(F.col("search") == "exact")
-    return summary.withColumns({f"{name}_loss": exact.select(name).scalar() - F.col(name) for name in RETRIEVAL_MEASURES})
+    losses = {f"{name}_loss": exact.select(name).scalar() - F.col(name) for name in RETRIEVAL_MEASURES}
+    return summary.withColumns(losses)
 
 
 def _holdout(preferences: DataFrame, train_share: float, user_share: float = 1.0) -> Split:

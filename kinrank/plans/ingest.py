@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from kinrank.operators.ranking import latest
 from kinrank.operators.ratings import LINE_ORDER, PAIR
 from kinrank.session import in_parallel
 from kinrank.sources.formats import PIPE, accepted, parse_catalog, parse_preferences, parse_ratings, rejected
-from kinrank.sources.store import Table, save
+from kinrank.sources.store import Table, save, save_all
 
 
 class InvalidLineError(ValueError):
@@ -34,7 +32,7 @@ def load_rating_files(rating_lines: DataFrame, output: str, strict: bool = False
     parsed = parse_ratings(rating_lines)
     if strict and (bad := rejected(parsed).orderBy("line_no").first()):
         raise InvalidLineError(f"line {bad.line_no}, in {bad.file_name}, is {bad.reason}: {bad.raw_line!r}")
-    return _save_screened(splits.assign_fold(accepted(parsed)), parsed, f"{output}/ratings", f"{output}/quarantine")
+    return save_all(output, ratings=splits.assign_fold(accepted(parsed)), quarantine=rejected(parsed))["ratings"]
 
 
 def validate_rating_files(rating_lines: DataFrame, output: str) -> DataFrame:
@@ -50,8 +48,7 @@ def split_rating_files(rating_lines: DataFrame, output: str) -> DataFrame:
 
     Writes ``train``, ``test`` and ``quarantine``.
     """
-    routes = route_lines(rating_lines)
-    in_parallel(rating_lines.sparkSession, *[partial(save, rows, f"{output}/{name}") for name, rows in routes.items()])
+    save_all(output, **route_lines(rating_lines))
     side = F.when(F.isnull("reason"), F.col("split")).otherwise("rejected")
     counts = [F.count_if(F.col("side") == name).alias(f"n_{name}") for name in ("train", "test", "rejected")]
     tagged = splits.split_by_fold(parse_ratings(rating_lines, need_time=True)).select("file_name", side.alias("side"))
@@ -71,7 +68,7 @@ def load_current_ratings(rating_lines: DataFrame, output: str, need_time: bool =
     """
     parsed = parse_ratings(rating_lines, need_time)
     current = latest(accepted(parsed), PAIR, LINE_ORDER).withColumn("rating", F.col("rating").cast("double"))
-    return _save_screened(current, parsed, f"{output}/ratings", f"{output}/quarantine")
+    return save_all(output, ratings=current, quarantine=rejected(parsed))["ratings"]
 
 
 def load_preference_files(rating_lines: DataFrame, output: str) -> DataFrame:
@@ -81,7 +78,7 @@ def load_preference_files(rating_lines: DataFrame, output: str) -> DataFrame:
     """
     parsed = parse_preferences(rating_lines)
     current = latest(accepted(parsed).select(*PAIR, "rating", "line_no"), PAIR, LINE_ORDER, count_as="n_lines")
-    return _save_screened(current, parsed, f"{output}/preferences", f"{output}/quarantine")
+    return save_all(output, preferences=current, quarantine=rejected(parsed))["preferences"]
 
 
 def load_catalog(catalog_lines: DataFrame, output: str, separator: str = PIPE) -> DataFrame:
@@ -90,7 +87,7 @@ def load_catalog(catalog_lines: DataFrame, output: str, separator: str = PIPE) -
     Writes ``catalog`` and ``catalog_quarantine``.
     """
     parsed = parse_catalog(catalog_lines, separator)
-    return _save_screened(current_titles(accepted(parsed)), parsed, f"{output}/catalog", f"{output}/catalog_quarantine")
+    return save_all(output, catalog=current_titles(accepted(parsed)), catalog_quarantine=rejected(parsed))["catalog"]
 
 
 def merge_catalog(catalog_lines: DataFrame, output: str, batch: str, separator: str = PIPE) -> DataFrame:
@@ -108,8 +105,4 @@ def merge_catalog(catalog_lines: DataFrame, output: str, batch: str, separator:
         lambda: table.upsert(changed, batch),
         lambda: Table(spark, f"{output}/title_quarantine").append(rejected(parsed), batch),
     )
-    return with_outcome(table.read_after(batch), before, key)
-
-
-def _save_screened(rows: DataFrame, parsed: DataFrame, path: str, quarantine: str) -> DataFrame:
-    return in_parallel(rows.sparkSession, lambda: save(rows, path), lambda: save(rejected(parsed), quarantine))[0]
+    return with_outcome(*table.after_and_before(batch), key)

@@ -32,9 +32,8 @@ def bloom_add(title_probes: DataFrame, output: str, batch: str) -> DataFrame:
     spark = title_probes.sparkSession
     shape = stored_shape(spark, output)
     merge_filter(bloom.build(titles_of(title_probes), shape), shape, output, batch)
-    table = _filter_table(spark, output, shape)
-    after = table.read_after(batch)
-    compared = with_previous(_with_size(after, shape), table.read_before(batch, like=after), ["word_idx"])
+    after, before = _filter_table(spark, output, shape).after_and_before(batch)
+    compared = with_previous(_with_size(after, shape), before, ["word_idx"])
     return compared.withColumn("changed", ~F.col("bits").eqNullSafe(F.col("old.bits"))).drop("old")
 
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.operators import splits
 from kinrank.operators.changes import with_outcome
 from kinrank.operators.ratings import PAIR, current_ratings, incomplete, rating_matrix, winning_votes
 from kinrank.session import in_parallel, materialise
-from kinrank.sources.store import Table, save
+from kinrank.sources.store import Table, save, save_all
 
 
 def split_by_fold(ratings: DataFrame, output: str) -> DataFrame:
@@ -19,11 +17,9 @@ def split_by_fold(ratings: DataFrame, output: str) -> DataFrame:
     Writes ``train``, ``test`` and, for rows that hold a null, ``set_aside``.
     """
     tagged = splits.split_by_fold(ratings.dropna())
-    parts = {side: tagged.where(tagged["split"] == side) for side in ("train", "test")}
-    parts["set_aside"] = incomplete(ratings)
-    writes = [partial(save, rows, f"{output}/{name}") for name, rows in parts.items()]
-    train, test, _ = in_parallel(ratings.sparkSession, *writes)
-    return train.union(test)
+    sides = {side: tagged.where(tagged["split"] == side) for side in ("train", "test")}
+    stored = save_all(output, **sides, set_aside=incomplete(ratings))
+    return stored["train"].union(stored["test"])
 
 
 def export_rating_matrix(ratings: DataFrame, output: str) -> DataFrame:
@@ -39,15 +35,19 @@ def merge_ratings(ratings: DataFrame, output: str, batch: str) -> DataFrame:
 
     Updates ``ratings`` and ``set_aside``. Late and replayed rows lose to the stored vote.
     """
-    spark = ratings.sparkSession
-    table, votes = ratings_table(spark, output), current_ratings(ratings)
-    before = table.read_before(batch, like=votes)
+    upsert_ratings(ratings, output, batch)
+    return with_outcome(*ratings_table(ratings.sparkSession, output).after_and_before(batch), PAIR)
+
+
+def upsert_ratings(ratings: DataFrame, output: str, batch: str) -> None:
+    """The update of ``merge_ratings`` without its report."""
+    table, votes = ratings_table(ratings.sparkSession, output), current_ratings(ratings)
+    winners = winning_votes(table.read_before(batch, like=votes), votes).drop("old_rating")
     in_parallel(
-        spark,
-        lambda: table.upsert(winning_votes(before, votes).drop("old_rating"), batch),
+        ratings.sparkSession,
+        lambda: table.upsert(winners, batch),
         lambda: set_aside(incomplete(ratings), output, batch),
     )
-    return with_outcome(table.read_after(batch), before, PAIR)
 
 
 def ratings_table(spark: SparkSession, output: str) -> Table:

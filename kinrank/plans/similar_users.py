@@ -24,7 +24,7 @@ def minhash_signatures(ratings: DataFrame, output: str, n_hashes: int = 27, hash
     Writes ``signatures``.
     """
     signed = minhash.signatures(memberships(ratings), n_hashes, hash_family)
-    return signature_table(ratings.sparkSession, output, n_hashes, hash_family).replace(_by_user(signed))
+    return _signature_table(ratings.sparkSession, output, n_hashes, hash_family).replace(_by_user(signed))
 
 
 def minhash_merge(
@@ -34,12 +34,9 @@ def minhash_merge(
 
     Updates ``signatures``.
     """
-    table = signature_table(new_ratings.sparkSession, output, n_hashes, hash_family)
-    additions = minhash.signatures(memberships(new_ratings), n_hashes, hash_family)
-    before = table.read_before(batch, like=_by_user(additions))
-    table.upsert(_by_user(minhash.changed_signatures(_by_id(before), additions)), batch)
+    table = upsert_signatures(new_ratings, output, batch, n_hashes, hash_family)
     n_changed = n_hashes - F.nvl(minhash.n_agreeing(F.col("signature"), F.col("old.signature")), F.lit(0))
-    return with_previous(table.read_after(batch), before, ["user_id"]).withColumn("n_changed", n_changed).drop("old")
+    return with_previous(*table.after_and_before(batch), ["user_id"]).withColumn("n_changed", n_changed).drop("old")
 
 
 def lsh_index(ratings: DataFrame, output: str, banding: Banding = Banding()) -> DataFrame:
@@ -59,7 +56,7 @@ def lsh_index_update(new_ratings: DataFrame, output: str, batch: str) -> DataFra
     spark = new_ratings.sparkSession
     banding = stored_banding(spark, output)
     index, key = _index_table(spark, output, banding), ["user_id", "band"]
-    entries = banding.index(resign_users(new_ratings, output, batch, banding))
+    entries = banding.index(renew_signatures(new_ratings, output, batch, banding))
     before = index.read_before(batch, like=entries)
     moved = with_previous(entries, before, key).where(~F.col("bucket").eqNullSafe(F.col("old.bucket")))
     index.upsert(moved.drop("old"), batch)
@@ -98,10 +95,18 @@ def lsh_neighbour_recommend(
     return publish(model.recommend_boolean(n), output, films)
 
 
-def resign_users(ratings: DataFrame, output: str, batch: str, banding: Banding) -> DataFrame:
+def upsert_signatures(ratings: DataFrame, output: str, batch: str, n_hashes: int, hash_family: str) -> Table:
+    """The update of ``minhash_merge`` without its report."""
+    table = _signature_table(ratings.sparkSession, output, n_hashes, hash_family)
+    additions = minhash.signatures(memberships(ratings), n_hashes, hash_family)
+    before = table.read_before(batch, like=_by_user(additions))
+    table.upsert(_by_user(minhash.changed_signatures(_by_id(before), additions)), batch)
+    return table
+
+
+def renew_signatures(ratings: DataFrame, output: str, batch: str, banding: Banding) -> DataFrame:
     """Merge a batch into the stored signatures, and return the current ones of the users that it changed."""
-    minhash_merge(ratings, output, batch, banding.n_hashes, banding.hash_family)
-    table = signature_table(ratings.sparkSession, output, banding.n_hashes, banding.hash_family)
+    table = upsert_signatures(ratings, output, batch, banding.n_hashes, banding.hash_family)
     changed = table.written_by(batch)
     return changed if table.batches()[-1] == batch else table.read().join(changed, "user_id", "left_semi")
 
@@ -118,8 +123,7 @@ def stored_banding(spark: SparkSession, folder: str) -> Banding:
     return Banding(**Table(spark, f"{folder}/index").settings())
 
 
-def signature_table(spark: SparkSession, folder: str, n_hashes: int, hash_family: str) -> Table:
-    """The stored signatures of an output folder."""
+def _signature_table(spark: SparkSession, folder: str, n_hashes: int, hash_family: str) -> Table:
     return Table(spark, f"{folder}/signatures", ["user_id"], {"n_hashes": n_hashes, "hash_family": hash_family})
 
 

@@ -48,7 +48,8 @@ def retrieval_per_user(lists: str, sizes: str = "[10]") -> str:
     FROM (
         SELECT n_neighbours, user_id, n_relevant, count(rnk)::INT AS n_recommended, count(hit)::INT AS n_hits,
             coalesce(sum(hit / log2(rnk + 1)), 0) AS gain
-        FROM (SELECT user_id, count(*)::INT AS n_relevant, unnest({sizes}) AS n_neighbours FROM relevant GROUP BY user_id)
+        FROM (SELECT user_id, count(*)::INT AS n_relevant, unnest({sizes}) AS n_neighbours
+              FROM relevant GROUP BY user_id)
         LEFT JOIN {lists} USING (n_neighbours, user_id)
         LEFT JOIN (SELECT *, 1 AS hit FROM relevant) USING (user_id, item_id)
         GROUP BY n_neighbours, user_id, n_relevant))"""
@@ -57,7 +58,8 @@ def retrieval_per_user(lists: str, sizes: str = "[10]") -> str:
 def _retrieval(neighbourhoods: str, score: str = "score", sizes: str = "[10]") -> str:
     lists = best(unrated(votes(neighbourhoods, "panel", sizes), "visible"), 5, "n_neighbours, user_id", score)
     return f"""(
-    SELECT n_neighbours::INT AS n_neighbours, count(user_id) AS n_users, count(*) FILTER (n_recommended > 0) AS n_reached,
+    SELECT n_neighbours::INT AS n_neighbours, count(user_id) AS n_users,
+        count(*) FILTER (n_recommended > 0) AS n_reached,
         avg(n_hits / nullif(n_recommended, 0)) AS "precision", avg(n_hits / n_relevant) AS recall, avg(ndcg) AS ndcg,
         avg((n_recommended - n_hits) / ((SELECT count(DISTINCT item_id) FROM panel) - n_relevant)) AS fall_out
     FROM (SELECT unnest({sizes}) AS n_neighbours) LEFT JOIN {retrieval_per_user(lists, sizes)} USING (n_neighbours)

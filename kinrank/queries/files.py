@@ -7,44 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from kinrank.plans import factors, ingest, neighbours, similar_users, slope_one
 from kinrank.session import new_folder
 from kinrank.sources.formats import DOUBLE_COLON
-from kinrank.sources.tables import read_table
+from kinrank.sources.tables import table_path
+from kinrank.sources.text import read_lines
 
 
 def load_rating_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The valid rating lines as typed rows with their folds; repeats stay."""
-    return ingest.load_rating_files(read_table(spark, sf_dir, "rating_lines"), new_folder(spark))
+    return ingest.load_rating_files(_lines(spark, sf_dir, "rating_lines"), new_folder(spark))
 
 
 def validate_rating_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every rating line that cannot be loaded, with the reason and the field at fault."""
-    return ingest.validate_rating_files(read_table(spark, sf_dir, "rating_lines"), new_folder(spark))
+    return ingest.validate_rating_files(_lines(spark, sf_dir, "rating_lines"), new_folder(spark))
 
 
 def split_rating_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per file, how many lines go to training, to testing and to the quarantine."""
-    return ingest.split_rating_files(read_table(spark, sf_dir, "rating_lines"), new_folder(spark))
+    return ingest.split_rating_files(_lines(spark, sf_dir, "rating_lines"), new_folder(spark))
 
 
 def load_preference_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rating lines read leniently as preferences; the last line for a user and item wins."""
-    return ingest.load_preference_files(read_table(spark, sf_dir, "rating_lines"), new_folder(spark))
+    return ingest.load_preference_files(_lines(spark, sf_dir, "rating_lines"), new_folder(spark))
 
 
 def load_item_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One title per item from the pipe-separated catalogue."""
-    return ingest.load_catalog(read_table(spark, sf_dir, "catalog_lines"), new_folder(spark))
+    return ingest.load_catalog(_lines(spark, sf_dir, "catalog_lines"), new_folder(spark))
 
 
 def load_movie_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One title per item from the double-colon-separated catalogue."""
-    return ingest.load_catalog(read_table(spark, sf_dir, "movie_lines"), new_folder(spark), DOUBLE_COLON)
+    return ingest.load_catalog(_lines(spark, sf_dir, "movie_lines"), new_folder(spark), DOUBLE_COLON)
 
 
 def merge_catalogs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The titles after the second catalogue is upserted into the first, with what happened to each."""
     output = new_folder(spark)
-    ingest.merge_catalog(read_table(spark, sf_dir, "catalog_lines"), output, "items")
-    return ingest.merge_catalog(read_table(spark, sf_dir, "movie_lines"), output, "movies", DOUBLE_COLON)
+    ingest.merge_catalog(_lines(spark, sf_dir, "catalog_lines"), output, "items")
+    return ingest.merge_catalog(_lines(spark, sf_dir, "movie_lines"), output, "movies", DOUBLE_COLON)
 
 
 def slope_one_titles_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,8 +65,13 @@ def als_titles_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lsh_candidates_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All pairs of users in the rating files who share a bucket of the banded index."""
-    return similar_users.lsh_candidates_from_files(read_table(spark, sf_dir, "rating_lines"), new_folder(spark))
+    return similar_users.lsh_candidates_from_files(_lines(spark, sf_dir, "rating_lines"), new_folder(spark))
+
+
+def _lines(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A data folder keeps its raw files as numbered lines. The same reader takes a folder of text files."""
+    return read_lines(spark, table_path(sf_dir, name))
 
 
 def _raw_files(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, sf_dir, "rating_lines"), read_table(spark, sf_dir, "catalog_lines")
+    return _lines(spark, sf_dir, "rating_lines"), _lines(spark, sf_dir, "catalog_lines")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrank.operators import evaluation, ratings, splits
-from kinrank.operators.catalog import current_titles, with_titles
+from kinrank.operators.catalog import current_titles, named, with_titles
 from kinrank.operators.ranking import first_n
 from kinrank.plans import ratings as jobs
 from kinrank.session import materialise, new_folder
@@ -43,8 +43,8 @@ def user_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rated_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The items rated by each user who is named in a comparison request."""
-    named = read_table(spark, sf_dir, "user_pairs").select(F.explode(F.array("user_id", "other_id")).alias("user_id"))
-    return ratings.rated_items(read_table(spark, sf_dir, "ratings"), named)
+    users = read_table(spark, sf_dir, "user_pairs").select(F.explode(F.array("user_id", "other_id")).alias("user_id"))
+    return ratings.rated_items(read_table(spark, sf_dir, "ratings"), users)
 
 
 def ratings_with_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,8 +63,7 @@ def top_rated_per_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's ten highest-rated items, by name."""
     current = ratings.current_ratings(read_table(spark, sf_dir, "ratings"))
     best = first_n(current, 10, ["user_id"], [F.desc("rating"), "item_id"])
-    named = with_titles(best, current_titles(read_table(spark, sf_dir, "films")))
-    return named.select("user_id", "rnk", "item_id", "rating", "title")
+    return named(best, read_table(spark, sf_dir, "films")).select("user_id", "rnk", "item_id", "rating", "title")
 
 
 def rating_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,5 +79,5 @@ def relevant_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current ratings after the new batch is upserted, with what happened to each pair."""
     output = new_folder(spark)
-    jobs.merge_ratings(read_table(spark, sf_dir, "ratings"), output, "history")
+    jobs.upsert_ratings(read_table(spark, sf_dir, "ratings"), output, "history")
     return jobs.merge_ratings(read_table(spark, sf_dir, "new_ratings"), output, "new")

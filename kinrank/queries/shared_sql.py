@@ -70,8 +70,8 @@ def votes(neighbourhoods: str, ratings: str, sizes: str = "[10]") -> str:
     return f"""(
     SELECT n_neighbours::INT AS n_neighbours, n.user_id, r.item_id, sum(sim) AS weight, count(*)::INT AS n_votes,
         CASE WHEN count(*) >= 2 AND abs(sum(sim)) >= 1e-8 THEN greatest(
-            least(sum(sim * rating) / sum(sim), (SELECT max(rating) FROM {ratings})), (SELECT min(rating) FROM {ratings})
-        ) END AS score
+            least(sum(sim * rating) / sum(sim), (SELECT max(rating) FROM {ratings})),
+            (SELECT min(rating) FROM {ratings})) END AS score
     FROM {neighbourhoods} n JOIN {ratings} r ON r.user_id = n.other_id
     JOIN (SELECT unnest({sizes}) AS n_neighbours) ON n.rnk <= n_neighbours
     GROUP BY n_neighbours, n.user_id, r.item_id)"""

@@ -63,7 +63,8 @@ ESTIMATED_OVERLAPS = f"""
 ERROR_BY_LENGTH = f"""
     SELECT n_hashes, count(error) AS n_pairs, sqrt(avg(error * error)) AS rmse, max(abs(error)) AS max_error
     FROM (
-        SELECT n_hashes, list_avg([(own[seed] = other[seed])::INT FOR seed IN range(1, n_hashes + 1)]) - jaccard AS error
+        SELECT n_hashes,
+            list_avg([(own[seed] = other[seed])::INT FOR seed IN range(1, n_hashes + 1)]) - jaccard AS error
         FROM (SELECT unnest([10, 27, 50, 100]) AS n_hashes) LEFT JOIN {_signed_pairs(100)} ON true)
     GROUP BY n_hashes"""
 

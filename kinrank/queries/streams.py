@@ -12,14 +12,15 @@ from kinrank.queries.similar_sets import indexed_folder
 from kinrank.queries.slope_one import fitted_folder
 from kinrank.session import new_folder
 from kinrank.sources.store import load
-from kinrank.sources.tables import read_table, stream_table
+from kinrank.sources.tables import read_table, stream_table, table_path
+from kinrank.sources.text import stream_lines
 from kinrank.streaming import maintain, scoring
 
 
 def stream_load_rating_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The usable rating lines with the side of the split that they were appended to."""
     output = new_folder(spark)
-    maintain.stream_load_rating_files(stream_table(spark, sf_dir, "rating_lines"), output)
+    maintain.stream_load_rating_files(stream_lines(spark, table_path(sf_dir, "rating_lines")), output)
     train, test = (load(spark, f"{output}/{side}").withColumn("split", F.lit(side)) for side in ("train", "test"))
     return train.union(test).drop("fold")
 
@@ -40,8 +41,8 @@ def stream_slope_one_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_slope_one_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One answer per streamed request from the stored Slope One model of the log."""
-    output = new_folder(spark)
-    scoring.stream_slope_one_scoring(stream_table(spark, sf_dir, "score_requests"), fitted_folder(spark, sf_dir), output)
+    model, output = fitted_folder(spark, sf_dir), new_folder(spark)
+    scoring.stream_slope_one_scoring(stream_table(spark, sf_dir, "score_requests"), model, output)
     return load(spark, f"{output}/answers")
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
@@ -54,17 +58,30 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives the planner a measured size to choose joins by.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    spark, scope = rows.sparkSession, _scratch_scope.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Within this block, ``materialise`` writes to a new folder of its own, which is removed at the end."""
+    folder = new_folder(spark, "scratch")
+    outer = _scratch_scope.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(outer)
+        own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 def in_parallel(spark: SparkSession, *tasks: Callable[[], T], workers: int = 4) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     pool = ThreadPoolExecutor(workers)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

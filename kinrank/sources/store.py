@@ -14,7 +14,7 @@ import re
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import takewhile
 from typing import Any, NamedTuple
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinrank.session import in_parallel
 from kinrank.sources.files import Files
 
 BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
@@ -81,10 +82,11 @@ class Table:
         commits = list(takewhile(lambda commit: commit.batch != batch, self._commits()))
         return self._read(commits) if commits else like.limit(0)
 
-    def read_after(self, batch: str) -> DataFrame:
-        """The rows that ``batch`` left behind."""
+    def after_and_before(self, batch: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that ``batch`` left behind, and those that it found."""
         last = self._commit_of(batch)
-        return self._read([commit for commit in self._commits() if commit <= last])
+        after = self._read([commit for commit in self._commits() if commit <= last])
+        return after, self.read_before(batch, like=after)
 
     def written_by(self, batch: str) -> DataFrame:
         """The rows that ``batch`` itself wrote."""
@@ -184,6 +186,13 @@ def save(rows: DataFrame, path: str, **settings: Any) -> DataFrame:
     return Table(rows.sparkSession, path, settings=settings).replace(rows)
 
 
+def save_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write several tables of one folder at the same time, and return the stored copies by name."""
+    spark = next(iter(tables.values())).sparkSession
+    stored = in_parallel(spark, *[partial(save, rows, f"{folder}/{name}") for name, rows in tables.items()])
+    return dict(zip(tables, stored))
+
+
 def load(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``."""
     return Table(spark, path).read()

@@ -13,7 +13,7 @@ from kinrank.operators.bloom import BloomShape
 from kinrank.operators.ranking import latest
 from kinrank.operators.ratings import LINE_ORDER, PAIR, usable_preferences
 from kinrank.plans import ingest, membership, similar_users, slope_one
-from kinrank.plans.ratings import merge_ratings
+from kinrank.plans.ratings import upsert_ratings
 from kinrank.sources.store import Table
 from kinrank.sources.text import number_lines
 from kinrank.streaming.runner import MicroBatch, run_stream
@@ -42,7 +42,7 @@ def stream_current_ratings(ratings: DataFrame, output: str, every: str | None =
 
     Updates ``ratings`` and ``set_aside``.
     """
-    run_stream(ratings, output, lambda rows, batch: merge_ratings(rows, output, batch.name), every)
+    run_stream(ratings, output, lambda rows, batch: upsert_ratings(rows, output, batch.name), every)
 
 
 def stream_slope_one_model(preferences: DataFrame, output: str, every: str | None = None) -> None:
@@ -70,14 +70,16 @@ def stream_bloom_add(title_probes: DataFrame, output: str, shape: BloomShape, ev
     run_stream(title_probes, output, add, every)
 
 
-def stream_minhash_signatures(ratings: DataFrame, output: str, n_hashes: int = 27, every: str | None = None) -> None:
+def stream_minhash_signatures(
+    ratings: DataFrame, output: str, n_hashes: int = 27, hash_family: str = "murmur3", every: str | None = None
+) -> None:
     """Keep every user's MinHash signature up to date.
 
     Updates ``signatures``.
     """
 
     def merge(rows: DataFrame, batch: MicroBatch) -> None:
-        similar_users.minhash_merge(rows, output, batch.name, n_hashes)
+        similar_users.upsert_signatures(rows, output, batch.name, n_hashes, hash_family)
 
     run_stream(ratings, output, merge, every)
 
@@ -90,7 +92,7 @@ def stream_lsh_candidates(new_ratings: DataFrame, model: str, output: str, every
     banding = similar_users.stored_banding(new_ratings.sparkSession, model)
 
     def update(rows: DataFrame, batch: MicroBatch) -> None:
-        changed = similar_users.resign_users(rows, output, batch.name, banding)
+        changed = similar_users.renew_signatures(rows, output, batch.name, banding)
         table = Table(rows.sparkSession, f"{output}/candidates", ["query_id"])
         askers = changed.withColumnRenamed("user_id", "query_id")
         table.upsert(similar_users.stored_candidates(changed, model), batch.name, clear=askers)

@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from kinrank.session import temporary_scratch
+
 
 class MicroBatch(NamedTuple):
     """A batch's position in its stream, and a name that no other stream uses."""
@@ -26,7 +28,8 @@ def run_stream(
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, MicroBatch(number, f"stream-{stream_id}-{number}"))
+        with temporary_scratch(rows.sparkSession):
+            handle(rows, MicroBatch(number, f"stream-{stream_id}-{number}"))
 
     writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", f"{output}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

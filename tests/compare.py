@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from kinrank.sources.tables import SCHEMAS, table_path
 
@@ -23,6 +24,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def collect_all(spark: SparkSession, folder: str, queries: Iterable[Callable]) -> list[list[Row]]:
+    """The rows of several queries, run side by side."""
+    with ThreadPoolExecutor(6) as pool:
+        return list(pool.map(lambda query: query(spark, folder).collect(), queries))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns, types and rows."""
     assert actual.column_names == expected.column_names

@@ -184,7 +184,8 @@ def _rating_log(random: np.random.Generator, users: Sequence[int], per_user: int
 
 def _catalog_lines(films: Sequence[tuple], separator: str) -> list[tuple]:
     lines = [separator.join([str(item), title or "", "1999"]) for item, title in films]
-    lines += [None, "", "21", f"0022{separator}Padded", f" 23{separator}Spaced", f"{separator}No id", f"24{separator}:x"]
+    odd_fields = [[""], ["21"], ["0022", "Padded"], [" 23", "Spaced"], ["", "No id"], ["24", ":x"]]
+    lines += [None, *map(separator.join, odd_fields)]
     return _numbered([("catalogue.txt", line) for line in lines])
 
 

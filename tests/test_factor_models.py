@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -13,7 +14,7 @@ from kinrank.plans import factors as jobs
 from kinrank.queries import evaluation, factors, files, streams
 from kinrank.session import materialise
 from kinrank.sources.store import Table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, collect_all
 from tests.data import CURRENT, current_votes, frame, odd_tables
 
 VOTES = current_votes(odd_tables()["ratings"])
@@ -28,8 +29,7 @@ def known(pairs, ratings):
     return [(user, item) for user, item in pairs if user in users and item in items]
 
 
-def vectors(factor_rows):
-    rows = factor_rows.collect()
+def vectors(rows):
     return [{row.id: np.array(row.factors) for row in rows if row.side == side} for side in ("user", "item")]
 
 
@@ -64,14 +64,35 @@ def log(spark):
     return frame(spark, odd_tables()["ratings"], "ratings")
 
 
-def test_the_explicit_model_of_the_training_folds(spark, odd_folder):
-    fitted = factors.als_fit(spark, odd_folder)
+@pytest.fixture(scope="module")
+def results(spark, odd_folder):
+    """The rows of every query that trains a model on the odd tables. They run side by side to save time."""
+    queries = [
+        evaluation.compare_recommenders_retrieval,
+        evaluation.user_cf_rmse_euclidean,
+        evaluation.compare_recommenders_rmse,
+        streams.stream_als_scoring,
+        files.als_titles_from_files,
+        factors.als_implicit_recommend,
+        factors.als_recommend_unrated,
+        factors.als_rmse,
+        factors.als_prediction_errors,
+        factors.sweep_als_iterations,
+        factors.als_fit_implicit,
+        factors.als_fit,
+    ]
+    return dict(zip(queries, collect_all(spark, odd_folder, queries)))
+
+
+def test_the_explicit_model_of_the_training_folds(results):
+    fitted = results[factors.als_fit]
     assert_one_side_is_optimal(fitted, TRAIN, jobs.STRONGLY_REGULARISED)
-    assert_rows(fitted.groupBy("side").sum("n_ratings"), [("user", len(TRAIN)), ("item", len(TRAIN))])
+    counts = Counter(end for pair in TRAIN for end in zip(("user", "item"), pair))
+    assert {(row.side, row.id): row.n_ratings for row in fitted} == counts
 
 
-def test_the_implicit_model_with_more_factors_than_items(spark, odd_folder):
-    assert_one_side_is_optimal(factors.als_fit_implicit(spark, odd_folder), TRAIN, als.IMPLICIT)
+def test_the_implicit_model_with_more_factors_than_items(results):
+    assert_one_side_is_optimal(results[factors.als_fit_implicit], TRAIN, als.IMPLICIT)
 
 
 @pytest.mark.parametrize("settings", [replace(QUICK, rank=12), replace(als.IMPLICIT, iterations=2)], ids=str)
@@ -81,7 +102,7 @@ def test_hot_users_and_items_are_solved_from_partial_sums(ratings, monkeypatch,
     monkeypatch.setattr(blocks, "HOT_SHARE", 0.12)
     trainer = als.prepare(ratings, settings.rank)
     assert isinstance(trainer, blocks.BlockTrainer)
-    assert_one_side_is_optimal(trainer.fit(settings).factors, ALL, settings)
+    assert_one_side_is_optimal(trainer.fit(settings).factors.collect(), ALL, settings)
 
 
 def test_both_trainers_reach_the_same_scores(ratings, monkeypatch):
@@ -114,7 +135,7 @@ def test_the_search_finds_exactly_the_highest_dot_products(spark, monkeypatch, s
 
 
 def test_a_stored_model_keeps_its_settings_and_scores_by_dot_product(spark, log, output):
-    users, items = vectors(jobs.als_fit(log, output, QUICK))
+    users, items = vectors(jobs.als_fit(log, output, QUICK).collect())
     assert jobs.load_model(spark, output).settings == QUICK
     requests = odd_tables()["score_requests"]
     answerable = {row[:3] for row in requests if row[1] in users and row[2] in items}
@@ -139,52 +160,52 @@ def test_a_sweep_resumes_after_a_stop_but_not_on_other_data(spark, log, output,
         jobs.sweep_als_rank(log.where("user_id <> 1"), output, [1, 6], QUICK)
 
 
-def test_the_objective_falls_with_every_iteration(spark, odd_folder):
-    steps = sorted(factors.sweep_als_iterations(spark, odd_folder).collect())
+def test_the_objective_falls_with_every_iteration(results):
+    steps = sorted(results[factors.sweep_als_iterations])
     assert [step[:3] for step in steps] == [(n, len(TRAIN), len(known(TEST, TRAIN))) for n in range(1, 11)]
     assert (np.diff([step.objective for step in steps]) < 0).all()
     assert steps[-1].objective > len(TRAIN) * steps[-1].train_rmse ** 2
 
 
-def test_held_out_errors_beat_the_mean_and_weak_regularisation_wins(spark, odd_folder):
-    errors = factors.als_prediction_errors(spark, odd_folder).collect()
+def test_held_out_errors_beat_the_mean_and_weak_regularisation_wins(results):
+    errors = results[factors.als_prediction_errors]
     assert sorted(row[:2] for row in errors) == sorted(known(TEST, TRAIN))
-    strong, weak = sorted(factors.als_rmse(spark, odd_folder).collect())
+    strong, weak = sorted(results[factors.als_rmse])
     assert weak.sse == pytest.approx(sum((row.score - TEST[row[:2]]) ** 2 for row in errors), rel=1e-4)
     assert weak.rmse < min(strong.rmse, 0.8 * np.std(list(TEST.values())))
 
 
-def test_recommendations_leave_out_what_was_rated(spark, odd_folder):
-    lists = factors.als_recommend_unrated(spark, odd_folder).collect()
+def test_recommendations_leave_out_what_was_rated(results):
+    lists = results[factors.als_recommend_unrated]
     assert {row.user_id for row in lists} == {user for user, _ in ALL}
     assert not any((row.user_id, row.item_id) in ALL for row in lists)
     assert np.mean([(row.user_id + row.item_id) % 2 == 0 for row in lists if 3 < row.user_id < 46]) > 0.9
 
-    lists = factors.als_implicit_recommend(spark, odd_folder).collect()
+    lists = results[factors.als_implicit_recommend]
     assert not any((row.user_id, row.item_id) in TRAIN for row in lists)
     assert all(row.hit == ((row.user_id, row.item_id) in TEST) for row in lists)
 
 
-def test_lists_from_files_follow_the_planted_tastes(spark, odd_folder):
-    lists = [row for row in files.als_titles_from_files(spark, odd_folder).collect() if 3 < row.user_id < 46]
+def test_lists_from_files_follow_the_planted_tastes(results):
+    lists = [row for row in results[files.als_titles_from_files] if 3 < row.user_id < 46]
     assert sorted(row[:2] for row in lists) == [(user, place) for user in range(4, 46) for place in (1, 2, 3)]
     assert np.mean([(row.user_id + row.item_id) % 2 == 0 for row in lists]) > 0.75
 
 
-def test_streamed_requests_are_answered_once_and_close_to_known_ratings(spark, odd_folder):
-    answers = streams.stream_als_scoring(spark, odd_folder).collect()
+def test_streamed_requests_are_answered_once_and_close_to_known_ratings(results):
+    answers = results[streams.stream_als_scoring]
     assert sorted(row.request_id for row in answers) == list(range(150))
     assert all(row.scored == (row.score is not None) == bool(known([row[1:3]], ALL)) for row in answers)
     assert np.std([row.score - ALL[row[1:3]] for row in answers if row[1:3] in ALL]) < 0.6
 
 
-def test_all_recommenders_are_compared_on_the_same_ratings(spark, odd_folder):
-    errors = evaluation.compare_recommenders_rmse(spark, odd_folder).first()
-    alone = evaluation.user_cf_rmse_euclidean(spark, odd_folder).first()
+def test_all_recommenders_are_compared_on_the_same_ratings(results):
+    errors = results[evaluation.compare_recommenders_rmse][0]
+    alone = results[evaluation.user_cf_rmse_euclidean][0]
     assert (errors.n_test, errors.user_cf_scored, errors.user_cf_rmse) == pytest.approx(alone[1:])
     assert errors.als_rmse < errors.slope_one_rmse
 
-    found = {row.recommender: row for row in evaluation.compare_recommenders_retrieval(spark, odd_folder).collect()}
+    found = {row.recommender: row for row in results[evaluation.compare_recommenders_retrieval]}
     assert found.keys() == {"slope_one", "user_cf", "boolean_cf", "als", "als_implicit"}
     assert len({row.n_users for row in found.values()}) == 1
     assert all(0 <= measure <= 1 for row in found.values() for measure in row[3:])
@@ -192,6 +213,8 @@ def test_all_recommenders_are_compared_on_the_same_ratings(spark, odd_folder):
 
 
 def test_no_ratings_give_no_factors_and_no_errors(spark, empty_folder):
-    assert factors.als_recommend_unrated(spark, empty_folder).isEmpty()
-    assert_rows(factors.als_rmse(spark, empty_folder), [(name, 0, 0, 0.0, None, None) for name in ("weak", "strong")])
-    assert_rows(factors.sweep_als_iterations(spark, empty_folder), [(n, 0, 0, 0.0, None, None) for n in range(1, 11)])
+    queries = [factors.als_recommend_unrated, factors.als_rmse, factors.sweep_als_iterations]
+    lists, errors, steps = collect_all(spark, empty_folder, queries)
+    assert lists == []
+    assert sorted(errors) == [(name, 0, 0, 0.0, None, None) for name in ("strong", "weak")]
+    assert sorted(steps) == [(n, 0, 0, 0.0, None, None) for n in range(1, 11)]

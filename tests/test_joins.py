@@ -12,6 +12,14 @@ from tests.data import frame
 KEYS = [0] * 200 + [1, 1, 2, 3, None]
 
 
+@pytest.fixture
+def eight_partitions(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def largest_partition_share(rows):
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -24,7 +32,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how).collect())
 
 
-def test_the_pairs_of_a_hot_key_are_complete_and_spread_over_partitions(spark, as_if_large):
+def test_the_pairs_of_a_hot_key_are_complete_and_spread_over_partitions(spark, as_if_large, eight_partitions):
     left = frame(spark, [(key, number) for number, key in enumerate(KEYS)], "key bigint, a int")
     right = left.where("a >= 150").withColumnRenamed("a", "b")
     pairs = pair_join(left, right, ["key"], grouped_by=["a"])

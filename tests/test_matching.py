@@ -11,10 +11,11 @@ from tests import brute_force
 from tests.compare import assert_rows
 from tests.data import CURRENT, frame
 
+FINDING_HUBS = {"LINKS_PER_GROUP": 900, "HUB_LINKS_PER_ROW": 0}
 ROUTES = {
     "groups without hubs": {"LINKS_PER_GROUP": 500, "HUB_LINKS_PER_ROW": 10**6},
-    "hubs with shortlists that are too short": {"LINKS_PER_GROUP": 900, "HUB_LINKS_PER_ROW": 0, "SHORTLIST_FACTOR": 1},
-    "one hub and heavy queries": {"LINKS_PER_GROUP": 900, "HUB_LINKS_PER_ROW": 0, "MAX_HUBS": 1, "MAX_LINKS_PER_QUERY": 60},
+    "hubs with shortlists that are too short": {**FINDING_HUBS, "SHORTLIST_FACTOR": 1},
+    "one hub and heavy queries": {**FINDING_HUBS, "MAX_HUBS": 1, "MAX_LINKS_PER_QUERY": 60},
 }
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from kinrank.session import materialise, shared_folder
+from kinrank.session import in_parallel, materialise, shared_folder, temporary_scratch
 from kinrank.sources import store
 from kinrank.sources.store import Table, load
 from tests.compare import assert_rows
@@ -33,7 +35,7 @@ def test_a_batch_is_applied_once_even_after_later_ones_and_compaction(spark, row
     for number in (0, 1, 2, 3, 4, 1):
         table.upsert(rows((0, str(number)), (number + 1, "own")), f"batch-{number}")
     assert_rows(table.read(), [(0, "4"), *[(number, "own") for number in range(1, 6)]])
-    assert_rows(table.read_after("batch-1"), [(0, "1"), (1, "own"), (2, "own")])
+    assert_rows(table.after_and_before("batch-1")[0], [(0, "1"), (1, "own"), (2, "own")])
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
 
 
@@ -65,6 +67,16 @@ def test_scratch_tables_go_to_the_shared_folder(spark, rows):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialise(rows((1, "a"))).inputFiles())
 
 
+def test_temporary_scratch_removes_its_own_tables_and_no_others(spark, rows):
+    lasting = materialise(rows((1, "a")))
+    with temporary_scratch(spark):
+        (passing,) = in_parallel(spark, lambda: materialise(lasting))
+        files = [Path(urlparse(path).path) for path in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert_rows(lasting, [(1, "a")])
+
+
 def test_a_cluster_session_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
