@@ -45,6 +45,11 @@ class Scorer(NamedTuple):
         return F.when(defined, score)
 
 
+def ratio(dividend: Numbers, divisor: Numbers) -> Numbers:
+    """A division for scorers that does not fail on zero, wherever Spark chooses to evaluate it."""
+    return F.try_divide(dividend, divisor) if isinstance(divisor, Column) else dividend / divisor
+
+
 def hub_column(value: str, hub: int) -> str:
     """The name of the column with an owner's value at a hub."""
     return f"{value}_at_{hub}"

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from kinrank.functions.link_sums import UNSETTLED, Scorer, best_in_group, hub_column
 from kinrank.operators.joins import lookup, narrowed, pair_join
-from kinrank.operators.overlap import ID_PAIR, fingerprints
+from kinrank.operators.overlap import ID_PAIR, first_copies
 from kinrank.operators.ranking import first_n, top_n
 from kinrank.session import in_parallel, materialise
 
@@ -63,8 +63,7 @@ def best_matches(queries: DataFrame, targets: DataFrame, scorer: Scorer, n: int,
     load = _measure_load(queries, targets)
     if len(load.hubs) > 1:
         # A crowd of identical targets turns all its elements into hubs, yet only its lowest ids can ever be matches.
-        copies = first_n(fingerprints(targets, "other_id"), n + 1, ["fingerprint"], ["other_id"])
-        targets = materialise(lookup(targets, copies.select("other_id"), ["other_id"], "left_semi"))
+        targets = first_copies(targets, n + 1, "other_id")
         load = _measure_load(queries, targets)
 
     search = _Search(scorer, _values(queries), _values(targets), n, skip_self, load.hubs)

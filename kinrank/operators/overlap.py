@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.operators.joins import lookup, pair_join
+from kinrank.operators.ranking import first_n
 from kinrank.session import materialise
 
 ID_PAIR = ["id", "other_id"]
@@ -37,6 +38,12 @@ def fingerprints(sets: DataFrame, owner: str = "id") -> DataFrame:
     return sets.groupBy(owner).agg(F.count("*").alias("size"), F.struct(*halves).alias("fingerprint"))
 
 
+def first_copies(sets: DataFrame, n: int, owner: str = "id") -> DataFrame:
+    """Of sets with identical rows, only those with the ``n`` lowest ids. The others would lose every tie to them."""
+    kept = first_n(fingerprints(sets, owner), n, ["fingerprint"], [owner]).select(owner)
+    return materialise(lookup(sets, kept, [owner], "left_semi"))
+
+
 def as_other(rows: DataFrame, *shared: str) -> DataFrame:
     """Prefix every column but the ``shared`` ones with ``other_``, for the second side of a self-join."""
     return rows.toDF(*[name if name in shared else f"other_{name}" for name in rows.columns])

@@ -6,6 +6,7 @@ The algorithms expect *current ratings*: ``(user_id, item_id, rating)`` without
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from kinrank.functions.numeric import is_finite
 from kinrank.operators.joins import lookup, narrowed
 from kinrank.operators.ranking import latest
+from kinrank.session import materialise
 
 PAIR = ["user_id", "item_id"]
 
@@ -70,6 +72,12 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", *PAIR).distinct()
 
 
+def answer_per_pair(requests: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Work each distinct user-item pair out once, however many requests name it. Null ids get null answers."""
+    answers = materialise(answer(to_boolean(requests)))
+    return lookup(requests, answers, PAIR).select(*requests.columns, *answers.drop(*PAIR).columns)
+
+
 def exclude_rated(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
     """The candidate rows whose user has not rated their item."""
     rated = to_boolean(narrowed(ratings, candidates, PAIR))

@@ -18,11 +18,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinrank.functions.link_sums import Numbers, Scorer
+from kinrank.functions.link_sums import Numbers, Scorer, ratio
 from kinrank.functions.numeric import clamp
 from kinrank.operators.joins import lookup, pair_join
 from kinrank.operators.matching import best_matches
-from kinrank.operators.overlap import ID_PAIR, as_other, memberships, set_sizes, shared_by, shared_by_all, sized_pairs
+from kinrank.operators.overlap import (
+    ID_PAIR,
+    as_other,
+    first_copies,
+    memberships,
+    set_sizes,
+    shared_by,
+    shared_by_all,
+    sized_pairs,
+)
 from kinrank.operators.ranking import latest, top_n
 from kinrank.session import materialise
 
@@ -40,7 +49,7 @@ def _euclidean(n_common: Numbers, squares: Numbers) -> tuple[Numbers, Numbers]:
 
 
 def _spearman(n_common: Numbers, squares: Numbers) -> tuple[Numbers, Numbers]:
-    return 1 - 6 * squares / (n_common * (n_common * n_common - 1)), n_common > 1
+    return 1 - ratio(6 * squares, n_common * (n_common * n_common - 1)), n_common > 1
 
 
 def _moment_terms(value: Numbers, other_value: Numbers) -> dict[str, Numbers]:
@@ -53,7 +62,7 @@ def _pearson(
 ) -> tuple[Numbers, Numbers]:
     n = n_common
     spread_x, spread_y, noise = n * xx - x * x, n * yy - y * y, n * n * ROUNDING_NOISE
-    return (n * xy - x * y) / (spread_x * spread_y) ** 0.5, (spread_x > noise * xx) & (spread_y > noise * yy)
+    return ratio(n * xy - x * y, (spread_x * spread_y) ** 0.5), (spread_x > noise * xx) & (spread_y > noise * yy)
 
 
 def _size_terms(value: Numbers, other_value: Numbers) -> dict[str, Numbers]:
@@ -136,7 +145,7 @@ def nearest_users(
     known = chosen.values(ratings)
     queries = known if profiles is None else chosen.values(profiles)
     if chosen.ranked:
-        scored = _score_shared(_shared_twice_or_more(queries, known), chosen)
+        scored = _score_shared(_shared_twice_or_more(queries, first_copies(known, n + 1)), chosen)
         matches = top_n(scored.where(F.isnotnull("score")), n, ["id"], ties="other_id")
     else:
         matches = best_matches(queries, as_other(known, "element"), chosen.scorer, n, skip_self=True)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from kinrank.functions.link_sums import Numbers, Scorer
+from kinrank.functions.link_sums import Numbers, Scorer, ratio
 from kinrank.operators.joins import lookup, narrowed, pair_join
 from kinrank.operators.matching import best_matches
 from kinrank.operators.overlap import as_other
@@ -92,8 +92,8 @@ def candidates(model: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataF
 
 def predict(model: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``score`` and ``support`` to distinct rows naming a user and an item; null and 0 without evidence."""
-    sums = _sum_evidence(model, profiles, pairs)
-    return sums.select(*pairs.columns, F.try_divide("total", "support").alias("score"), "support")
+    score = F.try_divide("total", "support").alias("score")
+    return _sum_evidence(model, profiles, pairs).select(*pairs.columns, score, "support")
 
 
 def recommend(model: DataFrame, profiles: DataFrame, n: int = 10, exclude_rated: bool = True) -> DataFrame:
@@ -117,13 +117,14 @@ def recommend_hiding(model: DataFrame, visible: DataFrame, hidden: DataFrame, n:
     A user has a share only in the scores of their own hidden items: one vote for the true rating per visible item.
     Taking that share out gives the same lists as fitting one model per user.
     """
-    own = hidden.select(*PAIR, "rating").join(visible.groupBy("user_id").count(), "user_id")
-    own = materialise(own)
-    most_hidden = own.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    support = F.col("support") - F.col("count")
-    score = F.try_divide(F.col("total") - F.col("count") * F.col("rating"), support)
+    n_visible = visible.groupBy("user_id").agg(F.count("*").alias("n_visible"))
+    own = materialise(hidden.select(*PAIR, "rating").join(n_visible, "user_id"))
+    support = F.col("support") - F.col("n_visible")
+    score = F.try_divide(F.col("total") - F.col("n_visible") * F.col("rating"), support)
     corrected = _sum_evidence(model, visible, own).where(support > 0)
     corrected = corrected.select(*PAIR, score.alias("score"), support.alias("support"))
+
+    most_hidden = own.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
     others = recommend(model, visible, n + most_hidden).join(own, PAIR, "left_anti").drop("rnk")
     return top_n(others.unionByName(corrected), n).select(*RECOMMENDATION_COLUMNS)
 
@@ -133,7 +134,7 @@ def _link_terms(rating: Numbers, n: Numbers, sum_diff: Numbers) -> dict[str, Num
 
 
 def _unrated_score(n_common: Numbers, total: Numbers, support: Numbers, rated: Numbers) -> tuple[Numbers, Numbers]:
-    return total / support, (n_common > 0) & (rated == 0)
+    return ratio(total, support), (n_common > 0) & (rated == 0)
 
 
 _SCORER = Scorer(_link_terms, _unrated_score)

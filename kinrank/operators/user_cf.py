@@ -13,7 +13,7 @@ from kinrank.operators import lsh
 from kinrank.operators.joins import lookup, pair_join
 from kinrank.operators.overlap import memberships
 from kinrank.operators.ranking import top_n
-from kinrank.operators.ratings import PAIR
+from kinrank.operators.ratings import PAIR, answer_per_pair
 from kinrank.operators.similarity import measure_named, nearest_users
 from kinrank.session import materialise
 
@@ -43,17 +43,17 @@ class NeighbourModel:
 
     def estimate(self, pairs: DataFrame) -> DataFrame:
         """Add ``score`` to distinct rows naming a user and an item: the neighbours' weighted mean rating, or null."""
-        asked = lookup(pairs, self._neighbours(), ["user_id"])
-        votes = self._per_size(asked.join(self._votes(F.col("rating")), ["other_id", "item_id"], "left"))
-        return votes.groupBy(*self._variant, *pairs.columns).agg(self._weighted_mean().alias("score"))
+        asked = lookup(pairs, self._neighbours(), ["user_id"], "inner")
+        votes = asked.join(self._votes(F.col("rating")), ["other_id", "item_id"])
+        every_pair = self._per_size(votes.unionByName(pairs, allowMissingColumns=True))
+        return every_pair.groupBy(*self._variant, *pairs.columns).agg(self._weighted_mean().alias("score"))
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Like ``estimate``, but a user's own rating stands. ``basis`` is ``known``, ``neighbours`` or ``none``."""
+    def predict(self, requests: DataFrame) -> DataFrame:
+        """Add ``score`` and its ``basis``: the user's ``known`` rating, the ``neighbours``' estimate, or ``none``."""
         own = self.profiles.select(*PAIR, F.col("rating").cast("double").alias("own_rating"))
+        answered = answer_per_pair(requests, lambda pairs: self.estimate(pairs).join(own, PAIR, "left"))
         basis = F.when(F.isnotnull("own_rating"), "known").when(F.isnotnull("score"), "neighbours").otherwise("none")
-        estimated = self.estimate(lookup(pairs, own, PAIR))
-        score = F.coalesce("own_rating", "score")
-        return estimated.select(*self._variant, *pairs.columns, score.alias("score"), basis.alias("basis"))
+        return answered.withColumns({"score": F.coalesce("own_rating", "score"), "basis": basis}).drop("own_rating")
 
     def recommend(self, n: int) -> DataFrame:
         """The ``n`` unrated items with the best estimate: ``(user_id, rnk, item_id, score, n_raters)``."""

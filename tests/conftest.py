@@ -17,7 +17,7 @@ from tests import data
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
-# The tables are tiny, so the time goes to planning and compiling: few partitions and the quick compiler suit that.
+# The tables are tiny, so the time goes to overheads: few partitions, small pages and the quick compiler suit that.
 SETTINGS = {
     "spark.default.parallelism": "2",
     "spark.sql.shuffle.partitions": "2",
@@ -26,12 +26,15 @@ SETTINGS = {
     "spark.sql.ui.retainedExecutions": "1",
     "spark.sql.maxPlanStringLength": "4096",
     "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
 }
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session("local[*]", SETTINGS)
+    # Any join that loses its condition, and so pairs all rows, then fails its test.
+    session.conf.set("spark.sql.crossJoin.enabled", False)
     session.sparkContext.setLogLevel("OFF")
     return session
 
