@@ -60,15 +60,17 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], grouped_by:
     by, so that the pairs need no shuffle. Otherwise a crowded key's pairs form a grid whose tiles are joined apart.
     """
     on, spark = list(on), left.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Partition counts are stated, as adaptive execution would merge partitions by their small size before the join.
     if fits_broadcast(right):
-        return left.repartition(cores, *grouped_by).join(F.broadcast(right), on)
+        # With the configured count, Spark may drop this shuffle in favour of an earlier one, and merge that after all.
+        partitions = 2 * cores if cores == configured else cores
+        return left.repartition(partitions, *grouped_by).join(F.broadcast(right), on)
 
     right = narrowed(right, left, on)
     heights, widths = _crowded_keys(left, on, "_height"), _crowded_keys(right, on, "_width")
     tile = [*on, "_row", "_column"]
-    # A stated partition count keeps adaptive execution from merging partitions by their small input size.
-    partitions = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(cores, configured)
 
     def tiles(side: DataFrame, row: Column, column: Column) -> DataFrame:
         sized = side.join(heights, on, "left").join(widths, on, "left")

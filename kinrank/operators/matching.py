@@ -60,31 +60,12 @@ def best_matches(queries: DataFrame, targets: DataFrame, scorer: Scorer, n: int,
     if n < 1:
         raise ValueError(f"n must be at least 1, not {n}")
     queries, targets = _as_doubles(queries), _as_doubles(narrowed(targets, queries, ["element"]))
-    load = _measure_load(queries, targets)
+    load = _measure_load(queries, targets, MAX_HUBS)
     if len(load.hubs) > 1:
         # A crowd of identical targets turns all its elements into hubs, yet only its lowest ids can ever be matches.
         targets = first_copies(targets, n + 1, "other_id")
-        load = _measure_load(queries, targets)
-
-    search = _Search(scorer, _values(queries), _values(targets), n, skip_self, load.hubs)
-    if not load.hubs and load.ordinary_links <= 2 * LINKS_PER_GROUP:
-        return search.by_join(queries, targets)
-
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    work = load.query_rows + load.ordinary_links + load.asks_at_hubs * search.depth
-    n_groups = cores * math.ceil(work / LINKS_PER_GROUP / cores)
-    if load.target_rows <= MAX_LINKS_PER_QUERY:
-        # No query can have more links than there are target rows, and no group can be sent more.
-        grouped, packable, heavy = queries.withColumn("group", _hashed(n_groups, "id")), targets, queries.limit(0)
-    else:
-        grouped, packable, heavy = search.cluster(queries, targets, n_groups)
-
-    found = materialise(search.in_groups(grouped, packable, tasks=min(n_groups, cores * MAX_TASKS_PER_CORE)))
-    left_over = heavy.select("id").union(found.where(F.col("rnk") == UNSETTLED).select("id"))
-    if left_over.isEmpty():
-        return found
-    remaining = materialise(lookup(queries, left_over, ["id"], "left_semi"))
-    return found.where(F.col("rnk") != UNSETTLED).unionByName(search.by_join(remaining, targets))
+        load = _measure_load(queries, targets, MAX_HUBS)
+    return _Search(scorer, _values(queries), _values(targets), n, skip_self, load).run(queries, targets)
 
 
 class _Load(NamedTuple):
@@ -95,12 +76,12 @@ class _Load(NamedTuple):
     target_rows: float
 
 
-def _measure_load(queries: DataFrame, targets: DataFrame) -> _Load:
+def _measure_load(queries: DataFrame, targets: DataFrame, max_hubs: int) -> _Load:
     both = queries.select("element", F.lit(1.0).alias("asks")).union(targets.select("element", F.lit(0.0)))
     counts = both.groupBy("element").agg(F.sum("asks").alias("asks"), F.sum(1 - F.col("asks")).alias("offers"))
     load = counts.withColumn("links", F.col("asks") * F.col("offers"))
     totals = load.agg(*[F.nvl(F.sum(name), F.lit(0.0)).alias(name) for name in ("asks", "offers", "links")])
-    busiest = load.orderBy(F.desc("links"), "element").limit(MAX_HUBS)
+    busiest = load.orderBy(F.desc("links"), "element").limit(max_hubs)
     by_element = {row.element: row for row in busiest.unionByName(totals, allowMissingColumns=True).collect()}
 
     total = by_element.pop(None)
@@ -116,7 +97,11 @@ class _Search(NamedTuple):
     target_values: list[str]
     n: int
     skip_self: bool
-    hubs: list[Any]
+    load: _Load
+
+    @property
+    def hubs(self) -> list[Any]:
+        return self.load.hubs
 
     @property
     def depth(self) -> int:
@@ -126,6 +111,27 @@ class _Search(NamedTuple):
     def at_hub(self) -> Column:
         return F.col("element").isin(self.hubs)
 
+    def run(self, queries: DataFrame, targets: DataFrame) -> DataFrame:
+        """Search by the plan that suits the load."""
+        load, cores = self.load, queries.sparkSession.sparkContext.defaultParallelism
+        if not self.hubs and load.ordinary_links <= 2 * LINKS_PER_GROUP:
+            return self.by_join(queries, targets)
+
+        work = load.query_rows + load.ordinary_links + load.asks_at_hubs * self.depth
+        n_groups = cores * math.ceil(work / LINKS_PER_GROUP / cores)
+        if load.target_rows <= MAX_LINKS_PER_QUERY:
+            # No query can have more links than there are target rows, and no group can be sent more.
+            grouped, packable, heavy = queries.withColumn("group", _hashed(n_groups, "id")), targets, queries.limit(0)
+        else:
+            grouped, packable, heavy = self.cluster(queries, targets, n_groups)
+
+        found = materialise(self.in_groups(grouped, packable, tasks=min(n_groups, cores * MAX_TASKS_PER_CORE)))
+        left_over = heavy.select("id").union(found.where(F.col("rnk") == UNSETTLED).select("id"))
+        if left_over.isEmpty():
+            return found
+        remaining = materialise(lookup(queries, left_over, ["id"], "left_semi"))
+        return found.where(F.col("rnk") != UNSETTLED).unionByName(self.by_join(remaining, targets))
+
     def by_join(self, queries: DataFrame, targets: DataFrame) -> DataFrame:
         """The plain plan."""
         links = pair_join(queries, targets, ["element"], grouped_by=["id"])
@@ -186,8 +192,9 @@ class _Search(NamedTuple):
         met = _bundles(lookup(queries.where(~self.at_hub), asked.drop("group"), ["id"]), offers)
 
         # A pattern acts as one more element, whose links have no values and so add nothing to the sums.
-        asked = asked.withColumn("element", F.struct(*asked.drop("id", "group").columns))
-        listed = _bundles(_with_nulls(asked, self.query_values), self._shortlists(asked, offered))
+        pattern = asked.drop("id", "group").columns
+        by_pattern = _with_nulls(asked.withColumn("element", F.struct(*pattern)), self.query_values)
+        listed = _bundles(by_pattern, self._shortlists(asked, pattern, offered))
         return met.unionByName(listed, allowMissingColumns=True)
 
     def _patterns(self, rows: DataFrame, owner: list[str], values: list[str]) -> DataFrame:
@@ -199,24 +206,30 @@ class _Search(NamedTuple):
         ]
         return materialise(rows.where(self.at_hub).groupBy(*owner).agg(*pivoted))
 
-    def _shortlists(self, asked: DataFrame, offered: DataFrame) -> DataFrame:
-        """Per query pattern, the best targets as if hubs were all that they share, and the last one if it was cut."""
-        patterns = self._unpivot(asked.select(F.col("element").alias("id")).distinct(), self.query_values)
+    def _shortlists(self, asked: DataFrame, pattern: list[str], offered: DataFrame) -> DataFrame:
+        """Per query pattern, the best targets as if hubs were all that they share, and the last one if it was cut.
+
+        This is the same search again, over the hubs only, for one query per pattern and the lowest ids of each.
+        """
+        examples = asked.groupBy(*pattern).agg(F.min("id").alias("id"))
         contenders = first_n(offered, self.depth, offered.drop("other_id").columns, ["other_id"])
-        contenders = self._unpivot(contenders.select(F.struct(*offered.columns).alias("other_id")), self.target_values)
-        best = self._replace(n=self.depth, skip_self=False).by_join(patterns, contenders)
-        last = F.when(F.col("rnk") == self.depth, F.struct("score", "other_id.other_id"))
-        entries = best.select(F.col("id").alias("element"), "other_id.*", last.alias("cut"))
-        return materialise(_pack(_with_nulls(entries, self.target_values), ["element"], "offers", keep="cut"))
-
-    def _unpivot(self, patterns: DataFrame, values: list[str]) -> DataFrame:
-        """For a single column of patterns, one row per hub held, with the hub's position as ``element``."""
-        pattern = F.col(patterns.columns[0])
+        queries = self._unpivot(examples, "id", self.query_values)
+        targets = self._unpivot(contenders, "other_id", self.target_values)
+        search = self._replace(n=self.depth, skip_self=False, load=_measure_load(queries, targets, max_hubs=0))
+        last = F.when(F.col("rnk") == self.depth, F.struct("score", "other_id"))
+        best = materialise(search.run(queries, targets).select(*ID_PAIR, last.alias("cut")))
+
+        entries = _with_nulls(lookup(best, offered, ["other_id"]), self.target_values)
+        elements = examples.select("id", F.struct(*pattern).alias("element"))
+        return _pack(entries, ["id"], "offers", keep="cut").join(elements, "id").drop("id")
+
+    def _unpivot(self, patterns: DataFrame, owner: str, values: list[str]) -> DataFrame:
+        """One row per hub that an owner holds, with the hub's position as ``element``."""
         at_hubs = [
-            F.struct(F.lit(hub).alias("element"), *[pattern[hub_column(name, hub)].alias(name) for name in values])
+            F.struct(F.lit(hub).alias("element"), *[F.col(hub_column(name, hub)).alias(name) for name in values])
             for hub in range(len(self.hubs))
         ]
-        return patterns.select(pattern, F.inline(F.array(*at_hubs))).dropna(subset=values)
+        return patterns.select(owner, F.inline(F.array(*at_hubs))).dropna(subset=values)
 
 
 def _bundles(queries: DataFrame, offers: DataFrame) -> DataFrame:

@@ -1,117 +1,116 @@
 """Weighted Slope One (Lemire and Maclachlan, 2005).
 
-The model has a row ``(item_i, item_j, n, sum_diff, mean_diff)`` for each ordered pair of items: ``n`` users rated
-both, and ``sum_diff`` adds up their rating of ``item_j`` minus that of ``item_i``. A user's score for ``item_j`` is the
-mean of ``rating + mean_diff`` over their rated items, weighted by ``n``.
+Each other user who rated items ``i`` and ``j`` suggests, for ``j``, the user's own rating of ``i`` plus their own
+difference between the two. The ``score`` is the mean of all suggestions and ``support`` is their number. A pair table
+(``operators.item_pairs``) has the differences summed in advance.
 
-Sums are stored next to means because they can be updated in place, and stay exact for whole ratings.
+A pair table is quadratic in the length of a profile, so the few very *long* ones are kept out of it. A long profile
+that shares ``c`` items with the user makes ``c`` suggestions for each of its items, and these add up to ``c`` times its
+rating plus the user's summed offset on the shared items. Its share of every score is thus exact without any pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from kinrank.functions.link_sums import Numbers, Scorer, ratio
+from kinrank.operators.item_pairs import ITEM_PAIR, pair_table, with_further_users
 from kinrank.operators.joins import lookup, narrowed, pair_join
 from kinrank.operators.matching import best_matches
-from kinrank.operators.overlap import as_other
 from kinrank.operators.ranking import top_n
 from kinrank.operators.ratings import PAIR
 from kinrank.session import materialise
 
-ITEM_PAIR = ["item_i", "item_j"]
-MODEL_COLUMNS = [*ITEM_PAIR, "n", "sum_diff", "mean_diff"]
 RECOMMENDATION_COLUMNS = ["user_id", "rnk", "item_id", "score", "support"]
 
+# A profile is long if it has more ratings than this, and alone would make this many pairs for every rating there is.
+MIN_LONG_PROFILE = 2000
+LONG_PAIRS_PER_RATING = 4
 
-def item_differences(ratings: DataFrame) -> DataFrame:
-    """``(item_i, item_j, diff, n_users)``: how many users show each difference for each ordered pair of items."""
-    counted = _differences(ratings).groupBy(*ITEM_PAIR, "diff").agg(F.count("*").alias("n_users"))
-    return _both_orders(counted, negate=["diff"])
+# Every user is compared with every long profile, so beyond this number they are paired like any other.
+MAX_LONG_PROFILES = 4
 
 
-def fit(ratings: DataFrame) -> DataFrame:
-    """The model of the given current ratings. There is no minimum support."""
-    sums = _differences(ratings).groupBy(*ITEM_PAIR).agg(F.count("*").alias("n"), F.sum("diff").alias("sum_diff"))
-    return _with_mean(_both_orders(sums, negate=["sum_diff"]))
+class Model(NamedTuple):
+    """The pair table of all users but the ``long_users``, and the training ``ratings``, which hold their profiles."""
 
+    pairs: DataFrame
+    ratings: DataFrame
+    long_users: Sequence[int] = ()
 
-def pair_summary(model: DataFrame, item_i: int, item_j: int) -> DataFrame:
-    """The rows of one ordered pair, from a model or a table of differences. The filter reaches the Parquet scan."""
-    return model.where((F.col("item_i") == item_i) & (F.col("item_j") == item_j))
+    def long_profiles(self) -> DataFrame:
+        """The ratings that are not in the pair table."""
+        return self.ratings.where(is_among(self.long_users)).select(*PAIR, "rating")
 
+    def complete_for(self, wanted: DataFrame) -> DataFrame:
+        """A pair table in which at least the ``wanted`` pairs count all users, the long ones too."""
+        if not self.long_users:
+            return self.pairs
+        return with_further_users(self.pairs, self.long_profiles(), materialise(wanted.toDF(*ITEM_PAIR).distinct()))
 
-def revisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """What must be added to ``n`` and ``sum_diff`` when ``changes`` are applied to the ``stored`` ratings.
 
-    ``changes`` holds new ratings with the ``old_rating`` that each replaces, or null. Only pairs that involve a changed
-    rating are formed, so the work follows the size of the batch and not that of the history.
-    """
-    rating, old_rating = _summable(changes, "rating"), _summable(changes, "old_rating")
-    changed = changes.where(~rating.eqNullSafe(old_rating)).select(*PAIR, rating.alias("new"), old_rating.alias("old"))
-    unchanged = lookup(stored, changed.select("user_id").distinct(), ["user_id"], "left_semi")
-    unchanged = unchanged.join(changed, PAIR, "left_anti").select(*PAIR, rating.alias("new"), rating.alias("old"))
-    profiles = as_other(materialise(changed.union(unchanged)), "user_id")
-
-    first, second = F.col("item_id"), F.col("other_item_id")
-    pairs = pair_join(changed, profiles, ["user_id"], grouped_by=["item_id"])
-    # Two changed ratings meet twice, and a changed rating meets itself.
-    pairs = pairs.where(F.col("other_new").eqNullSafe(F.col("other_old")) | (first < second))
-    old_diff = F.col("other_old") - F.col("old")
-    steps = pairs.select(
-        first.alias("item_i"),
-        second.alias("item_j"),
-        old_diff.isNull().cast("int").alias("n"),
-        (F.col("other_new") - F.col("new") - F.nvl(old_diff, F.lit(0))).alias("sum_diff"),
-    )
-    per_pair = _both_orders(steps, negate=["sum_diff"]).groupBy(*ITEM_PAIR)
-    sums = per_pair.agg(F.sum("n").alias("n"), F.sum("sum_diff").alias("sum_diff"))
-    return sums.where((F.col("n") != 0) | (F.col("sum_diff") != 0))
+def is_among(users: Sequence[int]) -> Column:
+    """Whether a row's user is one of a few."""
+    return F.col("user_id").isin(list(users))
+
 
+def find_long_users(ratings: DataFrame) -> list[int]:
+    """The users whose pairs would outweigh everyone else's."""
+    sizes = ratings.groupBy("user_id").count().where(F.col("count") > MIN_LONG_PROFILE)
+    longest = sizes.orderBy(F.desc("count"), "user_id").limit(MAX_LONG_PROFILES).collect()
+    n_ratings = ratings.count() if longest else 0
+    return [user for user, size in longest if size * size > LONG_PAIRS_PER_RATING * n_ratings]
 
-def revised_pairs(model: DataFrame, additions: DataFrame) -> DataFrame:
-    """The model rows that result from adding ``revisions``, or the fit of users who are new to the model."""
-    additions = materialise(additions.select(*ITEM_PAIR, "n", "sum_diff"))
-    old = as_other(narrowed(model, additions, ITEM_PAIR), *ITEM_PAIR)
-    totals = [(F.col(name) + F.nvl(f"other_{name}", F.lit(0))).alias(name) for name in ("n", "sum_diff")]
-    return _with_mean(additions.join(old, ITEM_PAIR, "left").select(*ITEM_PAIR, *totals))
 
+def fit(ratings: DataFrame) -> Model:
+    """The model of the given current ratings."""
+    long_users = find_long_users(ratings)
+    return Model(materialise(pair_table(ratings.where(~is_among(long_users)))), ratings, long_users)
 
-def candidates(model: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
+
+def candidates(model: Model, profiles: DataFrame, asked: DataFrame) -> DataFrame:
     """What each item that a user rated suggests for the item asked about.
 
-    Adds ``rated_item_id``, its ``given_rating``, the suggested ``candidate`` and its weight ``n`` to the ``pairs``.
+    Adds ``rated_item_id``, its ``given_rating``, the suggested ``candidate`` and its weight ``n`` to the asked rows.
     """
     suggestion = (F.col("given_rating") + F.col("sum_diff") / F.col("n")).alias("candidate")
-    return _evidence(model, profiles, pairs).select(*pairs.columns, "rated_item_id", "given_rating", suggestion, "n")
+    pairs = model.complete_for(_with_rated_items(asked, profiles).select("rated_item_id", "item_id"))
+    evidence = _through_profiles(pairs, profiles, asked)
+    return evidence.select(*asked.columns, "rated_item_id", "given_rating", suggestion, "n")
 
 
-def predict(model: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
+def predict(model: Model, profiles: DataFrame, asked: DataFrame) -> DataFrame:
     """Add ``score`` and ``support`` to distinct rows naming a user and an item; null and 0 without evidence."""
     score = F.try_divide("total", "support").alias("score")
-    return _sum_evidence(model, profiles, pairs).select(*pairs.columns, score, "support")
+    return _sum_suggestions(model, profiles, asked).select(*asked.columns, score, "support")
 
 
-def recommend(model: DataFrame, profiles: DataFrame, n: int = 10, exclude_rated: bool = True) -> DataFrame:
+def recommend(model: Model, profiles: DataFrame, n: int = 10, exclude_rated: bool = True) -> DataFrame:
     """The ``n`` best items for every profile, whether or not the model was fitted on it.
 
     Returns ``(user_id, rnk, item_id, score, support)``. Scores are not clamped to the rating scale.
     """
-    queries = profiles.select("user_id", "item_id", "rating").toDF("id", "element", "rating")
-    links = model.select(*ITEM_PAIR, "n", "sum_diff")
+    queries = profiles.select(*PAIR, "rating", F.lit(1)).toDF("id", "element", "rating", "weight")
+    links = model.pairs.select(*ITEM_PAIR, "n", "sum_diff").toDF("element", "other_id", "n", "sum_diff")
     if exclude_rated:
         # A weightless link from every item to itself marks the rated ones, which saves joining all candidates again.
         links = links.union(profiles.select("item_id").distinct().select("item_id", "item_id", F.lit(0), F.lit(0)))
-    matches = best_matches(queries, links.toDF("element", "other_id", "n", "sum_diff"), _SCORER, n)
+    elif model.long_users:
+        # An item makes no suggestion for itself, so a link of negative weight takes back those of long profiles.
+        raters = model.long_profiles().groupBy("item_id").count()
+        links = links.union(raters.select("item_id", "item_id", -F.col("count"), F.lit(0)))
+    if model.long_users:
+        queries, links = _link_through_long_profiles(model, profiles, queries, links)
+    matches = best_matches(queries, links, Scorer(_link_terms, _unrated_score), n)
     lists = matches.select("id", "rnk", "other_id", "score", F.col("support").cast("bigint"))
     return lists.toDF(*RECOMMENDATION_COLUMNS)
 
 
-def recommend_hiding(model: DataFrame, visible: DataFrame, hidden: DataFrame, n: int) -> DataFrame:
+def recommend_hiding(model: Model, visible: DataFrame, hidden: DataFrame, n: int) -> DataFrame:
     """Recommend from ``visible`` ratings as if, user by user, the model had been fitted without their ``hidden`` ones.
 
     A user has a share only in the scores of their own hidden items: one vote for the true rating per visible item.
@@ -121,7 +120,7 @@ def recommend_hiding(model: DataFrame, visible: DataFrame, hidden: DataFrame, n:
     own = materialise(hidden.select(*PAIR, "rating").join(n_visible, "user_id"))
     support = F.col("support") - F.col("n_visible")
     score = F.try_divide(F.col("total") - F.col("n_visible") * F.col("rating"), support)
-    corrected = _sum_evidence(model, visible, own).where(support > 0)
+    corrected = _sum_suggestions(model, visible, own).where(support > 0)
     corrected = corrected.select(*PAIR, score.alias("score"), support.alias("support"))
 
     most_hidden = own.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
@@ -129,48 +128,77 @@ def recommend_hiding(model: DataFrame, visible: DataFrame, hidden: DataFrame, n:
     return top_n(others.unionByName(corrected), n).select(*RECOMMENDATION_COLUMNS)
 
 
-def _link_terms(rating: Numbers, n: Numbers, sum_diff: Numbers) -> dict[str, Numbers]:
-    return {"total": rating * n + sum_diff, "support": n, "rated": n == 0}
+def _link_terms(rating: Numbers, weight: Numbers, n: Numbers, sum_diff: Numbers) -> dict[str, Numbers]:
+    return {"total": rating * n + weight * sum_diff, "support": weight * n, "rated": n == 0}
 
 
 def _unrated_score(n_common: Numbers, total: Numbers, support: Numbers, rated: Numbers) -> tuple[Numbers, Numbers]:
-    return ratio(total, support), (n_common > 0) & (rated == 0)
+    return ratio(total, support), (n_common > 0) & (support > 0) & (rated == 0)
+
+
+def _link_through_long_profiles(
+    model: Model, profiles: DataFrame, queries: DataFrame, links: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Make each long profile one more element, which links the users who overlap it to all its items."""
+    theirs, profile = _long_ratings(model), F.concat(F.lit("profile "), "rater")
+    queries, links = (side.withColumn("element", F.col("element").cast("string")) for side in (queries, links))
+    return (
+        queries.union(_offsets(model, profiles).select("user_id", profile, "offset", "n_shared")),
+        links.union(theirs.select(profile, "item_id", F.lit(1), "their_rating")),
+    )
+
+
+def _sum_suggestions(model: Model, profiles: DataFrame, asked: DataFrame) -> DataFrame:
+    """Per asked row, the ``total`` of all suggestions and their number, the ``support``."""
+    by_long_user = is_among(model.long_users)
+    weighted = [*asked.columns, F.col("given_rating").cast("double") * F.col("n") + F.col("sum_diff"), "n"]
+    found = asked.select("*", F.lit(0.0).alias("total"), F.lit(0).alias("support"))
+    found = found.union(_through_profiles(model.pairs, profiles, asked.where(~by_long_user)).select(*weighted))
+    if model.long_users:
+        long_askers = profiles.where(by_long_user), asked.where(by_long_user)
+        found = found.union(_through_pairs(model.pairs, *long_askers).select(*weighted))
+        found = found.union(_from_long_profiles(model, profiles, asked))
+    return found.groupBy(*asked.columns).agg(F.sum("total").alias("total"), F.sum("support").alias("support"))
+
+
+def _through_profiles(pairs: DataFrame, profiles: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each asked row with the user's rated items that have a pair with the asked item."""
+    links = narrowed(_as_links(pairs), asked, ["item_id"])
+    return _with_rated_items(asked, profiles).join(links, ["rated_item_id", "item_id"])
 
 
-_SCORER = Scorer(_link_terms, _unrated_score)
+def _through_pairs(pairs: DataFrame, profiles: DataFrame, asked: DataFrame) -> DataFrame:
+    """The same, starting from the asked item's pairs, which are fewer than the items of a long profile."""
+    return lookup(_as_links(pairs), asked, ["item_id"], "inner").join(_as_rated(profiles), ["user_id", "rated_item_id"])
 
 
-def _summable(rows: DataFrame, name: str) -> Column:
-    return F.col(name).cast("bigint" if isinstance(rows.schema[name].dataType, IntegralType) else "double")
+def _from_long_profiles(model: Model, profiles: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each asked row with the total and the number of a long profile's suggestions, bar one from the item itself."""
+    rows = lookup(asked, _long_ratings(model), ["item_id"], "inner")
+    rows = lookup(rows, _offsets(model, profiles), ["user_id", "rater"], "inner")
+    rows = rows.join(_as_rated(profiles).withColumnRenamed("rated_item_id", "item_id"), PAIR, "left")
+    total = F.col("offset") + F.col("n_shared") * F.col("their_rating") - F.nvl("given_rating", F.lit(0))
+    return rows.select(*asked.columns, total, F.col("n_shared") - F.isnotnull("given_rating").cast("int"))
 
 
-def _differences(ratings: DataFrame) -> DataFrame:
-    """Each user's differences with ``item_i < item_j``. The other order is added after aggregating."""
-    rated = ratings.select(*PAIR, _summable(ratings, "rating"))
-    first, second = rated.toDF("user_id", "item_i", "rating_i"), rated.toDF("user_id", "item_j", "rating_j")
-    pairs = pair_join(first, second, ["user_id"], grouped_by=["item_i"]).where(F.col("item_i") < F.col("item_j"))
-    return pairs.select(*ITEM_PAIR, (F.col("rating_j") - F.col("rating_i")).alias("diff"))
+def _offsets(model: Model, profiles: DataFrame) -> DataFrame:
+    """Per user and long profile: the number of shared items, and by how much the user rates them higher in all."""
+    shared = lookup(profiles.select(*PAIR, "rating"), _long_ratings(model), ["item_id"], "inner")
+    offset = F.sum(F.col("rating") - F.col("their_rating")).alias("offset")
+    return materialise(shared.groupBy("user_id", "rater").agg(F.count("*").alias("n_shared"), offset))
 
 
-def _both_orders(pairs: DataFrame, negate: Sequence[str]) -> DataFrame:
-    mirror = {"item_i": F.col("item_j"), "item_j": F.col("item_i"), **{name: 0 - F.col(name) for name in negate}}
-    mirrored = [mirror.get(name, F.col(name)).alias(name) for name in pairs.columns]
-    return pairs.select(F.inline(F.array(F.struct(*pairs.columns), F.struct(*mirrored))))
+def _long_ratings(model: Model) -> DataFrame:
+    return model.long_profiles().select(*PAIR, F.col("rating").cast("double")).toDF("rater", "item_id", "their_rating")
 
 
-def _with_mean(sums: DataFrame) -> DataFrame:
-    return sums.withColumn("mean_diff", F.try_divide("sum_diff", "n"))
+def _with_rated_items(asked: DataFrame, profiles: DataFrame) -> DataFrame:
+    return pair_join(asked, _as_rated(profiles), ["user_id"], grouped_by=asked.columns)
 
 
-def _evidence(model: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
-    rated = profiles.select("user_id", "item_id", "rating").toDF("user_id", "rated_item_id", "given_rating")
-    links = model.select(*ITEM_PAIR, "n", "sum_diff").toDF("rated_item_id", "item_id", "n", "sum_diff")
-    asked = pair_join(pairs, rated, ["user_id"], grouped_by=pairs.columns)
-    return asked.join(narrowed(links, pairs, ["item_id"]), ["rated_item_id", "item_id"])
+def _as_rated(profiles: DataFrame) -> DataFrame:
+    return profiles.select(*PAIR, "rating").toDF("user_id", "rated_item_id", "given_rating")
 
 
-def _sum_evidence(model: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
-    weighted = F.col("given_rating").cast("double") * F.col("n") + F.col("sum_diff")
-    found = _evidence(model, profiles, pairs).select(*pairs.columns, weighted.alias("total"), "n")
-    every_pair = found.union(pairs.select("*", F.lit(0.0), F.lit(0)))
-    return every_pair.groupBy(*pairs.columns).agg(F.sum("total").alias("total"), F.sum("n").alias("support"))
+def _as_links(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*ITEM_PAIR, "n", "sum_diff").toDF("rated_item_id", "item_id", "n", "sum_diff")

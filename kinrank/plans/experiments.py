@@ -97,7 +97,7 @@ def slope_one_retrieval(preferences: DataFrame, at: int = 5) -> DataFrame:
     """Show for each user how well Slope One, fitted on everyone else, finds their hidden favourites."""
     ratings = materialise(current_preferences(preferences))
     model, (visible, relevant) = in_parallel(
-        ratings.sparkSession, lambda: materialise(slope_one.fit(ratings)), lambda: hide_favourites(ratings, at)
+        ratings.sparkSession, lambda: slope_one.fit(ratings), lambda: hide_favourites(ratings, at)
     )
     return retrieval_per_user(slope_one.recommend_hiding(model, visible, relevant, at), relevant)
 
@@ -106,7 +106,7 @@ def compare_recommenders_rmse(preferences: DataFrame, train_share: float = 0.7)
     """Compare Slope One, neighbour filtering and the factor model by error and coverage on one hold-out."""
     train, test = _holdout(preferences, train_share)
     scorers = {
-        "slope_one": lambda: slope_one.predict(materialise(slope_one.fit(train)), train, test).drop("support"),
+        "slope_one": lambda: slope_one.predict(slope_one.fit(train), train, test).drop("support"),
         "user_cf": lambda: user_cf.fit(train).estimate(test),
         "als": lambda: als.fit(train).materialised().predict(test),
     }
@@ -136,7 +136,7 @@ def compare_recommenders_retrieval(preferences: DataFrame, at: int = 5) -> DataF
     recommenders = {
         "als_implicit": partial(by_factors, als.IMPLICIT),
         "als": partial(by_factors, als.EXPLICIT),
-        "slope_one": lambda: slope_one.recommend(materialise(slope_one.fit(train)), visible, at),
+        "slope_one": lambda: slope_one.recommend(slope_one.fit(train), visible, at),
         "user_cf": lambda: user_cf.fit(train, profiles=visible).recommend(at),
         "boolean_cf": lambda: user_cf.fit(train, "tanimoto", profiles=visible).recommend_boolean(at),
     }

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from kinrank.operators import jaccard, joins, lsh, matching
+from kinrank.operators import jaccard, joins, lsh, matching, slope_one
 from kinrank.operators.als import search
 from kinrank.session import build_session
 from kinrank.sources.files import Files
@@ -68,6 +68,8 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(matching, "HUB_LINKS_PER_ROW", 0)
     monkeypatch.setattr(matching, "MAX_HUBS", 2)
     monkeypatch.setattr(matching, "SHORTLIST_FACTOR", 2)
+    monkeypatch.setattr(slope_one, "MIN_LONG_PROFILE", 14)
+    monkeypatch.setattr(slope_one, "LONG_PAIRS_PER_RATING", 0)
     monkeypatch.setattr(jaccard, "SMALL_SET", 12)
     monkeypatch.setattr(lsh, "SMALL_BUCKET", 14)
     monkeypatch.setattr(search, "SHELF_ITEMS", 8)

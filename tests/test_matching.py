@@ -55,10 +55,21 @@ def test_nearest_users_by_rank_correlation(profiles, ratings):
 
 
 def test_slope_one_lists(profiles, ratings, route):
-    model = materialise(slope_one.fit(ratings))
+    model = slope_one.fit(ratings)
     assert_rows(slope_one.recommend(model, ratings, 3), brute_force.slope_one_lists(profiles, 3))
 
 
+def test_a_user_who_rated_everything_is_never_paired_in_full(spark):
+    """This user's own pairs would be 2.5 billion. The other one rates a point higher on the two items they share."""
+    everything = spark.range(50_000).selectExpr("1L AS user_id", "id AS item_id", "double(id % 5) AS rating")
+    ratings = materialise(everything.union(frame(spark, [(2, 0, 1.0), (2, 4, 5.0)], CURRENT)))
+    model = slope_one.fit(ratings)
+    assert_rows(slope_one.recommend(model, ratings, 2), [(2, 1, 9, 5.0, 2), (2, 2, 14, 5.0, 2)])
+    scored = slope_one.predict(model, ratings, ratings)
+    assert scored.where("score = rating").count() == 50_002
+    assert_rows(scored.where("item_id = 4"), [(1, 4, 4.0, 4.0, 50_000), (2, 4, 5.0, 5.0, 2)])
+
+
 def test_an_item_that_everyone_rated_is_never_paired_in_full(spark):
     """The plain plan would make 3.6 billion pairs of these rows."""
     users = spark.range(60_000).withColumnRenamed("id", "user_id")

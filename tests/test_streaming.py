@@ -6,10 +6,9 @@ import random
 
 import pytest
 
-from kinrank.operators import als, bloom, minhash, ratings, slope_one
+from kinrank.operators import als, bloom, item_pairs, minhash, ratings
 from kinrank.operators.overlap import memberships
-from kinrank.plans import factors, membership, similar_users
-from kinrank.plans import slope_one as slope_one_jobs
+from kinrank.plans import factors, membership, similar_users, slope_one
 from kinrank.sources.store import load
 from kinrank.sources.tables import stream_parquet
 from kinrank.sources.text import stream_lines
@@ -68,7 +67,7 @@ def test_current_ratings(spark, table, feed, output):
 
 def test_the_slope_one_model(spark, table, feed, output):
     feed("preferences", lambda stream: maintain.stream_slope_one_model(stream, output), "ratings")
-    whole = slope_one.fit(ratings.current_preferences(table("preferences")))
+    whole = item_pairs.pair_table(ratings.current_preferences(table("preferences")))
     assert_rows(load(spark, f"{output}/model"), whole.collect(), tolerance=1e-9)
 
 
@@ -93,9 +92,9 @@ def test_candidates_of_unfinished_profiles_are_withdrawn(spark, table, feed, tmp
 
 def test_slope_one_answers(spark, table, feed, tmp_path, output):
     model = f"{tmp_path}/model"
-    slope_one_jobs.slope_one_fit(table("ratings"), model)
+    slope_one.slope_one_fit(table("ratings"), model)
     feed("score_requests", lambda stream: scoring.stream_slope_one_scoring(stream, model, output), "answers")
-    whole = slope_one_jobs.slope_one_predict(table("score_requests"), model)
+    whole = slope_one.slope_one_predict(table("score_requests"), model)
     assert_rows(load(spark, f"{output}/answers"), whole.collect())
 
 

@@ -73,6 +73,15 @@ def test_new_users_are_added_once_and_known_ones_set_aside(spark, log, output):
     assert_rows(load(spark, f"{output}/set_aside"), CHANGED)
 
 
+def test_a_compact_model_stays_exact_when_a_long_profile_changes(spark, log, output, monkeypatch):
+    monkeypatch.setattr("kinrank.operators.slope_one.MIN_LONG_PROFILE", 4)
+    monkeypatch.setattr("kinrank.operators.slope_one.LONG_PAIRS_PER_RATING", 1)
+    slope_one.slope_one_fit(log(HISTORY), output, compact=True)
+    slope_one.slope_one_apply_updates(log([(5, 2, 4, 200), *CHANGED]), output, "batch")
+    assert slope_one.StoredModel.at(spark, output).read().long_users == [5]
+    assert_rows(slope_one.slope_one_pair(spark, output, 1, 2), [(1, 2, 4, 2, 0.5)])
+
+
 def test_an_updated_index_has_no_stale_bucket(spark, log, tmp_path, output, stop_before_writing):
     similar_users.lsh_index(log(HISTORY), output)
     for table in ("signatures", "index"):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from kinrank.operators import evaluation, similarity, slope_one, splits, user_cf
+from kinrank.operators import evaluation, item_pairs, similarity, slope_one, splits, user_cf
 from tests.compare import assert_rows
 from tests.data import CURRENT, frame, tiny_ratings
 
@@ -22,9 +22,9 @@ def for_first_user(rows, *columns):
 
 
 def test_a_slope_one_difference_is_the_second_item_minus_the_first(ratings):
-    assert_rows(slope_one.pair_summary(slope_one.fit(ratings), 1, 2), [(1, 2, 4, -4.0, -1.0)])
-    assert_rows(slope_one.pair_summary(slope_one.fit(ratings), 2, 1), [(2, 1, 4, 4.0, 1.0)])
-    differences = slope_one.pair_summary(slope_one.item_differences(ratings), 1, 2)
+    assert_rows(item_pairs.pair_summary(item_pairs.pair_table(ratings), 1, 2), [(1, 2, 4, -4.0, -1.0)])
+    assert_rows(item_pairs.pair_summary(item_pairs.pair_table(ratings), 2, 1), [(2, 1, 4, 4.0, 1.0)])
+    differences = item_pairs.pair_summary(item_pairs.item_differences(ratings), 1, 2)
     assert sorted(row.diff for row in differences.collect()) == [-3, -2, 0, 1]
 
 
