@@ -1,0 +1,33 @@
+"""Running totals over tables and groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
+
+from kinrank.session import materialise
+
+
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add, under each name of ``totals``, the sum of its values over the earlier rows of the same ``by`` group.
+
+    A plain window would sort each group in one task. Here the rows are cut into ranges of the order, each range is
+    summed by itself, and only one sum per range is accumulated across a group. The ``by`` columns must not be null.
+    """
+    ranged = materialise(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    keys = [*by, "_range"]
+    across, within = Window.partitionBy(*by).orderBy("_range"), Window.partitionBy(*keys).orderBy(*order)
+
+    sums = ranged.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    carried = sums.select(*keys, *(_sum_before(F.col(name), across).alias(f"_{name}") for name in totals))
+    added = ((F.col(f"_{name}") + _sum_before(value, within)).alias(name) for name, value in totals.items())
+    return ranged.join(carried, keys).select(*rows.columns, *added)
+
+
+def _sum_before(value: Column, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
