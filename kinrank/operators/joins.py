@@ -103,10 +103,11 @@ def _own_piece(rows: DataFrame, pieces: str) -> Column:
 def _repeatable_fields(schema: StructType) -> Iterator[str]:
     """All fields but fractions and arrays, whose last digits or order can differ when a lost task is run again."""
     for field in schema:
+        name = field.name.replace("`", "``")
         if isinstance(field.dataType, StructType):
-            yield from (f"`{field.name}`.{inner}" for inner in _repeatable_fields(field.dataType))
+            yield from (f"`{name}`.{inner}" for inner in _repeatable_fields(field.dataType))
         elif not isinstance(field.dataType, (FractionalType, ArrayType, MapType)):
-            yield f"`{field.name}`"
+            yield f"`{name}`"
 
 
 def _every_piece(pieces: str) -> Column:
