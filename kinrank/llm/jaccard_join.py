@@ -40,7 +40,7 @@ from kinrank.llm.batches import (
     word_hashes,
 )
 from kinrank.llm.components import connected_components, fold_copies, unfold_copies
-from kinrank.llm.text import select_ids
+from kinrank.llm.text import select_by
 from kinrank.llm.tiles import TILE_REPORT, as_tiles, tile_report, tile_sides
 from kinrank.operators.joins import lookup
 from kinrank.session import materialise
@@ -55,7 +55,7 @@ PANEL_ENTRIES = 1 << 19
 STRIP_COLUMNS = 2048
 
 # One block of documents' entries in one range of columns. One parcel of each block also lists its documents.
-MEMBER = "id bigint, digest binary, n_shingles bigint"
+MEMBER = "id bigint, text_hash bigint, digest binary, n_shingles bigint"
 PARCELS = f"block bigint, range bigint, members array<struct<{MEMBER}>>, rows binary, cells binary"
 
 
@@ -70,38 +70,24 @@ def link_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataF
     other, and a row without an id links like any other but names no component. Other columns are ignored, and an empty
     table stays empty.
     """
-    if n < 1 or not 0 < threshold <= 1:
-        raise ValueError("n must be at least 1, and threshold above 0 and at most 1")
-    bound = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-
-    members = materialise(_with_rare_columns(texts, n, bound))
-    nodes = fold_copies(members, "n_shingles", "columns")
-    routes = materialise(_routes(nodes, bound).join(nodes.select("node", "digest", "first_id", "copies"), "node"))
-    sets = _shingle_sets_of(select_ids(texts, routes.select(F.col("first_id").alias("doc_id"))), n)
-
-    tiles = as_tiles(routes.join(sets, "digest")).select("tile", "left", "right", "node", "copies", "set")
-    reports = materialise(tiles.groupBy("tile").applyInArrow(lambda tile: _multiply(tile, bound), TILE_REPORT))
-    roots = connected_components(reports)
-    labelled = unfold_copies(members.drop("columns"), nodes, roots, reports)
-    return labelled.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+    return _link_rows(docs, n, threshold).select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, unchanged, one row of every component of ``link_documents``: that with the smallest id.
 
-    Rows are dropped by id, so those that share one, or have none, share their fate. If they are linked and stay, one
-    of them stays for each text.
+    Of repeated rows one stays. Should several texts of a component have its smallest id, each of them stays.
     """
-    linked = link_documents(docs, n, threshold).where(F.col("n_links") > 0)
-    fates = linked.groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"), F.count("*").alias("n_rows")
-    )
-    fates = materialise(fates.where("not stays or n_rows > 1"))
-    single = select_ids(docs, fates, "left_anti")
-    if fates.where("stays").isEmpty():
+    linked = _link_rows(docs, n, threshold).where(F.col("n_links") > 0)
+    stays = F.col("id").eqNullSafe(F.col("component_id")).alias("stays")
+    fates = linked.groupBy(F.struct("id", "text_hash").alias("key"), stays).count()
+    fates = materialise(fates.where("not stays or count > 1"))
+
+    key = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))
+    single, repeated = select_by(docs, key, fates.select("key"), "left_anti"), fates.where("stays").select("key")
+    if repeated.isEmpty():
         return single
-    return single.union(select_ids(docs, fates.where("stays")).dropDuplicates(["doc_id", "text"]))
+    return single.union(select_by(docs, key, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +105,22 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([windows[:0], *sets]), bounds_of([len(shingles) for shingles in sets])
 
 
+def _link_rows(docs: DataFrame, n: int, threshold: float) -> DataFrame:
+    if n < 1 or not 0 < threshold <= 1:
+        raise ValueError("n must be at least 1, and threshold above 0 and at most 1")
+    bound = Fraction(threshold).limit_denominator(1_000_000)
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
+
+    members = materialise(_with_rare_columns(texts, n, bound))
+    nodes = fold_copies(members, "n_shingles", "columns")
+    routes = materialise(_routes(nodes, bound).join(nodes.select("node", "digest", "first_id", "copies"), "node"))
+    sets = _shingle_sets_of(select_by(texts, F.col("id"), routes.select("first_id")), n)
+
+    tiles = as_tiles(routes.join(sets, "digest")).select("tile", "left", "right", "node", "copies", "set")
+    reports = materialise(tiles.groupBy("tile").applyInArrow(lambda tile: _multiply(tile, bound), TILE_REPORT))
+    return unfold_copies(members.drop("columns"), nodes, connected_components(reports), reports)
+
+
 def _digests(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
     sets = (shingles[start:stop] for start, stop in pairwise(bounds.tolist()))
     return pa.array([xxhash.xxh3_128_digest(own) if len(own) else None for own in sets], pa.binary())
@@ -145,7 +147,8 @@ def _with_rare_columns(texts: DataFrame, n: int, bound: Fraction) -> DataFrame:
             yield _parcels(block, chunk, n, n_ranges)
 
     # Parcels name documents by their place in a block. Sorting makes a task that is run again form the same blocks.
-    parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(scatter, PARCELS)
+    ordered = texts.withColumn("text_hash", F.xxhash64("text")).sortWithinPartitions("id", "text_hash")
+    parcels = ordered.mapInArrow(scatter, PARCELS)
     counted = parcels.groupBy("range").applyInArrow(_count_columns, f"{PARCELS}, heights binary")
     return counted.groupBy("block").applyInArrow(lambda own: _pick_rarest(own, bound), f"{MEMBER}, columns array<long>")
 
@@ -156,7 +159,8 @@ def _parcels(block: int, chunk: pa.RecordBatch, n: int, n_ranges: int) -> pa.Rec
     order = np.argsort(in_range.astype(np.min_scalar_type(n_ranges)), kind="stable")
     ranges, runs = runs_of(in_range[order]) if len(order) else ([block % n_ranges], np.zeros(2, int))
 
-    members = pa.record_batch({"id": chunk["doc_id"], "digest": _digests(shingles, bounds), "n_shingles": sizes})
+    members = chunk.drop_columns("text").append_column("digest", _digests(shingles, bounds))
+    members = members.append_column("n_shingles", sizes)
     listed = len(chunk) * (np.arange(len(ranges)) == xxhash.xxh3_64_intdigest(str(block).encode()) % len(ranges))
     return pa.record_batch(
         {

@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.llm.ordering import running_totals
 from kinrank.llm.text import unwrap, whole_text, word_count
 from kinrank.operators.joins import lookup
+from kinrank.operators.ordering import running_totals
 from kinrank.session import materialise
 
 UNIFORM_BITS = 52

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.llm.ordering import running_totals
 from kinrank.llm.text import unwrap, whole_text, word_count
 from kinrank.operators.joins import lookup
+from kinrank.operators.ordering import running_totals
 from kinrank.session import materialise
 
 MEASURES = ("bytes", "tokens", "rows")
@@ -30,6 +30,9 @@ LANE_GROUPS_PER_SHARD = 256
 # Demands within a tier differ by at most this factor, so no group outgrows its lane's slice of a shard.
 TIER_RATIO = 64
 
+# A shard may exceed its bytes by this share, which lets the smallest documents even out the rows.
+BYTE_SLACK = 0.002
+
 # A group that no shard could hold is cut into this many parts for each shard.
 PARTS_PER_SHARD = 64
 
@@ -85,15 +88,18 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def place_by_dot_product(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """A bin for each row of ``demands``, given a row of ``room`` per bin. The first measure is a hard limit.
+    """A bin for each row of ``demands``, given a row of ``room`` per bin. The first measure is a limit.
 
-    A demand that fits nowhere goes to the bin with the most room in that measure.
+    Measures are taken as shares of what is still to be placed, so one that is running out counts for more. A demand
+    that fits nowhere goes to the bin with the most room in the first measure.
     """
     room, bins = room.copy(), np.empty(len(demands), np.int32)
-    for item in np.argsort(-demands.sum(axis=1), kind="stable"):
+    order, slack = np.argsort(-demands.sum(axis=1), kind="stable"), BYTE_SLACK * room[:, 0]
+    unplaced = demands[order][::-1].cumsum(axis=0)[::-1]
+    for item, scale in zip(order, np.where(unplaced > 0, unplaced, 1) ** -2.0):
         demand = demands[item]
-        fits = room[:, 0] >= demand[0]
-        bins[item] = (np.where(fits, room @ demand, -np.inf) if fits.any() else room[:, 0]).argmax()
+        fits = room[:, 0] + slack >= demand[0]
+        bins[item] = (np.where(fits, room @ (demand * scale), -np.inf) if fits.any() else room[:, 0]).argmax()
         room[bins[item]] -= demand
     return bins
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Up to this many ids are broadcast, which spares shuffling the texts that they select.
-MAX_BROADCAST_IDS = 1_000_000
+# Up to this many keys are broadcast, which spares shuffling the texts that they select.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def whole_text() -> Column:
@@ -28,12 +28,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def select_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose ``doc_id`` is in the table ``ids``, or with ``left_anti`` the others. Null matches null."""
-    ids = ids.select(F.col("doc_id").alias("wanted"))
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["wanted"]), how)
+def select_by(docs: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose ``key`` is in the one column of ``keys``, or with ``left_anti`` the others. Null matches."""
+    keys = keys.toDF("wanted")
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return keyed.join(keys, F.col("key").eqNullSafe(F.col("wanted")), how).select("row.*")
 
 
 def unwrap(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:

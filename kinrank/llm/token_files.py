@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrank.llm.batches import bounds_of, text_chunks
-from kinrank.llm.ordering import running_totals
 from kinrank.llm.tokens import ID_TYPE, SharedTokenizer
+from kinrank.operators.ordering import running_totals
 from kinrank.session import materialise
 
 SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"

@@ -25,4 +25,4 @@ def encode(vocabulary):
 def as_if_large_corpus(as_if_large, monkeypatch):
     """Broadcast nothing, salt every frequent key, and cut the texts of a batch into many chunks."""
     monkeypatch.setattr(batches, "CHUNK_BYTES", 2000)
-    monkeypatch.setattr(text, "MAX_BROADCAST_IDS", -1)
+    monkeypatch.setattr(text, "MAX_BROADCAST_KEYS", -1)

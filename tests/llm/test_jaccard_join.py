@@ -43,7 +43,7 @@ def test_a_similarity_that_equals_the_threshold_links(spark):
 def test_one_row_of_every_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text, "a"), (3, edited(text, 0, 1), "b"), (9, text.replace(" ", "\n"), "c"), (None, text, "d")]
-    rows += [(7, other, "e"), (7, other, "e"), (8, None, "f"), (10, None, "f")]
+    rows += [(7, other, "e")] * 2 + [(8, None, "f"), (10, None, "f"), (None, prose(3, 9), "g"), (9, "Own", "h")]
     kept = drop_near_duplicates(frame(spark, rows, clashing=True)).collect()
     assert in_order(row[:3] for row in kept) == in_order([rows[1], *rows[5:]]) and keeps_clashing_columns(kept)
 

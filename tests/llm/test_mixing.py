@@ -56,7 +56,8 @@ def test_documents_are_drawn_as_often_as_their_probabilities_say(spark):
     rows = [(number, "two words", "web" if number < 6000 else "unweighted") for number in range(6100)]
     priority = F.lit([1, 3, 100])[(F.col("doc_id") % 3).cast("int")]
     recipe = Recipe(share=3600 / 6100, priority=lambda size: priority)
-    drawn = allocate_copies(frame(spark, rows), spark.sql("select 'web' as source, 1 as weight"), recipe).collect()
+    weights = spark.createDataFrame([("web", 1.0), ("absent", 9.0)], "source string, weight double")
+    drawn = allocate_copies(frame(spark, rows), weights, recipe).collect()
 
     assert sum(row.copies for row in drawn) == 3600 and not any(row.copies for row in drawn if row.doc_id >= 6000)
     for remainder, probability in enumerate((0.2, 0.6, 1.0)):
