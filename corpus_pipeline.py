@@ -1,16 +1,19 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is written as
-Parquet to the session's shared folder and read again, so that a lost executor never repeats an earlier stage.
+Parquet to a folder that all executors share and read again, so that a lost executor never repeats an earlier stage.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrank.llm import jaccard_join, mixing, queries
-from kinrank.session import new_folder, temporary_scratch
+from kinrank.session import build_session, new_folder, temporary_scratch
+from kinrank.sources.store import Table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +55,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Every stage treats nulls, repeated rows and empty tables as its operator does, and passes extra columns on.
     """
-    docs, output = queries.read_corpus_table(spark, sf_dir), new_folder(spark, "corpus")
+    return run_into(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, with one table per stage under ``output``. Run again after a stop, it skips the finished stages."""
+    docs = queries.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        with temporary_scratch(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+        table = Table(spark, f"{output}/{name}", settings={"corpus": str(sf_dir)})
+        table.require_same_settings()
+        if not table.exists():
+            with temporary_scratch(spark):
+                table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables")
+    options = parser.parse_args()
+    sequences = run_into(build_session(), options.data, options.output)
+    sequences.agg(F.count("*").alias("sequences"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
