@@ -24,9 +24,9 @@ def with_titles(rows: DataFrame, catalog: DataFrame, item: str = "item_id", titl
 
 
 def named(lists: DataFrame, entries: DataFrame | None) -> DataFrame:
-    """Add current titles to computed lists of items, if any catalogue entries are given."""
+    """Add current titles to computed lists of items. Without catalogue entries, all are null."""
     if entries is None:
-        return lists
+        return with_titles(lists, lists.sparkSession.sql("select 0L as item_id, '' as title limit 0"))
     titles = current_titles(entries).select("item_id", "title")
     # A salted join reads its rows twice, which must not mean computing the lists twice.
     return with_titles(lists if fits_broadcast(titles) else materialise(lists), titles)

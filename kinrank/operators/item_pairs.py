@@ -76,8 +76,7 @@ def revisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def revised_pairs(pairs: DataFrame, additions: DataFrame) -> DataFrame:
-    """The rows of a pair table that result from adding ``revisions``, or the pairs of users who are new to it."""
-    additions = materialise(additions.select(*ITEM_PAIR, "n", "sum_diff"))
+    """The rows of a pair table that result from adding a table of ``revisions``."""
     old = as_other(narrowed(pairs, additions, ITEM_PAIR), *ITEM_PAIR)
     totals = [(F.col(name) + F.nvl(f"other_{name}", F.lit(0))).alias(name) for name in ("n", "sum_diff")]
     return _with_mean(additions.join(old, ITEM_PAIR, "left").select(*ITEM_PAIR, *totals))

@@ -193,7 +193,9 @@ def _long_ratings(model: Model) -> DataFrame:
 
 
 def _with_rated_items(asked: DataFrame, profiles: DataFrame) -> DataFrame:
-    return pair_join(asked, _as_rated(profiles), ["user_id"], grouped_by=asked.columns)
+    """An item has no pair with itself. Dropping those rows here keeps a hot item from crowding that key later."""
+    rated = pair_join(asked, _as_rated(profiles), ["user_id"], grouped_by=asked.columns)
+    return rated.where(F.col("rated_item_id") != F.col("item_id"))
 
 
 def _as_rated(profiles: DataFrame) -> DataFrame:

@@ -57,4 +57,5 @@ def ratings_table(spark: SparkSession, output: str) -> Table:
 
 def set_aside(rows: DataFrame, output: str, batch: str) -> None:
     """Keep the rows of a batch that a job could not use."""
-    Table(rows.sparkSession, f"{output}/set_aside").append(rows, batch)
+    spark = rows.sparkSession
+    Table(spark, f"{output}/set_aside").append(rows, ratings_table(spark, output).in_history(batch))

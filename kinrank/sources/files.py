@@ -28,6 +28,10 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(root))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._system.getContentSummary(self._new_path(self.path(name))).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._new_path(self.path(name)))

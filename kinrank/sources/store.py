@@ -2,7 +2,11 @@
 
 A table is a folder with one subfolder per write. A write goes to a hidden folder and is then renamed, so readers see
 all of it or nothing, and the new name records the batch it came from, so a batch that is sent again is skipped. An
-upsert stores the changed rows only. Nothing is ever overwritten or deleted.
+upsert stores the changed rows only. Replacing the content starts a new history, in which no batch counts as applied.
+Nothing is ever overwritten or deleted.
+
+A large table with a key is partitioned into buckets by the hash of its first key column. A batch reads and writes only
+the buckets of its own rows, and a bucket's upserts are folded together when there are many.
 
 Like Spark's streaming checkpoints, this needs atomic renames and one writing application per table.
 """
@@ -10,15 +14,17 @@ Like Spark's streaming checkpoints, this needs atomic renames and one writing ap
 from __future__ import annotations
 
 import json
+import math
 import re
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 from itertools import takewhile
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,12 +32,15 @@ from kinrank.session import in_parallel
 from kinrank.sources.files import Files
 
 BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
-COMMIT_NAME = re.compile(rf"commit=(\d+)\.(replace|append|upsert)\.({BATCH_NAME.pattern})")
+COMMIT_NAME = re.compile(rf"commit=(\d+)\.(replace|append|upsert|fold)\.({BATCH_NAME.pattern})")
 DESCRIPTION_FILE = "_table.json"
 
-# Reading applies every upsert since the last full write, so after this many they are folded into a new one.
+# Reading a bucket applies every upsert since it was last written in full, so after this many it is written anew.
 MAX_PENDING_UPSERTS = 16
 
+# The size that buckets are given. When they have grown to twice that, the table is divided anew.
+BUCKET_BYTES = 128 << 20
+
 _numbering = threading.Lock()
 
 
@@ -55,15 +64,20 @@ class Table:
         self._files = Files(spark, path)
         self._key = list(key)
         self._settings = dict(settings or {})
+        self._descriptions: dict[_Commit, dict[str, Any]] = {}
 
     def exists(self) -> bool:
         """Whether anything was written yet."""
         return bool(self._commits())
 
     def batches(self) -> list[str]:
-        """The names of the batches written so far, oldest first."""
+        """The names of the batches written since the content was last replaced, oldest first."""
         return list(dict.fromkeys(commit.batch for commit in self._commits()))
 
+    def in_history(self, batch: str) -> str:
+        """A name for ``batch`` that changes when this table is replaced, for use in tables that are derived from it."""
+        return f"{batch}-{min((commit.number for commit in self._commits()), default=1)}"
+
     def settings(self) -> dict[str, Any]:
         """The settings that the table was written with."""
         return self._describe(self._existing_commits()[-1])["settings"]
@@ -73,14 +87,18 @@ class Table:
         if self.exists() and self.settings() != self._settings:
             raise ValueError(f"{self._files.root} was written with {self.settings()}, not with {self._settings}")
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
-        return self._read(self._existing_commits())
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``like``, at least those that share a value of the first key column with it.
+
+        Later writes do not change the returned DataFrame.
+        """
+        commits = self._existing_commits()
+        return self._read(commits, None if like is None else self._buckets_of(like, commits[-1]))
 
     def read_before(self, batch: str, like: DataFrame) -> DataFrame:
-        """The rows that ``batch`` found or will find. For the first batch, no rows with the columns of ``like``."""
+        """What ``read(like)`` gave just before ``batch``. For the first batch, no rows with the columns of ``like``."""
         commits = list(takewhile(lambda commit: commit.batch != batch, self._commits()))
-        return self._read(commits) if commits else like.limit(0)
+        return self._read(commits, self._buckets_of(like, commits[-1])) if commits else like.limit(0)
 
     def after_and_before(self, batch: str) -> tuple[DataFrame, DataFrame]:
         """The rows that ``batch`` left behind, and those that it found."""
@@ -108,13 +126,10 @@ class Table:
         """
         if not self._key:
             raise ValueError(f"an upsert into {self._files.root} needs a key")
-        if not self.exists():
+        if self.exists():
+            self._write("upsert", rows, batch, clear)
+        else:
             self._write("replace", rows, batch)
-            return
-        self._write("upsert", rows, batch, clear)
-        commits = self._commits()
-        if len(_since_last_replace(commits)) > MAX_PENDING_UPSERTS:
-            self._commit("replace", self._read(commits), commits[-1].batch)
 
     def _write(self, mode: str, rows: DataFrame, batch: str, clear: DataFrame | None = None) -> None:
         if not BATCH_NAME.fullmatch(batch):
@@ -125,23 +140,57 @@ class Table:
             if stored != rows.schema.simpleString():
                 raise ValueError(f"{self._files.root} has the columns {stored}, not {rows.schema.simpleString()}")
         if batch not in self.batches():
-            self._commit(mode, rows, batch, clear)
+            n_buckets = self._describe(self._commits()[-1])["n_buckets"] if mode != "replace" and self.exists() else 1
+            self._commit(mode, rows, batch, n_buckets, clear)
+            if self._key:
+                self._fold_if_due(batch, n_buckets)
 
-    def _commit(self, mode: str, rows: DataFrame, batch: str, clear: DataFrame | None = None) -> None:
+    def _fold_if_due(self, batch: str, n_buckets: int) -> None:
+        commits = self._commits()
+        parts = self._live_parts(commits).values()
+        needed = math.ceil(sum(sum(sizes.values()) for sizes in parts) / BUCKET_BYTES)
+        n_parts = Counter(bucket for sizes in parts for bucket in sizes)
+        if needed > 2 * n_buckets:
+            self._commit("fold", self._read(commits), batch, needed, folded=range(needed))
+        elif due := {bucket for bucket, count in n_parts.items() if count > MAX_PENDING_UPSERTS}:
+            self._commit("fold", self._read(commits, due), batch, n_buckets, folded=due)
+
+    def _commit(
+        self,
+        mode: str,
+        rows: DataFrame,
+        batch: str,
+        n_buckets: int,
+        clear: DataFrame | None = None,
+        folded: Collection[int] = (),
+    ) -> None:
         description = {"schema": rows.schema.jsonValue(), "key": self._key, "settings": self._settings}
         if clear is not None:
             markers = clear.select(*self._key, F.lit(True).alias("_cleared"))
             rows = rows.unionByName(markers, allowMissingColumns=True)
         draft = f"_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(self._files.path(draft))
+        description |= {"n_buckets": n_buckets, "folded": list(folded), "sizes": self._draft(rows, draft, n_buckets)}
         self._files.write_text(f"{draft}/{DESCRIPTION_FILE}", json.dumps(description))
         with _numbering:
             number = max((commit.number for commit in self._commits()), default=0) + 1
             self._files.rename(draft, f"commit={number:08d}.{mode}.{batch}")
 
+    def _draft(self, rows: DataFrame, folder: str, n_buckets: int) -> list[tuple[int, int]]:
+        """Write the rows, and return the buckets that hold any with their sizes in bytes."""
+        path = self._files.path(folder)
+        if n_buckets == 1:
+            rows.write.parquet(path)
+            return [(0, self._files.size(folder))]
+        spread = rows.withColumn("_bucket", _bucket(F.col(self._key[0]), n_buckets)).hint("rebalance", "_bucket")
+        spread.sortWithinPartitions("_bucket", *self._key).write.partitionBy("_bucket").parquet(path)
+        names = [name for name in Files(self._spark, path).names() if name.startswith("_bucket=")]
+        return [(int(name.partition("=")[2]), self._files.size(f"{folder}/{name}")) for name in names]
+
     def _commits(self) -> list[_Commit]:
+        """The commits since the content was last replaced, oldest first."""
         matches = filter(None, map(COMMIT_NAME.fullmatch, self._files.names()))
-        return sorted(_Commit(int(match[1]), match[2], match[3], match[0]) for match in matches)
+        commits = sorted(_Commit(int(match[1]), match[2], match[3], match[0]) for match in matches)
+        return commits[max((index for index, commit in enumerate(commits) if commit.mode == "replace"), default=0) :]
 
     def _existing_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -156,23 +205,47 @@ class Table:
         raise LookupError(f"{self._files.root} has no batch {batch!r}")
 
     def _describe(self, commit: _Commit) -> dict[str, Any]:
-        return json.loads(self._files.read_text(f"{commit.folder}/{DESCRIPTION_FILE}"))
+        if commit not in self._descriptions:
+            self._descriptions[commit] = json.loads(self._files.read_text(f"{commit.folder}/{DESCRIPTION_FILE}"))
+        return self._descriptions[commit]
+
+    def _buckets_of(self, rows: DataFrame, commit: _Commit) -> set[int] | None:
+        description = self._describe(commit)
+        if description["n_buckets"] == 1:
+            return None
+        field = StructType.fromJson(description["schema"])[description["key"][0]]
+        buckets = rows.select(_bucket(F.col(field.name).cast(field.dataType), description["n_buckets"])).distinct()
+        return {bucket for (bucket,) in buckets.collect()}
+
+    def _live_parts(self, commits: list[_Commit]) -> dict[_Commit, dict[int, int]]:
+        """Per commit, newest first, the sizes of the buckets that no later fold has taken the place of."""
+        parts, folded = {}, set()
+        for commit in reversed(commits):
+            parts[commit] = {bucket: size for bucket, size in self._describe(commit)["sizes"] if bucket not in folded}
+            folded.update(self._describe(commit)["folded"])
+            if len(folded) == self._describe(commits[-1])["n_buckets"]:
+                break
+        return parts
+
+    def _read(self, commits: list[_Commit], buckets: Collection[int] | None = None) -> DataFrame:
+        paths = {}
+        for commit, sizes in reversed(self._live_parts(commits).items()):
+            folder, is_divided = self._files.path(commit.folder), self._describe(commit)["n_buckets"] > 1
+            if own := [bucket for bucket in sizes if buckets is None or bucket in buckets]:
+                paths[commit] = [f"{folder}/_bucket={bucket}" if is_divided else folder for bucket in own]
 
-    def _read(self, commits: list[_Commit]) -> DataFrame:
-        commits = _since_last_replace(commits)
         description = self._describe(commits[-1])
         schema = StructType.fromJson(description["schema"])
-        if all(commit.mode != "upsert" for commit in commits):
-            return self._spark.read.schema(schema).parquet(*[self._files.path(commit.folder) for commit in commits])
+        if all(commit.mode != "upsert" for commit in paths):
+            return self._spark.read.schema(schema).parquet(*[path for own in paths.values() for path in own])
 
         columns, key = schema.fieldNames(), description["key"]
         reader = self._spark.read.schema(schema.add("_cleared", "boolean"))
         parts = {
-            commit: reader.parquet(self._files.path(commit.folder)).withColumn("_commit", F.lit(commit.number))
-            for commit in commits
+            commit: reader.parquet(*own).withColumn("_commit", F.lit(commit.number)) for commit, own in paths.items()
         }
         rows = reduce(DataFrame.union, parts.values())
-        later = [parts[commit] for commit in commits[1:] if commit.mode == "upsert"]
+        later = [parts[commit] for commit in list(parts)[1:] if commit.mode == "upsert"]
         if later:
             touched = reduce(DataFrame.union, later).select(*key, "_commit")
             touched = touched.toDF(*[f"_later_{name}" for name in key], "_later")
@@ -198,6 +271,5 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     return Table(spark, path).read()
 
 
-def _since_last_replace(commits: list[_Commit]) -> list[_Commit]:
-    start = max((index for index, commit in enumerate(commits) if commit.mode == "replace"), default=0)
-    return commits[start:]
+def _bucket(value: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(n_buckets))

@@ -1,7 +1,7 @@
 """Streams that answer scoring requests from a stored model, once per request however often it is delivered.
 
-The ids of answered requests are kept in Spark's state store without a time limit. For a long-lived stream, set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which keeps them off the heap.
+The stored answers are the only state. There is no watermark, so a request is recognised however late it comes again,
+and no request id is held in an executor's memory between batches.
 """
 
 from __future__ import annotations
@@ -11,12 +11,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinrank.operators.joins import narrowed
 from kinrank.operators.ratings import PAIR
 from kinrank.plans import factors, slope_one
 from kinrank.session import materialise
 from kinrank.sources.store import Table
 from kinrank.streaming.runner import MicroBatch, run_stream
 
+REQUEST = ["request_id"]
+
 
 def stream_slope_one_scoring(score_requests: DataFrame, model: str, output: str, every: str | None = None) -> None:
     """Answer a stream of requests from a stored Slope One model.
@@ -41,7 +44,8 @@ def stream_als_scoring(score_requests: DataFrame, model: str, output: str, every
 
 def _answer_once(requests: DataFrame, output: str, answer: Callable[[DataFrame], DataFrame], every: str | None) -> None:
     def append(rows: DataFrame, batch: MicroBatch) -> None:
-        # A stateful batch must be read exactly once and in full, even if its answers are stored already.
-        Table(rows.sparkSession, f"{output}/answers").append(answer(materialise(rows)), batch.name)
+        answers, asked = Table(rows.sparkSession, f"{output}/answers", REQUEST), rows.dropDuplicates(REQUEST)
+        answered = narrowed(answers.read_before(batch.name, like=asked), asked, REQUEST)
+        answers.append(answer(materialise(asked.join(answered, REQUEST, "left_anti"))), batch.name)
 
-    run_stream(requests.select("request_id", *PAIR).dropDuplicates(["request_id"]), output, append, every)
+    run_stream(requests.select(*REQUEST, *PAIR), output, append, every)

@@ -39,6 +39,29 @@ def test_a_batch_is_applied_once_even_after_later_ones_and_compaction(spark, row
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_bucket(spark, rows, output, monkeypatch):
+    table, stored = Table(spark, output, ["id"]), {number: str(number) for number in range(2000)}
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "BUCKET_BYTES", 2000)
+        table.replace(rows(*stored.items()))
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
+    laid_out = set(Path(output).glob("*/_bucket=*"))
+
+    for number in range(4):
+        change = rows((7, f"change {number}"))
+        found = table.read_before(f"batch-{number}", like=change).collect()
+        assert (7, stored[7]) in found and len(found) < len(stored) / 4
+        table.upsert(change, f"batch-{number}")
+        stored[7] = f"change {number}"
+    written = set(Path(output).glob("*/_bucket=*")) - laid_out
+    assert len({path.name for path in written}) == 1 and any(".fold." in path.parent.name for path in written)
+
+    table.upsert(rows(), "nothing")
+    table.upsert(rows(), "removal", clear=rows((8, stored.pop(8))))
+    assert table.written_by("nothing").isEmpty() and table.read(like=rows()).isEmpty()
+    assert_rows(load(spark, output), stored.items())
+
+
 def test_an_unfinished_append_is_invisible_also_to_a_plain_parquet_reader(spark, rows, output, stop_before_writing):
     table = Table(spark, output)
     table.append(rows((1, "a")), "first")

@@ -7,7 +7,9 @@ import pytest
 from kinrank.operators import bloom
 from kinrank.plans import membership, similar_users, slope_one
 from kinrank.plans.ratings import merge_ratings, split_by_fold
-from kinrank.sources.store import load
+from kinrank.queries import slope_one as queries
+from kinrank.sources import store
+from kinrank.sources.store import Table, load
 from tests.compare import assert_rows
 from tests.data import TINY_PROFILES, frame
 
@@ -40,7 +42,11 @@ def test_ratings_that_are_merged_again_change_nothing(spark, log, output, stop_b
     assert merge_ratings(log(BATCH), output, "renamed").where("outcome <> 'unchanged'").isEmpty()
 
 
-def test_a_refresh_survives_a_stop_at_every_write(spark, log, tmp_path, output, stop_before_writing):
+@pytest.mark.parametrize("bucket_bytes", [store.BUCKET_BYTES, 600])
+def test_a_refresh_survives_a_stop_at_every_write(
+    spark, log, tmp_path, output, stop_before_writing, monkeypatch, bucket_bytes
+):
+    monkeypatch.setattr(store, "BUCKET_BYTES", bucket_bytes)
     before = slope_one.slope_one_recommend(log(HISTORY), output).collect()
     for table in ("model", "ratings", "recommendations"):
         with stop_before_writing(table):
@@ -53,7 +59,7 @@ def test_a_refresh_survives_a_stop_at_every_write(spark, log, tmp_path, output,
     assert_rows(load(spark, f"{output}/model"), load(spark, f"{tmp_path}/rebuilt/model").collect())
     assert any(row.user_id == 1 for row in before) and not any(row.user_id == 1 for row in refreshed)
     untouched = [row for row in before if row.user_id not in (1, 2, 9)]
-    assert_rows(load(spark, f"{output}/recommendations"), refreshed + untouched)
+    assert_rows(load(spark, f"{output}/recommendations").drop("title"), refreshed + untouched)
 
 
 def test_a_half_applied_batch_must_be_finished_before_the_next(log, output, stop_before_writing):
@@ -73,13 +79,61 @@ def test_new_users_are_added_once_and_known_ones_set_aside(spark, log, output):
     assert_rows(load(spark, f"{output}/set_aside"), CHANGED)
 
 
-def test_a_compact_model_stays_exact_when_a_long_profile_changes(spark, log, output, monkeypatch):
-    monkeypatch.setattr("kinrank.operators.slope_one.MIN_LONG_PROFILE", 4)
-    monkeypatch.setattr("kinrank.operators.slope_one.LONG_PAIRS_PER_RATING", 1)
-    slope_one.slope_one_fit(log(HISTORY), output, compact=True)
-    slope_one.slope_one_apply_updates(log([(5, 2, 4, 200), *CHANGED]), output, "batch")
-    assert slope_one.StoredModel.at(spark, output).read().long_users == [5]
-    assert_rows(slope_one.slope_one_pair(spark, output, 1, 2), [(1, 2, 4, 2, 0.5)])
+def test_a_stored_model_counts_a_very_long_profile(spark, log, output):
+    long_profile = [(1, item, 1 + item % 2, 100) for item in range(2001)]
+    slope_one.slope_one_recommend(log([*long_profile, (2, 0, 1, 100), (2, 1, 3, 100)]), output)
+    assert load(spark, f"{output}/model").count() == 2001 * 2000
+    assert_rows(slope_one.slope_one_pair(spark, output, 0, 1), [(0, 1, 2, 3, 1.5)])
+    assert slope_one.slope_one_apply_updates(log([(1, 7, 5, 200)]), output, "batch").count() == 4000
+
+
+def test_a_refresh_may_bring_titles_to_lists_that_had_none(spark, log, output):
+    slope_one.slope_one_recommend(log(HISTORY), output)
+    films = frame(spark, [(item, item, f"Film {item}") for item in range(10)], "films")
+    slope_one.refresh_recommendations(log(NEWCOMER), output, "batch", films)
+    published = load(spark, f"{output}/recommendations").collect()
+    assert {row.title == f"Film {row.item_id}" for row in published if row.user_id == 9} == {True}
+    assert {row.title for row in published if row.user_id != 9} == {None}
+
+
+def test_the_refresh_query_leaves_other_users_lists_as_they_were(spark, sample_folder, output, monkeypatch):
+    monkeypatch.setattr(queries, "new_folder", lambda spark: output)
+    refreshed = queries.refresh_recommendations(spark, sample_folder).collect()
+    published, users = Table(spark, f"{output}/recommendations"), {row.user_id for row in refreshed}
+    others = [row for row in published.written_by(published.batches()[0]).collect() if row.user_id not in users]
+    assert refreshed and others
+    assert_rows(published.read(), refreshed + others)
+
+
+@pytest.mark.parametrize(
+    "build, add, tables",
+    [
+        (slope_one.slope_one_fit, slope_one.slope_one_apply_updates, ["model", "ratings"]),
+        (slope_one.slope_one_fit, slope_one.refresh_recommendations, ["model", "ratings"]),
+        (similar_users.minhash_signatures, similar_users.minhash_merge, ["signatures"]),
+        (similar_users.lsh_index, similar_users.lsh_index_update, ["signatures", "index"]),
+    ],
+)
+def test_a_batch_name_can_be_used_again_after_a_rebuild(spark, log, tmp_path, output, build, add, tables):
+    build(log(HISTORY), output)
+    add(log(ADDED), output, "batch")
+    build(log(HISTORY), output)
+    report = add(log(BATCH), output, "batch")
+
+    build(log(HISTORY), f"{tmp_path}/fresh")
+    assert_rows(report, add(log(BATCH), f"{tmp_path}/fresh", "batch").collect())
+    build(log(HISTORY + BATCH), f"{tmp_path}/whole")
+    for table in tables:
+        assert_rows(load(spark, f"{output}/{table}"), load(spark, f"{tmp_path}/whole/{table}").collect())
+
+
+def test_a_rebuilt_filter_takes_a_batch_again(spark, output):
+    known, added = frame(spark, [("One",)], "title string"), frame(spark, [(1, "Two")], "title_probes")
+    for bits_per_title in (256, 1024):
+        membership.bloom_build(known, output, bits_per_title)
+        assert_rows(membership.bloom_contains(added, output), [(1, False)])
+        membership.bloom_add(added, output, "batch")
+        assert_rows(membership.bloom_contains(added, output), [(1, True)])
 
 
 def test_an_updated_index_has_no_stale_bucket(spark, log, tmp_path, output, stop_before_writing):
