@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ class BloomShape:
         if self.m < 0:
             raise ValueError(f"a filter cannot have {self.m} bits")
         if self.hash_family == "murmur3" and self.m > 2**32:
-            raise ValueError("a 32-bit hash cannot reach more than 2**32 bits; use the xxhash64 family")
+            warnings.warn("a 32-bit hash reaches only 2**32 of the bits; prefer the xxhash64 family", stacklevel=3)
 
 
 def shape_for(

@@ -33,6 +33,17 @@ def test_a_filter_of_eight_bits_has_a_false_positive(spark):
     assert_rows(bloom.contains(words, shape, frame(spark, answers, "element string")), answers)
 
 
+def test_a_filter_beyond_the_reach_of_its_hash_warns_and_sets_each_hash_modulo_its_size(spark):
+    with pytest.warns(UserWarning, match="xxhash64"):
+        shape = bloom.BloomShape(m=2**33)
+    title = frame(spark, [("A title",)], "element string")
+    hashes = title.select(seeded_hashes(F.col("element"), 5)).first()[0]
+    words = bloom.build(title, shape)
+    found = {64 * index + bit for index, bits in words.collect() for bit in range(64) if bits >> bit & 1}
+    assert found == {value % 2**33 for value in hashes} and max(found) > 2**32
+    assert_rows(bloom.contains(words, shape, title), [("A title", True)])
+
+
 def test_a_filter_beyond_32_bits_needs_and_works_with_the_wide_hash(spark):
     with pytest.raises(ValueError, match="xxhash64"):
         bloom.BloomShape(2**40)
