@@ -53,11 +53,13 @@ BATCH_JOBS = (
     slope_one.refresh_recommendations,
     neighbours.user_cf_titles_from_files,
     neighbours.nearest_users,
+    neighbours.user_cf_serve_users,
     neighbours.user_cf_recommend,
     neighbours.boolean_cf_recommend,
     factors.als_titles_from_files,
     factors.als_fit,
     factors.als_predict,
+    factors.als_serve_users,
     factors.als_recommend,
     factors.sweep_als_rank,
     factors.sweep_als_iterations,

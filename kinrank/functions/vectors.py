@@ -33,6 +33,19 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as binary values of 32-bit floats, which Spark moves much faster than arrays."""
+    data = pa.py_buffer(np.ascontiguousarray(matrix, np.float32))
+    return pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, data]).cast(pa.binary())
+
+
+def from_packed(packed: pa.Array, width: int) -> np.ndarray:
+    """The matrix that ``to_packed`` was given, in double precision."""
+    rows = packed.cast(pa.binary(4 * width))
+    values = np.frombuffer(rows.buffers()[1], np.float32, len(rows) * width, 4 * width * rows.offset)
+    return values.reshape(-1, width).astype(np.float64)
+
+
 def times(column: str, matrix: np.ndarray) -> Column:
     """The row vector in the named column multiplied by a small constant matrix."""
     if max(matrix.shape) <= MAX_UNROLLED_WIDTH:

@@ -23,6 +23,7 @@ from kinrank.session import materialise
 
 SHELF_ITEMS = 8192
 GROUP_USERS = 32_768
+MAX_TASKS_PER_CORE = 64
 
 # Users are multiplied in slices whose scores fit the processor's cache.
 SLICE_USERS = 32
@@ -57,7 +58,8 @@ def top_items(users: DataFrame, items: DataFrame, n: int, exclude: DataFrame | N
     needed_length = F.nvl(F.try_divide(F.col("score") * (1 - BOUND_SLACK), length), F.lit(0.0))
     visitors = users.join(to_beat, "user_id", "left")
     visitors = visitors.withColumn("last", F.lit(last_shelves)[_tier(needed_length, longest)]).where(F.col("last") > 0)
-    found = leading.union(search.further_shelves(materialise(visitors), shelved.where(F.col("shelf") > 0)))
+    further = shelved.where(F.col("shelf") > 0)
+    found = leading.union(search.further_shelves(materialise(visitors), further, int(last_shelves[-1])))
     return first_n(found, n, ["user_id"], [F.desc("score"), "item_id"]).select(*RESULT_COLUMNS)
 
 
@@ -71,18 +73,19 @@ class _TileSearch(NamedTuple):
     def first_shelf(self, users: DataFrame, shelved: DataFrame) -> DataFrame:
         every_group = F.explode(F.sequence(F.lit(0), F.lit(self.n_groups - 1)))
         stock = shelved.repartition(self.n_groups, "item_id").withColumn("group", every_group)
-        return self._search(self._grouped(users).withColumn("shelf", F.lit(0)), stock, shelved)
+        return self._search(self._grouped(users).withColumn("shelf", F.lit(0)), stock, shelved, n_shelves=1)
 
-    def further_shelves(self, visitors: DataFrame, shelved: DataFrame) -> DataFrame:
+    def further_shelves(self, visitors: DataFrame, shelved: DataFrame, n_shelves: int) -> DataFrame:
         shelves = F.explode(F.sequence(F.lit(1), F.col("last"))).alias("shelf")
         tiles = self._grouped(visitors).groupBy("group").agg(F.max("last").alias("last")).select("group", shelves)
         stock = pair_join(shelved, materialise(tiles), ["shelf"], grouped_by=["item_id"])
-        return self._search(self._grouped(visitors).select("user_id", "factors", "group", shelves), stock, shelved)
+        visits = self._grouped(visitors).select("user_id", "factors", "group", shelves)
+        return self._search(visits, stock, shelved, n_shelves)
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("group", F.pmod(F.xxhash64("user_id"), F.lit(self.n_groups)).cast("int"))
 
-    def _search(self, visits: DataFrame, stock: DataFrame, shelved: DataFrame) -> DataFrame:
+    def _search(self, visits: DataFrame, stock: DataFrame, shelved: DataFrame, n_shelves: int) -> DataFrame:
         rows, n = visits.unionByName(stock, allowMissingColumns=True), self.n
         if self.exclude is not None:
             excluded = self.exclude.select("user_id", "item_id").dropna()
@@ -92,7 +95,10 @@ class _TileSearch(NamedTuple):
         def search_tile(tile: pa.Table) -> pa.Table:
             return _best_in_tile(tile, n)
 
-        tiles = rows.repartitionById(self.n_groups, "group").groupBy("group", "shelf")
+        n_tasks = min(self.n_groups * n_shelves, MAX_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+        task = (F.col("shelf").cast("bigint") * self.n_groups + F.col("group")) % n_tasks
+        spread = rows.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
+        tiles = spread.groupBy("task", "group", "shelf")
         return tiles.applyInArrow(search_tile, "user_id bigint, rnk int, item_id bigint, score double")
 
 

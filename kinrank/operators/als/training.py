@@ -1,46 +1,195 @@
-"""Chooses how to train. Both ways minimise the same objective.
+"""Alternating least squares on tables, the same at every size and rank.
 
-Spark ML's ALS is used wherever it fits. It gathers all ratings of an id, with a vector for each, in one task; it needs
-ids to be numbered within 32 bits; and it solves a full-size system however few ratings a user has. Beyond those limits
-``blocks.BlockTrainer`` takes over.
+Half an iteration joins the ratings to the other side's vectors and solves each id's least squares problem. The ratings
+of a *hot* id, such as a film that most users rated, are never gathered: its normal equations are summed piece by
+piece, and only the sums meet. Where a hot id is on the other side, its vector is copied to every piece. Starting
+vectors depend on the id and the seed alone, so neither the partitioning nor what counts as hot changes the factors
+beyond rounding.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.operators.als.blocks import BlockTrainer
+from kinrank.functions.vectors import from_matrix, from_packed, to_packed
+from kinrank.operators.als.least_squares import LeastSquares
 from kinrank.operators.als.model import EXPLICIT, SIDES, AlsSettings, FactorModel
-from kinrank.operators.als.spark_ml import SparkMlTrainer
-from kinrank.session import materialise
+from kinrank.operators.joins import fits_broadcast, lookup
+from kinrank.session import in_parallel, materialise, temporary_scratch
+
+# An id with more ratings than this is hot, and is cut into pieces of about this many.
+PIECE_RATINGS = 32_768
+
+# There is a task per core, unless each would then solve fewer or more ratings than this.
+MIN_TASK_RATINGS, MAX_TASK_RATINGS = 20_000, 2_000_000
+
+# The constants of the published SplitMix64 generator, used to turn ids into starting vectors.
+SPLITMIX_CONSTANTS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
+VECTORS = "id bigint, n_pieces bigint, vector binary"
+
+
+class _Side(NamedTuple):
+    """The ratings as one side sees them: a row of ``cells`` per ordinary id, and a row per rating of the hot ones."""
+
+    ordinary: DataFrame
+    hot: DataFrame | None
+
 
-MAX_RATINGS_PER_ID = 1_000_000
-MAX_IDS = 2**30
-MAX_RANK = 64
+class Trainer:
+    """Current ratings, laid out once for any number of fits."""
 
+    def __init__(self, ratings: DataFrame):
+        ends = [F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").cast("bigint").alias("id")) for side in SIDES]
+        counted = ratings.select(F.inline(F.array(*ends))).groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
+        self._counts = materialise(counted.withColumn("n_pieces", F.ceil(F.col("n_ratings") / PIECE_RATINGS)))
+        hot_side = F.when(F.col("n_pieces") > 1, F.col("side"))
+        n_ends, hot_sides = self._counts.agg(F.sum("n_ratings"), F.collect_set(hot_side)).first()
 
-def prepare(ratings: DataFrame, highest_rank: int) -> SparkMlTrainer | BlockTrainer:
-    """Lay current ratings out once for any number of calls to ``fit(settings)``, up to the given rank."""
-    counts = _ratings_per_id(ratings)
-    n_ids, n_ends, most = counts.agg(F.count("*"), F.sum("n_ratings"), F.max("n_ratings")).fillna(0).first()
-    fits_spark_ml = most <= MAX_RATINGS_PER_ID and n_ids <= MAX_IDS and highest_rank <= MAX_RANK
-    return (SparkMlTrainer if fits_spark_ml else BlockTrainer)(ratings, counts, n_ends // 2)
+        cells = ratings.select(*(F.col(f"{side}_id").cast("bigint") for side in SIDES), F.col("rating").cast("double"))
+        for side in SIDES:
+            hot = self._counts.where((hot_side == side) & F.lit(side in hot_sides)).select("id", "n_pieces")
+            cells = lookup(cells, hot.toDF(f"{side}_id", f"{side}_pieces"), [f"{side}_id"]).fillna(1, f"{side}_pieces")
+
+        spark, n_ratings = ratings.sparkSession, (n_ends or 0) // 2
+        n_tasks = min(spark.sparkContext.defaultParallelism, n_ratings // MIN_TASK_RATINGS)
+        n_tasks = max(n_tasks, 1, math.ceil(n_ratings / MAX_TASK_RATINGS))
+        self._sides = in_parallel(
+            spark,
+            lambda: _lay_out(cells, "user", "item", n_tasks, "user" in hot_sides),
+            lambda: _lay_out(cells, "item", "user", n_tasks, "item" in hot_sides),
+        )
+
+    def fit(self, settings: AlsSettings) -> FactorModel:
+        """Train a model."""
+        return FactorModel(self._train(settings, [settings.iterations]).drop("iterations"), settings)
+
+    def trace(self, settings: AlsSettings) -> FactorModel:
+        """Train once, and stack the models after each number of ``iterations``."""
+        return FactorModel(self._train(settings, range(1, settings.iterations + 1)), settings, ("iterations",))
+
+    def _train(self, settings: AlsSettings, kept: Sequence[int]) -> DataFrame:
+        snapshots, vectors = [], _starting_vectors(self._counts.where("side = 'item'"), settings)
+        with temporary_scratch(vectors.sparkSession) as materialise_outside:
+            vectors = materialise(vectors)
+            for iteration in range(1, settings.iterations + 1):
+                for name, side in zip(SIDES, self._sides):
+                    vectors = materialise(_solve(side, vectors, settings))
+                    if iteration in kept:
+                        snapshots.append(vectors.withColumns({"iterations": F.lit(iteration), "side": F.lit(name)}))
+
+            def as_doubles(packed: pa.Array) -> pa.Array:
+                return from_matrix(from_packed(packed, settings.rank))
+
+            rows = reduce(DataFrame.union, snapshots).join(self._counts, ["side", "id"])
+            factors = F.arrow_udf(as_doubles, "array<double>")("vector").alias("factors")
+            return materialise_outside(rows.select("iterations", "side", "id", "n_ratings", factors))
 
 
 def fit(ratings: DataFrame, settings: AlsSettings = EXPLICIT) -> FactorModel:
     """Train one model on current ratings."""
-    return prepare(ratings, settings.rank).fit(settings)
+    return Trainer(ratings).fit(settings)
+
+
+def _lay_out(cells: DataFrame, own: str, other: str, n_tasks: int, has_hot: bool) -> _Side:
+    piece = F.pmod(F.xxhash64(f"{own}_id"), f"{other}_pieces").alias("piece")
+    cell = F.struct(F.col(f"{other}_id").alias("other_id"), piece, "rating").alias("cell")
+    seen = cells.select(F.col(f"{own}_id").alias("id"), F.col(f"{own}_pieces").alias("n_pieces"), cell)
+    by_id = seen.where("n_pieces = 1").repartition(n_tasks, "id").groupBy("id")
+    ordinary = materialise(by_id.agg(F.sort_array(F.collect_list("cell")).alias("cells")))
+    if not has_hot:
+        return _Side(ordinary, None)
+    hot = seen.where("n_pieces > 1").select("id", "n_pieces", "cell.*")
+    return _Side(ordinary, materialise(hot.withColumn("own_piece", F.pmod(F.xxhash64("other_id"), "n_pieces"))))
+
+
+def _solve(side: _Side, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
+    scales, axes = np.linalg.eigh(_gram(fixed, settings.rank) if settings.implicit else np.zeros((settings.rank,) * 2))
+    problem = LeastSquares(settings, np.maximum(scales, 0), axes)
+
+    copies = fixed.selectExpr("id as other_id", "vector", "explode(sequence(0, n_pieces - 1)) as piece")
+    is_small, on = fits_broadcast(fixed), ["other_id", "piece"]
+    copies = F.broadcast(copies) if is_small else copies
+    rated = side.ordinary.selectExpr("id", "inline(cells)").join(copies, on)
+    # A broadcast join leaves each id's ratings together and in order.
+    rated = rated if is_small else rated.repartition("id").sortWithinPartitions("id", "other_id")
+    solved = _solve_ordinary(rated.select("id", "rating", "vector"), problem)
+    return solved if side.hot is None else solved.union(_solve_hot(side.hot.join(copies, on), problem))
+
+
+def _solve_ordinary(rated: DataFrame, problem: LeastSquares) -> DataFrame:
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _with_whole_ids(batches):
+            ids, vectors = rows["id"].to_numpy(), from_packed(rows["vector"], problem.settings.rank)
+            starts = _run_starts(ids)
+            solved = to_packed(problem.solve_each(starts, rows["rating"].to_numpy(), vectors))
+            yield pa.record_batch({"id": ids[starts], "n_pieces": np.ones_like(starts), "vector": solved})
+
+    return rated.mapInArrow(solve, VECTORS)
+
+
+def _solve_hot(rated: DataFrame, problem: LeastSquares) -> DataFrame:
+    def sum_piece(piece: pa.Table) -> pa.Table:
+        vectors = from_packed(piece["vector"].combine_chunks(), problem.settings.rank)
+        sums = problem.partial_sums(piece["rating"].to_numpy(), vectors)
+        return piece.select(["id", "n_pieces"])[:1].append_column("sums", [[sums.tobytes()]])
+
+    def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
+        vector = to_packed(problem.solve_summed(total)[None])
+        yield pa.record_batch({"id": key[:1], "n_pieces": key[1:], "vector": vector})
+
+    pieces = rated.select("id", "n_pieces", "own_piece", "rating", "vector").groupBy("id", "own_piece")
+    summed = pieces.applyInArrow(sum_piece, "id bigint, n_pieces bigint, sums binary")
+    return summed.groupBy("id", "n_pieces").applyInArrow(solve, VECTORS)
+
+
+def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The summed outer products of all vectors."""
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (from_packed(batch["vector"], rank) for batch in batches)
+        total = sum((matrix.T @ matrix for matrix in matrices), np.zeros((rank, rank)))
+        yield pa.record_batch({"place": np.arange(rank * rank), "value": total.ravel()})
+
+    entries = vectors.mapInArrow(multiply, "place bigint, value double").groupBy("place").sum("value").toArrow()
+    return entries.sort_by("place").column(1).to_numpy().reshape(rank, rank) if entries else np.zeros((rank, rank))
+
+
+def _starting_vectors(ids: DataFrame, settings: AlsSettings) -> DataFrame:
+    """Positive unit vectors that look random."""
+
+    def draw(own: pa.Array) -> pa.Array:
+        offsets = np.random.default_rng(settings.seed).integers(2**64, size=settings.rank, dtype=np.uint64)
+        state = own.to_numpy().astype(np.uint64)[:, None] + offsets
+        for constant in SPLITMIX_CONSTANTS:
+            state = (state ^ (state >> 31)) * constant
+        draws = -np.log((state + 1.0) / 2.0**64)
+        return to_packed(draws / np.linalg.norm(draws, axis=1, keepdims=True))
+
+    return ids.select("id", "n_pieces", F.arrow_udf(draw, "binary")("id").alias("vector"))
 
 
-def trace(ratings: DataFrame, settings: AlsSettings = EXPLICIT) -> FactorModel:
-    """Train once, and stack the models after each number of ``iterations``. Spark ML would start over for each."""
-    trainer = BlockTrainer(ratings, _ratings_per_id(ratings), ratings.count())
-    return FactorModel(trainer.snapshots(settings, range(1, settings.iterations + 1)), settings, ("iterations",))
+def _with_whole_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut only where the id changes."""
+    held = []
+    for batch in batches:
+        last = _run_starts(batch["id"].to_numpy())[-1]
+        if last:
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
 
 
-def _ratings_per_id(ratings: DataFrame) -> DataFrame:
-    """``(side, id, n_ratings, liked)``, where ``liked`` says whether any of them is positive."""
-    ends = [F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").cast("bigint").alias("id")) for side in SIDES]
-    per_id = ratings.select(F.inline(F.array(*ends)), "rating").groupBy("side", "id")
-    return materialise(per_id.agg(F.count("*").alias("n_ratings"), (F.max("rating") > 0).alias("liked")))
+def _run_starts(ids: np.ndarray) -> np.ndarray:
+    return np.append(0, np.flatnonzero(ids[1:] != ids[:-1]) + 1)

@@ -75,8 +75,8 @@ def _tanimoto(n_common: Numbers, sizes: Numbers) -> tuple[Numbers, Numbers]:
 
 
 EUCLIDEAN = Scorer(_difference_terms, _euclidean)
-PEARSON = Scorer(_moment_terms, _pearson)
-SPEARMAN = Scorer(_difference_terms, _spearman)
+PEARSON = Scorer(_moment_terms, _pearson, min_common=2)
+SPEARMAN = Scorer(_difference_terms, _spearman, min_common=2)
 TANIMOTO = Scorer(_size_terms, _tanimoto)
 
 
@@ -117,14 +117,16 @@ MEASURES = {
 }
 
 
-def measure_named(name: str) -> Measure:
-    """Look a similarity up by name."""
+def measure_named(name: str | Measure) -> Measure:
+    """Look a similarity up by name. A caller's own ``Measure`` stands for itself."""
+    if isinstance(name, Measure):
+        return name
     if name not in MEASURES:
         raise ValueError(f"unknown similarity {name!r}; choose from {sorted(MEASURES)}")
     return MEASURES[name]
 
 
-def user_similarities(ratings: DataFrame, measure: str) -> DataFrame:
+def user_similarities(ratings: DataFrame, measure: str | Measure) -> DataFrame:
     """``(user_id, other_id, n_common, sim)`` for all users who share an item, with ``user_id < other_id``.
 
     The result itself is quadratic in an item's audience. With very popular items, use ``nearest_users``.
@@ -134,7 +136,7 @@ def user_similarities(ratings: DataFrame, measure: str) -> DataFrame:
 
 
 def nearest_users(
-    ratings: DataFrame, measure: str = "euclidean", n: int = 10, profiles: DataFrame | None = None
+    ratings: DataFrame, measure: str | Measure = "euclidean", n: int = 10, profiles: DataFrame | None = None
 ) -> DataFrame:
     """Exactly the ``n`` most similar other users: ``(user_id, rnk, other_id, sim, n_common)``.
 

@@ -14,7 +14,7 @@ from kinrank.operators.joins import lookup, pair_join
 from kinrank.operators.overlap import memberships
 from kinrank.operators.ranking import top_n
 from kinrank.operators.ratings import PAIR, answer_per_pair
-from kinrank.operators.similarity import measure_named, nearest_users
+from kinrank.operators.similarity import Measure, measure_named, nearest_users
 from kinrank.session import materialise
 
 # The weighted mean of a single vote is that vote whatever the similarity, so an estimate needs two.
@@ -44,7 +44,7 @@ class NeighbourModel:
     def estimate(self, pairs: DataFrame) -> DataFrame:
         """Add ``score`` to distinct rows naming a user and an item: the neighbours' weighted mean rating, or null."""
         asked = lookup(pairs, self._neighbours(), ["user_id"], "inner")
-        votes = asked.join(self._votes(F.col("rating")), ["other_id", "item_id"])
+        votes = lookup(asked, self._votes(F.col("rating")), ["other_id", "item_id"], "inner")
         every_pair = self._per_size(votes.unionByName(pairs, allowMissingColumns=True))
         return every_pair.groupBy(*self._variant, *pairs.columns).agg(self._weighted_mean().alias("score"))
 
@@ -97,7 +97,7 @@ class NeighbourModel:
 
 def fit(
     ratings: DataFrame,
-    measure: str = "euclidean",
+    measure: str | Measure = "euclidean",
     n_neighbours: int = 10,
     profiles: DataFrame | None = None,
     similarity_from: DataFrame | None = None,
@@ -110,10 +110,15 @@ def fit(
         neighbours = nearest_users(ratings, measure, n_neighbours, profiles)
     else:
         neighbours = nearest_users(similarity_from, measure, n_neighbours)
-    rating_range = None
-    if measure_named(measure).signed:
-        rating_range = tuple(ratings.agg(F.min("rating"), F.max("rating")).first())
-    return NeighbourModel(materialise(neighbours), ratings, ratings if profiles is None else profiles, rating_range)
+    return from_neighbours(materialise(neighbours), ratings, profiles, measure_named(measure).signed)
+
+
+def from_neighbours(
+    neighbours: DataFrame, ratings: DataFrame, profiles: DataFrame | None = None, signed: bool = True
+) -> NeighbourModel:
+    """The model of a ready table ``(user_id, rnk, other_id, sim)``. If ``signed``, similarities may be negative."""
+    rating_range = tuple(ratings.agg(F.min("rating"), F.max("rating")).first()) if signed else None
+    return NeighbourModel(neighbours, ratings, ratings if profiles is None else profiles, rating_range)
 
 
 def fit_banded(
@@ -123,4 +128,4 @@ def fit_banded(
     queries = None if profiles is None else memberships(profiles)
     found = lsh.nearest_sets(memberships(ratings), n_neighbours, banding, queries)
     neighbours = materialise(found.withColumnsRenamed({"id": "user_id", "jaccard": "sim"}))
-    return NeighbourModel(neighbours, ratings, ratings if profiles is None else profiles)
+    return from_neighbours(neighbours, ratings, profiles, signed=False)

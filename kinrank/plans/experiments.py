@@ -8,10 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinrank.functions.numeric import is_finite
 from kinrank.operators import als, grid, slope_one, splits, user_cf
 from kinrank.operators.evaluation import error_summary, hide_favourites, retrieval_per_user, retrieval_summary
 from kinrank.operators.joins import lookup
 from kinrank.operators.lsh import Banding
+from kinrank.operators.ranking import top_n
 from kinrank.operators.ratings import PAIR, current_preferences
 from kinrank.operators.splits import Split
 from kinrank.session import in_parallel, materialise
@@ -20,6 +22,33 @@ RETRIEVAL_MEASURES = ["precision", "recall", "ndcg"]
 RETRIEVAL_COLUMNS = ["n_users", "n_reached", *RETRIEVAL_MEASURES]
 ERROR_COLUMNS = ["n_test", "n_scored", "rmse"]
 
+# From training ratings to ``(user_id, other_id, sim)``, for all pairs or at least each user's most similar ones.
+Similarity = Callable[[DataFrame], DataFrame]
+
+# From everyone's ratings, the profiles to serve and a length to the lists ``(user_id, rnk, item_id)``.
+Recommender = Callable[[DataFrame, DataFrame, int], DataFrame]
+
+
+def evaluate_similarity(
+    preferences: DataFrame, similarity: Similarity, n_neighbours: int = 10, train_share: float = 0.7
+) -> DataFrame:
+    """Measure the hold-out rating error of neighbour filtering under any similarity. A null ``sim`` is undefined."""
+    train, test = _holdout(preferences, train_share)
+    defined = similarity(train).where(is_finite(F.col("sim")) & (F.col("user_id") != F.col("other_id")))
+    neighbours = materialise(top_n(defined, n_neighbours, score="sim", ties="other_id"))
+    return _rating_error(user_cf.from_neighbours(neighbours, train), test)
+
+
+def evaluate_recommender(preferences: DataFrame, recommend: Recommender, at: int = 5) -> DataFrame:
+    """Measure how well any recommender finds each user's hidden favourites, while all others keep theirs.
+
+    All users are evaluated in one call. So the ratings given to ``recommend`` are complete, and for each profile it
+    must use only those of the other users.
+    """
+    ratings = materialise(current_preferences(preferences))
+    visible, relevant = hide_favourites(ratings, at)
+    return retrieval_summary(retrieval_per_user(recommend(ratings, visible, at), relevant), ratings).drop("n_reached")
+
 
 def user_cf_rmse(
     preferences: DataFrame,
@@ -30,8 +59,7 @@ def user_cf_rmse(
 ) -> DataFrame:
     """Measure the rating error of neighbour filtering on a repeatable hold-out."""
     train, test = _holdout(preferences, train_share, user_share)
-    errors = error_summary(user_cf.fit(train, measure, n_neighbours).estimate(test))
-    return errors.select(train.agg(F.count("*")).scalar().alias("n_train"), *ERROR_COLUMNS)
+    return _rating_error(user_cf.fit(train, measure, n_neighbours), test)
 
 
 def sweep_neighbours_rmse(
@@ -66,10 +94,12 @@ def user_cf_retrieval(
 
     With ``leak``, users are compared on their whole profiles, hidden items included.
     """
-    ratings = materialise(current_preferences(preferences))
-    visible, relevant = hide_favourites(ratings, at)
-    model = user_cf.fit(ratings, measure, n_neighbours, profiles=visible, similarity_from=ratings if leak else None)
-    return retrieval_summary(retrieval_per_user(model.recommend(at), relevant), ratings).drop("n_reached")
+
+    def recommend(ratings: DataFrame, visible: DataFrame, n: int) -> DataFrame:
+        compared = ratings if leak else None
+        return user_cf.fit(ratings, measure, n_neighbours, profiles=visible, similarity_from=compared).recommend(n)
+
+    return evaluate_recommender(preferences, recommend, at)
 
 
 def sweep_neighbours_retrieval(
@@ -108,7 +138,7 @@ def compare_recommenders_rmse(preferences: DataFrame, train_share: float = 0.7)
     scorers = {
         "slope_one": lambda: slope_one.predict(slope_one.fit(train), train, test).drop("support"),
         "user_cf": lambda: user_cf.fit(train).estimate(test),
-        "als": lambda: als.fit(train).materialised().predict(test),
+        "als": lambda: als.fit(train).predict(test),
     }
     errors = error_summary(_side_by_side(preferences, "recommender", scorers), by=["recommender"])
     columns = [F.nvl(F.max("n_test"), F.lit(0)).alias("n_test")]
@@ -128,10 +158,10 @@ def compare_recommenders_retrieval(preferences: DataFrame, at: int = 5) -> DataF
     ratings = materialise(current_preferences(preferences))
     visible, relevant = hide_favourites(ratings, at)
     train = materialise(ratings.join(relevant, PAIR, "left_anti"))
-    trainer = als.prepare(train, als.IMPLICIT.rank)
+    trainer = als.Trainer(train)
 
     def by_factors(settings: als.AlsSettings) -> DataFrame:
-        return trainer.fit(settings).materialised().recommend(at, exclude=visible, users=visible)
+        return trainer.fit(settings).recommend(at, exclude=visible, users=visible)
 
     recommenders = {
         "als_implicit": partial(by_factors, als.IMPLICIT),
@@ -166,6 +196,11 @@ def _holdout(preferences: DataFrame, train_share: float, user_share: float = 1.0
     return splits.rating_sides(splits.random_holdout(current_preferences(preferences), train_share, user_share))
 
 
+def _rating_error(model: user_cf.NeighbourModel, test: DataFrame) -> DataFrame:
+    n_train = model.ratings.agg(F.count("*")).scalar().alias("n_train")
+    return error_summary(model.estimate(test)).select(n_train, *ERROR_COLUMNS)
+
+
 def _side_by_side(source: DataFrame, label: str, variants: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     """Train the variants at the same time, and stack their results under their names."""
     results = in_parallel(source.sparkSession, *variants.values(), workers=len(variants))

@@ -5,22 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kinrank.operators import similarity, user_cf
+from kinrank.operators.catalog import named
 from kinrank.operators.ratings import current_preferences
 from kinrank.plans import ingest
 from kinrank.plans.publish import publish
 from kinrank.session import in_parallel, materialise
-from kinrank.sources.store import save
+from kinrank.sources.store import Table, load, save
 
 
 def nearest_users(preferences: DataFrame, output: str, measure: str = "euclidean", n_neighbours: int = 10) -> DataFrame:
     """Find every user's most similar users.
 
-    Writes ``neighbours``.
+    Writes ``neighbours``, and the current ``votes`` that they were compared on.
     """
-    neighbours = similarity.nearest_users(materialise(current_preferences(preferences)), measure, n_neighbours)
+    votes = save(current_preferences(preferences), f"{output}/votes")
+    neighbours = similarity.nearest_users(votes, measure, n_neighbours)
     return save(neighbours, f"{output}/neighbours", measure=measure, n_neighbours=n_neighbours)
 
 
+def user_cf_serve_users(users: DataFrame, model: str, films: DataFrame | None = None, n: int = 5) -> DataFrame:
+    """Recommend to the users named in a ``user_id`` column from stored neighbours, without comparing anyone.
+
+    Users without stored neighbours get no rows.
+    """
+    stored, votes = Table(users.sparkSession, f"{model}/neighbours"), load(users.sparkSession, f"{model}/votes")
+    theirs = materialise(stored.read().join(users.select("user_id").distinct(), "user_id", "left_semi"))
+    signed = similarity.measure_named(stored.settings()["measure"]).signed
+    return named(user_cf.from_neighbours(theirs, votes, signed=signed).recommend(n).drop("n_raters"), films)
+
+
 def user_cf_recommend(
     preferences: DataFrame,
     output: str,

@@ -16,11 +16,15 @@ def _holdout(train_below: str = "b333", users_below: str = "g") -> str:
 
 
 def _errors(measure: str, compared: str = "train", sizes: str = "[10]") -> str:
+    return _errors_of(neighbours(measure, compared, compared), sizes)
+
+
+def _errors_of(neighbourhoods: str, sizes: str = "[10]") -> str:
     return f"""(
     SELECT n_neighbours::INT AS n_neighbours, count(rating) AS n_test, count(score) AS n_scored,
         sqrt(avg((score - rating) ** 2)) AS rmse
     FROM (SELECT unnest({sizes}) AS n_neighbours) LEFT JOIN test ON true
-    LEFT JOIN {votes(neighbours(measure, compared, compared), "train", sizes)} USING (n_neighbours, user_id, item_id)
+    LEFT JOIN {votes(neighbourhoods, "train", sizes)} USING (n_neighbours, user_id, item_id)
     GROUP BY n_neighbours)"""
 
 
@@ -57,6 +61,10 @@ def retrieval_per_user(lists: str, sizes: str = "[10]") -> str:
 
 def _retrieval(neighbourhoods: str, score: str = "score", sizes: str = "[10]") -> str:
     lists = best(unrated(votes(neighbourhoods, "panel", sizes), "visible"), 5, "n_neighbours, user_id", score)
+    return _retrieval_of(lists, sizes)
+
+
+def _retrieval_of(lists: str, sizes: str = "[10]") -> str:
     return f"""(
     SELECT n_neighbours::INT AS n_neighbours, count(user_id) AS n_users,
         count(*) FILTER (n_recommended > 0) AS n_reached,
@@ -66,12 +74,12 @@ def _retrieval(neighbourhoods: str, score: str = "score", sizes: str = "[10]") -
     GROUP BY n_neighbours)"""
 
 
-def _retrieval_stats(compared: str) -> str:
+def _retrieval_stats(retrieval: str) -> str:
     return f"""
     {HIDDEN_FAVOURITES}
     SELECT n_users, "precision", recall, fall_out, ndcg, n_reached / nullif(n_users, 0) AS reach,
         2 * "precision" * recall / nullif("precision" + recall, 0) AS f1
-    FROM {_retrieval(neighbours("euclidean", compared, "panel"))}"""
+    FROM {retrieval}"""
 
 
 EUCLIDEAN_ERROR = f"{_holdout()} {_single_error('euclidean')}"
@@ -84,8 +92,25 @@ ERROR_WITH_AND_WITHOUT_LEAK = f"""
     SELECT 'train' AS similarity_on, n_test, n_scored, rmse FROM {_errors("euclidean")}
     UNION ALL SELECT 'all', n_test, n_scored, rmse FROM {_errors("euclidean", "trained_users")}"""
 
-RETRIEVAL_STATS = _retrieval_stats("visible")
-LEAKED_RETRIEVAL_STATS = _retrieval_stats("panel")
+_COSINES = """(
+    WITH measured AS (SELECT *, sqrt(sum(rating * rating) OVER (PARTITION BY user_id)) AS length FROM train)
+    SELECT a.user_id, b.user_id AS other_id, sum(a.rating * b.rating) / any_value(a.length * b.length) AS sim
+    FROM measured a JOIN measured b ON a.item_id = b.item_id AND a.user_id <> b.user_id
+    GROUP BY a.user_id, b.user_id HAVING sim > 0)"""
+
+COSINE_ERROR = f"""
+    {_holdout()} SELECT (SELECT count(*) FROM train) AS n_train, n_test, n_scored, rmse
+    FROM {_errors_of(best(_COSINES, 10, score="sim", ties="other_id"))}"""
+
+RETRIEVAL_STATS = _retrieval_stats(_retrieval(neighbours("euclidean", "visible", "panel")))
+LEAKED_RETRIEVAL_STATS = _retrieval_stats(_retrieval(neighbours("euclidean", "panel", "panel")))
+
+_OTHER_RATERS = """(
+    SELECT 10 AS n_neighbours, user_id, item_id, nullif(n_raters - (rating IS NOT NULL)::INT, 0) AS score
+    FROM (SELECT DISTINCT user_id FROM visible) CROSS JOIN (SELECT item_id, count(*) AS n_raters FROM panel GROUP BY 1)
+    LEFT JOIN panel USING (user_id, item_id))"""
+
+MOST_RATED_RETRIEVAL_STATS = _retrieval_stats(_retrieval_of(best(unrated(_OTHER_RATERS, "visible"), 5)))
 
 RETRIEVAL_BY_SIZE = f"""
     {HIDDEN_FAVOURITES}

@@ -57,6 +57,13 @@ def user_cf_recommend_pearson(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.user_cf_recommend(preferences, new_folder(spark), films, measure="pearson")
 
 
+def user_cf_serve_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five named items for each user who sent a request, from everyone's stored ten Euclidean neighbours."""
+    model, films = new_folder(spark), read_table(spark, sf_dir, "films")
+    jobs.nearest_users(read_table(spark, sf_dir, "preferences"), model)
+    return jobs.user_cf_serve_users(read_table(spark, sf_dir, "score_requests"), model, films)
+
+
 def user_cf_recommend_raters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five items for every user of the whole rating log, from exactly their ten Euclidean neighbours."""
     return user_cf.fit(_raters(spark, sf_dir)).recommend(5)

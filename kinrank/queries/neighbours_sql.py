@@ -54,6 +54,10 @@ PEARSON_LISTS = f"""
     SELECT user_id, rnk, item_id, title, score, n_votes AS n_raters
     FROM {_lists("pearson", PANEL)} LEFT JOIN {TITLES} USING (item_id)"""
 
+SERVED_LISTS = f"""
+    SELECT user_id, rnk, item_id, title, score FROM {_lists("euclidean", PANEL)} LEFT JOIN {TITLES} USING (item_id)
+    WHERE user_id IN (SELECT user_id FROM score_requests)"""
+
 EUCLIDEAN_LISTS = f"SELECT user_id, rnk, item_id, score, n_votes AS n_raters FROM {_lists('euclidean', CURRENT)}"
 
 BOOLEAN_LISTS = f"""

@@ -66,12 +66,15 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Within this block, ``materialise`` writes to a new folder of its own, which is removed at the end."""
-    folder = new_folder(spark, "scratch")
+def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Within this block, ``materialise`` writes to a new folder of its own, which is removed at the end.
+
+    The block is given a function that materialises a result outside that folder, so that it lasts.
+    """
+    folder, outside = new_folder(spark, "scratch"), copy_context()
     outer = _scratch_scope.set(folder)
     try:
-        yield
+        yield lambda rows: outside.run(materialise, rows)
     finally:
         _scratch_scope.reset(outer)
         own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)

@@ -8,12 +8,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from kinrank.operators import als
-from kinrank.operators.als import blocks, model, search, training
+from kinrank.operators import als, similarity
+from kinrank.operators.als import search, training
 from kinrank.plans import factors as jobs
+from kinrank.plans import neighbours
 from kinrank.queries import evaluation, factors, files, streams
 from kinrank.session import materialise
 from kinrank.sources.store import Table
+from kinrank.sources.tables import read_table
 from tests.compare import assert_rows, collect_all
 from tests.data import CURRENT, current_votes, frame, odd_tables
 
@@ -22,6 +24,7 @@ ALL = {pair: rating for pair, (_, rating) in VOTES.items()}
 TRAIN = {pair: rating for pair, (ts, rating) in VOTES.items() if ts % 10 < 8}
 TEST = {pair: rating for pair, rating in ALL.items() if pair not in TRAIN}
 QUICK = als.AlsSettings(rank=3, iterations=2)
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def known(pairs, ratings):
@@ -33,6 +36,19 @@ def vectors(rows):
     return [{row.id: np.array(row.factors) for row in rows if row.side == side} for side in ("user", "item")]
 
 
+def best_items(factor_rows, n, barred=()):
+    """Every user's list as rows ``(user_id, rnk, item_id, score)``."""
+    (users, items), rows = vectors(factor_rows), []
+    for user, own in users.items():
+        ranked = sorted((-float(own @ vector), item) for item, vector in items.items() if (user, item) not in barred)
+        rows += [(user, place, item, -loss) for place, (loss, item) in enumerate(ranked[:n], 1)]
+    return rows
+
+
+def root_mean_square(values):
+    return np.sqrt(np.mean(np.square(values)))
+
+
 def distance_from_optimum(own, other, ratings, settings):
     """How far one side's vectors are from the best ones given the other side."""
     fixed, worst = np.array(list(other.values())), 0.0
@@ -68,6 +84,8 @@ def log(spark):
 def results(spark, odd_folder):
     """The rows of every query that trains a model on the odd tables. They run side by side to save time."""
     queries = [
+        factors.als_predict,
+        factors.als_serve_users,
         evaluation.compare_recommenders_retrieval,
         evaluation.user_cf_rmse_euclidean,
         evaluation.compare_recommenders_rmse,
@@ -95,22 +113,29 @@ def test_the_implicit_model_with_more_factors_than_items(results):
     assert_one_side_is_optimal(results[factors.als_fit_implicit], TRAIN, als.IMPLICIT)
 
 
-@pytest.mark.parametrize("settings", [replace(QUICK, rank=12), replace(als.IMPLICIT, iterations=2)], ids=str)
-def test_hot_users_and_items_are_solved_from_partial_sums(ratings, monkeypatch, settings):
-    monkeypatch.setattr(training, "MAX_RATINGS_PER_ID", 50)
-    monkeypatch.setattr(model, "MAX_BLOCK_RATINGS", 200)
-    monkeypatch.setattr(blocks, "HOT_SHARE", 0.12)
-    trainer = als.prepare(ratings, settings.rank)
-    assert isinstance(trainer, blocks.BlockTrainer)
-    assert_one_side_is_optimal(trainer.fit(settings).factors.collect(), ALL, settings)
+@pytest.mark.parametrize("settings", [replace(QUICK, rank=12), replace(als.IMPLICIT, rank=150, iterations=2)], ids=str)
+def test_factors_do_not_depend_on_what_is_hot_or_on_the_partitioning(spark, ratings, request, monkeypatch, settings):
+    plain = sorted(als.fit(ratings, settings).factors.collect())
+    assert_one_side_is_optimal(plain, ALL, settings)
 
+    monkeypatch.setattr(training, "PIECE_RATINGS", 14)
+    monkeypatch.setattr(training, "MAX_TASK_RATINGS", 200)
+    spark.conf.set(ARROW_BATCH_ROWS, 5)
+    request.addfinalizer(lambda: spark.conf.unset(ARROW_BATCH_ROWS))
+    broadcast = sorted(als.fit(ratings, settings).factors.collect())
+    request.getfixturevalue("as_if_large")
+    shuffled = sorted(als.fit(ratings.repartition(5), settings).factors.collect())
 
-def test_both_trainers_reach_the_same_scores(ratings, monkeypatch):
-    settings = als.AlsSettings(rank=2, iterations=12, regularisation=0.5)
-    by_spark_ml = als.fit(ratings, settings).materialised().predict(ratings).collect()
-    monkeypatch.setattr(training, "MAX_RANK", 1)
-    monkeypatch.setattr(blocks, "HOT_SHARE", 0.04)
-    assert_rows(als.fit(ratings, settings).predict(ratings), by_spark_ml, tolerance=0.02)
+    assert {row.side for row in plain if row.n_ratings > 14} == {"user", "item"}
+    for other in (broadcast, shuffled):
+        assert [row[:3] for row in other] == [row[:3] for row in plain]
+        np.testing.assert_allclose([row.factors for row in other], [row.factors for row in plain], atol=1e-5)
+
+
+def test_a_rank_has_the_same_errors_in_any_list_of_ranks(log, tmp_path):
+    alone = jobs.sweep_als_rank(log, f"{tmp_path}/alone", [3], QUICK)
+    together = jobs.sweep_als_rank(log, f"{tmp_path}/together", [70, 3], QUICK)
+    assert_rows(together.where("n_factors = 3"), alone.collect(), tolerance=1e-12)
 
 
 @pytest.mark.parametrize("shelf_items", [4, 1000])
@@ -150,8 +175,8 @@ def test_a_sweep_resumes_after_a_stop_but_not_on_other_data(spark, log, output,
         jobs.sweep_als_rank(log, output, [1, 6], QUICK)
     assert Table(spark, f"{output}/sweep").batches() == ["rank-1"]
 
-    fit, fitted = training.SparkMlTrainer.fit, []
-    monkeypatch.setattr(training.SparkMlTrainer, "fit", lambda self, one: fitted.append(one.rank) or fit(self, one))
+    fit, fitted = als.Trainer.fit, []
+    monkeypatch.setattr(als.Trainer, "fit", lambda self, one: fitted.append(one.rank) or fit(self, one))
     narrow, wide = sorted(jobs.sweep_als_rank(log, output, [1, 6], QUICK).collect())
     assert fitted == [6]
     assert wide[:4] == (6, len(TRAIN), len(TEST), len(known(TEST, TRAIN)))
@@ -181,9 +206,60 @@ def test_recommendations_leave_out_what_was_rated(results):
     assert not any((row.user_id, row.item_id) in ALL for row in lists)
     assert np.mean([(row.user_id + row.item_id) % 2 == 0 for row in lists if 3 < row.user_id < 46]) > 0.9
 
+
+def test_implicit_lists_hold_the_best_new_items_and_mark_their_hits(results):
     lists = results[factors.als_implicit_recommend]
+    expected = best_items(results[factors.als_fit_implicit], 5, barred=TRAIN)
+    assert {row[:2]: row.score for row in lists} == pytest.approx({row[:2]: row[3] for row in expected})
     assert not any((row.user_id, row.item_id) in TRAIN for row in lists)
-    assert all(row.hit == ((row.user_id, row.item_id) in TEST) for row in lists)
+    assert all(row.hit == ((row.user_id, row.item_id) in TEST) for row in lists) and any(row.hit for row in lists)
+
+
+def test_requesting_users_are_served_their_part_of_everyones_lists(results):
+    asking = {row[1] for row in odd_tables()["score_requests"]}
+    everyone = best_items(results[factors.als_fit], 3)
+    served = {row[:3]: row.score for row in results[factors.als_serve_users]}
+    assert served == pytest.approx({row[:3]: row[3] for row in everyone if row[0] in asking})
+    assert 0 < len(served) < len(everyone)
+
+
+def test_serving_neither_trains_nor_compares_users(spark, log, output, monkeypatch):
+    preferences = frame(spark, odd_tables()["preferences"], "preferences")
+    by_factors = best_items(jobs.als_fit(log, output, QUICK).collect(), 3)
+    neighbours.nearest_users(preferences, output)
+    by_neighbours = neighbours.user_cf_recommend(preferences, output).drop("n_raters").collect()
+
+    monkeypatch.delattr(als.Trainer, "__init__")
+    monkeypatch.delattr(similarity, "best_matches")
+    users = frame(spark, [(5,), (5,), (8,), (None,), (-999,)], "user_id bigint")
+    for serve, lists in ((jobs.als_serve_users, by_factors), (neighbours.user_cf_serve_users, by_neighbours)):
+        theirs = [row for row in lists if row[0] in (5, 8)]
+        assert theirs
+        assert_rows(serve(users, output).drop("title"), theirs)
+
+
+def test_every_answerable_request_gets_the_models_score(results):
+    requests = {row[:3] for row in odd_tables()["score_requests"] if known([row[1:3]], TRAIN)}
+    assert sorted(row[:3] for row in results[factors.als_predict]) == sorted(requests)
+    scores = {row[1:3]: row.score for row in results[factors.als_predict]}
+    held_out = {row[:2]: row.score for row in results[factors.als_prediction_errors] if row[:2] in scores}
+    assert held_out and held_out == pytest.approx({pair: scores[pair] for pair in held_out})
+
+
+def test_both_rank_sweeps_on_the_sample(spark, sample_folder):
+    explicit, implicit = collect_all(spark, sample_folder, [factors.sweep_als_rank, factors.sweep_implicit_als_rank])
+    votes = current_votes(map(tuple, read_table(spark, sample_folder, "ratings").collect()))
+    train = {pair: rating for pair, (ts, rating) in votes.items() if ts % 10 < 8}
+    scored = [votes[pair][1] for pair in known(votes.keys() - train.keys(), train)]
+    counts, trained = (len(train), len(votes) - len(train), len(scored)), list(train.values())
+
+    assert sorted(row[:4] for row in explicit) == [(rank, *counts) for rank in range(2, 50, 2)]
+    assert all(row.train_rmse < row.test_rmse for row in explicit) and max(explicit)[4] < min(explicit)[4]
+    assert min(row.test_rmse for row in explicit) < root_mean_square(scored - np.mean(trained))
+
+    assert sorted(row[:4] for row in implicit) == [(rank, *counts) for rank in range(50, 151, 10)]
+    assert all(0 < root_mean_square(trained) - row.train_rmse <= 1.1 for row in implicit)
+    assert all(abs(root_mean_square(scored) - row.test_rmse) <= 1.2 for row in implicit)
 
 
 def test_lists_from_files_follow_the_planted_tastes(results):

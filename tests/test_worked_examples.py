@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from kinrank.operators import evaluation, item_pairs, similarity, slope_one, splits, user_cf
+from kinrank.operators import evaluation, item_pairs, popularity, similarity, slope_one, splits, user_cf
+from kinrank.operators.lsh import Banding
+from kinrank.plans import experiments
 from tests.compare import assert_rows
 from tests.data import CURRENT, frame, tiny_ratings
 
@@ -93,6 +97,42 @@ def test_retrieval_measures_with_one_user_who_gets_nothing(spark):
     assert_rows(summary, [(2, 1, 0.4, 1 / 3, 0.15, 0.703918, 0.5, 4 / 11)])
 
 
+@pytest.fixture(scope="module")
+def panel(spark):
+    """Only user 1 has a favourite, item 1. Users 2 and 3 offer item 4 instead, while users 4 and 5 offer item 1."""
+    profiles = {1: {1: 5.0, 2: 1.0, 3: 1.0}}
+    profiles |= dict.fromkeys((2, 3), {2: 1.8, 4: 5.0}) | dict.fromkeys((4, 5), {1: 5.0, 2: 2.0})
+    rows = [(user, item, rating) for user, profile in profiles.items() for item, rating in profile.items()]
+    return frame(spark, [(line, *row) for line, row in enumerate(rows)], "preferences")
+
+
+def test_a_leaked_favourite_picks_the_neighbours_who_share_it(panel):
+    """Users 2 and 3 are at 1/1.8. Users 4 and 5 are at 1/2, but at 1/1.71 once the favourite is compared too."""
+    measured = partial(experiments.user_cf_retrieval, panel, n_neighbours=2, at=1)
+    assert_rows(measured(leak=False), [(1, 0.0, 0.0, 1 / 3, 0.0, 1.0, None)])
+    assert_rows(measured(leak=True), [(1, 1.0, 1.0, 0.0, 1.0, 1.0, 1.0)])
+
+
+def test_one_wide_band_loses_the_neighbours_that_exact_search_finds(panel):
+    """All four others are at 1/3, so items 1 and 4 tie and the lower wins. All 27 hashes agree only for equal sets."""
+    found = experiments.lsh_retrieval_loss(panel, Banding(n_hashes=27, band_width=27), at=1)
+    assert_rows(found, [("exact", 1, 1, 1.0, 1.0, 1.0, 0.0, 0.0, 0.0), ("lsh", 1, 0, None, 0.0, None, None, 1.0, None)])
+
+
+def test_recommenders_are_compared_on_one_hidden_favourite(panel):
+    """Slope One gives item 4 the score 4.2 and item 1 only 4, where the neighbours tie. Without item 4, all find it."""
+    hit, miss = (1, 1, 1.0, 1.0, 1.0), (1, 1, 0.0, 0.0, 0.0)
+    found = experiments.compare_recommenders_retrieval(panel, at=1).where("recommender not like 'als%'")
+    assert_rows(found, [("slope_one", *miss), ("user_cf", *hit), ("boolean_cf", *hit)])
+    found = experiments.compare_recommenders_retrieval(panel.where("user_id not in (2, 3)"), at=1)
+    assert_rows(found, [(name, *hit) for name in ("slope_one", "user_cf", "boolean_cf", "als", "als_implicit")])
+
+
+def test_the_most_rated_baseline_counts_only_other_users(spark):
+    ratings = frame(spark, [(1, 1), (1, 2), (1, 3), (1, 9), (2, 1), (2, 2), (2, 4), (3, 1), (3, 4)], PAIR)
+    assert_rows(popularity.most_rated(ratings, frame(spark, [(1, 1)], PAIR), 5), [(1, 1, 4, 2.0), (1, 2, 2, 1.0)])
+
+
 def test_a_holdout_follows_its_shares_and_its_seed_alone(spark):
     ratings = spark.range(20_000).selectExpr("id div 10 AS user_id", "id % 10 AS item_id")
     drawn = set(splits.random_holdout(ratings, 0.9, 0.25, seed=3).collect())
