@@ -7,11 +7,13 @@ film that most users rated. Above a small size, this plan is used instead:
 
 1. Queries are put in groups with a bounded number of links. A group is sent the targets of its ordinary elements as
    packed arrays, sums its links in one task, and returns only the best matches.
-2. Hubs are never joined on. What a query or target holds at the few hubs is its *pattern*. Patterns ride along in the
+2. Hubs are never joined on. What a query or target holds at the hubs is its *pattern*. Patterns ride along in the
    arrays, so a pair that meets at an ordinary element still gets its full score.
 3. A pair that meets only at hubs is scored by its two patterns alone, so one *shortlist* of targets serves all queries
    with the same pattern. Whatever is not on it ranks behind its last entry, which settles every query whose n-th match
-   is no worse than that entry.
+   is no worse than that entry. Where patterns share several hubs, shortlists come from tiled matrix products instead
+   of links. With dozens of hubs nearly every pattern is unique, and those products grow with the square of the users:
+   no exact search in that many dimensions avoids it.
 4. The rare query that is not settled, or has too many links for one task, takes the plain plan.
 
 The result equals that of the plain plan, whichever elements are treated as hubs.
@@ -24,10 +26,10 @@ from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kinrank.functions.link_sums import UNSETTLED, Scorer, best_in_group, hub_column
+from kinrank.functions.link_sums import UNSETTLED, Scorer, best_at_hubs, best_in_group, hub_column
 from kinrank.operators.joins import lookup, narrowed, pair_join
 from kinrank.operators.overlap import ID_PAIR, first_copies
 from kinrank.operators.ranking import first_n, top_n
@@ -43,8 +45,11 @@ CLUSTERS_PER_GROUP = 8
 # An element is a hub if it alone has more links than a group holds, and this many for every input row.
 HUB_LINKS_PER_ROW = 4
 
-# Every hub widens the arrays. Popular elements beyond this number are treated like any other.
-MAX_HUBS = 8
+# Every hub widens the arrays, so it must also have this share of all links, which bounds their number.
+HUB_SHARE = 1 / 256
+
+# Patterns are multiplied in tiles of about this many queries by this many targets.
+TILE_QUERIES, TILE_TARGETS = 1024, 16_384
 
 # A shortlist is this many times longer than the result.
 SHORTLIST_FACTOR = 16
@@ -60,11 +65,11 @@ def best_matches(queries: DataFrame, targets: DataFrame, scorer: Scorer, n: int,
     if n < 1:
         raise ValueError(f"n must be at least 1, not {n}")
     queries, targets = _as_doubles(queries), _as_doubles(narrowed(targets, queries, ["element"]))
-    load = _measure_load(queries, targets, MAX_HUBS)
+    load = _measure_load(queries, targets)
     if len(load.hubs) > 1:
         # A crowd of identical targets turns all its elements into hubs, yet only its lowest ids can ever be matches.
         targets = first_copies(targets, n + 1, "other_id")
-        load = _measure_load(queries, targets, MAX_HUBS)
+        load = _measure_load(queries, targets)
     return _Search(scorer, _values(queries), _values(targets), n, skip_self, load).run(queries, targets)
 
 
@@ -76,16 +81,16 @@ class _Load(NamedTuple):
     target_rows: float
 
 
-def _measure_load(queries: DataFrame, targets: DataFrame, max_hubs: int) -> _Load:
+def _measure_load(queries: DataFrame, targets: DataFrame, find_hubs: bool = True) -> _Load:
     both = queries.select("element", F.lit(1.0).alias("asks")).union(targets.select("element", F.lit(0.0)))
     counts = both.groupBy("element").agg(F.sum("asks").alias("asks"), F.sum(1 - F.col("asks")).alias("offers"))
     load = counts.withColumn("links", F.col("asks") * F.col("offers"))
     totals = load.agg(*[F.nvl(F.sum(name), F.lit(0.0)).alias(name) for name in ("asks", "offers", "links")])
-    busiest = load.orderBy(F.desc("links"), "element").limit(max_hubs)
+    busiest = load.orderBy(F.desc("links"), "element").limit(int(1 / HUB_SHARE) if find_hubs else 0)
     by_element = {row.element: row for row in busiest.unionByName(totals, allowMissingColumns=True).collect()}
 
     total = by_element.pop(None)
-    limit = max(LINKS_PER_GROUP, HUB_LINKS_PER_ROW * (total.asks + total.offers))
+    limit = max(LINKS_PER_GROUP, HUB_LINKS_PER_ROW * (total.asks + total.offers), HUB_SHARE * total.links)
     hubs = [row for row in by_element.values() if row.links > limit]
     ordinary_links, asks_at_hubs = total.links - sum(hub.links for hub in hubs), sum(hub.asks for hub in hubs)
     return _Load([hub.element for hub in hubs], ordinary_links, asks_at_hubs, total.asks, total.offers)
@@ -190,6 +195,8 @@ class _Search(NamedTuple):
         )
         offers = _pack(lookup(targets.where(~self.at_hub), offered, ["other_id"]), ["element"], "offers")
         met = _bundles(lookup(queries.where(~self.at_hub), asked.drop("group"), ["id"]), offers)
+        if len(self.hubs) < self.scorer.min_common:
+            return met
 
         # A pattern acts as one more element, whose links have no values and so add nothing to the sums.
         pattern = asked.drop("id", "group").columns
@@ -213,16 +220,39 @@ class _Search(NamedTuple):
         """
         examples = asked.groupBy(*pattern).agg(F.min("id").alias("id"))
         contenders = first_n(offered, self.depth, offered.drop("other_id").columns, ["other_id"])
-        queries = self._unpivot(examples, "id", self.query_values)
-        targets = self._unpivot(contenders, "other_id", self.target_values)
-        search = self._replace(n=self.depth, skip_self=False, load=_measure_load(queries, targets, max_hubs=0))
         last = F.when(F.col("rnk") == self.depth, F.struct("score", "other_id"))
-        best = materialise(search.run(queries, targets).select(*ID_PAIR, last.alias("cut")))
+        best = materialise(self._best_at_hubs(examples, contenders.drop("rnk")).select(*ID_PAIR, last.alias("cut")))
 
         entries = _with_nulls(lookup(best, offered, ["other_id"]), self.target_values)
         elements = examples.select("id", F.struct(*pattern).alias("element"))
         return _pack(entries, ["id"], "offers", keep="cut").join(elements, "id").drop("id")
 
+    def _best_at_hubs(self, examples: DataFrame, contenders: DataFrame) -> DataFrame:
+        """Rank by links or by matrix products, whichever has fewer steps."""
+        queries = self._unpivot(examples, "id", self.query_values)
+        targets = self._unpivot(contenders, "other_id", self.target_values)
+        load = _measure_load(queries, targets, find_hubs=False)
+        if len(self.hubs) > 1:
+            n_queries, n_targets = examples.count(), contenders.count()
+            if n_queries * n_targets < load.ordinary_links:
+                return self._by_products(examples, contenders, n_queries, n_targets)
+        return self._replace(n=self.depth, skip_self=False, load=load).run(queries, targets)
+
+    def _by_products(self, examples: DataFrame, contenders: DataFrame, n_queries: int, n_targets: int) -> DataFrame:
+        height, width = math.ceil(n_queries / TILE_QUERIES), math.ceil(n_targets / TILE_TARGETS)
+        tasks = min(height * width, examples.sparkSession.sparkContext.defaultParallelism * MAX_TASKS_PER_CORE)
+        settings = self.scorer, self.query_values, self.target_values, len(self.hubs), self.depth
+
+        def tiles(rows: DataFrame, row: Column, column: Column) -> GroupedData:
+            placed = rows.select("*", row.alias("_row"), column.alias("_column"))
+            return placed.repartition(tasks, "_row", "_column").groupBy("_row", "_column")
+
+        asks = tiles(examples, _hashed(height, "id"), F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+        offers = tiles(contenders, F.explode(F.sequence(F.lit(0), F.lit(height - 1))), _hashed(width, "other_id"))
+        schema = f"id {dict(examples.dtypes)['id']}, other_id {dict(contenders.dtypes)['other_id']}, score double"
+        found = asks.cogroup(offers).applyInArrow(lambda own, other: best_at_hubs(own, other, *settings), schema)
+        return top_n(found, self.depth, ["id"], ties="other_id")
+
     def _unpivot(self, patterns: DataFrame, owner: str, values: list[str]) -> DataFrame:
         """One row per hub that an owner holds, with the hub's position as ``element``."""
         at_hubs = [

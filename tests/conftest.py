@@ -66,7 +66,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(matching, "LINKS_PER_GROUP", 900)
     monkeypatch.setattr(matching, "MAX_LINKS_PER_QUERY", 400)
     monkeypatch.setattr(matching, "HUB_LINKS_PER_ROW", 0)
-    monkeypatch.setattr(matching, "MAX_HUBS", 2)
+    monkeypatch.setattr(matching, "HUB_SHARE", 0.1)
     monkeypatch.setattr(matching, "SHORTLIST_FACTOR", 2)
     monkeypatch.setattr(slope_one, "MIN_LONG_PROFILE", 14)
     monkeypatch.setattr(slope_one, "LONG_PAIRS_PER_RATING", 0)

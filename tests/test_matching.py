@@ -15,7 +15,7 @@ FINDING_HUBS = {"LINKS_PER_GROUP": 900, "HUB_LINKS_PER_ROW": 0}
 ROUTES = {
     "groups without hubs": {"LINKS_PER_GROUP": 500, "HUB_LINKS_PER_ROW": 10**6},
     "hubs with shortlists that are too short": {**FINDING_HUBS, "SHORTLIST_FACTOR": 1},
-    "one hub and heavy queries": {**FINDING_HUBS, "MAX_HUBS": 1, "MAX_LINKS_PER_QUERY": 60},
+    "one hub and heavy queries": {**FINDING_HUBS, "HUB_SHARE": 0.4, "MAX_LINKS_PER_QUERY": 60},
 }
 
 
@@ -59,6 +59,29 @@ def test_slope_one_lists(profiles, ratings, route):
     assert_rows(slope_one.recommend(model, ratings, 3), brute_force.slope_one_lists(profiles, 3))
 
 
+@pytest.mark.parametrize("n_popular, measure", [(6, "pearson"), (12, "tanimoto"), (12, "slope one"), (50, "euclidean")])
+def test_many_popular_items_are_never_joined_on(spark, monkeypatch, n_popular, measure):
+    for name, value in {**FINDING_HUBS, "TILE_QUERIES": 70, "TILE_TARGETS": 60}.items():
+        monkeypatch.setattr(matching, name, value)
+    run, planned = matching._Search.run, []
+    monkeypatch.setattr(matching._Search, "run", lambda own, *sides: planned.append(own.load) or run(own, *sides))
+
+    random = np.random.default_rng(n_popular)
+    chances = dict(enumerate([0.97] * n_popular + [0.03] * 100))
+    made = {
+        user: {item: float(random.integers(1, 6)) for item, chance in chances.items() if random.random() < chance}
+        for user in range(150)
+    }
+    rows = [(user, item, rating) for user, profile in made.items() for item, rating in profile.items()]
+    ratings = materialise(frame(spark, rows, CURRENT))
+    if measure == "slope one":
+        assert_rows(slope_one.recommend(slope_one.fit(ratings), ratings, 3), brute_force.slope_one_lists(made, 3))
+    else:
+        assert_rows(similarity.nearest_users(ratings, measure, 3), brute_force.nearest_users(made, measure, 3))
+    plain_links = (np.bincount([item for _, item, _ in rows]) ** 2).sum()
+    assert len(planned[0].hubs) == n_popular and sum(load.ordinary_links for load in planned) < plain_links / 10
+
+
 def test_a_user_who_rated_everything_is_never_paired_in_full(spark):
     """This user's own pairs would be 2.5 billion. The other one rates a point higher on the two items they share."""
     everything = spark.range(50_000).selectExpr("1L AS user_id", "id AS item_id", "double(id % 5) AS rating")
