@@ -101,7 +101,7 @@ def similar_pairs(
     leads = F.col("id") == F.col("leader")
 
     distinct_sets = materialise(lookup(sets, copies.where(leads).select("id", "size"), ["id"], "inner"))
-    verified = verify(materialise(propose(distinct_sets, threshold)), sets)
+    verified = verify(materialise(propose(distinct_sets, threshold)), distinct_sets.drop("size"))
     between = verified.where(F.col("jaccard") >= threshold).select(*ID_PAIR, "n_common", "jaccard")
     within = copies.where(~leads).select("leader", "leader", "size", F.lit(1.0)).toDF(*between.columns).distinct()
     return _for_all_copies(materialise(between.union(within)), copies.drop("size"))

@@ -8,12 +8,15 @@ that is run again sends every row to the same place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FractionalType, MapType, StructType
 
+from kinrank.session import materialise
+
 # A key with more rows than this is cut into pieces of about this size.
 PIECE_ROWS = 2048
 MAX_PIECES = 16384
@@ -40,9 +43,32 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     crowded = _crowded_keys(rows if keys_as_in is None else keys_as_in, on, "_pieces")
-    salted = rows.join(crowded, on, "left").select(*rows.columns, _own_piece(rows, "_pieces").alias("_piece"))
-    copied = table.join(crowded, on, "left").select(*table.columns, _every_piece("_pieces").alias("_piece"))
-    return salted.join(copied, [*on, "_piece"], how).drop("_piece")
+    return _salted(rows, crowded, on).join(_copied(table, crowded, on), [*on, "_piece"], how).drop("_piece")
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` of the same rows in one table after another.
+
+    When a table first is too large to broadcast, the rows are salted, partitioned and cached. Then only tables move.
+    """
+    on, keys, prepared = list(on), [*on, "_piece"], {}
+
+    def join(table: DataFrame) -> DataFrame:
+        if fits_broadcast(table):
+            return rows.join(F.broadcast(table), on)
+        if not prepared:
+            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            prepared["crowded"] = F.broadcast(materialise(_crowded_keys(rows, on, "_pieces")))
+            salted = _salted(rows, prepared["crowded"], on)
+            prepared["rows"] = salted.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+        return prepared["rows"].join(_copied(table, prepared["crowded"], on), keys).drop("_piece")
+
+    try:
+        yield join
+    finally:
+        if "rows" in prepared:
+            prepared["rows"].unpersist()
 
 
 def narrowed(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -96,6 +122,14 @@ def _crowded_keys(rows: DataFrame, on: list[str], pieces: str) -> DataFrame:
     return F.broadcast(largest.select(*on, n_pieces.cast("int").alias(pieces)))
 
 
+def _salted(rows: DataFrame, crowded: DataFrame, on: list[str]) -> DataFrame:
+    return rows.join(crowded, on, "left").select(*rows.columns, _own_piece(rows, "_pieces").alias("_piece"))
+
+
+def _copied(table: DataFrame, crowded: DataFrame, on: list[str]) -> DataFrame:
+    return table.join(crowded, on, "left").select(*table.columns, _every_piece("_pieces").alias("_piece"))
+
+
 def _own_piece(rows: DataFrame, pieces: str) -> Column:
     return F.pmod(F.xxhash64(*_repeatable_fields(rows.schema)), F.nvl(pieces, F.lit(1))).cast("int")
 

@@ -91,14 +91,16 @@ def nearest_sets(
     pairs = materialise(met.where(F.col("id") != F.col("other_id")).select(*jaccard.SIZED_PAIR).distinct())
     found = jaccard.verify(pairs, sets, queries).select(*ID_PAIR, "n_common", "jaccard")
 
-    crowded_bands = [row.band for row in crowded.select("band").distinct().collect()]
-    for band in crowded_bands:
-        buckets = crowded.where(F.col("band") == band)
-        targets = _bucket_contents(sets, index, buckets)
-        asking = targets if queries is None else _bucket_contents(queries, asked, buckets)
-        matches = best_matches(asking, as_other(targets, "element"), TANIMOTO, n, skip_self=True)
-        found = found.union(matches.select(*ID_PAIR, "n_common", "score"))
-    best = top_n(found.distinct() if crowded_bands else found, n, ["id"], score="jaccard", ties="other_id")
+    if not crowded.isEmpty():
+        # A query asks once per crowded bucket, under a number of its own, and may find itself.
+        askers = lookup(asked, crowded, BUCKET, "left_semi")
+        askers = materialise(askers.withColumn("ask", F.monotonically_increasing_id()))
+        asking = _bucket_contents(sets if queries is None else queries, askers, "ask")
+        targets = _bucket_contents(sets, lookup(index, crowded, BUCKET, "left_semi"), "id")
+        matches = best_matches(asking, as_other(targets, "element"), TANIMOTO, n + 1).withColumnRenamed("id", "ask")
+        matches = matches.join(askers.select("ask", "id"), "ask").where(F.col("id") != F.col("other_id"))
+        found = found.union(matches.select(*ID_PAIR, "n_common", "score")).distinct()
+    best = top_n(found, n, ["id"], score="jaccard", ties="other_id")
     return best.select("id", "rnk", "other_id", "n_common", "jaccard")
 
 
@@ -170,8 +172,8 @@ def _propose(banding: Banding, sized_sets: DataFrame, threshold: float) -> DataF
     return proposed.distinct()
 
 
-def _bucket_contents(sets: DataFrame, index: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The sets in some buckets of one band, with elements that match only within their bucket."""
-    members = lookup(index, buckets, BUCKET, "left_semi").drop("band")
-    element = F.concat_ws(":", F.col("bucket").cast("array<string>"), "element").alias("element")
-    return materialise(lookup(sets, members, ["id"], "inner").select("id", element, F.col("size").alias("value")))
+def _bucket_contents(sets: DataFrame, members: DataFrame, owner: str) -> DataFrame:
+    """The sets of some entries of an index, with elements that match only within their band and bucket."""
+    element = F.concat_ws(":", "band", F.col("bucket").cast("array<string>"), "element")
+    contents = lookup(sets, members, ["id"], "inner").select(owner, element, "size")
+    return materialise(contents.toDF("id", "element", "value"))

@@ -7,6 +7,7 @@ vectors stay in tables throughout; only their inner products are collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kinrank.functions.vectors import times
 from kinrank.operators.dense import NEGLIGIBLE_LOADING, triangular_factor
-from kinrank.operators.joins import lookup
+from kinrank.operators.joins import lookup, repeated_lookup
 from kinrank.session import materialise
 
 # More vectors than are wanted are multiplied in each pass, as that saves passes where eigenvalues lie close together.
@@ -57,7 +58,7 @@ def svd(ratings: DataFrame, n: int = 10, tolerance: float = 0.01) -> Factors:
     """Up to ``n`` singular triples of the matrix as it is, with 0 where unrated."""
     squares, items = _leading_eigenpairs(ratings, n, tolerance)
     values = np.sqrt(squares)
-    users = _multiply(ratings, items, len(values), "item_id", "user_id")
+    users = _multiply(lookup(ratings, items, ["item_id"], "inner"), len(values), "user_id")
     return Factors(values, users.withColumn("vector", times("vector", np.diag(1 / values))), items)
 
 
@@ -68,14 +69,26 @@ def by_component(vectors: DataFrame, values: np.ndarray) -> DataFrame:
     return entries.select(*vectors.drop("vector").columns, (F.col("position") + 1).alias("component"), "entry", value)
 
 
-def _multiply(ratings: DataFrame, vectors: DataFrame, width: int, source: str, target: str) -> DataFrame:
-    """The rating matrix, or its transpose, times a block of vectors."""
+def _multiply(cells: DataFrame, width: int, target: str) -> DataFrame:
+    """The rating matrix, or its transpose, times a block of vectors that has been joined to its cells."""
     sums = ", ".join(f"sum(rating * vector[{position}])" for position in range(width))
-    cells = lookup(ratings.select("user_id", "item_id", "rating"), vectors, [source], "inner")
     return cells.groupBy(target).agg(F.expr(f"array({sums})").cast("array<double>").alias("vector"))
 
 
 def _leading_eigenpairs(ratings: DataFrame, n: int, tolerance: float, centre_over: int = 0) -> Eigenpairs:
+    cells = ratings.select("user_id", "item_id", "rating")
+    with repeated_lookup(cells, ["item_id"]) as by_item, repeated_lookup(cells, ["user_id"]) as by_user:
+
+        def image_of(block: DataFrame, width: int) -> DataFrame:
+            per_user = materialise(_multiply(by_item(block), width, "user_id"))
+            return _multiply(by_user(per_user), width, "item_id").withColumnRenamed("vector", "image")
+
+        return _iterate(ratings, image_of, n, tolerance, centre_over)
+
+
+def _iterate(
+    ratings: DataFrame, image_of: Callable[[DataFrame, int], DataFrame], n: int, tolerance: float, centre_over: int
+) -> Eigenpairs:
     """The iteration. With ``centre_over`` users, columns are centred, which takes only their totals.
 
     An item's state is one vector: its column total, its entries in the vectors kept so far and in their images under
@@ -91,8 +104,7 @@ def _leading_eigenpairs(ratings: DataFrame, n: int, tolerance: float, centre_ove
     n_kept = 0
 
     for _ in range(MAX_PASSES):
-        per_user = materialise(_multiply(ratings, carried.drop("kept"), width, "item_id", "user_id"))
-        image = _multiply(ratings, per_user, width, "user_id", "item_id").withColumnRenamed("vector", "image")
+        image = image_of(carried.drop("kept"), width)
         features = F.concat("kept", "vector", "image").alias("features")
         state = materialise(carried.join(image, "item_id").select("item_id", features))
         step = _best_approximations(triangular_factor(state, 1 + 2 * (n_kept + width)), n_kept, width, centre_over)

@@ -10,7 +10,7 @@ from kinrank.operators.catalog import current_titles
 from kinrank.operators.changes import with_outcome
 from kinrank.operators.ranking import latest
 from kinrank.operators.ratings import LINE_ORDER, PAIR
-from kinrank.session import in_parallel
+from kinrank.session import in_parallel, materialise
 from kinrank.sources.formats import PIPE, accepted, parse_catalog, parse_preferences, parse_ratings, rejected
 from kinrank.sources.store import Table, save, save_all
 
@@ -48,16 +48,16 @@ def split_rating_files(rating_lines: DataFrame, output: str) -> DataFrame:
 
     Writes ``train``, ``test`` and ``quarantine``.
     """
-    save_all(output, **route_lines(rating_lines))
+    parsed = materialise(parse_ratings(rating_lines, need_time=True))
+    save_all(output, **route_lines(parsed))
     side = F.when(F.isnull("reason"), F.col("split")).otherwise("rejected")
     counts = [F.count_if(F.col("side") == name).alias(f"n_{name}") for name in ("train", "test", "rejected")]
-    tagged = splits.split_by_fold(parse_ratings(rating_lines, need_time=True)).select("file_name", side.alias("side"))
+    tagged = splits.split_by_fold(parsed).select("file_name", side.alias("side"))
     return tagged.groupBy("file_name").agg(F.count("*").alias("n_lines"), *counts)
 
 
-def route_lines(rating_lines: DataFrame) -> dict[str, DataFrame]:
-    """Send every line to exactly one of ``train``, ``test`` and ``quarantine``."""
-    parsed = parse_ratings(rating_lines, need_time=True)
+def route_lines(parsed: DataFrame) -> dict[str, DataFrame]:
+    """Send every parsed rating line to exactly one of ``train``, ``test`` and ``quarantine``."""
     return {**splits.sides(splits.split_by_fold(accepted(parsed)))._asdict(), "quarantine": rejected(parsed)}
 
 

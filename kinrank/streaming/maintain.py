@@ -14,6 +14,8 @@ from kinrank.operators.ranking import latest
 from kinrank.operators.ratings import LINE_ORDER, PAIR, usable_preferences
 from kinrank.plans import ingest, membership, similar_users, slope_one
 from kinrank.plans.ratings import upsert_ratings
+from kinrank.session import materialise
+from kinrank.sources.formats import parse_ratings
 from kinrank.sources.store import Table
 from kinrank.sources.text import number_lines
 from kinrank.streaming.runner import MicroBatch, run_stream
@@ -31,7 +33,7 @@ def stream_load_rating_files(rating_lines: DataFrame, output: str, every: str |
     def load(lines: DataFrame, batch: MicroBatch) -> None:
         if "line_no" not in lines.columns:
             lines = number_lines(lines, first=batch.number * LINES_PER_BATCH + 1)
-        for name, rows in ingest.route_lines(lines).items():
+        for name, rows in ingest.route_lines(materialise(parse_ratings(lines, need_time=True))).items():
             Table(lines.sparkSession, f"{output}/{name}").append(rows, batch.name)
 
     run_stream(rating_lines, output, load, every)

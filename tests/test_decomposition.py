@@ -131,6 +131,19 @@ def test_sparse_components_need_several_passes_and_match_the_covariance(spark, a
     assert (vectors[0] > 0).all()
 
 
+def test_the_components_of_the_rating_log(spark, odd_folder):
+    votes = current_votes(odd_tables()["ratings"])
+    users, items = (sorted(set(side)) for side in zip(*votes))
+    covariance = np.cov([[votes.get((user, item), (0, 0))[1] for user in users] for item in items])
+    rows = sorted(queries.pca_rating_matrix(spark, odd_folder).collect())
+    assert [row[:2] for row in rows] == [(component, item) for component in range(1, 11) for item in items]
+
+    loadings, values = np.array([row[2:] for row in rows]).T.reshape(2, 10, len(items))
+    assert_allclose(values[:, 0], np.linalg.eigvalsh(covariance)[::-1][:10], rtol=0.01)
+    assert_allclose(loadings @ loadings.T, np.eye(10), atol=1e-6)
+    assert (np.linalg.norm(loadings @ covariance - values * loadings, axis=1) <= 0.05 * values[:, 0]).all()
+
+
 def test_sparse_factors_multiply_back_to_the_best_approximation(spark, output):
     log = odd_tables()["ratings"]
     users = decompose.svd_rating_matrix(frame(spark, log, "ratings"), output)
