@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -116,7 +117,13 @@ def cheapest_threshold(probabilities: np.ndarray, labels: np.ndarray, miss_cost:
 
 
 def _with_candidates(docs: DataFrame) -> DataFrame:
-    return docs.select(F.struct("*").alias("row"), describe(let(whole_text(), propose)).alias("spans"))
+    return docs.select(F.struct("*").alias("row"), _candidates().alias("spans"))
+
+
+@cache
+def _candidates() -> Column:
+    """This expression is large and always the same, so it is built once."""
+    return describe(let(whole_text(), propose))
 
 
 def _balanced_sum(terms: list[str]) -> str:

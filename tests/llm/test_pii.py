@@ -91,7 +91,8 @@ def test_held_out_sentences_are_judged_well(spark, detector):
 
 def test_very_long_runs_and_very_many_spans(spark, detector):
     runs = ["1" * 200_000, "a" * 200_000 + "@", "1 " * 100_000, "+1" + "(" * 200_000]
-    expected = {**{text: text for text in runs}, "a@b" + ".c" * 50_000: "[EMAIL]", "é a@b.c " * 9999: "é [EMAIL] " * 9999}
+    expected = {text: text for text in runs}
+    expected |= {"a@b" + ".c" * 50_000: "[EMAIL]", "é a@b.c " * 9999: "é [EMAIL] " * 9999}
     redacted = detector.redact(frame(spark, list(enumerate(expected)))).collect()
     assert [row.text for row in sorted(redacted)] == list(expected.values())
 
