@@ -1,16 +1,16 @@
 """Alternating least squares on tables, the same at every size and rank.
 
-Half an iteration joins the ratings to the other side's vectors and solves each id's least squares problem. The ratings
-of a *hot* id, such as a film that most users rated, are never gathered: its normal equations are summed piece by
-piece, and only the sums meet. Where a hot id is on the other side, its vector is copied to every piece. Starting
-vectors depend on the id and the seed alone, so neither the partitioning nor what counts as hot changes the factors
-beyond rounding.
+Half an iteration joins the ratings to the other side's vectors, which are broadcast if they are small enough, and
+solves each id's least squares problem. The ratings of a *hot* id, such as a film that most users rated, are never
+gathered: its normal equations are summed piece by piece, and only the sums meet. Where a hot id is on the other side,
+its vector is copied to every piece. Starting vectors depend on the id and the seed alone, so neither the kind of join,
+the partitioning nor what counts as hot changes the factors beyond rounding.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kinrank.functions.vectors import from_matrix, from_packed, to_packed
 from kinrank.operators.als.least_squares import LeastSquares
 from kinrank.operators.als.model import EXPLICIT, SIDES, AlsSettings, FactorModel
-from kinrank.operators.joins import fits_broadcast, lookup
+from kinrank.operators.joins import broadcast_limit, lookup
 from kinrank.session import in_parallel, materialise, temporary_scratch
 
 # An id with more ratings than this is hot, and is cut into pieces of about this many.
@@ -36,9 +36,12 @@ SPLITMIX_CONSTANTS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 VECTORS = "id bigint, n_pieces bigint, vector binary"
 
+# From some ratings to the vectors of their other ends.
+_VectorsOf = Callable[[pa.RecordBatch], np.ndarray]
+
 
 class _Side(NamedTuple):
-    """The ratings as one side sees them: a row of ``cells`` per ordinary id, and a row per rating of the hot ones."""
+    """The ratings as one side sees them. Those of an ordinary id are stored in one row, and so are read together."""
 
     ordinary: DataFrame
     hot: DataFrame | None
@@ -51,15 +54,16 @@ class Trainer:
         ends = [F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").cast("bigint").alias("id")) for side in SIDES]
         counted = ratings.select(F.inline(F.array(*ends))).groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
         self._counts = materialise(counted.withColumn("n_pieces", F.ceil(F.col("n_ratings") / PIECE_RATINGS)))
-        hot_side = F.when(F.col("n_pieces") > 1, F.col("side"))
-        n_ends, hot_sides = self._counts.agg(F.sum("n_ratings"), F.collect_set(hot_side)).first()
+        totals = self._counts.groupBy("side").agg(F.count("*"), F.sum("n_ratings"), F.max("n_pieces")).collect()
+        self._n_ids = {side: n_ids for side, n_ids, _, _ in totals}
+        hot_sides = [side for side, _, _, most_pieces in totals if most_pieces > 1]
 
         cells = ratings.select(*(F.col(f"{side}_id").cast("bigint") for side in SIDES), F.col("rating").cast("double"))
         for side in SIDES:
-            hot = self._counts.where((hot_side == side) & F.lit(side in hot_sides)).select("id", "n_pieces")
+            hot = self._counts.where((F.col("side") == side) & (F.col("n_pieces") > 1)).select("id", "n_pieces")
             cells = lookup(cells, hot.toDF(f"{side}_id", f"{side}_pieces"), [f"{side}_id"]).fillna(1, f"{side}_pieces")
 
-        spark, n_ratings = ratings.sparkSession, (n_ends or 0) // 2
+        spark, n_ratings = ratings.sparkSession, totals[0][2] if totals else 0
         n_tasks = min(spark.sparkContext.defaultParallelism, n_ratings // MIN_TASK_RATINGS)
         n_tasks = max(n_tasks, 1, math.ceil(n_ratings / MAX_TASK_RATINGS))
         self._sides = in_parallel(
@@ -77,14 +81,15 @@ class Trainer:
         return FactorModel(self._train(settings, range(1, settings.iterations + 1)), settings, ("iterations",))
 
     def _train(self, settings: AlsSettings, kept: Sequence[int]) -> DataFrame:
-        snapshots, vectors = [], _starting_vectors(self._counts.where("side = 'item'"), settings)
-        with temporary_scratch(vectors.sparkSession) as materialise_outside:
-            vectors = materialise(vectors)
+        spark, snapshots = self._counts.sparkSession, []
+        with temporary_scratch(spark) as materialise_outside:
+            vectors = self._held("item", _starting_vectors(self._counts.where("side = 'item'"), settings), settings)
             for iteration in range(1, settings.iterations + 1):
                 for name, side in zip(SIDES, self._sides):
-                    vectors = materialise(_solve(side, vectors, settings))
+                    vectors = self._held(name, _solve(side, vectors, settings), settings)
                     if iteration in kept:
-                        snapshots.append(vectors.withColumns({"iterations": F.lit(iteration), "side": F.lit(name)}))
+                        rows = spark.createDataFrame(vectors) if isinstance(vectors, pa.Table) else vectors
+                        snapshots.append(rows.withColumns({"iterations": F.lit(iteration), "side": F.lit(name)}))
 
             def as_doubles(packed: pa.Array) -> pa.Array:
                 return from_matrix(from_packed(packed, settings.rank))
@@ -93,6 +98,11 @@ class Trainer:
             factors = F.arrow_udf(as_doubles, "array<double>")("vector").alias("factors")
             return materialise_outside(rows.select("iterations", "side", "id", "n_ratings", factors))
 
+    def _held(self, side: str, vectors: DataFrame, settings: AlsSettings) -> DataFrame | pa.Table:
+        """One side's vectors: fetched for broadcasting if they are within the session's limit, or else as a table."""
+        n_bytes = self._n_ids.get(side, 0) * (16 + 4 * settings.rank)
+        return vectors.toArrow() if n_bytes <= broadcast_limit(vectors.sparkSession) else materialise(vectors)
+
 
 def fit(ratings: DataFrame, settings: AlsSettings = EXPLICIT) -> FactorModel:
     """Train one model on current ratings."""
@@ -105,41 +115,54 @@ def _lay_out(cells: DataFrame, own: str, other: str, n_tasks: int, has_hot: bool
     seen = cells.select(F.col(f"{own}_id").alias("id"), F.col(f"{own}_pieces").alias("n_pieces"), cell)
     by_id = seen.where("n_pieces = 1").repartition(n_tasks, "id").groupBy("id")
     ordinary = materialise(by_id.agg(F.sort_array(F.collect_list("cell")).alias("cells")))
+    ordinary = ordinary.select("id", F.inline("cells"))
     if not has_hot:
         return _Side(ordinary, None)
     hot = seen.where("n_pieces > 1").select("id", "n_pieces", "cell.*")
     return _Side(ordinary, materialise(hot.withColumn("own_piece", F.pmod(F.xxhash64("other_id"), "n_pieces"))))
 
 
-def _solve(side: _Side, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    scales, axes = np.linalg.eigh(_gram(fixed, settings.rank) if settings.implicit else np.zeros((settings.rank,) * 2))
-    problem = LeastSquares(settings, np.maximum(scales, 0), axes)
+def _solve(side: _Side, fixed: DataFrame | pa.Table, settings: AlsSettings) -> DataFrame:
+    ordinary, hot, rank = side.ordinary, side.hot, settings.rank
+    if isinstance(fixed, pa.Table):
+        fixed = fixed.sort_by("id")
+        ids, matrix = fixed["id"].to_numpy(), from_packed(fixed["vector"].combine_chunks(), rank)
+        shared = ordinary.sparkSession.sparkContext.broadcast((ids, matrix.astype(np.float32)))
+        gram = matrix.T @ matrix if settings.implicit else np.zeros((rank, rank))
+
+        def vectors_of(rows: pa.RecordBatch) -> np.ndarray:
+            known, values = shared.value
+            return values[known.searchsorted(rows["other_id"])].astype(np.float64)
 
-    copies = fixed.selectExpr("id as other_id", "vector", "explode(sequence(0, n_pieces - 1)) as piece")
-    is_small, on = fits_broadcast(fixed), ["other_id", "piece"]
-    copies = F.broadcast(copies) if is_small else copies
-    rated = side.ordinary.selectExpr("id", "inline(cells)").join(copies, on)
-    # A broadcast join leaves each id's ratings together and in order.
-    rated = rated if is_small else rated.repartition("id").sortWithinPartitions("id", "other_id")
-    solved = _solve_ordinary(rated.select("id", "rating", "vector"), problem)
-    return solved if side.hot is None else solved.union(_solve_hot(side.hot.join(copies, on), problem))
+    else:
+        copies = fixed.selectExpr("id as other_id", "vector", "explode(sequence(0, n_pieces - 1)) as piece")
+        ordinary = ordinary.join(copies, ["other_id", "piece"]).repartition("id").sortWithinPartitions("id", "other_id")
+        hot = None if hot is None else hot.join(copies, ["other_id", "piece"])
+        gram = _gram(fixed, rank) if settings.implicit else np.zeros((rank, rank))
+
+        def vectors_of(rows: pa.RecordBatch) -> np.ndarray:
+            return from_packed(rows["vector"], rank)
+
+    scales, axes = np.linalg.eigh(gram)
+    problem = LeastSquares(settings, np.maximum(scales, 0), axes)
+    solved = _solve_ordinary(ordinary, vectors_of, problem)
+    return solved if hot is None else solved.union(_solve_hot(hot, vectors_of, problem))
 
 
-def _solve_ordinary(rated: DataFrame, problem: LeastSquares) -> DataFrame:
+def _solve_ordinary(rated: DataFrame, vectors_of: _VectorsOf, problem: LeastSquares) -> DataFrame:
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _with_whole_ids(batches):
-            ids, vectors = rows["id"].to_numpy(), from_packed(rows["vector"], problem.settings.rank)
+            ids = rows["id"].to_numpy()
             starts = _run_starts(ids)
-            solved = to_packed(problem.solve_each(starts, rows["rating"].to_numpy(), vectors))
+            solved = to_packed(problem.solve_each(starts, rows["rating"].to_numpy(), vectors_of(rows)))
             yield pa.record_batch({"id": ids[starts], "n_pieces": np.ones_like(starts), "vector": solved})
 
     return rated.mapInArrow(solve, VECTORS)
 
 
-def _solve_hot(rated: DataFrame, problem: LeastSquares) -> DataFrame:
+def _solve_hot(rated: DataFrame, vectors_of: _VectorsOf, problem: LeastSquares) -> DataFrame:
     def sum_piece(piece: pa.Table) -> pa.Table:
-        vectors = from_packed(piece["vector"].combine_chunks(), problem.settings.rank)
-        sums = problem.partial_sums(piece["rating"].to_numpy(), vectors)
+        sums = sum(problem.partial_sums(rows["rating"].to_numpy(), vectors_of(rows)) for rows in piece.to_batches())
         return piece.select(["id", "n_pieces"])[:1].append_column("sums", [[sums.tobytes()]])
 
     def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,8 +170,7 @@ def _solve_hot(rated: DataFrame, problem: LeastSquares) -> DataFrame:
         vector = to_packed(problem.solve_summed(total)[None])
         yield pa.record_batch({"id": key[:1], "n_pieces": key[1:], "vector": vector})
 
-    pieces = rated.select("id", "n_pieces", "own_piece", "rating", "vector").groupBy("id", "own_piece")
-    summed = pieces.applyInArrow(sum_piece, "id bigint, n_pieces bigint, sums binary")
+    summed = rated.groupBy("id", "own_piece").applyInArrow(sum_piece, "id bigint, n_pieces bigint, sums binary")
     return summed.groupBy("id", "n_pieces").applyInArrow(solve, VECTORS)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FractionalType, MapType, StructType
 
@@ -25,10 +25,15 @@ MAX_PIECES = 16384
 MAX_CROWDED_KEYS = 10_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that ``spark.sql.autoBroadcastJoinThreshold`` allows."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+    """Whether the planner's size for ``rows`` is within the broadcast limit. Runs no job."""
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= broadcast_limit(rows.sparkSession)
 
 
 def lookup(

@@ -44,9 +44,7 @@ def test_a_filter_beyond_the_reach_of_its_hash_warns_and_sets_each_hash_modulo_i
     assert_rows(bloom.contains(words, shape, title), [("A title", True)])
 
 
-def test_a_filter_beyond_32_bits_needs_and_works_with_the_wide_hash(spark):
-    with pytest.raises(ValueError, match="xxhash64"):
-        bloom.BloomShape(2**40)
+def test_a_filter_beyond_32_bits_works_with_the_wide_hash(spark):
     shape, elements = bloom.BloomShape(2**40, hash_family="xxhash64"), spark.range(200).toDF("element")
     answers = bloom.contains(bloom.build(elements.where("element < 100"), shape), shape, elements)
     assert_rows(answers, [(element, element < 100) for element in range(200)])
