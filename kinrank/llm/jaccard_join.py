@@ -43,7 +43,7 @@ from kinrank.llm.components import connected_components, fold_copies, unfold_cop
 from kinrank.llm.text import select_by
 from kinrank.llm.tiles import TILE_REPORT, as_tiles, tile_report, tile_sides
 from kinrank.operators.joins import lookup
-from kinrank.session import materialise
+from kinrank.session import materialise, temporary_scratch
 
 # Bytes of text for each range of shingle hashes, which bounds the memory of the task that counts its columns.
 RANGE_BYTES = 12 << 20
@@ -111,14 +111,16 @@ def _link_rows(docs: DataFrame, n: int, threshold: float) -> DataFrame:
     bound = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
 
-    members = materialise(_with_rare_columns(texts, n, bound))
-    nodes = fold_copies(members, "n_shingles", "columns")
-    routes = materialise(_routes(nodes, bound).join(nodes.select("node", "digest", "first_id", "copies"), "node"))
-    sets = _shingle_sets_of(select_by(texts, F.col("id"), routes.select("first_id")), n)
+    with temporary_scratch(docs.sparkSession) as materialise_outside:
+        members = materialise(_with_rare_columns(texts, n, bound))
+        nodes = fold_copies(members, "n_shingles", "columns")
+        routes = materialise(_routes(nodes, bound).join(nodes.select("node", "digest", "first_id", "copies"), "node"))
+        sets = _shingle_sets_of(select_by(texts, F.col("id"), routes.select("first_id")), n)
 
-    tiles = as_tiles(routes.join(sets, "digest")).select("tile", "left", "right", "node", "copies", "set")
-    reports = materialise(tiles.groupBy("tile").applyInArrow(lambda tile: _multiply(tile, bound), TILE_REPORT))
-    return unfold_copies(members.drop("columns"), nodes, connected_components(reports), reports)
+        tiles = as_tiles(routes.join(sets, "digest")).select("tile", "left", "right", "node", "copies", "set")
+        reports = materialise(tiles.groupBy("tile").applyInArrow(lambda tile: _multiply(tile, bound), TILE_REPORT))
+        roots = connected_components(reports)
+        return materialise_outside(unfold_copies(members.drop("columns"), nodes, roots, reports))
 
 
 def _digests(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kinrank.llm.components import connected_components, fold_copies, unfold_copies
 from kinrank.llm.tiles import TILE_REPORT, as_tiles, local_roots, tile_report, tile_sides
 from kinrank.operators.joins import lookup
-from kinrank.session import materialise
+from kinrank.session import materialise, temporary_scratch
 
 # Starting cells hold about this many vectors. They are drawn until a pair at the threshold is this rarely missed.
 SEED_CELL_ROWS = 256
@@ -74,21 +74,28 @@ def link_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFr
     members = embeddings.select(
         F.col("vec_id").alias("id"), F.when(_is_usable(vector), digest).alias("digest"), vector.alias("vector")
     )
-    nodes = fold_copies(members, "vector")
+    with temporary_scratch(embeddings.sparkSession) as materialise_outside:
+        nodes = fold_copies(members, "vector")
+        roots, counts, recall = _search(nodes, settings)
+        labelled = materialise_outside(unfold_copies(members.drop("vector"), nodes, roots, counts))
 
+    kept = F.nvl(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept")
+    audited = F.lit(recall).alias("audited_recall")
+    return labelled.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept, audited)
+
+
+def _search(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame, float]:
+    """The nodes' roots and link counts, and the recall that the last audit measured."""
     graph = None
-    for attempt in range(settings.max_attempts):
+    for attempt in range(max(settings.max_attempts, 1)):
         graph = _descend(nodes, _refine(graph, _seed_cells(nodes, settings, attempt), nodes, settings), settings)
         roots, counts = _keep_links(graph, nodes, settings)
         recall = _audit(nodes, counts, settings, attempt)
         if recall >= settings.min_recall:
             break
     else:
-        warnings.warn(f"the audit found only {recall:.1%} of its links", stacklevel=2)
-
-    labelled = unfold_copies(members.drop("vector"), nodes, roots, counts).withColumnRenamed("id", "vec_id")
-    kept = F.nvl(F.col("vec_id") == F.col("component_id"), F.lit(False)).alias("kept")
-    return labelled.select("vec_id", "n_links", "component_id", kept, F.lit(recall).alias("audited_recall"))
+        warnings.warn(f"the audit found only {recall:.1%} of its links", stacklevel=3)
+    return roots, counts, recall
 
 
 def _is_usable(vector: Column) -> Column:

@@ -65,7 +65,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir)
     drawn = mixing.allocate_copies(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), carry=["doc_id", "source"])
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return drawn.select("doc_id", "size", "source_size", "target", taken, "source", "copies", "inclusion")
+    return drawn.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
