@@ -87,4 +87,5 @@ def shared_by(sized: DataFrame, sets: DataFrame, queries: DataFrame | None = Non
     smaller = F.when(first_is_smaller, first).otherwise(second)
     larger = F.when(first_is_smaller, second).otherwise(first)
     probes = pair_join(sized.withColumns({"member": smaller, "other_member": larger}), members, ["member"], ID_PAIR)
-    return probes.join(as_other(members, "element"), ["other_member", "element"]).drop("member", "other_member")
+    shared = lookup(probes, as_other(members, "element"), ["other_member", "element"], "inner")
+    return shared.drop("member", "other_member")

@@ -201,7 +201,7 @@ def _shared_twice_or_more(queries: DataFrame, known: DataFrame) -> DataFrame:
     others = queries.join(favourite, ["id", "element"], "left_anti")
     met = materialise(pair_join(others, targets, ["element"], ["id"]).where(F.col("id") != F.col("other_id")))
     probes = lookup(met.select(*ID_PAIR).distinct(), favourite, ["id"], "inner")
-    return met.unionByName(probes.join(targets, ["other_id", "element"]))
+    return met.unionByName(lookup(probes, targets, ["other_id", "element"], "inner"))
 
 
 def _with_ranks(shared: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kinrank.functions.vectors import times
 from kinrank.operators.dense import NEGLIGIBLE_LOADING, triangular_factor
 from kinrank.operators.joins import lookup, repeated_lookup
-from kinrank.session import materialise
+from kinrank.session import materialise, temporary_scratch
 
 # More vectors than are wanted are multiplied in each pass, as that saves passes where eigenvalues lie close together.
 EXTRA_VECTORS = 22
@@ -77,13 +77,18 @@ def _multiply(cells: DataFrame, width: int, target: str) -> DataFrame:
 
 def _leading_eigenpairs(ratings: DataFrame, n: int, tolerance: float, centre_over: int = 0) -> Eigenpairs:
     cells = ratings.select("user_id", "item_id", "rating")
-    with repeated_lookup(cells, ["item_id"]) as by_item, repeated_lookup(cells, ["user_id"]) as by_user:
+    with (
+        temporary_scratch(ratings.sparkSession) as materialise_outside,
+        repeated_lookup(cells, ["item_id"]) as by_item,
+        repeated_lookup(cells, ["user_id"]) as by_user,
+    ):
 
         def image_of(block: DataFrame, width: int) -> DataFrame:
             per_user = materialise(_multiply(by_item(block), width, "user_id"))
             return _multiply(by_user(per_user), width, "item_id").withColumnRenamed("vector", "image")
 
-        return _iterate(ratings, image_of, n, tolerance, centre_over)
+        values, items = _iterate(ratings, image_of, n, tolerance, centre_over)
+        return Eigenpairs(values, materialise_outside(items))
 
 
 def _iterate(
@@ -112,7 +117,7 @@ def _iterate(
         if (step.errors[:n] <= np.maximum(tolerance * step.values[:n], step.noise)).all():
             wanted = min(n, (step.values > step.noise).sum())
             vectors = times("features", step.vectors[:, :wanted]).alias("vector")
-            return Eigenpairs(step.values[:wanted], materialise(state.select("item_id", vectors)))
+            return Eigenpairs(step.values[:wanted], state.select("item_id", vectors))
 
         unsettled = np.flatnonzero(step.errors > step.noise)[:block_size]
         n_kept, width = min(len(step.values), 2 * block_size), len(unsettled)

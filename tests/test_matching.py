@@ -93,6 +93,17 @@ def test_a_user_who_rated_everything_is_never_paired_in_full(spark):
     assert_rows(scored.where("item_id = 4"), [(1, 4, 4.0, 4.0, 50_000), (2, 4, 5.0, 5.0, 2)])
 
 
+def test_leaving_long_profiles_unpaired_changes_no_explanation_and_no_list(ratings, monkeypatch):
+    whole = slope_one.fit(ratings)
+    monkeypatch.setattr(slope_one, "MIN_LONG_PROFILE", 6)
+    monkeypatch.setattr(slope_one, "LONG_PAIRS_PER_RATING", 0)
+    unpaired, asked = slope_one.fit(ratings), ratings.select("user_id", "item_id")
+    assert unpaired.long_users and not whole.long_users
+    assert_rows(slope_one.candidates(unpaired, ratings, asked), slope_one.candidates(whole, ratings, asked).collect())
+    lists = (slope_one.recommend(model, ratings, 3, exclude_rated=False) for model in (unpaired, whole))
+    assert_rows(next(lists), next(lists).collect())
+
+
 def test_an_item_that_everyone_rated_is_never_paired_in_full(spark):
     """The plain plan would make 3.6 billion pairs of these rows."""
     users = spark.range(60_000).withColumnRenamed("id", "user_id")
