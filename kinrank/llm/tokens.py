@@ -8,10 +8,11 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from kinrank.llm.batches import pack, unpack
+from kinrank.llm.batches import bounds_of, pack, unpack
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -20,8 +21,8 @@ ID_TYPE = np.dtype("<u4")
 MEMO_PIECES = 1_000_000
 MEMO_PIECE_BYTES = 32
 
-# The library's result objects are large, so it is given this many pieces at a time.
-PIECES_PER_CALL = 4096
+# A call of the library costs as much as a word, so it is given up to this many at once.
+PIECES_PER_CALL = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -46,40 +47,66 @@ class SharedTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of every text's run of them."""
+        if self._by_words:
+            ids, bounds = self._encode_by_words(texts)
+        else:
+            encoded = [self._ids_of(text) for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+            ids, bounds = unpack(pa.array(encoded, pa.large_binary()), ID_TYPE)
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = unpack(texts, np.uint8)
-        cuts = _word_ends(data) if self._by_words else np.zeros(len(data) + 1, bool)
+        cuts = _word_ends(data)
         cuts[text_bounds] = True
         piece_bounds = np.flatnonzero(cuts)
-
         pieces = pack(data, piece_bounds).dictionary_encode()
-        encoded = pa.array(self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+
+        memo, distinct = self._state.value["memo"], _as_objects(pieces.dictionary)
+        encoded = pa.array(list(map(memo.get, distinct)), pa.large_binary())
+        if encoded.null_count:
+            new = pieces.dictionary.filter(encoded.is_null())
+            new_ids = self._encode_pieces(new)
+            encoded = pc.replace_with_mask(encoded, encoded.is_null(), new_ids.cast(encoded.type))
+            kept = np.flatnonzero(pc.binary_length(new).to_numpy() <= MEMO_PIECE_BYTES)[: MEMO_PIECES - len(memo)]
+            memo.update(zip(_as_objects(new.take(kept)), _as_objects(new_ids.take(kept))))
+
         ids, id_bounds = unpack(encoded.take(pieces.indices), ID_TYPE)
-        bounds = id_bounds[np.searchsorted(piece_bounds, text_bounds)]
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        return ids, id_bounds[np.searchsorted(piece_bounds, text_bounds)]
 
-    def _ids_of(self, pieces: np.ndarray) -> list[bytes]:
-        tokenizer, memo = self._tokenizer(), self._state.value["memo"]
-        found = list(map(memo.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), PIECES_PER_CALL):
-            places = missing[start : start + PIECES_PER_CALL]
-            strings = [piece.decode(errors="replace") for piece in pieces[places]]
-            encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for place, piece, encoding in zip(places, pieces[places], encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(piece) <= MEMO_PIECE_BYTES and len(memo) < MEMO_PIECES:
-                    memo[piece] = found[place]
-        return found
-
-    def _tokenizer(self) -> Tokenizer:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece. Pieces are strung together where that is safe, and parted by their bytes."""
+        data, bounds = unpack(pieces, np.uint8)
+        is_break = ~_word_ends(data)[bounds] | (np.arange(len(bounds)) % PIECES_PER_CALL == 0)
+        strings = _as_objects(pack(data, bounds[is_break]))
+        ids = np.frombuffer(b"".join(map(self._ids_of, strings)), ID_TYPE)
+        return pack(ids, np.searchsorted(bounds_of(self._loaded()["token_bytes"][ids]), bounds))
+
+    def _ids_of(self, text: bytes) -> bytes:
+        (encoding,) = self._loaded()["tokenizer"].encode_batch_fast([_decoded(text)], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _loaded(self) -> dict:
         state = self._state.value
         if "tokenizer" not in state:
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["tokenizer"] = Tokenizer.from_str(state["definition"])
-            state["tokenizer"].no_truncation()
-            state["tokenizer"].no_padding()
-        return state["tokenizer"]
+            tokenizer = Tokenizer.from_str(state["definition"])
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            # A byte-level token is spelt with one character for each byte.
+            vocabulary = tokenizer.get_vocab()
+            token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+            state.update(tokenizer=tokenizer, token_bytes=token_bytes)
+        return state
+
+
+def _as_objects(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
+
+
+def _decoded(data: bytes) -> str:
+    """The text, with a question mark for each byte that is not valid UTF-8, so that it keeps its length."""
+    return data.decode(errors="surrogateescape").encode(errors="replace").decode()
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -99,12 +126,11 @@ def _stops_at_words(definition: dict) -> bool:
     """Whether cutting a text at ``_word_ends`` cannot change the ids that this tokenizer gives it."""
     splitter = definition.get("pre_tokenizer") or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    spans_a_cut = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or _word_ends(_bytes_of(token["content"])).any()
-        for token in definition["added_tokens"]
-    )
-    return bool(byte_level) and not (spans_a_cut or definition.get("normalizer") or definition["model"].get("dropout"))
+    is_plain = all(map(_is_matched_plainly, definition["added_tokens"]))
+    return bool(byte_level) and is_plain and not (definition.get("normalizer") or definition["model"].get("dropout"))
 
 
-def _bytes_of(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode(), np.uint8)
+def _is_matched_plainly(token: dict) -> bool:
+    """Whether a special token stands for exactly its own ASCII characters, and is never cut."""
+    is_cut = _word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
+    return token["content"].isascii() and not (is_cut or token["lstrip"] or token["rstrip"] or token["single_word"])
