@@ -17,17 +17,17 @@ CHUNK_BYTES = 4 << 20
 GOLDEN, MIX_1, MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
-def chunk_slices(texts: pa.Array) -> list[slice]:
-    """Runs of whole texts with about ``CHUNK_BYTES`` each. There is always at least one, which may be empty."""
+def chunk_slices(texts: pa.Array, share: float = 1.0) -> list[slice]:
+    """Runs of whole texts with about that ``share`` of ``CHUNK_BYTES`` each. There is always one, if only empty."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] // CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] // (share * CHUNK_BYTES))) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], share: float = 1.0) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches whose ``text`` column is of bounded size."""
     for batch in batches:
-        yield from (batch[rows] for rows in chunk_slices(batch["text"]))
+        yield from (batch[rows] for rows in chunk_slices(batch["text"], share))
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

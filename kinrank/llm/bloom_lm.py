@@ -45,6 +45,9 @@ MIN_RANGES = 64
 # So many chunks of text are counted together before their counts are shuffled.
 COUNTED_CHUNKS = 4
 
+# A task that holds the whole model has less room for working arrays, and takes smaller chunks.
+SCORED_CHUNK_SHARE = 1 / 8
+
 # An entry sets this many bits, all in one 64-bit word, so that a probe reads memory once.
 BITS_SET = 5
 
@@ -91,7 +94,7 @@ class BloomLanguageModel:
         tables = texts.sparkSession.sparkContext.broadcast(_join_ranges(self.ranges.toLocalIterator(True)))
 
         def score_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in text_chunks(batches):
+            for chunk in text_chunks(batches, SCORED_CHUNK_SHARE):
                 grams, bounds = _ngram_keys(chunk["text"], shape.order)
                 keys, places = np.unique(grams, return_inverse=True)
                 counts, levels = _look_up(tables.value, shape.n_ranges, keys)
