@@ -227,8 +227,9 @@ def _count_exactly(crowds: DataFrame, threshold: float) -> DataFrame:
 
 def _audit(nodes: DataFrame, counts: DataFrame, settings: Descent, attempt: int) -> float:
     """Compare a bounded sample with all vectors, and return the mean share of its links that the search has found."""
-    shuffled = nodes.orderBy(F.xxhash64(F.lit(settings.seed), F.lit(attempt), "digest"), "node")
-    sample = shuffled.limit(settings.audit_rows).select("node", "vector").toArrow().combine_chunks()
+    lot = F.xxhash64(F.lit(settings.seed), F.lit(attempt), "digest")
+    thinned = nodes.where(F.pmod(lot, F.lit(max(nodes.count() // (2 * settings.audit_rows), 1))) == 0)
+    sample = thinned.orderBy(lot, "node").limit(settings.audit_rows).select("node", "vector").toArrow().combine_chunks()
     panels = [(rows["node"].to_numpy(), units) for rows, units in _panels(sample.to_batches())]
     queries = nodes.sparkSession.sparkContext.broadcast(panels)
 
