@@ -8,8 +8,10 @@ that is run again sends every row to the same place.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +130,10 @@ def _crowded_keys(rows: DataFrame, on: list[str], pieces: str) -> DataFrame:
 
 
 def _salted(rows: DataFrame, crowded: DataFrame, on: list[str]) -> DataFrame:
-    return rows.join(crowded, on, "left").select(*rows.columns, _own_piece(rows, "_pieces").alias("_piece"))
+    """Rows with a null key match nothing, so they are spread as widely as possible."""
+    pieces = F.when(reduce(operator.or_, map(F.isnull, on)), MAX_PIECES).otherwise(F.col("_pieces"))
+    sized = rows.join(crowded, on, "left").withColumn("_pieces", pieces)
+    return sized.select(*rows.columns, _own_piece(rows, "_pieces").alias("_piece"))
 
 
 def _copied(table: DataFrame, crowded: DataFrame, on: list[str]) -> DataFrame:

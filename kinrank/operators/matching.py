@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kinrank.functions.link_sums import UNSETTLED, Scorer, best_at_hubs, best_in_group, hub_column
@@ -221,13 +221,24 @@ class _Search(NamedTuple):
         examples = asked.groupBy(*pattern).agg(F.min("id").alias("id"))
         contenders = first_n(offered, self.depth, offered.drop("other_id").columns, ["other_id"])
         last = F.when(F.col("rnk") == self.depth, F.struct("score", "other_id"))
-        best = materialise(self._best_at_hubs(examples, contenders.drop("rnk")).select(*ID_PAIR, last.alias("cut")))
+        best = materialise(self._best_at_hubs(examples, contenders).select(*ID_PAIR, last.alias("cut")))
 
         entries = _with_nulls(lookup(best, offered, ["other_id"]), self.target_values)
         elements = examples.select("id", F.struct(*pattern).alias("element"))
         return _pack(entries, ["id"], "offers", keep="cut").join(elements, "id").drop("id")
 
     def _best_at_hubs(self, examples: DataFrame, contenders: DataFrame) -> DataFrame:
+        """With several hubs, only the lowest id of each target pattern is scored, and the others follow it."""
+        if len(self.hubs) == 1:
+            return self._rank_patterns(examples, contenders.drop("rnk"))
+        alike = Window.partitionBy(*contenders.drop("other_id", "rnk").columns)
+        contenders = materialise(contenders.withColumn("leader", F.min("other_id").over(alike)))
+        leading = self._rank_patterns(examples, contenders.where("rnk = 1").drop("rnk", "leader"))
+        leading = materialise(leading.select("id", "other_id", "score", "rnk").toDF("id", "leader", "score", "place"))
+        followers = pair_join(leading, contenders.select("leader", "other_id", "rnk"), ["leader"], grouped_by=["id"])
+        return top_n(followers.where(f"place + rnk - 1 <= {self.depth}"), self.depth, ["id"], ties="other_id")
+
+    def _rank_patterns(self, examples: DataFrame, contenders: DataFrame) -> DataFrame:
         """Rank by links or by matrix products, whichever has fewer steps."""
         queries = self._unpivot(examples, "id", self.query_values)
         targets = self._unpivot(contenders, "other_id", self.target_values)
