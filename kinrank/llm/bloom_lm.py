@@ -36,6 +36,7 @@ from kinrank.llm.batches import (
     window_hashes,
     word_hashes,
 )
+from kinrank.llm.text import small_batches
 from kinrank.session import materialise
 
 # Bytes of training text for each range of hashes, which bounds the memory of the task that builds its filter.
@@ -58,9 +59,13 @@ BOUNDARY = GOLDEN
 PRIOR_COUNT, PRIOR_SHARE = 32.0, 1.0
 
 COUNTS = "range bigint, keys binary, counts binary"
-RANGES = "range bigint, n_tokens bigint, words binary, counts binary, filter binary"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
+# Nearly every word's count fits a byte. The words whose byte is full are listed again, with the rest of their counts.
+ARRAYS = {"words": np.uint64, "counts": np.uint8, "frequent_words": np.uint64, "excess": np.int64, "filter": np.uint64}
+FULL_BYTE = 255
+RANGES = ", ".join(["range bigint, n_tokens bigint", *(f"{name} binary" for name in ARRAYS)])
+
 
 class Shape(NamedTuple):
     """The numbers that describe a model: its order and ranges, and its training tokens, all and distinct."""
@@ -100,7 +105,10 @@ class BloomLanguageModel:
                 counts, levels = _look_up(tables.value, shape.n_ranges, keys)
                 yield _scores(chunk["doc_id"], bounds, counts[places[0]], levels[places], shape)
 
-        return texts.mapInArrow(score_chunks, SCORES)
+        with small_batches(texts.sparkSession):
+            scored = materialise(texts.mapInArrow(score_chunks, SCORES))
+        tables.destroy()
+        return scored
 
     def _score_by_ranges(self, texts: DataFrame) -> DataFrame:
         shape = self.shape
@@ -153,30 +161,30 @@ def fit_language_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12
     n_ranges = max(MIN_RANGES, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / RANGE_BYTES))
 
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        occurrences = (_occurrences(chunk["text"], order) for chunk in text_chunks(batches))
-        while some := list(islice(occurrences, COUNTED_CHUNKS)):
-            keys, counts = _count(np.concatenate(some))
-            ranges, bounds = runs_of(range_of(keys, n_ranges))
-            parcels = {"keys": pack(keys, bounds), "counts": pack(counts.astype(np.uint32), bounds)}
-            yield pa.record_batch({"range": ranges, **parcels})
+        texts = (chunk["text"] for chunk in text_chunks(batches))
+        while some := list(islice(texts, COUNTED_CHUNKS)):
+            yield _counted_by_range(some, order, n_ranges)
 
     def build_range(parcels: pa.Table) -> pa.Table:
         keys, places = np.unique(unpack(parcels["keys"], np.uint64)[0], return_inverse=True)
         counts = np.bincount(places, unpack(parcels["counts"], np.uint32)[0]).astype(np.int64)
         is_word = keys % 2 == 1
+        is_frequent = is_word & (counts > FULL_BYTE)
         row = {
             "range": parcels["range"][0].as_py(),
             "n_tokens": int(counts[is_word].sum()),
             "words": keys[is_word].tobytes(),
-            "counts": counts[is_word].tobytes(),
+            "counts": np.minimum(counts[is_word], FULL_BYTE).astype(np.uint8).tobytes(),
+            "frequent_words": keys[is_frequent].tobytes(),
+            "excess": (counts[is_frequent] - FULL_BYTE).tobytes(),
             "filter": build_filter(keys, counts, bits_per_entry).tobytes(),
         }
         return pa.Table.from_pylist([row])
 
     ranges = materialise(texts.mapInArrow(count_chunks, COUNTS).groupBy("range").applyInArrow(build_range, RANGES))
-    totals = ranges.agg(F.sum("n_tokens"), F.sum(F.length("words")), F.sum(F.length("filter"))).first()
-    n_tokens, word_bytes, filter_bytes = (total or 0 for total in totals)
-    return BloomLanguageModel(ranges, Shape(order, n_ranges, n_tokens, word_bytes // 8), 2 * word_bytes + filter_bytes)
+    totals = ranges.agg(F.sum("n_tokens"), F.sum(F.length("counts")), F.sum(sum(map(F.length, ARRAYS)))).first()
+    n_tokens, n_distinct, n_bytes = (total or 0 for total in totals)
+    return BloomLanguageModel(ranges, Shape(order, n_ranges, n_tokens, n_distinct), n_bytes)
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np.ndarray:
@@ -233,8 +241,16 @@ def _occurrences(texts: pa.Array, order: int) -> np.ndarray:
 
 
 def _count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, bounds = runs_of(np.sort(keys))
-    return distinct, np.diff(bounds)
+    """The distinct keys and their counts. ``keys`` is sorted in place."""
+    keys.sort()
+    distinct, bounds = runs_of(keys)
+    return distinct, np.diff(bounds.astype(np.uint32))
+
+
+def _counted_by_range(chunks: list[pa.Array], order: int, n_ranges: int) -> pa.RecordBatch:
+    keys, counts = _count(np.concatenate([_occurrences(texts, order) for texts in chunks]))
+    ranges, bounds = runs_of(range_of(keys, n_ranges))
+    return pa.record_batch({"range": ranges, "keys": pack(keys, bounds), "counts": pack(counts, bounds)})
 
 
 def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,24 +261,25 @@ def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _join_ranges(rows: Iterable[Mapping]) -> dict[str, bytearray]:
     """Rows of the model as flat arrays in the order of their ranges, in which the words are sorted too."""
-    tables = {name: bytearray() for name in ("range", "size", "words", "counts", "filter")}
+    tables = {name: bytearray() for name in ("range", "size", *ARRAYS)}
     rows = sorted(rows, key=lambda row: -row["range"])
     while rows:
         row = rows.pop()
         tables["range"] += np.int64(row["range"]).tobytes()
         tables["size"] += np.int64(len(row["filter"]) // 8).tobytes()
-        for name in ("words", "counts", "filter"):
+        for name in ARRAYS:
             tables[name] += row[name]
     return tables
 
 
 def _look_up(tables: Mapping[str, bytearray], n_ranges: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key, its exact count if it is a word's, and its level in the filter."""
-    ranges, sizes, counts = (np.frombuffer(tables[name], np.int64) for name in ("range", "size", "counts"))
-    words, bits = (np.frombuffer(tables[name], np.uint64) for name in ("words", "filter"))
+    ranges, sizes = (np.frombuffer(tables[name], np.int64) for name in ("range", "size"))
+    words, counts, frequent_words, excess, bits = (np.frombuffer(tables[name], kind) for name, kind in ARRAYS.items())
     own = range_of(keys, n_ranges)
     starts, sizes = _value_or_zero(ranges, bounds_of(sizes), own), _value_or_zero(ranges, sizes, own)
-    return _value_or_zero(words, counts, keys), probe_filter(bits, keys, starts, sizes)
+    exact = _value_or_zero(words, counts, keys) + _value_or_zero(frequent_words, excess, keys)
+    return exact, probe_filter(bits, keys, starts, sizes)
 
 
 def _value_or_zero(known: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -1,12 +1,16 @@
-"""Column expressions and selections that all corpus operators share."""
+"""Column expressions, selections and settings that all corpus operators share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinrank.llm.batches import CHUNK_BYTES
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Up to this many keys are broadcast, which spares shuffling the texts that they select.
@@ -28,6 +32,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within this block, tasks are handed one chunk of text at a time.
+
+    A batch is held several times over outside the executor's heap, which a task with a large model cannot afford.
+    """
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)
+
+
 def select_by(docs: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents whose ``key`` is in the one column of ``keys``, or with ``left_anti`` the others. Null matches."""
     keys = keys.toDF("wanted")
