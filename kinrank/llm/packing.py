@@ -26,7 +26,7 @@ from kinrank.session import materialise
 ID_BYTES = ID_TYPE.itemsize
 
 # About this many leftover windows are merged in one task.
-MERGED_WINDOWS = 4096
+MERGED_WINDOWS = 1024
 
 PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 WINDOWS = pa.schema({"sequence_id": pa.int64(), "pieces": pa.list_(PIECE), "ids": pa.binary(), "leftover": pa.bool_()})
