@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -26,10 +27,18 @@ def chunk_slices(texts: pa.Array, share: float = 1.0) -> list[slice]:
 
 def text_chunks(batches: Iterable[pa.RecordBatch], share: float = 1.0) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches whose ``text`` column is of bounded size."""
+    release_memory()
     for batch in batches:
         yield from (batch[rows] for rows in chunk_slices(batch["text"], share))
 
 
+def release_memory() -> None:
+    """Return to the system what earlier tasks of this worker have freed, so that their peaks do not add up."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

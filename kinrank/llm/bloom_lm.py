@@ -36,7 +36,7 @@ from kinrank.llm.batches import (
     window_hashes,
     word_hashes,
 )
-from kinrank.llm.text import small_batches
+from kinrank.llm.text import texts_for_python
 from kinrank.session import materialise
 
 # Bytes of training text for each range of hashes, which bounds the memory of the task that builds its filter.
@@ -91,7 +91,7 @@ class BloomLanguageModel:
         smoothing. A null or empty text is the end token alone. Repeated rows and rows without an id are each scored,
         other columns are ignored, and an empty table stays empty. ``max_broadcast_bytes`` never changes a result.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        texts = texts_for_python(docs)
         return self._score_in_place(texts) if self.n_bytes <= max_broadcast_bytes else self._score_by_ranges(texts)
 
     def _score_in_place(self, texts: DataFrame) -> DataFrame:
@@ -105,8 +105,7 @@ class BloomLanguageModel:
                 counts, levels = _look_up(tables.value, shape.n_ranges, keys)
                 yield _scores(chunk["doc_id"], bounds, counts[places[0]], levels[places], shape)
 
-        with small_batches(texts.sparkSession):
-            scored = materialise(texts.mapInArrow(score_chunks, SCORES))
+        scored = materialise(texts.mapInArrow(score_chunks, SCORES))
         tables.destroy()
         return scored
 
@@ -157,7 +156,7 @@ def fit_language_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12
     """
     if order < 1 or bits_per_entry < 8:
         raise ValueError("order must be at least 1, and bits_per_entry at least 8")
-    texts = docs.select(F.col("text").cast("string"))
+    texts = texts_for_python(docs).select("text")
     n_ranges = max(MIN_RANGES, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / RANGE_BYTES))
 
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

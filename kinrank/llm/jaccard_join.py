@@ -40,7 +40,7 @@ from kinrank.llm.batches import (
     word_hashes,
 )
 from kinrank.llm.components import connected_components, fold_copies, unfold_copies
-from kinrank.llm.text import select_by
+from kinrank.llm.text import select_by, texts_for_python
 from kinrank.llm.tiles import TILE_REPORT, as_tiles, tile_report, tile_sides
 from kinrank.operators.joins import lookup
 from kinrank.session import materialise, temporary_scratch
@@ -109,7 +109,7 @@ def _link_rows(docs: DataFrame, n: int, threshold: float) -> DataFrame:
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be at least 1, and threshold above 0 and at most 1")
     bound = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
+    texts = texts_for_python(docs).toDF("id", "text")
 
     with temporary_scratch(docs.sparkSession) as materialise_outside:
         members = materialise(_with_rare_columns(texts, n, bound))
@@ -178,8 +178,9 @@ def _parcels(block: int, chunk: pa.RecordBatch, n: int, n_ranges: int) -> pa.Rec
 def _count_columns(parcels: pa.Table) -> pa.Table:
     """Add the height of each entry's column, and drop the entries that are alone in theirs."""
     cells, bounds = unpack(parcels["cells"], np.uint32)
-    columns = pa.array(cells).dictionary_encode().indices.to_numpy()
-    heights = np.bincount(columns).astype(np.uint32)[columns]
+    by_column = np.sort(cells.astype(np.int64) << 32 | np.arange(len(cells)))
+    counts, heights = np.diff(runs_of(by_column >> 32)[1]), np.empty(len(cells), np.uint32)
+    heights[by_column.astype(np.uint32)] = np.repeat(counts, counts)
     shared = np.flatnonzero(heights > 1)
     entries = {"rows": unpack(parcels["rows"], np.uint32)[0], "cells": cells, "heights": heights}
     kept = {name: pack(values[shared], np.searchsorted(shared, bounds)) for name, values in entries.items()}

@@ -125,19 +125,19 @@ def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -> tu
 
     Each Newton step is solved by coordinate descent and shortened until it pays. Labels of one class give the prior.
     """
-    design = np.column_stack([np.ones(len(labels)), design])
+    improving, prior = 0 < labels.sum() < len(labels), prior_margin(labels)
+    design, labels, shares = _distinct_rows(design, labels)
     penalties = np.array([0.0, *[penalty] * (design.shape[1] - 1)])
-    weights = np.array([prior_margin(labels), *[0.0] * (design.shape[1] - 1)])
+    weights = np.array([prior, *[0.0] * (design.shape[1] - 1)])
 
     def loss(weights: np.ndarray) -> float:
         margins = design @ weights
-        return np.mean(np.logaddexp(0, margins) - labels * margins) + penalties @ np.abs(weights)
+        return shares @ (np.logaddexp(0, margins) - labels * margins) + penalties @ np.abs(weights)
 
-    improving = 0 < labels.sum() < len(labels)
     while improving:
         likely, before = sigmoid(design @ weights), loss(weights)
-        hessian = (design.T * (likely * (1 - likely))) @ design / len(labels) + 1e-9 * np.eye(len(weights))
-        step = _descend(hessian, (likely - labels) @ design / len(labels), weights, penalties) - weights
+        hessian = (design.T * (shares * likely * (1 - likely))) @ design + 1e-9 * np.eye(len(weights))
+        step = _descend(hessian, (shares * (likely - labels)) @ design, weights, penalties) - weights
         while loss(weights + step) > before:
             step /= 2
         weights = weights + step
@@ -145,6 +145,13 @@ def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -> tu
     return float(weights[0]), weights[1:]
 
 
+def _distinct_rows(design: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different rows behind a column of ones, their labels, and the share of all rows that each stands for."""
+    table = np.ascontiguousarray(np.column_stack([labels.astype(design.dtype), design]))
+    _, first, counts = np.unique(table.view(f"V{table.shape[1] * table.itemsize}"), True, return_counts=True)
+    return np.column_stack([np.ones(len(first)), design[first]]), labels[first], counts / max(len(labels), 1)
+
+
 def _descend(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Minimise a quadratic around ``start`` plus an L1 penalty, always moving the coordinate that gains most."""
     weights, gradient, diagonal = start.copy(), gradient.copy(), hessian.diagonal()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.llm.statistics import text_statistics
-from kinrank.llm.text import WORD, unwrap, whole_text
+from kinrank.llm.text import WORD, limit_batches, unwrap, whole_text
 
 LineRule = Callable[[Column], Column]
 
@@ -113,6 +113,7 @@ def _judge(docs: DataFrame, max_loss: float, rules: Mapping[str, LineRule]) -> D
     def lines_where(fault: str | None) -> Column:
         return F.filter("lines", lambda entry: entry["fault"].eqNullSafe(fault))["line"]
 
+    limit_batches(docs.sparkSession)
     text = whole_text()
     measured = docs.select(
         F.struct("*").alias("row"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kinrank.llm.batches import text_chunks
+from kinrank.llm.text import texts_for_python
 from kinrank.llm.tokens import ID_TYPE, SharedTokenizer
 from kinrank.session import materialise
 
@@ -106,8 +107,7 @@ def pack_sequences(
         return pa.table(_as_batch(closed + packer.windows, numbers, leftover=False))
 
     schema = from_arrow_schema(WINDOWS)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    packed = materialise(texts.mapInArrow(pack_partition, schema))
+    packed = materialise(texts_for_python(docs).mapInArrow(pack_partition, schema))
     group = F.floor(F.shiftright("sequence_id", COUNTER_BITS + 1) / max(2, MERGED_WINDOWS // n_open))
     merged = packed.where("leftover").groupBy(group).applyInArrow(merge, schema)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kinrank.llm.learners import Condition, Sample, boost, lasso_logistic
 from kinrank.llm.statistics import text_statistics
-from kinrank.llm.text import unwrap, whole_text
+from kinrank.llm.text import limit_batches, unwrap, whole_text
 from kinrank.session import materialise
 
 # Each feature is a count of the text, or one count divided by another.
@@ -117,5 +117,6 @@ def _with_features(docs: DataFrame) -> DataFrame:
     def feature(count: str, per: str | None) -> Column:
         return F.col("counts")[count] / (F.greatest(F.col("counts")[per], F.lit(1)) if per else 1)
 
+    limit_batches(docs.sparkSession)
     counted = docs.select(F.struct("*").alias("row"), text_statistics(whole_text()).alias("counts"))
     return counted.select("row", *(feature(*counts).alias(name) for name, counts in FEATURES.items()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinrank.llm.batches import chunk_slices, run_starts, split_words, unpack, window_hashes, word_hashes
+from kinrank.llm.batches import (
+    chunk_slices,
+    release_memory,
+    run_starts,
+    split_words,
+    unpack,
+    window_hashes,
+    word_hashes,
+)
 
 REPEAT_WINDOW = 8
 
@@ -37,13 +46,15 @@ def text_statistics(text: Column) -> Column:
     return F.arrow_udf(_statistics, ", ".join(f"{name} bigint" for name in COUNTS))(text)
 
 
-def _statistics(texts: pa.Array) -> pa.Array:
-    structs = []
-    for rows in chunk_slices(texts):
-        chunk = texts[rows].fill_null("")
-        counts = {**_word_counts(chunk), **_line_counts(chunk), **_character_counts(chunk)}
-        structs.append(pa.StructArray.from_arrays([counts[name] for name in COUNTS], COUNTS))
-    return pa.concat_arrays(structs)
+def _statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    release_memory()
+    for texts in batches:
+        yield pa.concat_arrays([_of_chunk(texts[rows].fill_null("")) for rows in chunk_slices(texts)])
+
+
+def _of_chunk(texts: pa.Array) -> pa.Array:
+    counts = {**_word_counts(texts), **_line_counts(texts), **_character_counts(texts)}
+    return pa.StructArray.from_arrays([counts[name] for name in COUNTS], COUNTS)
 
 
 def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +31,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Within this block, tasks are handed one chunk of text at a time.
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have Python tasks handed one chunk of text at a time from now on.
 
-    A batch is held several times over outside the executor's heap, which a task with a large model cannot afford.
+    A batch is held several times over outside the executor's heap, and Spark's default limit is meant for short rows.
     """
-    before = spark.conf.get(BATCH_BYTES_SETTING)
-    spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.set(BATCH_BYTES_SETTING, before)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
+def texts_for_python(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and ``text``, in the types and batch size that the Arrow tasks of this package expect."""
+    limit_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def select_by(docs: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi") -> DataFrame:

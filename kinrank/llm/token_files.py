@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrank.llm.batches import bounds_of, text_chunks
+from kinrank.llm.text import texts_for_python
 from kinrank.llm.tokens import ID_TYPE, SharedTokenizer
 from kinrank.operators.ordering import running_totals
 from kinrank.session import materialise
@@ -48,8 +49,7 @@ def write_tokens(
             yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": bounds[1:] - bounds[:-1], "ids": lists})
 
     # The texts are sorted rather than their ids, which are larger and would be computed twice to find the ranges.
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = texts_for_python(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     options = {
         "compression": "zstd",
         "orc.write.format": "0.12",

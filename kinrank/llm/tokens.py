@@ -11,13 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from kinrank.llm.batches import bounds_of, pack, unpack
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# How many short pieces of text a worker remembers the ids of; about 150 bytes each.
+# How many short pieces of text a worker remembers the ids of; about 40 bytes each.
 MEMO_PIECES = 1_000_000
 MEMO_PIECE_BYTES = 32
 
@@ -43,7 +44,7 @@ class SharedTokenizer:
             definition = file.read()
         self._by_words = _stops_at_words(json.loads(definition))
         # A worker keeps a broadcast value between tasks, and with it the loaded tokenizer and the memo.
-        self._state = spark.sparkContext.broadcast({"definition": definition, "memo": {}})
+        self._state = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of every text's run of them."""
@@ -60,24 +61,30 @@ class SharedTokenizer:
         cuts[text_bounds] = True
         piece_bounds = np.flatnonzero(cuts)
         pieces = pack(data, piece_bounds).dictionary_encode()
-
-        memo, distinct = self._state.value["memo"], _as_objects(pieces.dictionary)
-        encoded = pa.array(list(map(memo.get, distinct)), pa.large_binary())
-        if encoded.null_count:
-            new = pieces.dictionary.filter(encoded.is_null())
-            new_ids = self._encode_pieces(new)
-            encoded = pc.replace_with_mask(encoded, encoded.is_null(), new_ids.cast(encoded.type))
-            kept = np.flatnonzero(pc.binary_length(new).to_numpy() <= MEMO_PIECE_BYTES)[: MEMO_PIECES - len(memo)]
-            memo.update(zip(_as_objects(new.take(kept)), _as_objects(new_ids.take(kept))))
-
-        ids, id_bounds = unpack(encoded.take(pieces.indices), ID_TYPE)
+        encoded, places = self._look_up(pieces.dictionary)
+        ids, id_bounds = unpack(encoded.take(places).take(pieces.indices), ID_TYPE)
         return ids, id_bounds[np.searchsorted(piece_bounds, text_bounds)]
 
+    def _look_up(self, distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The packed ids of the remembered pieces and then of the new ones, and each given piece's place there."""
+        state = self._loaded()
+        known, encoded = state["memo"]
+        wanted_as = pc.index_in(known, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
+
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        new_ids = self._encode_pieces(new)
+        kept = np.flatnonzero(pc.binary_length(new).to_numpy() <= MEMO_PIECE_BYTES)[: MEMO_PIECES - len(known)]
+        state["memo"] = pa.concat_arrays([known, new.take(kept)]), pa.concat_arrays([encoded, new_ids.take(kept)])
+        return pa.concat_arrays([encoded, new_ids]), places
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of each piece. Pieces are strung together where that is safe, and parted by their bytes."""
         data, bounds = unpack(pieces, np.uint8)
         is_break = ~_word_ends(data)[bounds] | (np.arange(len(bounds)) % PIECES_PER_CALL == 0)
-        strings = _as_objects(pack(data, bounds[is_break]))
+        strings = pack(data, bounds[is_break]).to_pylist()
         ids = np.frombuffer(b"".join(map(self._ids_of, strings)), ID_TYPE)
         return pack(ids, np.searchsorted(bounds_of(self._loaded()["token_bytes"][ids]), bounds))
 
@@ -96,14 +103,10 @@ class SharedTokenizer:
             # A byte-level token is spelt with one character for each byte.
             vocabulary = tokenizer.get_vocab()
             token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-            state.update(tokenizer=tokenizer, token_bytes=token_bytes)
+            state.update(tokenizer=tokenizer, token_bytes=token_bytes, memo=(pa.array([], pa.binary()),) * 2)
         return state
 
 
-def _as_objects(values: pa.Array) -> np.ndarray:
-    return values.to_numpy(zero_copy_only=False)
-
-
 def _decoded(data: bytes) -> str:
     """The text, with a question mark for each byte that is not valid UTF-8, so that it keeps its length."""
     return data.decode(errors="surrogateescape").encode(errors="replace").decode()
@@ -126,8 +129,12 @@ def _stops_at_words(definition: dict) -> bool:
     """Whether cutting a text at ``_word_ends`` cannot change the ids that this tokenizer gives it."""
     splitter = definition.get("pre_tokenizer") or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    is_plain = all(map(_is_matched_plainly, definition["added_tokens"]))
-    return bool(byte_level) and is_plain and not (definition.get("normalizer") or definition["model"].get("dropout"))
+    model = definition["model"]
+    if not byte_level or definition.get("normalizer") or model.get("type") != "BPE":
+        return False
+    is_altered = any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    has_every_byte = all(character in model["vocab"] for character in ByteLevel.alphabet())
+    return has_every_byte and not is_altered and all(map(_is_matched_plainly, definition["added_tokens"]))
 
 
 def _is_matched_plainly(token: dict) -> bool:
