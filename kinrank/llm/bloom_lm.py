@@ -6,20 +6,24 @@ read a count, the levels are probed in turn until one is missing. The filter sto
 The model is a table with one row per range of n-gram hashes: that range's filter, sized by what it holds, and its exact
 word counts. It grows with the corpus and leaves nothing out. Up to a checked size it is broadcast, and scoring is one
 scan. Beyond that size, each block of texts sends its distinct n-grams to their ranges and gets the same answers back.
-Words and n-grams are known by 63-bit hashes.
+
+A word is known by a 64-bit hash. A *phrase*, an n-gram of several tokens, is known by its range and 32 more bits. That
+halves what travels, and as ranges are of bounded size, phrases collide far more seldom than the filter errs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +62,9 @@ BOUNDARY = GOLDEN
 # A history seen c times gives the shorter history the weight of PRIOR_COUNT + PRIOR_SHARE * c observations.
 PRIOR_COUNT, PRIOR_SHARE = 32.0, 1.0
 
-COUNTS = "range bigint, keys binary, counts binary"
+COUNTS = "range bigint, words binary, phrases binary, word_counts binary, phrase_counts binary"
+QUESTIONS = "block bigint, range bigint, words binary, phrases binary"
+ANSWERS = "block bigint, range bigint, counts binary, word_levels binary, phrase_levels binary"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 # Nearly every word's count fits a byte. The words whose byte is full are listed again, with the rest of their counts.
@@ -76,6 +82,14 @@ class Shape(NamedTuple):
     n_distinct: int
 
 
+class _Answers(NamedTuple):
+    """What the model says of some words and phrases: the exact counts of the former, and the levels of both."""
+
+    counts: np.ndarray
+    word_levels: np.ndarray
+    phrase_levels: np.ndarray
+
+
 @dataclass(frozen=True)
 class BloomLanguageModel:
     """A fitted model: the table of ``RANGES``, its shape, and the bytes that it takes in memory."""
@@ -100,10 +114,7 @@ class BloomLanguageModel:
 
         def score_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches, SCORED_CHUNK_SHARE):
-                grams, bounds = _ngram_keys(chunk["text"], shape.order)
-                keys, places = np.unique(grams, return_inverse=True)
-                counts, levels = _look_up(tables.value, shape.n_ranges, keys)
-                yield _scores(chunk["doc_id"], bounds, counts[places[0]], levels[places], shape)
+                yield _score_chunk(chunk, shape, partial(_look_up, tables.value, shape.n_ranges))
 
         scored = materialise(texts.mapInArrow(score_chunks, SCORES))
         tables.destroy()
@@ -114,36 +125,35 @@ class BloomLanguageModel:
 
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block, members in zip(batch["block"].to_pylist(), batch["texts"]):
-                    keys, _ = _count(_ngram_keys(members.values, shape.order)[0].ravel())
-                    ranges, bounds = runs_of(range_of(keys, shape.n_ranges))
-                    blocks = np.full(len(ranges), block)
-                    yield pa.record_batch({"block": blocks, "range": ranges, "keys": pack(keys, bounds)})
+                for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
+                    keys, _ = _ngram_keys(_unzipped(rows)["text"], shape.order, shape.n_ranges)
+                    parcels, _, _ = _by_range(_count(keys[0])[0], _count(keys[1:].ravel())[0], shape.n_ranges)
+                    yield pa.record_batch({"block": np.full(len(parcels["range"]), block), **parcels})
 
         def answer(questions: pa.Table, own_range: pa.Table) -> pa.Table:
-            keys, bounds = unpack(questions["keys"], np.uint64)
-            counts, levels = _look_up(_join_ranges(own_range.to_pylist()), shape.n_ranges, keys)
-            found = {"counts": pack(counts, bounds), "levels": pack(levels, bounds)}
-            return pa.table({"block": questions["block"], "range": questions["range"], **found})
+            words, word_bounds = unpack(questions["words"], np.uint64)
+            phrases, phrase_bounds = unpack(questions["phrases"], np.uint32)
+            ranges = np.repeat(questions["range"].to_numpy().view(np.uint64), np.diff(phrase_bounds))
+            found = _look_up(_join_ranges(own_range.to_pylist()), shape.n_ranges, words, ranges << 32 | phrases)
+            packed = map(pack, found, (word_bounds, word_bounds, phrase_bounds))
+            return pa.table([questions["block"], questions["range"], *packed], ["block", "range", *_Answers._fields])
 
         def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            grams, bounds = _ngram_keys(block["texts"][0].values, shape.order)
-            _, places = np.unique(grams, return_inverse=True)
-            answers = answers.sort_by("range")
-            counts, levels = unpack(answers["counts"], np.int64)[0], unpack(answers["levels"], np.uint8)[0]
-            return pa.table(_scores(block["ids"][0].values, bounds, counts[places[0]], levels[places], shape))
+            answers, kinds = answers.sort_by("range"), (np.int64, np.uint8, np.uint8)
+            found = _Answers(*(unpack(answers[name], kind)[0] for name, kind in zip(_Answers._fields, kinds)))
+            return pa.table(_score_chunk(_unzipped(block["rows"][0]), shape, lambda words, phrases: found))
 
-        blocks = texts.mapInArrow(_as_blocks, "ids array<bigint>, texts array<string>, n_bytes bigint")
-        blocks = materialise(blocks.withColumn("block", F.monotonically_increasing_id()))
+        # Answers follow the order of a block's keys. Sorting makes a task that is run again form the same blocks.
+        ordered = texts.sortWithinPartitions("doc_id", "text")
+        # Asking and scoring both read this one shuffle, so the texts are written once.
+        blocks = ordered.mapInArrow(_zipped_blocks, "block bigint, rows binary").repartition("block")
 
         # When more text is scored than was learnt from, several copies of a range share its questions.
-        n_lanes = math.ceil((blocks.agg(F.sum("n_bytes")).first()[0] or 1) / (shape.n_ranges * RANGE_BYTES))
-        questions = blocks.select("block", "texts").mapInArrow(ask, "block bigint, range bigint, keys binary")
-        questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes))).groupBy("range", "lane")
+        n_lanes = max(1, round(_text_bytes(texts) / (shape.n_ranges * RANGE_BYTES)))
+        questions = blocks.mapInArrow(ask, QUESTIONS).withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
         copies = self.ranges.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-        answers = questions.cogroup(copies.groupBy("range", "lane")).applyInArrow(
-            answer, "block bigint, range bigint, counts binary, levels binary"
-        )
+        asked = questions.groupBy("range", "lane").cogroup(copies.groupBy("range", "lane"))
+        answers = asked.applyInArrow(answer, ANSWERS)
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, SCORES)
 
 
@@ -157,7 +167,7 @@ def fit_language_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12
     if order < 1 or bits_per_entry < 8:
         raise ValueError("order must be at least 1, and bits_per_entry at least 8")
     texts = texts_for_python(docs).select("text")
-    n_ranges = max(MIN_RANGES, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / RANGE_BYTES))
+    n_ranges = max(MIN_RANGES, math.ceil(_text_bytes(texts) / RANGE_BYTES))
 
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (chunk["text"] for chunk in text_chunks(batches))
@@ -165,18 +175,18 @@ def fit_language_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12
             yield _counted_by_range(some, order, n_ranges)
 
     def build_range(parcels: pa.Table) -> pa.Table:
-        keys, places = np.unique(unpack(parcels["keys"], np.uint64)[0], return_inverse=True)
-        counts = np.bincount(places, unpack(parcels["counts"], np.uint32)[0]).astype(np.int64)
-        is_word = keys % 2 == 1
-        is_frequent = is_word & (counts > FULL_BYTE)
+        words, counts = _summed(parcels["words"], np.uint64, parcels["word_counts"])
+        phrases, phrase_counts = _summed(parcels["phrases"], np.uint32, parcels["phrase_counts"])
+        bits = build_filter(np.append(words, phrases), np.append(counts, phrase_counts), bits_per_entry)
+        is_frequent = counts > FULL_BYTE
         row = {
             "range": parcels["range"][0].as_py(),
-            "n_tokens": int(counts[is_word].sum()),
-            "words": keys[is_word].tobytes(),
-            "counts": np.minimum(counts[is_word], FULL_BYTE).astype(np.uint8).tobytes(),
-            "frequent_words": keys[is_frequent].tobytes(),
+            "n_tokens": int(counts.sum()),
+            "words": words.tobytes(),
+            "counts": np.minimum(counts, FULL_BYTE).astype(np.uint8).tobytes(),
+            "frequent_words": words[is_frequent].tobytes(),
             "excess": (counts[is_frequent] - FULL_BYTE).tobytes(),
-            "filter": build_filter(keys, counts, bits_per_entry).tobytes(),
+            "filter": bits.tobytes(),
         }
         return pa.Table.from_pylist([row])
 
@@ -216,8 +226,12 @@ def _entries(keys: np.ndarray, level: int, n_words: int | np.ndarray) -> tuple[n
     return range_of(hashes, n_words), masks
 
 
-def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row ``n - 1`` has the key of the n-gram that ends at each token; only single tokens have odd keys.
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _ngram_keys(texts: pa.Array, order: int, n_ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row ``n - 1`` has the key of the n-gram that ends at each token. The upper half of a phrase's key is its range.
 
     Each text's run, given by the bounds, has a boundary at both ends. Keys that reach back beyond it mean nothing.
     """
@@ -225,18 +239,20 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     bounds = bounds_of(np.bincount(owners, minlength=len(texts)) + 2)
     tokens = np.full(bounds[-1], BOUNDARY, np.uint64)
     tokens[np.arange(len(owners)) + 2 * owners + 1] = word_hashes(words)
-    keys = np.stack([np.roll(window_hashes(tokens, n), n - 1) for n in range(1, order + 1)]) << 1
-    keys[0] |= 1
-    return keys, bounds
+    hashes = (np.roll(window_hashes(tokens, n), n - 1) for n in range(2, order + 1))
+    phrases = (range_of(own, n_ranges).view(np.uint64) << 32 | own.astype(np.uint32) for own in hashes)
+    return np.stack([tokens, *phrases]), bounds
 
 
 def _history_lengths(bounds: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
 
 
-def _occurrences(texts: pa.Array, order: int) -> np.ndarray:
-    keys, bounds = _ngram_keys(texts, order)
-    return keys[_history_lengths(bounds) >= np.maximum(np.arange(order), 1)[:, None]]
+def _occurrences(texts: pa.Array, order: int, n_ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all tokens, and of all phrases that lie within one text."""
+    keys, bounds = _ngram_keys(texts, order, n_ranges)
+    history = _history_lengths(bounds)
+    return keys[0, history > 0], keys[1:][history >= np.arange(1, order)[:, None]]
 
 
 def _count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -246,16 +262,40 @@ def _count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.diff(bounds.astype(np.uint32))
 
 
+def _summed(keys: pa.ChunkedArray, kind: type, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some parcels and their total counts."""
+    distinct, places = np.unique(unpack(keys, kind)[0], return_inverse=True)
+    return distinct, np.bincount(places, unpack(counts, np.uint32)[0]).astype(np.int64)
+
+
+def _by_range(words: np.ndarray, phrases: np.ndarray, n_ranges: int) -> tuple[dict, np.ndarray, np.ndarray]:
+    """Sorted keys as one parcel for each range that has any, with the bounds of the parcels in both arrays."""
+    owners = range_of(words, n_ranges), (phrases >> 32).view(np.int64)
+    ranges = np.union1d(*(runs_of(own)[0] for own in owners))
+    word_bounds, phrase_bounds = (own.searchsorted(np.append(ranges, n_ranges)) for own in owners)
+    keys = {"words": pack(words, word_bounds), "phrases": pack(phrases.astype(np.uint32), phrase_bounds)}
+    return {"range": ranges, **keys}, word_bounds, phrase_bounds
+
+
 def _counted_by_range(chunks: list[pa.Array], order: int, n_ranges: int) -> pa.RecordBatch:
-    keys, counts = _count(np.concatenate([_occurrences(texts, order) for texts in chunks]))
-    ranges, bounds = runs_of(range_of(keys, n_ranges))
-    return pa.record_batch({"range": ranges, "keys": pack(keys, bounds), "counts": pack(counts, bounds)})
+    seen = zip(*(_occurrences(texts, order, n_ranges) for texts in chunks))
+    (words, word_counts), (phrases, phrase_counts) = (_count(np.concatenate(keys)) for keys in seen)
+    parcels, word_bounds, phrase_bounds = _by_range(words, phrases, n_ranges)
+    counts = {"word_counts": pack(word_counts, word_bounds), "phrase_counts": pack(phrase_counts, phrase_bounds)}
+    return pa.record_batch({**parcels, **counts})
+
 
+def _zipped_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk of texts as one numbered row, compressed more tightly than a shuffle's own codec would."""
+    for block, chunk in enumerate(text_chunks(batches), TaskContext.get().partitionId() << 32):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(chunk)
+        yield pa.record_batch({"block": [block], "rows": [sink.getvalue().to_pybytes()]})
 
-def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        ids, texts = (pa.ListArray.from_arrays([0, len(chunk)], column) for column in chunk.columns)
-        yield pa.record_batch({"ids": ids, "texts": texts, "n_bytes": [chunk["text"].nbytes]})
+
+def _unzipped(rows: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_py()).read_next_batch()
 
 
 def _join_ranges(rows: Iterable[Mapping]) -> dict[str, bytearray]:
@@ -271,14 +311,19 @@ def _join_ranges(rows: Iterable[Mapping]) -> dict[str, bytearray]:
     return tables
 
 
-def _look_up(tables: Mapping[str, bytearray], n_ranges: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key, its exact count if it is a word's, and its level in the filter."""
+def _look_up(tables: Mapping[str, bytearray], n_ranges: int, words: np.ndarray, phrases: np.ndarray) -> _Answers:
     ranges, sizes = (np.frombuffer(tables[name], np.int64) for name in ("range", "size"))
-    words, counts, frequent_words, excess, bits = (np.frombuffer(tables[name], kind) for name, kind in ARRAYS.items())
-    own = range_of(keys, n_ranges)
-    starts, sizes = _value_or_zero(ranges, bounds_of(sizes), own), _value_or_zero(ranges, sizes, own)
-    exact = _value_or_zero(words, counts, keys) + _value_or_zero(frequent_words, excess, keys)
-    return exact, probe_filter(bits, keys, starts, sizes)
+    known, counts, frequent, excess, bits = (np.frombuffer(tables[name], kind) for name, kind in ARRAYS.items())
+
+    def levels(keys: np.ndarray, own: np.ndarray) -> np.ndarray:
+        starts = _value_or_zero(ranges, bounds_of(sizes), own)
+        return probe_filter(bits, keys, starts, _value_or_zero(ranges, sizes, own))
+
+    return _Answers(
+        counts=_value_or_zero(known, counts, words) + _value_or_zero(frequent, excess, words),
+        word_levels=levels(words, range_of(words, n_ranges)),
+        phrase_levels=levels(phrases & 0xFFFFFFFF, (phrases >> 32).view(np.int64)),
+    )
 
 
 def _value_or_zero(known: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -288,6 +333,18 @@ def _value_or_zero(known: np.ndarray, values: np.ndarray, wanted: np.ndarray) ->
     return np.where(known[places] == wanted, values[places], 0)
 
 
+def _score_chunk(
+    chunk: pa.RecordBatch, shape: Shape, answer: Callable[[np.ndarray, np.ndarray], _Answers]
+) -> pa.RecordBatch:
+    """Score some texts from the answers for their distinct words and phrases, which are asked in ascending order."""
+    keys, bounds = _ngram_keys(chunk["text"], shape.order, shape.n_ranges)
+    words, word_places = np.unique(keys[0], return_inverse=True)
+    phrases, phrase_places = np.unique(keys[1:], return_inverse=True)
+    found = answer(words, phrases)
+    levels = np.vstack([found.word_levels[word_places], found.phrase_levels[phrase_places]])
+    return _scores(chunk["doc_id"], bounds, found.counts[word_places], levels, shape)
+
+
 def _scores(ids: pa.Array, bounds: np.ndarray, exact: np.ndarray, levels: np.ndarray, shape: Shape) -> pa.RecordBatch:
     """Sum each text's log probabilities, given the exact count of every token and the levels of its n-grams."""
     history = _history_lengths(bounds)

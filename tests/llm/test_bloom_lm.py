@@ -70,6 +70,14 @@ def test_odd_documents_score_alike_by_broadcast_and_by_ranges(spark, as_if_large
     assert in_order(model.score(docs, max_broadcast_bytes=0)) == scored
 
 
+def test_scoring_by_ranges_shuffles_the_texts_once(spark):
+    docs = frame(spark, [(number, prose(number, 50)) for number in range(20)])
+    scored = fit_language_model(docs).score(docs, max_broadcast_bytes=0)
+    assert len(scored.collect()) == 20
+    plan = scored._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "ReusedExchange" in plan and plan.count("_zipped_blocks") == 1
+
+
 def test_word_order_counts_for_the_model_but_not_for_the_base(spark):
     text = prose(1, 200)
     model = fit_language_model(frame(spark, [(number, prose(number % 10, 200)) for number in range(100)]))
