@@ -73,6 +73,11 @@ def best_matches(queries: DataFrame, targets: DataFrame, scorer: Scorer, n: int,
     return _Search(scorer, _values(queries), _values(targets), n, skip_self, load).run(queries, targets)
 
 
+def find_hubs(queries: DataFrame, targets: DataFrame) -> list[Any]:
+    """The elements at which too many rows of the two tables meet to join on them; at most ``1 / HUB_SHARE``."""
+    return _measure_load(queries, targets).hubs
+
+
 class _Load(NamedTuple):
     hubs: list[Any]
     ordinary_links: float
@@ -81,12 +86,12 @@ class _Load(NamedTuple):
     target_rows: float
 
 
-def _measure_load(queries: DataFrame, targets: DataFrame, find_hubs: bool = True) -> _Load:
+def _measure_load(queries: DataFrame, targets: DataFrame, with_hubs: bool = True) -> _Load:
     both = queries.select("element", F.lit(1.0).alias("asks")).union(targets.select("element", F.lit(0.0)))
     counts = both.groupBy("element").agg(F.sum("asks").alias("asks"), F.sum(1 - F.col("asks")).alias("offers"))
     load = counts.withColumn("links", F.col("asks") * F.col("offers"))
     totals = load.agg(*[F.nvl(F.sum(name), F.lit(0.0)).alias(name) for name in ("asks", "offers", "links")])
-    busiest = load.orderBy(F.desc("links"), "element").limit(int(1 / HUB_SHARE) if find_hubs else 0)
+    busiest = load.orderBy(F.desc("links"), "element").limit(int(1 / HUB_SHARE) if with_hubs else 0)
     by_element = {row.element: row for row in busiest.unionByName(totals, allowMissingColumns=True).collect()}
 
     total = by_element.pop(None)
@@ -242,7 +247,7 @@ class _Search(NamedTuple):
         """Rank by links or by matrix products, whichever has fewer steps."""
         queries = self._unpivot(examples, "id", self.query_values)
         targets = self._unpivot(contenders, "other_id", self.target_values)
-        load = _measure_load(queries, targets, find_hubs=False)
+        load = _measure_load(queries, targets, with_hubs=False)
         if len(self.hubs) > 1:
             n_queries, n_targets = examples.count(), contenders.count()
             if n_queries * n_targets < load.ordinary_links:

@@ -20,19 +20,18 @@ from pyspark.sql import functions as F
 
 from kinrank.functions.link_sums import Numbers, Scorer, ratio
 from kinrank.functions.numeric import clamp
-from kinrank.operators.joins import lookup, pair_join
+from kinrank.operators.joins import lookup
 from kinrank.operators.matching import best_matches
 from kinrank.operators.overlap import (
     ID_PAIR,
     as_other,
-    first_copies,
     memberships,
     set_sizes,
     shared_by,
     shared_by_all,
     sized_pairs,
 )
-from kinrank.operators.ranking import latest, top_n
+from kinrank.operators.rank_matching import best_by_order
 from kinrank.session import materialise
 
 # A variance below this share of the sum of squares, per summed term, is rounding noise on constant ratings.
@@ -147,8 +146,7 @@ def nearest_users(
     known = chosen.values(ratings)
     queries = known if profiles is None else chosen.values(profiles)
     if chosen.ranked:
-        scored = _score_shared(_shared_twice_or_more(queries, first_copies(known, n + 1)), chosen)
-        matches = top_n(scored.where(F.isnotnull("score")), n, ["id"], ties="other_id")
+        matches = best_by_order(queries, known, lambda shared: _score_shared(shared, chosen), n)
     else:
         matches = best_matches(queries, as_other(known, "element"), chosen.scorer, n, skip_self=True)
     sim = _within_bounds(F.col("score")).alias("sim")
@@ -189,21 +187,6 @@ def _compare_selves(values: DataFrame) -> DataFrame:
     )
 
 
-def _shared_twice_or_more(queries: DataFrame, known: DataFrame) -> DataFrame:
-    """The shared items of all pairs with at least two, and of some with one.
-
-    Such a pair shares an item other than the query's most popular one. That item is therefore left out of the join,
-    where it would cost most, and looked up afterwards for the pairs that were found.
-    """
-    targets = as_other(known, "element")
-    by_audience = lookup(queries, known.groupBy("element").count(), ["element"], "inner")
-    favourite = materialise(latest(by_audience, ["id"], ["count", "element"]).drop("count"))
-    others = queries.join(favourite, ["id", "element"], "left_anti")
-    met = materialise(pair_join(others, targets, ["element"], ["id"]).where(F.col("id") != F.col("other_id")))
-    probes = lookup(met.select(*ID_PAIR).distinct(), favourite, ["id"], "inner")
-    return met.unionByName(lookup(probes, targets, ["other_id", "element"], "inner"))
-
-
 def _with_ranks(shared: DataFrame) -> DataFrame:
     pair = Window.partitionBy(*ID_PAIR)
     ranks = {name: F.row_number().over(pair.orderBy(name, "element")) for name in ("value", "other_value")}

@@ -45,13 +45,26 @@ def ratings(spark, profiles):
     return materialise(frame(spark, rows, CURRENT))
 
 
-@pytest.mark.parametrize("measure", ["euclidean", "pearson", "tanimoto"])
+@pytest.mark.parametrize("measure", ["euclidean", "pearson", "spearman", "tanimoto"])
 def test_nearest_users(profiles, ratings, route, measure):
     assert_rows(similarity.nearest_users(ratings, measure, 3), brute_force.nearest_users(profiles, measure, 3))
 
 
-def test_nearest_users_by_rank_correlation(profiles, ratings):
-    assert_rows(similarity.nearest_users(ratings, "spearman", 3), brute_force.nearest_users(profiles, "spearman", 3))
+def test_rank_correlation_of_some_profiles_under_the_plans_for_large_tables(profiles, ratings, as_if_large):
+    assert len(matching.find_hubs(*[ratings.toDF("id", "element", "value")] * 2)) > 1
+    found = similarity.nearest_users(ratings, "spearman", 40, profiles=ratings.where("user_id % 5 != 0"))
+    assert_rows(found, [row for row in brute_force.nearest_users(profiles, "spearman", 40) if row[0] % 5])
+
+
+def test_rank_correlation_never_pairs_the_raters_of_three_popular_items(spark):
+    """The plain plan would make 10.8 billion links. Even and odd users put the popular items in opposite orders."""
+    users = spark.range(60_000).withColumnRenamed("id", "user_id")
+    rated = users.selectExpr("user_id", "explode(array(-3, -2, -1, user_id div 3)) AS item_id")
+    ratings = rated.selectExpr("*", "double(if(item_id < 0, if(user_id % 2 = 0, -item_id, 4 + item_id), 5)) AS rating")
+    found = materialise(similarity.nearest_users(materialise(ratings), "spearman", 2))
+    assert found.where("sim = 1").count() == found.count() == 120_000
+    expected = [(0, 1, 2, 1.0, 4), (0, 2, 4, 1.0, 3), (777, 1, 1, 1.0, 3), (777, 2, 3, 1.0, 3)]
+    assert_rows(found.where("user_id in (0, 777)"), expected)
 
 
 def test_slope_one_lists(profiles, ratings, route):
