@@ -2,6 +2,7 @@
 
 Every vector keeps a short list of its nearest neighbours so far. The lists start from cells cut by random hyperplanes.
 Then, round by round, the vectors around a common neighbour are compared with each other, until no close pair turns up.
+All pairs of a cell are compared however large it is, in tiles of bounded size.
 A list that holds nothing but links is saturated, and is doubled. Vectors that saturate even the longest list are
 compared exactly with the others like them in their component, in tiles, so the length of lists limits no result.
 
@@ -34,8 +35,9 @@ SEED_MISS_RATE = 0.005
 # The most vectors, about, that one task takes on either side of a comparison.
 PANEL_ROWS = 1024
 
-# An entry of a neighbour list. One without a cosine only says that links connect the two nodes.
-EDGES = "node bigint, other bigint, cosine double"
+# An entry of a neighbour list. One without a cosine only says that links connect the two nodes. A node is crowded if
+# its links saturate the longest list.
+EDGES = "node bigint, other bigint, cosine double, crowded boolean"
 
 
 @dataclass(frozen=True)
@@ -142,32 +144,61 @@ def _descend(nodes: DataFrame, graph: DataFrame, settings: Descent) -> DataFrame
 
 
 def _refine(graph: DataFrame | None, cells: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
-    """Compare the vectors within each cell, a large one in parts, and merge what is found into the lists."""
-    cells = materialise(cells)
-    large = cells.groupBy("cell").agg(F.ceil(F.count("*") / PANEL_ROWS).alias("n_parts")).where("n_parts > 1")
-    filled = lookup(lookup(cells, large, ["cell"]), nodes.select("node", "digest", "vector"), ["node"], "inner", cells)
-    part = F.pmod(F.xxhash64("digest", "n_parts"), F.nvl("n_parts", F.lit(1)))
-    parts = filled.select("cell", part.alias("part"), "node", "vector").groupBy("cell", "part")
-    found = parts.applyInArrow(lambda cell: _compare(cell, settings), EDGES).withColumn("fresh", F.lit(True))
+    """Compare all vectors that share a cell, and merge what is found into the lists."""
+    tiles = _cell_tiles(materialise(cells), nodes).groupBy("cell", "tile")
+    found = tiles.applyInArrow(lambda tile: _compare(tile, settings), EDGES).withColumn("fresh", F.lit(True))
     if graph is not None:
-        found = found.union(graph.select("node", "other", "cosine", F.lit(False)))
+        found = found.union(graph.select("node", "other", "cosine", "crowded", F.lit(False)))
 
-    own_list = Window.partitionBy("node")
+    own_list, is_link = Window.partitionBy("node"), F.col("cosine") >= settings.threshold
     edges = found.groupBy("node", "other", F.col("cosine").isNull())
-    ranked = edges.agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh")).select(
+    edges = edges.agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"), F.max("crowded").alias("crowded"))
+    ranked = edges.select(
         "node",
         "other",
         "cosine",
         "fresh",
         F.row_number().over(own_list.orderBy(F.desc("cosine"), "other")).alias("rank"),
-        F.count_if(F.col("cosine") >= settings.threshold).over(own_list).alias("n_links"),
+        F.count_if(is_link).over(own_list).alias("n_links"),
+        F.max("crowded").over(own_list).alias("crowded"),
     )
     n_links = F.least("n_links", F.lit(settings.max_neighbours)).cast("int")
-    kept = ranked.where(F.col("cosine").isNull() | (F.col("rank") <= F.lit(_list_lengths(settings))[n_links]))
-    crowded = n_links == settings.max_neighbours
+    crowded = F.col("crowded") | (n_links == settings.max_neighbours)
+    is_listed = (F.col("rank") <= F.lit(_list_lengths(settings))[n_links]) & (is_link | ~crowded)
+    kept = ranked.where(F.col("cosine").isNull() | is_listed)
     return materialise(kept.select("node", "other", "cosine", "fresh", crowded.alias("crowded")))
 
 
+def _cell_tiles(cells: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The cells' vectors as tiles, so that any two that share a cell meet. A large cell is cut into several panels.
+
+    A group of near copies fills a large cell for every set of hyperplanes. A node's home is the largest of its cells,
+    and nodes with the same home meet there. So the largest party of guests in a cell, those from one other home, gets
+    panels of its own, which meet all the cell's other panels but not each other.
+    """
+    large = materialise(cells.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > PANEL_ROWS))
+    filled = lookup(cells, nodes.select("node", "vector"), ["node"], "inner")
+    panel = partner = F.lit(0)
+    if not large.isEmpty():
+        members = lookup(cells, large, ["cell"], "inner")
+        homes = materialise(members.groupBy("node").agg(F.max(F.struct("size", "cell"))["cell"].alias("home")))
+        parties = members.join(homes, "node").groupBy("cell", "size", F.col("home").alias("party"))
+        parties = parties.agg(F.count_if(F.col("home") != F.col("cell")).alias("n_guests"))
+        layouts = parties.groupBy("cell", "size").agg(F.max(F.struct("n_guests", "party")).alias("largest"))
+        layouts = materialise(layouts.select("cell", "size", "largest.*"))
+        filled = lookup(lookup(filled, homes, ["node"], keys_as_in=cells), layouts, ["cell"], keys_as_in=cells)
+
+        is_guest = (F.col("home") == F.col("party")) & (F.col("n_guests") > 0)
+        host_panels = F.nvl(F.ceil((F.col("size") - F.col("n_guests")) / PANEL_ROWS), F.lit(1))
+        guest_panels = F.nvl(F.ceil(F.col("n_guests") / PANEL_ROWS), F.lit(0))
+        lot = F.xxhash64("node")
+        panel = F.when(is_guest, host_panels + F.pmod(lot, guest_panels)).otherwise(F.pmod(lot, host_panels))
+        n_partners = F.when(is_guest, host_panels).otherwise(host_panels + guest_panels)
+        filled, partner = filled.where(host_panels > 0), F.explode(F.sequence(F.lit(0), n_partners - 1))
+    placed = filled.select("cell", "node", "vector", panel.alias("panel"), partner.alias("partner"))
+    return as_tiles(placed).drop("panel", "partner")
+
+
 def _list_lengths(settings: Descent) -> np.ndarray:
     """By a node's number of links, the length of its list: doubled for as long as the links would saturate it."""
     n_links = np.arange(settings.max_neighbours + 1)
@@ -175,26 +206,37 @@ def _list_lengths(settings: Descent) -> np.ndarray:
     return np.minimum(settings.n_neighbours << doublings, settings.max_neighbours)
 
 
-def _compare(cell: pa.Table, settings: Descent) -> pa.Table:
-    """Each member's nearest others in the cell, and an entry that ties it to what links connect it with there."""
-    cell = cell.sort_by("node")
-    nodes, units = cell["node"].to_numpy(), _unit_rows(cell["vector"])
-    cosines = units @ units.T
-    np.fill_diagonal(cosines, -np.inf)
-    links = cosines >= settings.threshold
+def _compare(tile: pa.Table, settings: Descent) -> pa.Table:
+    """Each member's nearest on the tile's other side, and an entry that ties it to what links connect it with there.
+
+    A crowded member gets only the tie, as its links are counted without its list.
+    """
+    tile = tile.sort_by("node")
+    nodes, units, (left, right) = tile["node"].to_numpy(), _unit_rows(tile["vector"]), tile_sides(tile)
+    cosines = units[left] @ units[right].T
+    sides = [(left, right, cosines)]
+    if np.array_equal(left, right):
+        np.fill_diagonal(cosines, -np.inf)
+    else:
+        sides.append((right, left, cosines.T))
+    links = np.zeros((len(nodes), len(nodes)), bool)
+    links[np.ix_(left, right)] = cosines >= settings.threshold
+    n_links = (links | links.T).sum(axis=1)
+    crowded = n_links >= settings.max_neighbours
+
+    def entries(rows: np.ndarray, others: np.ndarray, values: pa.Array) -> pa.Table:
+        return pa.table({"node": nodes[rows], "other": nodes[others], "cosine": values, "crowded": crowded[rows]})
 
-    lengths = np.minimum(_list_lengths(settings).take(links.sum(axis=1), mode="clip"), len(nodes) - 1)
-    rows, places = np.nonzero(np.arange(lengths.max()) < lengths[:, None])
-    nearest = np.argsort(-cosines, axis=1, kind="stable")[rows, places]
     roots = local_roots(nodes, links)
-    tied = np.flatnonzero(roots != np.arange(len(nodes)))
-    return pa.table(
-        {
-            "node": nodes[np.concatenate([rows, tied])],
-            "other": nodes[np.concatenate([nearest, roots[tied]])],
-            "cosine": pa.concat_arrays([pa.array(cosines[rows, nearest]), pa.nulls(len(tied), pa.float64())]),
-        }
-    )
+    tied = np.flatnonzero((roots != np.arange(len(nodes))) | crowded)
+    found = [entries(tied, roots[tied], pa.nulls(len(tied), pa.float64()))]
+    for own, others, values in sides:
+        listed, values = own[~crowded[own]], values[~crowded[own]]
+        lengths = np.minimum(_list_lengths(settings)[n_links[listed]], min(len(others), len(nodes) - 1))
+        rows, places = np.nonzero(np.arange(lengths.max(initial=0)) < lengths[:, None])
+        nearest = np.argsort(-values, axis=1, kind="stable")[rows, places]
+        found.append(entries(listed[rows], others[nearest], pa.array(values[rows, nearest])))
+    return pa.concat_tables(found).combine_chunks()
 
 
 def _keep_links(graph: DataFrame, nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -49,6 +50,37 @@ def test_crowds_beyond_the_longest_list_are_counted_exactly(spark, as_if_large_c
     assert in_order(linked.drop("audited_recall")) == expected_links(rows)
 
 
+def test_a_group_of_many_panels_keeps_its_edge_vectors_and_its_only_bridge(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "PANEL_ROWS", 24)
+    chance, axes = np.random.default_rng(0), np.eye(32)
+
+    def turned(degrees, axis):
+        return math.cos(math.radians(degrees)) * axes[0] + math.sin(math.radians(degrees)) * axes[axis]
+
+    # A link spans 18 degrees at most. Both ends of the bridge are crowded, and each edge vector has a single link.
+    groups = np.repeat([turned(0, 1), turned(39, 1)], [300, 100], axis=0) + 0.002 * chance.standard_normal((400, 32))
+    bridge = [turned(13, 1), turned(26, 1)]
+    edges = [turned(degrees, axis) for axis in range(2, 22) for degrees in (10, 23)]
+    rows = list(enumerate(chance.permutation([*groups, *bridge, *edges]).tolist()))
+    expected = expected_links(rows)
+    assert {row[2] for row in expected} == {0} and sum(row[1] == 1 for row in expected) == 20
+    linked = link_vectors(embeddings(spark, rows), Descent(n_neighbours=2, max_neighbours=8))
+    assert in_order(linked.drop("audited_recall")) == expected
+
+
+def test_all_pairs_of_overlapping_cells_meet_in_bounded_tiles(spark, as_if_large_corpus, monkeypatch):
+    monkeypatch.setattr(nn_descent, "PANEL_ROWS", 16)
+    cells = [range(120), range(120), range(20, 100), range(60, 150), range(110, 190), range(185, 195), range(200, 240)]
+    members = spark.createDataFrame([(cell, node) for cell, own in enumerate(cells) for node in own], ["cell", "node"])
+    nodes = spark.range(240).select(F.col("id").alias("node"), F.array(F.lit(1.0)).alias("vector"))
+    sides = (F.collect_list(F.when(F.col(side), F.col("node"))).alias(side) for side in ("left", "right"))
+    tiles = nn_descent._cell_tiles(members, nodes).groupBy("cell", "tile").agg(*sides).collect()
+    met = {frozenset(pair) for tile in tiles for pair in product(tile.left, tile.right)}
+    assert met == {frozenset(pair) for own in cells for pair in product(own, own)}
+    assert max(len(side) for tile in tiles for side in (tile.left, tile.right)) <= 32
+    assert {tile.cell for tile in tiles} == {1, 3, 4, 5, 6}
+
+
 def test_descent_completes_a_poor_start_and_the_audit_reports_what_it_cannot(spark, monkeypatch):
     monkeypatch.setattr(nn_descent, "SEED_CELL_ROWS", 4)
     monkeypatch.setattr(nn_descent, "SEED_MISS_RATE", 0.5)
