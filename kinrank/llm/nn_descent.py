@@ -35,6 +35,9 @@ SEED_MISS_RATE = 0.005
 # The most vectors, about, that one task takes on either side of a comparison.
 PANEL_ROWS = 1024
 
+# The most blocks that the audit holds in memory for one scan of the vectors. Further blocks take further scans.
+AUDIT_BLOCKS_PER_SCAN = 8
+
 # An entry of a neighbour list. One without a cosine only says that links connect the two nodes. A node is crowded if
 # its links saturate the longest list.
 EDGES = "node bigint, other bigint, cosine double, crowded boolean"
@@ -44,8 +47,10 @@ EDGES = "node bigint, other bigint, cosine double, crowded boolean"
 class Descent:
     """Settings of the search.
 
-    Lists start at ``n_neighbours`` entries and grow to ``max_neighbours``. The audit collects ``audit_rows`` vectors,
-    and while their recall is below ``min_recall`` the search is extended, up to ``max_attempts`` times in all.
+    Lists start at ``n_neighbours`` entries and grow to ``max_neighbours``. The audit takes blocks of about
+    ``audit_rows`` distinct vectors until it has seen ``audit_linked`` that have a link. The rarer links are, the longer
+    it takes, and a table with fewer linked vectors than that has all its pairs compared. While the recall is below
+    ``min_recall`` the search is extended, up to ``max_attempts`` times in all.
     """
 
     threshold: float = 0.95
@@ -55,6 +60,7 @@ class Descent:
     min_recall: float = 0.99
     max_attempts: int = 4
     seed: int = 0
+    audit_linked: int = 64
 
 
 def link_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFrame:
@@ -62,7 +68,8 @@ def link_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFr
 
     Two vectors link if their cosine is at least the threshold. ``component_id`` is the smallest id reachable by links,
     and the row with that id is kept. ``audited_recall`` is the mean share of true links found for the audited vectors
-    that have any, or 1. A recall that stays too low raises a warning.
+    that have any. Exact copies are not audited, so it is null if no two distinct vectors link. A recall that stays too
+    low raises a warning.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing, and vectors of
     different lengths never link. Every row stands for itself: repeated rows link with each other, and a row without an
@@ -71,6 +78,8 @@ def link_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFr
     """
     if not 0 < settings.threshold < 1 or not 1 <= settings.n_neighbours <= settings.max_neighbours:
         raise ValueError("threshold must lie between 0 and 1, and n_neighbours between 1 and max_neighbours")
+    if min(settings.audit_rows, settings.audit_linked) < 1:
+        raise ValueError("audit_rows and audit_linked must be at least 1")
     vector = F.col("embedding").cast("array<double>")
     digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
     members = embeddings.select(
@@ -82,18 +91,18 @@ def link_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFr
         labelled = materialise_outside(unfold_copies(members.drop("vector"), nodes, roots, counts))
 
     kept = F.nvl(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept")
-    audited = F.lit(recall).alias("audited_recall")
+    audited = F.lit(recall).cast("double").alias("audited_recall")
     return labelled.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept, audited)
 
 
-def _search(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame, float]:
+def _search(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame, float | None]:
     """The nodes' roots and link counts, and the recall that the last audit measured."""
     graph = None
     for attempt in range(max(settings.max_attempts, 1)):
         graph = _descend(nodes, _refine(graph, _seed_cells(nodes, settings, attempt), nodes, settings), settings)
         roots, counts = _keep_links(graph, nodes, settings)
         recall = _audit(nodes, counts, settings, attempt)
-        if recall >= settings.min_recall:
+        if recall is None or recall >= settings.min_recall:
             break
     else:
         warnings.warn(f"the audit found only {recall:.1%} of its links", stacklevel=3)
@@ -267,26 +276,40 @@ def _count_exactly(crowds: DataFrame, threshold: float) -> DataFrame:
     return tiles.groupBy("root", "tile").applyInArrow(multiply, TILE_REPORT)
 
 
-def _audit(nodes: DataFrame, counts: DataFrame, settings: Descent, attempt: int) -> float:
-    """Compare a bounded sample with all vectors, and return the mean share of its links that the search has found."""
-    lot = F.xxhash64(F.lit(settings.seed), F.lit(attempt), "digest")
-    thinned = nodes.where(F.pmod(lot, F.lit(max(nodes.count() // (2 * settings.audit_rows), 1))) == 0)
-    sample = thinned.orderBy(lot, "node").limit(settings.audit_rows).select("node", "vector").toArrow().combine_chunks()
-    panels = [(rows["node"].to_numpy(), units) for rows, units in _panels(sample.to_batches())]
+def _audit(nodes: DataFrame, counts: DataFrame, settings: Descent, attempt: int) -> float | None:
+    """The mean share of true links that the search has found for sampled vectors, or None if no vector has a link.
+
+    Blocks of vectors are compared with all others until enough linked ones have been seen, or no block is left.
+    """
+    n_blocks = math.ceil(nodes.count() / settings.audit_rows)
+    block = F.pmod(F.xxhash64(F.lit(settings.seed), F.lit(attempt), "digest"), F.lit(n_blocks))
+    start, n_linked, total = 0, 0, 0.0
+    while start < n_blocks and n_linked < settings.audit_linked:
+        end = start + min(3 * start + 1, AUDIT_BLOCKS_PER_SCAN)
+        seen, shares = _audit_sample(nodes.where(block.between(start, end - 1)), nodes, counts, settings.threshold)
+        start, n_linked, total = end, n_linked + seen, total + shares
+    return round(total / n_linked, 9) if n_linked else None
+
+
+def _audit_sample(sample: DataFrame, nodes: DataFrame, counts: DataFrame, threshold: float) -> tuple[int, float]:
+    """How many of a bounded sample's vectors have true links, and the sum of the shares that were found of them."""
+    collected = sample.select("node", "vector").toArrow().combine_chunks()
+    panels = [(rows["node"].to_numpy(), units) for rows, units in _panels(collected.to_batches())]
     queries = nodes.sparkSession.sparkContext.broadcast(panels)
 
     def count_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, units in _panels(batches):
             for audited, probes in queries.value:
                 if probes.shape[1] == units.shape[1]:
-                    links = (probes @ units.T >= settings.threshold) & (audited[:, None] != rows["node"].to_numpy())
+                    links = (probes @ units.T >= threshold) & (audited[:, None] != rows["node"].to_numpy())
                     n_true = links @ rows["copies"].to_numpy()
                     yield pa.record_batch({"node": audited, "n_true": n_true}).filter(n_true > 0)
 
     partial = nodes.select("node", "copies", "vector").mapInArrow(count_links, "node bigint, n_true bigint")
     truth = partial.groupBy("node").agg(F.sum("n_true").alias("n_true")).join(counts, "node", "left")
-    recall = truth.agg(F.avg(F.nvl("n_links", F.lit(0)) / F.col("n_true"))).first()[0]
-    return 1.0 if recall is None else round(recall, 9)
+    n_linked, total = truth.agg(F.count("*"), F.sum(F.nvl("n_links", F.lit(0)) / F.col("n_true"))).first()
+    queries.unpersist()
+    return n_linked, total or 0.0
 
 
 def _panels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

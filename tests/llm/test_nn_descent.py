@@ -91,6 +91,26 @@ def test_descent_completes_a_poor_start_and_the_audit_reports_what_it_cannot(spa
     assert found[0][4] == pytest.approx(recall) and recall > 0.9
 
 
+def test_the_audit_goes_on_until_it_has_seen_the_rare_links(spark, monkeypatch):
+    rows = clustered([*[1] * 400, 2, 2], noise=0.05)
+    missed = next(row[2] for row in expected_links(rows) if row[1])
+    keep_links = nn_descent._keep_links
+
+    def without_one_count(graph, nodes, settings):
+        roots, counts = keep_links(graph, nodes, settings)
+        return roots, counts.join(nodes.where(F.col("first_id") == missed), "node", "left_anti")
+
+    monkeypatch.setattr(nn_descent, "_keep_links", without_one_count)
+    with pytest.warns(UserWarning, match="the audit found only 75.0%"):
+        assert link_vectors(embeddings(spark, rows), Descent(audit_rows=16, max_attempts=1)).first()[4] == 0.75
+
+
+def test_without_links_no_recall_is_claimed(spark):
+    linked = link_vectors(embeddings(spark, clustered([1] * 50, noise=0)), Descent(audit_rows=16))
+    assert dict(linked.dtypes)["audited_recall"] == "double"
+    assert [row.audited_recall for row in linked.collect()] == [None] * 50
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [1e300, 1e299]), (2, [1e300, 1e299]), (None, [1e-310, 0.0]), (3, [1.0, 0.0, 0.0])]
