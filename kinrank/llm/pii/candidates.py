@@ -17,6 +17,9 @@ from kinrank.llm.text import let
 CONTEXT_CHARS = 32
 MIN_SPAN_CHARS = 5
 
+# Cutting a text at an offset reads it from the start, so it is first divided into pages of this many characters.
+PAGE_CHARS = 512
+
 # The kinds of personal data, in the order that breaks ties, each with the words that tend to announce it.
 CUES = {
     "email": "e-?mail|mail|write to|contact",
@@ -143,7 +146,7 @@ FEATURES: dict[str, Callable[[Column], Column]] = {
     "n_letters": _count_of("[A-Za-z]"),
     "n_groups": _count_of("[0-9]++"),
     "own_cue": lambda span: span["own_cue"],
-    "other_cue": lambda span: _announced(span["before"], OTHER_CUES),
+    "other_cue": lambda span: span["other_cue"],
     "assigned": lambda span: span["before"].rlike(r"""[=:] ?["']?\z"""),
     "glued": lambda span: span["before"].rlike(r"(\w|[0-9][./-])\z") | span["after"].rlike(r"^(\w|[./-][0-9])"),
     **{f"generator_{number}": _is_from(number) for number in range(len(GENERATORS))},
@@ -160,13 +163,27 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, fold_in))
 
 
+def paged(text: Column) -> Column:
+    """The text as an array of pages, for ``between``."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0)
+
+
+def between(pages: Column, start: Column, end: Column) -> Column:
+    """The characters of a paged text from ``start`` up to ``end``, which may lie beyond the text."""
+    first, last = (F.floor(offset / PAGE_CHARS).cast("int") for offset in (start, end))
+    nearby = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+    return F.substring(nearby, start % PAGE_CHARS + 1, end - start)
+
+
 def propose(text: Column) -> Column:
     """All generators' matches in a text, with their offsets and surroundings. They may overlap."""
-    searches = []
-    for hint in dict.fromkeys(generator.hint for generator in GENERATORS):
-        own = (_matches_of(text, number) for number, generator in enumerate(GENERATORS) if generator.hint == hint)
-        searches.append(F.when(text.rlike(hint), F.concat(*own)).otherwise(F.array()))
-    return F.concat(*searches)
+
+    def search(hint: str) -> Column:
+        own = [number for number, generator in enumerate(GENERATORS) if generator.hint == hint]
+        found = let(paged(text), lambda pages: F.concat(*(_matches_of(text, pages, number) for number in own)))
+        return F.when(text.rlike(hint), found).otherwise(F.array())
+
+    return F.concat(*map(search, dict.fromkeys(generator.hint for generator in GENERATORS)))
 
 
 def describe(proposed: Column) -> Column:
@@ -180,24 +197,29 @@ def describe(proposed: Column) -> Column:
     return F.transform(proposed, described)
 
 
-def _matches_of(text: Column, number: int) -> Column:
+def _matches_of(text: Column, pages: Column, number: int) -> Column:
     """Spark gives the matches of a pattern and the gaps between them. Their lengths add up to the offsets."""
     generator = GENERATORS[number]
 
     def located(values: Column, gaps: Column) -> Column:
         def span(end: Column, at: Column) -> Column:
-            before = F.substring(gaps[at], -CONTEXT_CHARS, CONTEXT_CHARS)
+            start = end - F.length(values[at])
+            before = between(pages, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+            # A word about a thing is spent on the match that it announces, and does not clear personal data after it.
+            reach = F.length(gaps[at]) + F.coalesce(F.length(F.get(values, at - 1)), F.lit(0))
+            unspent = F.substring(before, -reach, reach)
             fields = {
                 "generator": F.lit(number),
                 "kind": F.lit(generator.kind),
                 "decisive": F.lit(generator.decisive),
-                "start": end - F.length(values[at]),
+                "start": start,
                 "end": end,
                 "value": values[at],
                 "before": before,
-                "after": F.substring(gaps[at + 1], 1, CONTEXT_CHARS),
+                "after": between(pages, end, end + CONTEXT_CHARS),
                 "checked": generator.check(values[at]),
                 "own_cue": _announced(before, CUES[generator.kind]),
+                "other_cue": _announced(unspent, OTHER_CUES),
             }
             is_long_enough = F.length(values[at]) >= MIN_SPAN_CHARS
             return F.when(is_long_enough, F.struct(*(value.alias(name) for name, value in fields.items())))

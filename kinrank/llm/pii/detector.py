@@ -15,15 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.llm.learners import Sample, Tree, boost, lasso_logistic, sigmoid
-from kinrank.llm.pii.candidates import FEATURES, KINDS, describe, propose, running
+from kinrank.llm.pii.candidates import FEATURES, KINDS, between, describe, paged, propose, running
 from kinrank.llm.text import let, unwrap, whole_text
 
 # One text in this many is kept from the trees, to calibrate their scores and to set the thresholds.
 CALIBRATION_FOLDS = 3
 
-# Cutting a text at an offset reads it from the start, so it is first divided into pages of this many characters.
-PAGE_CHARS = 512
-
 
 @dataclass(frozen=True)
 class Detector:
@@ -164,17 +161,12 @@ def _without_contained(spans: Column) -> Column:
 
 def _replace(text: Column, spans: Column) -> Column:
     def rewritten(pages: Column, reached: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            first, last = (F.floor(offset / PAGE_CHARS).cast("int") for offset in (start, end))
-            nearby = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
-            return F.substring(nearby, start % PAGE_CHARS + 1, end - start)
-
         def up_to_end_of(span: Column, at: Column) -> Column:
             placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= reached[at], F.concat(between(reached[at], span["start"]), placeholder))
+            gap = between(pages, reached[at], span["start"])
+            return F.when(span["start"] >= reached[at], F.concat(gap, placeholder))
 
-        tail = between(F.element_at(reached, -1), F.length(text))
+        tail = between(pages, F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to_end_of), ""), tail)
 
-    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0)
-    return let(paged, lambda pages: let(_reached(spans), lambda reached: rewritten(pages, reached)))
+    return let(paged(text), lambda pages: let(_reached(spans), lambda reached: rewritten(pages, reached)))

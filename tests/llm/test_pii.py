@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinrank.llm import queries
+from kinrank.llm.pii.candidates import CONTEXT_CHARS, propose
 from kinrank.llm.pii.detector import cheapest_threshold, fit_detector
 from kinrank.llm.pii.practice import practice_sentences
 from tests.llm.corpus import frame, in_order, keeps_clashing_columns, odd_documents, prose, stored_rows
@@ -81,6 +82,28 @@ def test_context_decides_what_is_redacted(spark, detector):
     assert not re.search("Python|Arrow|Pandas|Exchange", redacted._jdf.queryExecution().executedPlan().toString())
 
 
+def test_an_earlier_match_does_not_hide_a_cue(spark, detector):
+    # The numbers and the password are made up for the test.
+    expected = {
+        "Phone: 202 555 0187, 202 555 0188": "Phone: [PHONE], [PHONE]",
+        "Note: password: hunter22": "Note: password: [SECRET]",
+        "SSN: 000123456, 000123457": "SSN: [SSN], [SSN]",
+        "Invoice 2025550100, (202) 555-0187": "Invoice 2025550100, [PHONE]",
+        "It read 202 555 0187, 202 555 0188": "It read 202 555 0187, 202 555 0188",
+    }
+    redacted = detector.redact(frame(spark, list(enumerate(expected)))).collect()
+    assert [row.text for row in sorted(redacted)] == list(expected.values())
+
+
+def test_the_context_is_the_text_around_a_span_also_across_pages(spark):
+    # The numbers and the password are made up for the test.
+    texts = ["😀" * offset + "202 555 0187,\n202 555 0188 é: password: hunter22" for offset in (0, 5, *range(440, 560))]
+    found = frame(spark, list(enumerate(texts))).select("text", propose(F.col("text")).alias("spans")).collect()
+    for text, spans in found:
+        around = [(text[: span.start][-CONTEXT_CHARS:], text[span.end :][:CONTEXT_CHARS]) for span in spans]
+        assert len(spans) >= 4 and [(span.before, span.after) for span in spans] == around
+
+
 def test_held_out_sentences_are_judged_well(spark, detector):
     rows = detector.find(practice_sentences(spark, variants=1, seed=9).withColumnRenamed("spans", "truth")).collect()
     found = {(row.text, *span[:3]) for row in rows for span in row.spans if not span.certain}
