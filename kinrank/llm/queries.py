@@ -1,4 +1,4 @@
-"""Each corpus operator with its production settings, over a folder of ``documents``, ``labels`` and ``embeddings``.
+"""Each corpus operator with its production settings, over a folder of ``documents`` and the tables beside them.
 
 The results are compact reports, with checksums in place of texts and ids, that can be compared from run to run.
 """
@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrank.llm import bloom_lm, jaccard_join, line_cleaning, mixing, nn_descent, packing, sharding, token_files
+from kinrank.llm import (
+    bloom_lm,
+    certified_packing,
+    jaccard_join,
+    lexical_search,
+    line_cleaning,
+    mixing,
+    nn_descent,
+    packing,
+    phrases,
+    sharding,
+    token_files,
+)
 from kinrank.llm.pii.detector import Detector, fit_detector
 from kinrank.llm.pii.practice import practice_sentences
 from kinrank.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
@@ -135,3 +147,22 @@ def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = line_cleaning.judge_documents(read_corpus_table(spark, sf_dir).select("doc_id", "text"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "lost_share")
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases, of those with two or three words and ten occurrences."""
+    frequent = phrases.frequent_phrases(read_corpus_table(spark, sf_dir), phrases.Mining(min_count=10, max_words=3))
+    return phrases.collocations(frequent, n=2000, absorbed_percent=50)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each ``benchmark`` item best, which is where a leaked item would be found."""
+    docs, items = read_corpus_table(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark")
+    return lexical_search.search(docs, items, lexical_search.Ranking(n=10, k1_tenths=8, b_percent=90))
+
+
+def tightly_packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents, each ended by id 0, into few sequences; report each piece's origin, checksum and place."""
+    docs = read_corpus_table(spark, sf_dir)
+    packed = certified_packing.pack_documents(docs, tokenizer_file(VOCABULARY), end_id=0, capacity=2048)
+    return packed.placed(carry=[F.crc32("ids").alias("ids_crc32")])

@@ -46,6 +46,13 @@ class SharedTokenizer:
         # A worker keeps a broadcast value between tasks, and with it the loaded tokenizer and the memo.
         self._state = spark.sparkContext.broadcast({"definition": definition})
 
+    def __enter__(self) -> SharedTokenizer:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        """Have the workers drop the tokenizer and their memos. Whatever used it must have been computed by now."""
+        self._state.destroy()
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of every text's run of them."""
         if self._by_words:
