@@ -23,21 +23,20 @@ UNSETTLED = 0
 # A group is worked through in slices of about this many links, which fit the processor's cache.
 LINKS_PER_SLICE = 32_768
 
-# A tile of patterns is multiplied for this many queries, and this many hubs, at a time.
-QUERIES_PER_PRODUCT, HUBS_PER_PRODUCT = 64, 4
-
 
 class Scorer(NamedTuple):
     """How links add up to a score.
 
     ``terms`` takes the values of both sides by name and returns the named terms of one link. ``score`` takes the sums
     of those terms and the number of links, ``n_common``. It returns the score, and whether the pair has one, which it
-    never has with fewer than ``min_common`` links.
+    never has with fewer than ``min_common`` links. ``bound`` is optional: it gives the highest score that each query's
+    pattern can have within a cluster of patterns (``functions.hub_patterns``).
     """
 
     terms: Callable[..., dict[str, Any]]
     score: Callable[..., tuple[Any, Any]]
     min_common: int = 1
+    bound: Callable[..., np.ndarray] | None = None
 
     def aggregates(self, **values: Column) -> dict[str, Column]:
         """The aggregate expressions for the sums of a pair's links."""
@@ -88,10 +87,10 @@ def best_in_group(
     for ask, offer in _links_by_query(asks, offers, bundle_of_ask):
         pair_of_link, pairs = pd.factorize(asks.owner[ask] * len(offers.ids) + offers.owner[offer])
         query, target = np.divmod(pairs, len(offers.ids))
-        terms = _terms(scorer, asks.values, ask, offers.values, offer)
+        terms = link_terms(scorer, asks.values, ask, offers.values, offer)
         sums = {name: np.bincount(pair_of_link, term) for name, term in terms.items()}
         for at_query, at_target in zip(asks.at_hubs, offers.at_hubs):
-            for name, term in _terms(scorer, at_query, query, at_target, target).items():
+            for name, term in link_terms(scorer, at_query, query, at_target, target).items():
                 sums[name] += term
         with np.errstate(all="ignore"):
             score, defined = scorer.score(**sums)
@@ -108,44 +107,6 @@ def best_in_group(
     return pa.table({**found, "n_common": found["n_common"].astype(np.int64), "rnk": found["rnk"].astype(np.int32)})
 
 
-def best_at_hubs(
-    asks: pa.Table, offers: pa.Table, scorer: Scorer, own: Sequence[str], other: Sequence[str], n_hubs: int, n: int
-) -> pa.Table:
-    """``(id, other_id, score)``: each query pattern's best target patterns in one tile, without forming any link.
-
-    Queries hold few different values at a hub. The terms are worked out once per such value and target, and a matrix
-    product adds up those that each query selects.
-    """
-    ids, other_ids = asks["id"].to_numpy(), offers["other_id"].to_numpy()
-    offered = [{name: offers[hub_column(name, hub)].to_numpy() for name in other} for hub in range(n_hubs)]
-    parts = []
-    for start in range(0, len(asks), QUERIES_PER_PRODUCT):
-        some, sums = asks.slice(start, QUERIES_PER_PRODUCT), {}
-        for hubs in np.array_split(range(n_hubs), range(HUBS_PER_PRODUCT, n_hubs, HUBS_PER_PRODUCT)):
-            selectors, terms = zip(*(_terms_by_value(scorer, some, own, hub, offered[hub]) for hub in hubs))
-            for name in terms[0]:
-                sums[name] = sums.get(name, 0) + np.hstack(selectors) @ np.vstack([each[name] for each in terms])
-        with np.errstate(all="ignore"):
-            score, defined = scorer.score(**sums)
-        key = np.where(defined, np.rint(score * RANKING_SCALE), -np.inf)
-        last = max(len(offers) - n, 0)
-        query, target = np.nonzero(defined & (key >= np.partition(key, last)[:, last, None]))
-        best, _ = _first_n(query, other_ids[target], score[query, target], n)
-        query, target = query[best], target[best]
-        parts.append(pa.table({"id": ids[start + query], "other_id": other_ids[target], "score": score[query, target]}))
-    return pa.concat_tables(parts)
-
-
-def _terms_by_value(
-    scorer: Scorer, asks: pa.Table, own: Sequence[str], hub: int, offered: Arrays
-) -> tuple[np.ndarray, Arrays]:
-    """Which of the distinct values at a hub each query holds, if any, and those values' terms with every target."""
-    values = np.column_stack([asks[hub_column(name, hub)].to_numpy() for name in own])
-    distinct = np.unique(values[~np.isnan(values[:, 0])], axis=0)
-    selector = (values[:, None] == distinct).all(axis=2).astype(np.float64)
-    return selector, _terms(scorer, dict(zip(own, distinct.T)), np.s_[:, None], offered, np.s_[None, :])
-
-
 def _links_by_query(asks: _Entries, offers: _Entries, bundle_of_ask: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The entry numbers at both ends of every link, in slices that never split a query."""
     n_links, first_offer = offers.lengths[bundle_of_ask], (np.cumsum(offers.lengths) - offers.lengths)[bundle_of_ask]
@@ -157,7 +118,7 @@ def _links_by_query(asks: _Entries, offers: _Entries, bundle_of_ask: np.ndarray)
         yield np.repeat(part, counts), np.arange(counts.sum()) + np.repeat(shift, counts)
 
 
-def _terms(scorer: Scorer, own: Arrays, own_at: np.ndarray, other: Arrays, other_at: np.ndarray) -> Arrays:
+def link_terms(scorer: Scorer, own: Arrays, own_at: np.ndarray, other: Arrays, other_at: np.ndarray) -> Arrays:
     """The terms of some links. A link where either side has no value, which arrives as NaN, adds nothing."""
     own = {name: values[own_at] for name, values in own.items()}
     other = {name: values[other_at] for name, values in other.items()}

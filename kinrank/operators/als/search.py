@@ -1,40 +1,23 @@
-"""Exactly the items with the highest dot product for every user, without scoring all pairs (Teflioudi et al., 2015).
+"""Exactly the items with the highest dot product for every user, from a cone tree (Ram and Gray, 2012).
 
-Items are put on *shelves* of bounded size, longest vectors first. Every user is scored against the first shelf. As a
-dot product is at most the product of the two lengths, the n-th score found there says how many further shelves could
-still hold a better item, and only those are visited. One task multiplies one shelf with one bounded group of users.
+Items are clustered by direction and length, so that each node of the tree is a cone: an axis, the widest angle between
+it and an item, and a range of lengths. A dot product is the two lengths times the cosine of their angle, and no item
+of a cone is at a smaller angle to the user than the cone's edge is. That bounds the scores of all its items at once.
+Explicit models are pruned mostly by length, and implicit ones by angle. ``operators.tree_search`` does the search.
 """
 
 from __future__ import annotations
 
-import math
-from typing import NamedTuple
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from kinrank.functions.vectors import flatten, norm
-from kinrank.operators.joins import lookup, pair_join
-from kinrank.operators.ranking import first_n
-from kinrank.session import materialise
-
-SHELF_ITEMS = 8192
-GROUP_USERS = 32_768
-MAX_TASKS_PER_CORE = 64
-
-# Users are multiplied in slices whose scores fit the processor's cache.
-SLICE_USERS = 32
+from pyspark.sql import DataFrame
 
-# Vector lengths are told apart in this many tiers, from the longest down to zero.
-LENGTH_TIERS = 256
+from kinrank.operators.tree_search import best_targets
 
-# The bound on a score is loosened by this share, so that rounding never hides an item.
-BOUND_SLACK = 1e-9
+# In clustering, a length that is greater by 1% counts like this many hundredths of a radian.
+LENGTH_WEIGHT = 4.0
 
-RESULT_COLUMNS = ["user_id", "rnk", "item_id", "score"]
+# Cosines are raised by this much, so that rounding never hides an item.
+BOUND_SLACK = 1e-6
 
 
 def top_items(users: DataFrame, items: DataFrame, n: int, exclude: DataFrame | None = None) -> DataFrame:
@@ -42,107 +25,43 @@ def top_items(users: DataFrame, items: DataFrame, n: int, exclude: DataFrame | N
 
     Ties go to the lower item id. The ``(user_id, item_id)`` pairs in ``exclude`` are never returned.
     """
-    if n < 1:
-        raise ValueError(f"n must be at least 1, not {n}")
-    length = norm(F.col("factors"))
-    n_items, longest = items.agg(F.count("*"), F.max(length)).first()
-    n_groups = max(math.ceil(users.count() / GROUP_USERS), users.sparkSession.sparkContext.defaultParallelism)
-    search = _TileSearch(n, n_groups, exclude)
-    if n_items <= SHELF_ITEMS:
-        return search.first_shelf(users, items.withColumn("shelf", F.lit(0)))
-
-    shelved, last_shelves = _shelve(items.withColumn("tier", _tier(length, longest)))
-    leading = materialise(search.first_shelf(users, shelved.where(F.col("shelf") == 0)))
-
-    to_beat = leading.where(F.col("rnk") == n).select("user_id", "score")
-    needed_length = F.nvl(F.try_divide(F.col("score") * (1 - BOUND_SLACK), length), F.lit(0.0))
-    visitors = users.join(to_beat, "user_id", "left")
-    visitors = visitors.withColumn("last", F.lit(last_shelves)[_tier(needed_length, longest)]).where(F.col("last") > 0)
-    further = shelved.where(F.col("shelf") > 0)
-    found = leading.union(search.further_shelves(materialise(visitors), further, int(last_shelves[-1])))
-    return first_n(found, n, ["user_id"], [F.desc("score"), "item_id"]).select(*RESULT_COLUMNS)
-
-
-class _TileSearch(NamedTuple):
-    """Finds the best ``n`` items of each shelf that a user visits."""
-
-    n: int
-    n_groups: int
-    exclude: DataFrame | None
-
-    def first_shelf(self, users: DataFrame, shelved: DataFrame) -> DataFrame:
-        every_group = F.explode(F.sequence(F.lit(0), F.lit(self.n_groups - 1)))
-        stock = shelved.repartition(self.n_groups, "item_id").withColumn("group", every_group)
-        return self._search(self._grouped(users).withColumn("shelf", F.lit(0)), stock, shelved, n_shelves=1)
-
-    def further_shelves(self, visitors: DataFrame, shelved: DataFrame, n_shelves: int) -> DataFrame:
-        shelves = F.explode(F.sequence(F.lit(1), F.col("last"))).alias("shelf")
-        tiles = self._grouped(visitors).groupBy("group").agg(F.max("last").alias("last")).select("group", shelves)
-        stock = pair_join(shelved, materialise(tiles), ["shelf"], grouped_by=["item_id"])
-        visits = self._grouped(visitors).select("user_id", "factors", "group", shelves)
-        return self._search(visits, stock, shelved, n_shelves)
-
-    def _grouped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("group", F.pmod(F.xxhash64("user_id"), F.lit(self.n_groups)).cast("int"))
-
-    def _search(self, visits: DataFrame, stock: DataFrame, shelved: DataFrame, n_shelves: int) -> DataFrame:
-        rows, n = visits.unionByName(stock, allowMissingColumns=True), self.n
-        if self.exclude is not None:
-            excluded = self.exclude.select("user_id", "item_id").dropna()
-            excluded = lookup(excluded, shelved.select("item_id", "shelf"), ["item_id"], "inner")
-            rows = rows.unionByName(self._grouped(excluded), allowMissingColumns=True)
-
-        def search_tile(tile: pa.Table) -> pa.Table:
-            return _best_in_tile(tile, n)
-
-        n_tasks = min(self.n_groups * n_shelves, MAX_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-        task = (F.col("shelf").cast("bigint") * self.n_groups + F.col("group")) % n_tasks
-        spread = rows.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
-        tiles = spread.groupBy("task", "group", "shelf")
-        return tiles.applyInArrow(search_tile, "user_id bigint, rnk int, item_id bigint, score double")
-
-
-def _tier(length: Column, longest: float) -> Column:
-    tier = F.floor((1 - length / (longest or 1.0)) * LENGTH_TIERS)
-    return F.greatest(F.least(tier, F.lit(LENGTH_TIERS - 1)), F.lit(0)).cast("int")
-
-
-def _shelve(tiered: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Give items a ``shelf`` in the order of their tiers, and say on which shelf each tier ends."""
-    counts = dict(tiered.groupBy("tier").count().collect())
-    sizes = np.array([counts.get(tier, 0) for tier in range(LENGTH_TIERS)], dtype=np.int64)
-    ends = np.cumsum(sizes)
-    tier = F.col("tier")
-    place = F.lit(ends)[tier] - 1 - F.pmod(F.xxhash64("item_id"), F.lit(sizes)[tier])
-    shelved = tiered.select("item_id", "factors", F.floor(place / SHELF_ITEMS).cast("int").alias("shelf"))
-    return materialise(shelved), ((ends - 1) // SHELF_ITEMS).astype(np.int32)
-
-
-def _best_in_tile(tile: pa.Table, n: int) -> pa.Table:
-    """A row of the tile holds a user's vector, an item's vector or, with both ids, an excluded pair."""
-    shelf, users, excluded = (tile.filter(tile[name].is_null()) for name in ("user_id", "item_id", "factors"))
-    shelf = shelf.sort_by("item_id")
-    user_ids, item_ids = users["user_id"].to_numpy(), shelf["item_id"].to_numpy()
-    picks = np.zeros((len(user_ids), min(n, len(item_ids))), dtype=np.int64)
-    best = np.zeros(picks.shape)
-
-    if picks.size:
-        rank = len(shelf["factors"][0])
-        user_factors, item_factors = flatten(users["factors"], rank), flatten(shelf["factors"], rank).T.copy()
-        barred_rows = pc.index_in(excluded["user_id"], users["user_id"]).fill_null(-1).to_numpy()
-        order = np.argsort(barred_rows)
-        barred_rows, barred_columns = barred_rows[order], item_ids.searchsorted(excluded["item_id"])[order]
-        for start in range(0, len(user_ids), SLICE_USERS):
-            rows = slice(start, start + SLICE_USERS)
-            scores = user_factors[rows] @ item_factors
-            barred = slice(*barred_rows.searchsorted([rows.start, rows.stop]))
-            scores[barred_rows[barred] - start, barred_columns[barred]] = -np.inf
-            every_row = np.arange(len(scores))
-            for place in range(picks.shape[1]):
-                picks[rows, place] = winners = scores.argmax(axis=1)
-                best[rows, place] = scores[every_row, winners]
-                scores[every_row, winners] = -np.inf
-
-    row, place = np.nonzero(best > -np.inf)
-    columns = [user_ids[row], (place + 1).astype(np.int32), item_ids[picks[row, place]], best[row, place]]
-    return pa.table(columns, names=RESULT_COLUMNS)
+    queries = users.select("user_id", "factors").toDF("id", "vector")
+    targets = items.select("item_id", "factors").toDF("other_id", "vector")
+    barred = None if exclude is None else exclude.select("user_id", "item_id").toDF("id", "other_id")
+    found = best_targets(queries, targets, Cones(), n, barred)
+    return found.select("id", "rnk", "other_id", "score").toDF("user_id", "rnk", "item_id", "score")
+
+
+class Cones:
+    """The ``Space`` of dot products. A centre is a mean direction, followed by a weighted mean log length."""
+
+    leaf_size = 32
+
+    def scores(self, queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return queries @ targets.T
+
+    def coordinates(self, targets: np.ndarray) -> np.ndarray:
+        directions, lengths = _polar(targets)
+        return np.column_stack([directions, LENGTH_WEIGHT * np.log(np.maximum(lengths, np.finfo(np.float32).tiny))])
+
+    def extents(self, targets: np.ndarray, centre: np.ndarray) -> np.ndarray:
+        directions, lengths = _polar(targets)
+        return np.array([_angles(directions, centre[None]).max(), lengths.max(), -lengths.min()])
+
+    def bounds(self, queries: np.ndarray, centres: np.ndarray, extents: np.ndarray) -> np.ndarray:
+        (directions, lengths), (widest, longest, minus_shortest) = _polar(queries), extents.T
+        cosines = np.cos(np.maximum(_angles(directions, centres) - widest, 0)) + BOUND_SLACK
+        return lengths[:, None] * cosines * np.where(cosines > 0, longest, -minus_shortest)
+
+    def promise(self, queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        return queries @ centres[:, :-1].T * np.exp(centres[:, -1] / LENGTH_WEIGHT)
+
+
+def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors and lengths. A zero vector stays zero, and so is at right angles to everything."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths
+
+
+def _angles(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(directions @ _polar(centres[:, :-1])[0].T, -1, 1))

@@ -11,9 +11,9 @@ film that most users rated. Above a small size, this plan is used instead:
    arrays, so a pair that meets at an ordinary element still gets its full score.
 3. A pair that meets only at hubs is scored by its two patterns alone, so one *shortlist* of targets serves all queries
    with the same pattern. Whatever is not on it ranks behind its last entry, which settles every query whose n-th match
-   is no worse than that entry. Where patterns share several hubs, shortlists come from tiled matrix products instead
-   of links. With dozens of hubs nearly every pattern is unique, and those products grow with the square of the users:
-   no exact search in that many dimensions avoids it.
+   is no worse than that entry. Where patterns share several hubs, shortlists come from branch and bound over a tree
+   of the targets' patterns (``operators.tree_search``), so that a query meets only the clusters near its own taste.
+   Patterns without any clusters leave nothing to prune, and all meet in bounded tiles.
 4. The rare query that is not settled, or has too many links for one task, takes the plain plan.
 
 The result equals that of the plain plan, whichever elements are treated as hubs.
@@ -26,13 +26,15 @@ from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinrank.functions.link_sums import UNSETTLED, Scorer, best_at_hubs, best_in_group, hub_column
+from kinrank.functions.hub_patterns import Patterns
+from kinrank.functions.link_sums import UNSETTLED, Scorer, best_in_group, hub_column
 from kinrank.operators.joins import lookup, narrowed, pair_join
 from kinrank.operators.overlap import ID_PAIR, first_copies
 from kinrank.operators.ranking import first_n, top_n
+from kinrank.operators.tree_search import best_targets
 from kinrank.session import in_parallel, materialise
 
 LINKS_PER_GROUP = 5_000_000
@@ -48,8 +50,8 @@ HUB_LINKS_PER_ROW = 4
 # Every hub widens the arrays, so it must also have this share of all links, which bounds their number.
 HUB_SHARE = 1 / 256
 
-# Patterns are multiplied in tiles of about this many queries by this many targets.
-TILE_QUERIES, TILE_TARGETS = 1024, 16_384
+# A cluster of up to this many patterns is scored as a whole.
+LEAF_PATTERNS = 1024
 
 # A shortlist is this many times longer than the result.
 SHORTLIST_FACTOR = 16
@@ -244,30 +246,19 @@ class _Search(NamedTuple):
         return top_n(followers.where(f"place + rnk - 1 <= {self.depth}"), self.depth, ["id"], ties="other_id")
 
     def _rank_patterns(self, examples: DataFrame, contenders: DataFrame) -> DataFrame:
-        """Rank by links or by matrix products, whichever has fewer steps."""
+        """Rank by links, unless there are more of those than pairs of patterns."""
         queries = self._unpivot(examples, "id", self.query_values)
         targets = self._unpivot(contenders, "other_id", self.target_values)
         load = _measure_load(queries, targets, with_hubs=False)
-        if len(self.hubs) > 1:
-            n_queries, n_targets = examples.count(), contenders.count()
-            if n_queries * n_targets < load.ordinary_links:
-                return self._by_products(examples, contenders, n_queries, n_targets)
+        if len(self.hubs) > 1 and examples.count() * contenders.count() < load.ordinary_links:
+            space = Patterns(self.scorer, self.query_values, self.target_values, len(self.hubs), LEAF_PATTERNS)
+            asks = examples.select("id", self._as_vector(self.query_values))
+            offers = contenders.select("other_id", self._as_vector(self.target_values))
+            return best_targets(asks, offers, space, self.depth)
         return self._replace(n=self.depth, skip_self=False, load=load).run(queries, targets)
 
-    def _by_products(self, examples: DataFrame, contenders: DataFrame, n_queries: int, n_targets: int) -> DataFrame:
-        height, width = math.ceil(n_queries / TILE_QUERIES), math.ceil(n_targets / TILE_TARGETS)
-        tasks = min(height * width, examples.sparkSession.sparkContext.defaultParallelism * MAX_TASKS_PER_CORE)
-        settings = self.scorer, self.query_values, self.target_values, len(self.hubs), self.depth
-
-        def tiles(rows: DataFrame, row: Column, column: Column) -> GroupedData:
-            placed = rows.select("*", row.alias("_row"), column.alias("_column"))
-            return placed.repartition(tasks, "_row", "_column").groupBy("_row", "_column")
-
-        asks = tiles(examples, _hashed(height, "id"), F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
-        offers = tiles(contenders, F.explode(F.sequence(F.lit(0), F.lit(height - 1))), _hashed(width, "other_id"))
-        schema = f"id {dict(examples.dtypes)['id']}, other_id {dict(contenders.dtypes)['other_id']}, score double"
-        found = asks.cogroup(offers).applyInArrow(lambda own, other: best_at_hubs(own, other, *settings), schema)
-        return top_n(found, self.depth, ["id"], ties="other_id")
+    def _as_vector(self, values: list[str]) -> Column:
+        return F.array(*[hub_column(name, hub) for name in values for hub in range(len(self.hubs))]).alias("vector")
 
     def _unpivot(self, patterns: DataFrame, owner: str, values: list[str]) -> DataFrame:
         """One row per hub that an owner holds, with the hub's position as ``element``."""

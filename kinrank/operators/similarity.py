@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinrank.functions.hub_patterns import euclidean_bound, pearson_bound, tanimoto_bound
 from kinrank.functions.link_sums import Numbers, Scorer, ratio
 from kinrank.functions.numeric import clamp
 from kinrank.operators.joins import lookup
@@ -73,10 +74,10 @@ def _tanimoto(n_common: Numbers, sizes: Numbers) -> tuple[Numbers, Numbers]:
     return n_common / (sizes / n_common - n_common), n_common > 0
 
 
-EUCLIDEAN = Scorer(_difference_terms, _euclidean)
-PEARSON = Scorer(_moment_terms, _pearson, min_common=2)
+EUCLIDEAN = Scorer(_difference_terms, _euclidean, bound=euclidean_bound)
+PEARSON = Scorer(_moment_terms, _pearson, min_common=2, bound=pearson_bound)
 SPEARMAN = Scorer(_difference_terms, _spearman, min_common=2)
-TANIMOTO = Scorer(_size_terms, _tanimoto)
+TANIMOTO = Scorer(_size_terms, _tanimoto, bound=tanimoto_bound)
 
 
 def valued_by_size(sets: DataFrame) -> DataFrame:

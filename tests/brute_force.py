@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import statistics
+from collections.abc import Iterable
 
 Profile = dict[int, float]
 
@@ -23,10 +24,11 @@ def similarity(own: Profile, other: Profile, measure: str) -> float | None:
     return statistics.correlation(x, y) if len(set(x)) > 1 and len(set(y)) > 1 else None
 
 
-def nearest_users(profiles: dict[int, Profile], measure: str, n: int) -> list[tuple]:
-    """``(user_id, rnk, other_id, sim, n_common)``."""
+def nearest_users(profiles: dict[int, Profile], measure: str, n: int, users: Iterable[int] = ()) -> list[tuple]:
+    """``(user_id, rnk, other_id, sim, n_common)`` for the given users, or else for all."""
     rows = []
-    for user, own in profiles.items():
+    for user in users or profiles:
+        own = profiles[user]
         scored = [(to, similarity(own, other, measure), len(own.keys() & other)) for to, other in profiles.items()]
         rows += _ranked(user, [row for row in scored if row[0] != user and row[1] is not None], n)
     return rows

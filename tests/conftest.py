@@ -9,8 +9,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from kinrank.operators import jaccard, joins, lsh, matching, slope_one
-from kinrank.operators.als import search
+from kinrank.operators import jaccard, joins, lsh, matching, slope_one, tree_search
 from kinrank.session import build_session
 from kinrank.sources.files import Files
 from tests import data
@@ -72,7 +71,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(slope_one, "LONG_PAIRS_PER_RATING", 0)
     monkeypatch.setattr(jaccard, "SMALL_SET", 12)
     monkeypatch.setattr(lsh, "SMALL_BUCKET", 14)
-    monkeypatch.setattr(search, "SHELF_ITEMS", 8)
+    monkeypatch.setattr(tree_search, "TILE_TARGETS", 8)
     spark.conf.set(BROADCAST_LIMIT, -1)
     yield
     spark.conf.unset(BROADCAST_LIMIT)

@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from kinrank.operators import als, similarity
+from kinrank.operators import als, similarity, tree_search
 from kinrank.operators.als import search, training
 from kinrank.plans import factors as jobs
 from kinrank.plans import neighbours
@@ -138,9 +138,9 @@ def test_a_rank_has_the_same_errors_in_any_list_of_ranks(log, tmp_path):
     assert_rows(together.where("n_factors = 3"), alone.collect(), tolerance=1e-12)
 
 
-@pytest.mark.parametrize("shelf_items", [4, 1000])
-def test_the_search_finds_exactly_the_highest_dot_products(spark, monkeypatch, shelf_items):
-    monkeypatch.setattr(search, "SHELF_ITEMS", shelf_items)
+@pytest.mark.parametrize("tile_items", [4, 1000])
+def test_the_search_finds_exactly_the_highest_dot_products(spark, monkeypatch, tile_items):
+    monkeypatch.setattr(tree_search, "TILE_TARGETS", tile_items)
     random = np.random.default_rng(3)
     users = random.integers(-3, 4, size=(300, 3)).astype(float)
     items = random.integers(-2, 3, size=(40, 3)) * random.integers(4, size=(40, 1)).astype(float)

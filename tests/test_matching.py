@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from kinrank.operators import matching, similarity, slope_one
+from kinrank.operators import matching, similarity, slope_one, tree_search
 from kinrank.session import materialise
 from tests import brute_force
 from tests.compare import assert_rows
@@ -74,8 +74,10 @@ def test_slope_one_lists(profiles, ratings, route):
 
 @pytest.mark.parametrize("n_popular, measure", [(6, "pearson"), (12, "tanimoto"), (12, "slope one"), (50, "euclidean")])
 def test_many_popular_items_are_never_joined_on(spark, monkeypatch, n_popular, measure):
-    for name, value in {**FINDING_HUBS, "TILE_QUERIES": 70, "TILE_TARGETS": 60}.items():
+    for name, value in FINDING_HUBS.items():
         monkeypatch.setattr(matching, name, value)
+    monkeypatch.setattr(tree_search, "TILE_QUERIES", 70)
+    monkeypatch.setattr(tree_search, "TILE_TARGETS", 60)
     run, planned = matching._Search.run, []
     monkeypatch.setattr(matching._Search, "run", lambda own, *sides: planned.append(own.load) or run(own, *sides))
 
