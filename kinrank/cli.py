@@ -44,6 +44,7 @@ BATCH_JOBS = (
     slope_one.slope_one_titles_from_files,
     slope_one.slope_one_fit,
     slope_one.slope_one_pair,
+    slope_one.slope_one_lookup_items,
     slope_one.slope_one_predict,
     slope_one.slope_one_explain,
     slope_one.slope_one_recommend,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +22,9 @@ def with_outcome(after: DataFrame, before: DataFrame, key: Sequence[str]) -> Dat
     same = F.col("old") == F.struct(*before.drop(*key).columns)
     outcome = F.when(F.isnull("old"), "inserted").when(same, "unchanged").otherwise("updated")
     return with_previous(after, before, key).withColumn("outcome", outcome).drop("old")
+
+
+def with_change(rows: DataFrame, changes: DataFrame, key: Sequence[str], name: str, unchanged: Any) -> DataFrame:
+    """Add the column ``name`` of a batch's ``changes`` to all rows of a table; the others get ``unchanged``."""
+    joined = rows.join(changes.select(*key, name), list(key), "left")
+    return joined.select(*rows.columns, F.nvl(name, F.lit(unchanged)).alias(name))

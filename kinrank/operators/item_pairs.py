@@ -20,6 +20,7 @@ from kinrank.session import materialise
 
 ITEM_PAIR = ["item_i", "item_j"]
 PAIR_TABLE_COLUMNS = [*ITEM_PAIR, "n", "sum_diff", "mean_diff"]
+OLD_SUMS = ["old_n", "old_sum_diff"]
 
 
 def item_differences(ratings: DataFrame) -> DataFrame:
@@ -76,10 +77,16 @@ def revisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def revised_pairs(pairs: DataFrame, additions: DataFrame) -> DataFrame:
-    """The rows of a pair table that result from adding a table of ``revisions``."""
-    old = as_other(narrowed(pairs, additions, ITEM_PAIR), *ITEM_PAIR)
-    totals = [(F.col(name) + F.nvl(f"other_{name}", F.lit(0))).alias(name) for name in ("n", "sum_diff")]
-    return _with_mean(additions.join(old, ITEM_PAIR, "left").select(*ITEM_PAIR, *totals))
+    """The rows of a pair table that result from adding a table of ``revisions``, with their ``OLD_SUMS`` or zeros."""
+    old = narrowed(pairs, additions, ITEM_PAIR).select(*ITEM_PAIR, "n", "sum_diff").toDF(*ITEM_PAIR, *OLD_SUMS)
+    joined = additions.join(old, ITEM_PAIR, "left").fillna(0, OLD_SUMS)
+    totals = joined.withColumns({name: F.col(name) + F.col(f"old_{name}") for name in ("n", "sum_diff")})
+    return _with_mean(totals).select(*PAIR_TABLE_COLUMNS, *OLD_SUMS)
+
+
+def mirrored(pairs: DataFrame) -> DataFrame:
+    """For some rows of a pair table, the rows that it has for the same items in the other order."""
+    return pairs.selectExpr("item_j", "item_i", "n", "0 - sum_diff", "0 - mean_diff").toDF(*PAIR_TABLE_COLUMNS)
 
 
 def _summable(rows: DataFrame, name: str) -> Column:

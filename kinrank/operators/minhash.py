@@ -33,10 +33,11 @@ def signatures(
 
 
 def changed_signatures(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    """The signatures that are new or lower once sets have grown by the sets that ``additions`` are signatures of."""
+    """``(id, signature, old_signature)`` where sets change by growing by those that ``additions`` are signatures of."""
     joined = additions.join(as_other(narrowed(stored, additions, ["id"]), "id"), "id", "left")
     merged = F.zip_with("signature", F.coalesce("other_signature", "signature"), lambda new, old: F.least(new, old))
-    return joined.where(~merged.eqNullSafe(F.col("other_signature"))).select("id", merged.alias("signature"))
+    changed = joined.where(~merged.eqNullSafe(F.col("other_signature")))
+    return changed.select("id", merged, "other_signature").toDF("id", "signature", "old_signature")
 
 
 def n_agreeing(signature: Column, other: Column) -> Column:

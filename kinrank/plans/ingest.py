@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from kinrank.operators import splits
 from kinrank.operators.catalog import current_titles
-from kinrank.operators.changes import with_outcome
+from kinrank.operators.changes import with_change, with_outcome
 from kinrank.operators.ranking import latest
 from kinrank.operators.ratings import LINE_ORDER, PAIR
 from kinrank.session import in_parallel, materialise
 from kinrank.sources.formats import PIPE, accepted, parse_catalog, parse_preferences, parse_ratings, rejected
-from kinrank.sources.store import Table, save, save_all
+from kinrank.sources.store import KeyedTable, Table, save, save_all
 
 
 class InvalidLineError(ValueError):
@@ -96,13 +96,12 @@ def merge_catalog(catalog_lines: DataFrame, output: str, batch: str, separator:
     Updates ``titles`` and ``title_quarantine``.
     """
     spark, key = catalog_lines.sparkSession, ["item_id"]
-    parsed, table = parse_catalog(catalog_lines, separator), Table(spark, f"{output}/titles", key)
+    parsed, table = parse_catalog(catalog_lines, separator), KeyedTable(spark, f"{output}/titles", key).resumed()
     titles = current_titles(accepted(parsed)).select("item_id", "title")
-    before = table.read_before(batch, like=titles)
-    changed = with_outcome(titles, before, key).where(F.col("outcome") != "unchanged").drop("outcome")
+    changed = with_outcome(titles, table.read_if_any(like=titles), key).where(F.col("outcome") != "unchanged")
     in_parallel(
         spark,
-        lambda: table.upsert(changed, batch),
+        lambda: table.upsert(changed, batch, notes=["outcome"]),
         lambda: Table(spark, f"{output}/title_quarantine").append(rejected(parsed), batch),
     )
-    return with_outcome(*table.after_and_before(batch), key)
+    return with_change(table.read(), table.changes(batch), key, "outcome", "unchanged")

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from kinrank.operators import bloom
 from kinrank.operators.bloom import BloomShape
-from kinrank.operators.changes import with_previous
+from kinrank.operators.changes import with_change
 from kinrank.operators.ratings import PAIR, distinct_requests
-from kinrank.sources.store import Table
+from kinrank.sources.store import KeyedTable, Table
+
+# A filter is stored in partitions of this many bits.
+PARTITION_BITS = 1 << 28
 
 
 def bloom_build(
@@ -32,9 +35,8 @@ def bloom_add(title_probes: DataFrame, output: str, batch: str) -> DataFrame:
     spark = title_probes.sparkSession
     shape = stored_shape(spark, output)
     merge_filter(bloom.build(titles_of(title_probes), shape), shape, output, batch)
-    after, before = _filter_table(spark, output, shape).after_and_before(batch)
-    compared = with_previous(_with_size(after, shape), before, ["word_idx"])
-    return compared.withColumn("changed", ~F.col("bits").eqNullSafe(F.col("old.bits"))).drop("old")
+    changes = _filter_table(spark, output, shape).changes(batch).withColumn("changed", F.lit(True))
+    return with_change(stored_words(spark, output), changes, ["word_idx"], "changed", False)
 
 
 def bloom_contains(title_probes: DataFrame, model: str) -> DataFrame:
@@ -60,8 +62,8 @@ def bloom_screen_rated(score_requests: DataFrame, model: str) -> DataFrame:
 
 def merge_filter(words: DataFrame, shape: BloomShape, output: str, batch: str) -> None:
     """Merge a filter into the stored one, or start with it. A stored filter of another shape is refused."""
-    table = _filter_table(words.sparkSession, output, shape)
-    table.upsert(bloom.changed_words(table.read_before(batch, like=words), words), batch)
+    table = _filter_table(words.sparkSession, output, shape).resumed()
+    table.upsert(bloom.changed_words(table.read_if_any(like=words), words), batch)
 
 
 def stored_shape(spark: SparkSession, folder: str) -> BloomShape:
@@ -80,8 +82,9 @@ def titles_of(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("title").alias("element"))
 
 
-def _filter_table(spark: SparkSession, folder: str, shape: BloomShape) -> Table:
-    return Table(spark, f"{folder}/filter", ["word_idx"], asdict(shape))
+def _filter_table(spark: SparkSession, folder: str, shape: BloomShape) -> KeyedTable:
+    n_partitions = shape.m // PARTITION_BITS + 1
+    return KeyedTable(spark, f"{folder}/filter", ["word_idx"], settings=asdict(shape), n_partitions=n_partitions)
 
 
 def _store(elements: DataFrame, shape: BloomShape, output: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinrank.operators import splits
-from kinrank.operators.changes import with_outcome
+from kinrank.operators.changes import with_change
 from kinrank.operators.ratings import PAIR, current_ratings, incomplete, rating_matrix, winning_votes
 from kinrank.session import in_parallel, materialise
-from kinrank.sources.store import Table, save, save_all
+from kinrank.sources.store import KeyedTable, Table, save, save_all
 
 
 def split_by_fold(ratings: DataFrame, output: str) -> DataFrame:
@@ -35,27 +36,29 @@ def merge_ratings(ratings: DataFrame, output: str, batch: str) -> DataFrame:
 
     Updates ``ratings`` and ``set_aside``. Late and replayed rows lose to the stored vote.
     """
-    upsert_ratings(ratings, output, batch)
-    return with_outcome(*ratings_table(ratings.sparkSession, output).after_and_before(batch), PAIR)
+    table = upsert_ratings(ratings, output, batch)
+    outcome = F.when(F.isnull("old_rating"), "inserted").otherwise("updated")
+    return with_change(table.read(), table.changes(batch).withColumn("outcome", outcome), PAIR, "outcome", "unchanged")
 
 
-def upsert_ratings(ratings: DataFrame, output: str, batch: str) -> None:
-    """The update of ``merge_ratings`` without its report."""
-    table, votes = ratings_table(ratings.sparkSession, output), current_ratings(ratings)
-    winners = winning_votes(table.read_before(batch, like=votes), votes).drop("old_rating")
+def upsert_ratings(ratings: DataFrame, output: str, batch: str) -> KeyedTable:
+    """The update of ``merge_ratings`` without its report. The batch's changes note each ``old_rating``."""
+    table, votes = ratings_table(ratings.sparkSession, output).resumed(), current_ratings(ratings)
+    winners = winning_votes(table.read_if_any(like=votes), votes)
     in_parallel(
         ratings.sparkSession,
-        lambda: table.upsert(winners, batch),
+        lambda: table.upsert(winners, batch, notes=["old_rating"]),
         lambda: set_aside(incomplete(ratings), output, batch),
     )
+    return table
 
 
-def ratings_table(spark: SparkSession, output: str) -> Table:
-    """The stored current ratings of an output folder."""
-    return Table(spark, f"{output}/ratings", PAIR)
+def ratings_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The stored current ratings of an output folder, which are looked up by user."""
+    return KeyedTable(spark, f"{output}/ratings", PAIR)
 
 
 def set_aside(rows: DataFrame, output: str, batch: str) -> None:
     """Keep the rows of a batch that a job could not use."""
     spark = rows.sparkSession
-    Table(spark, f"{output}/set_aside").append(rows, ratings_table(spark, output).in_history(batch))
+    Table(spark, f"{output}/set_aside").append(rows, ratings_table(spark, output).in_build(batch))

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrank.operators import lsh, minhash, user_cf
-from kinrank.operators.changes import with_previous
-from kinrank.operators.lsh import Banding
+from kinrank.operators.changes import with_change
+from kinrank.operators.lsh import BUCKET, Banding
 from kinrank.operators.overlap import memberships
 from kinrank.operators.ratings import to_boolean
 from kinrank.plans import ingest
 from kinrank.plans.publish import publish
 from kinrank.session import materialise
-from kinrank.sources.store import Table, save
+from kinrank.sources.store import KeyedTable, Table, save
+
+USER = ["user_id"]
 
 
 def minhash_signatures(ratings: DataFrame, output: str, n_hashes: int = 27, hash_family: str = "murmur3") -> DataFrame:
@@ -35,8 +37,8 @@ def minhash_merge(
     Updates ``signatures``.
     """
     table = upsert_signatures(new_ratings, output, batch, n_hashes, hash_family)
-    n_changed = n_hashes - F.nvl(minhash.n_agreeing(F.col("signature"), F.col("old.signature")), F.lit(0))
-    return with_previous(*table.after_and_before(batch), ["user_id"]).withColumn("n_changed", n_changed).drop("old")
+    n_changed = n_hashes - F.nvl(minhash.n_agreeing(F.col("signature"), F.col("old_signature")), F.lit(0))
+    return with_change(table.read(), table.changes(batch).withColumn("n_changed", n_changed), USER, "n_changed", 0)
 
 
 def lsh_index(ratings: DataFrame, output: str, banding: Banding = Banding()) -> DataFrame:
@@ -55,13 +57,13 @@ def lsh_index_update(new_ratings: DataFrame, output: str, batch: str) -> DataFra
     """
     spark = new_ratings.sparkSession
     banding = stored_banding(spark, output)
-    index, key = _index_table(spark, output, banding), ["user_id", "band"]
-    entries = banding.index(renew_signatures(new_ratings, output, batch, banding))
-    before = index.read_before(batch, like=entries)
-    moved = with_previous(entries, before, key).where(~F.col("bucket").eqNullSafe(F.col("old.bucket")))
-    index.upsert(moved.drop("old"), batch)
-    report = with_previous(index.written_by(batch), before, key)
-    return report.select(*key, F.col("old.bucket").alias("old_bucket"), F.col("bucket").alias("new_bucket"))
+    index, changed = _index_table(spark, output, banding), renew_signatures(new_ratings, output, batch, banding)
+    old_bucket = F.slice("old_signature", F.col("band") * banding.band_width + 1, banding.band_width)
+    entries = banding.index(changed).withColumn("old_bucket", old_bucket).drop("old_signature")
+    moved = entries.where(~F.col("bucket").eqNullSafe(F.col("old_bucket")))
+    stale = moved.withColumn("bucket", F.col("old_bucket")).where(F.isnotnull("bucket"))
+    index.upsert(moved, batch, clear=stale, notes=["old_bucket"])
+    return index.changes(batch).select("user_id", "band", "old_bucket", F.col("bucket").alias("new_bucket"))
 
 
 def lsh_query(new_ratings: DataFrame, model: str) -> DataFrame:
@@ -95,27 +97,35 @@ def lsh_neighbour_recommend(
     return publish(model.recommend_boolean(n), output, films)
 
 
-def upsert_signatures(ratings: DataFrame, output: str, batch: str, n_hashes: int, hash_family: str) -> Table:
-    """The update of ``minhash_merge`` without its report."""
-    table = _signature_table(ratings.sparkSession, output, n_hashes, hash_family)
-    additions = minhash.signatures(memberships(ratings), n_hashes, hash_family)
-    before = table.read_before(batch, like=_by_user(additions))
-    table.upsert(_by_user(minhash.changed_signatures(_by_id(before), additions)), batch)
+def upsert_signatures(ratings: DataFrame, output: str, batch: str, n_hashes: int, hash_family: str) -> KeyedTable:
+    """The update of ``minhash_merge`` without its report. The batch's changes note each ``old_signature``."""
+    table = _signature_table(ratings.sparkSession, output, n_hashes, hash_family).resumed()
+    members = memberships(ratings)
+    additions = minhash.signatures(members, n_hashes, hash_family)
+    stored = _by_id(table.read(like=_by_user(members))) if table.exists() else additions.limit(0)
+    table.upsert(_by_user(minhash.changed_signatures(stored, additions)), batch, notes=["old_signature"])
     return table
 
 
 def renew_signatures(ratings: DataFrame, output: str, batch: str, banding: Banding) -> DataFrame:
-    """Merge a batch into the stored signatures, and return the current ones of the users that it changed."""
-    table = upsert_signatures(ratings, output, batch, banding.n_hashes, banding.hash_family)
-    changed = table.written_by(batch)
-    return changed if table.batches()[-1] == batch else table.read().join(changed, "user_id", "left_semi")
+    """Merge a batch into the stored signatures, and return the users whom it changed.
+
+    Each comes with the ``old_signature`` that the batch found and the current one, which a later batch may have
+    lowered if this one is being repeated.
+    """
+    settings = banding.n_hashes, banding.hash_family
+    is_repeated = _signature_table(ratings.sparkSession, output, *settings).has_applied(batch)
+    table = upsert_signatures(ratings, output, batch, *settings)
+    changed = table.changes(batch)
+    return table.read(like=changed).join(changed.drop("signature"), USER) if is_repeated else changed
 
 
 def stored_candidates(signed: DataFrame, folder: str) -> DataFrame:
-    """``(query_id, user_id, n_bands)`` from a stored index for ``(user_id, signature)`` rows."""
+    """``(query_id, user_id, n_bands)`` for ``(user_id, signature)`` rows, from their partitions of a stored index."""
     banding = stored_banding(signed.sparkSession, folder)
-    index = _index_table(signed.sparkSession, folder, banding).read()
-    return _by_user(lsh.candidates(_by_id(index), banding.index(_by_id(signed))))
+    asked = banding.index(_by_id(signed.select("user_id", "signature")))
+    index = _index_table(signed.sparkSession, folder, banding).read(like=asked)
+    return _by_user(lsh.candidates(_by_id(index), asked))
 
 
 def stored_banding(spark: SparkSession, folder: str) -> Banding:
@@ -123,12 +133,12 @@ def stored_banding(spark: SparkSession, folder: str) -> Banding:
     return Banding(**Table(spark, f"{folder}/index").settings())
 
 
-def _signature_table(spark: SparkSession, folder: str, n_hashes: int, hash_family: str) -> Table:
-    return Table(spark, f"{folder}/signatures", ["user_id"], {"n_hashes": n_hashes, "hash_family": hash_family})
+def _signature_table(spark: SparkSession, folder: str, n_hashes: int, hash_family: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/signatures", USER, settings={"n_hashes": n_hashes, "hash_family": hash_family})
 
 
-def _index_table(spark: SparkSession, folder: str, banding: Banding) -> Table:
-    return Table(spark, f"{folder}/index", ["user_id", "band"], asdict(banding))
+def _index_table(spark: SparkSession, folder: str, banding: Banding) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/index", USER + BUCKET, settings=asdict(banding), looked_up_by=BUCKET)
 
 
 def _by_user(rows: DataFrame) -> DataFrame:

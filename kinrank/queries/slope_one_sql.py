@@ -24,6 +24,11 @@ DIFFERENCE_COUNTS = f"""
 
 MODEL = f"SELECT * FROM {slope_one_model(CURRENT)}"
 
+PAIRS_OF_MOST_REQUESTED = f"""
+    SELECT item_i, item_j, n, mean_diff FROM ({MODEL}) WHERE item_i IN (
+        SELECT item_id FROM score_requests WHERE item_id IS NOT NULL
+        GROUP BY item_id ORDER BY count(DISTINCT request_id) DESC, item_id LIMIT 10)"""
+
 SUGGESTIONS = f"""
     SELECT request_id, r.item_id AS rated_item_id, rating, rating + mean_diff AS candidate, n
     FROM {REQUESTS} q JOIN {CURRENT} r USING (user_id) JOIN ({MODEL}) ON item_i = r.item_id AND item_j = q.item_id"""

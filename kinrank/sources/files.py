@@ -21,16 +21,20 @@ class Files:
         """Whether the root itself is a file."""
         return self._system.isFile(self._new_path(self.root))
 
-    def names(self) -> list[str]:
-        """The names directly under the root, sorted; none if the root does not exist."""
-        root = self._new_path(self.root)
-        if not self._system.exists(root):
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._system.exists(self._new_path(self.path(name)))
+
+    def names(self, folder: str = "") -> list[str]:
+        """The names directly in a folder, by default the root, sorted; none if it does not exist."""
+        if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(root))
+        listed = self._system.listStatus(self._new_path(self.path(folder)))
+        return sorted(status.getPath().getName() for status in listed)
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files of a folder."""
-        return self._system.getContentSummary(self._new_path(self.path(name))).getLength()
+    def make_folder(self, name: str) -> None:
+        """Create a folder, unless it is there."""
+        self._system.mkdirs(self._new_path(self.path(name)))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -51,5 +55,7 @@ class Files:
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not yet taken."""
         source, target = self._new_path(self.path(name)), self._new_path(self.path(new_name))
+        if not self._system.exists(target.getParent()):
+            self._system.mkdirs(target.getParent())
         if self._system.exists(target) or not self._system.rename(source, target):
             raise OSError(f"could not rename {self.path(name)} to {self.path(new_name)}")

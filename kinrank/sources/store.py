@@ -1,12 +1,11 @@
 """Parquet outputs that are safe to write again.
 
-A table is a folder with one subfolder per write. A write goes to a hidden folder and is then renamed, so readers see
-all of it or nothing, and the new name records the batch it came from, so a batch that is sent again is skipped. An
-upsert stores the changed rows only. Replacing the content starts a new history, in which no batch counts as applied.
-Nothing is ever overwritten or deleted.
+A table is a plain Parquet folder, which Spark reads and prunes by itself. One that is looked up by some columns is
+partitioned by their hash, so a request reads only its own partitions, and an upsert merges only those that it touches.
 
-A large table with a key is partitioned into buckets by the hash of its first key column. A batch reads and writes only
-the buckets of its own rows, and a bucket's upserts are folded together when there are many.
+Two things are added to that. A write goes to a hidden folder and is then renamed, so it counts in full or not at all.
+And it leaves a folder named after its batch, so a batch that is sent again is skipped. Replacing the content begins a
+new *build* beside the old one, in which no batch counts as applied. Nothing is overwritten or deleted.
 
 Like Spark's streaming checkpoints, this needs atomic renames and one writing application per table.
 """
@@ -14,15 +13,13 @@ Like Spark's streaming checkpoints, this needs atomic renames and one writing ap
 from __future__ import annotations
 
 import json
-import math
 import re
 import threading
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
-from functools import partial, reduce
-from itertools import takewhile
-from typing import Any, NamedTuple
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,55 +29,53 @@ from kinrank.session import in_parallel
 from kinrank.sources.files import Files
 
 BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
-COMMIT_NAME = re.compile(rf"commit=(\d+)\.(replace|append|upsert|fold)\.({BATCH_NAME.pattern})")
 DESCRIPTION_FILE = "_table.json"
+BATCH, PARTITION = "_batch", "_part"
 
-# Reading a bucket applies every upsert since it was last written in full, so after this many it is written anew.
-MAX_PENDING_UPSERTS = 16
+# A build keeps the number of partitions that this setting has when it begins: by default one per core, or this many.
+PARTITIONS_SETTING = "spark.kinrank.tablePartitions"
+MIN_PARTITIONS = 16
 
-# The size that buckets are given. When they have grown to twice that, the table is divided anew.
-BUCKET_BYTES = 128 << 20
+_beginning = threading.Lock()
 
-_numbering = threading.Lock()
 
+class StoredTable(ABC):
+    """A table that is partitioned if it is ``looked_up_by`` some columns.
 
-class _Commit(NamedTuple):
-    number: int
-    mode: str
-    batch: str
-    folder: str
-
-
-class Table:
-    """A stored table. ``key`` is needed for upserts, and ``settings`` are stored with every write.
-
-    Rows can only be added to a table that was written with the same settings.
+    ``settings`` are stored with it, and rows can only be added to a table that was written with the same ones.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), settings: Mapping[str, Any] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        settings: Mapping[str, Any] | None = None,
+        looked_up_by: Sequence[str] = (),
+        n_partitions: int | None = None,
     ):
-        self._spark = spark
-        self._files = Files(spark, path)
-        self._key = list(key)
-        self._settings = dict(settings or {})
-        self._descriptions: dict[_Commit, dict[str, Any]] = {}
+        self._spark, self._files = spark, Files(spark, path)
+        self._settings, self._looked_up_by, self._n_partitions = dict(settings or {}), list(looked_up_by), n_partitions
 
     def exists(self) -> bool:
         """Whether anything was written yet."""
-        return bool(self._commits())
+        return self._build_number() > 0
 
     def batches(self) -> list[str]:
-        """The names of the batches written since the content was last replaced, oldest first."""
-        return list(dict.fromkeys(commit.batch for commit in self._commits()))
+        """The names of the batches of this build."""
+        folder, _, prefix = self._marker("").rpartition("/")
+        return [name.removeprefix(prefix) for name in self._files.names(folder) if name.startswith(prefix)]
+
+    def has_applied(self, batch: str) -> bool:
+        """Whether this build holds the batch."""
+        return self._files.exists(self._marker(batch))
 
-    def in_history(self, batch: str) -> str:
+    def in_build(self, batch: str) -> str:
         """A name for ``batch`` that changes when this table is replaced, for use in tables that are derived from it."""
-        return f"{batch}-{min((commit.number for commit in self._commits()), default=1)}"
+        return f"{batch}-{max(self._build_number(), 1)}"
 
     def settings(self) -> dict[str, Any]:
         """The settings that the table was written with."""
-        return self._describe(self._existing_commits()[-1])["settings"]
+        return self._description()["settings"]
 
     def require_same_settings(self) -> None:
         """Fail if the table exists and was written with other settings than this object has."""
@@ -88,175 +83,163 @@ class Table:
             raise ValueError(f"{self._files.root} was written with {self.settings()}, not with {self._settings}")
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``like``, at least those that share a value of the first key column with it.
+        """All rows; or, with ``like``, only the partitions in which the values of its look-up columns lie."""
+        description = self._description()
+        if like is None or not description["looked_up_by"] or description["n_partitions"] == 1:
+            return self._scan(description)
+        return self._scan(description, _partitions_of(like, description))
 
-        Later writes do not change the returned DataFrame.
-        """
-        commits = self._existing_commits()
-        return self._read(commits, None if like is None else self._buckets_of(like, commits[-1]))
+    def read_if_any(self, like: DataFrame) -> DataFrame:
+        """``read(like)``; if nothing was written yet, no rows with the columns of ``like``."""
+        return self.read(like) if self.exists() else like.limit(0)
+
+    def replace(self, rows: DataFrame, batch: str = "first") -> DataFrame:
+        """Make ``rows`` the whole content, and return the stored copy."""
+        draft, description = _draft_name(batch), self._new_description(rows)
+        self._write_first(rows, draft, batch, description)
+        self._begin_build(draft, description)
+        return self.read()
 
-    def read_before(self, batch: str, like: DataFrame) -> DataFrame:
-        """What ``read(like)`` gave just before ``batch``. For the first batch, no rows with the columns of ``like``."""
-        commits = list(takewhile(lambda commit: commit.batch != batch, self._commits()))
-        return self._read(commits, self._buckets_of(like, commits[-1])) if commits else like.limit(0)
+    def _build_number(self) -> int:
+        builds = (name.removeprefix("build=") for name in self._files.names() if name.startswith("build="))
+        return max(map(int, builds), default=0)
 
-    def after_and_before(self, batch: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that ``batch`` left behind, and those that it found."""
-        last = self._commit_of(batch)
-        after = self._read([commit for commit in self._commits() if commit <= last])
-        return after, self.read_before(batch, like=after)
+    def _build(self) -> str:
+        return f"build={self._build_number()}"
 
-    def written_by(self, batch: str) -> DataFrame:
-        """The rows that ``batch`` itself wrote."""
-        return self._read([self._commit_of(batch)])
+    @abstractmethod
+    def _marker(self, batch: str) -> str:
+        """The folder whose presence says that a batch was applied."""
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole content, and return the stored copy."""
-        self._write("replace", rows, batch or uuid.uuid4().hex)
-        return self.read()
+    def _description(self) -> dict[str, Any]:
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self._files.root}")
+        return json.loads(self._files.read_text(f"{self._build()}/{DESCRIPTION_FILE}"))
+
+    def _new_description(self, rows: DataFrame) -> dict[str, Any]:
+        default = max(self._spark.sparkContext.defaultParallelism, MIN_PARTITIONS)
+        return {
+            "schema": rows.schema.jsonValue(),
+            "settings": self._settings,
+            "looked_up_by": self._looked_up_by,
+            "n_partitions": self._n_partitions or int(self._spark.conf.get(PARTITIONS_SETTING, str(default))),
+        }
+
+    def _begin_build(self, draft: str, description: dict[str, Any]) -> None:
+        self._files.write_text(f"{draft}/{DESCRIPTION_FILE}", json.dumps(description))
+        self._files.rename(draft, f"build={self._build_number() + 1}")
+
+    def _prepare_for(self, rows: DataFrame) -> dict[str, Any]:
+        """Begin an empty table if there is none, and refuse rows that do not fit the one there is."""
+        with _beginning:
+            if not self.exists():
+                self._begin_build(_draft_name("empty"), self._new_description(rows))
+        self.require_same_settings()
+        description = self._description()
+        if (stored := StructType.fromJson(description["schema"]).simpleString()) != rows.schema.simpleString():
+            raise ValueError(f"{self._files.root} has the columns {stored}, not {rows.schema.simpleString()}")
+        return description
+
+    def _scan(self, description: dict[str, Any], partitions: list[int] | None = None) -> DataFrame:
+        build = self._build()
+        if pending := self._files.names(f"{build}/_pending"):
+            raise RuntimeError(f"{self._files.root} is taking the batch {pending[0]}; if that stopped, run it again")
+        schema = StructType.fromJson(description["schema"]).add(PARTITION, "integer")
+        rows = self._spark.read.schema(schema).parquet(self._files.path(build))
+        return (rows if partitions is None else rows.where(F.col(PARTITION).isin(partitions))).drop(BATCH, PARTITION)
+
+    @abstractmethod
+    def _write_first(self, rows: DataFrame, draft: str, batch: str, description: dict[str, Any]) -> None:
+        """Fill the draft of a new build with its first batch."""
+
+    def _write(self, rows: DataFrame, folder: str, description: dict[str, Any]) -> None:
+        if not description["looked_up_by"]:
+            rows.write.parquet(self._files.path(folder))
+            return
+        # Rebalancing splits a crowded partition, and in sorted files a look-up skips most pages too.
+        spread = rows.withColumn(PARTITION, _partition(description)).hint("rebalance", PARTITION)
+        ordered = spread.sortWithinPartitions(PARTITION, *description["looked_up_by"])
+        ordered.write.partitionBy(PARTITION).parquet(self._files.path(folder))
+
+
+class Table(StoredTable):
+    """A table that is appended to. Each batch is a partition of its own."""
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, unless this batch was added before."""
-        self._write("append", rows, batch)
+        draft, description = _draft_name(batch), self._prepare_for(rows)
+        if not self.has_applied(batch):
+            self._write(rows, draft, description)
+            self._files.rename(draft, self._marker(batch))
 
-    def upsert(self, rows: DataFrame, batch: str, clear: DataFrame | None = None) -> None:
+    def _marker(self, batch: str) -> str:
+        return f"{self._build()}/{BATCH}={batch}"
+
+    def _write_first(self, rows: DataFrame, draft: str, batch: str, description: dict[str, Any]) -> None:
+        self._write(rows, f"{draft}/{BATCH}={batch}", description)
+
+
+class KeyedTable(StoredTable):
+    """A table that takes upserts. It is looked up by part of its ``key``, by default the first column.
+
+    Each batch leaves two folders: its ``changes``, and the partitions that it ``replaced``, which are never read again.
+    As with any overwritten partition, a DataFrame that was read before an upsert must be read again after it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **options: Any):
+        super().__init__(spark, path, **{"looked_up_by": key[:1], **options})
+        self._key = list(key)
+
+    def resumed(self) -> KeyedTable:
+        """This table, after finishing an upsert that stopped while it moved its partitions. Only for the writer."""
+        build, files = self._build(), self._files
+        for batch in files.names(f"{build}/_pending"):
+            pending = f"{build}/_pending/{batch}"
+            for name in files.names(f"{pending}/merged"):
+                if name.startswith(f"{PARTITION}="):
+                    if files.exists(f"{build}/{name}"):
+                        files.rename(f"{build}/{name}", f"{pending}/replaced/{name}")
+                    files.rename(f"{pending}/merged/{name}", f"{build}/{name}")
+            files.rename(pending, self._marker(batch))
+        return self
+
+    def upsert(self, rows: DataFrame, batch: str, clear: DataFrame | None = None, notes: Sequence[str] = ()) -> None:
         """Let ``rows`` take the place of all stored rows with the same keys, unless this batch was applied before.
 
-        Stored rows whose key is in ``clear`` go as well, even if nothing takes their place.
+        Stored rows whose key is in ``clear`` go as well. The ``notes`` columns are kept only in the batch's changes.
         """
-        if not self._key:
-            raise ValueError(f"an upsert into {self._files.root} needs a key")
-        if self.exists():
-            self._write("upsert", rows, batch, clear)
-        else:
-            self._write("replace", rows, batch)
-
-    def _write(self, mode: str, rows: DataFrame, batch: str, clear: DataFrame | None = None) -> None:
-        if not BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"a batch name consists of letters, digits, '-' and '_', unlike {batch!r}")
-        if mode != "replace" and self.exists():
-            self.require_same_settings()
-            stored = StructType.fromJson(self._describe(self._commits()[-1])["schema"]).simpleString()
-            if stored != rows.schema.simpleString():
-                raise ValueError(f"{self._files.root} has the columns {stored}, not {rows.schema.simpleString()}")
-        if batch not in self.batches():
-            n_buckets = self._describe(self._commits()[-1])["n_buckets"] if mode != "replace" and self.exists() else 1
-            self._commit(mode, rows, batch, n_buckets, clear)
-            if self._key:
-                self._fold_if_due(batch, n_buckets)
-
-    def _fold_if_due(self, batch: str, n_buckets: int) -> None:
-        commits = self._commits()
-        parts = self._live_parts(commits).values()
-        needed = math.ceil(sum(sum(sizes.values()) for sizes in parts) / BUCKET_BYTES)
-        n_parts = Counter(bucket for sizes in parts for bucket in sizes)
-        if needed > 2 * n_buckets:
-            self._commit("fold", self._read(commits), batch, needed, folded=range(needed))
-        elif due := {bucket for bucket, count in n_parts.items() if count > MAX_PENDING_UPSERTS}:
-            self._commit("fold", self._read(commits, due), batch, n_buckets, folded=due)
-
-    def _commit(
-        self,
-        mode: str,
-        rows: DataFrame,
-        batch: str,
-        n_buckets: int,
-        clear: DataFrame | None = None,
-        folded: Collection[int] = (),
-    ) -> None:
-        description = {"schema": rows.schema.jsonValue(), "key": self._key, "settings": self._settings}
-        if clear is not None:
-            markers = clear.select(*self._key, F.lit(True).alias("_cleared"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        draft = f"_draft-{uuid.uuid4().hex}"
-        description |= {"n_buckets": n_buckets, "folded": list(folded), "sizes": self._draft(rows, draft, n_buckets)}
-        self._files.write_text(f"{draft}/{DESCRIPTION_FILE}", json.dumps(description))
-        with _numbering:
-            number = max((commit.number for commit in self._commits()), default=0) + 1
-            self._files.rename(draft, f"commit={number:08d}.{mode}.{batch}")
-
-    def _draft(self, rows: DataFrame, folder: str, n_buckets: int) -> list[tuple[int, int]]:
-        """Write the rows, and return the buckets that hold any with their sizes in bytes."""
-        path = self._files.path(folder)
-        if n_buckets == 1:
-            rows.write.parquet(path)
-            return [(0, self._files.size(folder))]
-        spread = rows.withColumn("_bucket", _bucket(F.col(self._key[0]), n_buckets)).hint("rebalance", "_bucket")
-        spread.sortWithinPartitions("_bucket", *self._key).write.partitionBy("_bucket").parquet(path)
-        names = [name for name in Files(self._spark, path).names() if name.startswith("_bucket=")]
-        return [(int(name.partition("=")[2]), self._files.size(f"{folder}/{name}")) for name in names]
-
-    def _commits(self) -> list[_Commit]:
-        """The commits since the content was last replaced, oldest first."""
-        matches = filter(None, map(COMMIT_NAME.fullmatch, self._files.names()))
-        commits = sorted(_Commit(int(match[1]), match[2], match[3], match[0]) for match in matches)
-        return commits[max((index for index, commit in enumerate(commits) if commit.mode == "replace"), default=0) :]
-
-    def _existing_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        if not commits:
-            raise FileNotFoundError(f"no table at {self._files.root}")
-        return commits
-
-    def _commit_of(self, batch: str) -> _Commit:
-        for commit in self._commits():
-            if commit.batch == batch:
-                return commit
-        raise LookupError(f"{self._files.root} has no batch {batch!r}")
-
-    def _describe(self, commit: _Commit) -> dict[str, Any]:
-        if commit not in self._descriptions:
-            self._descriptions[commit] = json.loads(self._files.read_text(f"{commit.folder}/{DESCRIPTION_FILE}"))
-        return self._descriptions[commit]
-
-    def _buckets_of(self, rows: DataFrame, commit: _Commit) -> set[int] | None:
-        description = self._describe(commit)
-        if description["n_buckets"] == 1:
-            return None
-        field = StructType.fromJson(description["schema"])[description["key"][0]]
-        buckets = rows.select(_bucket(F.col(field.name).cast(field.dataType), description["n_buckets"])).distinct()
-        return {bucket for (bucket,) in buckets.collect()}
-
-    def _live_parts(self, commits: list[_Commit]) -> dict[_Commit, dict[int, int]]:
-        """Per commit, newest first, the sizes of the buckets that no later fold has taken the place of."""
-        parts, folded = {}, set()
-        for commit in reversed(commits):
-            parts[commit] = {bucket: size for bucket, size in self._describe(commit)["sizes"] if bucket not in folded}
-            folded.update(self._describe(commit)["folded"])
-            if len(folded) == self._describe(commits[-1])["n_buckets"]:
-                break
-        return parts
-
-    def _read(self, commits: list[_Commit], buckets: Collection[int] | None = None) -> DataFrame:
-        paths = {}
-        for commit, sizes in reversed(self._live_parts(commits).items()):
-            folder, is_divided = self._files.path(commit.folder), self._describe(commit)["n_buckets"] > 1
-            if own := [bucket for bucket in sizes if buckets is None or bucket in buckets]:
-                paths[commit] = [f"{folder}/_bucket={bucket}" if is_divided else folder for bucket in own]
-
-        description = self._describe(commits[-1])
-        schema = StructType.fromJson(description["schema"])
-        if all(commit.mode != "upsert" for commit in paths):
-            return self._spark.read.schema(schema).parquet(*[path for own in paths.values() for path in own])
-
-        columns, key = schema.fieldNames(), description["key"]
-        reader = self._spark.read.schema(schema.add("_cleared", "boolean"))
-        parts = {
-            commit: reader.parquet(*own).withColumn("_commit", F.lit(commit.number)) for commit, own in paths.items()
-        }
-        rows = reduce(DataFrame.union, parts.values())
-        later = [parts[commit] for commit in list(parts)[1:] if commit.mode == "upsert"]
-        if later:
-            touched = reduce(DataFrame.union, later).select(*key, "_commit")
-            touched = touched.toDF(*[f"_later_{name}" for name in key], "_later")
-            superseded = [F.col(name) == F.col(f"_later_{name}") for name in key] + [F.col("_commit") < F.col("_later")]
-            rows = rows.join(touched.distinct(), superseded, "left_anti")
-        return rows.where(F.isnull("_cleared")).select(*columns)
+        draft, description = _draft_name(batch), self.resumed()._prepare_for(rows.drop(*notes))
+        if self.has_applied(batch):
+            return
+        changes, touched = self._files.path(f"{draft}/changes"), []
+        rows.write.parquet(changes)
+        merged = new = self._spark.read.schema(rows.schema).parquet(changes).drop(*notes)
+        if self._files.exists(self._marker("")):
+            keys = new.select(*self._key) if clear is None else new.select(*self._key).union(clear.select(*self._key))
+            touched = _partitions_of(keys, description)
+            merged = new.unionByName(self._scan(description, touched).join(keys, self._key, "left_anti"))
+        self._write(merged, f"{draft}/merged", description)
+        # A partition that has lost all its rows is replaced by an empty one.
+        for number in touched:
+            self._files.make_folder(f"{draft}/merged/{PARTITION}={number}")
+        self._files.rename(draft, f"{self._build()}/_pending/{batch}")
+        self.resumed()
+
+    def changes(self, batch: str) -> DataFrame:
+        """The rows that an upsert was given, with their notes."""
+        return self._spark.read.parquet(self._files.path(f"{self._marker(batch)}/changes"))
+
+    def _marker(self, batch: str) -> str:
+        return f"{self._build()}/_applied/{batch}"
+
+    def _write_first(self, rows: DataFrame, draft: str, batch: str, description: dict[str, Any]) -> None:
+        self._write(rows, draft, description)
+        self._files.make_folder(f"{draft}/_applied/{batch}")
 
 
 def save(rows: DataFrame, path: str, **settings: Any) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and return the stored copy."""
-    return Table(rows.sparkSession, path, settings=settings).replace(rows)
+    return Table(rows.sparkSession, path, settings).replace(rows)
 
 
 def save_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -271,5 +254,17 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     return Table(spark, path).read()
 
 
-def _bucket(value: Column, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(n_buckets))
+def _draft_name(batch: str) -> str:
+    if not BATCH_NAME.fullmatch(batch):
+        raise ValueError(f"a batch name consists of letters, digits, '-' and '_', unlike {batch!r}")
+    return f"_draft-{batch}-{uuid.uuid4().hex}"
+
+
+def _partition(description: dict[str, Any]) -> Column:
+    schema = StructType.fromJson(description["schema"]).toNullable()
+    values = (F.col(name).cast(schema[name].dataType) for name in description["looked_up_by"])
+    return F.pmod(F.xxhash64(*values), F.lit(description["n_partitions"])).cast("int")
+
+
+def _partitions_of(rows: DataFrame, description: dict[str, Any]) -> list[int]:
+    return rows.agg(F.collect_set(_partition(description))).first()[0]

@@ -16,7 +16,7 @@ from kinrank.plans import ingest, membership, similar_users, slope_one
 from kinrank.plans.ratings import upsert_ratings
 from kinrank.session import materialise
 from kinrank.sources.formats import parse_ratings
-from kinrank.sources.store import Table
+from kinrank.sources.store import KeyedTable, Table
 from kinrank.sources.text import number_lines
 from kinrank.streaming.runner import MicroBatch, run_stream
 
@@ -95,7 +95,7 @@ def stream_lsh_candidates(new_ratings: DataFrame, model: str, output: str, every
 
     def update(rows: DataFrame, batch: MicroBatch) -> None:
         changed = similar_users.renew_signatures(rows, output, batch.name, banding)
-        table = Table(rows.sparkSession, f"{output}/candidates", ["query_id"])
+        table = KeyedTable(rows.sparkSession, f"{output}/candidates", ["query_id"])
         askers = changed.withColumnRenamed("user_id", "query_id")
         table.upsert(similar_users.stored_candidates(changed, model), batch.name, clear=askers)
 

@@ -36,7 +36,7 @@ def stream_als_scoring(score_requests: DataFrame, model: str, output: str, every
     """
 
     def answer(requests: DataFrame) -> DataFrame:
-        scored = factors.load_model(requests.sparkSession, model).predict(requests)
+        scored = factors.load_model_for(requests, model).predict(requests)
         return scored.select(*requests.columns, F.isnotnull("score").alias("scored"), "score")
 
     _answer_once(score_requests, output, answer, every)
@@ -44,8 +44,9 @@ def stream_als_scoring(score_requests: DataFrame, model: str, output: str, every
 
 def _answer_once(requests: DataFrame, output: str, answer: Callable[[DataFrame], DataFrame], every: str | None) -> None:
     def append(rows: DataFrame, batch: MicroBatch) -> None:
-        answers, asked = Table(rows.sparkSession, f"{output}/answers", REQUEST), rows.dropDuplicates(REQUEST)
-        answered = narrowed(answers.read_before(batch.name, like=asked), asked, REQUEST)
+        answers = Table(rows.sparkSession, f"{output}/answers", looked_up_by=REQUEST)
+        asked = rows.dropDuplicates(REQUEST)
+        answered = narrowed(answers.read_if_any(like=rows), asked, REQUEST)
         answers.append(answer(materialise(asked.join(answered, REQUEST, "left_anti"))), batch.name)
 
     run_stream(requests.select(*REQUEST, *PAIR), output, append, every)

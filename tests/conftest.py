@@ -20,6 +20,7 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 SETTINGS = {
     "spark.default.parallelism": "2",
     "spark.sql.shuffle.partitions": "2",
+    "spark.kinrank.tablePartitions": "3",
     "spark.driver.memory": "2g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.ui.retainedExecutions": "1",

@@ -9,10 +9,10 @@ from urllib.parse import urlparse
 import pytest
 
 from kinrank.session import in_parallel, materialise, shared_folder, temporary_scratch
-from kinrank.sources import store
-from kinrank.sources.store import Table, load
+from kinrank.sources.store import KeyedTable, Table, load
 from tests.compare import assert_rows
 from tests.data import frame
+from tests.partitions import only_partitions_of
 
 
 @pytest.fixture
@@ -20,46 +20,61 @@ def rows(spark):
     return lambda *pairs: frame(spark, pairs, "id bigint, value string")
 
 
-def test_an_upsert_replaces_whole_key_groups_and_stores_only_the_change(spark, rows, output):
-    table = Table(spark, output, ["id"])
-    first = table.replace(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")))
-    table.upsert(rows((1, "e"), (4, None)), "change", clear=rows((1, None), (2, None)))
+def test_an_upsert_replaces_whole_key_groups_and_reports_its_changes(spark, rows, output):
+    table = KeyedTable(spark, output, ["id"])
+    table.replace(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")))
+    noted = rows((1, "e"), (4, None)).selectExpr("*", "id * 10 AS note")
+    table.upsert(noted, "change", clear=rows((1, None), (2, None)), notes=["note"])
     assert_rows(load(spark, output), [(1, "e"), (3, "d"), (4, None)])
-    assert_rows(table.written_by("change"), [(1, "e"), (4, None)])
-    assert first.count() == table.read_before("change", like=first).count() == 4
+    assert_rows(table.changes("change"), [(1, "e", 10), (4, None, 40)])
+    assert_rows(spark.read.parquet(output).select("id", "value"), [(1, "e"), (3, "d"), (4, None)])
 
 
-def test_a_batch_is_applied_once_even_after_later_ones_and_compaction(spark, rows, output, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
-    table = Table(spark, output, ["id"])
+def test_a_batch_is_applied_once_even_after_later_ones(spark, rows, output):
+    table = KeyedTable(spark, output, ["id"])
     for number in (0, 1, 2, 3, 4, 1):
         table.upsert(rows((0, str(number)), (number + 1, "own")), f"batch-{number}")
     assert_rows(table.read(), [(0, "4"), *[(number, "own") for number in range(1, 6)]])
-    assert_rows(table.after_and_before("batch-1")[0], [(0, "1"), (1, "own"), (2, "own")])
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
-
-
-def test_a_small_batch_reads_and_rewrites_only_its_bucket(spark, rows, output, monkeypatch):
-    table, stored = Table(spark, output, ["id"]), {number: str(number) for number in range(2000)}
-    with monkeypatch.context() as patch:
-        patch.setattr(store, "BUCKET_BYTES", 2000)
-        table.replace(rows(*stored.items()))
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
-    laid_out = set(Path(output).glob("*/_bucket=*"))
-
-    for number in range(4):
-        change = rows((7, f"change {number}"))
-        found = table.read_before(f"batch-{number}", like=change).collect()
-        assert (7, stored[7]) in found and len(found) < len(stored) / 4
-        table.upsert(change, f"batch-{number}")
-        stored[7] = f"change {number}"
-    written = set(Path(output).glob("*/_bucket=*")) - laid_out
-    assert len({path.name for path in written}) == 1 and any(".fold." in path.parent.name for path in written)
+    assert_rows(table.changes("batch-1"), [(0, "1"), (2, "own")])
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_partition(spark, rows, output):
+    table, stored = KeyedTable(spark, output, ["id"], n_partitions=8), {number: str(number) for number in range(200)}
+    table.replace(rows(*stored.items()))
+    change, laid_out = rows((7, "changed")), set(Path(output).glob("*/_part=*/*.parquet"))
+
+    with only_partitions_of(spark, output, "id = 7"):
+        assert (7, "7") in table.read(like=frame(spark, [(7,)], "id int")).collect()
+        table.upsert(change, "change")
+    assert len(laid_out - set(Path(output).glob("*/_part=*/*.parquet"))) == 1
 
     table.upsert(rows(), "nothing")
-    table.upsert(rows(), "removal", clear=rows((8, stored.pop(8))))
-    assert table.written_by("nothing").isEmpty() and table.read(like=rows()).isEmpty()
-    assert_rows(load(spark, output), stored.items())
+    assert table.changes("nothing").isEmpty() and table.read(like=rows()).isEmpty()
+    assert_rows(load(spark, output), (stored | {7: "changed"}).items())
+    table.upsert(rows(), "removal", clear=rows(*stored.items()))
+    assert load(spark, output).isEmpty()
+
+
+@pytest.mark.parametrize("last_step", ["replaced/_part=1", "build=1/_part=1", "_applied/change"])
+def test_an_upsert_that_stops_halfway_is_never_read_in_part(spark, rows, output, stop_before_writing, last_step):
+    table, changed = KeyedTable(spark, output, ["id"]), [(number, "new") for number in range(30)]
+    table.replace(rows(*[(number, "old") for number in range(20)]))
+    with stop_before_writing("output", batch=last_step):
+        table.upsert(rows(*changed), "change")
+    with pytest.raises(RuntimeError, match="run it again"):
+        load(spark, output)
+    table.upsert(rows(*changed), "change")
+    assert_rows(load(spark, output), changed)
+
+
+def test_a_rebuild_leaves_the_old_content_until_it_is_complete(spark, rows, output, stop_before_writing):
+    table = KeyedTable(spark, output, ["id"])
+    first = table.replace(rows((1, "a")))
+    with stop_before_writing("output"):
+        table.replace(rows((2, "b")))
+    assert_rows(table.read(), [(1, "a")])
+    assert_rows(table.replace(rows((2, "b"))), [(2, "b")])
+    assert_rows(first, [(1, "a")])
 
 
 def test_an_unfinished_append_is_invisible_also_to_a_plain_parquet_reader(spark, rows, output, stop_before_writing):
@@ -69,19 +84,18 @@ def test_an_unfinished_append_is_invisible_also_to_a_plain_parquet_reader(spark,
         table.append(rows((2, "b")), "second")
     assert_rows(table.read(), [(1, "a")])
     table.append(rows((2, "b")), "second")
-    assert_rows(spark.read.parquet(output).drop("commit"), [(1, "a"), (2, "b")])
+    assert_rows(spark.read.parquet(output).select("id", "value"), [(1, "a"), (2, "b")])
 
 
 def test_misuse_is_refused(spark, rows, output):
     with pytest.raises(FileNotFoundError):
         load(spark, output)
-    Table(spark, output, ["id"], {"size": 1}).replace(rows((1, "a")))
+    table = KeyedTable(spark, output, ["id"], settings={"size": 1})
+    table.replace(rows((1, "a")))
     with pytest.raises(ValueError, match="was written with"):
-        Table(spark, output, ["id"], {"size": 2}).upsert(rows((1, "b")), "other")
+        KeyedTable(spark, output, ["id"], settings={"size": 2}).upsert(rows((1, "b")), "other")
     with pytest.raises(ValueError, match="has the columns"):
-        Table(spark, output, ["id"], {"size": 1}).upsert(frame(spark, [(1, 2)], "id bigint, value int"), "other")
-    with pytest.raises(ValueError, match="needs a key"):
-        Table(spark, output).upsert(rows((1, "b")), "other")
+        table.upsert(frame(spark, [(1, 2)], "id bigint, value int"), "other")
     with pytest.raises(ValueError, match="batch name"):
         Table(spark, output).append(rows((1, "b")), "../elsewhere")
 

@@ -8,10 +8,10 @@ from kinrank.operators import bloom
 from kinrank.plans import membership, similar_users, slope_one
 from kinrank.plans.ratings import merge_ratings, split_by_fold
 from kinrank.queries import slope_one as queries
-from kinrank.sources import store
-from kinrank.sources.store import Table, load
+from kinrank.sources.store import PARTITIONS_SETTING, load
 from tests.compare import assert_rows
-from tests.data import TINY_PROFILES, frame
+from tests.data import TINY_PROFILES, frame, odd_tables
+from tests.partitions import only_partitions_of
 
 HISTORY = [(user, item, rating, 100) for user, profile in TINY_PROFILES.items() for item, rating in profile.items()]
 CHANGED, ADDED, LATE, NEWCOMER = [(1, 1, 1, 200)], [(1, 4, 2, 200), (1, 5, 3, 200)], [(2, 1, 5, 50)], [(9, 2, 4, 200)]
@@ -24,6 +24,14 @@ def log(spark):
     return lambda rows: frame(spark, rows, "ratings")
 
 
+@pytest.fixture
+def n_partitions(spark, request):
+    usual = spark.conf.get(PARTITIONS_SETTING)
+    spark.conf.set(PARTITIONS_SETTING, request.param)
+    yield
+    spark.conf.set(PARTITIONS_SETTING, usual)
+
+
 def test_a_split_sets_incomplete_rows_aside(spark, log, output):
     split_by_fold(log([(1, 1, 1, 7), (1, 1, 1, -1), *INCOMPLETE]), output)
     assert_rows(load(spark, f"{output}/train"), [(1, 1, 1, 7, 7, "train")])
@@ -42,11 +50,8 @@ def test_ratings_that_are_merged_again_change_nothing(spark, log, output, stop_b
     assert merge_ratings(log(BATCH), output, "renamed").where("outcome <> 'unchanged'").isEmpty()
 
 
-@pytest.mark.parametrize("bucket_bytes", [store.BUCKET_BYTES, 600])
-def test_a_refresh_survives_a_stop_at_every_write(
-    spark, log, tmp_path, output, stop_before_writing, monkeypatch, bucket_bytes
-):
-    monkeypatch.setattr(store, "BUCKET_BYTES", bucket_bytes)
+@pytest.mark.parametrize("n_partitions", [1, 5], indirect=True)
+def test_a_refresh_survives_a_stop_at_every_write(spark, log, tmp_path, output, stop_before_writing, n_partitions):
     before = slope_one.slope_one_recommend(log(HISTORY), output).collect()
     for table in ("model", "ratings", "recommendations"):
         with stop_before_writing(table):
@@ -97,12 +102,45 @@ def test_a_refresh_may_bring_titles_to_lists_that_had_none(spark, log, output):
 
 
 def test_the_refresh_query_leaves_other_users_lists_as_they_were(spark, sample_folder, output, monkeypatch):
+    refresh, before = slope_one.refresh_recommendations, []
+
+    def note_lists_and_refresh(*arguments):
+        before.extend(load(spark, f"{output}/recommendations").collect())
+        return refresh(*arguments)
+
     monkeypatch.setattr(queries, "new_folder", lambda spark: output)
+    monkeypatch.setattr(slope_one, "refresh_recommendations", note_lists_and_refresh)
     refreshed = queries.refresh_recommendations(spark, sample_folder).collect()
-    published, users = Table(spark, f"{output}/recommendations"), {row.user_id for row in refreshed}
-    others = [row for row in published.written_by(published.batches()[0]).collect() if row.user_id not in users]
+    users = {row.user_id for row in refreshed}
+    others = [row for row in before if row.user_id not in users]
     assert refreshed and others
-    assert_rows(published.read(), refreshed + others)
+    assert_rows(load(spark, f"{output}/recommendations"), refreshed + others)
+
+
+@pytest.mark.parametrize("n_partitions", [8], indirect=True)
+def test_a_request_reads_only_its_partitions_of_the_slope_one_model(spark, log, output, n_partitions):
+    ratings, request = log(odd_tables()["ratings"]), frame(spark, [(1, 5, 3, 0)], "score_requests")
+    pairs = slope_one.slope_one_fit(ratings, output).where("item_i = 3").drop("sum_diff").collect()
+    whole = slope_one.StoredModel.at(spark, output).read()
+    scores, reasons = slope_one.answer(whole, request).collect(), slope_one.explain(whole, request).collect()
+    assert pairs and reasons
+
+    with only_partitions_of(spark, f"{output}/model", "item_i = 3"):
+        with only_partitions_of(spark, f"{output}/ratings", "user_id = 5"):
+            assert_rows(slope_one.slope_one_predict(request, output), scores)
+            assert_rows(slope_one.slope_one_explain(request, output), reasons)
+            assert_rows(slope_one.slope_one_lookup_items(spark, output, [3, 3]), pairs)
+            assert slope_one.slope_one_lookup_items(spark, output, []).isEmpty()
+
+
+@pytest.mark.parametrize("n_partitions", [24], indirect=True)
+def test_a_profile_reads_only_its_partitions_of_the_index(spark, log, output, n_partitions):
+    ratings = log(odd_tables()["ratings"])
+    similar_users.lsh_index(ratings, output)
+    expected = similar_users.lsh_query(ratings, output).where("query_id = 5").collect()
+    assert len(expected) > 1
+    with only_partitions_of(spark, f"{output}/index", "user_id = 5"):
+        assert_rows(similar_users.lsh_query(ratings.where("user_id = 5"), output), expected)
 
 
 @pytest.mark.parametrize(
