@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import operator
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.functions.hashing import seeded_hashes
 from kinrank.operators import grid
-from kinrank.operators.joins import lookup, narrowed
+from kinrank.operators.joins import broadcast_limit, lookup, narrowed
 from kinrank.session import materialise
 
 WORD_BITS = 64
@@ -55,7 +57,12 @@ def changed_words(words: DataFrame, additions: DataFrame) -> DataFrame:
 
 
 def contains(words: DataFrame, shape: BloomShape, probes: DataFrame) -> DataFrame:
-    """Add ``maybe`` to distinct probe rows: false if their ``element`` is certainly not held, null if it is null."""
+    """Add ``maybe`` to distinct probe rows: false if their ``element`` is certainly not held, null if it is null.
+
+    A filter within the session's broadcast limit goes to the probes as one bit array. Beyond it, they go to its words.
+    """
+    if 0 < shape.m // 8 <= broadcast_limit(probes.sparkSession):
+        return _test_within_rows(words, shape, probes)
     tested = lookup(_with_bits(probes, shape), words, ["word_idx"])
     is_set = F.nvl("bits", F.lit(0)).bitwiseAND(F.nvl("bit", F.lit(0))) != 0
     return tested.groupBy(*probes.columns).agg(F.bool_and(F.when(F.isnotnull("element"), is_set)).alias("maybe"))
@@ -92,6 +99,21 @@ def error_sweep(
     return summary.select(*setting, m.alias("m"), "bits_set", absent, "n_false_positive")
 
 
+def _test_within_rows(words: DataFrame, shape: BloomShape, probes: DataFrame) -> DataFrame:
+    zeros = words.sparkSession.range(shape.m // WORD_BITS + 1, numPartitions=1).select("id", F.lit(0).cast("bigint"))
+    every_word = words.select("word_idx", "bits").union(zeros).coalesce(1).groupBy("word_idx")
+    in_order = F.sort_array(F.collect_list(F.struct("word_idx", "bits")))["bits"]
+    array = every_word.agg(F.bit_or("bits").alias("bits")).agg(in_order).scalar()
+
+    def is_set(seed: int) -> Column:
+        position = _position(F.col("_hashes")[seed], F.lit(shape.m))
+        return F.getbit(array[F.floor(position / WORD_BITS)], (position % WORD_BITS).cast("int")) == 1
+
+    hashed = probes.withColumn("_hashes", seeded_hashes(F.col("element"), shape.n_hashes, shape.hash_family))
+    maybe = F.when(F.isnotnull("element"), reduce(operator.and_, map(is_set, range(shape.n_hashes))))
+    return hashed.select(*probes.columns, maybe.alias("maybe"))
+
+
 def _position(hash_value: Column, m: Column) -> Column:
     """The bit that a hash selects; null in a filter without bits."""
     return F.pmod(hash_value, F.nullif(m.cast("bigint"), F.lit(0)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kinrank.functions.hashing import seeded_hashes
 from kinrank.operators import bloom, jaccard, lsh, minhash
 from kinrank.queries.bloom import bloom_screen_rated
+from kinrank.session import materialise
 from tests.compare import assert_rows
 from tests.data import ODD_TITLES, frame, odd_tables
 
@@ -33,6 +34,21 @@ def test_a_filter_of_eight_bits_has_a_false_positive(spark):
     assert_rows(bloom.contains(words, shape, frame(spark, answers, "element string")), answers)
 
 
+def test_a_small_filter_is_probed_where_the_probes_lie_and_answers_like_a_large_one(spark, request):
+    elements, shape = spark.range(3000).selectExpr("id", "nullif(id, 2999) AS element"), bloom.BloomShape(4001)
+    words = materialise(bloom.build(elements.where("id < 1000"), shape))
+    in_place = bloom.contains(words, shape, elements)
+    plan = in_place._jdf.queryExecution().sparkPlan()
+    while plan.nodeName() in ("Project", "ArrowEvalPython"):
+        plan = plan.child()
+    assert plan.nodeName() == "Range"
+
+    answers = in_place.collect()
+    assert {row.maybe for row in answers if row.id >= 1000} == {True, False, None}
+    request.getfixturevalue("as_if_large")
+    assert_rows(bloom.contains(words, shape, elements), answers)
+
+
 def test_a_filter_beyond_the_reach_of_its_hash_warns_and_sets_each_hash_modulo_its_size(spark):
     with pytest.warns(UserWarning, match="xxhash64"):
         shape = bloom.BloomShape(m=2**33)
