@@ -59,6 +59,7 @@ BATCH_JOBS = (
     neighbours.boolean_cf_recommend,
     factors.als_titles_from_files,
     factors.als_fit,
+    factors.als_fold_in_users,
     factors.als_predict,
     factors.als_serve_users,
     factors.als_recommend,

@@ -40,10 +40,10 @@ def to_packed(matrix: np.ndarray) -> pa.Array:
 
 
 def from_packed(packed: pa.Array, width: int) -> np.ndarray:
-    """The matrix that ``to_packed`` was given, in double precision."""
+    """The matrix that ``to_packed`` was given, in single precision."""
     rows = packed.cast(pa.binary(4 * width))
     values = np.frombuffer(rows.buffers()[1], np.float32, len(rows) * width, 4 * width * rows.offset)
-    return values.reshape(-1, width).astype(np.float64)
+    return values.reshape(-1, width)
 
 
 def times(column: str, matrix: np.ndarray) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,35 +13,49 @@ from kinrank.operators.als.model import AlsSettings
 # Systems are solved in batches that hold about this many numbers, which fit the processor's cache.
 NUMBERS_PER_BATCH = 65_536
 
+# From the vector of the iteration before, this many steps come close to the solution (Takacs et al., 2011).
+GRADIENT_STEPS = 3
+
 
 class LeastSquares(NamedTuple):
     """``(gram + ridge * I + Y'WY) x = Y't`` for each id, where the rows of ``Y`` are the vectors of what it rated.
 
     ``gram`` sums the outer products of all vectors of the other side under implicit feedback, and is otherwise zero.
-    It is given by its eigenvalues ``scales`` and its eigenvectors ``axes``.
+    It is given by its eigenvalues ``scales`` and its eigenvectors ``axes``, along which the first two terms are
+    diagonal. Given vectors to start from, a solver improves them by conjugate gradients instead of solving exactly.
     """
 
     settings: AlsSettings
     scales: np.ndarray
     axes: np.ndarray
 
-    def solve_each(self, starts: np.ndarray, ratings: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """One vector for each run of ratings.
+    @classmethod
+    def of(cls, settings: AlsSettings, gram: np.ndarray) -> LeastSquares:
+        """The problems that share a Gram matrix."""
+        scales, axes = np.linalg.eigh(gram)
+        return cls(settings, np.maximum(scales, 0), axes)
+
+    def solve_each(
+        self, counts: np.ndarray, ratings: np.ndarray, rated: np.ndarray, vectors: np.ndarray, start: np.ndarray | None
+    ) -> np.ndarray:
+        """One vector for each run of ``counts`` ratings. ``rated`` says which of the ``vectors`` a rating is about.
 
-        Along the axes, the first two terms are diagonal. An id with fewer ratings than factors, which is most users,
-        then needs only a system as large as its number of ratings.
+        An id with fewer ratings than factors, which is most users, needs only a system as large as its count.
         """
-        counts, rank = np.diff(starts, append=len(ratings)), self.settings.rank
+        firsts, rank = np.cumsum(counts) - counts, self.settings.rank
         weight, target, penalised = self._terms(ratings)
-        ridge, fixed = self._ridge(np.add.reduceat(penalised, starts)), vectors @ self.axes
-        solved = np.empty((len(starts), rank))
+        ridge, fixed = self._ridge(np.add.reduceat(penalised, firsts)), vectors @ self.axes
+        solved = np.empty((len(counts), rank)) if start is None else start @ self.axes
         for count in np.unique(counts):
             alike, size = np.flatnonzero(counts == count), max(1, NUMBERS_PER_BATCH // (count * rank))
             for batch in np.split(alike, range(size, len(alike), size)):
-                at = starts[batch, None] + np.arange(count)
-                y, w, t = fixed[at], weight[at, None], target[at, None]
+                at = firsts[batch, None] + np.arange(count)
+                y, w, t = fixed[rated[at]], weight[at, None], target[at, None]
                 diagonal = self.scales + ridge[batch, None, None]
-                if count < rank:
+                if start is not None:
+                    times = partial(_times_weighted_gram, y, w)
+                    solved[batch] = _improve(solved[batch, None], times, diagonal, t.mT @ y)[:, 0]
+                elif count < rank:
                     damped = (y * (1 / diagonal)).mT
                     solved[batch] = (damped @ np.linalg.solve(w * (y @ damped) + np.eye(count), t))[..., 0]
                 else:
@@ -51,12 +67,15 @@ class LeastSquares(NamedTuple):
         weight, target, penalised = self._terms(ratings)
         return np.concatenate([(vectors.T * weight @ vectors).ravel(), target @ vectors, [penalised.sum()]])
 
-    def solve_summed(self, sums: np.ndarray) -> np.ndarray:
-        """The vector of an id from the total of its ``partial_sums``."""
+    def solve_summed(self, sums: np.ndarray, start: np.ndarray | None) -> np.ndarray:
+        """The vector of an id from the total of its ``partial_sums``; the same that ``solve_each`` would give."""
         rank = self.settings.rank
         matrix, right, n_penalised = np.split(sums, [rank * rank, -1])
-        shared = self.axes * (self.scales + self._ridge(n_penalised)) @ self.axes.T
-        return np.linalg.solve(matrix.reshape(rank, rank) + shared, right)
+        matrix, right = self.axes.T @ matrix.reshape(rank, rank) @ self.axes, right @ self.axes
+        diagonal = self.scales + self._ridge(n_penalised)
+        if start is None:
+            return self.axes @ np.linalg.solve(matrix + np.diag(diagonal), right)
+        return self.axes @ _improve(start @ self.axes, lambda x: x @ matrix, diagonal, right)
 
     def _terms(self, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per rating: its weight in the matrix, its weight in the right-hand side, and its count in the penalty."""
@@ -68,3 +87,25 @@ class LeastSquares(NamedTuple):
     def _ridge(self, n_penalised: np.ndarray) -> np.ndarray:
         """An id that counts no rating has the solution zero under any penalty; one keeps its system regular."""
         return self.settings.regularisation * np.maximum(n_penalised, 1)
+
+
+def _times_weighted_gram(y: np.ndarray, w: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """``x Y'WY`` without forming that matrix."""
+    return (w * (y @ x.mT)).mT @ y
+
+
+def _improve(x: np.ndarray, times: Callable, diagonal: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Conjugate gradient steps for the rows of ``diagonal * x + times(x) = right``, preconditioned by the diagonal."""
+
+    def quotient(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+        return (dividend / np.where(divisor > 0, divisor, np.inf))[..., None]
+
+    residual, direction, error = right - diagonal * x - times(x), 0.0, 0.0
+    for _ in range(GRADIENT_STEPS):
+        scaled = residual / diagonal
+        error, last_error = np.vecdot(residual, scaled), error
+        direction = scaled + quotient(error, last_error) * direction
+        change = diagonal * direction + times(direction)
+        step = quotient(error, np.vecdot(direction, change))
+        x, residual = x + step * direction, residual - step * change
+    return x

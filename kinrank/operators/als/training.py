@@ -1,17 +1,21 @@
 """Alternating least squares on tables, the same at every size and rank.
 
-Half an iteration joins the ratings to the other side's vectors, which are broadcast if they are small enough, and
-solves each id's least squares problem. The ratings of a *hot* id, such as a film that most users rated, are never
-gathered: its normal equations are summed piece by piece, and only the sums meet. Where a hot id is on the other side,
-its vector is copied to every piece. Starting vectors depend on the id and the seed alone, so neither the kind of join,
-the partitioning nor what counts as hot changes the factors beyond rounding.
+Half an iteration brings the other side's vectors to the blocks of ratings (``blocks``) and solves each id's least
+squares problem there. The normal equations of a hot id are summed piece by piece, and only the sums meet. Several ranks
+are trained in the same passes, with their vectors side by side.
+
+Explicit problems are always solved exactly. Implicit models are wide, so between their first and last iteration they
+take a few conjugate gradient steps from the vectors before. Starting vectors depend on the id and the seed alone.
+Neither the partitioning, how vectors travel, what counts as hot nor the other ranks change the factors beyond rounding.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
+from dataclasses import replace
+from functools import partial, reduce
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.functions.vectors import from_matrix, from_packed, to_packed
+from kinrank.functions.vectors import flatten, from_matrix, from_packed, to_packed
+from kinrank.operators.als.blocks import Block, Blocks, Vectors
 from kinrank.operators.als.least_squares import LeastSquares
 from kinrank.operators.als.model import EXPLICIT, SIDES, AlsSettings, FactorModel
 from kinrank.operators.joins import broadcast_limit, lookup
@@ -28,80 +33,133 @@ from kinrank.session import in_parallel, materialise, temporary_scratch
 # An id with more ratings than this is hot, and is cut into pieces of about this many.
 PIECE_RATINGS = 32_768
 
-# There is a task per core, unless each would then solve fewer or more ratings than this.
-MIN_TASK_RATINGS, MAX_TASK_RATINGS = 20_000, 2_000_000
+# Ranks are trained together as long as they add up to no more than this, which bounds the vectors of a block.
+FACTORS_PER_PASS = 256
 
 # The constants of the published SplitMix64 generator, used to turn ids into starting vectors.
 SPLITMIX_CONSTANTS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 VECTORS = "id bigint, n_pieces bigint, vector binary"
+PIECE_SUMS = "id bigint, n_pieces bigint, sums binary, start binary"
 
-# From some ratings to the vectors of their other ends.
-_VectorsOf = Callable[[pa.RecordBatch], np.ndarray]
-
-
-class _Side(NamedTuple):
-    """The ratings as one side sees them. Those of an ordinary id are stored in one row, and so are read together."""
-
-    ordinary: DataFrame
-    hot: DataFrame | None
+# One side's vectors between half steps: fetched if they are within the session's broadcast limit, or else a table.
+_Held = pa.Table | DataFrame
 
 
 class Trainer:
-    """Current ratings, laid out once for any number of fits."""
+    """Current ratings, laid out once for any number of fits. Only the given ``sides`` can be solved."""
 
-    def __init__(self, ratings: DataFrame):
+    def __init__(self, ratings: DataFrame, sides: Sequence[str] = SIDES):
+        self._spark = ratings.sparkSession
         ends = [F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").cast("bigint").alias("id")) for side in SIDES]
         counted = ratings.select(F.inline(F.array(*ends))).groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
         self._counts = materialise(counted.withColumn("n_pieces", F.ceil(F.col("n_ratings") / PIECE_RATINGS)))
-        totals = self._counts.groupBy("side").agg(F.count("*"), F.sum("n_ratings"), F.max("n_pieces")).collect()
-        self._n_ids = {side: n_ids for side, n_ids, _, _ in totals}
-        hot_sides = [side for side, _, _, most_pieces in totals if most_pieces > 1]
+        is_hot = F.col("n_pieces") > 1
+        totals = self._counts.groupBy("side", is_hot).agg(F.count("*"), F.sum("n_ratings")).collect()
+        self._n_ids = {side: sum(row[2] for row in totals if row.side == side) for side in SIDES}
 
         cells = ratings.select(*(F.col(f"{side}_id").cast("bigint") for side in SIDES), F.col("rating").cast("double"))
         for side in SIDES:
-            hot = self._counts.where((F.col("side") == side) & (F.col("n_pieces") > 1)).select("id", "n_pieces")
-            cells = lookup(cells, hot.toDF(f"{side}_id", f"{side}_pieces"), [f"{side}_id"]).fillna(1, f"{side}_pieces")
-
-        spark, n_ratings = ratings.sparkSession, totals[0][2] if totals else 0
-        n_tasks = min(spark.sparkContext.defaultParallelism, n_ratings // MIN_TASK_RATINGS)
-        n_tasks = max(n_tasks, 1, math.ceil(n_ratings / MAX_TASK_RATINGS))
-        self._sides = in_parallel(
-            spark,
-            lambda: _lay_out(cells, "user", "item", n_tasks, "user" in hot_sides),
-            lambda: _lay_out(cells, "item", "user", n_tasks, "item" in hot_sides),
-        )
+            hot = self._ids(side).where(is_hot).toDF(f"{side}_id", f"{side}_pieces")
+            cells = lookup(cells, hot, [f"{side}_id"]).fillna(1, f"{side}_pieces")
+
+        def lay_out(own: str, hot: bool, n_ratings: int) -> Blocks:
+            seen = cells.select(f"{own}_id", f"{own}_pieces", f"{_other(own)}_id", f"{_other(own)}_pieces", "rating")
+            seen = seen.toDF("id", "n_pieces", "other_id", "other_pieces", "rating")
+            return Blocks(seen.where(is_hot == hot), n_ratings, hot)
+
+        sizes = {(side, False): 0 for side in sides} | {row[:2]: row[3] for row in totals if row.side in sides}
+        laid_out = in_parallel(self._spark, *[partial(lay_out, *part, size) for part, size in sizes.items()])
+        self._blocks = dict(zip(sizes, laid_out))
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Train a model."""
-        return FactorModel(self._train(settings, [settings.iterations]).drop("iterations"), settings)
+        return FactorModel(self.fit_ranks(settings, [settings.rank]).factors.drop("n_factors"), settings)
+
+    def fit_ranks(self, settings: AlsSettings, ranks: Sequence[int]) -> FactorModel:
+        """Train a model per rank in the same passes over the ratings, and stack them by ``n_factors``."""
+        factors = self._train(settings, ranks, [settings.iterations])
+        return FactorModel(factors.drop("iterations"), settings, ("n_factors",))
 
     def trace(self, settings: AlsSettings) -> FactorModel:
         """Train once, and stack the models after each number of ``iterations``."""
-        return FactorModel(self._train(settings, range(1, settings.iterations + 1)), settings, ("iterations",))
-
-    def _train(self, settings: AlsSettings, kept: Sequence[int]) -> DataFrame:
-        spark, snapshots = self._counts.sparkSession, []
-        with temporary_scratch(spark) as materialise_outside:
-            vectors = self._held("item", _starting_vectors(self._counts.where("side = 'item'"), settings), settings)
+        factors = self._train(settings, [settings.rank], range(1, settings.iterations + 1))
+        return FactorModel(factors.drop("n_factors"), settings, ("iterations",))
+
+    def fit_users(self, model: FactorModel) -> DataFrame:
+        """The ``factors`` rows of the best user vectors, given a model that has a vector for every rated item."""
+        settings, rank = model.settings, model.settings.rank
+
+        @F.arrow_udf("binary")
+        def packed(factors: pa.Array) -> pa.Array:
+            return to_packed(flatten(factors, rank))
+
+        items = model.vectors("item").select(F.col("item_id").alias("id"), packed("factors").alias("vector"))
+        self._prepare(rank, ["item"])
+        with temporary_scratch(self._spark) as materialise_outside:
+            rated = self._held("item", self._ids("item").join(items, "id"), rank)
+            users = self._solve("user", _Problems.of(settings, [rank], items), rated)
+            return materialise_outside(self._as_factors([self._labelled("user", users)], [rank]).drop("n_factors"))
+
+    def _train(self, settings: AlsSettings, ranks: Sequence[int], kept: Sequence[int]) -> DataFrame:
+        self._prepare(sum(ranks), SIDES)
+        with temporary_scratch(self._spark) as materialise_outside:
+            held = {"item": self._held("item", _starting_vectors(self._ids("item"), ranks, settings.seed), sum(ranks))}
+            snapshots = []
             for iteration in range(1, settings.iterations + 1):
-                for name, side in zip(SIDES, self._sides):
-                    vectors = self._held(name, _solve(side, vectors, settings), settings)
+                improves = settings.implicit and 1 < iteration < settings.iterations
+                for side in SIDES:
+                    others, start = held[_other(side)], held[side] if improves else None
+                    held[side] = self._solve(side, _Problems.of(settings, ranks, others), others, start)
                     if iteration in kept:
-                        rows = spark.createDataFrame(vectors) if isinstance(vectors, pa.Table) else vectors
-                        snapshots.append(rows.withColumns({"iterations": F.lit(iteration), "side": F.lit(name)}))
+                        snapshots.append(self._labelled(side, held[side]).withColumn("iterations", F.lit(iteration)))
+            return materialise_outside(self._as_factors(snapshots, ranks))
+
+    def _solve(self, side: str, problems: _Problems, others: _Held, start: _Held | None = None) -> _Held:
+        with ExitStack() as cleanup:
+
+            def sent(vectors: _Held | None) -> Vectors | None:
+                if not isinstance(vectors, pa.Table):
+                    return vectors
+                ids, matrix = vectors["id"].to_numpy(), _matrix(vectors, problems.width)
+                shared = self._spark.sparkContext.broadcast((ids, matrix))
+                cleanup.callback(shared.destroy)
+                return shared
+
+            given = sent(others), sent(start)
+            parts = [problems.solve(blocks, *given) for (own, _), blocks in self._blocks.items() if own == side]
+            return self._held(side, reduce(DataFrame.union, parts), problems.width)
+
+    def _ids(self, side: str) -> DataFrame:
+        return self._counts.where(F.col("side") == side).select("id", "n_pieces")
+
+    def _is_small(self, side: str, width: int) -> bool:
+        return self._n_ids[side] * (16 + 4 * width) <= broadcast_limit(self._spark)
 
-            def as_doubles(packed: pa.Array) -> pa.Array:
-                return from_matrix(from_packed(packed, settings.rank))
+    def _prepare(self, width: int, travelling: Sequence[str]) -> None:
+        if not all(self._is_small(side, width) for side in travelling):
+            in_parallel(self._spark, *[blocks.prepare_for_tables for blocks in self._blocks.values()])
 
-            rows = reduce(DataFrame.union, snapshots).join(self._counts, ["side", "id"])
-            factors = F.arrow_udf(as_doubles, "array<double>")("vector").alias("factors")
-            return materialise_outside(rows.select("iterations", "side", "id", "n_ratings", factors))
+    def _held(self, side: str, vectors: DataFrame, width: int) -> _Held:
+        return vectors.toArrow().sort_by("id") if self._is_small(side, width) else materialise(vectors)
 
-    def _held(self, side: str, vectors: DataFrame, settings: AlsSettings) -> DataFrame | pa.Table:
-        """One side's vectors: fetched for broadcasting if they are within the session's limit, or else as a table."""
-        n_bytes = self._n_ids.get(side, 0) * (16 + 4 * settings.rank)
-        return vectors.toArrow() if n_bytes <= broadcast_limit(vectors.sparkSession) else materialise(vectors)
+    def _labelled(self, side: str, vectors: _Held) -> DataFrame:
+        rows = self._spark.createDataFrame(vectors) if isinstance(vectors, pa.Table) else vectors
+        return rows.select(F.lit(side).alias("side"), "id", "vector")
+
+    def _as_factors(self, labelled: Sequence[DataFrame], ranks: Sequence[int]) -> DataFrame:
+        width = sum(ranks)
+
+        @F.arrow_udf("array<double>")
+        def unpacked(packed: pa.Array) -> pa.Array:
+            return from_matrix(from_packed(packed, width).astype(np.float64))
+
+        rows = reduce(DataFrame.union, labelled).join(self._counts.drop("n_pieces"), ["side", "id"])
+        models = [
+            F.struct(F.lit(rank).alias("n_factors"), F.slice("vector", own.start + 1, rank).alias("factors"))
+            for rank, own in zip(ranks, _side_by_side(ranks))
+        ]
+        return rows.withColumn("vector", unpacked("vector")).select("*", F.inline(F.array(*models))).drop("vector")
 
 
 def fit(ratings: DataFrame, settings: AlsSettings = EXPLICIT) -> FactorModel:
@@ -109,109 +167,126 @@ def fit(ratings: DataFrame, settings: AlsSettings = EXPLICIT) -> FactorModel:
     return Trainer(ratings).fit(settings)
 
 
-def _lay_out(cells: DataFrame, own: str, other: str, n_tasks: int, has_hot: bool) -> _Side:
-    piece = F.pmod(F.xxhash64(f"{own}_id"), f"{other}_pieces").alias("piece")
-    cell = F.struct(F.col(f"{other}_id").alias("other_id"), piece, "rating").alias("cell")
-    seen = cells.select(F.col(f"{own}_id").alias("id"), F.col(f"{own}_pieces").alias("n_pieces"), cell)
-    by_id = seen.where("n_pieces = 1").repartition(n_tasks, "id").groupBy("id")
-    ordinary = materialise(by_id.agg(F.sort_array(F.collect_list("cell")).alias("cells")))
-    ordinary = ordinary.select("id", F.inline("cells"))
-    if not has_hot:
-        return _Side(ordinary, None)
-    hot = seen.where("n_pieces > 1").select("id", "n_pieces", "cell.*")
-    return _Side(ordinary, materialise(hot.withColumn("own_piece", F.pmod(F.xxhash64("other_id"), "n_pieces"))))
+def fold_in(model: FactorModel, profiles: DataFrame) -> DataFrame:
+    """``(side, id, n_ratings, factors)``: the best vector for each whole profile while the items' stay as they are.
 
+    Ratings of items that the model lacks are ignored, and a profile with no other gets no vector.
+    """
+    known = lookup(profiles, model.vectors("item").select("item_id"), ["item_id"], "left_semi")
+    return Trainer(materialise(known), sides=["user"]).fit_users(model)
 
-def _solve(side: _Side, fixed: DataFrame | pa.Table, settings: AlsSettings) -> DataFrame:
-    ordinary, hot, rank = side.ordinary, side.hot, settings.rank
-    if isinstance(fixed, pa.Table):
-        fixed = fixed.sort_by("id")
-        ids, matrix = fixed["id"].to_numpy(), from_packed(fixed["vector"].combine_chunks(), rank)
-        shared = ordinary.sparkSession.sparkContext.broadcast((ids, matrix.astype(np.float32)))
-        gram = matrix.T @ matrix if settings.implicit else np.zeros((rank, rank))
 
-        def vectors_of(rows: pa.RecordBatch) -> np.ndarray:
-            known, values = shared.value
-            return values[known.searchsorted(rows["other_id"])].astype(np.float64)
+def passes(ranks: Iterable[int]) -> list[list[int]]:
+    """The distinct ranks in few groups for ``Trainer.fit_ranks``, each filled from the highest that still fit."""
+    groups: list[list[int]] = []
+    for rank in sorted(set(ranks), reverse=True):
+        group = next((group for group in groups if sum(group) + rank <= FACTORS_PER_PASS), None)
+        if group is None:
+            groups.append(group := [])
+        group.insert(0, rank)
+    return groups
 
-    else:
-        copies = fixed.selectExpr("id as other_id", "vector", "explode(sequence(0, n_pieces - 1)) as piece")
-        ordinary = ordinary.join(copies, ["other_id", "piece"]).repartition("id").sortWithinPartitions("id", "other_id")
-        hot = None if hot is None else hot.join(copies, ["other_id", "piece"])
-        gram = _gram(fixed, rank) if settings.implicit else np.zeros((rank, rank))
 
-        def vectors_of(rows: pa.RecordBatch) -> np.ndarray:
-            return from_packed(rows["vector"], rank)
+class _Problems(NamedTuple):
+    """One half step's problems for several ranks, each with the columns that its vectors have."""
+
+    each: list[tuple[LeastSquares, slice]]
+    width: int
+
+    @classmethod
+    def of(cls, settings: AlsSettings, ranks: Sequence[int], others: _Held) -> _Problems:
+        columns = _side_by_side(ranks)
+        grams = _grams(others, ranks) if settings.implicit else [np.zeros((rank, rank)) for rank in ranks]
+        problems = [LeastSquares.of(replace(settings, rank=len(gram)), gram) for gram in grams]
+        return cls(list(zip(problems, columns)), sum(ranks))
 
-    scales, axes = np.linalg.eigh(gram)
-    problem = LeastSquares(settings, np.maximum(scales, 0), axes)
-    solved = _solve_ordinary(ordinary, vectors_of, problem)
-    return solved if hot is None else solved.union(_solve_hot(hot, vectors_of, problem))
+    def solve(self, blocks: Blocks, others: Vectors, start: Vectors | None) -> DataFrame:
+        if not blocks.is_hot:
+            return blocks.apply(self._solve_block, VECTORS, others, start)
 
+        def solve_hot(key: tuple[pa.Scalar, ...], pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"id": key[:1], "n_pieces": key[1:], "vector": self._solve_pieces(pieces)})
 
-def _solve_ordinary(rated: DataFrame, vectors_of: _VectorsOf, problem: LeastSquares) -> DataFrame:
-    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _with_whole_ids(batches):
-            ids = rows["id"].to_numpy()
-            starts = _run_starts(ids)
-            solved = to_packed(problem.solve_each(starts, rows["rating"].to_numpy(), vectors_of(rows)))
-            yield pa.record_batch({"id": ids[starts], "n_pieces": np.ones_like(starts), "vector": solved})
+        summed = blocks.apply(self._sum_pieces, PIECE_SUMS, others, start)
+        return summed.groupBy("id", "n_pieces").applyInArrow(solve_hot, VECTORS)
 
-    return rated.mapInArrow(solve, VECTORS)
+    def _solve_block(self, block: Block, others: np.ndarray, start: np.ndarray | None) -> pa.RecordBatch:
+        solved = [
+            problem.solve_each(block.counts, block.ratings, block.rated, _part(others, own), _part(start, own))
+            for problem, own in self.each
+        ]
+        return pa.record_batch({"id": block.ids, "n_pieces": block.n_pieces, "vector": to_packed(np.hstack(solved))})
 
+    def _sum_pieces(self, block: Block, others: np.ndarray, start: np.ndarray | None) -> pa.RecordBatch:
+        def sums_of(run: slice) -> bytes:
+            ratings, rated = block.ratings[run], others[block.rated[run]]
+            return b"".join(problem.partial_sums(ratings, _part(rated, own)).tobytes() for problem, own in self.each)
 
-def _solve_hot(rated: DataFrame, vectors_of: _VectorsOf, problem: LeastSquares) -> DataFrame:
-    def sum_piece(piece: pa.Table) -> pa.Table:
-        sums = sum(problem.partial_sums(rows["rating"].to_numpy(), vectors_of(rows)) for rows in piece.to_batches())
-        return piece.select(["id", "n_pieces"])[:1].append_column("sums", [[sums.tobytes()]])
+        sums = list(map(sums_of, _side_by_side(block.counts)))
+        starts = pa.nulls(len(sums), pa.binary()) if start is None else to_packed(start)
+        return pa.record_batch({"id": block.ids, "n_pieces": block.n_pieces, "sums": sums, "start": starts})
 
-    def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
-        vector = to_packed(problem.solve_summed(total)[None])
-        yield pa.record_batch({"id": key[:1], "n_pieces": key[1:], "vector": vector})
+    def _solve_pieces(self, pieces: Iterable[pa.RecordBatch]) -> pa.Array:
+        total, start = 0.0, None
+        for batch in pieces:
+            total += sum(np.frombuffer(sums.as_py()) for sums in batch["sums"])
+            start = None if batch["start"].null_count else from_packed(batch["start"], self.width)[0]
+        ranks = [problem.settings.rank for problem, _ in self.each]
+        runs = _side_by_side([rank * rank + rank + 1 for rank in ranks])
+        solved = [problem.solve_summed(total[run], _part(start, own)) for (problem, own), run in zip(self.each, runs)]
+        return to_packed(np.concatenate(solved)[None])
 
-    summed = rated.groupBy("id", "own_piece").applyInArrow(sum_piece, "id bigint, n_pieces bigint, sums binary")
-    return summed.groupBy("id", "n_pieces").applyInArrow(solve, VECTORS)
 
+def _grams(vectors: _Held, ranks: Sequence[int]) -> list[np.ndarray]:
+    """Per rank, the summed outer products of all vectors."""
 
-def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
-    """The summed outer products of all vectors."""
+    def products(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        parts = map(partial(_part, _matrix(rows, sum(ranks))), _side_by_side(ranks))
+        return np.concatenate([(part.T @ part).ravel() for part in parts])
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (from_packed(batch["vector"], rank) for batch in batches)
-        total = sum((matrix.T @ matrix for matrix in matrices), np.zeros((rank, rank)))
-        yield pa.record_batch({"place": np.arange(rank * rank), "value": total.ravel()})
+        entries = np.atleast_1d(sum(map(products, batches), 0.0))
+        yield pa.record_batch({"place": np.arange(len(entries)), "value": entries})
 
-    entries = vectors.mapInArrow(multiply, "place bigint, value double").groupBy("place").sum("value").toArrow()
-    return entries.sort_by("place").column(1).to_numpy().reshape(rank, rank) if entries else np.zeros((rank, rank))
+    sizes = [rank * rank for rank in ranks]
+    if isinstance(vectors, pa.Table):
+        total = products(vectors)
+    else:
+        entries = vectors.select("vector").mapInArrow(multiply, "place bigint, value double")
+        places, values = entries.groupBy("place").sum("value").toArrow().columns
+        total = np.bincount(places.to_numpy(), values.to_numpy(), sum(sizes))
+    return [total[run].reshape(rank, rank) for rank, run in zip(ranks, _side_by_side(sizes))]
 
 
-def _starting_vectors(ids: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Positive unit vectors that look random."""
+def _starting_vectors(ids: DataFrame, ranks: Sequence[int], seed: int) -> DataFrame:
+    """Per rank, positive unit vectors that look random."""
 
-    def draw(own: pa.Array) -> pa.Array:
-        offsets = np.random.default_rng(settings.seed).integers(2**64, size=settings.rank, dtype=np.uint64)
-        state = own.to_numpy().astype(np.uint64)[:, None] + offsets
+    def draw(own: np.ndarray, rank: int) -> np.ndarray:
+        state = own.astype(np.uint64)[:, None] + np.random.default_rng(seed).integers(2**64, size=rank, dtype=np.uint64)
         for constant in SPLITMIX_CONSTANTS:
             state = (state ^ (state >> 31)) * constant
         draws = -np.log((state + 1.0) / 2.0**64)
-        return to_packed(draws / np.linalg.norm(draws, axis=1, keepdims=True))
+        return draws / np.linalg.norm(draws, axis=1, keepdims=True)
+
+    @F.arrow_udf("binary")
+    def drawn(own: pa.Array) -> pa.Array:
+        return to_packed(np.hstack([draw(own.to_numpy(), rank) for rank in ranks]))
+
+    return ids.withColumn("vector", drawn("id"))
+
+
+def _other(side: str) -> str:
+    return SIDES[1 - SIDES.index(side)]
+
 
-    return ids.select("id", "n_pieces", F.arrow_udf(draw, "binary")("id").alias("vector"))
+def _side_by_side(sizes: Iterable[int]) -> list[slice]:
+    return [slice(*bounds) for bounds in pairwise(accumulate(sizes, initial=0))]
 
 
-def _with_whole_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut only where the id changes."""
-    held = []
-    for batch in batches:
-        last = _run_starts(batch["id"].to_numpy())[-1]
-        if last:
-            yield pa.concat_batches([*held, batch[:last]])
-            held = []
-        held.append(batch[last:])
-    if held:
-        yield pa.concat_batches(held)
+def _matrix(vectors: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+    return from_packed(pa.table(vectors)["vector"].combine_chunks(), width)
 
 
-def _run_starts(ids: np.ndarray) -> np.ndarray:
-    return np.append(0, np.flatnonzero(ids[1:] != ids[:-1]) + 1)
+def _part(vectors: np.ndarray | None, columns: slice) -> np.ndarray | None:
+    """One rank's vectors. They travel in single precision and are worked with in double."""
+    return None if vectors is None else vectors[..., columns].astype(np.float64)

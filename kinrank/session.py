@@ -54,15 +54,30 @@ def new_folder(spark: SparkSession, label: str = "output") -> str:
     return f"{shared_folder(spark)}/kinrank-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder.
 
     This cuts the lineage, survives the loss of executors, and gives the planner a measured size to choose joins by.
+    For wide rows, a small ``row_group_bytes`` bounds what a task buffers in writing and in reading.
     """
-    spark, scope = rows.sparkSession, _scratch_scope.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = _scratch_path(rows.sparkSession)
+    rows.write.options(**{"parquet.block.size": row_group_bytes} if row_group_bytes else {}).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialise_in_buckets(rows: DataFrame, n_buckets: int, *key: str) -> DataFrame:
+    """Like ``materialise``, into a bucketed table that Spark joins and groups on ``key`` without shuffling it.
+
+    The table is in the catalogue only until it has been opened. Its files outlast that entry.
+    """
+    spark, name = rows.sparkSession, f"kinrank_scratch_{uuid.uuid4().hex}"
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key)
+    writer.saveAsTable(name, format="parquet", path=_scratch_path(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 @contextmanager
@@ -89,3 +104,8 @@ def in_parallel(spark: SparkSession, *tasks: Callable[[], T], workers: int = 4)
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    scope = _scratch_scope.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")

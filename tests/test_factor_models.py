@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 
 from kinrank.operators import als, similarity, tree_search
-from kinrank.operators.als import search, training
+from kinrank.operators.als import blocks, least_squares, search, training
 from kinrank.plans import factors as jobs
 from kinrank.plans import neighbours
 from kinrank.queries import evaluation, factors, files, streams
 from kinrank.session import materialise
-from kinrank.sources.store import Table
+from kinrank.sources.store import Table, load
 from kinrank.sources.tables import read_table
 from tests.compare import assert_rows, collect_all
 from tests.data import CURRENT, current_votes, frame, odd_tables
@@ -113,13 +113,14 @@ def test_the_implicit_model_with_more_factors_than_items(results):
     assert_one_side_is_optimal(results[factors.als_fit_implicit], TRAIN, als.IMPLICIT)
 
 
-@pytest.mark.parametrize("settings", [replace(QUICK, rank=12), replace(als.IMPLICIT, rank=150, iterations=2)], ids=str)
+@pytest.mark.parametrize("settings", [replace(QUICK, rank=12), replace(als.IMPLICIT, rank=150, iterations=3)], ids=str)
 def test_factors_do_not_depend_on_what_is_hot_or_on_the_partitioning(spark, ratings, request, monkeypatch, settings):
     plain = sorted(als.fit(ratings, settings).factors.collect())
     assert_one_side_is_optimal(plain, ALL, settings)
 
     monkeypatch.setattr(training, "PIECE_RATINGS", 14)
-    monkeypatch.setattr(training, "MAX_TASK_RATINGS", 200)
+    monkeypatch.setattr(blocks, "MAX_TASK_RATINGS", 200)
+    monkeypatch.setattr(blocks, "BLOCK_RATINGS", 40)
     spark.conf.set(ARROW_BATCH_ROWS, 5)
     request.addfinalizer(lambda: spark.conf.unset(ARROW_BATCH_ROWS))
     broadcast = sorted(als.fit(ratings, settings).factors.collect())
@@ -132,6 +133,95 @@ def test_factors_do_not_depend_on_what_is_hot_or_on_the_partitioning(spark, rati
         np.testing.assert_allclose([row.factors for row in other], [row.factors for row in plain], atol=1e-5)
 
 
+def exchanged_columns(plan):
+    """The columns of every shuffle or broadcast in a physical plan."""
+    if plan.nodeName().endswith("Exchange"):
+        yield set(plan.schema().fieldNames())
+    for child in range(plan.children().size()):
+        yield from exchanged_columns(plan.children().apply(child))
+
+
+def test_beyond_broadcast_size_a_half_step_moves_vectors_but_no_ratings(ratings, as_if_large, monkeypatch):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        return materialise(rows)
+
+    monkeypatch.setattr(training, "PIECE_RATINGS", 14)
+    monkeypatch.setattr(blocks, "MAX_TASK_RATINGS", 60)
+    trainer = als.Trainer(ratings)
+    monkeypatch.setattr(training, "materialise", note_plan)
+    trainer.fit(replace(als.IMPLICIT, rank=3, iterations=3))
+
+    half_steps = [list(exchanged_columns(plan.initialPlan())) for plan in plans[1:]]
+    assert len(half_steps) == 6 and all(half_steps)
+    for moved in (columns for exchanges in half_steps for columns in exchanges):
+        assert moved & {"vector", "sums"} and not moved & {"rating", "ratings"}
+    assert not ratings.sparkSession.catalog.listTables()
+
+
+@pytest.mark.parametrize("count", [3, 40])
+def test_gradient_steps_approach_the_exact_solution_and_stay_there(count):
+    random = np.random.default_rng(count)
+    others, ratings = random.normal(size=(300, 12)), random.integers(0, 6, count).astype(float)
+    problem = least_squares.LeastSquares.of(replace(als.IMPLICIT, rank=12), others.T @ others)
+    rated = np.array([count]), ratings, np.arange(count), others
+    exact, steps = problem.solve_each(*rated, None), [random.normal(size=(1, 12))]
+    for _ in range(6):
+        steps.append(problem.solve_each(*rated, steps[-1]))
+
+    assert np.abs(steps[1] - exact).max() < np.abs(steps[0] - exact).max() / 5
+    np.testing.assert_allclose(steps[-1], exact, atol=1e-5)
+    np.testing.assert_allclose(problem.solve_each(*rated, exact), exact, atol=1e-12)
+    sums = problem.partial_sums(ratings, others[:count])
+    np.testing.assert_allclose(problem.solve_summed(sums, steps[0][0]), steps[1][0])
+
+
+def test_ranks_share_few_passes_of_bounded_width():
+    groups = als.passes([*range(2, 50, 2), 2, 300])
+    assert sorted(rank for group in groups for rank in group) == [*range(2, 50, 2), 300]
+    assert [sum(group) for group in groups] == [300, 256, 256, 88]
+
+
+@pytest.mark.parametrize("settings", [QUICK, replace(als.IMPLICIT, rank=4, iterations=1)], ids=["small", "large"])
+def test_folding_in_refits_just_the_changed_profiles(spark, log, output, stop_before_writing, request, settings):
+    if settings.implicit:
+        request.getfixturevalue("as_if_large")
+    before = {row[:2]: row for row in jobs.als_fit(log, output, settings, all_folds=True, updatable=True).collect()}
+    (user, item), rating = next(vote for vote in ALL.items() if vote[0][0] == 4)
+    batch = [row for row in odd_tables()["new_ratings"] if row[0] != user]
+    batch += [(user, item, rating, 10**9), (user, 777_777, 5, 1), (888_888, 777_777, 5, 1)]
+    for table in ("ratings", "factors"):
+        with stop_before_writing(table):
+            jobs.als_fold_in_users(frame(spark, batch, "ratings"), output, "batch")
+    after = jobs.als_fold_in_users(frame(spark, batch, "ratings"), output, "batch").collect()
+
+    merged = current_votes(odd_tables()["ratings"] + batch)
+    merged = {pair: rating for pair, (_, rating) in merged.items() if ("item", pair[1]) in before}
+    changed = {("user", pair[0]) for pair, rating in merged.items() if ALL.get(pair) != rating}
+    outcomes = {key: "updated" if key in before else "inserted" for key in changed}
+    assert set(outcomes.values()) == {"updated", "inserted"} and ("user", user) not in changed
+    assert {row[:2]: row.outcome for row in after} == dict.fromkeys(before, "unchanged") | outcomes
+    assert all(row[:4] == before[row[:2]] for row in after if row.outcome == "unchanged")
+
+    refitted = [row for row in after if row.outcome != "unchanged"]
+    assert all(row.n_ratings == sum(pair[0] == row.id for pair in merged) for row in refitted)
+    assert distance_from_optimum(vectors(refitted)[0], vectors(after)[1], merged, settings) < 1e-4
+    assert_rows(jobs.als_fold_in_users(frame(spark, batch, "ratings"), output, "batch"), after)
+    renamed = jobs.als_fold_in_users(frame(spark, batch, "ratings"), output, "renamed")
+    assert renamed.where("outcome <> 'unchanged'").isEmpty()
+    assert_rows(load(spark, f"{output}/factors"), [row[:4] for row in after])
+
+
+def test_folding_in_refuses_a_model_without_its_own_ratings(log, output):
+    one_step = replace(QUICK, iterations=1)
+    jobs.als_fit(log, output, one_step, updatable=True)
+    jobs.als_fit(log.where("user_id > 9"), output, one_step)
+    with pytest.raises(RuntimeError, match="updatable"):
+        jobs.als_fold_in_users(log, output, "batch")
+
+
 def test_a_rank_has_the_same_errors_in_any_list_of_ranks(log, tmp_path):
     alone = jobs.sweep_als_rank(log, f"{tmp_path}/alone", [3], QUICK)
     together = jobs.sweep_als_rank(log, f"{tmp_path}/together", [70, 3], QUICK)
@@ -175,8 +265,8 @@ def test_a_sweep_resumes_after_a_stop_but_not_on_other_data(spark, log, output,
         jobs.sweep_als_rank(log, output, [1, 6], QUICK)
     assert Table(spark, f"{output}/sweep").batches() == ["rank-1"]
 
-    fit, fitted = als.Trainer.fit, []
-    monkeypatch.setattr(als.Trainer, "fit", lambda self, one: fitted.append(one.rank) or fit(self, one))
+    fit, fitted = als.Trainer.fit_ranks, []
+    monkeypatch.setattr(als.Trainer, "fit_ranks", lambda *arguments: fitted.extend(arguments[2]) or fit(*arguments))
     narrow, wide = sorted(jobs.sweep_als_rank(log, output, [1, 6], QUICK).collect())
     assert fitted == [6]
     assert wide[:4] == (6, len(TRAIN), len(TEST), len(known(TEST, TRAIN)))
@@ -289,8 +379,8 @@ def test_all_recommenders_are_compared_on_the_same_ratings(results):
 
 
 def test_no_ratings_give_no_factors_and_no_errors(spark, empty_folder):
-    queries = [factors.als_recommend_unrated, factors.als_rmse, factors.sweep_als_iterations]
-    lists, errors, steps = collect_all(spark, empty_folder, queries)
-    assert lists == []
+    queries = [factors.als_recommend_unrated, factors.als_fold_in_users, factors.als_rmse, factors.sweep_als_iterations]
+    lists, folded, errors, steps = collect_all(spark, empty_folder, queries)
+    assert lists == folded == []
     assert sorted(errors) == [(name, 0, 0, 0.0, None, None) for name in ("strong", "weak")]
     assert sorted(steps) == [(n, 0, 0, 0.0, None, None) for n in range(1, 11)]
