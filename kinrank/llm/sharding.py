@@ -33,17 +33,14 @@ TIER_RATIO = 64
 # A shard may exceed its bytes by this share, which lets the smallest documents even out the rows.
 BYTE_SLACK = 0.002
 
-# A group that no shard could hold is cut into this many parts for each shard.
-PARTS_PER_SHARD = 64
-
 
 def assign_shards(
     docs: DataFrame, n_shards: int, tokens: Column | None = None, carry: Sequence[Column | str] = ("*",)
 ) -> DataFrame:
     """The ``carry`` columns of every document, with its ``shard`` from 0 to ``n_shards - 1``.
 
-    A document counts its UTF-8 bytes plus one, and ``tokens``, by default its words. Equal texts share a shard, unless
-    together they exceed a shard's even share of the bytes: then they are spread by their ids.
+    A document counts its UTF-8 bytes plus one, and ``tokens``, by default its words. Equal texts always share a shard.
+    If they, or one very long text, exceed an even share of the bytes, the other shards divide the rest evenly.
 
     A null text equals the empty one and a null token count is 0. Repeated rows and rows without an id are all placed.
     Ties go to the lowest shard, and the result does not depend on the partitioning. ``shard`` replaces a column of
@@ -55,23 +52,13 @@ def assign_shards(
     rows = docs.select(
         F.struct(*carry).alias("row"),
         F.unhex(F.sha2(text, 256)).alias("group"),
-        F.lit(0).cast("long").alias("part"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(PARTS_PER_SHARD * n_shards)).alias("own_part"),
         (F.octet_length(text).cast("long") + 1).alias("bytes"),
         F.greatest(word_count(text) if tokens is None else tokens.cast("long"), F.lit(0)).alias("tokens"),
         F.lit(1).alias("rows"),
     )
-    groups = materialise(rows.groupBy("group", "part").agg(*_sums()))
+    groups = materialise(rows.groupBy("group").agg(*_sums()))
     totals = np.array([total or 1 for total in groups.agg(*_sums()).first()], float)
-
-    # Fewer groups than shards can each exceed an even share.
-    oversized = groups.where((F.col("bytes") > totals[0] / n_shards) & (F.col("rows") > 1)).collect()
-    if oversized:
-        is_cut = F.col("group").isin([row.group for row in oversized])
-        rows = rows.withColumn("part", F.when(is_cut, F.col("own_part")).otherwise(0))
-        groups = materialise(rows.groupBy("group", "part").agg(*_sums()))
-
-    placed = lookup(rows.select("row", "group", "part"), _place(groups, totals, n_shards), ["group", "part"])
+    placed = lookup(rows.select("row", "group"), _place(groups, totals, n_shards), ["group"])
     return unwrap(placed, {"shard": F.col("shard")})
 
 
@@ -115,7 +102,7 @@ def _place(groups: DataFrame, totals: np.ndarray, n_shards: int) -> DataFrame:
         tiers.append(_place_tier(tiered.where(F.col("tier") == tier), n_lanes, totals, room))
         for shard, *load in tiers[-1].groupBy("shard").agg(*_sums()).collect():
             room[shard] -= load / totals
-    return reduce(lambda one, other: one.union(other), tiers).select("group", "part", "shard")
+    return reduce(lambda one, other: one.union(other), tiers).select("group", "shard")
 
 
 def _place_tier(groups: DataFrame, n_lanes: int, totals: np.ndarray, room: np.ndarray) -> DataFrame:
@@ -123,12 +110,12 @@ def _place_tier(groups: DataFrame, n_lanes: int, totals: np.ndarray, room: np.nd
     slices = free / free.sum(axis=0)
 
     def place_lane(lane: pa.Table) -> pa.Table:
-        lane = lane.select(["group", "part", *MEASURES]).sort_by([("group", "ascending"), ("part", "ascending")])
+        lane = lane.select(["group", *MEASURES]).sort_by("group")
         demands = np.column_stack([lane[name].to_numpy() for name in MEASURES]) / totals
         return lane.append_column("shard", pa.array(place_by_dot_product(demands, slices * demands.sum(axis=0))))
 
-    schema = "group binary, part bigint, bytes bigint, tokens bigint, rows bigint, shard int"
-    lanes = groups.groupBy(F.pmod(F.xxhash64("group", "part"), F.lit(n_lanes)))
+    schema = "group binary, bytes bigint, tokens bigint, rows bigint, shard int"
+    lanes = groups.groupBy(F.pmod(F.xxhash64("group"), F.lit(n_lanes)))
     return materialise(lanes.applyInArrow(place_lane, schema))
 
 

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kinrank.llm import queries, sharding
@@ -44,9 +45,28 @@ def test_bytes_tokens_and_rows_are_balanced_together_across_lanes(spark, monkeyp
     assert in_order(assign_shards(frame(spark, rows).repartition(5), 4)) == in_order(placed)
 
 
-def test_a_group_that_no_shard_could_hold_is_spread(spark):
-    rows = [(number, prose(number if number % 3 else 0, 50)) for number in range(900)]
-    assert spread(assign_shards(frame(spark, rows), 8).collect(), lambda row: len(row.text.encode()), 8) < 0.05
+@pytest.mark.parametrize("n_copies", [60, 70, 700])
+def test_copies_share_a_shard_however_many_they_are(spark, n_copies):
+    rows = [(number, f"{max(number, n_copies - 1):04} equally long") for number in range(1000)]
+    placed = assign_shards(frame(spark, rows), 16).collect()
+    (crowded,) = {row.shard for row in placed if row.doc_id < n_copies}
+    loads = np.bincount([row.shard for row in placed], minlength=16)
+    assert loads[crowded] <= max(n_copies, 63) and np.ptp(np.delete(loads, crowded)) <= 1
+
+
+def test_one_lane_places_groups_like_a_plain_sequential_packer(spark):
+    texts = [prose(number % 40, 30 + 7 * (number % 40)) for number in range(55)]
+    sizes = {text: np.array([len(text.encode()) + 1, len(words_of(text)), 1]) * texts.count(text) for text in texts}
+    demands = {text: size / sum(sizes.values()) for text, size in sizes.items()}
+
+    rooms, expected = [np.full(3, 1 / 4) for _ in range(4)], {}
+    for text in sorted(demands, key=lambda text: -demands[text].sum()):
+        demand, unplaced = demands[text], sum(demands[other] for other in demands.keys() - expected.keys())
+        fitting = [shard for shard in range(4) if rooms[shard][0] + sharding.BYTE_SLACK / 4 >= demand[0]]
+        roomiest = max(range(4), key=lambda shard: rooms[shard][0])
+        shard = max(fitting, key=lambda shard: (rooms[shard] / unplaced) @ (demand / unplaced), default=roomiest)
+        rooms[shard], expected[text] = rooms[shard] - demand, shard
+    assert {row.text: row.shard for row in assign_shards(frame(spark, list(enumerate(texts))), 4).collect()} == expected
 
 
 def test_odd_documents_are_all_placed_and_written(spark, as_if_large_corpus, output):
