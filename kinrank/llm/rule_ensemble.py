@@ -49,10 +49,11 @@ class Rule:
 
 @dataclass(frozen=True)
 class RuleEnsemble:
-    """A fitted classifier. A score depends on the text alone, and a null text scores as the empty one."""
+    """A classifier fitted on ``n_examples``. A score depends on the whole text alone, however long; null is empty."""
 
     intercept: float
     rules: tuple[Rule, ...]
+    n_examples: int
 
     def probability(self) -> Column:
         """The probability of label 1, as an expression over columns named as the ``FEATURES``."""
@@ -60,7 +61,10 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-F.expr(margin)))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Every row, repeated or not, with its ``score`` from 0 to 1, which replaces a column of that name."""
+        """Every row, repeated or not, with its ``score`` from 0 to 1, which replaces a column of that name.
+
+        An empty table stays empty.
+        """
         return unwrap(_with_features(docs), {"score": self.probability()})
 
     def accept(self, docs: DataFrame, threshold: float) -> DataFrame:
@@ -110,7 +114,7 @@ def _learn_rules(sample: Sample, n_trees: int, depth: int, penalty: float, seed:
     design = np.array([met for _, met in candidates.values()]).reshape(len(candidates), n_rows).T
     intercept, weights = lasso_logistic(design, sample.labels, penalty)
     rules = (Rule(path, float(weight)) for (path, _), weight in zip(candidates.values(), weights) if weight)
-    return RuleEnsemble(intercept, tuple(sorted(rules, key=lambda rule: -abs(rule.weight))))
+    return RuleEnsemble(intercept, tuple(sorted(rules, key=lambda rule: -abs(rule.weight))), n_rows)
 
 
 def _with_features(docs: DataFrame) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
+import string
+import zlib
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kinrank.llm import queries
-from kinrank.llm.learners import Sample, boost, lasso_logistic, sigmoid
-from kinrank.llm.rule_ensemble import fit_rule_ensemble
-from tests.llm.corpus import frame, in_order, keeps_clashing_columns, odd_documents, prose, stored_rows
+from kinrank.llm.learners import Condition, Sample, boost, lasso_logistic, sigmoid
+from kinrank.llm.rule_ensemble import Rule, RuleEnsemble, fit_rule_ensemble
+from tests.llm.corpus import frame, in_order, keeps_clashing_columns, odd_documents, prose, stored_rows, words_of
 
 SPOILERS = (str.upper, lambda text: text.replace(" ", "### "), lambda text: (text[:60] + " ") * 9)
 
@@ -57,6 +62,57 @@ def test_a_few_rules_learnt_from_a_bounded_sample_classify_held_out_texts(spark)
     assert np.mean([(doc_id in accepted) == label for doc_id, _, label in held_out]) > 0.98
 
 
+def plain_features(text):
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    seen = Counter(windows)
+    repeated = {at + shift for at, window in enumerate(windows) if seen[window] > 1 for shift in range(8)}
+    n_words, n_chars = len(words), sum(map(len, words))
+
+    def count(characters):
+        return sum(map(text.count, characters))
+
+    return {
+        "words": n_words,
+        "word_length": n_chars / max(n_words, 1),
+        "words_per_line": n_words / max(len(lines), 1),
+        "words_per_sentence": n_words / max(count(".!?"), 1),
+        "distinct_word_share": len(set(words)) / max(n_words, 1),
+        "repeated_word_share": len(repeated) / max(n_words, 1),
+        "repeated_line_share": (len(lines) - len(set(lines))) / max(len(lines), 1),
+        "symbol_share": count("#*$%&|<>") / max(n_chars, 1),
+        "mark_share": count(string.punctuation) / max(n_chars, 1),
+        "capital_share": count(string.ascii_uppercase) / max(n_chars, 1),
+        "digit_share": count(string.digits) / max(n_chars, 1),
+    }
+
+
+def test_scores_equal_a_plain_recomputation_from_the_texts(spark):
+    rows = [*odd_documents(), *(row[:2] for row in labelled(range(40))), (99, "Same line\nSame line\nanother")]
+    features = [plain_features(row[1] or "") for row in rows]
+    tests = [Condition(name, float(np.mean([own[name] for own in features])), True) for name in features[0]]
+    rules = [Rule((test,), (-1.3) ** -number) for number, test in enumerate(tests)]
+    rules.append(Rule((tests[2], tests[4]._replace(above=False)), 0.4))
+
+    def plain_score(own):
+        met = (rule for rule in rules if all((own[name] > cut) == above for name, cut, above in rule.conditions))
+        return 1 / (1 + math.exp(0.5 - sum(rule.weight for rule in met)))
+
+    scored = RuleEnsemble(-0.5, tuple(rules), 1).score(frame(spark, rows)).collect()
+    assert [row.score for row in scored] == pytest.approx(list(map(plain_score, features)))
+
+
+def test_held_out_labels_have_no_say_in_any_score(spark, tmp_path):
+    rows, results = labelled(range(200)), []
+    is_held_out = [zlib.crc32(str(row[0]).encode()) % 4 == 2 for row in rows]
+    for flipped in (False, True):
+        labels = [(row[0], row[2] ^ (flipped and held)) for row, held in zip(rows, is_held_out)]
+        frame(spark, [row[:2] for row in rows]).write.parquet(f"{tmp_path}/{flipped}/documents.parquet")
+        labels_of(spark, labels).toDF("doc_id", "quality").write.parquet(f"{tmp_path}/{flipped}/labels.parquet")
+        results.append(sorted(queries.quality_scores(spark, f"{tmp_path}/{flipped}").collect()))
+    assert results[0] == results[1] and [row.held_out for row in results[0]] == is_held_out
+
+
 def test_odd_documents_and_labels_all_get_scores(spark, as_if_large_corpus):
     rows = odd_documents()
     docs = frame(spark, rows, clashing=True).withColumn("score", F.lit("theirs"))
