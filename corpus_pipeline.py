@@ -7,6 +7,7 @@ Parquet to a folder that all executors share and read again, so that a lost exec
 from __future__ import annotations
 
 import argparse
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,27 +18,51 @@ from kinrank.sources.store import Table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier, learnt from the folder's labels, rejects."""
-    return queries.quality_model(spark, docs, sf_dir).accept(docs, queries.QUALITY_THRESHOLD)
+    """Drop the documents that the quality classifier, learnt from the folder's labels, rejects.
+
+    Each row is judged by its whole text, null being empty, and kept with all its columns. If none of the documents has
+    a label to learn from, none is rejected and a warning says so. An empty table stays empty.
+    """
+    model = queries.quality_model(spark, docs, sf_dir)
+    if model.n_examples or docs.isEmpty():
+        return model.accept(docs, queries.QUALITY_THRESHOLD)
+    warnings.warn(f"no document has a usable quality label in {sf_dir}, so all are kept", stacklevel=2)
+    return docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by five-word shingles at a similarity of 0.8."""
+    """Keep the document with the smallest id of each group linked by five-word shingles at a similarity of 0.8.
+
+    Whole texts are compared, and those without a word all stay. Of repeated rows one stays, with all its columns. A
+    null id loses to any other, and an empty table stays empty.
+    """
     return jaccard_join.drop_near_duplicates(docs, n=5, threshold=0.8)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
+    """Replace personal data by placeholders, and bring ``n_chars`` up to date.
+
+    Every row stays, with its other columns unchanged, and its text is searched to the end. A null text stays null, and
+    an empty text or table stays empty.
+    """
     return queries.personal_data_detector(spark).redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their target weights. Repeats keep their ``doc_id``."""
+    """Drop and repeat documents until the sources have their target weights. Repeats keep all their columns.
+
+    Documents are taken whole, however long. Null is a source of its own, a null or empty text adds nothing to a source,
+    and repeated rows each count. An empty table stays empty.
+    """
     return mixing.mix(docs, mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its ids, its pieces and the ``doc_ids`` that they come from."""
+    """One row per training sequence, with its ids, its pieces and the ``doc_ids`` that they come from.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is its end id alone, and a long
+    one fills several sequences. Other columns are dropped, and an empty table gives no sequence.
+    """
     return queries.training_sequences(docs).withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
@@ -51,26 +76,34 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` and return the training sequences.
-
-    Every stage treats nulls, repeated rows and empty tables as its operator does, and passes extra columns on.
-    """
+    """Apply all stages to the folder's ``documents`` and return the training sequences."""
     return run_into(spark, sf_dir, new_folder(spark, "corpus"))
 
 
 def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
-    """Like ``run``, with one table per stage under ``output``. Run again after a stop, it skips the finished stages."""
-    docs = queries.read_corpus_table(spark, sf_dir)
+    """Like ``run``, with one table per stage under ``output``.
+
+    A second run skips the stages that were finished from the same documents and labels, and redoes the others.
+    Documents that come without any quality label are refused.
+    """
+    docs, labels = (queries.read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    if labels.where(F.col("quality").isin(0, 1)).isEmpty() and not docs.isEmpty():
+        raise ValueError(f"{sf_dir} has documents but no quality labels to learn from")
+    inputs = {"documents": _fingerprint(docs), "labels": _fingerprint(labels)}
     for name, stage in STAGES:
-        table = Table(spark, f"{output}/{name}", settings={"corpus": str(sf_dir)})
-        table.require_same_settings()
-        if not table.exists():
+        table = Table(spark, f"{output}/{name}", settings=inputs)
+        if not table.exists() or table.settings() != inputs:
             with temporary_scratch(spark):
                 table.replace(stage(spark, docs, sf_dir))
         docs = table.read()
     return docs
 
 
+def _fingerprint(rows: DataFrame) -> str:
+    """A digest of all rows, in whatever order they are stored."""
+    return str(rows.agg(F.sum(F.xxhash64("*").cast("decimal(20, 0)"))).first()[0])
+
+
 def main() -> None:
     """Run the pipeline on the folders that the command line names."""
     parser = argparse.ArgumentParser(description=__doc__)
