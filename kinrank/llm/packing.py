@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, count, islice, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,6 +29,9 @@ ID_BYTES = ID_TYPE.itemsize
 # About this many leftover windows are merged in one task.
 MERGED_WINDOWS = 1024
 
+# Windows are wide rows. They leave a task in batches of this many, and are stored in row groups of this size.
+BATCH_WINDOWS, ROW_GROUP_BYTES = 32, 4 << 20
+
 PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 WINDOWS = pa.schema({"sequence_id": pa.int64(), "pieces": pa.list_(PIECE), "ids": pa.binary(), "leftover": pa.bool_()})
 
@@ -89,15 +92,15 @@ def pack_sequences(
     """
     if length < 1 or n_open < 1:
         raise ValueError("length and n_open must be at least 1")
-    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, numbers = OpenWindows(length, n_open), count((2 * TaskContext.get().partitionId()) << COUNTER_BITS)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, share=0.5):
             ids, bounds = tokenizer.encode(chunk["text"], end_id)
             documents = (ids[start:stop].tobytes() for start, stop in pairwise(bounds.tolist()))
-            pieces = _cut(chunk["doc_id"].to_pylist(), documents, length)
-            yield _as_batch(packer.place(pieces), numbers, leftover=False)
+            closed = packer.place(_cut(chunk["doc_id"].to_pylist(), documents, length))
+            while batch := _as_batch(islice(closed, BATCH_WINDOWS), numbers, leftover=False):
+                yield batch
         yield _as_batch(packer.windows, numbers, leftover=True)
 
     def merge(key: tuple[pa.Scalar], leftovers: pa.Table) -> pa.Table:
@@ -107,7 +110,8 @@ def pack_sequences(
         return pa.table(_as_batch(closed + packer.windows, numbers, leftover=False))
 
     schema = from_arrow_schema(WINDOWS)
-    packed = materialise(texts_for_python(docs).mapInArrow(pack_partition, schema))
+    with SharedTokenizer(docs.sparkSession, tokenizer_path) as tokenizer:
+        packed = materialise(texts_for_python(docs).mapInArrow(pack_partition, schema), ROW_GROUP_BYTES)
     group = F.floor(F.shiftright("sequence_id", COUNTER_BITS + 1) / max(2, MERGED_WINDOWS // n_open))
     merged = packed.where("leftover").groupBy(group).applyInArrow(merge, schema)
 

@@ -5,6 +5,8 @@ The results are compact reports, with checksums in place of texts and ids, that
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +57,9 @@ def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> RuleEnse
     return fit_rule_ensemble(docs, labels.select("doc_id", F.col("quality").alias("label")))
 
 
+@lru_cache(maxsize=1)
 def personal_data_detector(spark: SparkSession) -> Detector:
-    """The detector of personal data, learnt from the built-in practice sentences."""
+    """The detector of personal data. It is learnt from the built-in practice sentences, and so once per session."""
     return fit_detector(practice_sentences(spark))
 
 

@@ -21,6 +21,10 @@ ID_TYPE = np.dtype("<u4")
 # How many short pieces of text a worker remembers the ids of; about 40 bytes each.
 MEMO_PIECES = 1_000_000
 MEMO_PIECE_BYTES = 32
+MEMO = pa.schema({"piece": pa.binary(), "ids": pa.binary()})
+
+# The memo grows by a segment at a time, without being copied, until it has this many.
+MAX_MEMO_SEGMENTS = 256
 
 # A call of the library costs as much as a word, so it is given up to this many at once.
 PIECES_PER_CALL = 128
@@ -73,19 +77,18 @@ class SharedTokenizer:
         return ids, id_bounds[np.searchsorted(piece_bounds, text_bounds)]
 
     def _look_up(self, distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The packed ids of the remembered pieces and then of the new ones, and each given piece's place there."""
+        """The packed ids of the remembered ones of some pieces, then of the new ones, and each piece's place there."""
         state = self._loaded()
-        known, encoded = state["memo"]
-        wanted_as = pc.index_in(known, distinct)
+        wanted_as = pc.index_in(state["memo"]["piece"], distinct)
+        known_ids = state["memo"]["ids"].filter(wanted_as.is_valid())
         places = np.full(len(distinct), -1)
-        places[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
+        places[wanted_as.drop_null().to_numpy()] = np.arange(len(known_ids))
 
         new = distinct.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
+        places[places < 0] = len(known_ids) + np.arange(len(new))
         new_ids = self._encode_pieces(new)
-        kept = np.flatnonzero(pc.binary_length(new).to_numpy() <= MEMO_PIECE_BYTES)[: MEMO_PIECES - len(known)]
-        state["memo"] = pa.concat_arrays([known, new.take(kept)]), pa.concat_arrays([encoded, new_ids.take(kept)])
-        return pa.concat_arrays([encoded, new_ids]), places
+        state["memo"] = _extended(state["memo"], pa.table([new, new_ids], MEMO))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]), places
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of each piece. Pieces are strung together where that is safe, and parted by their bytes."""
@@ -110,10 +113,18 @@ class SharedTokenizer:
             # A byte-level token is spelt with one character for each byte.
             vocabulary = tokenizer.get_vocab()
             token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-            state.update(tokenizer=tokenizer, token_bytes=token_bytes, memo=(pa.array([], pa.binary()),) * 2)
+            state.update(tokenizer=tokenizer, token_bytes=token_bytes, memo=MEMO.empty_table())
         return state
 
 
+def _extended(memo: pa.Table, new: pa.Table) -> pa.Table:
+    """The memo with as many of the short new pieces as it has room for."""
+    kept = np.flatnonzero(pc.binary_length(new["piece"]).to_numpy() <= MEMO_PIECE_BYTES)[: MEMO_PIECES - len(memo)]
+    if len(kept):
+        memo = pa.concat_tables([memo, new.take(kept)])
+    return memo.combine_chunks() if memo["piece"].num_chunks > MAX_MEMO_SEGMENTS else memo
+
+
 def _decoded(data: bytes) -> str:
     """The text, with a question mark for each byte that is not valid UTF-8, so that it keeps its length."""
     return data.decode(errors="surrogateescape").encode(errors="replace").decode()

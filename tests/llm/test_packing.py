@@ -8,6 +8,8 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
 
 from kinrank.llm import packing, queries
 from kinrank.llm.packing import OpenWindows, Piece, pack_sequences
@@ -27,6 +29,35 @@ def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_way():
     assert packer.rooms == [5]
 
 
+def plain_best_fit(lengths, capacity, n_open):
+    """The closed windows and then the open ones, as lists of ``(number, length)``. The last one used wins ties."""
+    closed, recent_first = [], []
+
+    def room(window):
+        return capacity - sum(length for _, length in window)
+
+    for piece in enumerate(lengths):
+        window = min((window for window in recent_first if room(window) >= piece[1]), key=room, default=[])
+        recent_first = [other for other in recent_first if other is not window]
+        window.append(piece)
+        if room(window) and len(recent_first) == n_open:
+            closed.append(min(recent_first, key=room))
+            recent_first.remove(closed[-1])
+        if room(window):
+            recent_first.insert(0, window)
+        else:
+            closed.append(window)
+    return closed + sorted(recent_first, key=room)
+
+
+@given(st.lists(st.integers(1, 20), max_size=200), st.integers(1, 6))
+def test_windows_are_filled_as_by_a_plain_packer(lengths, n_open):
+    packer = OpenWindows(20, n_open)
+    closed = list(packer.place(Piece(number, 0, length, length, b"") for number, length in enumerate(lengths)))
+    windows = [[(piece.doc_id, piece.length) for piece in window] for window in closed + packer.windows]
+    assert windows == plain_best_fit(lengths, 20, n_open)
+
+
 def test_odd_documents_come_back_from_their_sequences(spark, as_if_large_corpus, monkeypatch, vocabulary, encode):
     monkeypatch.setattr(packing, "MERGED_WINDOWS", 6)
     rows = odd_documents()
