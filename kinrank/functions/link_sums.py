@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
@@ -17,6 +17,9 @@ from kinrank.functions.numeric import RANKING_SCALE
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 Arrays = dict[str, np.ndarray]
 
+# The numbers of the ask and of the offer at the two ends of each link, in the order of their queries.
+Links = tuple[np.ndarray, np.ndarray]
+
 # The ``rnk`` of the single row that stands for a query whose shortlist was too short to be sure of its matches.
 UNSETTLED = 0
 
@@ -31,12 +34,16 @@ class Scorer(NamedTuple):
     of those terms and the number of links, ``n_common``. It returns the score, and whether the pair has one, which it
     never has with fewer than ``min_common`` links. ``bound`` is optional: it gives the highest score that each query's
     pattern can have within a cluster of patterns (``functions.hub_patterns``).
+
+    If the score is a weighted mean of what each link suggests, ``suggestion`` may give the query's and the target's
+    part of that in SQL. Most links then need not be summed (``functions.link_thresholds``).
     """
 
     terms: Callable[..., dict[str, Any]]
     score: Callable[..., tuple[Any, Any]]
     min_common: int = 1
     bound: Callable[..., np.ndarray] | None = None
+    suggestion: tuple[str, str] | None = None
 
     def aggregates(self, **values: Column) -> dict[str, Column]:
         """The aggregate expressions for the sums of a pair's links."""
@@ -59,63 +66,86 @@ def hub_column(value: str, hub: int) -> str:
     return f"{value}_at_{hub}"
 
 
+def runs(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of several runs, end to end."""
+    return np.arange(lengths.sum()) + np.repeat(firsts - (np.cumsum(lengths) - lengths), lengths)
+
+
 class _Entries:
     """The queries or targets of a group: the flattened arrays, with owners numbered in the order of their ids."""
 
     def __init__(self, packed: pa.ChunkedArray, owner: str, values: Sequence[str], n_hubs: int):
-        arrays = packed.combine_chunks()
-
-        def flat(name: str) -> np.ndarray:
-            return arrays.field(name).flatten().to_numpy(zero_copy_only=False)
-
-        self.lengths = arrays.field(owner).value_lengths().to_numpy().astype(np.int64)
-        self.owner, self.ids = pd.factorize(flat(owner), sort=True)
-        self.id_type = arrays.field(owner).type.value_type
-        self.values = {name: flat(name) for name in values}
-        some_entry = np.empty(len(self.ids), dtype=np.int64)
-        some_entry[self.owner] = np.arange(len(self.owner))
-        self.at_hubs = [{name: flat(hub_column(name, hub))[some_entry] for name in values} for hub in range(n_hubs)]
-
-
-def best_in_group(
-    bundles: pa.Table, scorer: Scorer, own: Sequence[str], other: Sequence[str], n_hubs: int, n: int, skip_self: bool
-) -> pa.Table:
-    """Rank the targets of one group of queries. In each row of ``bundles``, all ``asks`` link to all ``offers``."""
-    asks, offers = _Entries(bundles["asks"], "id", own, n_hubs), _Entries(bundles["offers"], "other_id", other, n_hubs)
-    bundle_of_ask = np.repeat(np.arange(len(bundles)), asks.lengths)
-    parts = []
-    for ask, offer in _links_by_query(asks, offers, bundle_of_ask):
+        self._arrays = packed.combine_chunks()
+        self.lengths = self._arrays.field(owner).value_lengths().to_numpy().astype(np.int64)
+        self.owner, self.ids = pd.factorize(self.flat(owner), sort=True)
+        self.id_type = self._arrays.field(owner).type.value_type
+        self.values = {name: self.flat(name) for name in values}
+        example = np.empty(len(self.ids), dtype=np.int64)
+        example[self.owner] = np.arange(len(self.owner))
+        self.at_hubs = [{name: self.flat(hub_column(name, hub))[example] for name in values} for hub in range(n_hubs)]
+
+    def flat(self, name: str) -> np.ndarray:
+        """One field of all entries."""
+        return self._arrays.field(name).flatten().to_numpy(zero_copy_only=False)
+
+
+class Group:
+    """Some queries with their targets. In each row of ``bundles``, all ``asks`` link to all ``offers``."""
+
+    def __init__(
+        self, bundles: pa.Table, scorer: Scorer, own: Sequence[str], other: Sequence[str], n_hubs: int, skip_self: bool
+    ):
+        self.asks = _Entries(bundles["asks"], "id", own, n_hubs)
+        self.offers = _Entries(bundles["offers"], "other_id", other, n_hubs)
+        self.bundle = np.repeat(np.arange(len(bundles)), self.asks.lengths)
+        self.n_offers = self.offers.lengths[self.bundle]
+        self.first_offer = np.cumsum(self.offers.lengths)[self.bundle] - self.n_offers
+        self._cuts = bundles["cut"].combine_chunks().take(self.bundle) if "cut" in bundles.column_names else None
+        self._scorer, self._skip_self = scorer, skip_self
+
+    def slices(self, n_links: int = LINKS_PER_SLICE) -> list[np.ndarray]:
+        """The asks in the order of their queries, in slices of about so many links that never split a query."""
+        by_query = np.argsort(self.asks.owner)
+        slice_of_query = np.cumsum(np.bincount(self.asks.owner, self.n_offers)) // n_links
+        return np.split(by_query, np.flatnonzero(np.diff(slice_of_query[self.asks.owner[by_query]])) + 1)
+
+    def links(self, asks: np.ndarray, depths: np.ndarray | None = None) -> Links:
+        """The links of some asks to all their offers, or to so many of the first."""
+        depths = self.n_offers[asks] if depths is None else depths
+        return np.repeat(asks, depths), runs(self.first_offer[asks], depths)
+
+    def scored(self, links: Links) -> tuple[Arrays, np.ndarray]:
+        """The pairs of some links, scored by those links and their hubs, and which of the pairs have a score."""
+        asks, offers, (ask, offer) = self.asks, self.offers, links
         pair_of_link, pairs = pd.factorize(asks.owner[ask] * len(offers.ids) + offers.owner[offer])
         query, target = np.divmod(pairs, len(offers.ids))
-        terms = link_terms(scorer, asks.values, ask, offers.values, offer)
-        sums = {name: np.bincount(pair_of_link, term) for name, term in terms.items()}
+        terms = link_terms(self._scorer, asks.values, ask, offers.values, offer)
+        sums = {name: np.bincount(pair_of_link, term).astype(float, copy=False) for name, term in terms.items()}
         for at_query, at_target in zip(asks.at_hubs, offers.at_hubs):
-            for name, term in link_terms(scorer, at_query, query, at_target, target).items():
+            for name, term in link_terms(self._scorer, at_query, query, at_target, target).items():
                 sums[name] += term
         with np.errstate(all="ignore"):
-            score, defined = scorer.score(**sums)
-        eligible = np.flatnonzero(defined & (asks.ids[query] != offers.ids[target]) if skip_self else defined)
-        best, rank = _first_n(query[eligible], target[eligible], score[eligible], n)
-        columns = {"id": query, "other_id": target, **sums, "score": score}
-        parts.append({**{name: column[eligible[best]] for name, column in columns.items()}, "rnk": rank})
-
-    found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-    if "cut" in bundles.column_names:
-        found = _settle(found, bundles["cut"].combine_chunks().take(bundle_of_ask), asks, offers, n)
-    found["id"] = pa.array(asks.ids[found["id"]], asks.id_type)
-    found["other_id"] = pa.array(offers.ids[found["other_id"]], offers.id_type)
-    return pa.table({**found, "n_common": found["n_common"].astype(np.int64), "rnk": found["rnk"].astype(np.int32)})
-
-
-def _links_by_query(asks: _Entries, offers: _Entries, bundle_of_ask: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The entry numbers at both ends of every link, in slices that never split a query."""
-    n_links, first_offer = offers.lengths[bundle_of_ask], (np.cumsum(offers.lengths) - offers.lengths)[bundle_of_ask]
-    by_query = np.argsort(asks.owner)
-    slice_of_query = np.cumsum(np.bincount(asks.owner, n_links)) // LINKS_PER_SLICE
-    for part in np.split(by_query, np.flatnonzero(np.diff(slice_of_query[asks.owner[by_query]])) + 1):
-        counts = n_links[part]
-        shift = first_offer[part] - (np.cumsum(counts) - counts)
-        yield np.repeat(part, counts), np.arange(counts.sum()) + np.repeat(shift, counts)
+            score, defined = self._scorer.score(**sums)
+        if self._skip_self:
+            defined = defined & (asks.ids[query] != offers.ids[target])
+        return {"id": query, "other_id": target, **sums, "score": score}, defined
+
+    def best(self, links: Links, n: int) -> Arrays:
+        """Each query's first ``n`` of the ``scored`` pairs, with their ``rnk``."""
+        pairs, defined = self.scored(links)
+        eligible = np.flatnonzero(defined)
+        best, rank = _first_n(*(pairs[name][eligible] for name in ("id", "other_id", "score")), n)
+        return {**{name: column[eligible[best]] for name, column in pairs.items()}, "rnk": rank}
+
+    def matches(self, slices: Iterable[Links], n: int) -> pa.Table:
+        """The ``best`` pairs of all slices under their own ids, or a marker for a query that is not settled."""
+        asks, offers, parts = self.asks, self.offers, [self.best(links, n) for links in slices]
+        found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        if self._cuts is not None:
+            found = _settle(found, self._cuts, asks, offers, n)
+        found["id"] = pa.array(asks.ids[found["id"]], asks.id_type)
+        found["other_id"] = pa.array(offers.ids[found["other_id"]], offers.id_type)
+        return pa.table({**found, "n_common": found["n_common"].astype(np.int64), "rnk": found["rnk"].astype(np.int32)})
 
 
 def link_terms(scorer: Scorer, own: Arrays, own_at: np.ndarray, other: Arrays, other_at: np.ndarray) -> Arrays:

@@ -6,7 +6,8 @@ the element and aggregates by pair. It shuffles every link, and it is quadratic
 film that most users rated. Above a small size, this plan is used instead:
 
 1. Queries are put in groups with a bounded number of links. A group is sent the targets of its ordinary elements as
-   packed arrays, sums its links in one task, and returns only the best matches.
+   packed arrays, sums its links in one task, and returns only the best matches. If the score is a mean, it sums
+   only the links of targets that can still beat a query's n-th best.
 2. Hubs are never joined on. What a query or target holds at the hubs is its *pattern*. Patterns ride along in the
    arrays, so a pair that meets at an ordinary element still gets its full score.
 3. A pair that meets only at hubs is scored by its two patterns alone, so one *shortlist* of targets serves all queries
@@ -30,7 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrank.functions.hub_patterns import Patterns
-from kinrank.functions.link_sums import UNSETTLED, Scorer, best_in_group, hub_column
+from kinrank.functions.link_sums import UNSETTLED, Group, Scorer, hub_column
+from kinrank.functions.link_thresholds import contending_links
 from kinrank.operators.joins import lookup, narrowed, pair_join
 from kinrank.operators.overlap import ID_PAIR, first_copies
 from kinrank.operators.ranking import first_n, top_n
@@ -179,15 +181,19 @@ class _Search(NamedTuple):
 
     def in_groups(self, queries: DataFrame, targets: DataFrame, tasks: int) -> DataFrame:
         """The matches of grouped queries, or a marker row for each one that is not settled."""
+        if has_suggestions := self.scorer.suggestion is not None:
+            lead, reach = map(F.expr, self.scorer.suggestion)
+            queries, targets = queries.withColumn("lead", lead), targets.withColumn("reach", reach)
         if self.hubs:
             bundles = self._bundles_with_patterns(queries, targets)
         else:
             bundles = _bundles(queries, _pack(targets, ["element"], "offers"))
 
-        settings = self.scorer, self.query_values, self.target_values, len(self.hubs), self.n, self.skip_self
+        settings, n = (self.scorer, self.query_values, self.target_values, len(self.hubs), self.skip_self), self.n
 
         def search_group(rows: pa.Table) -> pa.Table:
-            return best_in_group(rows, *settings)
+            group = Group(rows, *settings)
+            return group.matches(contending_links(group, n) if has_suggestions else map(group.links, group.slices()), n)
 
         terms = self.scorer.terms(**dict.fromkeys(self.query_values + self.target_values, 0.0))
         ids = [f"id {dict(queries.dtypes)['id']}", f"other_id {dict(targets.dtypes)['other_id']}"]
@@ -208,6 +214,8 @@ class _Search(NamedTuple):
         # A pattern acts as one more element, whose links have no values and so add nothing to the sums.
         pattern = asked.drop("id", "group").columns
         by_pattern = _with_nulls(asked.withColumn("element", F.struct(*pattern)), self.query_values)
+        if self.scorer.suggestion:
+            by_pattern = by_pattern.withColumn("lead", F.lit(0.0))
         listed = _bundles(by_pattern, self._shortlists(asked, pattern, offered))
         return met.unionByName(listed, allowMissingColumns=True)
 
@@ -228,7 +236,8 @@ class _Search(NamedTuple):
         examples = asked.groupBy(*pattern).agg(F.min("id").alias("id"))
         contenders = first_n(offered, self.depth, offered.drop("other_id").columns, ["other_id"])
         last = F.when(F.col("rnk") == self.depth, F.struct("score", "other_id"))
-        best = materialise(self._best_at_hubs(examples, contenders).select(*ID_PAIR, last.alias("cut")))
+        reach = [F.col("score").alias("reach")] if self.scorer.suggestion else []
+        best = materialise(self._best_at_hubs(examples, contenders).select(*ID_PAIR, *reach, last.alias("cut")))
 
         entries = _with_nulls(lookup(best, offered, ["other_id"]), self.target_values)
         elements = examples.select("id", F.struct(*pattern).alias("element"))
@@ -275,10 +284,15 @@ def _bundles(queries: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def _pack(rows: DataFrame, key: list[str], name: str, keep: str | None = None) -> DataFrame:
-    """Gather each key's rows into one struct of parallel arrays. ``keep`` names a column that one of them sets."""
-    fields = sorted(column for column in rows.columns if column not in (*key, keep))
+    """Gather each key's rows into one struct of parallel arrays. ``keep`` names a column that one of them sets.
+
+    Rows that have a ``reach`` are put in its falling order.
+    """
+    fields = sorted(set(rows.columns) - {*key, keep}, key=lambda name: (name != "reach", name))
+    entries = F.collect_list(F.struct(*fields))
+    entries = F.sort_array(entries, asc=False) if "reach" in fields else entries
     kept = [F.max(keep).alias(keep)] if keep else []
-    packed = rows.groupBy(*key).agg(F.collect_list(F.struct(*fields)).alias(name), *kept)
+    packed = rows.groupBy(*key).agg(entries.alias(name), *kept)
     return packed.withColumn(name, F.struct(*[F.col(name)[field].alias(field) for field in fields]))
 
 

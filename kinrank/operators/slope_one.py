@@ -34,6 +34,10 @@ LONG_PAIRS_PER_RATING = 4
 # Every user is compared with every long profile, so beyond this number they are paired like any other.
 MAX_LONG_PROFILES = 4
 
+# A link suggests the user's rating plus the mean difference. One without weight suggests nothing, and one of negative
+# weight may raise a score by any amount.
+SUGGESTION = "rating / weight", "CASE WHEN n > 0 THEN sum_diff / n ELSE double(if(n < 0, 'inf', '-inf')) END"
+
 
 class Model(NamedTuple):
     """The pair table of all users but the ``long_users``, and the training ``ratings``, which hold their profiles."""
@@ -105,7 +109,7 @@ def recommend(model: Model, profiles: DataFrame, n: int = 10, exclude_rated: boo
         links = links.union(raters.select("item_id", "item_id", -F.col("count"), F.lit(0)))
     if model.long_users:
         queries, links = _link_through_long_profiles(model, profiles, queries, links)
-    matches = best_matches(queries, links, Scorer(_link_terms, _unrated_score), n)
+    matches = best_matches(queries, links, Scorer(_link_terms, _unrated_score, suggestion=SUGGESTION), n)
     lists = matches.select("id", "rnk", "other_id", "score", F.col("support").cast("bigint"))
     return lists.toDF(*RECOMMENDATION_COLUMNS)
 
