@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from kinrank.operators.joins import lookup, pair_join
 from kinrank.operators.matching import best_matches
 from kinrank.operators.overlap import ID_PAIR, as_other, attach_to_both, fingerprints, set_sizes, shared_by, sized_pairs
-from kinrank.operators.similarity import TANIMOTO, valued_by_size
+from kinrank.operators.ranking import first_n, top_n
+from kinrank.operators.similarity import TANIMOTO
 from kinrank.session import materialise
 
 SIZED_PAIR = [*ID_PAIR, "size", "other_size"]
+NEAREST = ["id", "rnk", "other_id", "n_common", "jaccard"]
 
 # A set of up to this many elements may be held in one array.
 SMALL_SET = 1024
@@ -25,6 +27,15 @@ HASH_SPLITS = 64
 # Bounds on the overlap are loosened by this share, so that rounding never costs a pair.
 BOUND_SLACK = 1e-9
 
+# To find its floor, a set asks this share of its elements, and verifies this many partners per match that is wanted.
+FIRST_SHARE, LIKELY_PER_MATCH = 1 / 3, 2
+
+# A floor is lowered by this much, as scores that agree to nine decimals are ties.
+FLOOR_SLACK = 1e-8
+
+# An element of more sets than this is crowded.
+MAX_AUDIENCE = 2048
+
 
 def jaccard_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(id, other_id, size, other_size, n_common, jaccard)`` for the distinct given pairs.
@@ -54,10 +65,41 @@ def verify(sized: DataFrame, sets: DataFrame, queries: DataFrame | None = None)
 
 
 def nearest_sets(sets: DataFrame, n: int = 10) -> DataFrame:
-    """``(id, rnk, other_id, n_common, jaccard)``: exactly the ``n`` closest among the sets that each one overlaps."""
-    sized = valued_by_size(sets)
-    matches = best_matches(sized, as_other(sized, "element"), TANIMOTO, n, skip_self=True)
-    return matches.select("id", "rnk", "other_id", "n_common", F.col("score").alias("jaccard"))
+    """``(id, rnk, other_id, n_common, jaccard)``: exactly the ``n`` closest among the sets that each one overlaps.
+
+    This is a top-k set join (Xiao et al., 2009). A set first verifies a few likely partners from its rarest elements,
+    and the n-th score among them is its *floor*. A better partner must share one of the set's first elements, and be
+    of a similar size; the higher the floor, the shorter that prefix and the narrower those sizes. A set whose prefix
+    holds a crowded element is searched by ``operators.matching`` instead, which never joins on one.
+    """
+    sized = materialise(lookup(sets, set_sizes(sets), ["id"]))
+    placed = materialise(_from_rare_to_common(sized))
+    is_crowded, size, remaining = F.col("audience") > MAX_AUDIENCE, F.col("size"), F.col("remaining")
+    offered = as_other(placed.where(~is_crowded).select(*sized.columns), "element")
+
+    def best(candidates: DataFrame) -> DataFrame:
+        verified = verify(materialise(candidates.select(*SIZED_PAIR)), sets)
+        return top_n(verified, n, ["id"], score="jaccard", ties="other_id")
+
+    rarest = placed.where(~is_crowded & (remaining > (1 - FIRST_SHARE) * size)).withColumn("floor", F.lit(0.0))
+    promise = F.col("n_seen") / (size + F.col("other_size"))
+    likely = first_n(_met_in_prefix(rarest, offered), LIKELY_PER_MATCH * n, ["id"], [promise.desc(), "other_id"])
+    floors = best(likely).where(F.col("rnk") == n).select("id", (F.col("jaccard") - FLOOR_SLACK).alias("floor"))
+
+    floored = lookup(placed, materialise(floors), ["id"]).fillna(0, "floor")
+    prefixes = floored.where(remaining >= F.col("floor") * size)
+    extents = prefixes.groupBy("id").agg(F.count("*").alias("n_prefix"), F.bool_or(is_crowded).alias("meets_crowd"))
+    extents = materialise(extents)
+    met = _met_in_prefix(lookup(prefixes, extents.where("not meets_crowd"), ["id"], "inner"), offered, "n_prefix")
+    at_most = F.least(F.col("n_seen") + size - F.col("n_prefix"), "other_size")
+    found = best(met.where(at_most >= F.col("floor") * (size + F.col("other_size") - at_most))).select(*NEAREST)
+
+    if extents.where("meets_crowd").isEmpty():
+        return found
+    valued = sized.withColumnRenamed("size", "value")
+    asking = materialise(lookup(valued, extents.where("meets_crowd").select("id"), ["id"], "left_semi"))
+    matches = best_matches(asking, as_other(valued, "element"), TANIMOTO, n, skip_self=True)
+    return found.union(matches.withColumnRenamed("score", "jaccard").select(*NEAREST))
 
 
 def prefix_candidates(sized_sets: DataFrame, threshold: float) -> DataFrame:
@@ -66,16 +108,9 @@ def prefix_candidates(sized_sets: DataFrame, threshold: float) -> DataFrame:
     With elements in order from rare to common, two sets overlap by at most what remains of either from their first
     shared element on. So they must meet early, at a rare element, and popular elements take no part in the join.
     """
-    audience = sized_sets.groupBy("element").count()
-    step = F.floor(F.log2("count") * STEPS_PER_DOUBLING) * HASH_SPLITS + F.pmod(F.hash("element"), F.lit(HASH_SPLITS))
-    stepped = lookup(sized_sets, audience.select("element", step.alias("step")), ["element"])
-    # Counting per step keeps this window small even for a huge set.
-    remaining = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("step")))
-    tails = stepped.groupBy("id", "step").count().select("id", "step", remaining.alias("remaining"))
-
     share = threshold / (1 + threshold) * (1 - BOUND_SLACK)
     size, other_size = F.col("size"), F.col("other_size")
-    placed = stepped.join(tails, ["id", "step"]).drop("step")
+    placed = _from_rare_to_common(sized_sets).drop("audience")
     as_larger = materialise(placed.where(F.col("remaining") >= share * (1 + threshold) * size))
     as_smaller = as_other(as_larger.where(F.col("remaining") >= share * 2 * size), "element")
 
@@ -107,6 +142,26 @@ def similar_pairs(
     return _for_all_copies(materialise(between.union(within)), copies.drop("size"))
 
 
+def _from_rare_to_common(sized_sets: DataFrame) -> DataFrame:
+    """Add each element's ``audience``, and how many of its set's elements are ``remaining`` from its step on."""
+    audience, split = F.count("*"), F.pmod(F.hash("element"), F.lit(HASH_SPLITS))
+    step = F.floor(F.log2(audience) * STEPS_PER_DOUBLING) * HASH_SPLITS + split
+    steps = sized_sets.groupBy("element").agg(audience.alias("audience"), step.alias("step"))
+    stepped = lookup(sized_sets, steps, ["element"])
+    # Counting per step keeps this window small even for a huge set.
+    remaining = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("step")))
+    tails = stepped.groupBy("id", "step").count().select("id", "step", remaining.alias("remaining"))
+    return stepped.join(tails, ["id", "step"]).drop("step")
+
+
+def _met_in_prefix(prefixes: DataFrame, offered: DataFrame, *carried: str) -> DataFrame:
+    """The sized pairs whose sizes allow the first set's ``floor``, with the number ``n_seen`` of its prefix shared."""
+    met = pair_join(prefixes.select("id", "element", "size", "floor", *carried), offered, ["element"], ["id"])
+    may_reach = F.least("size", "other_size") >= F.col("floor") * F.greatest("size", "other_size")
+    pairs = met.where(may_reach & (F.col("id") != F.col("other_id"))).groupBy(*SIZED_PAIR, "floor", *carried)
+    return pairs.agg(F.count("*").alias("n_seen"))
+
+
 def _for_all_copies(leader_pairs: DataFrame, copies: DataFrame) -> DataFrame:
     pairs = leader_pairs.withColumnsRenamed({"id": "leader", "other_id": "other_leader"})
     pairs = pair_join(pairs, copies, ["leader"], grouped_by=["leader", "other_leader"])
@@ -117,4 +172,5 @@ def _for_all_copies(leader_pairs: DataFrame, copies: DataFrame) -> DataFrame:
 
 def _small_sets(sets: DataFrame) -> DataFrame:
     large = set_sizes(sets).where(F.col("size") > SMALL_SET).select("id")
-    return lookup(sets, large, ["id"], "left_anti").groupBy("id").agg(F.collect_list("element").alias("elements"))
+    small = lookup(sets, large, ["id"], "left_anti").groupBy("id")
+    return materialise(small.agg(F.collect_list("element").alias("elements")))

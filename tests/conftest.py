@@ -71,6 +71,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(slope_one, "MIN_LONG_PROFILE", 14)
     monkeypatch.setattr(slope_one, "LONG_PAIRS_PER_RATING", 0)
     monkeypatch.setattr(jaccard, "SMALL_SET", 12)
+    monkeypatch.setattr(jaccard, "MAX_AUDIENCE", 25)
     monkeypatch.setattr(lsh, "SMALL_BUCKET", 14)
     monkeypatch.setattr(tree_search, "TILE_TARGETS", 8)
     spark.conf.set(BROADCAST_LIMIT, -1)

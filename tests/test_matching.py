@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from kinrank.operators import matching, similarity, slope_one, tree_search
+from kinrank.operators import jaccard, matching, similarity, slope_one, tree_search
+from kinrank.operators.overlap import as_sets
 from kinrank.session import materialise
 from tests import brute_force
 from tests.compare import assert_rows
@@ -97,6 +98,56 @@ def test_many_popular_items_are_never_joined_on(spark, monkeypatch, n_popular, m
     assert len(planned[0].hubs) == n_popular and sum(load.ordinary_links for load in planned) < plain_links / 10
 
 
+@pytest.mark.parametrize("n_popular", [0, 1, 3])
+def test_slope_one_sums_only_the_links_of_items_that_can_win(spark, monkeypatch, n_popular):
+    """Items differ in quality, so that few of them are ever suggested as highly as a user's best."""
+    monkeypatch.setattr(matching, "LINKS_PER_GROUP", 100_000)
+    monkeypatch.setattr(matching, "HUB_LINKS_PER_ROW", 0)
+    summed, scored = spark.sparkContext.accumulator(0), matching.Group.scored
+    counting = {"scored": lambda group, links: summed.add(len(links[0])) or scored(group, links)}
+    monkeypatch.setattr(matching, "Group", type("Group", (matching.Group,), counting))
+
+    random = np.random.default_rng(n_popular)
+    quality = random.normal(3, 1, 400)
+    made = {
+        user: {item: float(round(random.normal(quality[item], 0.6))) for item in [*range(n_popular), *rated]}
+        for user, rated in enumerate(random.integers(400, size=(500, 14)).tolist())
+    }
+    rows = [(user, item, rating) for user, profile in made.items() for item, rating in profile.items()]
+    ratings = materialise(frame(spark, rows, CURRENT))
+    model = slope_one.fit(ratings)
+    assert_rows(slope_one.recommend(model, ratings, 3), brute_force.slope_one_lists(made, 3))
+    n_links = ratings.where(f"item_id >= {n_popular}").join(model.pairs, ratings.item_id == model.pairs.item_i).count()
+    assert 0 < summed.value < n_links / (4 if n_popular else 2)
+
+
+@pytest.mark.parametrize("max_audience", [5, 40, 1000])
+def test_nearest_sets_whichever_elements_are_crowded(profiles, ratings, monkeypatch, max_audience):
+    monkeypatch.setattr(jaccard, "MAX_AUDIENCE", max_audience)
+    found = jaccard.nearest_sets(as_sets(ratings), 3).select("id", "rnk", "other_id", "jaccard", "n_common")
+    assert_rows(found, brute_force.nearest_users(profiles, "tanimoto", 3))
+
+
+def test_sets_with_close_partners_never_meet_at_their_common_elements(spark, monkeypatch):
+    """All 400 sets overlap in popular items, but each is close only to the nine others of its circle."""
+    random, n_met, meet = np.random.default_rng(5), [], jaccard._met_in_prefix
+    made = {
+        user: dict.fromkeys([*random.permutation(4)[:3], *(100 * (user // 10 + 1) + random.permutation(14)[:12])], 1.0)
+        for user in range(400)
+    }
+
+    def counted(*arguments):
+        n_met.append(meet(*arguments).count())
+        return meet(*arguments)
+
+    monkeypatch.setattr(jaccard, "_met_in_prefix", counted)
+    monkeypatch.delattr(jaccard, "best_matches")
+    ratings = frame(spark, [(user, int(item), 1.0) for user, profile in made.items() for item in profile], CURRENT)
+    found = jaccard.nearest_sets(as_sets(ratings), 3).select("id", "rnk", "other_id", "jaccard", "n_common")
+    assert_rows(found, brute_force.nearest_users(made, "tanimoto", 3))
+    assert len(n_met) == 2 and max(n_met) <= 400 * 9
+
+
 def test_a_user_who_rated_everything_is_never_paired_in_full(spark):
     """This user's own pairs would be 2.5 billion. The other one rates a point higher on the two items they share."""
     everything = spark.range(50_000).selectExpr("1L AS user_id", "id AS item_id", "double(id % 5) AS rating")
