@@ -43,6 +43,9 @@ LINKS_PER_GROUP = 5_000_000
 MAX_LINKS_PER_QUERY = 2_000_000
 MAX_TASKS_PER_CORE = 64
 
+# Where all targets would fit in a task, a group takes this many times the links, so that they are sent to fewer groups.
+LARGER_GROUPS = 4
+
 # A group is filled from about this many clusters of related queries, which evens out the sizes of groups.
 CLUSTERS_PER_GROUP = 8
 
@@ -131,10 +134,12 @@ class _Search(NamedTuple):
         if not self.hubs and load.ordinary_links <= 2 * LINKS_PER_GROUP:
             return self.by_join(queries, targets)
 
-        work = load.query_rows + load.ordinary_links + load.asks_at_hubs * self.depth
+        # No query can have more links than there are target rows, and no group can be sent more.
+        has_few_targets = load.target_rows <= MAX_LINKS_PER_QUERY
+        links = load.ordinary_links / (LARGER_GROUPS if has_few_targets else 1)
+        work = load.query_rows + links + load.asks_at_hubs * self.depth
         n_groups = cores * math.ceil(work / LINKS_PER_GROUP / cores)
-        if load.target_rows <= MAX_LINKS_PER_QUERY:
-            # No query can have more links than there are target rows, and no group can be sent more.
+        if has_few_targets:
             grouped, packable, heavy = queries.withColumn("group", _hashed(n_groups, "id")), targets, queries.limit(0)
         else:
             grouped, packable, heavy = self.cluster(queries, targets, n_groups)
