@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from itertools import cycle
 
@@ -66,6 +67,23 @@ def test_documents_are_drawn_as_often_as_their_probabilities_say(spark):
         assert sum(row.copies for row in own) / 2000 == pytest.approx(probability, abs=0.03)
 
 
+def test_the_drawn_documents_are_those_of_a_plain_pareto_sample(spark):
+    rows = [(number, "word " * (1 + number * number % 90), "web") for number in range(400)]
+    docs = frame(spark, rows).withColumn("hash", F.xxhash64(F.lit(0), "doc_id", "text"))
+    drawn = allocate_copies(docs, cycled_weights(docs, (1,)), Recipe(share=1.6)).collect()
+
+    left = 0.6 * sum(row.size for row in drawn)
+    level = left / sum(math.log1p(row.size) * row.size for row in drawn)
+
+    def rank(row):
+        uniform, inclusion = row.hash % 2**64 / 2**64, level * math.log1p(row.size)
+        return uniform / (1 - uniform) / (inclusion / (1 - inclusion))
+
+    for row in sorted(drawn, key=rank):
+        assert row.copies == 1 + (row.size / 2 < left)
+        left -= row.size
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = frame(spark, [])
     assert mix(docs, cycled_weights(docs, (1,))).isEmpty()
