@@ -6,8 +6,10 @@ All pairs of a cell are compared however large it is, in tiles of bounded size.
 A list that holds nothing but links is saturated, and is doubled. Vectors that saturate even the longest list are
 compared exactly with the others like them in their component, in tiles, so the length of lists limits no result.
 
-Finally a sample of vectors is compared with all others. If too few of its true links were found, the search goes on
-from new hyperplanes. Every reported link has been computed in double precision, so none is false.
+The recall is audited in two ways, both of fixed size. A sample of vectors is compared with all others in one scan. And
+*probes*, which are sampled vectors turned to just inside the threshold, take part in the search, so that there are
+known links to find in any table. While too few are found, the search goes on from new hyperplanes. Probes are in no
+result, and every reported link has been computed in double precision, so none is false.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinrank.functions.vectors import from_matrix
 from kinrank.llm.components import connected_components, fold_copies, unfold_copies
 from kinrank.llm.tiles import TILE_REPORT, as_tiles, local_roots, tile_report, tile_sides
 from kinrank.operators.joins import lookup
@@ -35,22 +38,23 @@ SEED_MISS_RATE = 0.005
 # The most vectors, about, that one task takes on either side of a comparison.
 PANEL_ROWS = 1024
 
-# The most blocks that the audit holds in memory for one scan of the vectors. Further blocks take further scans.
-AUDIT_BLOCKS_PER_SCAN = 8
+# A probe is turned from its vector by this share of the widest angle that links.
+PROBE_ANGLE = 0.995
 
 # An entry of a neighbour list. One without a cosine only says that links connect the two nodes. A node is crowded if
 # its links saturate the longest list.
 EDGES = "node bigint, other bigint, cosine double, crowded boolean"
+RECALLS = ("audited_recall", "probe_recall")
 
 
 @dataclass(frozen=True)
 class Descent:
     """Settings of the search.
 
-    Lists start at ``n_neighbours`` entries and grow to ``max_neighbours``. The audit takes blocks of about
-    ``audit_rows`` distinct vectors until it has seen ``audit_linked`` that have a link. The rarer links are, the longer
-    it takes, and a table with fewer linked vectors than that has all its pairs compared. While the recall is below
-    ``min_recall`` the search is extended, up to ``max_attempts`` times in all.
+    Lists start at ``n_neighbours`` entries and grow to ``max_neighbours``. The audit samples about ``audit_rows``
+    distinct vectors and plants about ``n_probes``. While either recall is below ``min_recall`` the search is extended,
+    up to ``max_attempts`` times in all. An ``exact`` search starts from one cell of all vectors instead: it misses no
+    link, and takes time quadratic in their number.
     """
 
     threshold: float = 0.95
@@ -60,16 +64,17 @@ class Descent:
     min_recall: float = 0.99
     max_attempts: int = 4
     seed: int = 0
-    audit_linked: int = 64
+    n_probes: int = 256
+    exact: bool = False
 
 
 def link_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFrame:
-    """Per row of ``(vec_id, embedding)``: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
+    """Per row of ``(vec_id, embedding)``: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the ``RECALLS``.
 
     Two vectors link if their cosine is at least the threshold. ``component_id`` is the smallest id reachable by links,
     and the row with that id is kept. ``audited_recall`` is the mean share of true links found for the audited vectors
-    that have any. Exact copies are not audited, so it is null if no two distinct vectors link. A recall that stays too
-    low raises a warning.
+    that have any, exact copies apart, and null if none has. ``probe_recall`` is the share of planted links found. A
+    recall that stays too low raises a warning.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing, and vectors of
     different lengths never link. Every row stands for itself: repeated rows link with each other, and a row without an
@@ -78,8 +83,8 @@ def link_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFr
     """
     if not 0 < settings.threshold < 1 or not 1 <= settings.n_neighbours <= settings.max_neighbours:
         raise ValueError("threshold must lie between 0 and 1, and n_neighbours between 1 and max_neighbours")
-    if min(settings.audit_rows, settings.audit_linked) < 1:
-        raise ValueError("audit_rows and audit_linked must be at least 1")
+    if min(settings.audit_rows, settings.n_probes) < 1:
+        raise ValueError("audit_rows and n_probes must be at least 1")
     vector = F.col("embedding").cast("array<double>")
     digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
     members = embeddings.select(
@@ -87,26 +92,28 @@ def link_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFr
     )
     with temporary_scratch(embeddings.sparkSession) as materialise_outside:
         nodes = fold_copies(members, "vector")
-        roots, counts, recall = _search(nodes, settings)
+        roots, counts, recalls = _search(nodes, settings)
         labelled = materialise_outside(unfold_copies(members.drop("vector"), nodes, roots, counts))
 
     kept = F.nvl(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept")
-    audited = F.lit(recall).cast("double").alias("audited_recall")
-    return labelled.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept, audited)
+    audited = (F.lit(recall).cast("double").alias(name) for name, recall in zip(RECALLS, recalls))
+    return labelled.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept, *audited)
 
 
-def _search(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame, float | None]:
-    """The nodes' roots and link counts, and the recall that the last audit measured."""
-    graph = None
+def _search(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame, tuple[float | None, float | None]]:
+    """The nodes' roots and link counts, and the two recalls that the last audit measured."""
+    sample, probes = _sampled(nodes, settings.audit_rows, settings.seed), _probes(nodes, settings)
+    searched, graph = nodes.select("node", "vector").union(probes), None
     for attempt in range(max(settings.max_attempts, 1)):
-        graph = _descend(nodes, _refine(graph, _seed_cells(nodes, settings, attempt), nodes, settings), settings)
+        seeded = _refine(graph, _seed_cells(searched, settings, attempt), searched, settings)
+        graph = _descend(searched, seeded, settings)
         roots, counts = _keep_links(graph, nodes, settings)
-        recall = _audit(nodes, counts, settings, attempt)
-        if recall is None or recall >= settings.min_recall:
+        recalls = _audit(sample, nodes, counts, settings.threshold), _share_found(probes, graph)
+        if (lowest := min(recall for recall in (*recalls, 1.0) if recall is not None)) >= settings.min_recall:
             break
     else:
-        warnings.warn(f"the audit found only {recall:.1%} of its links", stacklevel=3)
-    return roots, counts, recall
+        warnings.warn(f"the audit found only {lowest:.1%} of its links; an exact search misses none", stacklevel=3)
+    return roots, counts, recalls
 
 
 def _is_usable(vector: Column) -> Column:
@@ -116,6 +123,8 @@ def _is_usable(vector: Column) -> Column:
 
 def _seed_cells(nodes: DataFrame, settings: Descent, attempt: int) -> DataFrame:
     """Rows ``(cell, node)``: for each of several sets of hyperplanes, the vectors on the same sides of them all."""
+    if settings.exact:
+        return nodes.select(F.size("vector").alias("cell"), "node")
     n_planes = math.ceil(math.log2(max(nodes.count() / SEED_CELL_ROWS, 2)))
     together = (1 - math.acos(settings.threshold) / math.pi) ** n_planes
     n_tables = math.ceil(math.log(SEED_MISS_RATE) / math.log1p(-together))
@@ -218,7 +227,7 @@ def _list_lengths(settings: Descent) -> np.ndarray:
 def _compare(tile: pa.Table, settings: Descent) -> pa.Table:
     """Each member's nearest on the tile's other side, and an entry that ties it to what links connect it with there.
 
-    A crowded member gets only the tie, as its links are counted without its list.
+    A crowded member gets only the tie, as its links are counted without its list. No tie leads through a probe.
     """
     tile = tile.sort_by("node")
     nodes, units, (left, right) = tile["node"].to_numpy(), _unit_rows(tile["vector"]), tile_sides(tile)
@@ -236,7 +245,7 @@ def _compare(tile: pa.Table, settings: Descent) -> pa.Table:
     def entries(rows: np.ndarray, others: np.ndarray, values: pa.Array) -> pa.Table:
         return pa.table({"node": nodes[rows], "other": nodes[others], "cosine": values, "crowded": crowded[rows]})
 
-    roots = local_roots(nodes, links)
+    roots = local_roots(nodes, links & (nodes >= 0) & (nodes >= 0)[:, None])
     tied = np.flatnonzero((roots != np.arange(len(nodes))) | crowded)
     found = [entries(tied, roots[tied], pa.nulls(len(tied), pa.float64()))]
     for own, others, values in sides:
@@ -249,8 +258,9 @@ def _compare(tile: pa.Table, settings: Descent) -> pa.Table:
 
 
 def _keep_links(graph: DataFrame, nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame]:
-    """The roots of the components of the threshold edges, and each node's number of links."""
-    is_link = F.col("cosine") >= settings.threshold
+    """The roots of the components of the threshold edges, and each node's number of links, without probes."""
+    graph = graph.where(F.col("node") >= 0)
+    is_link = (F.col("cosine") >= settings.threshold) & (F.col("other") >= 0)
     roots = connected_components(graph.where(is_link | F.col("cosine").isNull()))
 
     # A link with an uncrowded end is in that end's list. Those between crowded nodes are counted in tiles.
@@ -276,23 +286,37 @@ def _count_exactly(crowds: DataFrame, threshold: float) -> DataFrame:
     return tiles.groupBy("root", "tile").applyInArrow(multiply, TILE_REPORT)
 
 
-def _audit(nodes: DataFrame, counts: DataFrame, settings: Descent, attempt: int) -> float | None:
-    """The mean share of true links that the search has found for sampled vectors, or None if no vector has a link.
+def _sampled(nodes: DataFrame, n_rows: int, seed: int) -> DataFrame:
+    lot = F.pmod(F.xxhash64(F.lit(seed), "digest"), F.lit(max(nodes.count(), 1)))
+    return nodes.where(lot < n_rows)
 
-    Blocks of vectors are compared with all others until enough linked ones have been seen, or no block is left.
-    """
-    n_blocks = math.ceil(nodes.count() / settings.audit_rows)
-    block = F.pmod(F.xxhash64(F.lit(settings.seed), F.lit(attempt), "digest"), F.lit(n_blocks))
-    start, n_linked, total = 0, 0, 0.0
-    while start < n_blocks and n_linked < settings.audit_linked:
-        end = start + min(3 * start + 1, AUDIT_BLOCKS_PER_SCAN)
-        seen, shares = _audit_sample(nodes.where(block.between(start, end - 1)), nodes, counts, settings.threshold)
-        start, n_linked, total = end, n_linked + seen, total + shares
-    return round(total / n_linked, 9) if n_linked else None
-
-
-def _audit_sample(sample: DataFrame, nodes: DataFrame, counts: DataFrame, threshold: float) -> tuple[int, float]:
-    """How many of a bounded sample's vectors have true links, and the sum of the shares that were found of them."""
+
+def _probes(nodes: DataFrame, settings: Descent) -> DataFrame:
+    """``(node, vector)`` for turned copies of some vectors. The probe of node ``n`` is numbered ``-1 - n``."""
+    angle = PROBE_ANGLE * math.acos(settings.threshold)
+
+    def turn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, units in _panels(batches):
+            own = rows["node"].to_numpy()
+            away = np.array([np.random.default_rng([settings.seed, 1, node]).normal(size=len(units.T)) for node in own])
+            away -= (away * units).sum(axis=1, keepdims=True) * units
+            away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), np.finfo(float).tiny)
+            turned = math.cos(angle) * units + math.sin(angle) * away
+            yield pa.record_batch({"node": -1 - own, "vector": from_matrix(turned)})
+
+    chosen = _sampled(nodes, settings.n_probes, settings.seed).select("node", "vector")
+    return materialise(chosen.mapInArrow(turn, "node bigint, vector array<double>"))
+
+
+def _share_found(probes: DataFrame, graph: DataFrame) -> float | None:
+    """The share of the probes that list their own vector, or have more links than a list holds."""
+    found = graph.where("node < 0 and (other = -1 - node or crowded)").select("node").distinct()
+    n_probes = probes.count()
+    return round(found.count() / n_probes, 9) if n_probes else None
+
+
+def _audit(sample: DataFrame, nodes: DataFrame, counts: DataFrame, threshold: float) -> float | None:
+    """The mean share of true links that was found for a bounded sample's vectors, or None if none has a link."""
     collected = sample.select("node", "vector").toArrow().combine_chunks()
     panels = [(rows["node"].to_numpy(), units) for rows, units in _panels(collected.to_batches())]
     queries = nodes.sparkSession.sparkContext.broadcast(panels)
@@ -307,9 +331,9 @@ def _audit_sample(sample: DataFrame, nodes: DataFrame, counts: DataFrame, thresh
 
     partial = nodes.select("node", "copies", "vector").mapInArrow(count_links, "node bigint, n_true bigint")
     truth = partial.groupBy("node").agg(F.sum("n_true").alias("n_true")).join(counts, "node", "left")
-    n_linked, total = truth.agg(F.count("*"), F.sum(F.nvl("n_links", F.lit(0)) / F.col("n_true"))).first()
-    queries.unpersist()
-    return n_linked, total or 0.0
+    recall = truth.agg(F.round(F.avg(F.nvl("n_links", F.lit(0)) / F.col("n_true")), 9)).first()[0]
+    queries.destroy()
+    return recall
 
 
 def _panels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

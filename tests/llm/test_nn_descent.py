@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinrank.llm import nn_descent, queries
-from kinrank.llm.nn_descent import Descent, link_vectors
+from kinrank.llm.nn_descent import RECALLS, Descent, link_vectors
 from tests.llm.corpus import in_order, stored_rows
 from tests.llm.links import components_and_degrees
 
@@ -47,7 +47,7 @@ def test_crowds_beyond_the_longest_list_are_counted_exactly(spark, as_if_large_c
     rows = clustered([*[1] * 60, 2, 3, 7, 20, 130], noise=0.1)
     rows += [(1000 + number, vector) for number, (_, vector) in enumerate(rows[:30] * 2)]
     linked = link_vectors(embeddings(spark, rows), Descent(n_neighbours=2, max_neighbours=8))
-    assert in_order(linked.drop("audited_recall")) == expected_links(rows)
+    assert in_order(linked.drop(*RECALLS)) == expected_links(rows)
 
 
 def test_a_group_of_many_panels_keeps_its_edge_vectors_and_its_only_bridge(spark, monkeypatch):
@@ -65,7 +65,7 @@ def test_a_group_of_many_panels_keeps_its_edge_vectors_and_its_only_bridge(spark
     expected = expected_links(rows)
     assert {row[2] for row in expected} == {0} and sum(row[1] == 1 for row in expected) == 20
     linked = link_vectors(embeddings(spark, rows), Descent(n_neighbours=2, max_neighbours=8))
-    assert in_order(linked.drop("audited_recall")) == expected
+    assert in_order(linked.drop(*RECALLS)) == expected
 
 
 def test_all_pairs_of_overlapping_cells_meet_in_bounded_tiles(spark, as_if_large_corpus, monkeypatch):
@@ -90,8 +90,13 @@ def test_descent_completes_a_poor_start_and_the_audit_reports_what_it_cannot(spa
     recall = np.mean([row[1] / wanted[1] for row, wanted in zip(found, expected_links(rows)) if wanted[1]])
     assert found[0][4] == pytest.approx(recall) and recall > 0.9
 
+    monkeypatch.setattr(nn_descent, "_descend", lambda nodes, graph, settings: graph)
+    with pytest.warns(UserWarning, match="the audit found only"):
+        seeded = link_vectors(embeddings(spark, rows), Descent(max_attempts=1)).first()
+    assert seeded.audited_recall < 0.9 and seeded.probe_recall < found[0][5] - 0.1
+
 
-def test_the_audit_goes_on_until_it_has_seen_the_rare_links(spark, monkeypatch):
+def test_the_audit_notices_a_lost_link(spark, monkeypatch):
     rows = clustered([*[1] * 400, 2, 2], noise=0.05)
     missed = next(row[2] for row in expected_links(rows) if row[1])
     keep_links = nn_descent._keep_links
@@ -102,13 +107,28 @@ def test_the_audit_goes_on_until_it_has_seen_the_rare_links(spark, monkeypatch):
 
     monkeypatch.setattr(nn_descent, "_keep_links", without_one_count)
     with pytest.warns(UserWarning, match="the audit found only 75.0%"):
-        assert link_vectors(embeddings(spark, rows), Descent(audit_rows=16, max_attempts=1)).first()[4] == 0.75
+        assert link_vectors(embeddings(spark, rows), Descent(max_attempts=1)).first()[4] == 0.75
+
+
+def test_without_links_probes_measure_the_recall_and_the_audit_stays_one_small_scan(spark, monkeypatch):
+    audit, sizes = nn_descent._audit, []
+    monkeypatch.setattr(nn_descent, "_audit", lambda own, *others: sizes.append(own.count()) or audit(own, *others))
+    settings = Descent(audit_rows=16, min_recall=0.9)
+    linked = link_vectors(embeddings(spark, clustered([1] * 2000, noise=0)), settings)
+    assert dict(linked.dtypes)["audited_recall"] == "double" and len(sizes) == 1 and sizes[0] <= 32
+    found = linked.collect()
+    assert in_order(row[:5] for row in found) == in_order((number, 0, number, True, None) for number in range(2000))
+    assert found[0].probe_recall > 0.97
 
 
-def test_without_links_no_recall_is_claimed(spark):
-    linked = link_vectors(embeddings(spark, clustered([1] * 50, noise=0)), Descent(audit_rows=16))
-    assert dict(linked.dtypes)["audited_recall"] == "double"
-    assert [row.audited_recall for row in linked.collect()] == [None] * 50
+def test_probes_join_no_components_and_an_exact_search_needs_no_luck(spark, monkeypatch):
+    """Neighbours on this circle are 20 degrees apart, so each probe links with two vectors that do not link."""
+    monkeypatch.setattr(nn_descent, "SEED_CELL_ROWS", 0.001)
+    monkeypatch.setattr(nn_descent, "SEED_MISS_RATE", 0.99)
+    angles = np.radians([*range(0, 300, 20), 310, 328])
+    rows = list(enumerate(np.column_stack([np.cos(angles), np.sin(angles)]).tolist()))
+    found = in_order(link_vectors(embeddings(spark, rows), Descent(exact=True, max_attempts=1)))
+    assert found == [(*row, 1.0, 1.0) for row in expected_links(rows)]
 
 
 def test_odd_vectors_and_ids(spark):
@@ -116,7 +136,7 @@ def test_odd_vectors_and_ids(spark):
     rows = [(1, [1.0, 0.0]), (2, [1e300, 1e299]), (2, [1e300, 1e299]), (None, [1e-310, 0.0]), (3, [1.0, 0.0, 0.0])]
     table = embeddings(spark, [*rows, *enumerate(unusable, 10)])
     linked = link_vectors(table.withColumns({"node": F.lit("theirs"), "vector": F.lit(0), "id": F.lit(0)}))
-    assert in_order(linked.drop("audited_recall")) == in_order(
+    assert in_order(linked.drop(*RECALLS)) == in_order(
         [(1, 3, 1, True), (2, 3, 1, False), (2, 3, 1, False), (None, 3, 1, False), (3, 0, 3, True)]
         + [(vec_id, 0, vec_id, True) for vec_id in range(10, 17)]
     )
@@ -128,4 +148,4 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_near_duplicate_vectors_of_the_sample(spark, sample_folder):
     expected = expected_links(stored_rows(sample_folder, "embeddings", ("vec_id", "embedding")))
-    assert in_order(queries.near_duplicate_vectors(spark, sample_folder).drop("audited_recall")) == expected
+    assert in_order(queries.near_duplicate_vectors(spark, sample_folder).drop(*RECALLS)) == expected
