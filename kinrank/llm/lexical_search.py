@@ -89,19 +89,28 @@ class Matches(NamedTuple):
     frequencies: np.ndarray
 
 
-class TermAutomaton:
-    """Finds the terms of some items in texts, and knows which items have each term."""
+class TermAutomaton(NamedTuple):
+    """Finds the terms of some items in texts, and knows which items have each term.
 
-    def __init__(self, terms_of_items: pa.ListArray):
+    It is broadcast as a plain tuple, which a worker can load without this package.
+    """
+
+    patterns: ahocorasick.Automaton
+    items: np.ndarray
+    item_bounds: np.ndarray
+    n_items: int
+    n_terms: int
+
+    @classmethod
+    def of(cls, terms_of_items: pa.ListArray) -> TermAutomaton:
+        """The automaton of each item's list of distinct terms."""
         terms = terms_of_items.flatten().cast(pa.binary()).dictionary_encode()
-        numbers = terms.indices.to_numpy()
-        self.n_items, self.n_terms = len(terms_of_items), len(terms.dictionary)
-        self.items = pc.list_parent_indices(terms_of_items).to_numpy()[np.argsort(numbers, kind="stable")]
-        self.item_bounds = bounds_of(np.bincount(numbers))
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        numbers, patterns = terms.indices.to_numpy(), ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, term in enumerate(terms.dictionary.to_pylist()):
-            self._automaton.add_word(_guarded(term), number)
-        self._automaton.make_automaton()
+            patterns.add_word(_guarded(term), number)
+        patterns.make_automaton()
+        items = pc.list_parent_indices(terms_of_items).to_numpy()[np.argsort(numbers, kind="stable")]
+        return cls(patterns, items, bounds_of(np.bincount(numbers)), len(terms_of_items), len(terms.dictionary))
 
     def scan(self, texts: pa.Array) -> tuple[Matches, np.ndarray]:
         """The matches in the texts, and how many terms of any kind each text has."""
@@ -126,7 +135,7 @@ class TermAutomaton:
         return sums.reshape(n_docs, self.n_items)
 
     def _outputs(self, folded: bytes) -> np.ndarray:
-        ends = self._automaton.iter(_guarded(folded)) if self.n_terms else ()
+        ends = self.patterns.iter(_guarded(folded)) if self.n_terms else ()
         return np.fromiter(map(itemgetter(1), ends), np.int64)
 
 
@@ -183,10 +192,10 @@ def _in_blocks(items: DataFrame) -> DataFrame:
 def _search_block(texts: DataFrame, block: DataFrame, ranking: Ranking) -> DataFrame:
     listed = block.select("item", "terms").toArrow()
     names = listed["item"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(TermAutomaton(listed["terms"].combine_chunks()))
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(TermAutomaton.of(listed["terms"].combine_chunks())))
 
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
+        automaton = TermAutomaton(*shared.value)
         leaders, step = _Leaders(automaton.n_items, ranking.n), max(1, SLICE_PAIRS // max(len(automaton.items), 1))
         for chunk in text_chunks(batches):
             for start in range(0, len(chunk), step):
@@ -206,12 +215,12 @@ def _search_block(texts: DataFrame, block: DataFrame, ranking: Ranking) -> DataF
 
 def _measure(texts: DataFrame, shared: Broadcast) -> _Corpus:
     """Count the documents of each term, and in two further places the documents and terms of the whole corpus."""
-    n_places = shared.value.n_terms + 2
+    n_places = TermAutomaton(*shared.value).n_terms + 2
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_places, np.int64)
         for chunk in text_chunks(batches):
-            matches, lengths = shared.value.scan(chunk["text"])
+            matches, lengths = TermAutomaton(*shared.value).scan(chunk["text"])
             counts += np.bincount(matches.terms, minlength=n_places)
             counts[-2:] += np.count_nonzero(lengths), lengths.sum()
         yield pa.record_batch({"place": np.flatnonzero(counts), "count": counts[counts > 0]})

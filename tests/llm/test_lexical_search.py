@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import Counter, defaultdict
 
@@ -42,12 +43,20 @@ def expected_rankings(docs, items, n=10, k1=8, b=90):
 
 
 def test_only_whole_terms_match_also_at_the_ends_of_texts():
-    automaton = TermAutomaton(pa.array([["he", "she"], ["hers", "he", "é"]]))
+    automaton = TermAutomaton.of(pa.array([["he", "she"], ["hers", "he", "é"]]))
     matches, lengths = automaton.scan(pa.array(["He he,HE ushers", "h", "e", None, "she_hers É é ée"]))
     assert list(zip(*matches)) == [(0, 0, 3), (4, 1, 1), (4, 2, 1), (4, 3, 1)]
     assert lengths.tolist() == [4, 1, 1, 0, 5]
 
 
+def test_workers_need_no_copy_of_the_package_to_load_the_automaton(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    items = spark.createDataFrame([(1, "word")], "item_id bigint, text string")
+    assert lexical_search.search(frame(spark, [(1, "word"), (2, "other")]), items).count() == 1
+    assert sent and b"kinrank" not in pickle.dumps(sent)
+
+
 def test_a_worked_example(spark):
     docs = frame(spark, [(1, "red fox red"), (2, "blue"), (3, "")])
     # N = 2, L = 4, the weight is floor(1000 ln 2) = 693, and m = 10 + 90 * 3 * 2 div 4 = 145.
