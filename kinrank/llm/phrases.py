@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.llm.batches import GOLDEN, bounds_of, pack, range_of, runs_of, scramble, text_chunks, unpack, word_hashes
+from kinrank.llm.batches import GOLDEN, pack, range_of, runs_of, scramble, text_chunks, unpack, word_hashes
 from kinrank.llm.text import limit_batches
 from kinrank.operators.joins import lookup
 from kinrank.operators.ranking import first_n
