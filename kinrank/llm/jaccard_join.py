@@ -5,9 +5,13 @@ of it lies below the bounds that the set sizes imply, and is never computed:
 
 1. Two sets that reach the threshold ``t`` share one of the ``size - ceil(t * size) + 1`` rarest shingles of each. The
    columns of ``A`` are counted over the whole corpus to find these. Most documents share none of them and drop out.
+   Any order of the columns gives the same links, so a bounded list of very frequent ones is simply put last. Those
+   are never shuffled, and a footer that all documents share weighs on no task.
 2. Equal sets are folded into one row. The rows left are cut into panels of bounded size, similar rows together.
 3. A row meets another panel only if they share such a rare column and their sizes allow a link. Each tile of two panels
    is multiplied in one task, strip by strip of columns, and the accumulated overlaps are held against the bound.
+4. Unless links are to be counted, a crowd of near copies is first connected through a few of its rows, with one tile
+   for each panel. Rows that are connected by then do not meet again.
 
 A tile reports its nodes instead of its pairs. Shingles are known by 64-bit hashes.
 """
@@ -17,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,7 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.llm.batches import (
@@ -49,28 +54,42 @@ from kinrank.session import materialise, temporary_scratch
 RANGE_BYTES = 12 << 20
 MIN_RANGES = 64
 
+# A shingle is frequent if this share of the documents holds it this often. The list is broadcast, at 8 bytes an entry.
+SCOUTED_SHARE = 1 / 128
+MIN_SCOUTED = 8
+MAX_FREQUENT = 1 << 20
+
 # A panel has about this many rows at most, and fewer if they would hold more than this many shingles.
 PANEL_ROWS = 1024
 PANEL_ENTRIES = 1 << 19
 STRIP_COLUMNS = 2048
 
+# Similar rows that fill more than this many panels are a crowd. Up to this many of them visit all its panels.
+CROWD_PANELS = 2
+N_HUBS = 8
+
+# The panels of one crowd are kept in this many lists, so that no list grows long.
+PANEL_LISTS = 64
+
 # One block of documents' entries in one range of columns. One parcel of each block also lists its documents.
-MEMBER = "id bigint, text_hash bigint, digest binary, n_shingles bigint"
+MEMBER = "id bigint, text_hash bigint, digest binary, n_shingles bigint, frequent array<bigint>, n_spare bigint"
 PARCELS = f"block bigint, range bigint, members array<struct<{MEMBER}>>, rows binary, cells binary"
 
 
-def link_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def link_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, count_links: bool = True) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     A document's set holds its distinct runs of ``n`` words, with A to Z in lower case; a shorter text is one shingle.
     Two documents link if their Jaccard similarity is at least ``threshold``, compared exactly as a fraction.
     ``n_links`` counts the other rows linked directly, and ``component_id`` is the smallest id reachable by links.
+    Counting takes time quadratic in a group of near copies; the components are the same without it.
 
-    A text that is null or has no word links with nothing. Every row stands for itself: repeated rows link with each
-    other, and a row without an id links like any other but names no component. Other columns are ignored, and an empty
-    table stays empty.
+    A text that is null or has no word links with nothing, and a very long one is shingled to its end. Every row stands
+    for itself: repeated rows link with each other, and a row without an id links like any other but names no
+    component. Other columns are ignored, and an empty table stays empty.
     """
-    return _link_rows(docs, n, threshold).select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+    linked = _link_rows(docs, n, threshold, count_links).withColumnRenamed("id", "doc_id")
+    return linked.select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -78,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
 
     Of repeated rows one stays. Should several texts of a component have its smallest id, each of them stays.
     """
-    linked = _link_rows(docs, n, threshold).where(F.col("n_links") > 0)
+    linked = _link_rows(docs, n, threshold, count_links=False).where(F.col("n_links") > 0)
     stays = F.col("id").eqNullSafe(F.col("component_id")).alias("stays")
     fates = linked.groupBy(F.struct("id", "text_hash").alias("key"), stays).count()
     fates = materialise(fates.where("not stays or count > 1"))
@@ -105,20 +124,23 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([windows[:0], *sets]), bounds_of([len(shingles) for shingles in sets])
 
 
-def _link_rows(docs: DataFrame, n: int, threshold: float) -> DataFrame:
+def _link_rows(docs: DataFrame, n: int, threshold: float, count_links: bool) -> DataFrame:
+    """Every row's component. Without ``count_links``, ``n_links`` only tells, by being positive, that there is one."""
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be at least 1, and threshold above 0 and at most 1")
     bound = Fraction(threshold).limit_denominator(1_000_000)
     texts = texts_for_python(docs).toDF("id", "text")
 
     with temporary_scratch(docs.sparkSession) as materialise_outside:
-        members = materialise(_with_rare_columns(texts, n, bound))
+        members = _with_rare_columns(texts, n, bound)
         nodes = fold_copies(members, "n_shingles", "columns")
-        routes = materialise(_routes(nodes, bound).join(nodes.select("node", "digest", "first_id", "copies"), "node"))
-        sets = _shingle_sets_of(select_by(texts, F.col("id"), routes.select("first_id")), n)
-
-        tiles = as_tiles(routes.join(sets, "digest")).select("tile", "left", "right", "node", "copies", "set")
-        reports = materialise(tiles.groupBy("tile").applyInArrow(lambda tile: _multiply(tile, bound), TILE_REPORT))
+        rows, found = _in_panels(_anchored(nodes)), []
+        crowds = rows.where(F.col("n_panels") > CROWD_PANELS)
+        if not count_links and not crowds.isEmpty():
+            found.append(_multiply_tiles(_routes_through_hubs(crowds), nodes, texts, n, bound))
+            rows = _in_panels(_regrouped(rows, connected_components(found[0])))
+        found.append(_multiply_tiles(_routes(rows, bound), nodes, texts, n, bound))
+        reports = reduce(DataFrame.union, found)
         roots = connected_components(reports)
         return materialise_outside(unfold_copies(members.drop("columns"), nodes, roots, reports))
 
@@ -137,39 +159,79 @@ def _shingle_sets_of(texts: DataFrame, n: int) -> DataFrame:
     return texts.select("text").mapInArrow(shingle, "digest binary, set binary").dropDuplicates(["digest"])
 
 
+def _frequent_shingles(texts: DataFrame, n: int) -> pa.Array:
+    """At most ``MAX_FREQUENT`` shingles that many documents hold, the most frequent first."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            shingles, heights = np.unique(shingle_sets(chunk["text"], n)[0], return_counts=True)
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "height": heights})
+
+    counted = texts.select("text").sample(SCOUTED_SHARE, seed=0).mapInArrow(count, "shingle bigint, height bigint")
+    tall = counted.groupBy("shingle").agg(F.sum("height").alias("height")).where(F.col("height") >= MIN_SCOUTED)
+    return tall.orderBy(F.desc("height"), "shingle").limit(MAX_FREQUENT).toArrow()["shingle"].combine_chunks()
+
+
 def _with_rare_columns(texts: DataFrame, n: int, bound: Fraction) -> DataFrame:
-    """Per document, its ``MEMBER`` fields and the ``columns`` among its rarest that another document has too.
+    """Per document, its id, hashes and size, and the ``columns`` among its rarest that another document has too.
 
     A column is a range and 32 more bits of a shingle's hash. Where two shingles fall into one, it only seems less rare.
     """
     n_ranges = max(MIN_RANGES, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / RANGE_BYTES))
+    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, n))
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, chunk in enumerate(text_chunks(batches), TaskContext.get().partitionId() << 32):
-            yield _parcels(block, chunk, n, n_ranges)
+            yield _parcels(block, *_entries(chunk, n, frequent.value, bound), n_ranges)
 
     # Parcels name documents by their place in a block. Sorting makes a task that is run again form the same blocks.
     ordered = texts.withColumn("text_hash", F.xxhash64("text")).sortWithinPartitions("id", "text_hash")
     parcels = ordered.mapInArrow(scatter, PARCELS)
     counted = parcels.groupBy("range").applyInArrow(_count_columns, f"{PARCELS}, heights binary")
-    return counted.groupBy("block").applyInArrow(lambda own: _pick_rarest(own, bound), f"{MEMBER}, columns array<long>")
+    picked = counted.groupBy("block").applyInArrow(_pick_rarest, f"{MEMBER}, columns array<long>")
+    members = materialise(picked.withColumn("columns", F.concat("columns", "frequent")).drop("frequent", "n_spare"))
+    frequent.destroy()
+    return members
+
 
+def _entries(
+    chunk: pa.RecordBatch, n: int, frequent: pa.Array, bound: Fraction
+) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """A block's ``MEMBER`` rows, and the row and shingle of each entry that is not ``frequent``.
 
-def _parcels(block: int, chunk: pa.RecordBatch, n: int, n_ranges: int) -> pa.RecordBatch:
+    A set can spare its tallest columns, one fewer than the least overlap that links. A member lists the frequent
+    columns that it cannot spare, and says how many of the others it can.
+    """
     shingles, bounds = shingle_sets(chunk["text"], n)
-    sizes, in_range = np.diff(bounds), range_of(shingles, n_ranges)
+    sizes, columns = np.diff(bounds), shingles.view(np.int64)
+    rows = np.repeat(np.arange(len(chunk), dtype=np.uint32), sizes)
+    places = pc.index_in(columns, frequent).fill_null(-1).to_numpy()
+    listed = places >= 0
+    n_spare = np.maximum(-(-sizes * bound.numerator // bound.denominator) - 1, 0)
+    members = {
+        "id": chunk["id"],
+        "text_hash": chunk["text_hash"],
+        "digest": _digests(shingles, bounds),
+        "n_shingles": sizes,
+        "frequent": _without_tallest(rows[listed], columns[listed], -places[listed], n_spare),
+        "n_spare": np.maximum(n_spare - np.bincount(rows[listed], minlength=len(chunk)), 0),
+    }
+    return pa.record_batch(members), rows[~listed], shingles[~listed]
+
+
+def _parcels(
+    block: int, members: pa.RecordBatch, rows: np.ndarray, shingles: np.ndarray, n_ranges: int
+) -> pa.RecordBatch:
+    in_range = range_of(shingles, n_ranges)
     order = np.argsort(in_range.astype(np.min_scalar_type(n_ranges)), kind="stable")
     ranges, runs = runs_of(in_range[order]) if len(order) else ([block % n_ranges], np.zeros(2, int))
-
-    members = chunk.drop_columns("text").append_column("digest", _digests(shingles, bounds))
-    members = members.append_column("n_shingles", sizes)
-    listed = len(chunk) * (np.arange(len(ranges)) == xxhash.xxh3_64_intdigest(str(block).encode()) % len(ranges))
+    listed = len(members) * (np.arange(len(ranges)) == xxhash.xxh3_64_intdigest(str(block).encode()) % len(ranges))
     return pa.record_batch(
         {
             "block": np.full(len(ranges), block),
             "range": ranges,
             "members": pa.ListArray.from_arrays(bounds_of(listed), members.to_struct_array()),
-            "rows": pack(np.repeat(np.arange(len(chunk), dtype=np.uint32), sizes)[order], runs),
+            "rows": pack(rows[order], runs),
             "cells": pack(shingles.astype(np.uint32)[order], runs),
         }
     )
@@ -187,46 +249,93 @@ def _count_columns(parcels: pa.Table) -> pa.Table:
     return pa.table({**{name: parcels[name] for name in ("block", "range", "members")}, **kept})
 
 
-def _pick_rarest(parcels: pa.Table, bound: Fraction) -> pa.Table:
+def _pick_rarest(parcels: pa.Table) -> pa.Table:
+    """The shingles that nobody shares are the rarest of all, so only shared ones are spared."""
     members = pa.Table.from_struct_array(pc.list_flatten(parcels["members"]))
-    sizes = members["n_shingles"].to_numpy()
     rows, bounds = unpack(parcels["rows"], np.uint32)
     heights = unpack(parcels["heights"], np.uint32)[0]
     columns = np.repeat(parcels["range"].to_numpy() << 32, np.diff(bounds)) | unpack(parcels["cells"], np.uint32)[0]
+    return members.append_column("columns", _without_tallest(rows, columns, heights, members["n_spare"].to_numpy()))
+
 
-    # The shingles that nobody shares are the rarest of all, and have used up their places.
-    least_overlap = -(-sizes * bound.numerator // bound.denominator)
-    quotas = np.maximum(np.bincount(rows, minlength=len(sizes)) - least_overlap + 1, 0) * (sizes > 0)
+def _without_tallest(rows: np.ndarray, columns: np.ndarray, heights: np.ndarray, n_spare: np.ndarray) -> pa.Array:
+    """For each row, a list of its entries' columns, less the ``n_spare`` tallest."""
+    quotas = np.maximum(np.bincount(rows, minlength=len(n_spare)) - n_spare, 0)
     open_entries = np.flatnonzero(quotas[rows])
     order = open_entries[np.lexsort((columns[open_entries], heights[open_entries], rows[open_entries]))]
     places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-    rarest = columns[order[places < quotas[rows[order]]]]
-    return members.append_column("columns", pa.ListArray.from_arrays(bounds_of(quotas), rarest))
+    return pa.ListArray.from_arrays(bounds_of(quotas), columns[order[places < quotas[rows[order]]]])
 
 
-def _routes(nodes: DataFrame, bound: Fraction) -> DataFrame:
-    """The ``panel`` of each node that may have a link, with every ``partner`` panel that the other end may be in."""
+def _anchored(nodes: DataFrame) -> DataFrame:
+    """The nodes that may have a link, each its own ``root``, with their shared ``columns`` and an ``anchor``.
+
+    Near copies mostly have the same tallest column. Panels formed by this anchor leave each row few partners.
+    """
     entries = nodes.select("node", "n_shingles", F.explode(F.array_distinct("columns")).alias("column"))
     heights = entries.groupBy("column").agg(F.count("*").alias("height")).where(F.col("height") > 1)
-    shared = lookup(entries, heights, ["column"], "inner").groupBy("node", "n_shingles")
-
-    # Near copies mostly have the same tallest column. Panels formed by it leave each row few partners.
+    shared = lookup(entries, heights, ["column"], "inner").groupBy("node", "n_shingles", F.col("node").alias("root"))
     anchor = F.max(F.struct("height", "column"))["column"]
-    anchored = materialise(shared.agg(anchor.alias("anchor"), F.collect_list("column").alias("columns")))
-    n_panels = F.ceil(F.greatest(F.count("*") / PANEL_ROWS, F.sum("n_shingles") / PANEL_ENTRIES))
-    sized = lookup(anchored, anchored.groupBy("anchor").agg(n_panels.alias("n_panels")), ["anchor"])
-    panel = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "n_panels"))
-    placed = materialise(sized.select("node", "n_shingles", panel.alias("panel"), F.explode("columns").alias("column")))
+    return materialise(shared.agg(anchor.alias("anchor"), F.collect_list("column").alias("columns")))
+
+
+def _panels_filled() -> Column:
+    return F.greatest(F.count("*") / PANEL_ROWS, F.sum("n_shingles") / PANEL_ENTRIES)
 
-    size = F.col("n_shingles")
-    partners = placed.groupBy("column", F.col("panel").alias("partner"))
-    partners = partners.agg(F.min(size).alias("smallest"), F.max(size).alias("largest"))
+
+def _in_panels(anchored: DataFrame) -> DataFrame:
+    """Add the ``n_panels`` of each row's anchor, and the row's own ``panel`` among them."""
+    sizes = materialise(anchored.groupBy("anchor").agg(F.ceil(_panels_filled()).alias("n_panels")))
+    panel = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "n_panels"))
+    return lookup(anchored, sizes, ["anchor"]).withColumn("panel", panel)
+
+
+def _routes_through_hubs(crowds: DataFrame) -> DataFrame:
+    """One tile for each panel, which its crowd's hubs join. Hubs have few shingles of their own, as an original has."""
+    lots = crowds.groupBy("anchor", "n_panels", F.pmod(F.xxhash64("node"), F.lit(N_HUBS)))
+    hubs = lots.agg(F.min(F.struct(-F.size("columns"), "node"))["node"].alias("node"))
+    visits = hubs.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_panels") - 1)))
+    present = crowds.select("node", "panel").union(visits.select("node", F.xxhash64("anchor", "number")))
+    return present.distinct().withColumn("partner", F.col("panel"))
+
+
+def _regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give the rows their new roots. A component that fills half a panel gets an anchor, and so panels, of its own."""
+    rooted = rows.drop("root", "n_panels", "panel").join(roots, "node", "left")
+    rooted = materialise(rooted.withColumn("root", F.nvl("root", "node")))
+    large = rooted.groupBy("root").agg(_panels_filled().alias("filled")).where(F.col("filled") >= 0.5)
+    moved = lookup(rooted, large.select("root", F.xxhash64("root").alias("own")), ["root"])
+    return materialise(moved.withColumn("anchor", F.nvl("own", "anchor")).drop("own"))
+
+
+def _routes(rows: DataFrame, bound: Fraction) -> DataFrame:
+    """Each row's ``panel``, with every ``partner`` panel where it may link with a row of another root."""
+    placed = materialise(rows.select("node", "n_shingles", "root", "panel", F.explode("columns").alias("column")))
+    size, root = F.col("n_shingles"), F.col("root")
+    partners = placed.groupBy("column", F.col("panel").alias("partner")).agg(
+        F.min(size).alias("smallest"),
+        F.max(size).alias("largest"),
+        F.when(F.min(root) == F.max(root), F.min(root)).alias("only_root"),
+    )
     not_too_large = size * bound.numerator <= F.col("largest") * bound.denominator
     not_too_small = size * bound.denominator >= F.col("smallest") * bound.numerator
-    met = lookup(placed, partners, ["column"], "inner").where(not_too_large & not_too_small)
+
+    # Panels of one root are listed together, so a row of a connected crowd skips them list by list.
+    listed = F.collect_list(F.struct("partner", "smallest", "largest")).alias("panels")
+    parties = partners.groupBy("column", "only_root", F.pmod("partner", F.lit(PANEL_LISTS)).alias("lot")).agg(listed)
+    apart = lookup(placed, parties, ["column"], "inner").where(~root.eqNullSafe(F.col("only_root")))
+    met = apart.select("node", "n_shingles", "panel", F.inline("panels")).where(not_too_large & not_too_small)
     return met.select("node", "panel", "partner").distinct()
 
 
+def _multiply_tiles(routes: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, bound: Fraction) -> DataFrame:
+    """Send each routed node's set to its tiles, and gather the tiles' reports."""
+    routes = materialise(routes.join(nodes.select("node", "digest", "first_id", "copies"), "node"))
+    sets = _shingle_sets_of(select_by(texts, F.col("id"), routes.select("first_id")), n)
+    tiles = as_tiles(routes.join(sets, "digest")).select("tile", "left", "right", "node", "copies", "set")
+    return materialise(tiles.groupBy("tile").applyInArrow(lambda tile: _multiply(tile, bound), TILE_REPORT))
+
+
 def _multiply(tile: pa.Table, bound: Fraction) -> pa.Table:
     shingles, bounds = unpack(tile["set"], np.uint64)
     sizes, order = np.diff(bounds), np.argsort(shingles)

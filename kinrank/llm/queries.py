@@ -132,8 +132,8 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's group and links at a Jaccard similarity of 0.9 or more between sets of three-word shingles."""
-    return jaccard_join.link_documents(read_corpus_table(spark, sf_dir), n=3, threshold=0.9)
+    """Every document's group at a Jaccard similarity of 0.9 or more between sets of three-word shingles."""
+    return jaccard_join.link_documents(read_corpus_table(spark, sf_dir), n=3, threshold=0.9, count_links=False)
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import uuid
 from fractions import Fraction
 
+import pyarrow.compute as pc
 import pytest
 
 from kinrank.llm import jaccard_join, queries
@@ -34,6 +36,56 @@ def test_links_are_exact_across_many_small_tiles(spark, as_if_large_corpus, monk
     assert in_order(linked) == in_order(linked_documents(rows, n, Fraction(threshold)))
 
 
+def recorded(monkeypatch, folder, name, measure):
+    """Have each call of the named task function note a measure of its table. Returns a function that reads them."""
+    original = getattr(jaccard_join, name)
+    folder.mkdir()
+
+    def noting(table, *others):
+        (folder / uuid.uuid4().hex).write_text(str(measure(table)))
+        return original(table, *others)
+
+    monkeypatch.setattr(jaccard_join, name, noting)
+    return lambda: [int(note.read_text()) for note in folder.iterdir()]
+
+
+@pytest.mark.parametrize("n, threshold, max_frequent", [(3, "0.9", 1000), (5, "0.8", 70)])
+def test_components_are_exact_with_frequent_shingles_and_crowds(
+    spark, as_if_large_corpus, monkeypatch, n, threshold, max_frequent
+):
+    settings = {"SCOUTED_SHARE": 0.5, "MIN_SCOUTED": 3, "MAX_FREQUENT": max_frequent, "MIN_RANGES": 3, "PANEL_ROWS": 4}
+    for name, value in {**settings, "N_HUBS": 1}.items():
+        monkeypatch.setattr(jaccard_join, name, value)
+    rows = [*odd_documents(), *families()]
+    linked = link_documents(frame(spark, rows, clashing=True), n, float(threshold), count_links=False)
+    assert in_order(linked) == in_order(row[:3] for row in linked_documents(rows, n, Fraction(threshold)))
+
+
+def test_a_footer_in_every_document_weighs_on_no_counting_task(spark, monkeypatch, tmp_path):
+    def n_entries(parcels):
+        return pc.sum(pc.binary_length(parcels["cells"])).as_py() // 4
+
+    sizes = recorded(monkeypatch, tmp_path / "ranges", "_count_columns", n_entries)
+    rows = [(number, f"a{number} b{number} all rights are reserved") for number in range(6000)]
+    assert link_documents(frame(spark, rows), n=3, threshold=0.9).where("n_links > 0").isEmpty()
+    assert sum(sizes()) == 2 * len(rows) and max(sizes()) < 300
+
+
+def test_the_tiles_of_a_group_of_near_copies_grow_with_its_size(spark, monkeypatch, tmp_path):
+    """Each copy links with the original, at 40 words of 44, and with no other copy. The last text links with none."""
+    monkeypatch.setattr(jaccard_join, "PANEL_ROWS", 16)
+    original, n_tiles = " ".join(f"w{number}" for number in range(40)), {}
+    for size in (320, 640):
+        rows = [(number, f"{original} a{number} b{number} c{number} d{number}") for number in range(size - 2)]
+        rows += [(size, original), (size + 1, original.replace("w0 w1 w2", "x y z"))]
+        with monkeypatch.context() as patch:
+            tiles = recorded(patch, tmp_path / str(size), "_multiply", len)
+            linked = link_documents(frame(spark, rows), n=1, threshold=0.9, count_links=False)
+        assert in_order(linked.groupBy("component_id").count()) == [(0, size - 1), (size + 1, 1)]
+        n_tiles[size] = len(tiles())
+    assert 20 <= n_tiles[320] <= 41 and 40 <= n_tiles[640] <= 81
+
+
 def test_a_similarity_that_equals_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "k l m n o p q r s"), (4, "k l m n o p q r")]
     linked = link_documents(frame(spark, rows), n=1, threshold=0.9)
@@ -63,4 +115,5 @@ def test_components_of_a_long_path_and_a_hub(spark, as_if_large_corpus):
 
 def test_the_near_duplicate_texts_of_the_sample(spark, sample_folder):
     expected = linked_documents(stored_rows(sample_folder), 3, Fraction(9, 10))
-    assert in_order(queries.near_duplicate_texts(spark, sample_folder)) == in_order(expected)
+    assert in_order(queries.near_duplicate_texts(spark, sample_folder)) == in_order(row[:3] for row in expected)
+    assert in_order(link_documents(queries.read_corpus_table(spark, sample_folder), 3, 0.9)) == in_order(expected)
