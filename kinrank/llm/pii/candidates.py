@@ -20,6 +20,8 @@ MIN_SPAN_CHARS = 5
 # Cutting a text at an offset reads it from the start, so it is first divided into pages of this many characters.
 PAGE_CHARS = 512
 
+PASSWORD_CUES = "password|passwd|pwd|passphrase|passcode"
+
 # The kinds of personal data, in the order that breaks ties, each with the words that tend to announce it.
 CUES = {
     "email": "e-?mail|mail|write to|contact",
@@ -28,7 +30,7 @@ CUES = {
     "phone": "phone|telephone|tel|call|mobile|cell|fax",
     "ssn": "ssn|social security|taxpayer",
     "iban": "iban|account|bank|transfer",
-    "secret": "token|key|apikey|secret|password|passwd|pwd|bearer",
+    "secret": f"token|key|apikey|secret|bearer|{PASSWORD_CUES}",
     "birthdate": "born|birth|birthday|dob",
 }
 KINDS = tuple(CUES)
@@ -36,6 +38,16 @@ KINDS = tuple(CUES)
 # Words that announce a number or code which is about a thing, not a person.
 OTHER_CUES = "order|invoice|isbn|serial|tracking|version|build|commit|checksum|sha|part|item|ticket|published|updated"
 
+# Words that lead from a cue to its value. Any other word changes the subject, as in "key point" or "cell count".
+LINKING_WORDS = (
+    "numbers?|no|nr|id|code|is|was|are|were|has|been|will|be|reads|now|set|changed|"
+    "to|on|at|of|in|for|from|me|us|him|her|them|it|my|our|his|their|your|the|this"
+)
+MONTHS = (
+    "Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|"
+    "Aug(?:ust)?|Sep(?:t|tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?"
+)
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -92,6 +104,8 @@ class Generator:
 DIGIT, ASSIGNMENT = "[0-9]", "[=:]"
 _AT = r"(?: ?[\[(]at[\])] ?| at )"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot )"
+_DAY = r"[0-9]{1,2}+(?:st|nd|rd|th|\.)?"
+_mixes_letters_and_digits = _matches("[A-Za-z][0-9]|[0-9][A-Za-z]")
 
 GENERATORS = (
     Generator(
@@ -111,19 +125,27 @@ GENERATORS = (
     Generator(
         "phone",
         DIGIT,
-        r"(?<![0-9])(?:\([0-9]{2,4}\) ?|[0-9]{2,5}[ ./-]?)?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])",
+        r"(?=[0-9(])(?<![0-9])(?:[0-9]{2,3}(?:[ .-][0-9]{2}){3,4}"
+        r"|(?:\([0-9]{2,4}\) ?|[0-9]{2,5}[ ./-]?)?[0-9]{3,4}[ .-]?[0-9]{4})(?![0-9])",
         _matches(r"^(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}$"),
     ),
     Generator("ssn", DIGIT, r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])", _matches("-..-")),
     Generator("iban", DIGIT, r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _is_iban),
     Generator("secret", DIGIT, r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+", _matches("^(AKIA|gh[pos]_|sk[_-])")),
-    Generator("secret", ASSIGNMENT, r"""(?<=[=:] ?["']?)[^\s"',;=:/]{6,}+""", _matches("[A-Za-z][0-9]|[0-9][A-Za-z]")),
+    Generator("secret", ASSIGNMENT, r"""(?<=[=:] ?["']?)[^\s"',;=:/]{6,}+""", _mixes_letters_and_digits),
     Generator(
         "birthdate",
         DIGIT,
-        r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9])",
+        r"(?=[0-9A-Z])(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}"
+        rf"|(?:{_DAY} (?:of )?(?:{MONTHS})\.?|(?:{MONTHS})\.? {_DAY}),? [0-9]{{4}})(?![0-9])",
         _matches("(19|20)[0-9]{2}"),
     ),
+    Generator(
+        "secret",
+        DIGIT,
+        r"""(?<=[ "'])(?=[^\s"',;.0-9]*+[0-9])(?<= (?:is|was|to|be|now|reads) ["']?)[^\s"',;.]{6,}+""",
+        _mixes_letters_and_digits,
+    ),
 )
 
 
@@ -135,9 +157,20 @@ def _is_from(number: int) -> Callable[[Column], Column]:
     return lambda span: span["generator"] == number
 
 
+def _word(choices: str) -> str:
+    return rf"(?<!\p{{L}})(?i:{choices})(?!\p{{L}})"
+
+
 def _announced(before: Column, cues: str) -> Column:
-    return before.rlike(rf"(?i)(?<!\p{{L}})(?:{cues})(?!\p{{L}})")
+    return before.rlike(_word(cues))
+
+
+def _from_last(before: Column, cues: str) -> Column:
+    """The context from the last cue on; empty if it has none."""
+    return F.regexp_extract(before, f"(?s)^.*({_word(cues)}.*)", 1)
+
 
+_OTHER_WORD = rf"(?!{_word(LINKING_WORDS)})"
 
 FEATURES: dict[str, Callable[[Column], Column]] = {
     "checked": lambda span: span["checked"],
@@ -145,7 +178,11 @@ FEATURES: dict[str, Callable[[Column], Column]] = {
     "n_digits": _count_of("[0-9]"),
     "n_letters": _count_of("[A-Za-z]"),
     "n_groups": _count_of("[0-9]++"),
-    "own_cue": lambda span: span["own_cue"],
+    "plain_word": lambda span: span["value"].rlike(r"^\p{L}[\p{Ll}-]*+\p{Punct}?\z"),
+    "own_cue": lambda span: span["from_cue"] != "",
+    "words_since_cue": lambda span: F.regexp_count(span["from_cue"], F.lit(rf"\P{{L}}{_OTHER_WORD}\p{{L}}")),
+    "cue_in_compound": lambda span: span["from_cue"].rlike(rf"^(?i:social )?+\p{{L}}++ {_OTHER_WORD}\p{{Ll}}"),
+    "password_cue": lambda span: _announced(span["from_cue"], PASSWORD_CUES),
     "other_cue": lambda span: span["other_cue"],
     "assigned": lambda span: span["before"].rlike(r"""[=:] ?["']?\z"""),
     "glued": lambda span: span["before"].rlike(r"(\w|[0-9][./-])\z") | span["after"].rlike(r"^(\w|[./-][0-9])"),
@@ -218,7 +255,7 @@ def _matches_of(text: Column, pages: Column, number: int) -> Column:
                 "before": before,
                 "after": between(pages, end, end + CONTEXT_CHARS),
                 "checked": generator.check(values[at]),
-                "own_cue": _announced(before, CUES[generator.kind]),
+                "from_cue": _from_last(before, CUES[generator.kind]),
                 "other_cue": _announced(unspent, OTHER_CUES),
             }
             is_long_enough = F.length(values[at]) >= MIN_SPAN_CHARS

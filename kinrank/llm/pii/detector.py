@@ -18,7 +18,7 @@ from kinrank.llm.learners import Sample, Tree, boost, lasso_logistic, sigmoid
 from kinrank.llm.pii.candidates import FEATURES, KINDS, between, describe, paged, propose, running
 from kinrank.llm.text import let, unwrap, whole_text
 
-# One text in this many is kept from the trees, to calibrate their scores and to set the thresholds.
+# One family of examples in this many is kept from the trees, to calibrate their scores and to set the thresholds.
 CALIBRATION_FOLDS = 3
 
 
@@ -38,8 +38,9 @@ class Detector:
         card numbers and international phone numbers that pass their checks; they always stay, even if they overlap.
         Any other stays if the model chooses it and no other chosen span contains it.
 
-        A null or empty text has no spans. Each row is searched by itself, whatever its id and however often it repeats.
-        ``spans`` replaces a column of that name, and an empty table stays empty.
+        A null or empty text has no spans, and a very long one is searched to its end. Each row is searched by itself,
+        whatever its id and however often it repeats. ``spans`` replaces a column of that name, and an empty table stays
+        empty.
         """
         return unwrap(self._with_spans(docs), {"spans": F.col("spans")})
 
@@ -54,6 +55,23 @@ class Detector:
 
         return unwrap(self._with_spans(docs), {"text": let(F.col("spans"), redacted)})
 
+    def evaluate(self, examples: DataFrame) -> DataFrame:
+        """Per ``kind``: ``n_true``, ``n_found``, ``precision`` and ``recall`` on texts with all their true ``spans``.
+
+        A found span is right if its kind and both its ends are. A share of nothing is null.
+        """
+        plain = "transform(coalesce({}, array()), span -> struct(span.kind, int(span.start), int(span.end)))"
+        both = self._with_spans(examples).select(*map(F.expr, map(plain.format, ("row.spans", "spans"))))
+        spans = both.toDF("truth", "found").withColumn("span", F.explode_outer(F.array_union("truth", "found")))
+        is_true, is_found = (F.array_contains(side, F.col("span")) for side in ("truth", "found"))
+        n_true, n_found, n_right = map(F.count_if, (is_true, is_found, is_true & is_found))
+        return spans.where("span is not null").groupBy("span.kind").agg(
+            n_true.alias("n_true"),
+            n_found.alias("n_found"),
+            F.try_divide(n_right, n_found).alias("precision"),
+            F.try_divide(n_right, n_true).alias("recall"),
+        )
+
     def _with_spans(self, docs: DataFrame) -> DataFrame:
         margin = _balanced_sum([tree.sql("span.features.") for tree in self.trees])
         probability = f"if(span.certain, 1D, 1 / (1 + exp(-({self.intercept!r}D + {self.slope!r}D * {margin}))))"
@@ -72,12 +90,16 @@ def fit_detector(
     depth: int = 5,
     miss_cost: float = 4.0,
     seed: int = 0,
+    family: str = "text",
 ) -> Detector:
     """Learn from ``examples``: a ``text`` with all its true ``spans``, as structs of ``kind``, ``start`` and ``end``.
 
     The features of a seeded sample of at most ``max_candidates`` candidates are collected. A candidate is right if it
     equals a true span. Scores are calibrated on held-out texts by Platt's method, and each kind gets the threshold that
     costs least there, where a miss costs ``miss_cost`` false alarms. Without examples, only certain spans are chosen.
+
+    Examples that agree in the column ``family`` are held out together. Where they come from templates, name that
+    column, so that the thresholds are set on wordings which the trees have not seen.
     """
 
     def is_candidate(span: Column) -> Column:
@@ -85,7 +107,7 @@ def fit_detector(
 
     spans = _with_candidates(examples).select("row", F.inline_outer("spans")).where("not certain")
     label = F.coalesce(F.exists("row.spans", is_candidate), F.lit(False)).alias("label")
-    labelled = spans.select(F.xxhash64(F.lit(seed), "row.text").alias("lot"), "kind", "features", label)
+    labelled = spans.select(F.xxhash64(F.lit(seed), F.col("row")[family]).alias("lot"), "kind", "features", label)
     rows = labelled.orderBy(*labelled.columns).limit(max_candidates).collect()
 
     features = np.array([tuple(row.features) for row in rows], float).reshape(-1, len(FEATURES))

@@ -1,19 +1,23 @@
 """Labelled practice sentences for the detector, made from templates. Every value in them is made up.
 
-They teach three things. Some formats are personal data unless the context says that they are something else. Some are
-personal data only where the context announces them. And some merely resemble it.
+They teach four things. Some formats are personal data unless the context says that they are something else. Some are
+personal data only where the context announces them. Some merely resemble it, even then. And the announcing words have
+everyday uses, in which they announce nothing.
 """
 
 from __future__ import annotations
 
 import json
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinrank.llm.text import whole_text
+
 # In a format, each of these characters stands for a random one of its alphabet.
 PLACEHOLDERS = {
     "#": string.digits,
@@ -23,72 +27,150 @@ PLACEHOLDERS = {
 }
 
 
+class Template(NamedTuple):
+    """An opening, a format, and the kind of personal data that the format is after that opening, if any."""
+
+    opening: str
+    form: str
+    kind: str | None
+
+
 class Lesson(NamedTuple):
-    """The phrases that announce one kind of personal data, and its evident and its ambiguous formats."""
+    """The phrases that announce one kind of personal data, those that only seem to, and its two sorts of formats."""
 
     openings: tuple[str, ...]
+    decoys: tuple[str, ...]
     evident: tuple[str, ...]
     ambiguous: tuple[str, ...]
 
 
 LESSONS = {
     "email": Lesson(
-        ("Email: ", "You can write to ", "For details contact "),
+        ("Email: ", "You can write to ", "For details contact ", "Mail Robin: "),
+        ("The mail van stopped ", "Contact lenses are "),
         ("~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~##(at)~~~~(dot)org", "~~~ [at] ~~~~ [dot] ~~~~~~~~ [dot] net"),
         ("~~~~~~ at ~~~~~ dot com", "~~~ at ~~~~~~~~~~ dot co dot uk"),
     ),
     "ip": Lesson(
         ("client ", "IP address: ", "The host is "),
+        (),
         ("2001:db8:%%%%:%%%%:%%%:%%%%:%%:%%%%", "2001:db8::%%%%:%%%", "fe80::%%%%"),
         (),
     ),
     "card": Lesson(
-        ("Card number: ", "I paid with my Visa ", "credit card ", "card="),
+        ("Card number: ", "I paid with my Visa ", "credit card ", "card=", "The card on file is "),
+        ("The card game scored ", "Total credit volume: ", "Visa fees came to "),
         (),
         ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
     ),
     "phone": Lesson(
-        ("Phone: ", "Please call me on ", "Tel. ", "My mobile is "),
+        ("Phone: ", "Please call me on ", "Tel. ", "My mobile is ", "Call Robin at ", "Fax (office): "),
+        ("The cell size was ", "Call volume: ", "Mobile users grew to ", "Phone sales reached "),
         ("(###) ###-####", "###-###-####", "###.###.####"),
-        ("### ### ####", "0## ########", "0#### #######", "###-####", "##########"),
+        ("### ### ####", "0## ########", "0#### #######", "###-####", "#" * 10, "#" * 7, "0# ## ## ## ##"),
+    ),
+    "ssn": Lesson(
+        ("SSN: ", "social security number ", "My SSN is ", "The SSN of the spouse: "),
+        ("Social security paid out ", "Taxpayer losses: "),
+        ("###-##-####",),
+        ("#########", "### ## ####"),
     ),
-    "ssn": Lesson(("SSN: ", "social security number ", "My SSN is "), ("###-##-####",), ("#########", "### ## ####")),
     "iban": Lesson(
-        ("IBAN: ", "Please transfer it to ", "bank account "),
+        ("IBAN: ", "Please transfer it to ", "bank account ", "The account for rent is "),
+        ("The bank vault holds ", "Transfer log entry "),
         # The specimen numbers that the registry of IBAN formats publishes.
         ("GB29 NWBK 6016 1331 9268 19", "DE89370400440532013000", "NL91 ABNA 0417 1643 00", "BE68539007547034"),
         ("DE## #### #### #### #### ##", "ES######################"),
     ),
     "secret": Lesson(
-        ('token = "', "API_KEY=", "password: ", "secret = '", "Authorization: Bearer ", "The key is "),
+        (
+            *('token = "', "API_KEY=", "password: ", "secret = '", "Authorization: Bearer ", "SECRET_KEY_BASE="),
+            *("The key is ", "Her passcode was ", "Set the password to ", "The token for staging is "),
+        ),
+        ("The key idea: ", "A key factor is ", "The token count was ", "Secret ballots: ", "Password length: "),
         ("AKIA#" + "*" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 29),
-        ("%" * 32, "%" * 40, "%" * 64, "#" + "*" * 23, "~~~~~~#", "~~#~~**#**!~"),
+        ("%" * 32, "%" * 40, "%" * 64, "#" + "*" * 23, "~~~~~~#", "~~~~~###", "~~#~~**#**!~"),
+    ),
+    "birthdate": Lesson(
+        ("Date of birth: ", "I was born on ", "DOB ", "Born in Avon on ", "Her birthday is "),
+        ("The birth rate fell on ", "Birthday sale ends "),
+        (),
+        ("19##-0#-1#", "1#/0#/19##", "2#.1.200#", "1# June 19##", "October 2#, 19##", "4th of Feb 200#"),
     ),
-    "birthdate": Lesson(("Date of birth: ", "I was born on ", "DOB "), (), ("19##-0#-1#", "1#/0#/19##", "2#.1.200#")),
 }
 
-NEUTRAL_OPENINGS = ("", "and then ", "It read ", "See also (", "Note: ", 'value = "', "the list goes on.\n")
+NEUTRAL_OPENINGS = ("", "and then ", "It read ", "That was ", "See also (", "Note: ", 'value = "', "and so on.\n")
 OTHER_OPENINGS = ("Order number ", "Invoice: ", "serial no. ", "commit ", 'checksum = "', "Version ", "Published ")
 CLOSINGS = ("", " and more", ", as before", '"', "; then", "\nThe end")
 
+# Times, versions and counts, which stay what they are after the opening of a card, a phone or a date.
+QUANTITIES = ("1#:##:##", "1#.#.###0.4###", "#.##.9##.#", "#####", "######")
 LOOKALIKES = {
-    "times": ("1#:##:##",),
-    "versions": ("1#.#.###0.4###", "#.##.9##.#"),
-    "amounts": ("#####", "######", "## ### ###", "# ## # ## # ## # ##"),
+    "quantities": QUANTITIES,
+    "amounts": ("## ### ###", "# ## # ## # ## # ##"),
     "years": ("19##-20##", "20## 20## 20##"),
     "identifiers": ("978-#-###-#####-#", "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"),
-    "words": ("~~~~~~~", "~~~~~~~~~~~~"),
 }
 
+# A plain word is a secret only where it is given as a password.
+WORDS = ("~~~~~~~", "~~~~~~~~~~", "~~~~~~~~~~~~")
+PASSWORD_OPENINGS = ("password: ", "pwd=", "Passphrase = ")
+FIGURATIVE_OPENINGS = ("Here is the key: ", "Her secret: ", "The key to it all: ", "The secret of success: ")
 
-def practice_sentences(spark: SparkSession, variants: int = 6, seed: int = 0) -> DataFrame:
-    """``variants`` sentences for every template, as ``text`` and its true ``spans`` of ``kind``, ``start``, ``end``."""
-    listed = F.from_json(F.lit(json.dumps(list(_templates()))), "array<array<string>>")
-    rows = spark.range(variants, numPartitions=1).select("id", F.posexplode(listed).alias("number", "template"))
-    opening, form, kind = (F.col("template")[place] for place in range(3))
+
+def practice_templates() -> Iterator[Template]:
+    """The built-in templates."""
+
+    def crossed(openings: Iterable[str], forms: Iterable[str], kind: str | None = None) -> Iterator[Template]:
+        return (Template(opening, form, kind) for opening, form in product(openings, forms))
+
+    for kind, lesson in LESSONS.items():
+        yield from crossed(lesson.openings, lesson.evident + lesson.ambiguous, kind)
+        yield from crossed(NEUTRAL_OPENINGS + lesson.decoys, lesson.evident, kind)
+        yield from crossed(NEUTRAL_OPENINGS + lesson.decoys, lesson.ambiguous)
+        yield from crossed(OTHER_OPENINGS, lesson.evident + lesson.ambiguous)
+        yield from crossed(lesson.decoys if kind == "secret" else lesson.openings, QUANTITIES + WORDS)
+    for forms in (*LOOKALIKES.values(), WORDS):
+        yield from crossed(NEUTRAL_OPENINGS + OTHER_OPENINGS, forms)
+    yield from crossed(PASSWORD_OPENINGS, (*WORDS, "######"), "secret")
+    yield from crossed(FIGURATIVE_OPENINGS, WORDS)
+
+
+def practice_sentences(spark: SparkSession, variants: int = 4, seed: int = 0) -> DataFrame:
+    """``variants`` sentences for every built-in template: ``text``, its true ``spans`` and the ``template`` number."""
+    listed = _as_array(practice_templates())
+    rows = spark.range(variants, numPartitions=1).select("id", F.posexplode(listed).alias("template", "parts"))
+    return _written_out(rows, F.xxhash64(F.lit(seed), "id", "template"), F.lit(""), F.lit(""))
+
+
+def plant_sentences(docs: DataFrame, templates: Iterable[Template], seed: int = 0) -> DataFrame:
+    """Like ``practice_sentences``, with one sentence put into each document, after the first of its own.
+
+    This gives labelled examples in the wording of a real corpus. Personal data that the documents already hold is not
+    labelled. In a text without a sentence end, or a null one, the planted sentence comes first. Equal texts get the
+    same sentence, other columns are ignored, and an empty table stays empty.
+    """
+    templates = list(templates)
+    if not templates:
+        raise ValueError("there must be a template to plant")
+    text = whole_text()
+    lot = F.xxhash64(F.lit(seed), text)
+    rows = docs.select("text", F.pmod(lot, F.lit(len(templates))).cast("int").alias("template"))
+    head = F.regexp_extract(text, r"(?s)^.*?[.!?]\s", 0)
+    tail = F.concat(F.lit("\n"), F.substr(text, F.length(head) + 1))
+    return _written_out(rows.withColumn("parts", _as_array(templates)[F.col("template")]), lot, head, tail)
+
+
+def _as_array(templates: Iterable[Template]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+
+
+def _written_out(rows: DataFrame, lot: Column, head: Column, tail: Column) -> DataFrame:
+    """Fill in the template in each row's ``parts`` as its ``lot`` decides, between a ``head`` and a ``tail``."""
+    opening, form, kind = (F.col("parts")[place] for place in range(3))
 
     def draw(n_choices: int, place: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), "id", "number", place), F.lit(n_choices)).cast("int")
+        return F.pmod(F.xxhash64("lot", place), F.lit(n_choices)).cast("int")
 
     def fill(character: Column, place: Column) -> Column:
         drawn = (
@@ -99,18 +181,8 @@ def practice_sentences(spark: SparkSession, variants: int = 6, seed: int = 0) ->
 
     value = F.array_join(F.transform(F.split(form, ""), fill), "")
     closing = F.lit(list(CLOSINGS))[draw(len(CLOSINGS), F.lit(-1))]
-    start = F.length(opening)
+    start = F.length(head) + F.length(opening)
     span = F.struct(kind.alias("kind"), start.alias("start"), (start + F.length(form)).alias("end"))
     spans = F.when(kind.isNotNull(), F.array(span)).otherwise(F.array())
-    return rows.select(F.concat(opening, value, closing).alias("text"), spans.alias("spans"))
-
-
-def _templates() -> Iterator[tuple[str, str, str | None]]:
-    """An opening, a format, and the kind of personal data that the format is after that opening, if any."""
-    for kind, lesson in LESSONS.items():
-        for form in (*lesson.evident, *lesson.ambiguous):
-            yield from ((opening, form, kind) for opening in lesson.openings)
-            yield from ((opening, form, kind if form in lesson.evident else None) for opening in NEUTRAL_OPENINGS)
-            yield from ((opening, form, None) for opening in OTHER_OPENINGS)
-    for forms in LOOKALIKES.values():
-        yield from ((opening, form, None) for form in forms for opening in (*NEUTRAL_OPENINGS, *OTHER_OPENINGS))
+    text = F.concat(head, opening, value, closing, tail)
+    return rows.withColumn("lot", lot).select(text.alias("text"), spans.alias("spans"), "template")

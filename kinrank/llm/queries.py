@@ -60,7 +60,7 @@ def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> RuleEnse
 @lru_cache(maxsize=1)
 def personal_data_detector(spark: SparkSession) -> Detector:
     """The detector of personal data. It is learnt from the built-in practice sentences, and so once per session."""
-    return fit_detector(practice_sentences(spark))
+    return fit_detector(practice_sentences(spark), family="template")
 
 
 def training_sequences(docs: DataFrame) -> DataFrame:

@@ -13,11 +13,32 @@ from pyspark.sql import functions as F
 from kinrank.llm import queries
 from kinrank.llm.pii.candidates import CONTEXT_CHARS, propose
 from kinrank.llm.pii.detector import cheapest_threshold, fit_detector
-from kinrank.llm.pii.practice import practice_sentences
+from kinrank.llm.pii.practice import Template, plant_sentences, practice_sentences, practice_templates
 from tests.llm.corpus import frame, in_order, keeps_clashing_columns, odd_documents, prose, stored_rows
 
 FRAGMENTS = [*" .-@+_()\n😀é", "a", "b.c", "1", "25", "256", "007", "1.2.3", "4111 1111 1111 1111", "+1 555 0100 "]
 
+# For each kind: openings that announce it, openings that only seem to, and formats. The detector learns from none.
+UNSEEN = {
+    "phone": (
+        ("Telephone no. ", "You may call us on ", "His cell is now "),
+        ("The cell total is ", "Fax pages sent: ", "The tally stood at "),
+        ("0#.##.##.##.##", "0### ### ####", "########"),
+    ),
+    "secret": (
+        ("my passphrase is ", "DB_PASSWD=", "The password for root was "),
+        ("The key lesson: ", "Its key feature is ", "The model is "),
+        ("~~~~~~~##", "~~#~~#~~#~", "~~~~####"),
+    ),
+    "birthdate": (
+        ("She was born ", "Birthday: ", "Born at home on "),
+        ("Birth records close ", "The fair opens on "),
+        ("2# August 19##", "Dec. 1#, 200#", "0#/1#/200#"),
+    ),
+    "card": (("Debit card no. ", "Charge her Amex "), ("Card sales rose to ", "The grid shows "), ("####-######-#####",)),
+    "ssn": (("Taxpayer ID: ", "His SSN was "), ("Taxpayer money spent: ",), ("### ######",)),
+}
+
 
 def digits(value):
     return [int(character) for character in value if character.isdigit()]
@@ -42,7 +63,7 @@ def certain_spans(text):
 
 @pytest.fixture(scope="module")
 def detector(spark):
-    return fit_detector(practice_sentences(spark))
+    return queries.personal_data_detector(spark)
 
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, detector):
@@ -82,6 +103,51 @@ def test_context_decides_what_is_redacted(spark, detector):
     assert not re.search("Python|Arrow|Pandas|Exchange", redacted._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_cue_in_its_everyday_sense_announces_nothing(spark, detector):
+    changed = {
+        "the password is hunter22": "the password is [SECRET]",
+        "Our wifi password was 'blue42sky'.": "Our wifi password was '[SECRET]'.",
+        "Password: sunshine": "Password: [SECRET]",
+        "Tel: 01 23 45 67 89": "Tel: [PHONE]",
+        "I was born on 3 March 1984": "I was born on [BIRTHDATE]",
+        "Kim (born July 4th, 1990) sings.": "Kim (born [BIRTHDATE]) sings.",
+    }
+    harmless = [
+        "The key point: simplicity matters",
+        "The cell count was 1234567",
+        "A password is required.",
+        "The secret ingredient: cinnamon.",
+        "The treaty was signed on 3 March 1984.",
+        "The draw gave 01 23 45 67 89",
+    ]
+    expected = changed | {text: text for text in harmless}
+    redacted = detector.redact(frame(spark, list(enumerate(expected)))).collect()
+    assert [row.text for row in sorted(redacted)] == list(expected.values())
+
+
+def unseen_templates():
+    for kind, (openings, decoys, forms) in UNSEEN.items():
+        yield from (Template(opening, form, kind) for opening in openings for form in forms)
+        yield from (Template(opening, form, None) for opening in decoys for form in forms)
+
+
+def test_unseen_wordings_are_judged_well_inside_the_texts_of_the_sample(spark, detector, sample_folder):
+    unseen, seen = list(unseen_templates()), {part for template in practice_templates() for part in template[:2]}
+    assert not seen & {part for template in unseen for part in template[:2]}
+    clean = queries.read_corpus_table(spark, sample_folder).where(~F.col("text").rlike("[0-9@=]"))
+    measured = detector.evaluate(plant_sentences(clean, unseen)).collect()
+    n_true, n_found = sum(row.n_true for row in measured), sum(row.n_found for row in measured)
+    n_right = sum(row.n_true * (row.recall or 0) for row in measured)
+    assert n_true > 50 and n_right >= 0.9 * n_true and n_right >= 0.9 * n_found
+
+
+def test_planting_and_measuring_on_odd_texts(spark, detector):
+    docs = frame(spark, [(1, "Één. Two. Three"), (2, None), (None, "no end, a@b.c")], clashing=True)
+    planted = plant_sentences(docs, [Template("SSN: ", "000-12-3456", "ssn")])
+    assert sorted(row.spans[0].start for row in planted.collect()) == [5, 5, 10]
+    assert in_order(detector.evaluate(planted)) == [("email", 0, 1, 0.0, None), ("ssn", 3, 3, 1.0, 1.0)]
+
+
 def test_an_earlier_match_does_not_hide_a_cue(spark, detector):
     # The numbers and the password are made up for the test.
     expected = {
