@@ -1,19 +1,20 @@
 """Near-duplicate vectors by NN-descent (Dong, Charikar and Li, 2011).
 
-Every vector keeps a short list of its nearest neighbours so far. The lists start from cells cut by random hyperplanes.
-Then, round by round, the vectors around a common neighbour are compared with each other, until no close pair turns up.
-All pairs of a cell are compared however large it is, in tiles of bounded size.
+Every vector keeps a short list of its nearest neighbours so far. The lists start from the cells of a few *tables*,
+each cut by its own random hyperplanes. Then, round by round, the vectors around a common neighbour are compared with
+each other, until the lists settle. All pairs of a cell are compared however large it is, in tiles of bounded size.
 A list that holds nothing but links is saturated, and is doubled. Vectors that saturate even the longest list are
 compared exactly with the others like them in their component, in tiles, so the length of lists limits no result.
 
 The recall is audited in two ways, both of fixed size. A sample of vectors is compared with all others in one scan. And
 *probes*, which are sampled vectors turned to just inside the threshold, take part in the search, so that there are
-known links to find in any table. While too few are found, the search goes on from new hyperplanes. Probes are in no
-result, and every reported link has been computed in double precision, so none is false.
+known links to find in any data. Their recall is logged after every step, and only while too few links are found are
+more tables drawn. Probes are in no result, and every reported link has been computed in double precision.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import warnings
 from collections.abc import Iterable, Iterator
@@ -31,10 +32,15 @@ from kinrank.llm.tiles import TILE_REPORT, as_tiles, local_roots, tile_report, t
 from kinrank.operators.joins import lookup
 from kinrank.session import materialise, temporary_scratch
 
-# Starting cells hold about this many vectors. They are drawn until a pair at the threshold is this rarely missed.
+logger = logging.getLogger(__name__)
+
+# A table's cells hold about this many vectors. Further tables aim at missing a pair at the threshold this rarely.
 SEED_CELL_ROWS = 256
 SEED_MISS_RATE = 0.005
 
+# The lists have settled when a round finds less than this share of the probes that were still missing.
+MIN_ROUND_GAIN = 0.3
+
 # The most vectors, about, that one task takes on either side of a comparison.
 PANEL_ROWS = 1024
 
@@ -51,10 +57,10 @@ RECALLS = ("audited_recall", "probe_recall")
 class Descent:
     """Settings of the search.
 
-    Lists start at ``n_neighbours`` entries and grow to ``max_neighbours``. The audit samples about ``audit_rows``
-    distinct vectors and plants about ``n_probes``. While either recall is below ``min_recall`` the search is extended,
-    up to ``max_attempts`` times in all. An ``exact`` search starts from one cell of all vectors instead: it misses no
-    link, and takes time quadratic in their number.
+    Lists start at ``n_neighbours`` entries from ``start_tables`` tables, and grow to ``max_neighbours``. The audit
+    samples about ``audit_rows`` distinct vectors and plants about ``n_probes``. While either recall is below
+    ``min_recall`` the search is extended, up to ``max_attempts`` times in all. An ``exact`` search starts from one cell
+    of all vectors instead: it misses no link, and takes time quadratic in their number.
     """
 
     threshold: float = 0.95
@@ -66,6 +72,7 @@ class Descent:
     seed: int = 0
     n_probes: int = 256
     exact: bool = False
+    start_tables: int = 2
 
 
 def link_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFrame:
@@ -83,8 +90,8 @@ def link_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFr
     """
     if not 0 < settings.threshold < 1 or not 1 <= settings.n_neighbours <= settings.max_neighbours:
         raise ValueError("threshold must lie between 0 and 1, and n_neighbours between 1 and max_neighbours")
-    if min(settings.audit_rows, settings.n_probes) < 1:
-        raise ValueError("audit_rows and n_probes must be at least 1")
+    if min(settings.audit_rows, settings.n_probes, settings.start_tables) < 1:
+        raise ValueError("audit_rows, n_probes and start_tables must be at least 1")
     vector = F.col("embedding").cast("array<double>")
     digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
     members = embeddings.select(
@@ -104,13 +111,20 @@ def _search(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame,
     """The nodes' roots and link counts, and the two recalls that the last audit measured."""
     sample, probes = _sampled(nodes, settings.audit_rows, settings.seed), _probes(nodes, settings)
     searched, graph = nodes.select("node", "vector").union(probes), None
-    for attempt in range(max(settings.max_attempts, 1)):
-        seeded = _refine(graph, _seed_cells(searched, settings, attempt), searched, settings)
-        graph = _descend(searched, seeded, settings)
-        roots, counts = _keep_links(graph, nodes, settings)
-        recalls = _audit(sample, nodes, counts, settings.threshold), _share_found(probes, graph)
-        if (lowest := min(recall for recall in (*recalls, 1.0) if recall is not None)) >= settings.min_recall:
-            break
+    n_planes = math.ceil(math.log2(max(searched.count() / SEED_CELL_ROWS, 2)))
+    tables = range(settings.start_tables)
+    for attempts_left in reversed(range(max(settings.max_attempts, 1))):
+        graph = _refine(graph, _seed_cells(searched, settings, n_planes, tables), searched, settings)
+        graph, found = _descend(searched, graph, probes, settings, _probed(probes, graph, f"{tables.stop} tables"))
+        lowest = 1.0 if found is None else found
+        if lowest >= settings.min_recall or not attempts_left:
+            spare_tables = range(tables.stop, _tables_needed(1.0, n_planes, settings))
+            graph = _search_around_crowds(searched, graph, settings, n_planes, spare_tables)
+            roots, counts = _keep_links(graph, nodes, settings)
+            recalls = _audit(sample, nodes, counts, settings.threshold), found
+            if (lowest := min(recall for recall in (*recalls, 1.0) if recall is not None)) >= settings.min_recall:
+                break
+        tables = range(tables.stop, tables.stop + _tables_needed(1 - lowest, n_planes, settings))
     else:
         warnings.warn(f"the audit found only {lowest:.1%} of its links; an exact search misses none", stacklevel=3)
     return roots, counts, recalls
@@ -121,20 +135,24 @@ def _is_usable(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
 
 
-def _seed_cells(nodes: DataFrame, settings: Descent, attempt: int) -> DataFrame:
-    """Rows ``(cell, node)``: for each of several sets of hyperplanes, the vectors on the same sides of them all."""
+def _tables_needed(missed: float, n_planes: int, settings: Descent) -> int:
+    """How many more tables bring this share of missed pairs at the threshold down to ``SEED_MISS_RATE``; at least 1."""
+    together = (1 - math.acos(settings.threshold) / math.pi) ** n_planes
+    return max(math.ceil(math.log(SEED_MISS_RATE / max(missed, SEED_MISS_RATE)) / math.log1p(-together)), 1)
+
+
+def _seed_cells(nodes: DataFrame, settings: Descent, n_planes: int, numbers: range) -> DataFrame:
+    """Rows ``(cell, node)``: for each of the numbered tables, the vectors on the same sides of all its hyperplanes."""
     if settings.exact:
         return nodes.select(F.size("vector").alias("cell"), "node")
-    n_planes = math.ceil(math.log2(max(nodes.count() / SEED_CELL_ROWS, 2)))
-    together = (1 - math.acos(settings.threshold) / math.pi) ** n_planes
-    n_tables = math.ceil(math.log(SEED_MISS_RATE) / math.log1p(-together))
 
     def sign_patterns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, units in _panels(batches):
             width = units.shape[1]
-            planes = np.random.default_rng([settings.seed, attempt]).standard_normal((width, n_tables * n_planes))
+            draws = (np.random.default_rng([settings.seed, 2, number]) for number in numbers)
+            planes = np.hstack([draw.standard_normal((width, n_planes)) for draw in draws])
             sides = (units @ planes > 0).reshape(-1, n_planes) @ (1 << np.arange(n_planes))
-            patterns = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * n_tables, sides)
+            patterns = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(numbers), sides)
             yield pa.record_batch({"node": rows["node"], "width": np.full(len(rows), width), "patterns": patterns})
 
     signed = nodes.select("node", "vector").mapInArrow(sign_patterns, "node long, width long, patterns array<long>")
@@ -142,27 +160,53 @@ def _seed_cells(nodes: DataFrame, settings: Descent, attempt: int) -> DataFrame:
     return tables.select(F.xxhash64("width", "table", "pattern").alias("cell"), "node")
 
 
-def _descend(nodes: DataFrame, graph: DataFrame, settings: Descent) -> DataFrame:
-    """Join neighbours of neighbours: once around every node, then around those that have gained a close neighbour.
+def _descend(
+    nodes: DataFrame, graph: DataFrame, probes: DataFrame, settings: Descent, found: float | None
+) -> tuple[DataFrame, float | None]:
+    """Join neighbours of neighbours until the lists settle. Returns them and the share of probes ``found`` by then.
 
-    A neighbour is close within the angle of two links, as only then can the two have a link in common.
+    At first every node whose list has changed is a pivot. Once rounds find few of the missing probes, only those that
+    have gained a close neighbour are: one within the angle of two links, as only then can the two share a link.
     """
-    gained = F.col("fresh") & (F.col("cosine") >= 2 * settings.threshold**2 - 1)
-    is_pivot = F.lit(True)
+    is_close, is_paying = F.col("cosine") >= 2 * settings.threshold**2 - 1, True
     while True:
+        missed = 0.0 if found is None else 1 - found
+        is_pivot = F.col("fresh") & (is_close | (is_paying and missed > SEED_MISS_RATE))
         lists = graph.where(F.col("cosine").isNotNull())
         if lists.where(is_pivot & ~F.col("crowded")).isEmpty():
-            return graph
-        # Pivots with the same smallest neighbour have much of their surroundings in common, and share a cell.
+            return graph, found
+        # Pivots with the same first neighbour by lot have much of their surroundings in common, and share a cell.
         pivots = lists.where("not crowded").groupBy(F.col("node").alias("centre"))
-        pivots = pivots.agg(F.min(F.least("node", "other")).alias("cell"), F.max(is_pivot).alias("active"))
+        pivots = pivots.agg(F.min(F.least(*map(F.xxhash64, ("node", "other")))).alias("cell"), F.max(is_pivot))
         around = lists.selectExpr("stack(3, node, node, node, other, other, node) as (centre, node)")
-        cells = lookup(around, pivots.where("active"), ["centre"], "inner").select("cell", "node").distinct()
-        graph, is_pivot = _refine(graph, cells, nodes, settings), gained
+        cells = lookup(around, pivots.toDF("centre", "cell", "active").where("active"), ["centre"], "inner")
+        graph = _refine(graph, cells.select("cell", "node").distinct(), nodes, settings)
+        found = _probed(probes, graph, "a round of descent")
+        is_paying = is_paying and found is not None and 1 - found <= (1 - MIN_ROUND_GAIN) * missed
+
+
+def _search_around_crowds(
+    nodes: DataFrame, graph: DataFrame, settings: Descent, n_planes: int, tables: range
+) -> DataFrame:
+    """Compare those cells of further tables that hold a crowded node, since the descent does not lead through one."""
+    crowded = graph.where("crowded").select("node")
+    if settings.exact or not tables or crowded.isEmpty():
+        return graph
+    cells = materialise(_seed_cells(nodes, settings, n_planes, tables))
+    visited = materialise(cells.join(crowded, "node", "left_semi").select("cell").distinct())
+    return _refine(graph, lookup(cells, visited, ["cell"], "left_semi"), nodes, settings)
 
 
 def _refine(graph: DataFrame | None, cells: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
-    """Compare all vectors that share a cell, and merge what is found into the lists."""
+    """Compare all vectors that share a cell, and merge what is found into the lists.
+
+    A node with a full list brings a ``floor``, so that no neighbour is sent back that is worse than all it has.
+    """
+    if graph is None:
+        cells = cells.withColumn("floor", F.lit(None).cast("double"))
+    else:
+        floor = F.when(F.count("cosine") >= settings.n_neighbours, F.least(F.min("cosine"), F.lit(settings.threshold)))
+        cells = cells.join(graph.groupBy("node").agg(floor.alias("floor")), "node", "left")
     tiles = _cell_tiles(materialise(cells), nodes).groupBy("cell", "tile")
     found = tiles.applyInArrow(lambda tile: _compare(tile, settings), EDGES).withColumn("fresh", F.lit(True))
     if graph is not None:
@@ -213,7 +257,7 @@ def _cell_tiles(cells: DataFrame, nodes: DataFrame) -> DataFrame:
         panel = F.when(is_guest, host_panels + F.pmod(lot, guest_panels)).otherwise(F.pmod(lot, host_panels))
         n_partners = F.when(is_guest, host_panels).otherwise(host_panels + guest_panels)
         filled, partner = filled.where(host_panels > 0), F.explode(F.sequence(F.lit(0), n_partners - 1))
-    placed = filled.select("cell", "node", "vector", panel.alias("panel"), partner.alias("partner"))
+    placed = filled.select(*cells.columns, "vector", panel.alias("panel"), partner.alias("partner"))
     return as_tiles(placed).drop("panel", "partner")
 
 
@@ -248,12 +292,14 @@ def _compare(tile: pa.Table, settings: Descent) -> pa.Table:
     roots = local_roots(nodes, links & (nodes >= 0) & (nodes >= 0)[:, None])
     tied = np.flatnonzero((roots != np.arange(len(nodes))) | crowded)
     found = [entries(tied, roots[tied], pa.nulls(len(tied), pa.float64()))]
+    floors = tile["floor"].fill_null(-math.inf).to_numpy()
     for own, others, values in sides:
         listed, values = own[~crowded[own]], values[~crowded[own]]
         lengths = np.minimum(_list_lengths(settings)[n_links[listed]], min(len(others), len(nodes) - 1))
         rows, places = np.nonzero(np.arange(lengths.max(initial=0)) < lengths[:, None])
         nearest = np.argsort(-values, axis=1, kind="stable")[rows, places]
-        found.append(entries(listed[rows], others[nearest], pa.array(values[rows, nearest])))
+        best = values[rows, nearest]
+        found.append(entries(listed[rows], others[nearest], pa.array(best)).filter(best >= floors[listed[rows]]))
     return pa.concat_tables(found).combine_chunks()
 
 
@@ -308,11 +354,12 @@ def _probes(nodes: DataFrame, settings: Descent) -> DataFrame:
     return materialise(chosen.mapInArrow(turn, "node bigint, vector array<double>"))
 
 
-def _share_found(probes: DataFrame, graph: DataFrame) -> float | None:
+def _probed(probes: DataFrame, graph: DataFrame, step: str) -> float | None:
     """The share of the probes that list their own vector, or have more links than a list holds."""
     found = graph.where("node < 0 and (other = -1 - node or crowded)").select("node").distinct()
-    n_probes = probes.count()
-    return round(found.count() / n_probes, 9) if n_probes else None
+    n_found, n_probes = found.count(), probes.count()
+    logger.info("after %s, %d of %d planted links are found", step, n_found, n_probes)
+    return round(n_found / n_probes, 9) if n_probes else None
 
 
 def _audit(sample: DataFrame, nodes: DataFrame, counts: DataFrame, threshold: float) -> float | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from itertools import product
 
@@ -90,12 +91,36 @@ def test_descent_completes_a_poor_start_and_the_audit_reports_what_it_cannot(spa
     recall = np.mean([row[1] / wanted[1] for row, wanted in zip(found, expected_links(rows)) if wanted[1]])
     assert found[0][4] == pytest.approx(recall) and recall > 0.9
 
-    monkeypatch.setattr(nn_descent, "_descend", lambda nodes, graph, settings: graph)
+    monkeypatch.setattr(nn_descent, "_descend", lambda nodes, graph, probes, settings, found: (graph, found))
     with pytest.warns(UserWarning, match="the audit found only"):
         seeded = link_vectors(embeddings(spark, rows), Descent(max_attempts=1)).first()
     assert seeded.audited_recall < 0.9 and seeded.probe_recall < found[0][5] - 0.1
 
 
+def logged_search(spark, caplog, rows):
+    """The links found under the default settings, and each step with the share of probes found after it."""
+    with caplog.at_level(logging.INFO, nn_descent.__name__):
+        found = in_order(link_vectors(embeddings(spark, rows)).drop(*RECALLS))
+    steps = [record.args for record in caplog.records if record.name == nn_descent.__name__]
+    return found, [(step, n_found / n_probes) for step, n_found, n_probes in steps]
+
+
+def test_by_default_the_descent_finds_what_two_tables_miss(spark, caplog):
+    rows = clustered([10] * 400, noise=0.22)
+    found, steps = logged_search(spark, caplog, rows)
+    expected = expected_links(rows)
+    assert all(row[1] <= wanted[1] for row, wanted in zip(found, expected, strict=True))
+    assert sum(row[1] for row in found) >= 0.99 * sum(row[1] for row in expected)
+    assert steps[0][0] == "2 tables" and {step for step, _ in steps[1:]} == {"a round of descent"}
+    assert steps[0][1] < 0.9 and steps[-1][1] >= 0.99
+
+
+def test_more_tables_are_drawn_where_the_descent_does_not_help(spark, caplog, monkeypatch):
+    monkeypatch.setattr(nn_descent, "_descend", lambda nodes, graph, probes, settings, found: (graph, found))
+    _, steps = logged_search(spark, caplog, clustered([1] * 4000, noise=0))
+    assert steps[0][1] < 0.9 and len(steps) > 1 and steps[-1][1] >= 0.99
+
+
 def test_the_audit_notices_a_lost_link(spark, monkeypatch):
     rows = clustered([*[1] * 400, 2, 2], noise=0.05)
     missed = next(row[2] for row in expected_links(rows) if row[1])
