@@ -92,8 +92,9 @@ def judge_documents(docs: DataFrame, max_loss: float = 0.5, rules: Mapping[str,
     - ``removed_lines``, counted by the first rule that holds, and ``lost_share``, their share of the characters;
     - ``kept``: it has not failed outright and has lost no more than ``max_loss``, that share included.
 
-    A null or empty text has no words, loses nothing and fails outright. Each row is judged by its text alone, so
-    repeated rows and null ids need no care. Added columns replace those of the same name; an empty table stays empty.
+    A null or empty text has no words, loses nothing and fails outright. A very long one is judged to its last line.
+    Each row is judged by its text alone, so repeated rows and null ids need no care. Added columns replace those of the
+    same name; an empty table stays empty.
     """
     judged = _judge(docs, max_loss, rules)
     return unwrap(judged, {name: F.col(name) for name in judged.columns if name != "row"})

@@ -55,9 +55,9 @@ def allocate_copies(
     ``max_copies`` times a source's size; the excess is shared among the other sources by weight.
 
     Null is a source like any other. A source without a positive weight or without words gets nothing. A null or empty
-    text has size 0 and gets only its source's whole copies. Repeated rows tie in rank and are drawn together. The
-    result does not depend on the partitioning, added columns replace those of the same name, and an empty table stays
-    empty.
+    text has size 0 and gets only its source's whole copies. A very long one is taken whole or not at all. Repeated rows
+    tie in rank and are drawn together. The result does not depend on the partitioning, added columns replace those of
+    the same name, and an empty table stays empty.
     """
     added = ("size", "source_size", "target", "inclusion", "copies")
     return unwrap(_draw(docs, weights, recipe, carry), {name: F.col(name) for name in added})

@@ -35,6 +35,7 @@ def limit_batches(spark: SparkSession) -> None:
     """Unless the session has its own limit, have Python tasks handed one chunk of text at a time from now on.
 
     A batch is held several times over outside the executor's heap, and Spark's default limit is meant for short rows.
+    A session from ``build_session`` has this limit from the start, and is never changed.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -48,6 +49,24 @@ def test_junk_lines_go_and_a_document_goes_only_if_it_loses_too_much(spark):
     assert in_order(clean_documents(docs)) == [(1, article, "web"), (3, article, "web")]
 
 
+def test_the_verdict_on_pages_put_together_from_known_lines(spark):
+    chance, texts, expected = random.Random(0), [], []
+    junk = [(line, rule) for rule, lines in JUNK.items() for line in lines]
+    for doc_id in range(300):
+        good = [prose(chance.randrange(12), 9) for _ in range(chance.randrange(7))] + chance.choices(["", " \t"], k=2)
+        lines = [*((line, None) for line in good), *chance.choices(junk, k=chance.randrange(14))]
+        chance.shuffle(lines)
+        text, clean = "\n".join(line for line, _ in lines), "\n".join(line for line, rule in lines if not rule)
+        removed = tuple(sum(fault == rule for _, fault in lines) for rule in JUNK)
+        lost, failed = (len(text) - len(clean)) / len(text), counted(doc_id, text)[-1]
+        texts.append((doc_id, text))
+        expected.append((doc_id, clean, *removed, lost, failed, not failed and lost <= 0.5))
+
+    columns = ("doc_id", "clean_text", "removed_lines.*", "lost_share", "base_failed", "kept")
+    assert in_order(judge_documents(frame(spark, texts)).select(*columns)) == in_order(expected)
+    assert {row[-2:] for row in expected} == {(True, False), (False, False), (False, True)}
+
+
 def test_a_loss_that_equals_the_limit_is_allowed_under_ones_own_rules(spark):
     line = " ".join(f"w{number:02}" for number in range(25))
     docs = frame(spark, [(length, f"{line}\n{'#' * length}") for length in (98, 99)])

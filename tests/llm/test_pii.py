@@ -35,7 +35,11 @@ UNSEEN = {
         ("Birth records close ", "The fair opens on "),
         ("2# August 19##", "Dec. 1#, 200#", "0#/1#/200#"),
     ),
-    "card": (("Debit card no. ", "Charge her Amex "), ("Card sales rose to ", "The grid shows "), ("####-######-#####",)),
+    "card": (
+        ("Debit card no. ", "Charge her Amex "),
+        ("Card sales rose to ", "The grid shows "),
+        ("####-######-#####",),
+    ),
     "ssn": (("Taxpayer ID: ", "His SSN was "), ("Taxpayer money spent: ",), ("### ######",)),
 }
 
