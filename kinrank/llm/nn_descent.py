@@ -1,19 +1,20 @@
 """Near-duplicate vectors by NN-descent (Dong, Charikar and Li, 2011).
 
-Every vector keeps a short list of its nearest neighbours so far. The lists start from cells cut by random hyperplanes.
-Then, round by round, the vectors around a common neighbour are compared with each other, until no close pair turns up.
-All pairs of a cell are compared however large it is, in tiles of bounded size.
+Every vector keeps a short list of its nearest neighbours so far. The lists start from the cells of a few *tables*,
+each cut by its own random hyperplanes. Then, round by round, the vectors around a common neighbour are compared with
+each other, until the lists settle. All pairs of a cell are compared however large it is, in tiles of bounded size.
 A list that holds nothing but links is saturated, and is doubled. Vectors that saturate even the longest list are
 compared exactly with the others like them in their component, in tiles, so the length of lists limits no result.
 
 The recall is audited in two ways, both of fixed size. A sample of vectors is compared with all others in one scan. And
 *probes*, which are sampled vectors turned to just inside the threshold, take part in the search, so that there are
-known links to find in any table. While too few are found, the search goes on from new hyperplanes. Probes are in no
-result, and every reported link has been computed in double precision, so none is false.
+known links to find in any data. Their recall is logged after every step, and only while too few links are found are
+more tables drawn. Probes are in no result, and every reported link has been computed in double precision.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import warnings
 from collections.abc import Iterable, Iterator
@@ -31,19 +32,31 @@ from kinrank.llm.tiles import TILE_REPORT, as_tiles, local_roots, tile_report, t
 from kinrank.operators.joins import lookup
 from kinrank.session import materialise, temporary_scratch
 
-# Starting cells hold about this many vectors. They are drawn until a pair at the threshold is this rarely missed.
+logger = logging.getLogger(__name__)
+
+# A table's cells hold about this many vectors. Further tables aim at missing a pair at the threshold this rarely.
 SEED_CELL_ROWS = 256
 SEED_MISS_RATE = 0.005
 
+# A round over all changed lists is run only if it will find this share of the probes that are still missing.
+MIN_ROUND_GAIN = 0.3
+
 # The most vectors, about, that one task takes on either side of a comparison.
 PANEL_ROWS = 1024
 
 # A probe is turned from its vector by this share of the widest angle that links.
 PROBE_ANGLE = 0.995
 
+# The floor of a list that has room for any neighbour: below every cosine.
+NO_FLOOR = -2.0
+
 # An entry of a neighbour list. One without a cosine only says that links connect the two nodes. A node is crowded if
 # its links saturate the longest list.
 EDGES = "node bigint, other bigint, cosine double, crowded boolean"
+
+# Entries carry the step that found them: 0 for the latest tables, then one per round. Older ones have this.
+SETTLED = -1
+
 RECALLS = ("audited_recall", "probe_recall")
 
 
@@ -51,10 +64,10 @@ RECALLS = ("audited_recall", "probe_recall")
 class Descent:
     """Settings of the search.
 
-    Lists start at ``n_neighbours`` entries and grow to ``max_neighbours``. The audit samples about ``audit_rows``
-    distinct vectors and plants about ``n_probes``. While either recall is below ``min_recall`` the search is extended,
-    up to ``max_attempts`` times in all. An ``exact`` search starts from one cell of all vectors instead: it misses no
-    link, and takes time quadratic in their number.
+    Lists start at ``n_neighbours`` entries from ``start_tables`` tables, and grow to ``max_neighbours``. The audit
+    samples about ``audit_rows`` distinct vectors and plants about ``n_probes``. While either recall is below
+    ``min_recall`` the search is extended, up to ``max_attempts`` times in all. An ``exact`` search starts from one cell
+    of all vectors instead: it misses no link, and takes time quadratic in their number.
     """
 
     threshold: float = 0.95
@@ -66,6 +79,7 @@ class Descent:
     seed: int = 0
     n_probes: int = 256
     exact: bool = False
+    start_tables: int = 2
 
 
 def link_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFrame:
@@ -83,9 +97,11 @@ def link_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFr
     """
     if not 0 < settings.threshold < 1 or not 1 <= settings.n_neighbours <= settings.max_neighbours:
         raise ValueError("threshold must lie between 0 and 1, and n_neighbours between 1 and max_neighbours")
-    if min(settings.audit_rows, settings.n_probes) < 1:
-        raise ValueError("audit_rows and n_probes must be at least 1")
-    vector = F.col("embedding").cast("array<double>")
+    if min(settings.audit_rows, settings.n_probes, settings.start_tables) < 1:
+        raise ValueError("audit_rows, n_probes and start_tables must be at least 1")
+    # Floats travel as they are, and are widened in the tasks that compare them.
+    is_narrow = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_narrow else "array<double>")
     digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
     members = embeddings.select(
         F.col("vec_id").alias("id"), F.when(_is_usable(vector), digest).alias("digest"), vector.alias("vector")
@@ -104,13 +120,21 @@ def _search(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame,
     """The nodes' roots and link counts, and the two recalls that the last audit measured."""
     sample, probes = _sampled(nodes, settings.audit_rows, settings.seed), _probes(nodes, settings)
     searched, graph = nodes.select("node", "vector").union(probes), None
-    for attempt in range(max(settings.max_attempts, 1)):
-        seeded = _refine(graph, _seed_cells(searched, settings, attempt), searched, settings)
-        graph = _descend(searched, seeded, settings)
-        roots, counts = _keep_links(graph, nodes, settings)
-        recalls = _audit(sample, nodes, counts, settings.threshold), _share_found(probes, graph)
-        if (lowest := min(recall for recall in (*recalls, 1.0) if recall is not None)) >= settings.min_recall:
-            break
+    n_planes = math.ceil(math.log2(max(searched.count() / SEED_CELL_ROWS, 2)))
+    tables = range(settings.start_tables)
+    for attempts_left in reversed(range(max(settings.max_attempts, 1))):
+        settled = None if graph is None else graph.withColumn("step", F.lit(SETTLED))
+        graph = _refine(settled, _seed_cells(searched, settings, n_planes, tables), searched, settings)
+        graph, found = _descend(searched, graph, probes, settings, _probed(probes, graph, f"{tables.stop} tables"))
+        lowest = 1.0 if found is None else found
+        if lowest >= settings.min_recall or not attempts_left:
+            spare_tables = range(tables.stop, _tables_needed(1.0, n_planes, settings))
+            graph = _search_around_crowds(searched, graph, settings, n_planes, spare_tables)
+            roots, counts = _keep_links(graph, nodes, settings)
+            recalls = _audit(sample, nodes, counts, settings.threshold), found
+            if (lowest := min(recall for recall in (*recalls, 1.0) if recall is not None)) >= settings.min_recall:
+                break
+        tables = range(tables.stop, tables.stop + _tables_needed(1 - lowest, n_planes, settings))
     else:
         warnings.warn(f"the audit found only {lowest:.1%} of its links; an exact search misses none", stacklevel=3)
     return roots, counts, recalls
@@ -121,20 +145,24 @@ def _is_usable(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
 
 
-def _seed_cells(nodes: DataFrame, settings: Descent, attempt: int) -> DataFrame:
-    """Rows ``(cell, node)``: for each of several sets of hyperplanes, the vectors on the same sides of them all."""
+def _tables_needed(missed: float, n_planes: int, settings: Descent) -> int:
+    """How many more tables bring this share of missed pairs at the threshold down to ``SEED_MISS_RATE``; at least 1."""
+    together = (1 - math.acos(settings.threshold) / math.pi) ** n_planes
+    return max(math.ceil(math.log(SEED_MISS_RATE / max(missed, SEED_MISS_RATE)) / math.log1p(-together)), 1)
+
+
+def _seed_cells(nodes: DataFrame, settings: Descent, n_planes: int, numbers: range) -> DataFrame:
+    """Rows ``(cell, node)``: for each of the numbered tables, the vectors on the same sides of all its hyperplanes."""
     if settings.exact:
         return nodes.select(F.size("vector").alias("cell"), "node")
-    n_planes = math.ceil(math.log2(max(nodes.count() / SEED_CELL_ROWS, 2)))
-    together = (1 - math.acos(settings.threshold) / math.pi) ** n_planes
-    n_tables = math.ceil(math.log(SEED_MISS_RATE) / math.log1p(-together))
 
     def sign_patterns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, units in _panels(batches):
             width = units.shape[1]
-            planes = np.random.default_rng([settings.seed, attempt]).standard_normal((width, n_tables * n_planes))
+            draws = (np.random.default_rng([settings.seed, 2, number]) for number in numbers)
+            planes = np.hstack([draw.standard_normal((width, n_planes)) for draw in draws])
             sides = (units @ planes > 0).reshape(-1, n_planes) @ (1 << np.arange(n_planes))
-            patterns = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * n_tables, sides)
+            patterns = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(numbers), sides)
             yield pa.record_batch({"node": rows["node"], "width": np.full(len(rows), width), "patterns": patterns})
 
     signed = nodes.select("node", "vector").mapInArrow(sign_patterns, "node long, width long, patterns array<long>")
@@ -142,40 +170,98 @@ def _seed_cells(nodes: DataFrame, settings: Descent, attempt: int) -> DataFrame:
     return tables.select(F.xxhash64("width", "table", "pattern").alias("cell"), "node")
 
 
-def _descend(nodes: DataFrame, graph: DataFrame, settings: Descent) -> DataFrame:
-    """Join neighbours of neighbours: once around every node, then around those that have gained a close neighbour.
+def _descend(
+    nodes: DataFrame, graph: DataFrame, probes: DataFrame, settings: Descent, found: float | None
+) -> tuple[DataFrame, float | None]:
+    """Join neighbours of neighbours until the lists settle. Returns them and the share of probes ``found`` by then.
 
-    A neighbour is close within the angle of two links, as only then can the two have a link in common.
+    The pivots of a round are the nodes that have gained a close neighbour: one within the angle of two links. When
+    there are none and probes are missing, all nodes with changed lists may be pivots. That moves every vector many
+    times, and leads nowhere among vectors without structure, so the lists are first asked how many probes it finds.
     """
-    gained = F.col("fresh") & (F.col("cosine") >= 2 * settings.threshold**2 - 1)
-    is_pivot = F.lit(True)
+    is_close = F.col("cosine") >= 2 * settings.threshold**2 - 1
+    last_round = last_wide_round = SETTLED
     while True:
         lists = graph.where(F.col("cosine").isNotNull())
-        if lists.where(is_pivot & ~F.col("crowded")).isEmpty():
-            return graph
-        # Pivots with the same smallest neighbour have much of their surroundings in common, and share a cell.
-        pivots = lists.where("not crowded").groupBy(F.col("node").alias("centre"))
-        pivots = pivots.agg(F.min(F.least("node", "other")).alias("cell"), F.max(is_pivot).alias("active"))
-        around = lists.selectExpr("stack(3, node, node, node, other, other, node) as (centre, node)")
-        cells = lookup(around, pivots.where("active"), ["centre"], "inner").select("cell", "node").distinct()
-        graph, is_pivot = _refine(graph, cells, nodes, settings), gained
-
-
-def _refine(graph: DataFrame | None, cells: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
-    """Compare all vectors that share a cell, and merge what is found into the lists."""
-    tiles = _cell_tiles(materialise(cells), nodes).groupBy("cell", "tile")
-    found = tiles.applyInArrow(lambda tile: _compare(tile, settings), EDGES).withColumn("fresh", F.lit(True))
-    if graph is not None:
-        found = found.union(graph.select("node", "other", "cosine", "crowded", F.lit(False)))
+        gains = lists.where("not crowded").agg(F.max("step"), F.max(F.when(is_close, F.col("step")))).first()
+        newest, newest_close = (last_round if step is None else max(step, last_round) for step in gains)
+        if newest_close > last_round:
+            cells = _cells_around(lists, is_close & (F.col("step") > last_round))
+        elif found is None or 1 - found <= SEED_MISS_RATE:
+            return graph, found
+        else:
+            cells, last_wide_round = _cells_around(lists, F.col("step") > last_wide_round), newest
+            if _share_within_reach(probes, graph, cells) < MIN_ROUND_GAIN:
+                return graph, found
+        graph, last_round = _refine(graph, cells.distinct(), nodes, settings, newest + 1), newest
+        found = _probed(probes, graph, "a round of descent")
+
+
+def _cells_around(lists: DataFrame, is_gain: Column) -> DataFrame:
+    """Rows ``(cell, node)``, with repeats: each pivot together with those that it lists and those that list it.
+
+    Pivots with the same first neighbour by lot have much of their surroundings in common, and share a cell.
+    """
+    first_by_lot = F.min(F.least(F.xxhash64("node"), F.xxhash64("other"))).alias("cell")
+    pivots = lists.where("not crowded").groupBy(F.col("node").alias("centre"))
+    pivots = materialise(pivots.agg(first_by_lot, F.max(is_gain).alias("gained")).where("gained"))
+    around = lists.selectExpr("stack(2, node, other, other, node) as (centre, node)")
+    return lookup(around, pivots, ["centre"], "inner").select("cell", "node").union(pivots.select("cell", "centre"))
+
+
+def _share_within_reach(probes: DataFrame, graph: DataFrame, cells: DataFrame) -> float:
+    """Of the probes that are still missing, the share that meets its own vector in one of the cells."""
+    missing = materialise(probes.select("node").join(_found_probes(graph), "node", "left_anti"))
+    ends = missing.selectExpr("node as probe", "explode(array(node, -1 - node)) as node")
+    met = lookup(cells, ends, ["node"], "inner").groupBy("probe", "cell").agg(F.count_distinct("node").alias("n_ends"))
+    return met.where("n_ends = 2").select("probe").distinct().count() / max(missing.count(), 1)
+
 
+def _search_around_crowds(
+    nodes: DataFrame, graph: DataFrame, settings: Descent, n_planes: int, tables: range
+) -> DataFrame:
+    """Compare those cells of further tables that hold a crowded node, since the descent does not lead through one."""
+    crowded = graph.where("crowded").select("node")
+    if settings.exact or not tables or crowded.isEmpty():
+        return graph
+    cells = materialise(_seed_cells(nodes, settings, n_planes, tables))
+    visited = materialise(cells.join(crowded, "node", "left_semi").select("cell").distinct())
+    return _refine(graph, lookup(cells, visited, ["cell"], "left_semi"), nodes, settings)
+
+
+def _refine(graph: DataFrame | None, cells: DataFrame, nodes: DataFrame, settings: Descent, step: int = 0) -> DataFrame:
+    """Compare all vectors that share a cell, and merge what is found into their lists as entries of this ``step``.
+
+    A node with a full list brings a ``floor``, so that no neighbour is sent back that is worse than all it has. Small
+    cells are handed to Python in bundles. The lists of nodes outside the cells are copied without being ranked again.
+    """
+    if graph is None:
+        cells = materialise(cells.withColumn("floor", F.lit(NO_FLOOR)))
+    else:
+        floor = F.when(F.count("cosine") >= settings.n_neighbours, F.least(F.min("cosine"), F.lit(settings.threshold)))
+        floors = graph.groupBy("node").agg(floor.alias("floor"))
+        cells = materialise(cells.join(floors, "node", "left").fillna(NO_FLOOR, "floor"))
+    shared = F.pmod(F.xxhash64("cell"), F.lit(cells.count() // PANEL_ROWS + 1))
+    bundle = F.when(F.col("tile.high") == 0, shared).otherwise(F.col("cell"))
+    tiles = _cell_tiles(cells, nodes).withColumns({"bundle": bundle, "width": F.size("vector")})
+    bundles = tiles.groupBy("bundle", "width", "tile")
+    found = bundles.applyInArrow(lambda rows: _compare(rows, settings), EDGES).withColumn("step", F.lit(step))
+    if graph is None:
+        return materialise(_best_entries(found, settings))
+    compared, others = (graph.join(cells.select("node"), "node", how) for how in ("left_semi", "left_anti"))
+    return materialise(_best_entries(found.unionByName(compared), settings).unionByName(others))
+
+
+def _best_entries(entries: DataFrame, settings: Descent) -> DataFrame:
+    """Each node's ties and its nearest neighbours, each with the ``step`` that first found it."""
     own_list, is_link = Window.partitionBy("node"), F.col("cosine") >= settings.threshold
-    edges = found.groupBy("node", "other", F.col("cosine").isNull())
-    edges = edges.agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"), F.max("crowded").alias("crowded"))
+    edges = entries.repartition("node").groupBy("node", "other", F.col("cosine").isNull())
+    edges = edges.agg(F.max("cosine").alias("cosine"), F.min("step").alias("step"), F.max("crowded").alias("crowded"))
     ranked = edges.select(
         "node",
         "other",
         "cosine",
-        "fresh",
+        "step",
         F.row_number().over(own_list.orderBy(F.desc("cosine"), "other")).alias("rank"),
         F.count_if(is_link).over(own_list).alias("n_links"),
         F.max("crowded").over(own_list).alias("crowded"),
@@ -184,7 +270,7 @@ def _refine(graph: DataFrame | None, cells: DataFrame, nodes: DataFrame, setting
     crowded = F.col("crowded") | (n_links == settings.max_neighbours)
     is_listed = (F.col("rank") <= F.lit(_list_lengths(settings))[n_links]) & (is_link | ~crowded)
     kept = ranked.where(F.col("cosine").isNull() | is_listed)
-    return materialise(kept.select("node", "other", "cosine", "fresh", crowded.alias("crowded")))
+    return kept.select("node", "other", "cosine", "step", crowded.alias("crowded"))
 
 
 def _cell_tiles(cells: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -213,7 +299,7 @@ def _cell_tiles(cells: DataFrame, nodes: DataFrame) -> DataFrame:
         panel = F.when(is_guest, host_panels + F.pmod(lot, guest_panels)).otherwise(F.pmod(lot, host_panels))
         n_partners = F.when(is_guest, host_panels).otherwise(host_panels + guest_panels)
         filled, partner = filled.where(host_panels > 0), F.explode(F.sequence(F.lit(0), n_partners - 1))
-    placed = filled.select("cell", "node", "vector", panel.alias("panel"), partner.alias("partner"))
+    placed = filled.select(*cells.columns, "vector", panel.alias("panel"), partner.alias("partner"))
     return as_tiles(placed).drop("panel", "partner")
 
 
@@ -224,37 +310,54 @@ def _list_lengths(settings: Descent) -> np.ndarray:
     return np.minimum(settings.n_neighbours << doublings, settings.max_neighbours)
 
 
-def _compare(tile: pa.Table, settings: Descent) -> pa.Table:
+def _compare(bundle: pa.Table, settings: Descent) -> pa.Table:
+    """The ``EDGES`` found in a bundle of tiles, each of which belongs to another cell."""
+    bundle = bundle.sort_by([("cell", "ascending"), ("node", "ascending")])
+    columns = [_unit_rows(bundle["vector"]), *(bundle[name].to_numpy() for name in ("node", "floor", "left", "right"))]
+    starts = np.unique(bundle["cell"].to_numpy(), return_index=True)[1]
+    tiles = zip(*(np.split(column, starts[1:]) for column in columns))
+    found = [entries for tile in tiles for entries in _tile_entries(*tile, settings)]
+    nodes, others, cosines, crowded = map(np.concatenate, zip(*found))
+    return pa.table({"node": nodes, "other": others, "cosine": pa.array(cosines, from_pandas=True), "crowded": crowded})
+
+
+def _tile_entries(
+    units: np.ndarray, nodes: np.ndarray, floors: np.ndarray, left: np.ndarray, right: np.ndarray, settings: Descent
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Each member's nearest on the tile's other side, and an entry that ties it to what links connect it with there.
 
     A crowded member gets only the tie, as its links are counted without its list. No tie leads through a probe.
     """
-    tile = tile.sort_by("node")
-    nodes, units, (left, right) = tile["node"].to_numpy(), _unit_rows(tile["vector"]), tile_sides(tile)
+    left, right = np.flatnonzero(left), np.flatnonzero(right)
     cosines = units[left] @ units[right].T
     sides = [(left, right, cosines)]
     if np.array_equal(left, right):
         np.fill_diagonal(cosines, -np.inf)
     else:
         sides.append((right, left, cosines.T))
-    links = np.zeros((len(nodes), len(nodes)), bool)
-    links[np.ix_(left, right)] = cosines >= settings.threshold
-    n_links = (links | links.T).sum(axis=1)
+    links, (rows, places) = np.zeros((len(nodes), len(nodes)), bool), np.nonzero(cosines >= settings.threshold)
+    links[left[rows], right[places]] = True
+    n_links = np.count_nonzero(links | links.T, axis=1)
     crowded = n_links >= settings.max_neighbours
 
-    def entries(rows: np.ndarray, others: np.ndarray, values: pa.Array) -> pa.Table:
-        return pa.table({"node": nodes[rows], "other": nodes[others], "cosine": values, "crowded": crowded[rows]})
-
     roots = local_roots(nodes, links & (nodes >= 0) & (nodes >= 0)[:, None])
-    tied = np.flatnonzero((roots != np.arange(len(nodes))) | crowded)
-    found = [entries(tied, roots[tied], pa.nulls(len(tied), pa.float64()))]
+    tied = (roots != np.arange(len(nodes))) | crowded
+    yield nodes[tied], nodes[roots[tied]], np.full(tied.sum(), np.nan), crowded[tied]
     for own, others, values in sides:
         listed, values = own[~crowded[own]], values[~crowded[own]]
-        lengths = np.minimum(_list_lengths(settings)[n_links[listed]], min(len(others), len(nodes) - 1))
-        rows, places = np.nonzero(np.arange(lengths.max(initial=0)) < lengths[:, None])
-        nearest = np.argsort(-values, axis=1, kind="stable")[rows, places]
-        found.append(entries(listed[rows], others[nearest], pa.array(values[rows, nearest])))
-    return pa.concat_tables(found).combine_chunks()
+        if values.size:
+            nearest = _highest(values, _list_lengths(settings)[n_links[listed]])
+            rows, places = np.nonzero(nearest & (values >= floors[listed, None]))
+            yield nodes[listed[rows]], nodes[others[places]], values[rows, places], np.zeros(len(rows), bool)
+
+
+def _highest(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A mask of so many of each row's highest values. Of equal values, the first are taken."""
+    lowest = np.sort(values)[np.arange(len(values)), -np.minimum(counts, values.shape[1]), None]
+    taken = values >= lowest
+    for row in np.flatnonzero((n_taken := np.count_nonzero(taken, axis=1)) > counts):
+        taken[row, np.flatnonzero(values[row] == lowest[row])[counts[row] - n_taken[row] :]] = False
+    return taken
 
 
 def _keep_links(graph: DataFrame, nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame]:
@@ -305,14 +408,20 @@ def _probes(nodes: DataFrame, settings: Descent) -> DataFrame:
             yield pa.record_batch({"node": -1 - own, "vector": from_matrix(turned)})
 
     chosen = _sampled(nodes, settings.n_probes, settings.seed).select("node", "vector")
-    return materialise(chosen.mapInArrow(turn, "node bigint, vector array<double>"))
+    turned = chosen.mapInArrow(turn, "node bigint, vector array<double>")
+    return materialise(turned.withColumn("vector", F.col("vector").cast(dict(nodes.dtypes)["vector"])))
+
+
+def _found_probes(graph: DataFrame) -> DataFrame:
+    """The probes that list their own vector, or have more links than a list holds."""
+    return graph.where("node < 0 and (other = -1 - node or crowded)").select("node").distinct()
 
 
-def _share_found(probes: DataFrame, graph: DataFrame) -> float | None:
-    """The share of the probes that list their own vector, or have more links than a list holds."""
-    found = graph.where("node < 0 and (other = -1 - node or crowded)").select("node").distinct()
-    n_probes = probes.count()
-    return round(found.count() / n_probes, 9) if n_probes else None
+def _probed(probes: DataFrame, graph: DataFrame, step: str) -> float | None:
+    """The share of the probes that are found after the named step, which is also logged. None without probes."""
+    n_found, n_probes = _found_probes(graph).count(), probes.count()
+    logger.info("after %s, %d of %d planted links are found", step, n_found, n_probes)
+    return round(n_found / n_probes, 9) if n_probes else None
 
 
 def _audit(sample: DataFrame, nodes: DataFrame, counts: DataFrame, threshold: float) -> float | None:
@@ -348,7 +457,7 @@ def _panels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
     # Scaling by the largest component first keeps the squares of huge and tiny values in range.
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,12 +92,60 @@ def test_descent_completes_a_poor_start_and_the_audit_reports_what_it_cannot(spa
     recall = np.mean([row[1] / wanted[1] for row, wanted in zip(found, expected_links(rows)) if wanted[1]])
     assert found[0][4] == pytest.approx(recall) and recall > 0.9
 
-    monkeypatch.setattr(nn_descent, "_descend", lambda nodes, graph, settings: graph)
+    monkeypatch.setattr(nn_descent, "_descend", lambda nodes, graph, probes, settings, found: (graph, found))
     with pytest.warns(UserWarning, match="the audit found only"):
         seeded = link_vectors(embeddings(spark, rows), Descent(max_attempts=1)).first()
     assert seeded.audited_recall < 0.9 and seeded.probe_recall < found[0][5] - 0.1
 
 
+def logged_search(spark, caplog, rows, settings=Descent()):
+    """The links found, and each step with the share of probes found after it."""
+    with caplog.at_level(logging.INFO, nn_descent.__name__):
+        found = in_order(link_vectors(embeddings(spark, rows), settings).drop(*RECALLS))
+    steps = [record.args for record in caplog.records if record.name == nn_descent.__name__]
+    return found, [(step, n_found / n_probes) for step, n_found, n_probes in steps]
+
+
+def test_by_default_the_descent_finds_what_two_tables_miss(spark, caplog):
+    rows = clustered([10] * 400, noise=0.22)
+    found, steps = logged_search(spark, caplog, rows)
+    expected = expected_links(rows)
+    assert all(row[1] <= wanted[1] for row, wanted in zip(found, expected, strict=True))
+    assert sum(row[1] for row in found) >= 0.99 * sum(row[1] for row in expected)
+    assert steps[0][0] == "2 tables" and {step for step, _ in steps[1:]} == {"a round of descent"}
+    assert steps[0][1] < 0.9 and steps[-1][1] >= 0.99
+
+
+def test_without_structure_more_tables_are_drawn_and_no_round_moves_all_vectors(spark, caplog, monkeypatch):
+    cell_tiles, n_moved = nn_descent._cell_tiles, []
+    monkeypatch.setattr(nn_descent, "SEED_CELL_ROWS", 4)
+    monkeypatch.setattr(nn_descent, "_cell_tiles", lambda *both: n_moved.append(both[0].count()) or cell_tiles(*both))
+    _, steps = logged_search(spark, caplog, clustered([1] * 4000, noise=0), Descent(n_probes=64, n_neighbours=4))
+    assert steps[0][1] < 0.9 and sum(step.endswith("tables") for step, _ in steps) > 1 and steps[-1][1] >= 0.99
+    assert max(n_rows for n_rows, (step, _) in zip(n_moved, steps, strict=True) if step.endswith("descent")) < 4000
+
+
+def test_the_gain_of_a_round_is_foreseen_from_the_lists_alone(spark):
+    """Probe -1 has found node 0. Probe -2 has a neighbour in common with node 1, but -3 has none with node 2."""
+    entries = [(-1, 0), (-2, 7), (7, 1), (-3, 8), (9, 2)]
+    graph = spark.createDataFrame(entries, "node bigint, other bigint").withColumn("crowded", F.lit(False))
+    cells = nn_descent._cells_around(graph, F.lit(True))
+    assert nn_descent._share_within_reach(spark.range(-3, 0).toDF("node"), graph, cells) == 0.5
+
+
+def test_the_highest_values_equal_those_of_a_stable_sort():
+    chance = np.random.default_rng(0)
+    values, counts = chance.integers(4, size=(200, 9)).astype(float), chance.integers(1, 12, size=200)
+    ranks = np.argsort(np.argsort(-values, kind="stable"))
+    assert np.array_equal(nn_descent._highest(values, counts), ranks < counts[:, None])
+
+
+def test_floats_are_compared_in_double_precision():
+    floats = pa.array([[1.0, 1e-4], [1.0, 0.0]], pa.list_(pa.float32()))
+    first, second = nn_descent._unit_rows(floats)
+    assert 1 - first @ second == pytest.approx(5e-9, rel=1e-5)
+
+
 def test_the_audit_notices_a_lost_link(spark, monkeypatch):
     rows = clustered([*[1] * 400, 2, 2], noise=0.05)
     missed = next(row[2] for row in expected_links(rows) if row[1])
