@@ -75,7 +75,7 @@ def nearest_sets(sets: DataFrame, n: int = 10) -> DataFrame:
     sized = materialise(lookup(sets, set_sizes(sets), ["id"]))
     placed = materialise(_from_rare_to_common(sized))
     is_crowded, size, remaining = F.col("audience") > MAX_AUDIENCE, F.col("size"), F.col("remaining")
-    offered = as_other(placed.where(~is_crowded).select(*sized.columns), "element")
+    offered = as_other(placed.where(~is_crowded).select(*sized.columns, "remaining"), "element")
 
     def best(candidates: DataFrame) -> DataFrame:
         verified = verify(materialise(candidates.select(*SIZED_PAIR)), sets)
@@ -91,7 +91,9 @@ def nearest_sets(sets: DataFrame, n: int = 10) -> DataFrame:
     extents = prefixes.groupBy("id").agg(F.count("*").alias("n_prefix"), F.bool_or(is_crowded).alias("meets_crowd"))
     extents = materialise(extents)
     met = _met_in_prefix(lookup(prefixes, extents.where("not meets_crowd"), ["id"], "inner"), offered, "n_prefix")
-    at_most = F.least(F.col("n_seen") + size - F.col("n_prefix"), "other_size")
+    # Any further shared element lies beyond the prefix of one set, and beyond the last one seen in the other.
+    unseen = F.least(size - F.col("n_prefix"), F.col("other_remaining") - 1)
+    at_most = F.least(F.col("n_seen") + unseen, "other_size")
     found = best(met.where(at_most >= F.col("floor") * (size + F.col("other_size") - at_most))).select(*NEAREST)
 
     if extents.where("meets_crowd").isEmpty():
@@ -159,7 +161,7 @@ def _met_in_prefix(prefixes: DataFrame, offered: DataFrame, *carried: str) -> Da
     met = pair_join(prefixes.select("id", "element", "size", "floor", *carried), offered, ["element"], ["id"])
     may_reach = F.least("size", "other_size") >= F.col("floor") * F.greatest("size", "other_size")
     pairs = met.where(may_reach & (F.col("id") != F.col("other_id"))).groupBy(*SIZED_PAIR, "floor", *carried)
-    return pairs.agg(F.count("*").alias("n_seen"))
+    return pairs.agg(F.count("*").alias("n_seen"), F.min("other_remaining").alias("other_remaining"))
 
 
 def _for_all_copies(leader_pairs: DataFrame, copies: DataFrame) -> DataFrame:
