@@ -85,6 +85,7 @@ BATCH_JOBS = (
     similar_users.lsh_index,
     similar_users.lsh_index_update,
     similar_users.lsh_query,
+    similar_users.lsh_lookup_users,
     similar_users.lsh_neighbour_recommend,
     decompose.assemble_features,
     decompose.pca_fit,

@@ -72,6 +72,19 @@ def lsh_query(new_ratings: DataFrame, model: str) -> DataFrame:
     return stored_candidates(materialise(_by_user(banding.sign(memberships(new_ratings)))), model)
 
 
+def lsh_lookup_users(users: DataFrame, model: str) -> DataFrame:
+    """Ask a stored index which other users may be similar to the named ones, without reading any rating.
+
+    Only the partitions that hold these users' signatures and buckets are read. Null and unknown users give no rows,
+    and naming a user twice changes nothing.
+    """
+    spark, named = users.sparkSession, materialise(users.select(*USER).dropna().distinct())
+    banding = stored_banding(spark, model)
+    stored = _signature_table(spark, model, banding.n_hashes, banding.hash_family).read(like=named)
+    signed = materialise(stored.join(named, USER, "left_semi"))
+    return stored_candidates(signed, model).where(F.col("query_id") != F.col("user_id"))
+
+
 def lsh_candidates_from_files(rating_lines: DataFrame, output: str, banding: Banding = Banding()) -> DataFrame:
     """Go from raw rating files to a banded index and all pairs of users who share a bucket.
 

@@ -73,6 +73,11 @@ def lsh_query_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.lsh_query(read_table(spark, sf_dir, "new_ratings"), indexed_folder(spark, sf_dir))
 
 
+def lsh_lookup_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each user who requests a score, the other users who share a bucket with them in the stored index."""
+    return jobs.lsh_lookup_users(read_table(spark, sf_dir, "score_requests"), indexed_folder(spark, sf_dir))
+
+
 def lsh_index_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The entries of the stored index that the new batch adds or moves."""
     return jobs.lsh_index_update(read_table(spark, sf_dir, "new_ratings"), indexed_folder(spark, sf_dir), "new")

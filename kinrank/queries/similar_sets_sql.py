@@ -79,6 +79,10 @@ INDEX_ENTRIES = f"SELECT *, count(*) OVER (PARTITION BY band, bucket) AS n_membe
 QUERY_CANDIDATES = f"""
     SELECT user_id AS query_id, other_id AS user_id, n_bands FROM {bucket_mates("new_ratings", "ratings")}"""
 
+BUCKET_MATES_OF_REQUESTING_USERS = f"""
+    SELECT user_id AS query_id, other_id AS user_id, n_bands FROM {bucket_mates("ratings", "ratings")} mates
+    WHERE mates.user_id <> other_id AND mates.user_id IN (SELECT user_id FROM score_requests)"""
+
 MOVED_ENTRIES = f"""
     SELECT user_id, band, earlier.bucket AS old_bucket, later.bucket AS new_bucket
     FROM {banded(BOTH_LOGS)} later LEFT JOIN {banded("ratings")} earlier USING (user_id, band)

@@ -143,6 +143,19 @@ def test_a_profile_reads_only_its_partitions_of_the_index(spark, log, output, n_
         assert_rows(similar_users.lsh_query(ratings.where("user_id = 5"), output), expected)
 
 
+@pytest.mark.parametrize("n_partitions", [24], indirect=True)
+def test_a_named_user_reads_only_their_partitions_of_signatures_and_index(spark, log, output, n_partitions):
+    ratings = log(odd_tables()["ratings"])
+    similar_users.lsh_index(ratings, output)
+    expected = similar_users.lsh_query(ratings, output).where("query_id = 5 and user_id != 5").collect()
+    assert expected
+    named = frame(spark, [(5,), (5,), (None,)], "user_id bigint")
+    assert similar_users.lsh_lookup_users(frame(spark, [(987654321,)], "user_id bigint"), output).isEmpty()
+    with only_partitions_of(spark, f"{output}/index", "user_id = 5"):
+        with only_partitions_of(spark, f"{output}/signatures", "user_id = 5"):
+            assert_rows(similar_users.lsh_lookup_users(named, output), expected)
+
+
 @pytest.mark.parametrize(
     "build, add, tables",
     [
