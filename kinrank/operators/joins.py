@@ -10,15 +10,12 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FractionalType, MapType, StructType
 
-from kinrank.session import materialise
-
 # A key with more rows than this is cut into pieces of about this size.
 PIECE_ROWS = 2048
 MAX_PIECES = 16384
@@ -53,31 +50,6 @@ def lookup(
     return _salted(rows, crowded, on).join(_copied(table, crowded, on), [*on, "_piece"], how).drop("_piece")
 
 
-@contextmanager
-def repeated_lookup(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """An inner ``lookup`` of the same rows in one table after another.
-
-    When a table first is too large to broadcast, the rows are salted, partitioned and cached. Then only tables move.
-    """
-    on, keys, prepared = list(on), [*on, "_piece"], {}
-
-    def join(table: DataFrame) -> DataFrame:
-        if fits_broadcast(table):
-            return rows.join(F.broadcast(table), on)
-        if not prepared:
-            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            prepared["crowded"] = F.broadcast(materialise(_crowded_keys(rows, on, "_pieces")))
-            salted = _salted(rows, prepared["crowded"], on)
-            prepared["rows"] = salted.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
-        return prepared["rows"].join(_copied(table, prepared["crowded"], on), keys).drop("_piece")
-
-    try:
-        yield join
-    finally:
-        if "rows" in prepared:
-            prepared["rows"].unpersist()
-
-
 def lookup_packed(
     rows: DataFrame, table: DataFrame, on: Sequence[str], pack: Callable[[DataFrame, list[str]], DataFrame], tasks: int
 ) -> DataFrame:

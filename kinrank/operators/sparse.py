@@ -1,28 +1,36 @@
 """PCA and truncated SVD of the user-by-item rating matrix, where neither dimension is bounded.
 
 Both need the leading eigenvectors of ``A'A``, which is never formed. A restarted block Krylov iteration (Musco and
-Musco, 2015) multiplies a block of item vectors by ``A`` and ``A'`` with two joins and two aggregations per pass. The
+Musco, 2015) multiplies a block of item vectors by ``A`` and ``A'`` in each pass. Both products happen in one task for a
+group of users who rate much the same items, so that no user vector travels, and an item's only once per group. The
 vectors stay in tables throughout; only their inner products are collected.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.functions.vectors import times
+from kinrank.functions.vectors import flatten, from_matrix, times
+from kinrank.operators.communities import group_users
 from kinrank.operators.dense import NEGLIGIBLE_LOADING, triangular_factor
-from kinrank.operators.joins import lookup, repeated_lookup
-from kinrank.session import materialise, temporary_scratch
+from kinrank.operators.joins import lookup
+from kinrank.session import materialise, materialise_in_buckets, rolling_scratch
 
 # More vectors than are wanted are multiplied in each pass, as that saves passes where eigenvalues lie close together.
 EXTRA_VECTORS = 22
 MAX_PASSES = 60
 
+# A group has about this many ratings, and a task at most about that many. A longer profile is multiplied by joins.
+GROUP_RATINGS, TASK_RATINGS = 131_072, 1_000_000
+
 # Directions and eigenvalues below these shares of the largest are rounding noise.
 NEGLIGIBLE_DIRECTION = 1e-6
 NEGLIGIBLE_EIGENVALUE = 1e-10
@@ -50,15 +58,19 @@ def pca(ratings: DataFrame, n: int = 10, tolerance: float = 0.01) -> Eigenpairs:
     negligible is positive.
     """
     n_users = ratings.select("user_id").distinct().count()
-    values, items = _leading_eigenpairs(ratings, n, tolerance, centre_over=n_users)
+    with rolling_scratch(ratings.sparkSession) as (begin_pass, materialise_outside):
+        values, items = _iterate(_Matrix(ratings), begin_pass, n, tolerance, centre_over=n_users)
+        items = materialise_outside(items)
     return Eigenpairs(values / max(n_users - 1, 1), _with_fixed_signs(items, len(values)))
 
 
 def svd(ratings: DataFrame, n: int = 10, tolerance: float = 0.01) -> Factors:
     """Up to ``n`` singular triples of the matrix as it is, with 0 where unrated."""
-    squares, items = _leading_eigenpairs(ratings, n, tolerance)
+    with rolling_scratch(ratings.sparkSession) as (begin_pass, materialise_outside):
+        matrix = _Matrix(ratings)
+        squares, items = _iterate(matrix, begin_pass, n, tolerance)
+        users, items = materialise_outside(matrix.times(items, len(squares))), materialise_outside(items)
     values = np.sqrt(squares)
-    users = _multiply(lookup(ratings, items, ["item_id"], "inner"), len(values), "user_id")
     return Factors(values, users.withColumn("vector", times("vector", np.diag(1 / values))), items)
 
 
@@ -75,24 +87,76 @@ def _multiply(cells: DataFrame, width: int, target: str) -> DataFrame:
     return cells.groupBy(target).agg(F.expr(f"array({sums})").cast("array<double>").alias("vector"))
 
 
-def _leading_eigenpairs(ratings: DataFrame, n: int, tolerance: float, centre_over: int = 0) -> Eigenpairs:
-    cells = ratings.select("user_id", "item_id", "rating")
-    with (
-        temporary_scratch(ratings.sparkSession) as materialise_outside,
-        repeated_lookup(cells, ["item_id"]) as by_item,
-        repeated_lookup(cells, ["user_id"]) as by_user,
-    ):
+class _Matrix:
+    """Ratings packed once into groups of whole profiles, with the *routes* that say which groups need each item.
 
-        def image_of(block: DataFrame, width: int) -> DataFrame:
-            per_user = materialise(_multiply(by_item(block), width, "user_id"))
-            return _multiply(by_user(per_user), width, "item_id").withColumnRenamed("vector", "image")
+    Both are bucketed tables, so a table of items in ``n_buckets`` buckets meets its routes without a shuffle.
+    """
 
-        values, items = _iterate(ratings, image_of, n, tolerance, centre_over)
-        return Eigenpairs(values, materialise_outside(items))
+    def __init__(self, ratings: DataFrame):
+        self.cells = cells = ratings.select("user_id", "item_id", F.col("rating").cast("double"))
+        self._types, self._long = dict(cells.dtypes), None
+        long_users = materialise(cells.groupBy("user_id").count().where(F.col("count") > GROUP_RATINGS))
+        if not long_users.isEmpty():
+            self._long = materialise(lookup(cells, long_users, ["user_id"], "left_semi"))
+            cells = materialise(lookup(cells, long_users, ["user_id"], "left_anti"))
+
+        n_ratings, cores = self.cells.count(), ratings.sparkSession.sparkContext.defaultParallelism
+        self.n_buckets = max(1, min(cores, math.ceil(n_ratings / GROUP_RATINGS)), math.ceil(n_ratings / TASK_RATINGS))
+        if n_ratings > GROUP_RATINGS:
+            grouped = lookup(cells, group_users(cells, F.count("*"), GROUP_RATINGS), ["user_id"], "inner")
+        else:
+            grouped = cells.withColumn("group", F.lit(0))
+        lists = [f"{name}s array<{self._types[name]}>, {name}_places binary" for name in ("user_id", "item_id")]
+        schema = ", ".join(["group int, ratings binary", *lists])
+        packed = grouped.repartitionById(self.n_buckets, "group").groupBy("group").applyInArrow(_pack, schema)
+        self._groups = materialise_in_buckets(packed, self.n_buckets, "group")
+        routes = self._groups.select("group", F.posexplode("item_ids").alias("place", "item_id"))
+        self._routes = materialise_in_buckets(routes, self.n_buckets, "item_id")
+
+    def times(self, items: DataFrame, width: int) -> DataFrame:
+        """``(user_id, vector)``: the product of ``A`` with ``(item_id, vector)``."""
+        if not width:
+            return self.cells.select("user_id", F.array().cast("array<double>").alias("vector")).distinct()
+        users = self._in_groups(items, width, "user_id")
+        return users if self._long is None else users.union(self._long_users(items, width))
+
+    def gram_times(self, items: DataFrame, width: int) -> DataFrame:
+        """``(item_id, vector)``: the product of ``A'A`` with ``(item_id, vector)``."""
+        shares = self._in_groups(items, width, "item_id").withColumn("rating", F.lit(1.0))
+        if self._long is not None:
+            theirs = lookup(self._long, materialise(self._long_users(items, width)), ["user_id"], "inner")
+            shares = shares.union(theirs.select(*shares.columns))
+        return _multiply(shares.repartition(self.n_buckets, "item_id"), width, "item_id")
+
+    def _long_users(self, items: DataFrame, width: int) -> DataFrame:
+        return _multiply(lookup(self._long, items, ["item_id"], "inner"), width, "user_id")
+
+    def _in_groups(self, items: DataFrame, width: int, target: str) -> DataFrame:
+        def multiply(group: pa.Table, sent: pa.Table) -> pa.Table:
+            user, item = (np.frombuffer(group[f"{name}_id_places"][0].as_py(), np.int32) for name in ("user", "item"))
+            ratings, vectors = np.frombuffer(group["ratings"][0].as_py()), sent.sort_by("place")["vector"]
+            products = (np.bincount(user, ratings * column[item]) for column in flatten(vectors, width).T.copy())
+            if target == "item_id":
+                products = (np.bincount(item, ratings * column[user]) for column in products)
+            return pa.table({target: group[f"{target}s"][0].values, "vector": from_matrix(np.array(list(products)).T)})
+
+        sent = items.join(self._routes.hint("merge"), "item_id").select("group", "place", "vector")
+        met = self._groups.groupBy("group").cogroup(sent.groupBy("group"))
+        return met.applyInArrow(multiply, f"{target} {self._types[target]}, vector array<double>")
+
+
+def _pack(cells: pa.Table) -> pa.Table:
+    packed = {"group": cells["group"][:1], "ratings": [cells["rating"].to_numpy().tobytes()]}
+    for name in ("user_id", "item_id"):
+        coded = pc.dictionary_encode(cells[name].combine_chunks())
+        packed[f"{name}s"] = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
+        packed[f"{name}_places"] = [coded.indices.to_numpy().tobytes()]
+    return pa.table(packed)
 
 
 def _iterate(
-    ratings: DataFrame, image_of: Callable[[DataFrame, int], DataFrame], n: int, tolerance: float, centre_over: int
+    matrix: _Matrix, begin_pass: Callable[[], None], n: int, tolerance: float, centre_over: int = 0
 ) -> Eigenpairs:
     """The iteration. With ``centre_over`` users, columns are centred, which takes only their totals.
 
@@ -101,17 +165,20 @@ def _iterate(
     """
     block_size = width = n + EXTRA_VECTORS
     noise = F.expr(f"transform(sequence(1, {width}), k -> xxhash64(item_id, k) / pow(2, 63))")
-    rating = F.col("rating").cast("double")
-    columns = ratings.groupBy("item_id").agg(F.sum(rating).alias("total"), F.sum(rating * rating).alias("energy"))
+    rating = F.col("rating")
+    columns = matrix.cells.groupBy("item_id").agg(F.sum(rating).alias("total"), F.sum(rating * rating).alias("energy"))
     # Starting with more weight on much-rated items is a free first step towards the leading eigenvectors.
     start = F.transform(noise, lambda entry: entry * F.sqrt("energy"))
-    carried = materialise(columns.select("item_id", F.array("total").alias("kept"), start.alias("vector")))
-    n_kept = 0
+    state = columns.select("item_id", F.array("total").alias("totals"), start.alias("start"))
+    state = materialise_in_buckets(state, matrix.n_buckets, "item_id")
+    carried, vector, n_kept = F.col("totals"), F.col("start"), 0
 
     for _ in range(MAX_PASSES):
-        image = image_of(carried.drop("kept"), width)
-        features = F.concat("kept", "vector", "image").alias("features")
-        state = materialise(carried.join(image, "item_id").select("item_id", features))
+        begin_pass()
+        image = matrix.gram_times(state.select("item_id", vector.alias("vector")), width).toDF("item_id", "image")
+        features = F.concat(carried, vector, "image").alias("features")
+        state = state.join(image.hint("merge"), "item_id").select("item_id", features)
+        state = materialise_in_buckets(state, matrix.n_buckets, "item_id", in_place=True)
         step = _best_approximations(triangular_factor(state, 1 + 2 * (n_kept + width)), n_kept, width, centre_over)
 
         if (step.errors[:n] <= np.maximum(tolerance * step.values[:n], step.noise)).all():
@@ -123,7 +190,7 @@ def _iterate(
         n_kept, width = min(len(step.values), 2 * block_size), len(unsettled)
         kept = np.hstack([np.eye(len(step.vectors), 1), step.vectors[:, :n_kept], step.images[:, :n_kept]])
         block = step.residuals[:, unsettled] / step.errors[unsettled]
-        carried = state.select("item_id", times("features", kept), times("features", block)).toDF(*carried.columns)
+        carried, vector = times("features", kept), times("features", block)
     raise RuntimeError(f"no convergence to a tolerance of {tolerance} within {MAX_PASSES} passes")
 
 

@@ -66,14 +66,15 @@ def materialise(rows: DataFrame, row_group_bytes: int | None = None) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialise_in_buckets(rows: DataFrame, n_buckets: int, *key: str) -> DataFrame:
+def materialise_in_buckets(rows: DataFrame, n_buckets: int, *key: str, in_place: bool = False) -> DataFrame:
     """Like ``materialise``, into a bucketed table that Spark joins and groups on ``key`` without shuffling it.
 
-    The table is in the catalogue only until it has been opened. Its files outlast that entry.
+    The table is in the catalogue only until it has been opened. Its files outlast that entry. With ``in_place``, the
+    rows are written where they are, which suits rows whose tasks already hold a bucket each.
     """
     spark, name = rows.sparkSession, f"kinrank_scratch_{uuid.uuid4().hex}"
     n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key)
+    writer = (rows if in_place else rows.repartition(n_buckets, *key)).write.bucketBy(n_buckets, *key).sortBy(*key)
     writer.saveAsTable(name, format="parquet", path=_scratch_path(spark))
     try:
         return spark.table(name)
@@ -93,8 +94,26 @@ def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], Dat
         yield lambda rows: outside.run(materialise, rows)
     finally:
         _scratch_scope.reset(outer)
-        own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+        _remove_scratch(spark, folder)
+
+
+@contextmanager
+def rolling_scratch(spark: SparkSession) -> Iterator[tuple[Callable[[], None], Callable[[DataFrame], DataFrame]]]:
+    """``temporary_scratch`` for an iteration in which each step reads only the tables of the step before.
+
+    The block is given two functions. The first begins a step, and removes the tables of the last step but one; those
+    from before the first step stay. The second materialises a result that outlasts the block.
+    """
+    with temporary_scratch(spark) as materialise_outside:
+        folder, steps = _scratch_scope.get(), []
+
+        def begin_step() -> None:
+            if len(steps) > 1:
+                _remove_scratch(spark, steps.pop(0))
+            steps.append(f"{folder}/{uuid.uuid4().hex}")
+            _scratch_scope.set(steps[-1])
+
+        yield begin_step, materialise_outside
 
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], T], workers: int = 4) -> list[T]:
@@ -107,6 +126,11 @@ def in_parallel(spark: SparkSession, *tasks: Callable[[], T], workers: int = 4)
         pool.shutdown(cancel_futures=True)
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 def _scratch_path(spark: SparkSession) -> str:
     scope = _scratch_scope.get()
     return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
