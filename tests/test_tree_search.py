@@ -142,3 +142,15 @@ def test_users_of_many_popular_items_meet_only_their_own_taste(
     rows = [row for row in found.collect() if row.user_id in asked]
     assert_rows(spark.createDataFrame(rows, found.schema), brute_force.nearest_users(profiles, measure, 3, asked))
     assert 0 < scored_pairs.value <= sum(tiled_pairs) < len(made) ** 2 / 4
+
+
+def test_a_user_is_not_copied_for_every_few_thousand_items(spark, tiled_pairs):
+    random = np.random.default_rng(4)
+    users, items = random.normal(size=(20, 30)), random.normal(size=(30_000, 30))
+    found = search.top_items(
+        table(spark, user_id=np.arange(len(users)), factors=from_matrix(users)),
+        table(spark, item_id=np.arange(len(items)), factors=from_matrix(items)),
+        n=3,
+    )
+    assert_rows(found, ranked(users @ items.T, 3), tolerance=1e-12)
+    assert len(tiled_pairs) == 1
