@@ -36,6 +36,9 @@ FLOOR_SLACK = 1e-8
 # An element of more sets than this is crowded.
 MAX_AUDIENCE = 2048
 
+# Prefixes are joined only if all pairs that could meet in them are at most so many, or so many for every row.
+JOINED_PAIRS, JOINED_PAIRS_PER_ROW = 2_000_000, 2
+
 
 def jaccard_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(id, other_id, size, other_size, n_common, jaccard)`` for the distinct given pairs.
@@ -70,9 +73,12 @@ def nearest_sets(sets: DataFrame, n: int = 10) -> DataFrame:
     This is a top-k set join (Xiao et al., 2009). A set first verifies a few likely partners from its rarest elements,
     and the n-th score among them is its *floor*. A better partner must share one of the set's first elements, and be
     of a similar size; the higher the floor, the shorter that prefix and the narrower those sizes. A set whose prefix
-    holds a crowded element is searched by ``operators.matching`` instead, which never joins on one.
+    holds a crowded element is searched by ``operators.matching`` instead, which never joins on one. So are all sets
+    where audiences are so dense that the pairs would far outweigh the sets, as that search shuffles no pair.
     """
     sized = materialise(lookup(sets, set_sizes(sets), ["id"]))
+    if _has_dense_audiences(sized):
+        return _by_matching(sized, sized, n)
     placed = materialise(_from_rare_to_common(sized))
     is_crowded, size, remaining = F.col("audience") > MAX_AUDIENCE, F.col("size"), F.col("remaining")
     offered = as_other(placed.where(~is_crowded).select(*sized.columns, "remaining"), "element")
@@ -98,10 +104,8 @@ def nearest_sets(sets: DataFrame, n: int = 10) -> DataFrame:
 
     if extents.where("meets_crowd").isEmpty():
         return found
-    valued = sized.withColumnRenamed("size", "value")
-    asking = materialise(lookup(valued, extents.where("meets_crowd").select("id"), ["id"], "left_semi"))
-    matches = best_matches(asking, as_other(valued, "element"), TANIMOTO, n, skip_self=True)
-    return found.union(matches.withColumnRenamed("score", "jaccard").select(*NEAREST))
+    asking = materialise(lookup(sized, extents.where("meets_crowd").select("id"), ["id"], "left_semi"))
+    return found.union(_by_matching(asking, sized, n))
 
 
 def prefix_candidates(sized_sets: DataFrame, threshold: float) -> DataFrame:
@@ -144,6 +148,19 @@ def similar_pairs(
     return _for_all_copies(materialise(between.union(within)), copies.drop("size"))
 
 
+def _has_dense_audiences(sets: DataFrame) -> bool:
+    audience = F.col("count")
+    pairs = F.when(audience <= MAX_AUDIENCE, audience * (audience - 1)).otherwise(0)
+    n_rows, n_pairs = sets.groupBy("element").count().agg(F.sum(audience), F.sum(pairs)).first()
+    return bool(n_rows) and n_pairs > max(JOINED_PAIRS, JOINED_PAIRS_PER_ROW * n_rows)
+
+
+def _by_matching(asking: DataFrame, sized: DataFrame, n: int) -> DataFrame:
+    queries, targets = (side.withColumnRenamed("size", "value") for side in (asking, sized))
+    matches = best_matches(queries, as_other(targets, "element"), TANIMOTO, n, skip_self=True)
+    return matches.withColumnRenamed("score", "jaccard").select(*NEAREST)
+
+
 def _from_rare_to_common(sized_sets: DataFrame) -> DataFrame:
     """Add each element's ``audience``, and how many of its set's elements are ``remaining`` from its step on."""
     audience, split = F.count("*"), F.pmod(F.hash("element"), F.lit(HASH_SPLITS))
