@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from kinrank.operators.joins import lookup, pair_join
+from kinrank.operators.joins import lookup, narrowed, pair_join
 from tests.compare import assert_rows
 from tests.data import frame
 
@@ -38,3 +38,10 @@ def test_the_pairs_of_a_hot_key_are_complete_and_spread_over_partitions(spark, a
     pairs = pair_join(left, right, ["key"], grouped_by=["a"])
     assert sorted(pairs.collect()) == sorted(left.join(right, "key").collect())
     assert largest_partition_share(pairs) < 0.25
+
+
+def test_narrowing_broadcasts_each_key_once(spark):
+    keys = spark.range(5).selectExpr("explode(array_repeat(id, 1000)) AS id")
+    few = narrowed(spark.range(5_000_000), keys, ["id"])
+    assert_rows(few, [(key,) for key in range(5)])
+    assert "Aggregate" in few._jdf.queryExecution().optimizedPlan().toString()
