@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kinrank.functions.numeric import clamp
 from kinrank.operators import lsh
-from kinrank.operators.joins import lookup, pair_join
+from kinrank.operators.joins import fits_broadcast, lookup, pair_join
 from kinrank.operators.overlap import memberships
 from kinrank.operators.ranking import top_n
 from kinrank.operators.ratings import PAIR, answer_per_pair
@@ -23,6 +23,9 @@ MIN_VOTES = 2
 # Similarities of both signs can cancel out; below this total there is no estimate.
 MIN_TOTAL_WEIGHT = 1e-8
 
+# A task tallies the votes of at most about this many neighbours.
+NEIGHBOURS_PER_TASK = 32_768
+
 
 @dataclass(frozen=True)
 class NeighbourModel:
@@ -46,7 +49,7 @@ class NeighbourModel:
         asked = lookup(pairs, self._neighbours(), ["user_id"], "inner")
         votes = lookup(asked, self._votes(F.col("rating")), ["other_id", "item_id"], "inner")
         every_pair = self._per_size(votes.unionByName(pairs, allowMissingColumns=True))
-        return every_pair.groupBy(*self._variant, *pairs.columns).agg(self._weighted_mean().alias("score"))
+        return every_pair.groupBy(*self._variant, *pairs.columns).agg(self._weighted_mean(F.col("vote")).alias("score"))
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add ``score`` and its ``basis``: the user's ``known`` rating, the ``neighbours``' estimate, or ``none``."""
@@ -57,11 +60,11 @@ class NeighbourModel:
 
     def recommend(self, n: int) -> DataFrame:
         """The ``n`` unrated items with the best estimate: ``(user_id, rnk, item_id, score, n_raters)``."""
-        return self._best_unrated(n, F.col("rating"), self._weighted_mean(), "n_raters")
+        return self._best_unrated(n, F.col("rating"), self._weighted_mean, "n_raters")
 
     def recommend_boolean(self, n: int) -> DataFrame:
         """The same by the summed similarity of the ``n_holders`` neighbours who have the item, ignoring ratings."""
-        return self._best_unrated(n, F.lit(1.0), F.sum(F.col("sim") * F.col("vote")), "n_holders")
+        return self._best_unrated(n, F.lit(1.0), lambda vote: F.sum(F.col("sim") * vote), "n_holders")
 
     @property
     def _variant(self) -> list[str]:
@@ -79,19 +82,36 @@ class NeighbourModel:
         repeated = votes.withColumn("n_neighbours", F.explode(F.lit(list(self.sizes))))
         return repeated.withColumn("vote", F.when(F.col("closeness") <= F.col("n_neighbours"), F.col("vote")))
 
-    def _weighted_mean(self) -> Column:
-        weight = F.sum(F.when(F.isnotnull("vote"), F.col("sim")))
-        mean = F.when(F.count("vote") >= MIN_VOTES, F.try_divide(F.sum(F.col("sim") * F.col("vote")), weight))
+    def _weighted_mean(self, vote: Column) -> Column:
+        weight = F.sum(F.when(F.isnotnull(vote), F.col("sim")))
+        mean = F.when(F.count(vote) >= MIN_VOTES, F.try_divide(F.sum(F.col("sim") * vote), weight))
         if self.rating_range is None:
             return mean
         return F.when(F.abs(weight) >= MIN_TOTAL_WEIGHT, clamp(mean, *self.rating_range))
 
-    def _best_unrated(self, n: int, vote: Column, score: Column, voters: str) -> DataFrame:
-        votes = pair_join(self._neighbours(), self._votes(vote), ["other_id"], grouped_by=["user_id"])
-        votes = self._per_size(votes.join(self.profiles.select(*PAIR), PAIR, "left_anti")).where(F.isnotnull("vote"))
+    def _best_unrated(self, n: int, vote: Column, score: Callable[[Column], Column], voters: str) -> DataFrame:
+        """Votes move once, to their user. All sizes are tallied side by side there, and the rated items struck out."""
+        votes = pair_join(self._neighbours(), self._votes(vote), ["other_id"], grouped_by=["user_id"]).drop("other_id")
+        rated = self.profiles.select(*PAIR, F.lit(True).alias("is_rated"))
+        if fits_broadcast(rated):
+            votes = votes.join(F.broadcast(rated), PAIR, "left")
+        else:
+            votes = votes.unionByName(rated, allowMissingColumns=True)
+        if not (fits_broadcast(rated) and fits_broadcast(self._votes(vote))):
+            configured = int(votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            votes = votes.repartition(max(configured, self.neighbours.count() // NEIGHBOURS_PER_TASK), "user_id")
+
+        def tally(counted: Column, *label: Column) -> Column:
+            return F.struct(*label, score(counted).alias("score"), F.count(counted).cast("int").alias(voters))
+
+        tallies = [
+            tally(F.when(F.col("closeness") <= size, F.col("vote")), F.lit(size).alias("n_neighbours"))
+            for size in dict.fromkeys(self.sizes)
+        ]
+        tallies = F.array(*tallies or [tally(F.col("vote"))]).alias("tallies")
+        unrated = votes.groupBy(*PAIR).agg(tallies, F.count("is_rated").alias("n_own")).where("n_own = 0")
         per_list = [*self._variant, "user_id"]
-        tally = votes.groupBy(*per_list, "item_id").agg(score.alias("score"), F.count("*").cast("int").alias(voters))
-        best = top_n(tally.where(F.isnotnull("score")), n, per_list)
+        best = top_n(unrated.select(*PAIR, F.inline("tallies")).where(F.isnotnull("score")), n, per_list)
         return best.select(*per_list, "rnk", "item_id", "score", voters)
 
 
