@@ -39,6 +39,9 @@ MAX_AUDIENCE = 2048
 # Prefixes are joined only if all pairs that could meet in them are at most so many, or so many for every row.
 JOINED_PAIRS, JOINED_PAIRS_PER_ROW = 2_000_000, 2
 
+# A set's bitmap has this many words of 64 bits.
+BITMAP_WORDS = 2
+
 
 def jaccard_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(id, other_id, size, other_size, n_common, jaccard)`` for the distinct given pairs.
@@ -112,18 +115,23 @@ def prefix_candidates(sized_sets: DataFrame, threshold: float) -> DataFrame:
     """Sized pairs that include all those reaching the threshold, by prefix filtering (Xiao et al., 2008).
 
     With elements in order from rare to common, two sets overlap by at most what remains of either from their first
-    shared element on. So they must meet early, at a rare element, and popular elements take no part in the join.
+    shared element on. So they must meet early, at a rare element, and popular elements take no part in the join. Most
+    pairs that meet are ruled out on the spot, as their bitmaps differ too much (Sandes et al., 2020).
     """
     share = threshold / (1 + threshold) * (1 - BOUND_SLACK)
     size, other_size = F.col("size"), F.col("other_size")
     placed = _from_rare_to_common(sized_sets).drop("audience")
-    as_larger = materialise(placed.where(F.col("remaining") >= share * (1 + threshold) * size))
+    bitmaps = _bitmaps(sized_sets)
+    prefixes = materialise(placed.where(F.col("remaining") >= share * (1 + threshold) * size))
+    as_larger = materialise(lookup(prefixes, bitmaps, ["id"], "inner"))
     as_smaller = as_other(as_larger.where(F.col("remaining") >= share * 2 * size), "element")
 
     met = pair_join(as_larger, as_smaller, ["element"], grouped_by=["id"])
     in_order = (other_size < size) | ((other_size == size) & (F.col("other_id") < F.col("id")))
     within_reach = F.least("remaining", "other_remaining") >= share * (size + other_size)
-    return met.where(in_order & within_reach).select(*SIZED_PAIR).distinct()
+    flipped = sum(F.expr(f"bit_count({word} ^ other_{word})") for word in bitmaps.drop("id").columns)
+    alike = flipped <= (1 - 2 * share) * (size + other_size)
+    return met.where(in_order & within_reach & alike).select(*SIZED_PAIR).distinct()
 
 
 def similar_pairs(
@@ -161,6 +169,14 @@ def _by_matching(asking: DataFrame, sized: DataFrame, n: int) -> DataFrame:
     return matches.withColumnRenamed("score", "jaccard").select(*NEAREST)
 
 
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """Per id, words in which each element flips one bit. Two sets differ in at least as many elements as bits."""
+    bit = F.pmod(F.xxhash64("element"), F.lit(64 * BITMAP_WORDS)).cast("int")
+    flips = [f"bit_xor(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in range(BITMAP_WORDS)]
+    words = [F.expr(flip).alias(f"word_{word}") for word, flip in enumerate(flips)]
+    return materialise(sets.withColumn("bit", bit).groupBy("id").agg(*words))
+
+
 def _from_rare_to_common(sized_sets: DataFrame) -> DataFrame:
     """Add each element's ``audience``, and how many of its set's elements are ``remaining`` from its step on."""
     audience, split = F.count("*"), F.pmod(F.hash("element"), F.lit(HASH_SPLITS))
