@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 MIN_LEAF_ROWS = 3
 LEAF_RIDGE = 1.0
@@ -62,6 +65,14 @@ class Tree:
             return f"{self.value!r}D"
         return f"if({self.test.sql(prefix)}, {self.met.sql(prefix)}, {self.unmet.sql(prefix)})"
 
+    def column(self, features: Column) -> Column:
+        """``predict`` for a struct of features. Unlike deeply nested SQL, it leaves nothing in the parser's cache."""
+        if self.test is None:
+            return F.lit(self.value)
+        compare = operator.gt if self.test.above else operator.le
+        is_met = compare(features[self.test.feature], self.test.threshold)
+        return F.call_function("if", is_met, self.met.column(features), self.unmet.column(features))
+
     def paths(self) -> Iterator[tuple[Condition, ...]]:
         """The conditions that lead to each node below the root."""
         if self.test is not None:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -73,15 +73,22 @@ class Detector:
         )
 
     def _with_spans(self, docs: DataFrame) -> DataFrame:
-        margin = _balanced_sum([tree.sql("span.features.") for tree in self.trees])
-        probability = f"if(span.certain, 1D, 1 / (1 + exp(-({self.intercept!r}D + {self.slope!r}D * {margin}))))"
-        fields = f"span.kind, span.start, span.end, span.certain, {probability} as probability"
         thresholds = F.create_map(*(F.lit(part) for entry in self.thresholds.items() for part in entry))
-
-        scored = F.expr(f"transform(spans, span -> struct({fields}))")
-        chosen = F.filter(scored, lambda span: span["probability"] >= thresholds[span["kind"]])
+        chosen = F.filter(self._scored, lambda span: span["probability"] >= thresholds[span["kind"]])
         return _with_candidates(docs).withColumn("spans", _without_contained(chosen))
 
+    @cached_property
+    def _scored(self) -> Column:
+        """The candidate ``spans`` with their probabilities. Parsing the trees as SQL would tie up the driver's heap."""
+
+        def scored(span: Column) -> Column:
+            margin = _balanced_sum([tree.column(span["features"]) for tree in self.trees])
+            likelihood = 1 / (1 + F.exp(-(F.lit(self.intercept) + F.lit(self.slope) * margin)))
+            probability = F.when(span["certain"], 1.0).otherwise(likelihood).alias("probability")
+            return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "certain")), probability)
+
+        return F.transform("spans", scored)
+
 
 def fit_detector(
     examples: DataFrame,
@@ -145,10 +152,10 @@ def _candidates() -> Column:
     return describe(let(whole_text(), propose))
 
 
-def _balanced_sum(terms: list[str]) -> str:
-    """A sum in SQL whose depth grows only with the logarithm of its terms."""
+def _balanced_sum(terms: list[Column]) -> Column:
+    """A sum whose depth grows only with the logarithm of its terms."""
     half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
+    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
 
 
 def _sorted_by(spans: Column, *keys: str) -> Column:
