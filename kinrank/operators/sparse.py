@@ -31,6 +31,9 @@ MAX_PASSES = 60
 # A group has about this many ratings, and a task at most about that many. A longer profile is multiplied by joins.
 GROUP_RATINGS, TASK_RATINGS = 131_072, 1_000_000
 
+# A large state takes the columns of so many passes beside those that it has, before it is written anew.
+APPENDED_PASSES = 3
+
 # Directions and eigenvalues below these shares of the largest are rounding noise.
 NEGLIGIBLE_DIRECTION = 1e-6
 NEGLIGIBLE_EIGENVALUE = 1e-10
@@ -162,38 +165,58 @@ def _iterate(
 
     An item's state is one vector: its column total, its entries in the vectors kept so far and in their images under
     ``A'A``, then the same for the newest block. Every step combines these columns with small coefficient matrices.
+    Most passes over a large matrix write only the newest block, beside the ``stored`` columns of earlier passes. The
+    state is then the combination ``basis`` of all those columns.
     """
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        return materialise_in_buckets(rows, matrix.n_buckets, "item_id", in_place=True)
+
     block_size = width = n + EXTRA_VECTORS
     noise = F.expr(f"transform(sequence(1, {width}), k -> xxhash64(item_id, k) / pow(2, 63))")
     rating = F.col("rating")
     columns = matrix.cells.groupBy("item_id").agg(F.sum(rating).alias("total"), F.sum(rating * rating).alias("energy"))
     # Starting with more weight on much-rated items is a free first step towards the leading eigenvectors.
     start = F.transform(noise, lambda entry: entry * F.sqrt("energy"))
-    state = columns.select("item_id", F.array("total").alias("totals"), start.alias("start"))
-    state = materialise_in_buckets(state, matrix.n_buckets, "item_id")
-    carried, vector, n_kept = F.col("totals"), F.col("start"), 0
-
-    for _ in range(MAX_PASSES):
-        begin_pass()
-        image = matrix.gram_times(state.select("item_id", vector.alias("vector")), width).toDF("item_id", "image")
-        features = F.concat(carried, vector, "image").alias("features")
-        state = state.join(image.hint("merge"), "item_id").select("item_id", features)
-        state = materialise_in_buckets(state, matrix.n_buckets, "item_id", in_place=True)
-        step = _best_approximations(triangular_factor(state, 1 + 2 * (n_kept + width)), n_kept, width, centre_over)
+    stored = columns.select("item_id", F.array("total").alias("features"), start.alias("vector"))
+    block = materialise_in_buckets(stored, matrix.n_buckets, "item_id")
+    stored, kept, n_kept = block.drop("vector"), np.eye(1), 0
+
+    for number in range(MAX_PASSES):
+        block = block.select("item_id", "vector")
+        image = matrix.gram_times(block, width).toDF("item_id", "image")
+        is_appended = matrix.n_buckets > 1 and (number == 0 or number % (APPENDED_PASSES + 1) > 0)
+        if is_appended:
+            stored = _beside(_beside(stored, block, "vector"), in_place(image), "image")
+            basis = np.pad(kept, (0, 2 * width))
+            basis[-2 * width :, -2 * width :] = np.eye(2 * width)
+        else:
+            begin_pass()
+            features = F.concat(times("features", kept), "vector", "image").alias("features")
+            joined = stored.join(block.hint("merge"), "item_id").join(image.hint("merge"), "item_id")
+            stored, basis = in_place(joined.select("item_id", features)), np.eye(kept.shape[1] + 2 * width)
+        state = stored.withColumn("features", times("features", basis)) if is_appended else stored
+        step = _best_approximations(triangular_factor(state, basis.shape[1]), n_kept, width, centre_over)
 
         if (step.errors[:n] <= np.maximum(tolerance * step.values[:n], step.noise)).all():
             wanted = min(n, (step.values > step.noise).sum())
-            vectors = times("features", step.vectors[:, :wanted]).alias("vector")
-            return Eigenpairs(step.values[:wanted], state.select("item_id", vectors))
+            vectors = times("features", basis @ step.vectors[:, :wanted]).alias("vector")
+            return Eigenpairs(step.values[:wanted], stored.select("item_id", vectors))
 
         unsettled = np.flatnonzero(step.errors > step.noise)[:block_size]
         n_kept, width = min(len(step.values), 2 * block_size), len(unsettled)
-        kept = np.hstack([np.eye(len(step.vectors), 1), step.vectors[:, :n_kept], step.images[:, :n_kept]])
-        block = step.residuals[:, unsettled] / step.errors[unsettled]
-        carried, vector = times("features", kept), times("features", block)
+        kept = basis @ np.hstack([np.eye(len(step.vectors), 1), step.vectors[:, :n_kept], step.images[:, :n_kept]])
+        vector = times("features", basis @ (step.residuals[:, unsettled] / step.errors[unsettled]))
+        block = in_place(stored.select("item_id", vector.alias("vector")))
     raise RuntimeError(f"no convergence to a tolerance of {tolerance} within {MAX_PASSES} passes")
 
 
+def _beside(stored: DataFrame, more: DataFrame, column: str) -> DataFrame:
+    """Lengthen the ``features`` by a column of a table in the same buckets, which takes no shuffle."""
+    joined = stored.join(more.hint("merge"), "item_id")
+    return joined.select("item_id", F.concat("features", column).alias("features"))
+
+
 class _Approximations(NamedTuple):
     """Approximate eigenpairs. Vectors, their uncentred images and their residuals are combinations of the state."""
 
