@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kinrank.functions.vectors import flatten
 from kinrank.operators.als.model import SIDES
@@ -60,6 +62,12 @@ class Block(NamedTuple):
     sent: np.ndarray
     sent_to: np.ndarray
 
+    def only(self, places: np.ndarray) -> Block:
+        """The ratings of the ids at some ascending places, with nothing to send."""
+        theirs = np.repeat(np.isin(np.arange(len(self.ids)), places), self.counts)
+        kept = self.ids[places], self.counts[places], self.others, self.rated[theirs], self.ratings[theirs]
+        return Block(self.number, *kept, self.sent[:0], self.sent_to[:0])
+
 
 ARRAY_TYPES = dict(zip(Block._fields[1:], (np.int64, np.int32, np.int64, np.int32, np.float64, np.int32, np.int32)))
 
@@ -140,6 +148,47 @@ class Layout:
             return packed.mapInArrow(run_each, schema)
         return _meet(packed, self._delivered(sent), run, schema)
 
+    def apply_through_users(
+        self,
+        solve: Callable[[Block, np.ndarray], np.ndarray],
+        step: Callable[[Block, bool, np.ndarray], pa.RecordBatch],
+        schema: str,
+        items: Vectors,
+        width: int,
+    ) -> DataFrame:
+        """Run a step on every block of items, hot or not, with user vectors that ``solve`` makes from the ``items``.
+
+        Those vectors are never written. A user is solved at home, in the task that needs the vector, and once before
+        that if other blocks need it too. No user may be hot. Columns that a step leaves out are null.
+        """
+        for_items = _reader(items, "others")
+        no_rows = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+        def send_copies(block: Block, others: np.ndarray, _: None) -> pa.RecordBatch:
+            places, copied = np.unique(block.sent, return_inverse=True)
+            return as_parcels(block.sent_to, block.ids[block.sent], solve(block.only(places), others)[copied])
+
+        def run_all(blocks: pa.Table, sent: pa.Table) -> pa.Table:
+            blocks = blocks.rename_columns({"home": "block"})
+            known = [opened(sent.filter(pc.equal(sent["whose"], "users")), width)]
+            for block in _unpack(blocks.filter(blocks["is_user"])):
+                known.append((block.ids, solve(block, for_items(block.others, sent)).astype(np.float32)))
+            ids, vectors = map(np.concatenate, zip(*known))
+            order, rated, results = np.argsort(ids), blocks.filter(pc.invert(blocks["is_user"])), [no_rows]
+            for block, is_hot in zip(_unpack(rated), rated["is_hot"].to_pylist()):
+                users = vectors[order[ids.searchsorted(block.others, sorter=order)]]
+                results.append(pa.table(step(block, is_hot, users)))
+            return pa.concat_tables(results, promote_options="default")
+
+        sent = [self.apply("user", False, send_copies, PARCELS, items).withColumn("whose", F.lit("users"))]
+        if isinstance(items, DataFrame):
+            sent.append(items.withColumn("whose", F.lit("others")))
+        # Spark sees that a union of two tables keeps their buckets only if the column has a name of its own.
+        users, rated = (self._packed[side].withColumnRenamed("block", "home") for side in SIDES)
+        both = users.withColumn("is_user", F.lit(True)).union(rated.withColumn("is_user", F.lit(False)))
+        met = both.groupBy("home").cogroup(self._delivered(sent).groupBy("block"))
+        return met.applyInArrow(run_all, schema)
+
     def meet(
         self, side: str, sent: DataFrame, run: Callable[[Block, pa.Table], pa.RecordBatch], schema: str
     ) -> DataFrame:
@@ -193,7 +242,7 @@ def as_parcels(numbers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> pa.
     buffers = [None, pa.py_buffer(bounds * size), pa.py_buffer(np.ascontiguousarray(vectors, np.float32))]
     packed = pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary())
     listed, addressed = pa.ListArray.from_arrays(bounds.astype(np.int32), ids), numbers[firsts]
-    return pa.record_batch({"block": addressed, "is_home": addressed == numbers[0], "ids": listed, "vector": packed})
+    return pa.record_batch({"block": addressed, "is_home": addressed == numbers[:1], "ids": listed, "vector": packed})
 
 
 def opened(parcels: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,8 @@
 
 Half an iteration brings the other side's vectors to the blocks of ratings (``blocks``) and solves each id's least
 squares problem there. The normal equations of a hot id are summed piece by piece, and only the sums meet. Several ranks
-are trained in the same passes, with their vectors side by side.
+are trained in the same passes, with their vectors side by side. An explicit model of low rank takes both halves in
+one step once its user vectors are a large table, and writes those only for the iterations that are kept.
 
 Explicit problems are always solved exactly. Implicit models are wide, so between their first and last iteration they
 take a few conjugate gradient steps from the vectors before. Starting vectors depend on the id and the seed alone.
@@ -42,10 +43,14 @@ FACTORS_PER_PASS = 256
 # Fewer bytes of vectors than this are shuffled sooner than a bucketed table of them is made.
 MIN_BUCKETED_BYTES = 262_144
 
+# Up to this rank, solving a user a second time costs less than writing the vector and reading it again.
+MAX_UNWRITTEN_RANK = 16
+
 # The constants of the published SplitMix64 generator, used to turn ids into starting vectors.
 SPLITMIX_CONSTANTS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 PIECE_SUMS = "id bigint, block int, n_ratings int, sums binary, start binary"
+PARCELS_OR_SUMS = f"{PARCELS}, id bigint, n_ratings int, sums binary, start binary"
 
 # One side's parcels between half steps: fetched if they are within the session's broadcast limit, or else a table.
 _Held = pa.Table | DataFrame
@@ -115,12 +120,18 @@ class Trainer:
     def _train(self, settings: AlsSettings, ranks: Sequence[int], kept: Sequence[int]) -> DataFrame:
         width = sum(ranks)
         layout = self._laid_out(for_tables=not all(self._is_small(side, width) for side in SIDES))
+        has_many_users = not self._is_small("user", width) and self._n_bytes("user", width) >= MIN_BUCKETED_BYTES
+        is_cheap = not settings.implicit and max(ranks) <= MAX_UNWRITTEN_RANK and "user" not in self._hot_sides
+        skips_users = has_many_users and is_cheap
         with rolling_scratch(self._spark) as (begin_step, materialise_outside):
             held = {"item": self._for_users(layout, _starting_vectors(self._ids("item"), ranks, settings.seed), width)}
             snapshots = []
             for iteration in range(1, settings.iterations + 1):
                 if not snapshots:
                     begin_step()
+                if skips_users and iteration not in kept:
+                    held["item"] = self._solve_both(layout, _Problems.of(settings, ranks, held["item"]), held["item"])
+                    continue
                 improves = settings.implicit and 1 < iteration < settings.iterations
                 for side in SIDES:
                     others, start = held[other_side(side)], held[side] if improves else None
@@ -134,25 +145,44 @@ class Trainer:
         self, layout: Layout, side: str, problems: _Problems, others: _Held, start: _Held | None = None
     ) -> _Held:
         with ExitStack() as cleanup:
-
-            def sent(parcels: _Held | None) -> Vectors | None:
-                if not isinstance(parcels, pa.Table):
-                    return parcels
-                ids, matrix = opened(parcels, problems.width)
-                order = np.argsort(ids)
-                shared = self._spark.sparkContext.broadcast((ids[order], matrix[order]))
-                cleanup.callback(shared.destroy)
-                return shared
-
+            sent = partial(self._sent, width=problems.width, cleanup=cleanup)
             apply = partial(layout.apply, side, others=sent(others), own=sent(start))
             with_copies = other_side(side) in layout.sides and not self._is_small(side, problems.width)
             solved = problems.solve_ordinary(partial(apply, False), with_copies)
             if side in self._hot_sides:
-                solved = solved.union(problems.solve_hot(partial(apply, True), with_copies))
+                solved = solved.union(problems.solve_hot(apply(True, problems.sum_pieces, PIECE_SUMS), with_copies))
             if with_copies and self._n_bytes(side, problems.width) >= MIN_BUCKETED_BYTES:
                 return layout.keep_in_place(solved)
             return self._held(side, solved, problems.width)
 
+    def _solve_both(self, layout: Layout, problems: _Problems, items: _Held) -> _Held:
+        """The item vectors of the next explicit iteration from those of the last."""
+        with_copies = not self._is_small("item", problems.width)
+
+        def step(block: Block, is_hot: bool, users: np.ndarray) -> pa.RecordBatch:
+            if is_hot:
+                return problems.sum_pieces(block, users, None)
+            return parcels_from(block, problems.solve_block(block, users), with_copies)
+
+        with ExitStack() as cleanup:
+            sent = self._sent(items, problems.width, cleanup)
+            rows = layout.apply_through_users(problems.solve_block, step, PARCELS_OR_SUMS, sent, problems.width)
+            rows = layout.keep_in_place(rows)
+        solved = rows.where(F.isnotnull("is_home")).drop("id", "n_ratings", "sums", "start")
+        if "item" in self._hot_sides:
+            pieces = rows.where(F.isnull("is_home")).select("id", "block", "n_ratings", "sums", "start")
+            solved = solved.unionByName(problems.solve_hot(pieces, with_copies), allowMissingColumns=True)
+        return solved if with_copies else solved.drop("home").toArrow()
+
+    def _sent(self, parcels: _Held | None, width: int, cleanup: ExitStack) -> Vectors | None:
+        if not isinstance(parcels, pa.Table):
+            return parcels
+        ids, matrix = opened(parcels, width)
+        order = np.argsort(ids)
+        shared = self._spark.sparkContext.broadcast((ids[order], matrix[order]))
+        cleanup.callback(shared.destroy)
+        return shared
+
     def _ids(self, side: str) -> DataFrame:
         return self._counts.where(F.col("side") == side).drop("side")
 
@@ -238,25 +268,28 @@ class _Problems(NamedTuple):
         problems = [LeastSquares.of(replace(settings, rank=len(gram)), gram) for gram in grams]
         return cls(list(zip(problems, columns)), sum(ranks))
 
+    def solve_block(self, block: Block, others: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+        solved = [
+            problem.solve_each(block.counts, block.ratings, block.rated, _part(others, own), _part(start, own))
+            for problem, own in self.each
+        ]
+        return np.hstack(solved)
+
     def solve_ordinary(self, apply: Callable[..., DataFrame], with_copies: bool) -> DataFrame:
         def solve(block: Block, others: np.ndarray, start: np.ndarray | None) -> pa.RecordBatch:
-            solved = [
-                problem.solve_each(block.counts, block.ratings, block.rated, _part(others, own), _part(start, own))
-                for problem, own in self.each
-            ]
-            return parcels_from(block, np.hstack(solved), with_copies)
+            return parcels_from(block, self.solve_block(block, others, start), with_copies)
 
         return apply(solve, PARCELS)
 
-    def solve_hot(self, apply: Callable[..., DataFrame], with_copies: bool) -> DataFrame:
+    def solve_hot(self, sums: DataFrame, with_copies: bool) -> DataFrame:
         def solve(key: tuple[pa.Scalar, ...], pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vector, numbers = self._solve_pieces(pieces)
             numbers = np.array(sorted(numbers)[: None if with_copies else 1], np.int32)
             yield as_parcels(numbers, np.full(len(numbers), key[0].as_py()), np.tile(vector, (len(numbers), 1)))
 
-        return apply(self._sum_pieces, PIECE_SUMS).groupBy("id").applyInArrow(solve, PARCELS)
+        return sums.groupBy("id").applyInArrow(solve, PARCELS)
 
-    def _sum_pieces(self, block: Block, others: np.ndarray, start: np.ndarray | None) -> pa.RecordBatch:
+    def sum_pieces(self, block: Block, others: np.ndarray, start: np.ndarray | None) -> pa.RecordBatch:
         def sums_of(run: slice) -> bytes:
             ratings, rated = block.ratings[run], others[block.rated[run]]
             return b"".join(problem.brief_sums(ratings, _part(rated, own)).tobytes() for problem, own in self.each)
