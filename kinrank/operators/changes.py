@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.operators.joins import narrowed
+from kinrank.operators.joins import join_batch, narrowed
 
 
 def with_previous(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -26,5 +26,5 @@ def with_outcome(after: DataFrame, before: DataFrame, key: Sequence[str]) -> Dat
 
 def with_change(rows: DataFrame, changes: DataFrame, key: Sequence[str], name: str, unchanged: Any) -> DataFrame:
     """Add the column ``name`` of a batch's ``changes`` to all rows of a table; the others get ``unchanged``."""
-    joined = rows.join(changes.select(*key, name), list(key), "left")
+    joined = join_batch(rows, changes.select(*key, name), key, "left")
     return joined.select(*rows.columns, F.nvl(name, F.lit(unchanged)).alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from kinrank.operators.communities import group_users
-from kinrank.operators.joins import fits_broadcast, lookup, narrowed, pair_join
+from kinrank.operators.joins import fits_broadcast, lookup, pair_join, sifted
 from kinrank.operators.overlap import as_other
 from kinrank.operators.ratings import PAIR
 from kinrank.session import materialise
@@ -86,7 +86,7 @@ def revisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def revised_pairs(pairs: DataFrame, additions: DataFrame) -> DataFrame:
     """The rows of a pair table that result from adding a table of ``revisions``, with their ``OLD_SUMS`` or zeros."""
-    old = narrowed(pairs, additions, ITEM_PAIR).select(*ITEM_PAIR, "n", "sum_diff").toDF(*ITEM_PAIR, *OLD_SUMS)
+    old = sifted(pairs, additions, ITEM_PAIR).select(*ITEM_PAIR, "n", "sum_diff").toDF(*ITEM_PAIR, *OLD_SUMS)
     joined = additions.join(old, ITEM_PAIR, "left").fillna(0, OLD_SUMS)
     totals = joined.withColumns({name: F.col(name) + F.col(f"old_{name}") for name in ("n", "sum_diff")})
     return _with_mean(totals).select(*PAIR_TABLE_COLUMNS, *OLD_SUMS)

@@ -8,10 +8,13 @@ that is run again sends every row to the same place.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FractionalType, MapType, StructType
@@ -23,6 +26,9 @@ MAX_PIECES = 16384
 # The list of crowded keys is broadcast, so it is bounded. A key beyond the list holds under 0.01% of the rows.
 MAX_CROWDED_KEYS = 10_000
 
+# A sieve has a word of 64 bits for so many keys, up to 32 MB in all. A key sets this many bits of one word.
+KEYS_PER_WORD, MAX_SIEVE_WORDS, BITS_PER_KEY = 10, 1 << 22, 2
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The bytes that ``spark.sql.autoBroadcastJoinThreshold`` allows."""
@@ -68,6 +74,21 @@ def narrowed(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return table.join(F.broadcast(keys.distinct()), list(on), "left_semi").select(*table.columns)
 
 
+def sifted(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``narrowed``, also for a batch that is too large to broadcast. That is read at once, to make a sieve of it."""
+    may_match = _sieve(table, keys, list(on))
+    return narrowed(table, keys, on) if may_match is None else table.where(may_match)
+
+
+def join_batch(table: DataFrame, batch: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A ``left`` or ``left_anti`` join of a large table to a batch, in which rows that cannot match stay in place."""
+    on = list(on)
+    may_match = _sieve(table, batch, on)
+    if may_match is None:
+        return table.join(batch, on, how)
+    return table.where(may_match).join(batch, on, how).unionByName(table.where(~may_match), allowMissingColumns=True)
+
+
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], grouped_by: Sequence[str]) -> DataFrame:
     """A many-to-many inner join, whose output may be far larger than its inputs.
 
@@ -104,6 +125,35 @@ def gathered(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return sized.repartition(*on, _own_piece(rows, "_pieces")).select(*rows.columns)
 
 
+def _sieve(table: DataFrame, keys: DataFrame, on: list[str]) -> Column | None:
+    """A test that every row with one of the keys passes, and few others: a blocked Bloom filter (Putze et al., 2007).
+
+    There is none where a side can be broadcast, where equal keys may hash differently, or where most rows would pass.
+    """
+    keys = keys.select(*on)
+    if fits_broadcast(table) or fits_broadcast(keys) or keys.dtypes != table.select(*on).dtypes:
+        return None
+    n_keys = keys.count()
+    if n_keys > 64 * MAX_SIEVE_WORDS or 2 * n_keys > table.count():
+        return None
+
+    n_words, hashed = min(math.ceil((n_keys + 1) / KEYS_PER_WORD), MAX_SIEVE_WORDS), F.xxhash64(*on)
+    place = F.pmod(F.shiftright(hashed, 6 * BITS_PER_KEY), F.lit(n_words)).cast("int")
+    one = F.lit(1).cast("bigint")
+    shifts = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY))
+    mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), (F.call_function("shiftleft", one, by) for by in shifts))
+    places, bits = keys.groupBy(place).agg(F.bit_or(mask)).toArrow().columns
+    words = np.zeros(n_words, np.int64)
+    words[places.to_numpy()] = bits.to_numpy()
+    shared = table.sparkSession.sparkContext.broadcast(words)
+
+    @F.arrow_udf("bigint")
+    def word_at(places: pa.Array) -> pa.Array:
+        return pa.array(shared.value[places.to_numpy()])
+
+    return word_at(place).bitwiseAND(mask) == mask
+
+
 def _crowded_keys(rows: DataFrame, on: list[str], pieces: str) -> DataFrame:
     counts = rows.groupBy(*on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > PIECE_ROWS)
     largest = counts.orderBy(F.desc("_rows"), *on).limit(MAX_CROWDED_KEYS)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.functions.numeric import is_finite
-from kinrank.operators.joins import lookup, narrowed
+from kinrank.operators.joins import lookup, narrowed, sifted
 from kinrank.operators.ranking import latest
 from kinrank.session import materialise
 
@@ -61,7 +61,7 @@ def to_boolean(ratings: DataFrame) -> DataFrame:
 
 def winning_votes(stored: DataFrame, batch: DataFrame, order: tuple[str, ...] = VOTE_ORDER) -> DataFrame:
     """The current ratings of a batch that are new or beat the stored ones, with the ``old_rating`` they replace."""
-    old = narrowed(stored, batch, PAIR)
+    old = sifted(stored, batch, PAIR)
     old = old.select(*PAIR, F.col("rating").alias("old_rating"), F.struct(*order).alias("old_order"))
     joined = batch.join(old, PAIR, "left")
     return joined.where(F.isnull("old_rating") | (F.struct(*order) > F.col("old_order"))).drop("old_order")

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinrank.operators.joins import join_batch
 from kinrank.session import dropping_shuffles, in_parallel
 from kinrank.sources.files import Files
 
@@ -218,7 +219,7 @@ class KeyedTable(StoredTable):
         if self._files.exists(self._marker("")):
             keys = new.select(*self._key) if clear is None else new.select(*self._key).union(clear.select(*self._key))
             touched = _partitions_of(keys, description)
-            merged = new.unionByName(self._scan(description, touched).join(keys, self._key, "left_anti"))
+            merged = new.unionByName(join_batch(self._scan(description, touched), keys, self._key, "left_anti"))
         self._write(merged, f"{draft}/merged", description)
         # A partition that has lost all its rows is replaced by an empty one.
         for number in touched:
