@@ -211,7 +211,9 @@ class Layout:
         """An item joins the block that has half of its ratings or more, so it is at most twice that of the users."""
         homes = group_users(cells.where("not user_is_hot"), F.count("*"), n_ratings / self._n_blocks)
         placed = lookup(cells, homes.toDF("user_id", "user_home"), ["user_id"])
-        placed = placed.withColumn("piece", F.when(F.col("item_is_hot"), self._hashed("user_id")))
+        # Without hot items a null piece would be a constant, for which Spark shuffles again before each window.
+        piece = F.when(F.col("item_is_hot"), self._hashed("user_id")).otherwise(self._hashed("item_id"))
+        placed = placed.withColumn("piece", piece)
         item = ["item_id", "piece"]
         per_item, per_home = Window.partitionBy(*item), Window.partitionBy(*item, "user_home")
         counted = placed.repartition(*item).withColumn("n_here", F.count("user_home").over(per_home))
