@@ -57,17 +57,26 @@ def verify(sized: DataFrame, sets: DataFrame, queries: DataFrame | None = None)
     Two small sets are intersected as arrays. A large set is never gathered; its partner's elements are looked up in it.
     """
     both_small = F.greatest("size", "other_size") <= SMALL_SET
-    asking = None if queries is None else _small_sets(queries)
-    packed = attach_to_both(sized.where(both_small), _small_sets(sets), asking)
-    n_common = F.nvl(F.array_size(F.array_intersect("elements", "other_elements")), F.lit(0))
-    counted = packed.select(*SIZED_PAIR, n_common.cast("bigint").alias("n_common"))
+    asking = None if queries is None else small_sets(queries)
+    counted = verify_arrays(attach_to_both(sized.where(both_small), small_sets(sets), asking), *SIZED_PAIR)
 
     others = sized.where(~both_small)
     if not others.isEmpty():
         shared = shared_by(others, sets, queries).unionByName(others, allowMissingColumns=True)
-        counted = counted.union(shared.groupBy(*SIZED_PAIR).agg(F.count("element")))
-    union_size = F.col("size") + F.col("other_size") - F.col("n_common")
-    return counted.withColumn("jaccard", F.try_divide("n_common", union_size))
+        counted = counted.union(_with_index(shared.groupBy(*SIZED_PAIR).agg(F.count("element").alias("n_common"))))
+    return counted
+
+
+def verify_arrays(pairs: DataFrame, *kept: str) -> DataFrame:
+    """Some columns of sized pairs that carry ``elements`` and ``other_elements``, with ``n_common`` and ``jaccard``."""
+    n_common = F.nvl(F.array_size(F.array_intersect("elements", "other_elements")), F.lit(0))
+    return _with_index(pairs.withColumn("n_common", n_common.cast("bigint"))).select(*kept, "n_common", "jaccard")
+
+
+def small_sets(sets: DataFrame) -> DataFrame:
+    """``(id, elements)`` for the sets that may be held in an array."""
+    large = set_sizes(sets).where(F.col("size") > SMALL_SET).select("id")
+    return lookup(sets, large, ["id"], "left_anti").groupBy("id").agg(F.collect_list("element").alias("elements"))
 
 
 def nearest_sets(sets: DataFrame, n: int = 10) -> DataFrame:
@@ -205,6 +214,6 @@ def _for_all_copies(leader_pairs: DataFrame, copies: DataFrame) -> DataFrame:
     return once.select(F.least(*ID_PAIR).alias("id"), F.greatest(*ID_PAIR).alias("other_id"), "n_common", "jaccard")
 
 
-def _small_sets(sets: DataFrame) -> DataFrame:
-    large = set_sizes(sets).where(F.col("size") > SMALL_SET).select("id")
-    return lookup(sets, large, ["id"], "left_anti").groupBy("id").agg(F.collect_list("element").alias("elements"))
+def _with_index(counted: DataFrame) -> DataFrame:
+    union_size = F.col("size") + F.col("other_size") - F.col("n_common")
+    return counted.withColumn("jaccard", F.try_divide("n_common", union_size))

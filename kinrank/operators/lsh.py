@@ -10,6 +10,7 @@ the searches that verify their candidates avoid pairing such a bucket in full by
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.operators import grid, jaccard, minhash
-from kinrank.operators.joins import lookup, pair_join
+from kinrank.operators.joins import fits_broadcast, lookup, pair_join
 from kinrank.operators.matching import best_matches
 from kinrank.operators.overlap import ID_PAIR, as_other, attach_to_both
 from kinrank.operators.ranking import top_n
@@ -30,6 +31,9 @@ BUCKET = ["band", "bucket"]
 # Up to this many members, a bucket's pairs are simply all verified.
 SMALL_BUCKET = 1024
 
+# A task verifies the buckets of about this many entries of an index.
+ENTRIES_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -87,9 +91,11 @@ def nearest_sets(
     asked = index if queries is None else materialise(banding.index(_sign_with_size(queries, banding)))
     crowded = _crowded_buckets(index)
 
-    met = pair_join(asked, as_other(lookup(index, crowded, BUCKET, "left_anti"), *BUCKET), BUCKET, grouped_by=["id"])
-    pairs = materialise(met.where(F.col("id") != F.col("other_id")).select(*jaccard.SIZED_PAIR).distinct())
-    found = jaccard.verify(pairs, sets, queries).select(*ID_PAIR, "n_common", "jaccard")
+    ordinary = lookup(index, crowded, BUCKET, "left_anti")
+    if queries is None and not fits_broadcast(sets):
+        found = _best_in_buckets(ordinary, sets, n, n_entries=index.count())
+    else:
+        found = _verified(pair_join(asked, as_other(ordinary, *BUCKET), BUCKET, grouped_by=["id"]), sets, queries)
 
     if not crowded.isEmpty():
         # A query asks once per crowded bucket, under a number of its own, and may find itself.
@@ -99,8 +105,8 @@ def nearest_sets(
         targets = _bucket_contents(sets, lookup(index, crowded, BUCKET, "left_semi"), "id")
         matches = best_matches(asking, as_other(targets, "element"), TANIMOTO, n + 1).withColumnRenamed("id", "ask")
         matches = matches.join(askers.select("ask", "id"), "ask").where(F.col("id") != F.col("other_id"))
-        found = found.union(matches.select(*ID_PAIR, "n_common", "score")).distinct()
-    best = top_n(found, n, ["id"], score="jaccard", ties="other_id")
+        found = found.union(matches.select(*ID_PAIR, "n_common", "score"))
+    best = top_n(found.repartition("id").distinct(), n, ["id"], score="jaccard", ties="other_id")
     return best.select("id", "rnk", "other_id", "n_common", "jaccard")
 
 
@@ -132,6 +138,30 @@ def band_sweep(
     return summary.select(width, F.ceil(n_hashes / width).cast("int").alias("n_bands"), *summary.columns[1:])
 
 
+def _verified(met: DataFrame, sets: DataFrame, queries: DataFrame | None = None) -> DataFrame:
+    pairs = materialise(met.where(F.col("id") != F.col("other_id")).select(*jaccard.SIZED_PAIR).distinct())
+    return jaccard.verify(pairs, sets, queries).select(*ID_PAIR, "n_common", "jaccard")
+
+
+def _best_in_buckets(entries: DataFrame, sets: DataFrame, n: int, n_entries: int) -> DataFrame:
+    """Verified pairs that include each set's ``n`` best of every bucket; a pair may come once per band.
+
+    A small set travels once to each of its buckets instead of once to each partner, and only the best pairs leave.
+    """
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * math.ceil((n_entries + 1) / ENTRIES_PER_TASK / cores)
+    filled = entries.join(jaccard.small_sets(sets).hint("merge"), "id").repartition(n_tasks, *BUCKET)
+    met = filled.join(as_other(filled, *BUCKET).hint("merge"), BUCKET).where(F.col("id") != F.col("other_id"))
+    scored = jaccard.verify_arrays(met, *BUCKET, *ID_PAIR)
+    found = top_n(scored, n, [*BUCKET, "id"], score="jaccard", ties="other_id").drop(*BUCKET, "rnk")
+
+    large = entries.where(F.col("size") > jaccard.SMALL_SET)
+    if large.isEmpty():
+        return found
+    theirs = pair_join(large, as_other(entries, *BUCKET), BUCKET, grouped_by=["id"]).select(*jaccard.SIZED_PAIR)
+    return found.union(_verified(theirs.union(theirs.select("other_id", "id", "other_size", "size")), sets))
+
+
 def _band_starts(width: Column) -> Column:
     return F.sequence(F.lit(1), F.size("signature"), width)
 
