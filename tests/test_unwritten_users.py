@@ -25,7 +25,8 @@ def test_user_vectors_are_written_once_and_give_the_same_factors(spark, as_if_la
     n_written, keep_in_place = [], blocks.Layout.keep_in_place
 
     def noted(layout, parcels):
-        plan = parcels._jdf.queryExecution().executedPlan().initialPlan()
+        plan = parcels._jdf.queryExecution().executedPlan()
+        plan = plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
         assert not any("ratings" in columns for columns in exchanged_columns(plan))
         stored = keep_in_place(layout, parcels)
         n_written.append(stored.where("is_home").selectExpr("sum(size(ids))").first()[0])
