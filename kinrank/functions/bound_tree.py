@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple, Protocol
 
@@ -127,14 +127,30 @@ def best_pairs(
     tree = Tree.grow(space, targets, max(space.leaf_size, 4 * n))
     leaves = tree.leaves(targets)
     tree = tree._replace(extents=tree.measure(targets, leaves))
-    members, bars = _rows_by(leaves), _rows_by(leaves[barred[1]])
 
-    homes = np.where(floors == NO_FLOOR, tree.homes(queries, n), -1)
-    best, floors = np.repeat(floors[:, None], n, axis=1), floors.copy()
+    homes, floors = np.where(floors == NO_FLOOR, tree.homes(queries, n), -1), floors.copy()
     further = ((leaf, rows[homes[rows] != leaf]) for leaf, rows in tree.within_reach(queries, floors))
+    return best_visited(space, queries, targets, n, floors, barred, leaves, chain(_rows_by(homes).items(), further))
+
+
+def best_visited(
+    space: Space,
+    queries: np.ndarray,
+    targets: np.ndarray,
+    n: int,
+    floors: np.ndarray,
+    barred: np.ndarray,
+    leaves: np.ndarray,
+    visits: Iterable[tuple[int, np.ndarray]],
+) -> tuple[Pairs, np.ndarray]:
+    """``best_pairs`` for targets that are filed under ``leaves``, from the ``visits`` of ascending queries to a leaf.
 
+    The ``floors`` are raised in place, so that each visit can be chosen by what the earlier ones found.
+    """
+    members, bars = _rows_by(leaves), _rows_by(leaves[barred[1]])
+    best = np.repeat(floors[:, None], n, axis=1)
     contenders, n_held = [Pairs(leaves[:0], leaves[:0], floors[:0])], 0
-    for leaf, visitors in chain(_rows_by(homes).items(), further):
+    for leaf, visitors in visits:
         if leaf not in members:
             continue
         own, step = members[leaf], max(1, SLICE_PAIRS // len(members[leaf]))

@@ -1,17 +1,36 @@
-"""Exactly the items with the highest dot product for every user, from a cone tree (Ram and Gray, 2012).
+"""Exactly the items with the highest dot product for every user, from their lengths and a cone tree.
 
-Items are clustered by direction and length, so that each node of the tree is a cone: an axis, the widest angle between
-it and an item, and a range of lengths. A dot product is the two lengths times the cosine of their angle, and no item
-of a cone is at a smaller angle to the user than the cone's edge is. That bounds the scores of all its items at once.
-Explicit models are pruned mostly by length, and implicit ones by angle. ``operators.tree_search`` does the search.
+A dot product is the two lengths times the cosine of their angle. So a user first goes through the items of a large
+catalogue from the longest down, and is *settled* once the rest are too short to reach the n-th score (Teflioudi et al.,
+2015). A bounded number of the longest items is broadcast for this, which settles most users of an explicit model.
+
+The other users search a cone tree of all items (Ram and Gray, 2012), in ``operators.tree_search``. Items are clustered
+by direction and length, so that each node is a cone: an axis, the widest angle between it and an item, and a range of
+lengths. No item of a cone is at a smaller angle to the user than the cone's edge is, which bounds all its scores.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kinrank.functions.bound_tree import NO_FLOOR, best_visited
+from kinrank.functions.vectors import flatten, norm
+from kinrank.operators.joins import lookup
 from kinrank.operators.tree_search import best_targets
+from kinrank.session import materialise
+
+# The tree of a catalogue with up to this many items is quickly grown, so their lengths are not looked at first.
+SMALL_CATALOGUE = 4096
+
+# The longest items that are broadcast have at most this many numbers, and are scored in bands of this many items.
+LONGEST_NUMBERS, BAND_ITEMS = 1 << 21, 512
 
 # In clustering, a length that is greater by 1% counts like this many hundredths of a radian.
 LENGTH_WEIGHT = 4.0
@@ -28,7 +47,10 @@ def top_items(users: DataFrame, items: DataFrame, n: int, exclude: DataFrame | N
     queries = users.select("user_id", "factors").toDF("id", "vector")
     targets = items.select("item_id", "factors").toDF("other_id", "vector")
     barred = None if exclude is None else exclude.select("user_id", "item_id").toDF("id", "other_id")
-    found = best_targets(queries, targets, Cones(), n, barred)
+    if (n_targets := targets.count()) <= SMALL_CATALOGUE:
+        found = best_targets(queries, targets, Cones(), n, barred)
+    else:
+        found = _longest_first(queries, targets, n_targets, n, barred)
     return found.select("id", "rnk", "other_id", "score").toDF("user_id", "rnk", "item_id", "score")
 
 
@@ -57,6 +79,76 @@ class Cones:
         return queries @ centres[:, :-1].T * np.exp(centres[:, -1] / LENGTH_WEIGHT)
 
 
+class _Longest(NamedTuple):
+    """Some items in the order of their ids, each in a band. No other is longer than ``cut``; None if there is none."""
+
+    ids: pa.Array
+    vectors: np.ndarray
+    bands: np.ndarray
+    band_lengths: np.ndarray
+    cut: float | None
+
+    @classmethod
+    def of(cls, targets: pa.Table, width: int, cut: float | None) -> _Longest:
+        targets = targets.sort_by("other_id")
+        vectors = flatten(targets["vector"], width)
+        lengths, bands = np.linalg.norm(vectors, axis=1), np.empty(len(vectors), np.int32)
+        order = np.argsort(-lengths, stable=True)
+        bands[order] = np.arange(len(order)) // BAND_ITEMS
+        return cls(targets["other_id"].combine_chunks(), vectors, bands, lengths[order[::BAND_ITEMS]], cut)
+
+    def search(self, batch: pa.RecordBatch, n: int) -> Iterator[pa.RecordBatch]:
+        """The lists of the settled users of ``(id, vector, barred)``, and the ``vector`` of every other user."""
+        queries, floors = flatten(batch["vector"], self.vectors.shape[1]), np.full(len(batch), NO_FLOOR)
+        reach, barred = np.linalg.norm(queries, axis=1) * (1 + BOUND_SLACK), batch["barred"]
+        places = np.array([pc.list_parent_indices(barred), self.ids.to_numpy(False).searchsorted(flatten(barred))])
+        visits = ((band, np.flatnonzero(reach * length >= floors)) for band, length in enumerate(self.band_lengths))
+        pairs, ranks = best_visited(Cones(), queries, self.vectors, n, floors, places, self.bands, visits)
+
+        is_settled = np.full(len(batch), True) if self.cut is None else floors > reach * self.cut
+        lists = {"id": batch["id"].take(pairs.query), "other_id": self.ids.take(pairs.target), "score": pairs.score}
+        parts = pa.table(lists | {"rnk": ranks}).filter(is_settled[pairs.query]), pa.table(batch).filter(~is_settled)
+        yield from pa.concat_tables(parts, promote_options="default").drop_columns("barred").to_batches()
+
+
+def _longest_first(
+    queries: DataFrame, targets: DataFrame, n_targets: int, n: int, barred: DataFrame | None
+) -> DataFrame:
+    """``best_targets``, in which only the queries that the longest targets do not settle go on to the tree."""
+    if n < 1:
+        raise ValueError(f"n must be at least 1, not {n}")
+    width, longest, cut = len(targets.first()["vector"]), targets, None
+    if (share := LONGEST_NUMBERS / width / n_targets) < 1:
+        length = norm(F.col("vector"))
+        (cut,) = targets.select(length.alias("length")).approxQuantile("length", [1 - 0.9 * share], 0.1 * share)
+        longest = materialise(targets.where(length > cut))
+    shared = queries.sparkSession.sparkContext.broadcast(_Longest.of(longest.toArrow(), width, cut))
+
+    id_type, other_type = dict(queries.dtypes)["id"], dict(targets.dtypes)["other_id"]
+    if barred is None:
+        asking = queries.withColumn("barred", F.lit(None).cast(f"array<{other_type}>"))
+    else:
+        among_longest = barred.join(F.broadcast(longest.select("other_id")), "other_id", "left_semi")
+        lists = among_longest.groupBy("id").agg(F.collect_set("other_id").alias("barred"))
+        asking = queries.join(lists.hint("merge"), "id", "left")
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (found for batch in batches for found in shared.value.search(batch, n))
+
+    schema = f"id {id_type}, other_id {other_type}, score double, rnk int, vector array<double>"
+    found = asking.withColumn("vector", F.col("vector").cast("array<double>")).mapInArrow(search, schema)
+    if cut is None:
+        return found.drop("vector")
+    found = materialise(found)
+    settled, unsettled = found.where(F.isnotnull("rnk")).drop("vector"), found.where(F.isnull("rnk"))
+    if unsettled.isEmpty():
+        return settled
+    unsettled = materialise(unsettled.select("id", "vector"))
+    if barred is not None:
+        barred = materialise(lookup(barred, unsettled.select("id"), ["id"], "left_semi"))
+    return settled.unionByName(best_targets(unsettled, targets, Cones(), n, barred))
+
+
 def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors and lengths. A zero vector stays zero, and so is at right angles to everything."""
     lengths = np.linalg.norm(vectors, axis=1)
