@@ -22,6 +22,18 @@ def norm(vector: Column) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
+def compact(vector: Column) -> Column:
+    """A vector for a shuffle: in single precision if that loses nothing, as with trained factors, or else as it is."""
+    single = vector.cast("array<float>")
+    is_single = single.cast("array<double>") == vector
+    return F.struct(F.when(is_single, single).alias("single"), F.when(~is_single, vector).alias("double"))
+
+
+def expanded(compacted: Column) -> Column:
+    """The vector that ``compact`` was given."""
+    return F.coalesce(compacted["single"].cast("array<double>"), compacted["double"])
+
+
 def flatten(lists: pa.Array | pa.ChunkedArray, *shape: int) -> np.ndarray:
     """The values of all non-null Arrow lists, end to end, as an array of items with the given shape."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(-1, *shape)
