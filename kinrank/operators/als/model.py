@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinrank.functions.vectors import compact, dot, expanded
 from kinrank.operators.als.search import top_items
-from kinrank.operators.joins import lookup, narrowed
+from kinrank.operators.joins import lookup, sifted
 
 SIDES = ("user", "item")
 
@@ -63,7 +63,7 @@ class FactorModel:
         """Add ``score`` to rows naming a user and an item; null if either was not in training."""
         rows = pairs
         for side in SIDES:
-            vectors = narrowed(self.vectors(side), pairs, [f"{side}_id"])
+            vectors = sifted(self.vectors(side), pairs, [f"{side}_id"])
             vectors = vectors.withColumn(f"_{side}", compact(F.col("factors"))).drop("factors")
             rows = lookup(rows, vectors, [*self.variant, f"{side}_id"], keys_as_in=pairs)
         return rows.select(*pairs.columns, dot(expanded(F.col("_user")), expanded(F.col("_item"))).alias("score"))

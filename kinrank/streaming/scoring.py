@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.operators.joins import narrowed
+from kinrank.operators.joins import sifted
 from kinrank.operators.ratings import PAIR
 from kinrank.plans import factors, slope_one
 from kinrank.session import materialise
@@ -46,7 +46,7 @@ def _answer_once(requests: DataFrame, output: str, answer: Callable[[DataFrame],
     def append(rows: DataFrame, batch: MicroBatch) -> None:
         answers = Table(rows.sparkSession, f"{output}/answers", looked_up_by=REQUEST)
         asked = rows.dropDuplicates(REQUEST)
-        answered = narrowed(answers.read_if_any(like=rows), asked, REQUEST)
+        answered = sifted(answers.read_if_any(like=rows), rows, REQUEST)
         answers.append(answer(materialise(asked.join(answered, REQUEST, "left_anti"))), batch.name)
 
     run_stream(requests.select(*REQUEST, *PAIR), output, append, every)

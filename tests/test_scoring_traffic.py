@@ -31,3 +31,8 @@ def test_vectors_of_single_precision_travel_in_it(spark, as_if_large):
     vectors, ids = random.normal(size=(2, 2000, 40)), (np.arange(2000), random.permutation(2000))
     in_double = scoring_traffic(spark, *vectors, *ids)
     assert scoring_traffic(spark, *vectors.astype(np.float32), *ids) < 0.65 * in_double
+
+
+def test_a_batch_too_large_to_broadcast_leaves_the_other_vectors_in_place(spark, as_if_large):
+    vectors, ids = np.random.default_rng(9).normal(size=(2, 4000, 40)), np.arange(0, 4000, 40)
+    assert scoring_traffic(spark, *vectors, ids, ids[::-1]) < vectors.nbytes / 5
