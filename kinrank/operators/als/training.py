@@ -107,7 +107,7 @@ class Trainer:
             rated = self._for_users(layout, self._ids("item").join(items, "id"), rank)
             users = self._solve(layout, "user", _Problems.of(settings, [rank], _at_home(items)), rated)
             factors = self._as_factors([self._labelled("user", users, rank)], [rank])
-            return materialise_outside(factors.drop("n_factors"))
+            return _in_double(materialise_outside(factors.drop("n_factors")))
 
     def squared_errors(self, models: FactorModel) -> DataFrame:
         """Per model of ``fit_ranks`` or ``trace`` that scores any of these ratings: ``n_scored`` and their ``sse``.
@@ -143,7 +143,7 @@ class Trainer:
                     if iteration in kept:
                         labelled = self._labelled(side, held[side], width)
                         snapshots.append(labelled.withColumn("iterations", F.lit(iteration)))
-            return materialise_outside(self._as_factors(snapshots, ranks))
+            return _in_double(materialise_outside(self._as_factors(snapshots, ranks)))
 
     def _solve(
         self, layout: Layout, side: str, problems: _Problems, others: _Held, start: _Held | None = None
@@ -219,10 +219,10 @@ class Trainer:
 
         def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, matrix in (opened(batch, width) for batch in batches):
-                yield pa.record_batch({"id": ids, "vector": from_matrix(matrix.astype(np.float64))})
+                yield pa.record_batch({"id": ids, "vector": from_matrix(matrix)})
 
         rows = materialise(self._spark.createDataFrame(parcels)) if isinstance(parcels, pa.Table) else parcels
-        vectors = rows.where("is_home").mapInArrow(unpack, "id bigint, vector array<double>")
+        vectors = rows.where("is_home").mapInArrow(unpack, "id bigint, vector array<float>")
         return vectors.withColumn("side", F.lit(side))
 
     def _as_factors(self, labelled: Sequence[DataFrame], ranks: Sequence[int]) -> DataFrame:
@@ -347,6 +347,11 @@ def _packed(factors: str) -> Column:
     return pack(factors)
 
 
+def _in_double(factors: DataFrame) -> DataFrame:
+    """A model's rows as they are used. Until they are written, vectors keep the precision in which they travel."""
+    return factors.withColumn("factors", F.col("factors").cast("array<double>"))
+
+
 def _at_home(vectors: DataFrame) -> DataFrame:
     """Parcels for no block from the rows ``(id, vector)``."""
     return vectors.selectExpr("int(null) AS block", "true AS is_home", "array(id) AS ids", "vector")
