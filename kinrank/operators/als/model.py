@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kinrank.functions.vectors import compact, dot, expanded
 from kinrank.operators.als.search import top_items
 from kinrank.operators.joins import lookup, sifted
+from kinrank.session import materialise
 
 SIDES = ("user", "item")
 
@@ -72,7 +73,9 @@ class FactorModel:
         """``(user_id, rnk, item_id, score)`` for all users or the given ones, without the pairs in ``exclude``."""
         vectors = self.vectors("user")
         if users is not None:
-            vectors = vectors.join(users.select("user_id").distinct(), "user_id", "left_semi")
+            served = materialise(users.select("user_id").distinct())
+            asked = sifted(vectors, served, ["user_id"]).withColumn("factors", compact(F.col("factors")))
+            vectors = asked.join(served, "user_id", "left_semi").withColumn("factors", expanded(F.col("factors")))
         return top_items(vectors, self.vectors("item"), n, exclude)
 
     def penalty(self) -> DataFrame:

@@ -36,3 +36,13 @@ def test_vectors_of_single_precision_travel_in_it(spark, as_if_large):
 def test_a_batch_too_large_to_broadcast_leaves_the_other_vectors_in_place(spark, as_if_large):
     vectors, ids = np.random.default_rng(9).normal(size=(2, 4000, 40)), np.arange(0, 4000, 40)
     assert scoring_traffic(spark, *vectors, ids, ids[::-1]) < vectors.nbytes / 5
+
+
+def test_serving_moves_only_the_vectors_of_those_served(spark, as_if_large):
+    random, found = np.random.default_rng(10), []
+    users, items, served = random.normal(size=(8000, 40)), random.normal(size=(5, 40)), np.arange(0, 8000, 80)
+    model, asking = model_of(spark, users, items), table(spark, user_id=served.repeat(2))
+    n_bytes = shuffled_bytes(spark, lambda: found.extend(model.recommend(1, users=asking).collect()))
+    best = (users[served] @ items.T).argmax(axis=1)
+    assert sorted((row.user_id, row.item_id) for row in found) == list(zip(served, best))
+    assert n_bytes < users.nbytes / 5
