@@ -44,6 +44,9 @@ FACTORS_PER_PASS = 256
 # of them on their way out again, for each fit that runs at the time.
 MAX_FETCHED_BYTES = 8 << 20
 
+# A side is fetched anew in every iteration, so its share of a whole fit is bounded too.
+MAX_FETCHED_BYTES_PER_FIT = 64 << 20
+
 # Fewer bytes of vectors than this are shuffled sooner than a bucketed table of them is made.
 MIN_BUCKETED_BYTES = 262_144
 
@@ -102,10 +105,11 @@ class Trainer:
         """The ``factors`` rows of the best user vectors, given a model that has a vector for every rated item."""
         settings, rank = model.settings, model.settings.rank
         items = model.vectors("item").select(F.col("item_id").alias("id"), _packed("factors").alias("vector"))
-        layout = self._laid_out(for_tables=not self._is_small("item", rank))
+        fetched = self._fetched_sides(rank, iterations=1)
+        layout = self._laid_out(for_tables="item" not in fetched)
         with temporary_scratch(self._spark) as materialise_outside:
-            rated = self._for_users(layout, self._ids("item").join(items, "id"), rank)
-            users = self._solve(layout, "user", _Problems.of(settings, [rank], _at_home(items)), rated)
+            rated = self._for_users(layout, self._ids("item").join(items, "id"), fetched)
+            users = self._solve(layout, "user", fetched, _Problems.of(settings, [rank], _at_home(items)), rated, None)
             factors = self._as_factors([self._labelled("user", users, rank)], [rank])
             return _in_double(materialise_outside(factors.drop("n_factors")))
 
@@ -123,12 +127,14 @@ class Trainer:
 
     def _train(self, settings: AlsSettings, ranks: Sequence[int], kept: Sequence[int]) -> DataFrame:
         width = sum(ranks)
-        layout = self._laid_out(for_tables=not all(self._is_small(side, width) for side in SIDES))
-        has_many_users = not self._is_small("user", width) and self._n_bytes("user", width) >= MIN_BUCKETED_BYTES
+        fetched = self._fetched_sides(width, settings.iterations)
+        layout = self._laid_out(for_tables=fetched != set(SIDES))
+        has_many_users = "user" not in fetched and self._n_bytes("user", width) >= MIN_BUCKETED_BYTES
         is_cheap = not settings.implicit and max(ranks) <= MAX_UNWRITTEN_RANK and "user" not in self._hot_sides
         skips_users = has_many_users and is_cheap
         with rolling_scratch(self._spark) as (begin_step, materialise_outside):
-            held = {"item": self._for_users(layout, _starting_vectors(self._ids("item"), ranks, settings.seed), width)}
+            starting = _starting_vectors(self._ids("item"), ranks, settings.seed)
+            held = {"item": self._for_users(layout, starting, fetched)}
             snapshots = []
             for iteration in range(1, settings.iterations + 1):
                 if not snapshots:
@@ -139,29 +145,30 @@ class Trainer:
                 improves = settings.implicit and 1 < iteration < settings.iterations
                 for side in SIDES:
                     others, start = held[other_side(side)], held[side] if improves else None
-                    held[side] = self._solve(layout, side, _Problems.of(settings, ranks, others), others, start)
+                    problems = _Problems.of(settings, ranks, others)
+                    held[side] = self._solve(layout, side, fetched, problems, others, start)
                     if iteration in kept:
                         labelled = self._labelled(side, held[side], width)
                         snapshots.append(labelled.withColumn("iterations", F.lit(iteration)))
             return _in_double(materialise_outside(self._as_factors(snapshots, ranks)))
 
     def _solve(
-        self, layout: Layout, side: str, problems: _Problems, others: _Held, start: _Held | None = None
+        self, layout: Layout, side: str, fetched: set[str], problems: _Problems, others: _Held, start: _Held | None
     ) -> _Held:
         with ExitStack() as cleanup:
             sent = partial(self._sent, width=problems.width, cleanup=cleanup)
             apply = partial(layout.apply, side, others=sent(others), own=sent(start))
-            with_copies = other_side(side) in layout.sides and not self._is_small(side, problems.width)
+            with_copies = other_side(side) in layout.sides and side not in fetched
             solved = problems.solve_ordinary(partial(apply, False), with_copies)
             if side in self._hot_sides:
                 solved = solved.union(problems.solve_hot(apply(True, problems.sum_pieces, PIECE_SUMS), with_copies))
             if with_copies and self._n_bytes(side, problems.width) >= MIN_BUCKETED_BYTES:
                 return layout.keep_in_place(solved)
-            return self._held(side, solved, problems.width)
+            return _held(solved, side in fetched)
 
     def _solve_both(self, layout: Layout, problems: _Problems, items: _Held) -> _Held:
         """The item vectors of the next explicit iteration from those of the last."""
-        with_copies = not self._is_small("item", problems.width)
+        with_copies = isinstance(items, DataFrame)
 
         def step(block: Block, is_hot: bool, users: np.ndarray) -> pa.RecordBatch:
             if is_hot:
@@ -193,8 +200,10 @@ class Trainer:
     def _n_bytes(self, side: str, width: int) -> int:
         return self._n_ids[side] * (16 + 4 * width)
 
-    def _is_small(self, side: str, width: int) -> bool:
-        return self._n_bytes(side, width) <= min(broadcast_limit(self._spark), MAX_FETCHED_BYTES)
+    def _fetched_sides(self, width: int, iterations: int) -> set[str]:
+        """The sides whose vectors are small enough to be fetched and broadcast so many times."""
+        limit = min(broadcast_limit(self._spark), MAX_FETCHED_BYTES, MAX_FETCHED_BYTES_PER_FIT // iterations)
+        return {side for side in SIDES if self._n_bytes(side, width) <= limit}
 
     def _laid_out(self, for_tables: bool) -> Layout:
         """The layout, made when first needed, in the scratch space in which this trainer was made."""
@@ -203,16 +212,13 @@ class Trainer:
                 self._layout = self._lay_out(for_tables)
             return self._layout
 
-    def _for_users(self, layout: Layout, items: DataFrame, width: int) -> _Held:
+    def _for_users(self, layout: Layout, items: DataFrame, fetched: set[str]) -> _Held:
         """Parcels from the rows ``(id, vector)`` of all rated items."""
         parcels = _at_home(items)
-        if not self._is_small("item", width):
+        if "item" not in fetched:
             sent = items.join(layout.routes("user").where("side = 'item'").hint("merge"), "id")
             parcels = parcels.union(sent.select("block", F.lit(False), F.array("id"), "vector"))
-        return self._held("item", parcels, width)
-
-    def _held(self, side: str, parcels: DataFrame, width: int) -> _Held:
-        return parcels.toArrow() if self._is_small(side, width) else materialise(parcels)
+        return _held(parcels, "item" in fetched)
 
     def _labelled(self, side: str, parcels: _Held, width: int) -> DataFrame:
         """``(id, vector, side)``. Fetched vectors are written out, so that those of many steps never pile up here."""
@@ -347,6 +353,10 @@ def _packed(factors: str) -> Column:
     return pack(factors)
 
 
+def _held(parcels: DataFrame, is_fetched: bool) -> _Held:
+    return parcels.toArrow() if is_fetched else materialise(parcels)
+
+
 def _in_double(factors: DataFrame) -> DataFrame:
     """A model's rows as they are used. Until they are written, vectors keep the precision in which they travel."""
     return factors.withColumn("factors", F.col("factors").cast("array<double>"))

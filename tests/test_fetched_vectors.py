@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from kinrank.operators import als
@@ -31,3 +32,15 @@ def test_wide_vectors_of_many_users_are_not_fetched(spark, fetched_bytes):
     models = trainer.fit_ranks(als.AlsSettings(iterations=1), [36, 40, 42, 44, 46, 48])
     assert max(fetched_bytes) < 1 << 20
     assert models.factors.count() == 6 * 10_100
+
+
+def test_more_iterations_do_not_fetch_more_than_a_fit_may(spark, monkeypatch, fetched_bytes):
+    """The 600 users have 34 KB of vectors, which may be fetched twice but not four times."""
+    trainer, settings = als.Trainer(as_ratings(spark, audiences(2, 300, 10, 4))), als.AlsSettings(iterations=4)
+    plain = {row[:3]: row.factors for row in trainer.fit(settings).factors.collect()}
+    monkeypatch.setattr(training, "MAX_FETCHED_BYTES_PER_FIT", 80_000, raising=False)
+    fetched_bytes.clear()
+    bounded = {row[:3]: row.factors for row in trainer.fit(settings).factors.collect()}
+    assert sum(fetched_bytes) < 80_000
+    assert plain.keys() == bounded.keys()
+    np.testing.assert_allclose([bounded[key] for key in plain], list(plain.values()), atol=1e-5)
