@@ -29,6 +29,9 @@ from kinrank.session import materialise
 # The tree of a catalogue with up to this many items is quickly grown, so their lengths are not looked at first.
 SMALL_CATALOGUE = 4096
 
+# A request for up to this many users goes straight to the tree, and no items are fetched and broadcast for it.
+FEW_USERS = 32
+
 # The longest items that are broadcast have at most this many numbers, and are scored in bands of this many items.
 LONGEST_NUMBERS, BAND_ITEMS = 1 << 21, 512
 
@@ -47,7 +50,7 @@ def top_items(users: DataFrame, items: DataFrame, n: int, exclude: DataFrame | N
     queries = users.select("user_id", "factors").toDF("id", "vector")
     targets = items.select("item_id", "factors").toDF("other_id", "vector")
     barred = None if exclude is None else exclude.select("user_id", "item_id").toDF("id", "other_id")
-    if (n_targets := targets.count()) <= SMALL_CATALOGUE:
+    if (n_targets := targets.count()) <= SMALL_CATALOGUE or queries.limit(FEW_USERS + 1).count() <= FEW_USERS:
         found = best_targets(queries, targets, Cones(), n, barred)
     else:
         found = _longest_first(queries, targets, n_targets, n, barred)
